@@ -3,6 +3,7 @@
 All of them count rows, not different titles, and none reads the score.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -92,6 +93,13 @@ def user_profiles(interactions: DataFrame, catalogue: DataFrame, genres: Sequenc
 
 
 def widen_genre_counts(profiles: DataFrame, genres: Sequence[str]) -> DataFrame:
-    """``user_id`` and one ``genre_<tag>`` column per genre."""
+    """``user_id`` and one ``genre_<tag>`` column per genre.
+
+    Spark ignores case in column names, so a tag that differs from an earlier one in case alone is ``genre2_<tag>``.
+    """
+    seen, names = Counter(), []
+    for genre in genres:
+        seen[genre.lower()] += 1
+        names.append(f"genre_{genre}" if seen[genre.lower()] == 1 else f"genre{seen[genre.lower()]}_{genre}")
     entries = (f"genre_counts[{i}]" for i in range(len(genres)))
-    return profiles.selectExpr("user_id", *entries).toDF("user_id", *genre_feature_names(genres))
+    return profiles.selectExpr("user_id", *entries).toDF("user_id", *names)
