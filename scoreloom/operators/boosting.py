@@ -7,18 +7,15 @@ from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreloom.operators.design import Design
 from scoreloom.sources.stored import VersionedFolder
 from scoreloom.sources.workspace import shared_folder
 
 logger = logging.getLogger(__name__)
 
-# MLlib takes only finite features. Trees use nothing but their order, so these stand for infinite and missing ones.
-HUGE = 1e30
-MISSING = -2 * HUGE
-
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -95,19 +92,9 @@ class BoostedModel:
         return cls(trees=trees, settings=BoostingSettings(**details["settings"]), **details["model"])
 
 
-def finite_features(features: Column) -> Column:
-    """Replace missing and infinite entries by finite ones that keep them apart from all real values."""
-
-    def finite(value: Column) -> Column:
-        beyond = F.when(value == math.inf, HUGE).when(value == -math.inf, -HUGE).otherwise(MISSING)
-        return F.when(F.abs(value) < math.inf, value).otherwise(beyond)
-
-    return F.transform(features, finite)
-
-
-def with_vectors(rows: DataFrame) -> DataFrame:
-    """Replace the list ``features`` by the ``vector`` that models take."""
-    return rows.withColumn("vector", array_to_vector(finite_features(F.col("features")))).drop("features")
+def with_vectors(design: Design) -> DataFrame:
+    """The design's rows with their features as the ``vector`` that models take."""
+    return design.assemble(finite=True).withColumn("vector", array_to_vector("features")).drop("features")
 
 
 def early_stop(errors: Sequence[float], patience: int) -> tuple[int, int | None]:

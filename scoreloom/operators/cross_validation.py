@@ -33,8 +33,10 @@ def training_rows(design: Design) -> Iterator[DataFrame]:
     scored = design.rows.where(F.col("score").isNotNull())
     n_values = scored.count() * len(design.names)
     busy = min(scored.sparkSession.sparkContext.defaultParallelism, n_values // MIN_VALUES_PER_TASK)
-    arranged = scored.repartition(max(busy, n_values // MAX_VALUES_PER_TASK + 1), "row_id").sortWithinPartitions("row_id")
-    cached = with_vectors(arranged).persist()
+    tasks = max(busy, n_values // MAX_VALUES_PER_TASK + 1)
+    # Spark skips the second shuffle if the joins that widen the rows have kept them in place.
+    vectors = with_vectors(design.with_rows(scored.repartition(tasks, "row_id")))
+    cached = vectors.repartition(tasks, "row_id").sortWithinPartitions("row_id").persist()
     try:
         cached.count()
         yield cached
@@ -107,7 +109,7 @@ class FoldModels:
 
     def _predict_all(self, design: Design) -> tuple[DataFrame, list[str]]:
         design = design.select(next(iter(self.by_fold.values())).feature_names)
-        rows, names = with_vectors(design.rows), [f"pred_{fold}" for fold in self.by_fold]
+        rows, names = with_vectors(design), [f"pred_{fold}" for fold in self.by_fold]
         for model, name in zip(self.by_fold.values(), names):
             model.check_features(design.names)
             rows = model.predict(rows, name)

@@ -1,29 +1,94 @@
-"""Rows with their features laid out in a fixed, named order."""
+"""The design matrix: rows with their features in a fixed, named order."""
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.sources.schemas import require_columns
 
+# MLlib takes only finite features. Trees use nothing but their order, so these stand for infinite and missing ones.
+HUGE = 1e30
+MISSING = -2 * HUGE
+
+
+class Source(NamedTuple):
+    """Where a feature lives: a column of its own, or ``place`` in a list column of ``length`` entries."""
+
+    column: str
+    place: int | None = None
+    length: int | None = None
+
+
+Layout = Mapping[str, Source]
+
+
+def scalar_layout(columns: Iterable[str]) -> Layout:
+    return {column: Source(column) for column in columns}
+
+
+def list_layout(column: str, names: Sequence[str]) -> Layout:
+    """The entries of a list column. The list may be null as a whole, but its entries must be finite."""
+    return {name: Source(column, place, len(names)) for place, name in enumerate(names)}
+
 
 @dataclass(frozen=True)
 class Design:
-    """``rows`` has the list ``features``, whose entries ``names`` labels. They may be null or infinite."""
+    """Narrow ``rows``, a function that can ``attach`` the feature columns to them, and the features' ``layout``.
+
+    A row's features are many times its own size, so rows are filtered, counted and arranged first and widened last.
+    """
 
     rows: DataFrame
-    names: Sequence[str]
+    layout: Layout
+    attach: Callable[[DataFrame], DataFrame] | None = None
+
+    @property
+    def names(self) -> list[str]:
+        return list(self.layout)
 
     def with_rows(self, rows: DataFrame) -> "Design":
         return replace(self, rows=rows)
 
     def select(self, names: Sequence[str]) -> "Design":
         """Keep the listed features in the listed order, failing if one is missing."""
-        require_columns(self.names, names, "The design matrix")
-        if list(names) == list(self.names):
-            return self
-        place = {name: i for i, name in enumerate(self.names)}
-        entries = ", ".join(f"features[{place[name]}]" for name in names)
-        return Design(self.rows.withColumn("features", F.expr(f"array({entries})")), list(names))
+        require_columns(self.layout, names, "The design matrix")
+        return replace(self, layout={name: self.layout[name] for name in names})
+
+    def assemble(self, finite: bool = False) -> DataFrame:
+        """The rows with the list ``features``, which may hold nulls and infinities unless ``finite`` replaces them."""
+        wide = self.attach(self.rows) if self.attach else self.rows
+        return wide.select(*self.rows.columns, feature_list(wide, self.layout, finite).alias("features"))
+
+
+def feature_list(rows: DataFrame, layout: Layout, finite: bool = False) -> Column:
+    """The features as one list of doubles.
+
+    Lists are taken whole or in slices, not entry by entry, which keeps the generated code short enough for the JVM
+    to compile.
+    """
+    require_columns(rows.columns, dict.fromkeys(source.column for source in layout.values()), "The feature table")
+
+    def run_of(numbered: tuple[int, Source]) -> tuple | None:
+        position, source = numbered
+        return None if source.place is None else (source.column, position - source.place)
+
+    pieces = []
+    for in_list, run in itertools.groupby(enumerate(layout.values()), run_of):
+        sources = [source for _, source in run]
+        if in_list:
+            (column, place, length), size = sources[0], len(sources)
+            entries = f"`{column}`" if size == length else f"slice(`{column}`, {place + 1}, {size})"
+            blanks = f"array_repeat(double({MISSING if finite else 'NULL'}), {size})"
+            pieces.append(f"coalesce(CAST({entries} AS array<double>), {blanks})")
+        else:
+            values = (f"double(`{source.column}`)" for source in sources)
+            pieces.append(f"array({', '.join(map(_finite, values) if finite else values)})")
+    return F.expr(f"concat({', '.join(pieces)})")
+
+
+def _finite(value: str) -> str:
+    return f"if({value} IS NULL OR isnan({value}), {MISSING}, greatest(least({value}, {HUGE}), {-HUGE}))"

@@ -2,17 +2,18 @@
 
 import re
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreloom.operators.design import Layout, Source
 from scoreloom.operators.encoding import Encoding, code_column
 from scoreloom.operators.factorization import NmfSettings, Problem, factorize, solve_rows
 from scoreloom.operators.joins import lookup
 from scoreloom.operators.views import VIEW_COLUMNS, VIEWS, title_attributes
-from scoreloom.session import run_concurrently
 from scoreloom.sources.stored import StoredTable
 from scoreloom.sources.workspace import materialize
 
@@ -62,33 +63,28 @@ class Embedding:
 
     @classmethod
     def fit(
-        cls, matrices: CountMatrices, view: str, settings: NmfSettings, start: "Embedding | None" = None
+        cls, matrices: CountMatrices, view: str, settings: NmfSettings, folder: str, start: "Embedding | None" = None
     ) -> "Embedding":
-        """Factor a view's matrix, continuing from the value factors of ``start`` if there is one."""
-        values, carried = matrices.values(view), None
+        """Factor a view's matrix and store both sides as one new version under ``folder``.
+
+        With a ``start``, the fit continues from that embedding's value factors.
+        """
+        spark, values, carried = matrices.interactions.sparkSession, matrices.values(view), None
         if start:
             carried = lookup(values, start.values.drop("code"), "attr_value", "inner", salt_by="code", null_safe=True)
-            carried = carried.select(F.col("code").alias("col_key"), "factors")
-        fit = factorize(matrices.cells(view), settings, carried)
-        users = fit.rows.withColumnRenamed("row_key", "user_id")
-        values = values.join(fit.columns.withColumnRenamed("col_key", "code"), "code")
-        return cls(view, users, values, settings, fit.problem, fit.objective, fit.iterations)
-
-    def save(self, folder: str) -> "Embedding":
-        """Store both factor tables as one new version under ``folder``, and return the stored embedding."""
-        spark = self.users.sparkSession
-        sides = self.users.withColumn("side", F.lit(USER_SIDE)).unionByName(
-            self.values.withColumn("side", F.lit(VALUE_SIDE)), allowMissingColumns=True
-        )
-        StoredTable(spark, f"{folder}/{self.view}").save(
-            sides,
-            partition_by=["side"],
-            settings=asdict(self.settings),
-            problem=asdict(self.problem),
-            objective=self.objective,
-            iterations=self.iterations,
-        )
-        return self.load(spark, folder, self.view)
+            carried = carried.selectExpr("code AS col_key", "factors")
+        with closing(factorize(matrices.cells(view), settings, carried)) as fit:
+            users = fit.rows.selectExpr("row_key AS user_id", "factors", f"'{USER_SIDE}' AS side")
+            values = values.join(fit.columns.selectExpr("col_key AS code", "factors", f"'{VALUE_SIDE}' AS side"), "code")
+            StoredTable(spark, f"{folder}/{view}").save(
+                users.unionByName(values, allowMissingColumns=True),
+                partition_by=["side"],
+                settings=asdict(settings),
+                problem=asdict(fit.problem),
+                objective=fit.objective,
+                iterations=fit.iterations,
+            )
+        return cls.load(spark, folder, view)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, view: str, version: int | None = None) -> "Embedding":
@@ -138,8 +134,9 @@ def factor_columns(views: Sequence[str]) -> list[str]:
     return [factor_column(view, side) for view in views for side in (USER_SIDE, VALUE_SIDE)]
 
 
-def factor_feature_names(views: Sequence[str], rank: int) -> list[str]:
-    return [f"{column}_{i}" for column in factor_columns(views) for i in range(rank)]
+def factor_layout(views: Sequence[str], rank: int) -> Layout:
+    """One feature per view, side and component, such as ``user_genres_w_0``."""
+    return {f"{column}_{i}": Source(column, i, rank) for column in factor_columns(views) for i in range(rank)}
 
 
 def feature_group(feature_name: str) -> str:
@@ -147,35 +144,35 @@ def feature_group(feature_name: str) -> str:
     return re.sub(rf"\Auser_(\w+)_[{USER_SIDE}{VALUE_SIDE}]_\d+\Z", r"\1_embedding", feature_name)
 
 
-def with_factors(
-    rows: DataFrame,
-    title_codes: DataFrame,
-    user_factors: Mapping[str, DataFrame],
-    value_factors: Mapping[str, DataFrame],
-    keys_from: DataFrame | None = None,
-) -> DataFrame:
-    """Add the lists ``user_<view>_w`` and ``user_<view>_h`` from per-view tables keyed by ``user_id`` and ``code``.
-
-    The tables are first combined per user and per title, so the rows are joined twice rather than twice per view.
-    """
-    users = reduce(
-        lambda left, right: left.join(right, "user_id"),
-        (table.withColumnRenamed("factors", factor_column(view, USER_SIDE)) for view, table in user_factors.items()),
-    )
-    titles = title_codes
-    for view, table in value_factors.items():
-        code = code_column(VIEW_COLUMNS[view])
-        named = table.select(F.col("code").alias(code), F.col("factors").alias(factor_column(view, VALUE_SIDE)))
-        titles = lookup(titles, named, code, salt_by="anime_id", keys_from=title_codes)
-    titles = titles.select("anime_id", *(factor_column(view, VALUE_SIDE) for view in value_factors))
-    users, titles = run_concurrently(rows.sparkSession, lambda: materialize(users), lambda: materialize(titles))
-
-    keys_from = rows if keys_from is None else keys_from
-    rows = lookup(rows, users, "user_id", keys_from=keys_from)
-    return lookup(rows, titles, "anime_id", null_safe=True, keys_from=keys_from)
+@dataclass(frozen=True)
+class FactorTables:
+    """The lists ``user_<view>_w`` per user and ``user_<view>_h`` per title, so that rows need two joins in all."""
+
+    users: DataFrame
+    titles: DataFrame
+
+    @classmethod
+    def combine(
+        cls, title_codes: DataFrame, user_factors: Mapping[str, DataFrame], value_factors: Mapping[str, DataFrame]
+    ) -> "FactorTables":
+        """Put per-view tables ``(user_id, factors)`` and ``(code, factors)`` side by side."""
+        users = reduce(
+            lambda left, right: left.join(right, "user_id"),
+            (table.withColumnRenamed("factors", factor_column(view, USER_SIDE)) for view, table in user_factors.items()),
+        )
+        titles = title_codes
+        for view, table in value_factors.items():
+            code = code_column(VIEW_COLUMNS[view])
+            named = table.select("code", "factors").toDF(code, factor_column(view, VALUE_SIDE))
+            titles = lookup(titles, named, code, salt_by="anime_id", keys_from=title_codes)
+        return cls(users, titles.select("anime_id", *(factor_column(view, VALUE_SIDE) for view in value_factors)))
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add both tables' columns to ``rows``. A null title has factors like any other."""
+        return lookup(lookup(rows, self.users, "user_id"), self.titles, "anime_id", null_safe=True, keys_from=rows)
 
 
 def widen_factors(rows: DataFrame, views: Sequence[str], rank: int) -> DataFrame:
-    """Replace each factor list by one column per component, such as ``user_genres_w_0``."""
-    lists = factor_columns(views)
-    return rows.selectExpr("*", *(f"{name}[{i}] AS {name}_{i}" for name in lists for i in range(rank))).drop(*lists)
+    """Replace each factor list by one column per component."""
+    components = (f"{column}[{i}] AS {name}" for name, (column, i, _) in factor_layout(views, rank).items())
+    return rows.selectExpr("*", *components).drop(*factor_columns(views))

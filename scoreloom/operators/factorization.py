@@ -13,6 +13,7 @@ A matrix is a DataFrame ``(row_key, col_key, n)`` with one row per non-zero cell
 
 import math
 from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from scoreloom.functions.arrays import to_lists, to_matrix
 from scoreloom.operators.array_sums import sum_over_partitions
 from scoreloom.operators.joins import lookup
+from scoreloom.session import run_concurrently
 from scoreloom.sources.workspace import Scratch
 
 DEFAULT_ALPHA = 0.01
@@ -32,7 +34,7 @@ MAX_DEFAULT_SHRINKAGE = 10.0
 MAX_SWEEPS = 500
 SWEEP_TOLERANCE = 1e-9
 ROWS_PER_SOLVE = 1_024
-PRODUCTS_PER_TASK = 2_000_000
+PRODUCTS_PER_TASK = 1_000_000
 MAX_CELLS_PER_TASK = 10_000_000
 
 
@@ -68,9 +70,8 @@ class Problem:
 
     @classmethod
     def measure(cls, cells: DataFrame, alpha: float | None) -> "Problem":
-        n = F.col("n").cast("decimal(18, 0)")
-        totals = cells.agg(F.count_distinct("row_key"), F.max("col_key") + 1, F.count("*"), F.sum(n * n)).first()
-        n_rows, n_columns, n_cells, sum_squares = (int(total or 0) for total in totals)
+        totals = cells.selectExpr("count(DISTINCT row_key)", "max(col_key) + 1", "count(*)", "sum(double(n) * n)")
+        n_rows, n_columns, n_cells, sum_squares = (int(total or 0) for total in totals.first())
         if alpha is None:
             alpha = min(DEFAULT_ALPHA, MAX_DEFAULT_SHRINKAGE / math.sqrt(max(1, n_rows * n_columns)))
         return cls(n_rows, n_columns, n_cells, sum_squares, alpha)
@@ -98,11 +99,17 @@ class Factorization:
     problem: Problem
     objective: float
     iterations: int
+    cached: DataFrame | None = None
 
     @property
     def explained(self) -> float:
         return self.problem.sum_squares - 2 * self.objective
 
+    def close(self) -> None:
+        """Free the cache behind ``rows``. They can still be read afterwards, only more slowly."""
+        if self.cached:
+            self.cached.unpersist()
+
 
 def factorize(cells: DataFrame, settings: NmfSettings, start: DataFrame | None = None) -> Factorization:
     """Factor a matrix, which should be cheap to read again.
@@ -110,16 +117,15 @@ def factorize(cells: DataFrame, settings: NmfSettings, start: DataFrame | None =
     Each component starts as one of the longest columns, so the fit explains at least those. Given ``start``, earlier
     column factors, the fit continues from them instead, unless that ends up explaining less than the longest columns.
     """
-    problem = Problem.measure(cells, settings.alpha)
-    longest = (
-        column_lengths(cells)
-        .orderBy(F.desc("length"), F.xxhash64(F.lit(settings.seed), "col_key"))
-        .take(settings.rank)
+    by_length = column_lengths(cells).orderBy(F.desc("length"), F.xxhash64(F.lit(settings.seed), "col_key"))
+    problem, longest = run_concurrently(
+        cells.sparkSession, lambda: Problem.measure(cells, settings.alpha), lambda: by_length.take(settings.rank)
     )
     if start is not None:
         continued = _alternate(cells, problem, settings, start)
         if continued.explained >= sum(max(0.0, column.length - problem.shrinkage) ** 2 for column in longest):
             return continued
+        continued.close()
 
     lengths = np.array([column.length for column in longest])
     strengths = np.maximum(lengths - problem.shrinkage, lengths / 100)
@@ -133,12 +139,12 @@ def top_singular_value(cells: DataFrame) -> tuple[Problem, float]:
     """The largest singular value, by power iteration: an unpenalized fit of rank 1 from a positive start."""
     problem = Problem.measure(cells, alpha=0.0)
     start = column_lengths(cells).select("col_key", F.array("length").alias("factors"))
-    fit = _alternate(cells, problem, NmfSettings(rank=1, tolerance=1e-7), start)
-    return problem, math.sqrt(fit.explained)
+    with closing(_alternate(cells, problem, NmfSettings(rank=1, tolerance=1e-7), start)) as fit:
+        return problem, math.sqrt(fit.explained)
 
 
 def column_lengths(cells: DataFrame) -> DataFrame:
-    return cells.groupBy("col_key").agg(F.sqrt(F.sum(F.col("n").cast("double") * F.col("n"))).alias("length"))
+    return cells.groupBy("col_key").agg(F.expr("sqrt(sum(double(n) * n)) AS length"))
 
 
 def solve_rows(cells: DataFrame, columns: DataFrame, rank: int, penalty: float) -> DataFrame:
@@ -160,7 +166,7 @@ def _alternate(cells: DataFrame, problem: Problem, settings: NmfSettings, start:
             break
         steps.solve_columns(moments)
         previous = objective
-    return Factorization(*steps.finish(), problem, objective, iteration)
+    return Factorization(*steps.finish(), problem, objective, iteration, steps.cells if small else None)
 
 
 @dataclass(frozen=True)
@@ -226,7 +232,7 @@ class _BroadcastSteps:
 
         schema = f"row_key {dict(self.cells.dtypes)['row_key']}, factors array<double>"
         columns = pa.table({"col_key": np.arange(len(self.columns)), "factors": to_lists(self.columns)})
-        return self.cells.unpersist().mapInArrow(row_factors, schema), self.spark.createDataFrame(columns)
+        return self.cells.mapInArrow(row_factors, schema), self.spark.createDataFrame(columns)
 
     def _share_columns(self):
         gram = self.columns.T @ self.columns + self.problem.row_penalty * np.eye(self.columns.shape[1])

@@ -5,17 +5,18 @@ They are computed once per title, per user and per user and franchise, and only
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.numeric import ratio
 from scoreloom.functions.text import duration_minutes, first_year, franchise_key
 from scoreloom.operators.counts import genre_feature_names, user_counts, user_franchise_counts, user_profiles
-from scoreloom.operators.design import Design
+from scoreloom.operators.design import Design, Layout, list_layout, scalar_layout
 from scoreloom.operators.joins import lookup
-from scoreloom.session import map_concurrently
-from scoreloom.sources.schemas import CATALOGUE_COUNTS, require_columns
+from scoreloom.session import run_concurrently
+from scoreloom.sources.schemas import CATALOGUE_COUNTS
 from scoreloom.sources.workspace import materialize
 
 RATED_STATUSES = ("dropped", "completed", "watching")
@@ -39,61 +40,64 @@ def title_features(catalogue: DataFrame) -> DataFrame:
     )
 
 
+def with_defaults(rows: DataFrame) -> DataFrame:
+    """Fill in what the joins left empty.
+
+    An unknown title has a duration of 0 and otherwise nulls. A user or franchise that wasn't counted has a count of 0,
+    but a row without a franchise keeps a null ``user_franchise_count``.
+    """
+    return rows.withColumns(
+        {
+            "duration_min": F.zeroifnull("duration_min"),
+            "user_count": F.zeroifnull("user_count"),
+            "user_franchise_count": F.when(F.col("franchise").isNotNull(), F.zeroifnull("user_franchise_count")),
+        }
+    )
+
+
+def plain_layout(genres: Sequence[str]) -> Layout:
+    return {**scalar_layout(SCALAR_FEATURES), **list_layout("genre_counts", genre_feature_names(genres))}
+
+
 @dataclass(frozen=True)
 class PlainFeatures:
     """The three tables that give any user and title pair its plain features."""
 
     titles: DataFrame
-    users: DataFrame
     user_franchises: DataFrame
-    genres: Sequence[str] | None
+    users: DataFrame
+    layout: Layout
 
     @classmethod
     def build(
         cls, interactions: DataFrame, catalogue: DataFrame, genres: Sequence[str] | None = None
     ) -> "PlainFeatures":
-        """Count over ``interactions``. Without ``genres`` there are only the scalar features."""
-        titles = title_features(catalogue)
-        users = user_counts(interactions) if genres is None else user_profiles(interactions, catalogue, genres)
-        return cls(titles, users, user_franchise_counts(interactions, titles), genres)
+        """Compute and store the tables, counting over ``interactions``. Without ``genres`` there are no genre counts."""
+
+        def by_title() -> tuple[DataFrame, DataFrame]:
+            titles = materialize(title_features(catalogue))
+            return titles, materialize(user_franchise_counts(interactions, titles))
 
-    @property
-    def names(self) -> list[str]:
-        return [*SCALAR_FEATURES, *genre_feature_names(self.genres or [])]
+        def by_user() -> DataFrame:
+            if genres is None:
+                return materialize(user_counts(interactions))
+            return materialize(user_profiles(interactions, catalogue, genres))
 
-    def materialized(self) -> "PlainFeatures":
-        """The same tables computed once, for use by many joins."""
-        tables = (self.titles, self.users, self.user_franchises)
-        return PlainFeatures(*map_concurrently(self.titles.sparkSession, materialize, tables), self.genres)
+        (titles, user_franchises), users = run_concurrently(catalogue.sparkSession, by_title, by_user)
+        return cls(titles, user_franchises, users, plain_layout(genres or []))
 
     def attach(self, pairs: DataFrame, salt_by: str = "row_id") -> DataFrame:
-        """Add the features to ``pairs``.
+        """Add ``franchise`` and all feature columns to ``pairs``. The widest table is joined last."""
+        rows = self._with_title_and_pair_features(pairs, salt_by)
+        return with_defaults(lookup(rows, self.users, "user_id", salt_by=salt_by, keys_from=pairs))
 
-        An unknown title has a duration of 0 and otherwise nulls. A user or franchise that wasn't counted has a count
-        of 0, but a row without a franchise has a null ``user_franchise_count``.
-        """
-        rows = lookup(pairs, self.titles, "anime_id", salt_by=salt_by)
-        rows = lookup(rows, self.user_franchises, ["user_id", "franchise"], salt_by=salt_by, keys_from=pairs)
-        rows = lookup(rows, self.users, "user_id", salt_by=salt_by, keys_from=pairs)
-        return rows.withColumns(
-            {
-                "duration_min": F.zeroifnull("duration_min"),
-                "user_count": F.zeroifnull("user_count"),
-                "user_franchise_count": F.when(F.col("franchise").isNotNull(), F.zeroifnull("user_franchise_count")),
-            }
-        )
+    def with_pair_count(self, pairs: DataFrame) -> DataFrame:
+        """Add only ``user_franchise_count``, the one feature that depends on both the user and the title."""
+        return self._with_title_and_pair_features(pairs, "row_id").select(*pairs.columns, "user_franchise_count")
 
     def design(self, pairs: DataFrame, salt_by: str = "row_id") -> Design:
-        """``pairs`` with the features as one list: the scalar ones, then the genre counts."""
-        rows = self.attach(pairs, salt_by)
-        rows = rows.select(*pairs.columns, plain_feature_list(rows, self.genres).alias("features"))
-        return Design(rows, self.names)
-
-
-def plain_feature_list(rows: DataFrame, genres: Sequence[str] | None) -> Column:
-    """The scalar features and genre counts of ``rows`` as a list of doubles, failing if a column is missing."""
-    require_columns(rows.columns, [*SCALAR_FEATURES, *(["genre_counts"] if genres else [])], "The feature table")
-    if not genres:
-        return F.array(*SCALAR_FEATURES)
-    unknown_genres = F.array_repeat(F.lit(None).cast("double"), len(genres))
-    return F.concat(F.array(*SCALAR_FEATURES), F.coalesce(F.col("genre_counts").cast("array<double>"), unknown_genres))
+        return Design(pairs, self.layout, partial(self.attach, salt_by=salt_by))
+
+    def _with_title_and_pair_features(self, pairs: DataFrame, salt_by: str) -> DataFrame:
+        rows = lookup(pairs, self.titles, "anime_id", salt_by=salt_by)
+        return lookup(rows, self.user_franchises, ["user_id", "franchise"], salt_by=salt_by, keys_from=pairs)

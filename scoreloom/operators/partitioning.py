@@ -1,9 +1,11 @@
 """Size estimates, and the choices of parallelism that follow from them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SMALL_INPUT_BYTES = 32 << 20
-BYTES_PER_CORE = 256 << 10
+MIN_SCAN_SPLIT_BYTES = 4 << 20
+MIN_BYTES_PER_CORE = 128 << 10
 
 
 def input_bytes(frame: DataFrame) -> int:
@@ -21,13 +23,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().numShufflePartitions()
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
+def spread(frame: DataFrame, by: str = "shiftright(row_id, 8)") -> DataFrame:
     """Give every core a share of a compact input that is about to be widened or exploded.
 
     A few megabytes of ids are read by one or two tasks, which would then do all the work that follows. Inputs large
-    enough to be split by the scan itself are returned unchanged, so this never adds a large shuffle.
+    enough to be split by the scan itself are returned unchanged, so this never adds a large shuffle. By default
+    neighbouring rows stay together, as they tend to share a user and so combine well in an aggregation.
     """
     cores, size = frame.sparkSession.sparkContext.defaultParallelism, input_bytes(frame)
-    if size > cores * SMALL_INPUT_BYTES or size < 2 * BYTES_PER_CORE:
+    if not 2 * MIN_BYTES_PER_CORE <= size <= cores * MIN_SCAN_SPLIT_BYTES:
         return frame
-    return frame.repartition(min(cores, size // BYTES_PER_CORE), *keys)
+    return frame.repartition(min(cores, size // MIN_BYTES_PER_CORE), F.expr(by))

@@ -75,7 +75,7 @@ def quantile_cuts(design: Design, n_bins: int, rank_error: float = 0.0005) -> Da
 
 def _feature_values(design: Design, *kept: str) -> DataFrame:
     """One row per feature value. The aggregates combine these before the shuffle, so they never leave their task."""
-    return design.rows.select(*kept, F.posexplode_outer("features").alias("feature", "value"))
+    return design.assemble().select(*kept, F.posexplode_outer("features").alias("feature", "value"))
 
 
 def _named(frame: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.operators.encoding import CATEGORICAL_COLUMNS, Encoding, code_column, id_dictionaries, new_id_codes
 from scoreloom.operators.interactions import ROW_KEY
+from scoreloom.operators.partitioning import spread
 from scoreloom.operators.views import view_counts
 from scoreloom.sources.inputs import Inputs
 from scoreloom.sources.stored import BatchTable, StoredTable
@@ -28,7 +29,7 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count interactions per user and attribute value for all seven views, as sparse matrices."""
     inputs = Inputs(spark, data_dir)
-    return view_counts(inputs.interactions, inputs.catalogue)
+    return view_counts(spread(inputs.interactions), inputs.catalogue)
 
 
 def extend_dictionaries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -46,7 +46,7 @@ def user_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_genre_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each user meets each single tag."""
     inputs = Inputs(spark, data_dir)
-    return counts.user_tag_counts(inputs.interactions, inputs.catalogue)
+    return counts.user_tag_counts(spread(inputs.interactions), inputs.catalogue)
 
 
 def user_franchise_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Build every text, count and ratio feature for train and test together, and store them divided by split."""
     inputs = Inputs(spark, data_dir)
     features = PlainFeatures.build(inputs.interactions, inputs.catalogue, inputs.genres)
-    rows = features.attach(spread(inputs.interactions, "row_id")).select(
+    rows = features.attach(spread(inputs.interactions)).select(
         *ROW_COLUMNS,
         "franchise",
         *CATALOGUE_COUNTS,
@@ -87,7 +87,7 @@ def design_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Lay out the plain features of every row in the models' order, beside the label, and store that order."""
     inputs = Inputs(spark, data_dir)
     features = PlainFeatures.build(inputs.interactions, inputs.catalogue, inputs.genres)
-    design = features.design(spread(without_placeholders(inputs.interactions), "row_id"))
+    design = features.design(spread(without_placeholders(inputs.interactions)))
     names = VersionedFolder(spark, f"{output_folder(spark, 'design_matrix', output_dir)}/feature_names")
     names.add_version(feature_names=design.names)
-    return design.rows.select(*ROW_KEY, F.col("score").cast("double").alias("label"), "features")
+    return design.assemble().select(*ROW_KEY, F.col("score").cast("double").alias("label"), "features")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.operators import upserts
 from scoreloom.operators.counts import user_tag_counts
+from scoreloom.operators.partitioning import spread
 from scoreloom.session import run_concurrently
 from scoreloom.sources.deliveries import in_batches
 from scoreloom.sources.inputs import Inputs
@@ -67,7 +68,7 @@ def refresh_user_genre_counts(spark: SparkSession, data_dir: str, output_dir: st
     """Merge the effect of the catalogue updates into the stored user genre counts, and list the counts that change."""
     inputs, keys = Inputs(spark, data_dir), ["user_id", "tag"]
     table = StoredTable(spark, f"{output_folder(spark, 'refresh_user_genre_counts', output_dir)}/user_genre_counts")
-    interactions, catalogue, updates = inputs.interactions, inputs.catalogue, inputs.table("anime_updates")
+    interactions, catalogue, updates = spread(inputs.interactions), inputs.catalogue, inputs.table("anime_updates")
     old, changes = run_concurrently(
         spark,
         lambda: table.save(user_tag_counts(interactions, catalogue)),

@@ -13,7 +13,7 @@ from scoreloom.operators.boosting import BoostedModel, BoostingSettings, fit_boo
 from scoreloom.operators.counts import genre_feature_names
 from scoreloom.operators.cross_validation import FoldModels, model_store, training_rows
 from scoreloom.operators.design import Design
-from scoreloom.operators.embeddings import factor_feature_names
+from scoreloom.operators.embeddings import factor_layout
 from scoreloom.operators.evaluation import pooled_score
 from scoreloom.operators.features import TITLE_FEATURES, USER_FEATURES, PlainFeatures
 from scoreloom.operators.folds import FoldScheme
@@ -41,7 +41,7 @@ def boosted_fit(
 ) -> DataFrame:
     """Fit and save one model on the plain features, and predict its validation rows at the best round."""
     inputs = Inputs(spark, data_dir)
-    design = _stored_plain_design(inputs, HOLDOUT_SCHEME.assign_by_id(inputs.train))
+    design = _plain_design(inputs, HOLDOUT_SCHEME.assign_by_id(inputs.train))
     model = _fit_holdout(design, settings)
     model.save(VersionedFolder(spark, f"{output_folder(spark, 'boosted_fit', output_dir)}/model"))
     predictions = _predict_holdout(model, design).withColumn("best_round", F.lit(model.best_round))
@@ -51,7 +51,7 @@ def boosted_fit(
 def boosted_learning_curve(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_BOOSTING) -> DataFrame:
     """Report a model's training and validation error after every round, and the round that early stopping picks."""
     inputs = Inputs(spark, data_dir)
-    design = _stored_plain_design(inputs, HOLDOUT_SCHEME.assign_by_id(inputs.train))
+    design = _plain_design(inputs, HOLDOUT_SCHEME.assign_by_id(inputs.train))
     model = _fit_holdout(design, settings, trace_training=True)
     sizes = [rows.count() for rows in HOLDOUT_SCHEME.split(design.rows.dropna(subset="score"), 0)]
     return spark.createDataFrame(
@@ -81,7 +81,7 @@ def feature_group_ablation(
     groups = {
         "user": [*USER_FEATURES, *genre_feature_names(inputs.genres)],
         "title": TITLE_FEATURES,
-        "embeddings": factor_feature_names(features.views, features.nmf.rank),
+        "embeddings": list(factor_layout(features.views, features.nmf.rank)),
         "all": design.names,
     }
 
@@ -112,7 +112,7 @@ def cv_train(
     else:
         train = inputs.train.join(assignment.select("row_id", "fold"), "row_id", "left")
         SCHEME.check_coverage(train)
-    design = _stored_plain_design(inputs, train)
+    design = _plain_design(inputs, train)
     design = design.select(feature_names or design.names)
 
     models = FoldModels.fit(design, SCHEME, settings, folder=f"{folder}/models")
@@ -149,8 +149,8 @@ def recommend_titles(spark: SparkSession, data_dir: str, output_dir: str | None
     """List for each user the ten catalogue titles they haven't met that the saved fold models score highest."""
     inputs = Inputs(spark, data_dir)
     folder = f"{_trained_folder(inputs, output_dir)}/models"
-    features = PlainFeatures.build(inputs.interactions, inputs.catalogue, inputs.genres).materialized()
-    forests = map_concurrently(spark, lambda fold: Forest.load(model_store(spark, folder, fold), features.names), SCHEME.folds)
+    features = PlainFeatures.build(inputs.interactions, inputs.catalogue, inputs.genres)
+    forests = map_concurrently(spark, lambda fold: Forest.load(model_store(spark, folder, fold), list(features.layout)), SCHEME.folds)
     return best_unmet_titles(inputs.interactions, features, forests, k).withColumn("pred", clamp_score(F.col("raw_pred")))
 
 
@@ -166,7 +166,7 @@ def tune_boosting(
     Returns one row per combination, ranked by pooled out-of-fold error.
     """
     inputs = Inputs(spark, data_dir)
-    design = _stored_plain_design(inputs, HOLDOUT_SCHEME.assign(inputs.train))
+    design = _plain_design(inputs, HOLDOUT_SCHEME.assign(inputs.train))
     combinations = [dict(zip(grid, values)) for values in itertools.product(*grid.values())]
     candidates = [replace(settings, **combination) for combination in combinations]
 
@@ -188,12 +188,7 @@ def tune_boosting(
 
 
 def _plain_design(inputs: Inputs, rows: DataFrame) -> Design:
-    return PlainFeatures.build(inputs.interactions, inputs.catalogue, inputs.genres).design(spread(rows, "row_id"))
-
-
-def _stored_plain_design(inputs: Inputs, rows: DataFrame) -> Design:
-    design = _plain_design(inputs, rows)
-    return design.with_rows(materialize(design.rows))
+    return PlainFeatures.build(inputs.interactions, inputs.catalogue, inputs.genres).design(spread(rows))
 
 
 def _fit_holdout(design: Design, settings: BoostingSettings, trace_training: bool = False) -> BoostedModel:
@@ -204,7 +199,7 @@ def _fit_holdout(design: Design, settings: BoostingSettings, trace_training: boo
 def _predict_holdout(model: BoostedModel, design: Design) -> DataFrame:
     _, valid = HOLDOUT_SCHEME.split(design.rows.dropna(subset="score"), 0)
     valid_rmse = F.lit(model.valid_curve[model.best_round - 1]).alias("valid_rmse")
-    return model.predict(with_vectors(valid)).select("row_id", "score", "raw_pred", valid_rmse)
+    return model.predict(with_vectors(design.with_rows(valid))).select("row_id", "score", "raw_pred", valid_rmse)
 
 
 def _trained_folder(inputs: Inputs, output_dir: str | None) -> str:

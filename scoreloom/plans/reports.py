@@ -23,7 +23,7 @@ def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every scalar feature in train and in test, to spot missing values, infinities and drift."""
     inputs = Inputs(spark, data_dir)
-    design = PlainFeatures.build(inputs.interactions, inputs.catalogue).design(spread(inputs.interactions, "row_id"))
+    design = PlainFeatures.build(inputs.interactions, inputs.catalogue).design(spread(inputs.interactions))
     return profiling.profile_features(design, by="split")
 
 
@@ -31,13 +31,13 @@ def feature_score_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every plain feature with the score, to see which carry signal."""
     inputs = Inputs(spark, data_dir)
     features = PlainFeatures.build(inputs.interactions, inputs.catalogue, inputs.genres)
-    return profiling.correlate_features(features.design(spread(inputs.train, "row_id")), "score")
+    return profiling.correlate_features(features.design(spread(inputs.train)), "score")
 
 
 def approx_feature_bins(spark: SparkSession, data_dir: str, n_bins: int = 500) -> DataFrame:
     """Find cut points that divide each scalar feature of the train rows into about equally filled bins."""
     inputs = Inputs(spark, data_dir)
-    design = PlainFeatures.build(inputs.interactions, inputs.catalogue).design(spread(inputs.train, "row_id"))
+    design = PlainFeatures.build(inputs.interactions, inputs.catalogue).design(spread(inputs.train))
     return profiling.quantile_cuts(design, n_bins)
 
 
@@ -50,7 +50,7 @@ def franchise_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_vocabulary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the tags in the data with the model's genres, finding tags it ignores and genres that never occur."""
     inputs = Inputs(spark, data_dir)
-    return audits.audit_tags(inputs.interactions, inputs.catalogue, inputs.table("model_genres"))
+    return audits.audit_tags(spread(inputs.interactions), inputs.catalogue, inputs.table("model_genres"))
 
 
 def approx_view_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,21 @@
-"""The preprocessing job: from the input tables to one stored table with every feature of every row."""
+"""The preprocessing job: from the input tables to every feature of every row."""
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from scoreloom.operators.design import Design
-from scoreloom.operators.embeddings import CountMatrices, Embedding, factor_columns, factor_feature_names, with_factors
+from scoreloom.operators.design import Design, Source
+from scoreloom.operators.embeddings import CountMatrices, Embedding, FactorTables, factor_layout
 from scoreloom.operators.factorization import NmfSettings
-from scoreloom.operators.features import PlainFeatures
+from scoreloom.operators.features import PlainFeatures, with_defaults
 from scoreloom.operators.folds import FoldScheme
 from scoreloom.operators.interactions import check_row_count, resplit, without_placeholders
 from scoreloom.operators.partitioning import spread
 from scoreloom.operators.views import VIEWS
 from scoreloom.session import map_concurrently, run_concurrently
 from scoreloom.sources.inputs import Inputs
-from scoreloom.sources.stored import StoredTable
+from scoreloom.sources.stored import StoredTable, VersionedFolder
 
 
 @dataclass(frozen=True)
@@ -31,81 +30,89 @@ class FeatureSettings:
         if not set(self.views) <= set(VIEWS) or not (self.plain or self.views):
             raise ValueError(f"Choose the plain features or some of the views {VIEWS}.")
 
-    @property
-    def list_columns(self) -> list[str]:
-        return (["base_features"] if self.plain else []) + factor_columns(self.views)
-
 
 def fit_embeddings(matrices: CountMatrices, views: Sequence[str], settings: NmfSettings, folder: str) -> list[Embedding]:
     """Fit the views side by side and save each under ``folder``."""
     spark = matrices.interactions.sparkSession
-    return map_concurrently(spark, lambda view: Embedding.fit(matrices, view, settings).save(folder), views)
+    return map_concurrently(spark, lambda view: Embedding.fit(matrices, view, settings, folder), views)
 
 
 class FeatureStore:
-    """A folder with the ``features`` table, divided by split, and the ``dictionaries`` and ``embeddings`` behind it.
+    """A folder with the ``features`` of all train and test rows, and the ``dictionaries`` and ``embeddings`` behind them.
 
-    Counts and embeddings cover train and test together. No feature reads a score.
+    All features but one belong to a user or a title, so they are kept in the three tables ``rows``, ``users`` and
+    ``titles``, at a fraction of the size of one wide table. Counts and embeddings cover train and test together, and
+    no feature reads a score.
     """
 
     def __init__(self, inputs: Inputs, folder: str):
         self.inputs = inputs
         self.folder = folder
-        self.table = StoredTable(inputs.spark, f"{folder}/features")
+        self.builds = VersionedFolder(inputs.spark, f"{folder}/features")
 
     def is_current(self, settings: FeatureSettings, scheme: FoldScheme | None = None) -> bool:
-        """Whether the stored table was built this way from today's inputs."""
-        return self.table.was_made_with(**self._origin(settings, scheme))
-
-    def build(self, settings: FeatureSettings, scheme: FoldScheme | None = None) -> DataFrame:
-        """Compute and store a new version. With a ``scheme``, train rows get their folds while they are still narrow."""
-        inputs, interactions = self.inputs, self.inputs.interactions
-        keys, plain, embedded = run_concurrently(
-            inputs.spark,
-            lambda: self._with_folds(scheme) if scheme else interactions,
-            lambda: self._plain_features() if settings.plain else None,
-            lambda: self._embed(settings) if settings.views else None,
-        )
-
-        rows, names = spread(keys, "row_id"), []
-        if plain:
-            design = plain.design(rows)
-            rows = design.rows.withColumnRenamed("features", "base_features")
-            names += design.names
-        if embedded:
-            rows = with_factors(rows, *embedded, keys_from=interactions)
-            names += factor_feature_names(settings.views, settings.nmf.rank)
-
-        return self.table.save(
-            rows.select(*keys.columns, *settings.list_columns),
-            partition_by=["split"],
-            check=lambda stored: check_row_count(stored, interactions),
-            feature_names=names,
-            list_columns=settings.list_columns,
+        """Whether the latest build was made this way from today's inputs."""
+        return self.builds.was_made_with(**self._origin(settings, scheme))
+
+    def build(self, settings: FeatureSettings, scheme: FoldScheme | None = None) -> None:
+        """Compute and store a new version. With a ``scheme``, the train rows get their folds too."""
+        spark, interactions = self.inputs.spark, self.inputs.interactions
+
+        def store_rows() -> PlainFeatures | None:
+            rows, plain = run_concurrently(spark, lambda: self._rows(scheme), lambda: self._plain_features(settings))
+            rows = plain.with_pair_count(rows) if plain else rows
+            self._table("rows").save(rows, ["split"], lambda stored: check_row_count(stored, interactions))
+            return plain
+
+        plain, factors = run_concurrently(spark, store_rows, lambda: self._factors(settings))
+        users, titles = (factors or plain).users, (factors or plain).titles
+        if plain and factors:
+            users, titles = users.join(plain.users, "user_id"), titles.join(plain.titles, "anime_id", "left")
+        run_concurrently(spark, lambda: self._table("users").save(users), lambda: self._table("titles").save(titles))
+        self.builds.add_version(
+            tables={name: self._table(name).latest() for name in ("rows", "users", "titles")},
+            layout={**(plain.layout if plain else {}), **factor_layout(settings.views, settings.nmf.rank)},
             **self._origin(settings, scheme),
         )
 
     def design(self, version: int | None = None) -> Design:
-        """The stored rows with all their features in one list. Test rows have no score."""
-        version = version or self.table.latest()
-        rows, details = without_placeholders(self.table.load(version)), self.table.details(version)
-        lists = details["list_columns"]
-        return Design(rows.withColumn("features", F.concat(*lists)).drop(*lists), details["feature_names"])
+        """The design matrix of a build, by default the latest. Test rows have no score."""
+        details = self.builds.details(version)
+        rows, users, titles = (self._table(name).load(number) for name, number in details["tables"].items())
 
-    def _origin(self, settings: FeatureSettings, scheme: FoldScheme | None) -> dict:
-        return {"inputs": self.inputs.fingerprint(), "settings": asdict(settings), "scheme": scheme and asdict(scheme)}
+        def attach(chosen: DataFrame) -> DataFrame:
+            wide = FactorTables(users, titles).attach(chosen)
+            return with_defaults(wide) if details["settings"]["plain"] else wide
+
+        return Design(rows, {name: Source(*source) for name, source in details["layout"].items()}, attach)
 
-    def _with_folds(self, scheme: FoldScheme) -> DataFrame:
-        train, test = resplit(self.inputs.interactions)
-        train = scheme.assign(train)
-        scheme.check_coverage(train)
-        return train.unionByName(test, allowMissingColumns=True)
+    def _table(self, name: str) -> StoredTable:
+        return StoredTable(self.inputs.spark, f"{self.builds.path}/{name}")
 
-    def _plain_features(self) -> PlainFeatures:
-        return PlainFeatures.build(self.inputs.interactions, self.inputs.catalogue, self.inputs.genres).materialized()
+    def _origin(self, settings: FeatureSettings, scheme: FoldScheme | None) -> dict:
+        return {"inputs": self.inputs.fingerprint(), "settings": asdict(settings), "scheme": scheme and asdict(scheme)}
 
-    def _embed(self, settings: FeatureSettings) -> tuple[DataFrame, dict[str, DataFrame], dict[str, DataFrame]]:
-        matrices = CountMatrices.build(self.inputs.interactions, self.inputs.catalogue, settings.views, encode_users=True)
-        StoredTable(self.inputs.spark, f"{self.folder}/dictionaries").save(matrices.encoding.dictionaries)
-        fitted = fit_embeddings(matrices, settings.views, settings.nmf, f"{self.folder}/embeddings")
-        return matrices.encoding.titles, {one.view: one.users for one in fitted}, {one.view: one.values for one in fitted}
+    def _rows(self, scheme: FoldScheme | None) -> DataFrame:
+        train, test = resplit(without_placeholders(self.inputs.interactions))
+        if scheme:
+            train = scheme.assign(train)
+            scheme.check_coverage(train)
+        return spread(train.unionByName(test, allowMissingColumns=True))
+
+    def _plain_features(self, settings: FeatureSettings) -> PlainFeatures | None:
+        if not settings.plain:
+            return None
+        return PlainFeatures.build(self.inputs.interactions, self.inputs.catalogue, self.inputs.genres)
+
+    def _factors(self, settings: FeatureSettings) -> FactorTables | None:
+        if not settings.views:
+            return None
+        inputs = self.inputs
+        matrices = CountMatrices.build(inputs.interactions, inputs.catalogue, settings.views, encode_users=True)
+        fitted, _ = run_concurrently(
+            inputs.spark,
+            lambda: fit_embeddings(matrices, settings.views, settings.nmf, f"{self.folder}/embeddings"),
+            lambda: StoredTable(inputs.spark, f"{self.folder}/dictionaries").save(matrices.encoding.dictionaries),
+        )
+        users, values = {one.view: one.users for one in fitted}, {one.view: one.values for one in fitted}
+        return FactorTables.combine(matrices.encoding.titles, users, values)

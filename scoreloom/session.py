@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM doesn't compile longer methods, and interpreting them is slower than doing without generated code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every Column dominates the planning time of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

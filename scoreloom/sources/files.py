@@ -1,9 +1,10 @@
-"""Small-file operations on any file system that Spark can reach."""
+"""File operations on any file system that Spark can reach."""
 
 import json
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -29,6 +30,13 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{size}@{file_system.getFileStatus(location).getModificationTime()}"
 
 
+def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a new Parquet folder. Lists of doubles skip dictionary encoding, which only slows them down."""
+    lists = (name for name, kind in frame.dtypes if kind == "array<double>")
+    options = {f"parquet.enable.dictionary#{name}.list.element": False for name in lists}
+    frame.write.options(**options).partitionBy(*partition_by).parquet(path)
+
+
 def write_json(spark: SparkSession, path: str, content: dict) -> None:
     """Create a JSON file that appears whole or not at all."""
     file_system, location = _locate(spark, path)

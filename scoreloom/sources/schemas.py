@@ -1,5 +1,7 @@
 """Declared columns of the input tables, as column name to Spark SQL type."""
 
+from collections.abc import Container, Iterable
+
 CATALOGUE_TEXTS = ("japanese_name", "genres", "producers", "licensors", "studios", "source", "aired", "duration")
 CATALOGUE_COUNTS = ("members", "watching", "completed", "on_hold", "dropped", "plan_to_watch")
 CATALOGUE_COLUMNS = CATALOGUE_TEXTS + CATALOGUE_COUNTS
@@ -30,7 +32,7 @@ def ddl(columns: dict[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
 
-def require_columns(present: list[str], needed, owner: str) -> None:
+def require_columns(present: Container[str], needed: Iterable[str], owner: str) -> None:
     """Fail with a message that names every needed column which ``owner`` lacks."""
     missing = [name for name in needed if name not in present]
     if missing:

@@ -73,7 +73,7 @@ class StoredTable(VersionedFolder):
         schema = frame.schema.toNullable()
 
         def write(folder: str) -> None:
-            frame.write.partitionBy(*partition_by).parquet(folder)
+            files.write_parquet(frame, folder, partition_by)
             if check:
                 check(self._read(schema, [folder]))
 
@@ -85,7 +85,8 @@ class StoredTable(VersionedFolder):
         return self._read(StructType.fromJson(self.details(versions[-1])["schema"]), map(self.folder, versions))
 
     def _read(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).to(schema)
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return rows.selectExpr(*(f"`{name.replace('`', '``')}`" for name in schema.names))
 
 
 class BatchTable:

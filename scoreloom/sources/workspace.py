@@ -44,7 +44,7 @@ class Scratch:
         spark = frame.sparkSession
         outdated, self._folder = self._folder, files.TransientFolder(spark, application_folder(spark))
         path = f"{self._folder.path}/rows"
-        frame.write.parquet(path)
+        files.write_parquet(frame, path)
         if outdated:
             outdated.remove()
         return spark.read.schema(frame.schema).parquet(path)

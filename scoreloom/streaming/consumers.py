@@ -163,7 +163,7 @@ class EventFeatures(FeedConsumer):
 
     def __init__(self, folder: str, features: PlainFeatures):
         super().__init__(features.titles.sparkSession, folder)
-        self.features = features.materialized()
+        self.features = features
         self.table = BatchTable(self.spark, f"{folder}/event_features")
 
     def store(self, events: DataFrame, batch: int) -> None:
@@ -179,7 +179,7 @@ class EventPredictions(FeedConsumer):
 
     def __init__(self, folder: str, features: PlainFeatures, models: FoldModels):
         super().__init__(features.titles.sparkSession, folder)
-        self.features, self.models = features.materialized(), models
+        self.features, self.models = features, models
         self.table = BatchTable(self.spark, f"{folder}/event_predictions")
 
     def store(self, events: DataFrame, batch: int) -> None:

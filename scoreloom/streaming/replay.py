@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.operators.features import PlainFeatures
-from scoreloom.operators.partitioning import input_bytes, shuffle_partitions
+from scoreloom.operators.partitioning import input_bytes, shuffle_partitions, spread
 from scoreloom.plans.models import saved_fold_models
 from scoreloom.sources.deliveries import in_batches
 from scoreloom.sources.inputs import Inputs
@@ -42,7 +42,7 @@ def stream_latest_ratings(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_user_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each user's total, genre and franchise counts current, starting from those of train and test."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, "stream_user_counts", output_dir)
-    return replay(inputs.feed, consumers.UserCounts(folder, inputs.interactions, inputs.catalogue))
+    return replay(inputs.feed, consumers.UserCounts(folder, spread(inputs.interactions), inputs.catalogue))
 
 
 def stream_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

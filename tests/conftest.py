@@ -7,6 +7,10 @@ from scoreloom.session import build_session, using_settings
 from tests import sample_tables
 
 
+def pytest_addoption(parser):
+    parser.addoption("--tables", help="folder under TEST_DATA_DIR to run the jobs on (default: sf0.001)")
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
@@ -15,8 +19,8 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def given_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def given_dir(pytestconfig):
+    return os.path.join(os.environ["TEST_DATA_DIR"], pytestconfig.getoption("tables", None) or "sf0.001")
 
 
 @pytest.fixture(scope="session")
