@@ -141,9 +141,9 @@ def fit_boosted(
             added = _ensemble(spark, list(added._java_obj.trees()), [settings.learning_rate])
         trees += added._java_obj.trees()
         weights += added.treeWeights
-        valid_curve += map(math.sqrt, added.evaluateEachIteration(valid_left, "squared"))
+        valid_curve += _errors_by_round(added, valid_left)
         if trace_training:
-            train_curve += map(math.sqrt, added.evaluateEachIteration(train_left, "squared"))
+            train_curve += _errors_by_round(added, train_left)
         best_round, last_round = early_stop(valid_curve, settings.patience)
         logger.info("%d trees: validation RMSE %.4f, best after %d", len(trees), valid_curve[-1], best_round)
 
@@ -152,6 +152,12 @@ def fit_boosted(
     return BoostedModel(base, best, list(feature_names), settings, best_round, *curves)
 
 
+def _errors_by_round(trees: GBTRegressionModel, rows: DataFrame) -> list[float]:
+    if rows.isEmpty():
+        return [math.nan] * trees.getNumTrees
+    return [math.sqrt(error) for error in trees.evaluateEachIteration(rows, "squared")]
+
+
 def _predict(rows: DataFrame, base: float, trees: GBTRegressionModel | None, name: str) -> DataFrame:
     if trees is None:
         return rows.withColumn(name, F.lit(base))

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from scoreloom.functions.arrays import to_lists, to_matrix
@@ -31,9 +31,11 @@ from scoreloom.sources.workspace import Scratch
 DEFAULT_ALPHA = 0.01
 MAX_DEFAULT_SHRINKAGE = 10.0
 
+START_NOISE = 0.3
 MAX_SWEEPS = 500
 SWEEP_TOLERANCE = 1e-9
 ROWS_PER_SOLVE = 1_024
+COMPONENTS_PER_BAND = 8
 PRODUCTS_PER_TASK = 1_000_000
 MAX_CELLS_PER_TASK = 10_000_000
 
@@ -42,8 +44,8 @@ MAX_CELLS_PER_TASK = 10_000_000
 class NmfSettings:
     """``alpha=None`` means 0.01, lowered on large matrices so that the penalty cannot erase the factors.
 
-    Fitting stops when an iteration improves the fit by less than the share ``tolerance``. ``seed`` breaks ties in the
-    choice of the start. H is broadcast only while it takes at most ``broadcast_bytes``; a larger one is joined.
+    Fitting stops when an iteration improves the fit by less than the share ``tolerance``. H is broadcast only while
+    it takes at most ``broadcast_bytes``; a larger one is joined.
     """
 
     rank: int = 128
@@ -114,25 +116,31 @@ class Factorization:
 def factorize(cells: DataFrame, settings: NmfSettings, start: DataFrame | None = None) -> Factorization:
     """Factor a matrix, which should be cheap to read again.
 
-    Each component starts as one of the longest columns, so the fit explains at least those. Given ``start``, earlier
-    column factors, the fit continues from them instead, unless that ends up explaining less than the longest columns.
+    The fit continues from ``start``, earlier column factors. Without them each component starts as one of the longest
+    columns plus noise, which lets components that start alike move apart. Should the fit explain less than the longest
+    columns do on their own, it is repeated from exactly those.
     """
-    by_length = column_lengths(cells).orderBy(F.desc("length"), F.xxhash64(F.lit(settings.seed), "col_key"))
+    by_length = column_lengths(cells).orderBy(F.desc("length"), "col_key")
     problem, longest = run_concurrently(
         cells.sparkSession, lambda: Problem.measure(cells, settings.alpha), lambda: by_length.take(settings.rank)
     )
-    if start is not None:
-        continued = _alternate(cells, problem, settings, start)
-        if continued.explained >= sum(max(0.0, column.length - problem.shrinkage) ** 2 for column in longest):
-            return continued
-        continued.close()
+    fit = _alternate(cells, problem, settings, start or _column_start(cells, problem, settings, longest, START_NOISE))
+    if fit.explained >= (1 - settings.tolerance) * sum(max(0.0, c.length - problem.shrinkage) ** 2 for c in longest):
+        return fit
+    fit.close()
+    strong = [column for column in longest if column.length > problem.shrinkage]
+    return _alternate(cells, problem, settings, _column_start(cells, problem, settings, strong, noise=0.0))
 
-    lengths = np.array([column.length for column in longest])
-    strengths = np.maximum(lengths - problem.shrinkage, lengths / 100)
-    weights = np.sqrt(strengths * math.sqrt(problem.n_columns / max(1, problem.n_rows)))
-    keys = pa.array([column.col_key for column in longest], pa.int64())
-    fresh = pa.table({"col_key": keys, "factors": to_lists(np.eye(len(keys), settings.rank) * weights[:, None])})
-    return _alternate(cells, problem, settings, cells.sparkSession.createDataFrame(fresh))
+
+def _column_start(cells: DataFrame, problem: Problem, settings: NmfSettings, columns: list[Row], noise: float) -> DataFrame:
+    """Column factors whose components each stand for one of ``columns``, at the weight that suits the penalty."""
+    balance, scatter = math.sqrt(problem.n_columns / max(1, problem.n_rows)), noise / math.sqrt(max(1, problem.n_columns))
+    components = [(c.col_key, math.sqrt(balance * max(c.length - problem.shrinkage, c.length / 100))) for c in columns]
+    components += [(-1, 0.0)] * (settings.rank - len(columns))
+    listed = ", ".join(f"({key}L AS key, {weight}D AS weight)" for key, weight in components)
+    uniform = f"pmod(xxhash64({settings.seed}, id, c.key), 1000000) / 1000000"
+    factors = f"transform(array({listed}), c -> c.weight * if(id = c.key, 1, {scatter}D * {uniform}))"
+    return cells.sparkSession.range(problem.n_columns).selectExpr("id AS col_key", f"{factors} AS factors")
 
 
 def top_singular_value(cells: DataFrame) -> tuple[Problem, float]:
@@ -327,19 +335,25 @@ def _whole_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _solve_non_negative(gram: np.ndarray, targets: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
-    """Minimize x'Gx / 2 - b'x over x >= 0 for every row b of ``targets``, a cache-sized block of rows at a time."""
+    """Minimize x'Gx / 2 - b'x over x >= 0 for every row b of ``targets``, one component after the other.
+
+    Rows are taken in cache-sized blocks, and components in bands whose pull on each other is one matrix product.
+    """
     weights = gram.diagonal()
-    live = np.flatnonzero(weights > 0)
     inverse = np.divide(1.0, weights, out=np.zeros(len(gram)), where=weights > 0)[:, None]
     coupling = (gram - np.diag(weights)) * inverse
+    bands = [slice(first, first + COMPONENTS_PER_BAND) for first in range(0, len(gram), COMPONENTS_PER_BAND)]
     solution = np.zeros(targets.shape, order="F") if start is None else np.array(start, order="F")
     for first in range(0, len(targets), ROWS_PER_SOLVE):
         block = slice(first, first + ROWS_PER_SOLVE)
         x, b = np.ascontiguousarray(solution[block].T), np.ascontiguousarray(targets[block].T * inverse)
         for _ in range(MAX_SWEEPS):
             before = x.copy()
-            for j in live:
-                np.maximum(b[j] - coupling[j] @ x, 0.0, out=x[j])
+            for band in bands:
+                part, within = x[band], coupling[band, band]
+                rest = b[band] - coupling[band] @ x + within @ part
+                for j in range(len(part)):
+                    np.maximum(rest[j] - within[j] @ part, 0.0, out=part[j])
             if np.all(weights @ np.square(x - before) <= SWEEP_TOLERANCE * (weights @ np.square(x))):
                 break
         solution[block] = x.T

@@ -71,7 +71,8 @@ def estimate_view_sizes(interactions: DataFrame, catalogue: DataFrame, sketch_bi
     def distinct(*columns: str) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*columns), sketch_bits))
 
-    hashes = {column: F.xxhash64(column) for column in VIEW_COLUMNS.values() if column != "anime_id"}
+    texts = [column for column in VIEW_COLUMNS.values() if column != "anime_id"]
+    hashes = {column: F.when(F.col(column).isNotNull(), F.xxhash64(column)) for column in texts}
     sizes = [
         F.struct(
             F.lit(view).alias("view_name"),

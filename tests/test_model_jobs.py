@@ -4,10 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from scoreloom.operators import recommendation
 from scoreloom.operators.cross_validation import FoldModels, model_store
 from scoreloom.operators.features import PlainFeatures
-from scoreloom.operators.forests import Forest
-from scoreloom.operators.recommendation import best_unmet_titles
 from scoreloom.plans import models as jobs
 from scoreloom.plans.presets import QUICK_BOOSTING, QUICK_FEATURES
 from scoreloom.sources.inputs import Inputs
@@ -108,17 +107,16 @@ def test_recommendations_equal_scoring_every_title(spark, given_dir, trained):
     assert_best_unmet(spark, given_dir, trained[0], jobs.recommend_titles(spark, given_dir, trained[0]))
 
 
-def test_recommendations_over_several_bands_with_supplied_folds_and_features(spark, odd_dir, tmp_path):
+def test_recommendations_over_several_shards_with_supplied_folds_and_features(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(recommendation, "MAX_TITLES_PER_SHARD", 30)
+    monkeypatch.setattr(recommendation, "TITLES_PER_GROUP", 3)
     inputs, folder = Inputs(spark, odd_dir), str(tmp_path)
     assignment = inputs.train.selectExpr("row_id", "pmod(hash(row_id), 5) AS fold")
     names = ["genre_Duel", "user_franchise_count", "dropped_rate", "user_count", "members", "aired_year"]
     settings = replace(QUICK_BOOSTING, max_rounds=2, min_leaf_rows=3)
     rows = to_pandas(jobs.cv_train(spark, odd_dir, folder, settings, assignment, names), "row_id")
     assert rows.fold.equals(to_pandas(assignment, "row_id").fold)
-
-    features = PlainFeatures.build(inputs.interactions, inputs.catalogue, inputs.genres)
-    forests = [Forest.load(model_store(spark, f"{folder}/models", fold), list(features.layout)) for fold in range(5)]
-    assert_best_unmet(spark, odd_dir, folder, best_unmet_titles(inputs.interactions, features, forests, first_band=8))
+    assert_best_unmet(spark, odd_dir, folder, jobs.recommend_titles(spark, odd_dir, folder))
 
 
 def test_feature_groups_are_compared_on_the_same_rows(spark, given_dir, train, error_of_the_mean):
