@@ -37,5 +37,6 @@ def rmse(label: Column, prediction: Column) -> Column:
     return F.sqrt(F.avg(error * error))
 
 
-def array_mean(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value) / F.size(values)
+def array_mean(values: Column, length: int) -> Column:
+    """The mean of a list of known length. Spelled out, as Spark generates no code for ``aggregate``."""
+    return sum(values[i] for i in range(length)) / length

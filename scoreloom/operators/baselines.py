@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.numeric import array_mean, rmse
 from scoreloom.operators.joins import lookup
+from scoreloom.session import run_concurrently
+from scoreloom.sources.workspace import materialize
 
 HISTORY_BANDS = ((100, "100+"), (10, "10-99"), (1, "1-9"), (0, "0"))
 
@@ -26,10 +28,15 @@ class FoldMeans:
     def fit(cls, train: DataFrame, n_folds: int) -> "FoldMeans":
         def history(key: str, side: str) -> DataFrame:
             means, sizes = _outside_each_fold("avg", n_folds), _outside_each_fold("count", n_folds)
-            return train.groupBy(key).agg(means.alias(f"{side}_means"), sizes.alias(f"{side}_sizes"))
+            return materialize(train.groupBy(key).agg(means.alias(f"{side}_means"), sizes.alias(f"{side}_sizes")))
 
-        overall = train.agg(_outside_each_fold("avg", n_folds)).first()[0]
-        return cls([mean or 0.0 for mean in overall], history("user_id", "user"), history("anime_id", "title"))
+        overall, users, titles = run_concurrently(
+            train.sparkSession,
+            lambda: train.agg(_outside_each_fold("avg", n_folds)).first()[0],
+            lambda: history("user_id", "user"),
+            lambda: history("anime_id", "title"),
+        )
+        return cls([mean or 0.0 for mean in overall], users, titles)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``raw_pred``: that of the row's own ``fold``, or the mean over all folds where ``fold`` is null.
@@ -46,7 +53,7 @@ class FoldMeans:
         )
         return joined.withColumn("by_fold", by_fold).select(
             *rows.columns,
-            F.coalesce(F.get("by_fold", "fold"), array_mean(F.col("by_fold"))).alias("raw_pred"),
+            F.coalesce(F.get("by_fold", "fold"), array_mean(F.col("by_fold"), len(self.overall))).alias("raw_pred"),
             F.zeroifnull(F.get("user_sizes", "fold")).alias("user_rows"),
             F.zeroifnull(F.get("title_sizes", "fold")).alias("title_rows"),
         )

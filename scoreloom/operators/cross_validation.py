@@ -105,7 +105,7 @@ class FoldModels:
         """Add ``fold_preds``, every model's prediction in fold order, and their mean ``raw_pred``."""
         rows, names = self._predict_all(design)
         rows = rows.withColumn("fold_preds", F.array(*names)).drop(*names)
-        return rows.withColumn("raw_pred", array_mean(F.col("fold_preds")))
+        return rows.withColumn("raw_pred", array_mean(F.col("fold_preds"), len(names)))
 
     def _predict_all(self, design: Design) -> tuple[DataFrame, list[str]]:
         design = design.select(next(iter(self.by_fold.values())).feature_names)

@@ -2,8 +2,7 @@
 
 import re
 from collections.abc import Mapping, Sequence
-from contextlib import closing
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.operators.design import Layout, Source
 from scoreloom.operators.encoding import Encoding, code_column
-from scoreloom.operators.factorization import NmfSettings, Problem, factorize, solve_rows
+from scoreloom.operators.factorization import NmfSettings, Problem, factorize, fold_in
 from scoreloom.operators.joins import lookup
 from scoreloom.operators.views import VIEW_COLUMNS, VIEWS, title_attributes
 from scoreloom.sources.stored import StoredTable
@@ -27,23 +26,19 @@ class CountMatrices:
 
     interactions: DataFrame
     encoding: Encoding
-    _cells: dict[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
     def build(
         cls, interactions: DataFrame, catalogue: DataFrame, views: Sequence[str] = VIEWS, encode_users: bool = False
     ) -> "CountMatrices":
         columns = [VIEW_COLUMNS[view] for view in views]
-        encoding = Encoding.fit(interactions, catalogue, ["user_id", *columns] if encode_users else columns)
-        return cls(interactions, replace(encoding, titles=materialize(encoding.titles)))
+        return cls(interactions, Encoding.fit(interactions, catalogue, ["user_id", *columns] if encode_users else columns))
 
     def cells(self, view: str) -> DataFrame:
-        """The view's matrix as ``(row_key, col_key, n)``, computed on first use."""
-        if view not in self._cells:
-            code = code_column(VIEW_COLUMNS[view])
-            rows = lookup(self.interactions, self.encoding.titles.select("anime_id", code), "anime_id", null_safe=True)
-            self._cells[view] = materialize(rows.groupBy("user_id", code).count().toDF("row_key", "col_key", "n"))
-        return self._cells[view]
+        """The view's matrix as ``(row_key, col_key, n)``."""
+        code = code_column(VIEW_COLUMNS[view])
+        rows = lookup(self.interactions, self.encoding.titles.select("anime_id", code), "anime_id", null_safe=True)
+        return rows.groupBy("user_id", code).count().toDF("row_key", "col_key", "n")
 
     def values(self, view: str) -> DataFrame:
         return self.encoding.dictionary(VIEW_COLUMNS[view])
@@ -73,7 +68,7 @@ class Embedding:
         if start:
             carried = lookup(values, start.values.drop("code"), "attr_value", "inner", salt_by="code", null_safe=True)
             carried = carried.selectExpr("code AS col_key", "factors")
-        with closing(factorize(matrices.cells(view), settings, carried)) as fit:
+        with factorize(matrices.cells(view), values.count(), settings, carried) as fit:
             users = fit.rows.selectExpr("row_key AS user_id", "factors", f"'{USER_SIDE}' AS side")
             values = values.join(fit.columns.selectExpr("col_key AS code", "factors", f"'{VALUE_SIDE}' AS side"), "code")
             StoredTable(spark, f"{folder}/{view}").save(
@@ -114,7 +109,7 @@ class Embedding:
         )
         columns = self.values.withColumnRenamed("code", "col_key")
         cells = materialize(lookup(counts, columns.drop("factors"), "attr_value", salt_by="row_key", null_safe=True))
-        solved = solve_rows(cells, columns, self.settings.rank, self.problem.row_penalty)
+        solved = fold_in(cells, columns, self.settings.rank, self.problem.row_penalty)
         factors = F.coalesce("factors", F.array_repeat(F.lit(0.0), self.settings.rank)).alias("factors")
         users = cells.select("row_key").distinct().join(solved, "row_key", "left")
         return users.select(F.col("row_key").alias("user_id"), factors)

@@ -45,7 +45,7 @@ class Encoding:
         dictionaries = _number_values(values)
         codes = [F.max(F.when(F.col("column_name") == c, F.col("code"))).alias(code_column(c)) for c in title_columns]
         coded = lookup(per_title, dictionaries, VALUE_KEY, salt_by="anime_id", null_safe=True)
-        return cls(dictionaries, coded.groupBy("anime_id").agg(*codes))
+        return cls(dictionaries, materialize(coded.groupBy("anime_id").agg(*codes)))
 
     def dictionary(self, column: str) -> DataFrame:
         return self.dictionaries.where(F.col("column_name") == column).select("attr_value", "code")

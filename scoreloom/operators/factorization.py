@@ -7,37 +7,26 @@ For an m by n matrix X it finds W, H >= 0 that minimize
 where absent cells count as zeros. MLlib's ALS solves other problems: it either ignores absent cells or turns counts
 into preferences of 0 and 1. W and H are solved in turn by coordinate descent (Cichocki and Phan, 2009). Each step
 needs only sparse products and a rank by rank Gram matrix, so X is never made dense.
-
-A matrix is a DataFrame ``(row_key, col_key, n)`` with one row per non-zero cell and column keys 0 to n - 1.
 """
 
 import math
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from scoreloom.functions.arrays import to_lists, to_matrix
-from scoreloom.operators.array_sums import sum_over_partitions
-from scoreloom.operators.joins import lookup
-from scoreloom.session import run_concurrently
-from scoreloom.sources.workspace import Scratch
+from scoreloom.operators.least_squares import solve_non_negative
+from scoreloom.operators.sparse_matrices import BroadcastMatrix, JoinedMatrix, Moments, best_row_factors, gram_matrix
 
 DEFAULT_ALPHA = 0.01
 MAX_DEFAULT_SHRINKAGE = 10.0
-
 START_NOISE = 0.3
-MAX_SWEEPS = 500
-SWEEP_TOLERANCE = 1e-9
-ROWS_PER_SOLVE = 1_024
-COMPONENTS_PER_BAND = 8
-PRODUCTS_PER_TASK = 1_000_000
-MAX_CELLS_PER_TASK = 10_000_000
+
+Matrix = BroadcastMatrix | JoinedMatrix
 
 
 @dataclass(frozen=True)
@@ -53,7 +42,7 @@ class NmfSettings:
     max_iterations: int = 1_000
     tolerance: float = 1e-4
     seed: int = 1013
-    broadcast_bytes: int = 64 << 20
+    broadcast_bytes: int = 128 << 20
 
     def __post_init__(self):
         if self.rank < 1 or self.max_iterations < 1 or (self.alpha or 0) < 0:
@@ -71,12 +60,9 @@ class Problem:
     alpha: float
 
     @classmethod
-    def measure(cls, cells: DataFrame, alpha: float | None) -> "Problem":
-        totals = cells.selectExpr("count(DISTINCT row_key)", "max(col_key) + 1", "count(*)", "sum(double(n) * n)")
-        n_rows, n_columns, n_cells, sum_squares = (int(total or 0) for total in totals.first())
-        if alpha is None:
-            alpha = min(DEFAULT_ALPHA, MAX_DEFAULT_SHRINKAGE / math.sqrt(max(1, n_rows * n_columns)))
-        return cls(n_rows, n_columns, n_cells, sum_squares, alpha)
+    def of(cls, matrix: Matrix, alpha: float | None) -> "Problem":
+        size = max(1, matrix.shape.n_rows * matrix.shape.n_columns)
+        return cls(*matrix.shape, min(DEFAULT_ALPHA, MAX_DEFAULT_SHRINKAGE / math.sqrt(size)) if alpha is None else alpha)
 
     @property
     def row_penalty(self) -> float:
@@ -91,6 +77,18 @@ class Problem:
         """What the penalty takes off every singular value. Directions weaker than this vanish."""
         return math.sqrt(self.row_penalty * self.column_penalty)
 
+    def objective(self, moments: Moments) -> float:
+        row_gram, column_gram, overlap = moments
+        error = self.sum_squares - 2 * overlap + np.sum(row_gram * column_gram)
+        return float(error + self.row_penalty * row_gram.trace() + self.column_penalty * column_gram.trace()) / 2
+
+    def better_columns(self, moments: Moments, products: np.ndarray, current: np.ndarray) -> np.ndarray:
+        """Solve columns of H from their rows of X'W, having first rescaled each component to its cheapest penalty."""
+        row_cost, column_cost = self.n_columns * moments.row_gram.diagonal(), self.n_rows * moments.column_gram.diagonal()
+        scale = np.divide(row_cost, column_cost, out=np.ones(len(row_cost)), where=row_cost * column_cost > 0) ** 0.25
+        gram = moments.row_gram / np.outer(scale, scale) + self.column_penalty * np.eye(len(scale))
+        return solve_non_negative(gram, products / scale, current * scale)
+
 
 @dataclass(frozen=True)
 class Factorization:
@@ -101,260 +99,73 @@ class Factorization:
     problem: Problem
     objective: float
     iterations: int
-    cached: DataFrame | None = None
-
-    @property
-    def explained(self) -> float:
-        return self.problem.sum_squares - 2 * self.objective
 
-    def close(self) -> None:
-        """Free the cache behind ``rows``. They can still be read afterwards, only more slowly."""
-        if self.cached:
-            self.cached.unpersist()
 
-
-def factorize(cells: DataFrame, settings: NmfSettings, start: DataFrame | None = None) -> Factorization:
-    """Factor a matrix, which should be cheap to read again.
+@contextmanager
+def factorize(
+    cells: DataFrame, n_columns: int, settings: NmfSettings, start: DataFrame | None = None
+) -> Iterator[Factorization]:
+    """Factor the cells ``(row_key, col_key, n)``. Store the factors within the block, while the matrix is cached.
 
     The fit continues from ``start``, earlier column factors. Without them each component starts as one of the longest
     columns plus noise, which lets components that start alike move apart. Should the fit explain less than the longest
     columns do on their own, it is repeated from exactly those.
     """
-    by_length = column_lengths(cells).orderBy(F.desc("length"), "col_key")
-    problem, longest = run_concurrently(
-        cells.sparkSession, lambda: Problem.measure(cells, settings.alpha), lambda: by_length.take(settings.rank)
-    )
-    fit = _alternate(cells, problem, settings, start or _column_start(cells, problem, settings, longest, START_NOISE))
-    if fit.explained >= (1 - settings.tolerance) * sum(max(0.0, c.length - problem.shrinkage) ** 2 for c in longest):
-        return fit
-    fit.close()
-    strong = [column for column in longest if column.length > problem.shrinkage]
-    return _alternate(cells, problem, settings, _column_start(cells, problem, settings, strong, noise=0.0))
-
-
-def _column_start(cells: DataFrame, problem: Problem, settings: NmfSettings, columns: list[Row], noise: float) -> DataFrame:
-    """Column factors whose components each stand for one of ``columns``, at the weight that suits the penalty."""
-    balance, scatter = math.sqrt(problem.n_columns / max(1, problem.n_rows)), noise / math.sqrt(max(1, problem.n_columns))
-    components = [(c.col_key, math.sqrt(balance * max(c.length - problem.shrinkage, c.length / 100))) for c in columns]
-    components += [(-1, 0.0)] * (settings.rank - len(columns))
-    listed = ", ".join(f"({key}L AS key, {weight}D AS weight)" for key, weight in components)
-    uniform = f"pmod(xxhash64({settings.seed}, id, c.key), 1000000) / 1000000"
-    factors = f"transform(array({listed}), c -> c.weight * if(id = c.key, 1, {scatter}D * {uniform}))"
-    return cells.sparkSession.range(problem.n_columns).selectExpr("id AS col_key", f"{factors} AS factors")
+    with closing(_prepare(cells, n_columns, settings)) as matrix:
+        problem = Problem.of(matrix, settings.alpha)
+        longest = matrix.lengths.orderBy(F.desc("length"), "col_key").take(settings.rank)
+        matrix.start(start or _column_start(matrix, problem, longest, START_NOISE, settings.seed))
+        objective, iterations = _alternate(matrix, problem, settings)
 
+        strong = [column for column in longest if column.length > problem.shrinkage]
+        by_columns = sum((column.length - problem.shrinkage) ** 2 for column in strong)
+        if problem.sum_squares - 2 * objective < (1 - settings.tolerance) * by_columns:
+            matrix.start(_column_start(matrix, problem, strong, 0.0, settings.seed))
+            objective, iterations = _alternate(matrix, problem, settings)
+        yield Factorization(*matrix.factors(), problem, objective, iterations)
 
-def top_singular_value(cells: DataFrame) -> tuple[Problem, float]:
+
+def top_singular_value(cells: DataFrame, n_columns: int) -> tuple[Problem, float]:
     """The largest singular value, by power iteration: an unpenalized fit of rank 1 from a positive start."""
-    problem = Problem.measure(cells, alpha=0.0)
-    start = column_lengths(cells).select("col_key", F.array("length").alias("factors"))
-    with closing(_alternate(cells, problem, NmfSettings(rank=1, tolerance=1e-7), start)) as fit:
-        return problem, math.sqrt(fit.explained)
+    settings = NmfSettings(rank=1, tolerance=1e-7)
+    with closing(_prepare(cells, n_columns, settings)) as matrix:
+        problem = Problem.of(matrix, alpha=0.0)
+        matrix.start(matrix.lengths.selectExpr("col_key", "array(length) AS factors"))
+        objective, _ = _alternate(matrix, problem, settings)
+    return problem, math.sqrt(problem.sum_squares - 2 * objective)
 
 
-def column_lengths(cells: DataFrame) -> DataFrame:
-    return cells.groupBy("col_key").agg(F.expr("sqrt(sum(double(n) * n)) AS length"))
+def fold_in(cells: DataFrame, columns: DataFrame, rank: int, penalty: float) -> DataFrame:
+    """The best non-negative factors of each row of ``cells`` for fixed column factors."""
+    return best_row_factors(cells, columns, gram_matrix(columns, rank) + penalty * np.eye(rank)).drop("overlap")
 
 
-def solve_rows(cells: DataFrame, columns: DataFrame, rank: int, penalty: float) -> DataFrame:
-    """The best non-negative factors of each row of ``cells`` for fixed column factors."""
-    gram = _gram_and_overlap(columns.withColumn("overlap", F.lit(0.0)), rank)[0]
-    return _solve_rows(cells, columns, gram + penalty * np.eye(rank)).select("row_key", "factors")
+def _prepare(cells: DataFrame, n_columns: int, settings: NmfSettings) -> Matrix:
+    small = n_columns * settings.rank * 8 <= settings.broadcast_bytes
+    return (BroadcastMatrix if small else JoinedMatrix)(cells, n_columns, settings.rank)
+
 
+def _column_start(matrix: Matrix, problem: Problem, columns: list[Row], noise: float, seed: int) -> DataFrame:
+    """Column factors whose components each stand for one of ``columns``, at the weight that suits the penalty."""
+    balance = math.sqrt(problem.n_columns / max(1, problem.n_rows))
+    components = [(key, math.sqrt(balance * max(length - problem.shrinkage, length / 100))) for key, length in columns]
+    components += [(-1, 0.0)] * (matrix.rank - len(columns))
+    listed = ", ".join(f"({key}L AS key, {weight}D AS weight)" for key, weight in components)
+    scatter = f"{noise / math.sqrt(max(1, problem.n_columns))}D * pmod(xxhash64({seed}, id, c.key), 1000000) / 1000000"
+    factors = f"transform(array({listed}), c -> c.weight * if(id = c.key, 1, {scatter}))"
+    return matrix.lengths.sparkSession.range(problem.n_columns).selectExpr("id AS col_key", f"{factors} AS factors")
 
-def _alternate(cells: DataFrame, problem: Problem, settings: NmfSettings, start: DataFrame) -> Factorization:
-    small = problem.n_columns * settings.rank * 8 <= settings.broadcast_bytes
-    steps = (_BroadcastSteps if small else _JoinSteps)(cells, problem, settings.rank, start)
+
+def _alternate(matrix: Matrix, problem: Problem, settings: NmfSettings) -> tuple[float, int]:
+    """Solve W and H in turn, ending on W. Returns the objective reached and the number of iterations."""
     previous, unfitted = math.inf, problem.sum_squares / 2
     for iteration in range(1, settings.max_iterations + 1):
-        moments = steps.solve_rows()
-        objective = moments.objective(problem)
+        moments = matrix.solve_rows(problem.row_penalty)
+        objective = problem.objective(moments)
         # Measured against the smaller of what is left and what is explained, as either can be a sliver of the whole.
         enough = max(settings.tolerance * min(objective, unfitted - objective), 1e-13 * unfitted)
         if previous - objective <= enough or iteration == settings.max_iterations:
             break
-        steps.solve_columns(moments)
+        matrix.update_columns(partial(problem.better_columns, moments))
         previous = objective
-    return Factorization(*steps.finish(), problem, objective, iteration, steps.cells if small else None)
-
-
-@dataclass(frozen=True)
-class _Moments:
-    """The Gram matrices of W and H, and the inner product of X and WH."""
-
-    row_gram: np.ndarray
-    column_gram: np.ndarray
-    overlap: float
-
-    def objective(self, problem: Problem) -> float:
-        error = problem.sum_squares - 2 * self.overlap + np.sum(self.row_gram * self.column_gram)
-        penalty = problem.row_penalty * self.row_gram.trace() + problem.column_penalty * self.column_gram.trace()
-        return float(error + penalty) / 2
-
-    def better_columns(self, problem: Problem, products: np.ndarray, current: np.ndarray) -> np.ndarray:
-        """Solve columns of H from their rows of X'W, having first rescaled each component to its cheapest penalty."""
-        row_cost, column_cost = problem.n_columns * self.row_gram.diagonal(), problem.n_rows * self.column_gram.diagonal()
-        scale = np.divide(row_cost, column_cost, out=np.ones(len(row_cost)), where=row_cost * column_cost > 0) ** 0.25
-        gram = self.row_gram / np.outer(scale, scale) + problem.column_penalty * np.eye(len(scale))
-        return _solve_non_negative(gram, products / scale, current * scale)
-
-
-class _BroadcastSteps:
-    """For an H of checked size. Cells are partitioned by row once, and no iteration shuffles them or stores W."""
-
-    def __init__(self, cells: DataFrame, problem: Problem, rank: int, start: DataFrame):
-        self.spark, self.problem = cells.sparkSession, problem
-        busy = min(self.spark.sparkContext.defaultParallelism, problem.n_cells * rank // PRODUCTS_PER_TASK)
-        tasks = max(busy, problem.n_cells // MAX_CELLS_PER_TASK + 1)
-        self.cells = cells.repartition(tasks, "row_key").sortWithinPartitions("row_key", "col_key").persist()
-        known = start.toArrow()
-        self.columns = np.zeros((problem.n_columns, rank))
-        self.columns[known["col_key"].to_numpy()] = to_matrix(known["factors"], rank)
-        self.products = None
-
-    def solve_rows(self) -> _Moments:
-        n_columns, rank = self.columns.shape
-        shared = self._share_columns()
-
-        def products_and_gram(batches):
-            sums = np.zeros((rank, n_columns + rank))
-            for _, row, column, n, factors in _solved_batches(batches, *shared.value):
-                for j in range(rank):
-                    np.add.at(sums[j], column, factors[:, j].take(row) * n)
-                sums[:, n_columns:] += factors.T @ factors
-            return sums.ravel()
-
-        sums = sum_over_partitions(self.cells, products_and_gram, rank * (n_columns + rank)).reshape(rank, -1).T
-        shared.destroy()
-        self.products = sums[:n_columns]
-        return _Moments(sums[n_columns:], self.columns.T @ self.columns, np.sum(self.products * self.columns))
-
-    def solve_columns(self, moments: _Moments) -> None:
-        self.columns = moments.better_columns(self.problem, self.products, self.columns)
-
-    def finish(self) -> tuple[DataFrame, DataFrame]:
-        shared = self._share_columns()
-
-        def row_factors(batches):
-            for keys, *_, factors in _solved_batches(batches, *shared.value):
-                yield pa.record_batch({"row_key": keys, "factors": to_lists(factors)})
-
-        schema = f"row_key {dict(self.cells.dtypes)['row_key']}, factors array<double>"
-        columns = pa.table({"col_key": np.arange(len(self.columns)), "factors": to_lists(self.columns)})
-        return self.cells.mapInArrow(row_factors, schema), self.spark.createDataFrame(columns)
-
-    def _share_columns(self):
-        gram = self.columns.T @ self.columns + self.problem.row_penalty * np.eye(self.columns.shape[1])
-        return self.spark.sparkContext.broadcast((np.ascontiguousarray(self.columns.T), gram))
-
-
-class _JoinSteps:
-    """For any size. Both factor tables stay distributed, and each step is a salted join and a combining sum."""
-
-    def __init__(self, cells: DataFrame, problem: Problem, rank: int, start: DataFrame):
-        self.cells, self.problem, self.rank = cells, problem, rank
-        self.row_scratch, self.column_scratch = Scratch(), Scratch()
-        factors = F.coalesce("factors", F.array_repeat(F.lit(0.0), rank)).alias("factors")
-        keys = cells.sparkSession.range(problem.n_columns).toDF("col_key")
-        self.columns = self.column_scratch.replace(keys.join(start, "col_key", "left").select("col_key", factors))
-        self.rows = None
-
-    def solve_rows(self) -> _Moments:
-        column_gram = _gram_and_overlap(self.columns.withColumn("overlap", F.lit(0.0)), self.rank)[0]
-        gram = column_gram + self.problem.row_penalty * np.eye(self.rank)
-        self.rows = self.row_scratch.replace(_solve_rows(self.cells, self.columns, gram))
-        row_gram, overlap = _gram_and_overlap(self.rows, self.rank)
-        return _Moments(row_gram, column_gram, overlap)
-
-    def solve_columns(self, moments: _Moments) -> None:
-        problem, rank = self.problem, self.rank
-
-        @F.arrow_udf("array<double>")
-        def solve(products: pa.Array, current: pa.Array) -> pa.Array:
-            return to_lists(moments.better_columns(problem, to_matrix(products, rank), to_matrix(current, rank)))
-
-        products = _products(self.cells, self.rows, "row_key", "col_key", rank).join(self.columns, "col_key")
-        solved = products.select("col_key", solve("products", "factors").alias("factors"))
-        self.columns = self.column_scratch.replace(solved)
-
-    def finish(self) -> tuple[DataFrame, DataFrame]:
-        return self.rows.drop("overlap"), self.columns
-
-
-def _products(cells: DataFrame, factors: DataFrame, source: str, target: str, rank: int) -> DataFrame:
-    """Per ``target`` key, the count-weighted sum of the factors of its cells' ``source`` keys."""
-    sums = ", ".join(f"sum(n * factors[{j}])" for j in range(rank))
-    joined = lookup(cells, factors.select(source, "factors"), source, "inner", salt_by=target)
-    return joined.groupBy(target).agg(F.expr(f"array({sums})").alias("products"))
-
-
-def _solve_rows(cells: DataFrame, columns: DataFrame, gram: np.ndarray) -> DataFrame:
-    def solve(batches):
-        for batch in batches:
-            products = to_matrix(batch["products"], len(gram))
-            factors = _solve_non_negative(gram, products)
-            overlap = np.sum(factors * products, axis=1)
-            yield pa.record_batch({"row_key": batch["row_key"], "factors": to_lists(factors), "overlap": overlap})
-
-    schema = f"row_key {dict(cells.dtypes)['row_key']}, factors array<double>, overlap double"
-    return _products(cells, columns, "col_key", "row_key", len(gram)).mapInArrow(solve, schema)
-
-
-def _gram_and_overlap(table: DataFrame, rank: int) -> tuple[np.ndarray, float]:
-    def partial(batches):
-        sums = np.zeros(rank * rank + 1)
-        for batch in batches:
-            factors = to_matrix(batch["factors"], rank)
-            sums += np.append(factors.T @ factors, batch["overlap"].to_numpy().sum())
-        return sums
-
-    sums = sum_over_partitions(table.select("factors", "overlap"), partial, rank * rank + 1)
-    return sums[:-1].reshape(rank, rank), sums[-1]
-
-
-def _solved_batches(batches: Iterator[pa.RecordBatch], components: np.ndarray, gram: np.ndarray) -> Iterator[tuple]:
-    """For cells sorted by row: the row keys, each cell's row number, column and count, and the rows' factors."""
-    for batch in _whole_rows(batches):
-        keys = batch["row_key"].dictionary_encode()
-        row, column = keys.indices.to_numpy().astype(np.intp), batch["col_key"].to_numpy()
-        n = batch["n"].to_numpy().astype(float)
-        products = np.stack([np.bincount(row, component.take(column) * n) for component in components]).T
-        yield keys.dictionary, row, column, n, _solve_non_negative(gram, products)
-
-
-def _whole_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Move the batch boundaries so that none falls between two cells of one row."""
-    held = []
-    for batch in batches:
-        last_row_start = pc.index(batch["row_key"], batch["row_key"][-1]).as_py()
-        if last_row_start:
-            yield pa.concat_batches([*held, batch[:last_row_start]])
-            held = []
-        held.append(batch[last_row_start:])
-    if held:
-        yield pa.concat_batches(held)
-
-
-def _solve_non_negative(gram: np.ndarray, targets: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
-    """Minimize x'Gx / 2 - b'x over x >= 0 for every row b of ``targets``, one component after the other.
-
-    Rows are taken in cache-sized blocks, and components in bands whose pull on each other is one matrix product.
-    """
-    weights = gram.diagonal()
-    inverse = np.divide(1.0, weights, out=np.zeros(len(gram)), where=weights > 0)[:, None]
-    coupling = (gram - np.diag(weights)) * inverse
-    bands = [slice(first, first + COMPONENTS_PER_BAND) for first in range(0, len(gram), COMPONENTS_PER_BAND)]
-    solution = np.zeros(targets.shape, order="F") if start is None else np.array(start, order="F")
-    for first in range(0, len(targets), ROWS_PER_SOLVE):
-        block = slice(first, first + ROWS_PER_SOLVE)
-        x, b = np.ascontiguousarray(solution[block].T), np.ascontiguousarray(targets[block].T * inverse)
-        for _ in range(MAX_SWEEPS):
-            before = x.copy()
-            for band in bands:
-                part, within = x[band], coupling[band, band]
-                rest = b[band] - coupling[band] @ x + within @ part
-                for j in range(len(part)):
-                    np.maximum(rest[j] - within[j] @ part, 0.0, out=part[j])
-            if np.all(weights @ np.square(x - before) <= SWEEP_TOLERANCE * (weights @ np.square(x))):
-                break
-        solution[block] = x.T
-    return solution
+    return objective, iteration

@@ -15,6 +15,7 @@ from scoreloom.functions.text import duration_minutes, first_year, franchise_key
 from scoreloom.operators.counts import genre_feature_names, user_counts, user_franchise_counts, user_profiles
 from scoreloom.operators.design import Design, Layout, list_layout, scalar_layout
 from scoreloom.operators.joins import lookup
+from scoreloom.operators.partitioning import is_broadcastable
 from scoreloom.session import run_concurrently
 from scoreloom.sources.schemas import CATALOGUE_COUNTS
 from scoreloom.sources.workspace import materialize
@@ -87,17 +88,18 @@ class PlainFeatures:
         return cls(titles, user_franchises, users, plain_layout(genres or []))
 
     def attach(self, pairs: DataFrame, salt_by: str = "row_id") -> DataFrame:
-        """Add ``franchise`` and all feature columns to ``pairs``. The widest table is joined last."""
-        rows = self._with_title_and_pair_features(pairs, salt_by)
-        return with_defaults(lookup(rows, self.users, "user_id", salt_by=salt_by, keys_from=pairs))
-
-    def with_pair_count(self, pairs: DataFrame) -> DataFrame:
-        """Add only ``user_franchise_count``, the one feature that depends on both the user and the title."""
-        return self._with_title_and_pair_features(pairs, "row_id").select(*pairs.columns, "user_franchise_count")
+        """Add ``franchise`` and all feature columns to ``pairs``. Joins that shuffle come first, while rows are narrow."""
+        rows = self.with_pair_count(pairs, salt_by)
+        tables = {"anime_id": self.titles, "user_id": self.users}
+        for key in sorted(tables, key=lambda key: is_broadcastable(tables[key])):
+            rows = lookup(rows, tables[key], key, salt_by=salt_by, keys_from=pairs)
+        return with_defaults(rows)
+
+    def with_pair_count(self, pairs: DataFrame, salt_by: str = "row_id") -> DataFrame:
+        """Add ``user_franchise_count``, the one feature that depends on both the user and the title."""
+        rows = lookup(pairs, self.titles.select("anime_id", "franchise"), "anime_id", salt_by=salt_by)
+        rows = lookup(rows, self.user_franchises, ["user_id", "franchise"], salt_by=salt_by, keys_from=pairs)
+        return rows.select(*pairs.columns, "user_franchise_count")
 
     def design(self, pairs: DataFrame, salt_by: str = "row_id") -> Design:
         return Design(pairs, self.layout, partial(self.attach, salt_by=salt_by))
-
-    def _with_title_and_pair_features(self, pairs: DataFrame, salt_by: str) -> DataFrame:
-        rows = lookup(pairs, self.titles, "anime_id", salt_by=salt_by)
-        return lookup(rows, self.user_franchises, ["user_id", "franchise"], salt_by=salt_by, keys_from=pairs)

@@ -10,6 +10,8 @@ from scoreloom.operators import partitioning
 
 MAX_HOT_KEYS = 2_000
 SKETCH_ITEMS = 20_000
+SKETCHED_BYTES = 2 << 20
+MIN_SKETCHED_SHARE = 0.01
 
 
 def lookup(
@@ -33,8 +35,10 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     keys_from = facts if keys_from is None else keys_from
-    if _may_skew(facts, table):
+    if not (partitioning.fits_one_task(facts) or partitioning.is_broadcastable(table)):
         facts, table, keys = _salt_hot_keys(facts, table, keys, salt_by, keys_from)
+        if partitioning.fits_hash_tables(table):
+            table = table.hint("shuffle_hash")
     if not null_safe:
         return facts.join(table, keys, how).drop("_salt")
     twins = {key: f"_table_{key}" for key in keys}
@@ -42,13 +46,6 @@ def lookup(
     return facts.join(table.withColumnsRenamed(twins), matches, how).drop("_salt", *twins.values())
 
 
-def _may_skew(facts: DataFrame, table: DataFrame) -> bool:
-    return (
-        partitioning.input_bytes(facts) > partitioning.SMALL_INPUT_BYTES
-        and partitioning.input_bytes(table) > partitioning.broadcast_limit(facts.sparkSession)
-    )
-
-
 def _salt_hot_keys(
     facts: DataFrame, table: DataFrame, keys: list[str], salt_by: str, keys_from: DataFrame
 ) -> tuple[DataFrame, DataFrame, list[str]]:
@@ -69,8 +66,10 @@ def _salt_hot_keys(
 
 def hot_shares(frame: DataFrame, key: Column, min_share: float) -> dict:
     """The estimated share of the rows held by each key that holds at least ``min_share``, from one pass."""
+    fraction = min(1.0, max(MIN_SKETCHED_SHARE, SKETCHED_BYTES / max(1, partitioning.input_bytes(frame))))
     top, total = (
         frame.select(key.alias("key"))
+        .sample(fraction, seed=0)
         .agg(F.expr(f"approx_top_k(key, {MAX_HOT_KEYS}, {SKETCH_ITEMS})"), F.count("*"))
         .first()
     )

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# All sizes are stored bytes, which are several times fewer than the same rows take in memory.
 SMALL_INPUT_BYTES = 32 << 20
+HASH_TABLE_BYTES = 8 << 20
 MIN_SCAN_SPLIT_BYTES = 4 << 20
 MIN_BYTES_PER_CORE = 128 << 10
 
@@ -14,9 +16,18 @@ def input_bytes(frame: DataFrame) -> int:
     return sum(int(str(leaves.apply(i).computeStats().sizeInBytes())) for i in range(leaves.size()))
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The size up to which this session broadcasts a join side by itself."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def fits_one_task(frame: DataFrame) -> bool:
+    return input_bytes(frame) <= SMALL_INPUT_BYTES
+
+
+def is_broadcastable(frame: DataFrame) -> bool:
+    """Whether ``frame`` is within the size up to which this session broadcasts a join side by itself."""
+    return input_bytes(frame) <= frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def fits_hash_tables(frame: DataFrame) -> bool:
+    """Whether each shuffle partition of an evenly keyed ``frame`` fits in memory, so that a join needn't sort."""
+    return input_bytes(frame) <= HASH_TABLE_BYTES * shuffle_partitions(frame.sparkSession)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

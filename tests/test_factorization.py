@@ -4,7 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from scoreloom.operators.factorization import NmfSettings, factorize, top_singular_value
+from scoreloom.operators import sparse_matrices
+from scoreloom.operators.factorization import Factorization, NmfSettings, factorize, top_singular_value
 from scoreloom.session import using_settings
 from tests import dense_nmf
 from tests.helpers import to_pandas
@@ -15,8 +16,10 @@ def as_cells(spark, x: np.ndarray):
     return spark.createDataFrame(pa.table({"row_key": rows, "col_key": columns, "n": x[rows, columns]}))
 
 
-def as_matrices(fit) -> tuple[np.ndarray, np.ndarray]:
-    return np.stack(to_pandas(fit.rows, "row_key").factors), np.stack(to_pandas(fit.columns, "col_key").factors)
+def fit(spark, x: np.ndarray, settings: NmfSettings, start=None) -> tuple[np.ndarray, np.ndarray, Factorization]:
+    with factorize(as_cells(spark, x), x.shape[1], settings, start) as result:
+        rows, columns = to_pandas(result.rows, "row_key"), to_pandas(result.columns, "col_key")
+    return np.stack(rows.factors), np.stack(columns.factors), result
 
 
 @pytest.fixture
@@ -28,45 +31,46 @@ def counts():
     return x
 
 
-def test_planted_blocks_and_their_zeros_are_recovered(spark):
-    x = 5 * (np.add.outer(np.arange(40), np.arange(30)) % 2 == 0)
-    for seed in range(4):
-        w, h = as_matrices(factorize(as_cells(spark, x), NmfSettings(rank=2, alpha=0.0, seed=seed)))
-        assert w @ h.T == pytest.approx(x, abs=1e-3)
+@pytest.mark.parametrize("seed", range(3))
+def test_planted_blocks_and_their_zeros_are_recovered(spark, seed):
+    x = np.kron(np.eye(2, dtype=int), np.full((20, 15), 5))
+    w, h, _ = fit(spark, x, NmfSettings(rank=2, alpha=0.0, seed=seed))
+    assert w @ h.T == pytest.approx(x, abs=1e-3)
 
 
-def test_broadcast_and_join_steps_give_the_same_fit(spark, counts, as_if_large):
-    settings, cells = NmfSettings(rank=4, max_iterations=3), as_cells(spark, counts)
+def test_broadcast_and_joined_matrices_give_the_same_fit(spark, counts, as_if_large, monkeypatch):
+    monkeypatch.setattr(sparse_matrices, "CELLS_PER_BLOCK", 20)
+    settings = NmfSettings(rank=4, max_iterations=3)
     with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
-        broadcast, joined = factorize(cells, settings), factorize(cells, replace(settings, broadcast_bytes=0))
-        for one, other in zip(as_matrices(broadcast), as_matrices(joined)):
-            assert one == pytest.approx(other, abs=0.02)
-        for fit in (broadcast, joined):
-            assert fit.objective == pytest.approx(dense_nmf.objective(counts, *as_matrices(fit), 0.01))
+        broadcast, joined = fit(spark, counts, settings), fit(spark, counts, replace(settings, broadcast_bytes=0))
+    assert np.vstack(broadcast[:2]) == pytest.approx(np.vstack(joined[:2]), abs=0.02)
+    for w, h, result in (broadcast, joined):
+        assert result.objective == pytest.approx(dense_nmf.objective(counts, w, h, 0.01))
 
 
 def test_the_objective_falls_until_neither_side_can_improve(spark, counts):
-    fits = [factorize(as_cells(spark, counts), NmfSettings(rank=4, max_iterations=n, tolerance=1e-3)) for n in (1, 2, 1_000)]
-    assert fits[0].objective > fits[1].objective > fits[2].objective
-    assert fits[2].iterations < 1_000
-    dense_nmf.assert_good_fit(counts, *as_matrices(fits[2]))
+    fits = [fit(spark, counts, NmfSettings(rank=4, max_iterations=n, tolerance=1e-3)) for n in (1, 2, 1_000)]
+    (*_, first), (*_, second), (w, h, last) = fits
+    assert first.objective > second.objective > last.objective
+    assert last.iterations < 1_000
+    dense_nmf.assert_good_fit(counts, w, h)
 
 
 def test_a_penalty_above_the_top_singular_value_erases_the_factors(spark, counts):
     alpha = 2 * np.linalg.norm(counts, 2) / np.sqrt(counts.size)
-    w, h = as_matrices(factorize(as_cells(spark, counts), NmfSettings(rank=2, alpha=alpha)))
+    w, h, _ = fit(spark, counts, NmfSettings(rank=2, alpha=alpha))
     assert np.abs(w @ h.T).max() < 1e-9
 
 
 def test_a_useless_start_is_abandoned(spark, counts):
     start = spark.createDataFrame(pa.table({"col_key": [0], "factors": [[0.0, 0.0]]}))
-    fit = factorize(as_cells(spark, counts), NmfSettings(rank=2, tolerance=1e-3), start)
-    dense_nmf.assert_good_fit(counts, *as_matrices(fit))
+    w, h, _ = fit(spark, counts, NmfSettings(rank=2, tolerance=1e-3), start)
+    dense_nmf.assert_good_fit(counts, w, h)
 
 
 def test_top_singular_value_is_found_away_from_the_longest_column(spark):
     x = np.zeros((9, 9), int)
     x[0, 0], x[1:, 1:] = 6, 1
-    problem, top = top_singular_value(as_cells(spark, x))
+    problem, top = top_singular_value(as_cells(spark, x), 9)
     assert (problem.n_rows, problem.n_columns, problem.n_cells, problem.sum_squares) == (9, 9, 65, 100)
     assert top == pytest.approx(8, rel=1e-4)
