@@ -1,4 +1,10 @@
-"""Each title's exact nearest titles by the cosine of their audiences."""
+"""Each title's exact nearest titles by the cosine of their audiences.
+
+Every user counts, but a *collector*, one with very many titles, is never expanded into pairs. Titles with the same
+collectors form a class, and of a class only the ``k + 1`` smallest audiences can be anyone's neighbour through
+collectors alone. So each class nominates those few, collectors are added to a pair from bit masks, and only the
+short lists of ordinary users are counted against each other, inside the tasks that hold them.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,6 +13,7 @@ from scoreloom.operators.joins import lookup
 from scoreloom.sources.workspace import materialize
 
 PAIRS_PER_TASK = 5_000_000
+PAIR = ["anime_id", "other_anime_id"]
 
 
 def nearest_titles(
@@ -14,71 +21,78 @@ def nearest_titles(
 ) -> DataFrame:
     """Up to ``k`` other titles that share a user with each title, by descending cosine and then by id.
 
-    Every user counts, but a *collector*, one with more than ``chunk_size`` titles, is never expanded into pairs.
-    Titles with the same collectors form a class, and among a class only the ``k + 1`` smallest audiences can be anyone's
-    neighbour through collectors alone. So shared users are counted pair by pair only for ordinary users, collectors
-    are added from bit masks, and each class nominates its few candidates.
-
-    The masks hold the ``max_collectors`` most active collectors. Any further ones are counted like ordinary users,
-    which is just as exact, in tiles of about ``chunk_size`` by ``chunk_size`` titles that spread over all tasks.
+    A collector has more than ``chunk_size`` titles, and the masks hold the ``max_collectors`` most active ones. Any
+    further ones are counted like ordinary users, just as exactly, in tiles of bounded size that spread over all tasks.
     """
     met = materialize(interactions.select("user_id", "anime_id").dropna().distinct())
     users = materialize(met.groupBy("user_id").agg(F.count("*").alias("n_titles")))
-    collectors = users.where(F.col("n_titles") > chunk_size).orderBy(F.desc("n_titles"), "user_id").take(max_collectors)
-    collector_ids = [row.user_id for row in collectors]
-    n_words = len(collector_ids) // 64 + 1
-
-    titles = materialize(_audiences(met, collector_ids, n_words))
-    others = titles.toDF("other_anime_id", "other_audience", "other_mask")
-    counted = _count_shared_users(met, users.where(~F.col("user_id").isin(collector_ids)), chunk_size)
-    if collector_ids:
+    most_active = users.where(F.col("n_titles") > chunk_size).orderBy(F.desc("n_titles"), "user_id")
+    collectors = [row.user_id for row in most_active.take(max_collectors)]
+    n_words = len(collectors) // 64 + 1
+
+    titles = materialize(_audiences(met, collectors, n_words))
+    ordinary = users.where(~F.col("user_id").isin(collectors) & (F.col("n_titles") > 1))
+    chunks = materialize(_title_chunks(met, ordinary, titles, chunk_size, k))
+    counted = _count_shared_users(chunks, n_pairs=ordinary.agg(F.sum(F.pow("n_titles", 2))).first()[0] or 0)
+    if collectors:
         nominated = _nominate_through_collectors(titles, k, n_words).withColumn("n_shared", F.lit(0))
-        counted = counted.unionByName(nominated).groupBy("anime_id", "other_anime_id").agg(F.max("n_shared").alias("n_shared"))
+        counted = counted.unionByName(nominated).groupBy(PAIR).agg(F.max("n_shared").alias("n_shared"))
 
-    pairs = lookup(counted, titles, "anime_id", salt_by="other_anime_id", keys_from=met)
-    pairs = lookup(pairs, others, "other_anime_id", salt_by="anime_id", keys_from=met.toDF("user_id", "other_anime_id"))
-    pairs = pairs.withColumn("n_shared", F.col("n_shared") + _shared_collectors(n_words)).drop("mask", "other_mask")
-    cosine = F.col("n_shared") / F.sqrt(F.col("audience").cast("double") * F.col("other_audience"))
-    return _best(pairs, "anime_id", k).select("anime_id", "other_anime_id", "place", "n_shared", cosine.alias("cosine"))
+    cutoffs = chunks.selectExpr("explode(titles) AS anime_id", "cutoff").groupBy("anime_id").min("cutoff")
+    own = materialize(titles.join(cutoffs.toDF("anime_id", "cutoff"), "anime_id", "left"))
+    pairs = lookup(counted, own, "anime_id", salt_by="other_anime_id", keys_from=met)
+    pairs = lookup(pairs, _as_other(titles), "other_anime_id", salt_by="anime_id", keys_from=_as_other(met))
+    pairs = pairs.withColumn("n_shared", F.col("n_shared") + _shared_collectors(n_words))
+    contenders = pairs.where("cutoff IS NULL OR double(n_shared) * n_shared * cutoff >= other_audience")
+    cosine = F.expr("n_shared / sqrt(double(audience) * other_audience)")
+    return _best(contenders, "anime_id", k).select(*PAIR, "place", "n_shared", cosine.alias("cosine"))
 
 
-def _audiences(met: DataFrame, collector_ids: list, n_words: int) -> DataFrame:
+def _audiences(met: DataFrame, collectors: list, n_words: int) -> DataFrame:
     """Per title, its number of users and a ``mask`` with one bit for each of its collectors."""
-    listed = F.lit(collector_ids).cast(f"array<{dict(met.dtypes)['user_id']}>")
-    bit = F.when(F.col("user_id").isin(collector_ids), F.array_position(listed, F.col("user_id")) - 1).cast("int")
+    user_id, listed = F.col("user_id"), F.lit(collectors).cast(f"array<{dict(met.dtypes)['user_id']}>")
     words = ", ".join(f"bit_or(if(bit DIV 64 = {word}, shiftleft(1L, bit % 64), 0L))" for word in range(n_words))
     return (
-        met.withColumn("bit", bit)
+        met.withColumn("bit", F.when(user_id.isin(collectors), F.array_position(listed, user_id) - 1).cast("int"))
         .groupBy("anime_id")
         .agg(F.count("*").alias("audience"), F.expr(f"array({words})").alias("mask"))
     )
 
 
-def _count_shared_users(met: DataFrame, users: DataFrame, chunk_size: int) -> DataFrame:
-    """How many of ``users`` each two different titles share. Counts are combined before they are shuffled."""
-    n_pairs = users.agg(F.sum(F.pow("n_titles", 2))).first()[0] or 0
-    tasks = max(met.sparkSession.sparkContext.defaultParallelism, int(n_pairs // PAIRS_PER_TASK))
+def _title_chunks(met: DataFrame, users: DataFrame, titles: DataFrame, chunk_size: int, k: int) -> DataFrame:
+    """The ``titles`` of each of ``users``, in ``n_chunks`` lists of about ``chunk_size`` at most.
+
+    ``cutoff`` is a list's ``k + 1``-th smallest audience. Each of its titles thus has ``k`` neighbours that are at
+    least as near as a title of that audience with one shared user, and anything farther need not be ranked.
+    """
+    rows = lookup(met, titles.drop("mask"), "anime_id", salt_by="user_id")
     n_chunks = F.ceil(F.col("n_titles") / chunk_size)
-    chunks = (
-        lookup(met, users.where("n_titles > 1"), "user_id", "inner", salt_by="anime_id")
+    return (
+        lookup(rows, users, "user_id", "inner", salt_by="anime_id", keys_from=met)
         .groupBy("user_id", n_chunks.alias("n_chunks"), F.pmod(F.xxhash64("anime_id"), n_chunks).alias("chunk"))
-        .agg(F.collect_list("anime_id").alias("titles"))
-        .selectExpr("user_id", "chunk", "explode(sequence(0, n_chunks - 1)) AS partner", "titles")
+        .agg(
+            F.collect_list("anime_id").alias("titles"),
+            F.get(F.sort_array(F.collect_list("audience")), k).alias("cutoff"),
+        )
     )
+
+
+def _count_shared_users(chunks: DataFrame, n_pairs: float) -> DataFrame:
+    """How many users each two different titles share. Counts are combined before they are shuffled."""
+    tasks = max(chunks.sparkSession.sparkContext.defaultParallelism, int(n_pairs // PAIRS_PER_TASK))
     tile = ["user_id", "chunk", "partner"]
-    partners = chunks.toDF("user_id", "partner", "chunk", "other_titles")
+    sides = chunks.selectExpr("user_id", "chunk", "explode(sequence(0, n_chunks - 1)) AS partner", "titles")
+    partners = sides.toDF("user_id", "partner", "chunk", "other_titles")
+    both_ways = "array((low AS anime_id, high AS other_anime_id), (high AS anime_id, low AS other_anime_id))"
     return (
-        chunks.repartition(tasks, *tile)
+        sides.repartition(tasks, *tile)
         .join(partners.repartition(tasks, *tile).hint("merge"), tile)
         .select(F.explode("titles").alias("low"), "other_titles")
         .select("low", F.explode("other_titles").alias("high"))
         .where("low < high")
         .groupBy("low", "high")
         .agg(F.count("*").alias("n_shared"))
-        .selectExpr(
-            "inline(array((low AS anime_id, high AS other_anime_id), (high AS anime_id, low AS other_anime_id)))",
-            "n_shared",
-        )
+        .selectExpr(f"inline({both_ways})", "n_shared")
     )
 
 
@@ -88,40 +102,32 @@ def _nominate_through_collectors(titles: DataFrame, k: int, n_words: int) -> Dat
     smallest_first = F.row_number().over(Window.partitionBy("mask").orderBy("audience", "anime_id"))
     nominees = materialize(collected.withColumn("place", smallest_first).where(F.col("place") <= k + 1))
 
+    def bits(mask: str) -> Column:
+        return F.expr(f"explode(filter(sequence(0, {64 * n_words - 1}), i -> getbit({mask}[i DIV 64], i % 64) = 1))")
+
     tasks = titles.sparkSession.sparkContext.defaultParallelism
-    bits = F.expr(f"explode(filter(sequence(0, {64 * n_words - 1}), i -> getbit(mask[i DIV 64], i % 64) = 1)) AS bit")
-    classes = nominees.where("place = 1").select("mask", bits, F.pmod(F.hash("mask"), F.lit(tasks)).alias("salt"))
-    offered = nominees.select("anime_id", "audience", "mask", bits).toDF("other_anime_id", "other_audience", "other_mask", "bit")
-    offered = offered.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    classes = nominees.where("place = 1").select("mask", F.pmod(F.hash("mask"), F.lit(tasks)).alias("salt"))
+    offered = _as_other(nominees).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
     meetings = (
-        classes.repartition(tasks, "bit", "salt")
-        .join(offered, ["bit", "salt"])
-        .where(F.col("bit") == _first_shared_collector(n_words))
+        classes.withColumn("bit", bits("mask"))
+        .repartition(tasks, "bit", "salt")
+        .join(offered.withColumn("bit", bits("other_mask")), ["bit", "salt"])
         .select("mask", "other_anime_id", "other_audience", _shared_collectors(n_words).alias("n_shared"))
     )
-    best = _best(meetings, "mask", k + 1).select("mask", "other_anime_id")
-    nominated = lookup(collected, best, "mask", "inner", salt_by="anime_id")
-    return nominated.where("anime_id != other_anime_id").select("anime_id", "other_anime_id")
+    best = _best(meetings, "mask", k + 1).select("mask", "other_anime_id").distinct()
+    return lookup(collected, best, "mask", "inner", salt_by="anime_id").where("anime_id != other_anime_id").select(PAIR)
 
 
-def _shared_words(n_words: int) -> list[str]:
-    return [f"(mask[{word}] & other_mask[{word}])" for word in range(n_words)]
+def _as_other(table: DataFrame) -> DataFrame:
+    return table.toDF(*(f"other_{name}" for name in table.columns))
 
 
 def _shared_collectors(n_words: int) -> Column:
-    return F.expr(" + ".join(f"bit_count({word})" for word in _shared_words(n_words))).cast("bigint")
-
-
-def _first_shared_collector(n_words: int) -> Column:
-    lowest_bits = (
-        f"WHEN {word} != 0 THEN {64 * i} + coalesce(bit_count(~{word} & try_subtract({word}, 1)), 63)"
-        for i, word in enumerate(_shared_words(n_words))
-    )
-    return F.expr(f"CASE {' '.join(lowest_bits)} END")
+    return F.expr(" + ".join(f"bit_count(mask[{word}] & other_mask[{word}])" for word in range(n_words))).cast("bigint")
 
 
 def _best(pairs: DataFrame, per: str, k: int) -> DataFrame:
-    """The ``k`` highest cosines per group, numbered by ``place``. Spark trims each task's rows before the shuffle.
+    """The ``k`` nearest other titles per group, numbered by ``place``. Spark trims each task's rows before shuffling.
 
     For one title, cosines are ordered like n_shared^2 / other_audience. Comparing its whole part and its remainder
     avoids the rounding of square roots, which would break true ties.
@@ -131,4 +137,4 @@ def _best(pairs: DataFrame, per: str, k: int) -> DataFrame:
         F.expr("n_shared * n_shared % other_audience / other_audience").desc(),
         "other_anime_id",
     )
-    return pairs.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
+    return pairs.withColumn("place", F.dense_rank().over(order)).where(F.col("place") <= k)

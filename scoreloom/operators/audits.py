@@ -44,11 +44,16 @@ def input_checks(interactions: DataFrame, catalogue: DataFrame, template: DataFr
 
 def cold_start_shares(train: DataFrame, test: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Test rows, users and titles by whether train has seen the user and the title, and the catalogue the title."""
-    sources = {"user_seen": (train, "user_id"), "title_seen": (train, "anime_id"), "in_catalogue": (catalogue, "anime_id")}
+    sources = {
+        "user_seen": (train, "user_id"),
+        "title_seen": (train, "anime_id"),
+        "in_catalogue": (catalogue, "anime_id"),
+    }
     users, titles, listed = (
         table.select(key).distinct().withColumn(flag, F.lit(True)) for flag, (table, key) in sources.items()
     )
-    flagged = lookup(lookup(test, users, "user_id"), titles.join(listed, "anime_id", "full"), "anime_id", keys_from=test)
+    flagged = lookup(test, users, "user_id")
+    flagged = lookup(flagged, titles.join(listed, "anime_id", "full"), "anime_id", keys_from=test)
     return (
         flagged.fillna(False, list(sources))
         .groupBy(*sources)

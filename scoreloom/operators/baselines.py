@@ -45,12 +45,11 @@ class FoldMeans:
         each the row's own model has seen.
         """
         joined = lookup(lookup(rows, self.users, "user_id"), self.titles, "anime_id", keys_from=rows)
-        by_fold = F.array(
-            *(
-                F.coalesce(F.get("user_means", k), F.lit(mean)) + F.coalesce(F.get("title_means", k), F.lit(mean)) - mean
-                for k, mean in enumerate(self.overall)
-            )
+        predictions = (
+            f"coalesce(user_means[{k}], {mean}D) + coalesce(title_means[{k}], {mean}D) - ({mean}D)"
+            for k, mean in enumerate(self.overall)
         )
+        by_fold = F.array(*map(F.expr, predictions))
         return joined.withColumn("by_fold", by_fold).select(
             *rows.columns,
             F.coalesce(F.get("by_fold", "fold"), array_mean(F.col("by_fold"), len(self.overall))).alias("raw_pred"),
@@ -88,7 +87,8 @@ def user_mean_curves(train: DataFrame, n_folds: int, learning_rate: float, max_r
     overall = F.lit(scored.agg(_outside_each_fold("avg", n_folds)).first()[0]).cast("array<double>")
 
     def moments(rows: str) -> str:
-        return f"(count_if({rows}) AS n, sum(if({rows}, score, 0)) AS total, sum(if({rows}, score * score, 0)) AS squares)"
+        score = f"if({rows}, score, 0)"
+        return f"(count_if({rows}) AS n, sum({score}) AS total, sum({score} * score) AS squares)"
 
     def quadratic(role: str) -> Column:
         start = f"sum({role}.squares - 2 * mean * {role}.total + mean * mean * {role}.n)"

@@ -5,12 +5,10 @@ import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.operators.design import Design
 from scoreloom.sources.stored import VersionedFolder
 from scoreloom.sources.workspace import shared_folder
 
@@ -72,13 +70,9 @@ class BoostedModel:
     train_curve: list[float]
 
     def predict(self, rows: DataFrame, name: str = "raw_pred") -> DataFrame:
-        """Add the unclamped prediction to rows prepared by :func:`with_vectors`."""
+        """Add the unclamped prediction to rows that have their features as a ``vector``."""
         return _predict(rows, self.base, self.trees, name)
 
-    def check_features(self, names: Sequence[str]) -> None:
-        if list(names) != self.feature_names:
-            raise ValueError("The model expects other features, or another order, than the rows have.")
-
     def save(self, store: VersionedFolder, **details) -> None:
         fields = {name: value for name, value in vars(self).items() if name not in ("trees", "settings")}
         store.add_version(
@@ -92,11 +86,6 @@ class BoostedModel:
         return cls(trees=trees, settings=BoostingSettings(**details["settings"]), **details["model"])
 
 
-def with_vectors(design: Design) -> DataFrame:
-    """The design's rows with their features as the ``vector`` that models take."""
-    return design.assemble(finite=True).withColumn("vector", array_to_vector("features")).drop("features")
-
-
 def early_stop(errors: Sequence[float], patience: int) -> tuple[int, int | None]:
     """The earliest round with the lowest error, counted from 1, and the round at which patience ran out, if it did."""
     best = 1

@@ -3,19 +3,24 @@
 import itertools
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
+from pyspark.ml import Predictor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.functions.numeric import array_mean
-from scoreloom.operators.boosting import BoostedModel, BoostingSettings, fit_boosted, with_vectors
+from scoreloom.operators.boosting import BoostedModel, BoostingSettings, fit_boosted
 from scoreloom.operators.design import Design
+from scoreloom.operators.estimators import EstimatorModel, estimator_settings
 from scoreloom.operators.folds import FoldScheme
 from scoreloom.session import map_concurrently
 from scoreloom.sources.stored import VersionedFolder
 
-MIN_VALUES_PER_TASK = 1_000_000
+Learner = BoostingSettings | Predictor
+Model = BoostedModel | EstimatorModel
+
+MIN_VALUES_PER_TASK = 2_000_000
 MAX_VALUES_PER_TASK = 16_000_000
 
 
@@ -23,6 +28,11 @@ def model_store(spark: SparkSession, folder: str, fold: int) -> VersionedFolder:
     return VersionedFolder(spark, f"{folder}/fold-{fold}")
 
 
+def learner_settings(learner: Learner) -> dict:
+    """The settings that a model of this learner is saved with."""
+    return asdict(learner) if isinstance(learner, BoostingSettings) else estimator_settings(learner)
+
+
 @contextmanager
 def training_rows(design: Design) -> Iterator[DataFrame]:
     """The scored rows as vectors, cached for the length of the block and shared by all fits within it.
@@ -35,7 +45,7 @@ def training_rows(design: Design) -> Iterator[DataFrame]:
     busy = min(scored.sparkSession.sparkContext.defaultParallelism, n_values // MIN_VALUES_PER_TASK)
     tasks = max(busy, n_values // MAX_VALUES_PER_TASK + 1)
     # Spark skips the second shuffle if the joins that widen the rows have kept them in place.
-    vectors = with_vectors(design.with_rows(scored.repartition(tasks, "row_id")))
+    vectors = design.with_rows(scored.repartition(tasks, "row_id")).vectors()
     cached = vectors.repartition(tasks, "row_id").sortWithinPartitions("row_id").persist()
     try:
         cached.count()
@@ -48,69 +58,80 @@ def training_rows(design: Design) -> Iterator[DataFrame]:
 class FoldModels:
     """The models of some or all folds."""
 
-    by_fold: dict[int, BoostedModel]
+    by_fold: dict[int, Model]
 
     @classmethod
     def fit(
         cls,
         design: Design,
         scheme: FoldScheme,
-        settings: BoostingSettings,
+        learner: Learner,
+        folder: str,
         folds: Sequence[int] | None = None,
-        folder: str | None = None,
         **details,
     ) -> "FoldModels":
         """Fit the folds side by side, on train rows that carry the scheme's fold columns.
 
-        With a ``folder``, each model is saved there as ``fold-<k>``, with ``details``, as soon as it is fitted.
+        Each model is saved in ``folder`` as ``fold-<k>``, with ``details``, as soon as it is fitted.
         """
         spark, folds = design.rows.sparkSession, sorted(scheme.folds if folds is None else folds)
 
-        def fit_fold(fold: int) -> BoostedModel:
-            model = fit_boosted(*scheme.split(rows, fold), design.names, settings)
-            if folder:
-                model.save(model_store(spark, folder, fold), **details)
+        def fit_and_save(fold: int) -> Model:
+            model = _fit(*scheme.split(rows, fold), design.names, learner)
+            model.save(model_store(spark, folder, fold), **details)
             return model
 
         with training_rows(design) as rows:
-            return cls(dict(zip(folds, map_concurrently(spark, fit_fold, folds))))
+            return cls(dict(zip(folds, map_concurrently(spark, fit_and_save, folds))))
 
     @classmethod
-    def fit_each(cls, design: Design, scheme: FoldScheme, candidates: Sequence[BoostingSettings]) -> list["FoldModels"]:
-        """Fit all folds for each of several settings, from one cached copy of the rows."""
-        fits = list(itertools.product(candidates, scheme.folds))
+    def try_out(cls, design: Design, scheme: FoldScheme, learners: Sequence[Learner]) -> list["FoldModels"]:
+        """Fit all folds for each of several learners from one cached copy of the rows, saving nothing."""
+        trials = list(itertools.product(learners, scheme.folds))
 
-        def fit_one(fit: tuple[BoostingSettings, int]) -> BoostedModel:
-            settings, fold = fit
-            return fit_boosted(*scheme.split(rows, fold), design.names, settings)
+        def fit_trial(trial: tuple[Learner, int]) -> Model:
+            learner, fold = trial
+            return _fit(*scheme.split(rows, fold), design.names, learner)
 
         with training_rows(design) as rows:
-            models = dict(zip(fits, map_concurrently(rows.sparkSession, fit_one, fits)))
-        return [cls({fold: models[settings, fold] for fold in scheme.folds}) for settings in candidates]
+            models = dict(zip(trials, map_concurrently(rows.sparkSession, fit_trial, trials)))
+        return [cls({fold: models[learner, fold] for fold in scheme.folds}) for learner in learners]
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, folds: Iterable[int]) -> "FoldModels":
         """Read the models back, failing if one is missing or was only half written."""
+
+        def load_model(fold: int) -> Model:
+            store = model_store(spark, folder, fold)
+            return (EstimatorModel if "estimator" in store.details()["settings"] else BoostedModel).load(store)
+
         folds = sorted(folds)
-        models = map_concurrently(spark, lambda fold: BoostedModel.load(model_store(spark, folder, fold)), folds)
-        return cls(dict(zip(folds, models)))
+        return cls(dict(zip(folds, map_concurrently(spark, load_model, folds))))
 
     def predict_out_of_fold(self, design: Design, fill: float | None = 0.0) -> DataFrame:
         """Add ``raw_pred`` from the model of each row's ``fold``, or ``fill`` if that fold has no model."""
-        rows, names = self._predict_all(design)
-        own = (F.when(F.col("fold") == fold, F.col(name)) for fold, name in zip(self.by_fold, names))
-        return rows.withColumn("raw_pred", F.coalesce(*own, F.lit(fill))).drop(*names)
+        rows, columns = self._predict_all(design)
+        own = (F.when(F.col("fold") == fold, F.col(column)) for fold, column in zip(self.by_fold, columns))
+        return rows.withColumn("raw_pred", F.coalesce(*own, F.lit(fill))).drop(*columns)
 
     def predict_average(self, design: Design) -> DataFrame:
         """Add ``fold_preds``, every model's prediction in fold order, and their mean ``raw_pred``."""
-        rows, names = self._predict_all(design)
-        rows = rows.withColumn("fold_preds", F.array(*names)).drop(*names)
-        return rows.withColumn("raw_pred", array_mean(F.col("fold_preds"), len(names)))
+        rows, columns = self._predict_all(design)
+        rows = rows.withColumn("fold_preds", F.array(*columns)).drop(*columns)
+        return rows.withColumn("raw_pred", array_mean(F.col("fold_preds"), len(columns)))
 
     def _predict_all(self, design: Design) -> tuple[DataFrame, list[str]]:
-        design = design.select(next(iter(self.by_fold.values())).feature_names)
-        rows, names = with_vectors(design), [f"pred_{fold}" for fold in self.by_fold]
-        for model, name in zip(self.by_fold.values(), names):
-            model.check_features(design.names)
-            rows = model.predict(rows, name)
-        return rows.drop("vector"), names
+        """One prediction column per model. Spark evaluates only those that a row goes on to use."""
+        expected = {tuple(model.feature_names) for model in self.by_fold.values()}
+        if len(expected) != 1:
+            raise ValueError("The fold models don't all expect the same features.")
+        rows, columns = design.select(expected.pop()).vectors(), [f"pred_{fold}" for fold in self.by_fold]
+        for model, column in zip(self.by_fold.values(), columns):
+            rows = model.predict(rows, column)
+        return rows.drop("vector"), columns
+
+
+def _fit(train: DataFrame, valid: DataFrame, feature_names: Sequence[str], learner: Learner) -> Model:
+    if isinstance(learner, BoostingSettings):
+        return fit_boosted(train, valid, feature_names, learner)
+    return EstimatorModel.fit(train, feature_names, learner)

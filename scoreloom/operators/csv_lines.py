@@ -36,7 +36,8 @@ def parse_ratings(lines: DataFrame) -> DataFrame:
         .when((score != "") & ~score.rlike(SCORE_PATTERN), "bad_score")
         .otherwise(OK)
     )
-    typed = (F.when(F.col("status") == OK, F.col(name).try_cast(kind)).alias(name) for name, kind in RATING_FIELDS.items())
+    is_ok = F.col("status") == OK
+    typed = (F.when(is_ok, F.col(name).try_cast(kind)).alias(name) for name, kind in RATING_FIELDS.items())
     return rows.withColumn("status", status).select("line_id", "file_name", "line_text", "status", *typed)
 
 

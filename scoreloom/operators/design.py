@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +45,7 @@ class Design:
 
     rows: DataFrame
     layout: Layout
-    attach: Callable[[DataFrame], DataFrame] | None = None
+    attach: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     @property
     def names(self) -> list[str]:
@@ -58,11 +59,23 @@ class Design:
         require_columns(self.layout, names, "The design matrix")
         return replace(self, layout={name: self.layout[name] for name in names})
 
+    def with_derived(self, expressions: Mapping[str, str]) -> "Design":
+        """Add features that are SQL expressions over the feature columns."""
+
+        def attach(rows: DataFrame) -> DataFrame:
+            return self.attach(rows).withColumns({name: F.expr(sql) for name, sql in expressions.items()})
+
+        return Design(self.rows, {**self.layout, **scalar_layout(expressions)}, attach)
+
     def assemble(self, finite: bool = False) -> DataFrame:
         """The rows with the list ``features``, which may hold nulls and infinities unless ``finite`` replaces them."""
-        wide = self.attach(self.rows) if self.attach else self.rows
+        wide = self.attach(self.rows)
         return wide.select(*self.rows.columns, feature_list(wide, self.layout, finite).alias("features"))
 
+    def vectors(self) -> DataFrame:
+        """The rows with their features as the ``vector`` that MLlib takes."""
+        return self.assemble(finite=True).withColumn("vector", array_to_vector("features")).drop("features")
+
 
 def feature_list(rows: DataFrame, layout: Layout, finite: bool = False) -> Column:
     """The features as one list of doubles.

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreloom.operators.design import Layout, Source
@@ -31,8 +31,8 @@ class CountMatrices:
     def build(
         cls, interactions: DataFrame, catalogue: DataFrame, views: Sequence[str] = VIEWS, encode_users: bool = False
     ) -> "CountMatrices":
-        columns = [VIEW_COLUMNS[view] for view in views]
-        return cls(interactions, Encoding.fit(interactions, catalogue, ["user_id", *columns] if encode_users else columns))
+        columns = [VIEW_COLUMNS[view] for view in views] + (["user_id"] if encode_users else [])
+        return cls(interactions, Encoding.fit(interactions, catalogue, columns))
 
     def cells(self, view: str) -> DataFrame:
         """The view's matrix as ``(row_key, col_key, n)``."""
@@ -70,9 +70,9 @@ class Embedding:
             carried = carried.selectExpr("code AS col_key", "factors")
         with factorize(matrices.cells(view), values.count(), settings, carried) as fit:
             users = fit.rows.selectExpr("row_key AS user_id", "factors", f"'{USER_SIDE}' AS side")
-            values = values.join(fit.columns.selectExpr("col_key AS code", "factors", f"'{VALUE_SIDE}' AS side"), "code")
+            columns = fit.columns.selectExpr("col_key AS code", "factors", f"'{VALUE_SIDE}' AS side")
             StoredTable(spark, f"{folder}/{view}").save(
-                users.unionByName(values, allowMissingColumns=True),
+                users.unionByName(values.join(columns, "code"), allowMissingColumns=True),
                 partition_by=["side"],
                 settings=asdict(settings),
                 problem=asdict(fit.problem),
@@ -114,6 +114,16 @@ class Embedding:
         users = cells.select("row_key").distinct().join(solved, "row_key", "left")
         return users.select(F.col("row_key").alias("user_id"), factors)
 
+    def leading_values(self, n: int) -> DataFrame:
+        """The ``n`` values with the largest positive ``weight`` in each component."""
+        weights = self.values.select("attr_value", F.posexplode("factors").alias("component", "weight"))
+        place = F.row_number().over(Window.partitionBy("component").orderBy(F.desc("weight"), "attr_value"))
+        return (
+            weights.where("weight > 0")
+            .select(F.lit(self.view).alias("view_name"), "component", place.alias("place"), "attr_value", "weight")
+            .where(F.col("place") <= n)
+        )
+
     def listing(self) -> DataFrame:
         """Both sides in one table ``(view_name, side, entity, factors)``, with ids as text."""
         users = self.users.select(F.lit(USER_SIDE), F.col("user_id").cast("string"), "factors")
@@ -151,10 +161,10 @@ class FactorTables:
         cls, title_codes: DataFrame, user_factors: Mapping[str, DataFrame], value_factors: Mapping[str, DataFrame]
     ) -> "FactorTables":
         """Put per-view tables ``(user_id, factors)`` and ``(code, factors)`` side by side."""
-        users = reduce(
-            lambda left, right: left.join(right, "user_id"),
-            (table.withColumnRenamed("factors", factor_column(view, USER_SIDE)) for view, table in user_factors.items()),
+        per_view = (
+            table.withColumnRenamed("factors", factor_column(view, USER_SIDE)) for view, table in user_factors.items()
         )
+        users = reduce(lambda left, right: left.join(right, "user_id"), per_view)
         titles = title_codes
         for view, table in value_factors.items():
             code = code_column(VIEW_COLUMNS[view])

@@ -4,12 +4,16 @@ Scores are always measured on the raw predictions, and folds are averaged before
 predictions have the columns ``row_id``, ``fold`` and ``raw_pred``.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.functions.numeric import clamp_score, rmse
+from scoreloom.operators.interactions import TEST
+from scoreloom.operators.joins import lookup
 
 Metric = Callable[[Column, Column], Column]
 PostProcess = Callable[[Column], Column]
@@ -62,6 +66,55 @@ def errors_by_fold(predictions: DataFrame, folds: Iterable[int]) -> DataFrame:
     )
 
 
+def errors_by_novelty(predictions: DataFrame) -> DataFrame:
+    """Out-of-fold error and test share of seen and of unseen users, and the ``expected_rmse`` at the test set's mix.
+
+    ``predictions`` holds both splits. A train row's user is seen if they have a score in another fold, and a test
+    row's user if they have any.
+    """
+    scored, is_test = F.col("score").isNotNull(), F.col("split") == TEST
+    folds = predictions.where(scored).groupBy("user_id").agg(F.expr("min(fold) AS low"), F.expr("max(fold) AS high"))
+    both_kinds = Window.partitionBy()
+    return (
+        lookup(predictions, folds, "user_id")
+        .groupBy(F.when(is_test, F.expr("low IS NOT NULL")).when(scored, F.expr("low < high")).alias("user_seen"))
+        .agg(
+            F.count("score").alias("n_valid"),
+            rmse(F.col("score"), F.col("raw_pred")).alias("rmse"),
+            F.count_if(is_test).alias("n_test"),
+        )
+        .dropna(subset="user_seen")
+        .withColumn("valid_share", F.try_divide("n_valid", F.sum("n_valid").over(both_kinds)))
+        .withColumn("test_share", F.try_divide("n_test", F.sum("n_test").over(both_kinds)))
+        .withColumn("expected_rmse", F.sqrt(F.sum(F.expr("test_share * rmse * rmse")).over(both_kinds)))
+    )
+
+
+def calibration(predictions: DataFrame, band_width: float = 0.5) -> DataFrame:
+    """Mean prediction, mean score and error of the scored rows, per band of their clamped prediction."""
+    pred = clamp_score(F.col("raw_pred"))
+    return (
+        predictions.dropna(subset="score")
+        .groupBy((F.floor(pred / band_width) * band_width).alias("band_from"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.avg(pred).alias("mean_pred"),
+            F.avg("score").alias("mean_score"),
+            rmse(F.col("score"), pred).alias("rmse"),
+        )
+    )
+
+
+def blend(rows: DataFrame, predictions: Sequence[str]) -> DataFrame:
+    """Add ``raw_pred``: the linear mix of the columns ``predictions`` that fits the scored rows best.
+
+    The predictions must be out of fold, or the model that overfits most would get the most weight.
+    """
+    with_vectors = rows.withColumn("mixed", array_to_vector(F.array(*predictions)))
+    regression = LinearRegression(featuresCol="mixed", labelCol="score", predictionCol="raw_pred", regParam=1e-9)
+    return regression.fit(with_vectors.dropna(subset="score")).transform(with_vectors).drop("mixed")
+
+
 def stop_curves_early(curves: DataFrame, patience: int) -> DataFrame:
     """Cut each ``fold``'s curve where ``patience`` rounds have passed without a lower ``valid_rmse``.
 

@@ -20,7 +20,14 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from scoreloom.operators.least_squares import solve_non_negative
-from scoreloom.operators.sparse_matrices import BroadcastMatrix, JoinedMatrix, Moments, best_row_factors, gram_matrix
+from scoreloom.operators.sparse_matrices import (
+    BroadcastMatrix,
+    JoinedMatrix,
+    Moments,
+    Shape,
+    best_row_factors,
+    gram_matrix,
+)
 
 DEFAULT_ALPHA = 0.01
 MAX_DEFAULT_SHRINKAGE = 10.0
@@ -60,9 +67,10 @@ class Problem:
     alpha: float
 
     @classmethod
-    def of(cls, matrix: Matrix, alpha: float | None) -> "Problem":
-        size = max(1, matrix.shape.n_rows * matrix.shape.n_columns)
-        return cls(*matrix.shape, min(DEFAULT_ALPHA, MAX_DEFAULT_SHRINKAGE / math.sqrt(size)) if alpha is None else alpha)
+    def of(cls, shape: Shape, alpha: float | None) -> "Problem":
+        if alpha is None:
+            alpha = min(DEFAULT_ALPHA, MAX_DEFAULT_SHRINKAGE / math.sqrt(max(1, shape.n_rows * shape.n_columns)))
+        return cls(*shape, alpha)
 
     @property
     def row_penalty(self) -> float:
@@ -84,7 +92,8 @@ class Problem:
 
     def better_columns(self, moments: Moments, products: np.ndarray, current: np.ndarray) -> np.ndarray:
         """Solve columns of H from their rows of X'W, having first rescaled each component to its cheapest penalty."""
-        row_cost, column_cost = self.n_columns * moments.row_gram.diagonal(), self.n_rows * moments.column_gram.diagonal()
+        row_cost = self.n_columns * moments.row_gram.diagonal()
+        column_cost = self.n_rows * moments.column_gram.diagonal()
         scale = np.divide(row_cost, column_cost, out=np.ones(len(row_cost)), where=row_cost * column_cost > 0) ** 0.25
         gram = moments.row_gram / np.outer(scale, scale) + self.column_penalty * np.eye(len(scale))
         return solve_non_negative(gram, products / scale, current * scale)
@@ -112,7 +121,7 @@ def factorize(
     columns do on their own, it is repeated from exactly those.
     """
     with closing(_prepare(cells, n_columns, settings)) as matrix:
-        problem = Problem.of(matrix, settings.alpha)
+        problem = Problem.of(matrix.shape, settings.alpha)
         longest = matrix.lengths.orderBy(F.desc("length"), "col_key").take(settings.rank)
         matrix.start(start or _column_start(matrix, problem, longest, START_NOISE, settings.seed))
         objective, iterations = _alternate(matrix, problem, settings)
@@ -129,7 +138,7 @@ def top_singular_value(cells: DataFrame, n_columns: int) -> tuple[Problem, float
     """The largest singular value, by power iteration: an unpenalized fit of rank 1 from a positive start."""
     settings = NmfSettings(rank=1, tolerance=1e-7)
     with closing(_prepare(cells, n_columns, settings)) as matrix:
-        problem = Problem.of(matrix, alpha=0.0)
+        problem = Problem.of(matrix.shape, alpha=0.0)
         matrix.start(matrix.lengths.selectExpr("col_key", "array(length) AS factors"))
         objective, _ = _alternate(matrix, problem, settings)
     return problem, math.sqrt(problem.sum_squares - 2 * objective)

@@ -73,7 +73,7 @@ class PlainFeatures:
     def build(
         cls, interactions: DataFrame, catalogue: DataFrame, genres: Sequence[str] | None = None
     ) -> "PlainFeatures":
-        """Compute and store the tables, counting over ``interactions``. Without ``genres`` there are no genre counts."""
+        """Compute and store the tables from ``interactions``. Without ``genres`` there are no genre counts."""
 
         def by_title() -> tuple[DataFrame, DataFrame]:
             titles = materialize(title_features(catalogue))
@@ -88,7 +88,7 @@ class PlainFeatures:
         return cls(titles, user_franchises, users, plain_layout(genres or []))
 
     def attach(self, pairs: DataFrame, salt_by: str = "row_id") -> DataFrame:
-        """Add ``franchise`` and all feature columns to ``pairs``. Joins that shuffle come first, while rows are narrow."""
+        """Add ``franchise`` and all feature columns. Joins that shuffle come first, while the rows are narrow."""
         rows = self.with_pair_count(pairs, salt_by)
         tables = {"anime_id": self.titles, "user_id": self.users}
         for key in sorted(tables, key=lambda key: is_broadcastable(tables[key])):

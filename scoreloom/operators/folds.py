@@ -171,11 +171,16 @@ def leakage_by_fold(rows: DataFrame, schemes: dict[str, FoldScheme]) -> DataFram
     ``n_leaked`` counts the training rows of users that the fold was meant to hold out.
     """
     folds = [
-        F.struct(F.lit(mode).alias("fold_mode"), F.lit(fold).alias("fold"), F.count_if(scheme.validates(fold)).alias("valid"))
+        F.struct(
+            F.lit(mode).alias("fold_mode"),
+            F.lit(fold).alias("fold"),
+            F.count_if(scheme.validates(fold)).alias("valid"),
+        )
         for mode, scheme in schemes.items()
         for fold in scheme.folds
     ]
     totals = (F.count("*").alias("total"), F.array(*folds).alias("folds"))
+    # A row of zeros keeps every fold in the result even if there are no rows.
     nobody = rows.limit(0).agg(*totals)
     per_user = rows.groupBy("user_id", "user_fold").agg(*totals).unionByName(nobody, allowMissingColumns=True)
     return (

@@ -1,4 +1,4 @@
-"""The small dense solver that factorization tasks apply to their rows."""
+"""The coordinate descent that factorization tasks apply to their rows."""
 
 import numpy as np
 
@@ -13,7 +13,7 @@ COMPONENTS_PER_BAND = 8
 
 
 def solve_non_negative(gram: np.ndarray, targets: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
-    """Minimize x'Gx / 2 - b'x over x >= 0 for every row b of ``targets``, by coordinate descent in cache-sized blocks."""
+    """Minimize x'Gx / 2 - b'x over x >= 0 for every row b of ``targets``, a cache-sized block of rows at a time."""
     weights = gram.diagonal()
     inverse = np.divide(1.0, weights, out=np.zeros(len(gram)), where=weights > 0)[:, None]
     coupling = (gram - np.diag(weights)) * inverse

@@ -5,18 +5,21 @@ user is first compared with one slice of the nearest cell. After that, only cell
 better neighbour are searched; where users lie densely there are none, so the work grows in step with the users.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.functions.arrays import to_matrix
 from scoreloom.sources.workspace import materialize
 
 MAX_CELLS = 4_096
+CELLS_PER_SLICE = 4
 USERS_PER_BLOCK = 4_096
+BELOW_ANY_COSINE = -2.0
 
 
 def nearest_users(
@@ -27,17 +30,21 @@ def nearest_users(
     No listed cosine is more than ``tolerance`` below that of the true ``k``-th nearest candidate, so 0 gives the exact
     answer. All-zero factors have no direction: such users get no row, and such candidates are never listed.
     """
-    users = materialize(_directions(users))
     cells = _Cells.build(_directions(candidates), rank, slice_size)
+    users = _directions(users if len(cells.centres) else users.limit(0))
+    at_home = materialize(_with_cells(users, cells.centres).withColumn("slice", F.lit(0)))
 
-    first = materialize(_best(cells.compare(cells.home_slices(users), k), k))
+    first = materialize(_best(cells.compare(at_home, k), k))
     bars = first.where(F.col("place") == k).select("user_id", (F.col("cosine") + tolerance).alias("bar"))
-    unsettled = users.join(bars, "user_id", "left").fillna(-2.0, "bar").where("bar < 1")
-    further = cells.compare(cells.promising_slices(unsettled), k)
+    unsettled = at_home.join(bars, "user_id", "left").fillna(BELOW_ANY_COSINE, "bar").where("bar < 1")
+    further = cells.compare(materialize(cells.promising_slices(unsettled)), k)
 
-    ranked = _best(first.drop("place").unionByName(further), k)
-    lists = ranked.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("place", "other", "cosine"))).alias("best"))
-    return lists.select("user_id", F.col("best.other").alias("neighbour_ids"), F.col("best.cosine").alias("cosines"))
+    return (
+        _best(first.drop("place").unionByName(further), k)
+        .groupBy("user_id")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "other", "cosine"))).alias("best"))
+        .selectExpr("user_id", "best.other AS neighbour_ids", "best.cosine AS cosines")
+    )
 
 
 @dataclass(frozen=True)
@@ -51,57 +58,42 @@ class _Cells:
 
     @classmethod
     def build(cls, candidates: DataFrame, rank: int, slice_size: int) -> "_Cells":
-        n_cells = min(MAX_CELLS, 4 * candidates.count() // slice_size + 1)
-        drawn = candidates.orderBy(F.xxhash64("user_id")).limit(n_cells).toArrow()
+        n_cells = min(MAX_CELLS, CELLS_PER_SLICE * candidates.count() // slice_size + 1)
+        drawn = candidates.withColumn("lot", F.xxhash64("user_id")).orderBy("lot").limit(n_cells).toArrow()
         centres = np.unique(to_matrix(drawn["direction"], rank), axis=0)
 
-        @F.arrow_udf("cell int, angle double")
-        def locate(directions: pa.Array) -> pa.Array:
-            angles = _angles(directions, centres)
-            return pa.StructArray.from_arrays([angles.argmin(axis=1).astype("int32"), angles.min(axis=1)], ["cell", "angle"])
-
-        members = materialize(candidates.withColumn("at", locate("direction")).select("user_id", "direction", "at.*"))
+        members = materialize(_with_cells(candidates, centres))
         radii, n_slices = np.zeros(len(centres)), np.zeros(len(centres), int)
         for cell, size, radius in members.groupBy("cell").agg(F.count("*"), F.max("angle")).collect():
-            radii[cell], n_slices[cell] = radius, -(-size // slice_size)
+            radii[cell], n_slices[cell] = radius, math.ceil(size / slice_size)
         members = members.withColumn("slice", F.pmod(F.hash("user_id"), _per_cell(n_slices)))
         return cls(members, centres, radii, n_slices)
 
-    def home_slices(self, users: DataFrame) -> DataFrame:
-        centres = self.centres
-
-        @F.arrow_udf("int")
-        def nearest(directions: pa.Array) -> pa.Array:
-            return pa.array(_angles(directions, centres).argmin(axis=1), pa.int32())
-
-        searching = users if len(centres) else users.limit(0)
-        return searching.select("user_id", "direction", nearest("direction").alias("cell"), F.lit(0).alias("slice"))
-
     def promising_slices(self, users: DataFrame) -> DataFrame:
         """All slices but the home slice of the cells that, by the triangle inequality, may beat a user's ``bar``."""
-        centres, radii, n_slices = self.centres, self.radii, self.n_slices
-
-        def reach(batches):
-            for batch in batches:
-                angles = _angles(batch["direction"], centres)
-                highest = np.cos(np.maximum(angles - radii, 0))
-                user, cell = np.nonzero(highest > batch["bar"].to_numpy()[:, None])
-                first = (cell == angles.argmin(axis=1)[user]).astype(int)
-                found = batch.select(["user_id", "direction"]).take(user)
-                for name, values in (("cell", cell), ("first", first), ("last", n_slices[cell] - 1)):
-                    found = found.append_column(name, pa.array(values, pa.int32()))
-                yield found
-
-        schema = f"{users.select('user_id', 'direction').schema.toDDL()}, cell int, first int, last int"
-        reached = (users if len(centres) else users.limit(0)).mapInArrow(reach, schema).where("first <= last")
-        return reached.selectExpr("user_id", "direction", "cell", "explode(sequence(first, last)) AS slice")
+        centres, radii = self.centres, self.radii
+
+        @F.arrow_udf("array<int>")
+        def within_reach(directions: pa.Array, bars: pa.Array) -> pa.Array:
+            highest_cosines = np.cos(np.maximum(_angles(directions, centres) - radii, 0))
+            user, cell = np.nonzero(highest_cosines > bars.to_numpy()[:, None])
+            starts = np.searchsorted(user, np.arange(len(bars) + 1))
+            return pa.ListArray.from_arrays(starts.astype(np.int32), cell.astype(np.int32))
+
+        return (
+            users.withColumnRenamed("cell", "home")
+            .withColumn("cell", F.explode(within_reach("direction", "bar")))
+            .where(_per_cell(self.n_slices) > 0)
+            .withColumn("slice", F.explode(F.sequence(F.lit(0), _per_cell(self.n_slices) - 1)))
+            .where("cell != home OR slice > 0")
+            .select("user_id", "direction", "cell", "slice")
+        )
 
     def compare(self, searches: DataFrame, k: int) -> DataFrame:
-        """The ``k`` nearest members for each user and slice. A slice that many users search is copied to several tasks."""
-        searches, rank = materialize(searches), self.centres.shape[1]
-        n_blocks = np.zeros(len(self.centres), int)
+        """The ``k`` nearest members for each user and slice. A much searched slice is copied to several tasks."""
+        rank, n_blocks = self.centres.shape[1], np.zeros(len(self.centres), int)
         for cell, n_users in searches.groupBy("cell", "slice").count().groupBy("cell").max("count").collect():
-            n_blocks[cell] = -(-n_users // USERS_PER_BLOCK)
+            n_blocks[cell] = math.ceil(n_users / USERS_PER_BLOCK)
         blocks = _per_cell(n_blocks)
         searches = searches.withColumn("block", F.pmod(F.xxhash64("user_id"), blocks).cast("int"))
         members = self.members.where(blocks > 0).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
@@ -128,17 +120,29 @@ def _directions(users: DataFrame) -> DataFrame:
     return (
         users.selectExpr("user_id", "factors", "greatest(array_max(factors), -array_min(factors)) AS peak")
         .where("peak > 0")
-        .selectExpr("user_id", "transform(factors, x -> x / peak) AS scaled")
+        .selectExpr("user_id", "zip_with(factors, array_repeat(peak, size(factors)), (x, p) -> x / p) AS scaled")
         .selectExpr("user_id", "scaled", "sqrt(aggregate(scaled, 0D, (total, x) -> total + x * x)) AS length")
-        .selectExpr("user_id", "transform(scaled, x -> x / length) AS direction")
+        .selectExpr("user_id", "zip_with(scaled, array_repeat(length, size(scaled)), (x, l) -> x / l) AS direction")
     )
 
 
+def _with_cells(users: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add the ``cell`` of the nearest centre and the ``angle`` to it."""
+
+    @F.arrow_udf("cell int, angle double")
+    def locate(directions: pa.Array) -> pa.Array:
+        angles = _angles(directions, centres)
+        cells = angles.argmin(axis=1).astype(np.int32)
+        return pa.StructArray.from_arrays([cells, angles.min(axis=1)], ["cell", "angle"])
+
+    return users.withColumn("location", locate("direction")).select("user_id", "direction", "location.*")
+
+
 def _angles(directions: pa.Array, centres: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(to_matrix(directions, centres.shape[1]) @ centres.T, -1, 1))
 
 
-def _per_cell(values: np.ndarray):
+def _per_cell(values: np.ndarray) -> Column:
     return F.expr(f"get(CAST(array({', '.join(map(str, values))}) AS array<int>), cell)")
 
 

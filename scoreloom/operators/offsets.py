@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from scoreloom.operators.joins import lookup
 from scoreloom.sources.workspace import Scratch, materialize
 
+RESIDUAL_SIZE = "sum(residual * residual / diagonal)"
+
 
 def fit_offsets(
     ratings: DataFrame, penalty: float = 10.0, tolerance: float = 5e-4, max_iterations: int = 500
@@ -33,12 +35,11 @@ def fit_offsets(
     scratch = Scratch()
     for _ in range(max_iterations):
         titles = scratch.replace(_with_image(titles, rows))
-        size, curvature = titles.selectExpr("sum(residual * residual / diagonal)", "sum(direction * image)").first()
+        size, curvature = titles.selectExpr(RESIDUAL_SIZE, "sum(direction * image)").first()
         step = size / curvature if curvature else 0.0
-        titles = titles.withColumns(
-            {"offset": F.col("offset") + step * F.col("direction"), "residual": F.col("residual") - step * F.col("image")}
-        )
-        new_size, error = titles.selectExpr("sum(residual * residual / diagonal)", "max(abs(residual) / row_sum)").first()
+        titles = titles.withColumn("offset", F.col("offset") + step * F.col("direction"))
+        titles = titles.withColumn("residual", F.col("residual") - step * F.col("image"))
+        new_size, error = titles.selectExpr(RESIDUAL_SIZE, "max(abs(residual) / row_sum)").first()
         if (error or 0.0) <= tolerance:
             return _listing(rows, titles, mean)
         titles = titles.withColumn("direction", F.expr("residual / diagonal") + new_size / size * F.col("direction"))

@@ -54,7 +54,8 @@ def correlate_features(design: Design, label: str) -> DataFrame:
     values = _feature_values(design.with_rows(design.rows.dropna(subset=label)), label).where(is_finite(F.col("value")))
     varies = (F.min("value") < F.max("value")) & (F.min(label) < F.max(label))
     coefficient = F.try_divide(F.covar_pop("value", label), F.stddev_pop("value") * F.stddev_pop(label))
-    found = values.groupBy("feature").agg(F.count("*").alias("n_rows"), F.when(varies, coefficient).alias("correlation"))
+    correlation = F.when(varies, coefficient).alias("correlation")
+    found = values.groupBy("feature").agg(F.count("*").alias("n_rows"), correlation)
     every = design.rows.sparkSession.range(len(design.names)).select(F.col("id").cast("int").alias("feature"))
     return _named(every.join(found, "feature", "left").fillna(0, "n_rows"), design.names)
 
@@ -79,4 +80,5 @@ def _feature_values(design: Design, *kept: str) -> DataFrame:
 
 
 def _named(frame: DataFrame, names: Sequence[str]) -> DataFrame:
-    return frame.withColumn("feature", F.get(F.lit(list(names)), "feature")).withColumnRenamed("feature", "feature_name")
+    named = frame.withColumn("feature", F.get(F.lit(list(names)), "feature"))
+    return named.withColumnRenamed("feature", "feature_name")

@@ -159,7 +159,8 @@ class JoinedMatrix:
             return to_lists(update(to_matrix(products, rank), to_matrix(current, rank)))
 
         products = _products(self.cells, self.rows, "row_key", "col_key", rank).join(self.columns, "col_key")
-        self.columns = self.column_scratch.replace(products.select("col_key", updated("products", "factors").alias("factors")))
+        solved = products.select("col_key", updated("products", "factors").alias("factors"))
+        self.columns = self.column_scratch.replace(solved)
 
     def factors(self) -> tuple[DataFrame, DataFrame]:
         return self.rows.drop("overlap"), self.columns
@@ -203,7 +204,8 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = cells["row_key"].dictionary_encode()
         arrays = {"row": keys.indices, "column": cells["col_key"].cast("int32"), "n": cells["n"].cast("double")}
         packed = {name: [array.to_numpy().tobytes()] for name, array in arrays.items()}
-        yield pa.record_batch({"row_keys": pa.ListArray.from_arrays([0, len(keys.dictionary)], keys.dictionary), **packed})
+        row_keys = pa.ListArray.from_arrays([0, len(keys.dictionary)], keys.dictionary)
+        yield pa.record_batch({"row_keys": row_keys, **packed})
 
 
 def _unpack(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -226,6 +228,8 @@ def _whole_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def _solve_block(row: np.ndarray, column: np.ndarray, n: np.ndarray, components: np.ndarray, gram: np.ndarray) -> np.ndarray:
+def _solve_block(
+    row: np.ndarray, column: np.ndarray, n: np.ndarray, components: np.ndarray, gram: np.ndarray
+) -> np.ndarray:
     products = np.stack([np.bincount(row, component.take(column) * n) for component in components])
     return solve_non_negative(gram, products.T)

@@ -27,7 +27,8 @@ def baseline_experiment(
     train = scheme.assign_by_id(train)
     rows = FoldMeans.fit(train, scheme.n_folds).predict(train.unionByName(test, allowMissingColumns=True))
     predictions = materialize(rows.select(*ROW_COLUMNS, "fold", "raw_pred"))
-    return publish(predictions, inputs.template, output_folder(spark, "baseline_experiment", output_dir), version).table()
+    folder = output_folder(spark, "baseline_experiment", output_dir)
+    return publish(predictions, inputs.template, folder, version).table()
 
 
 def error_by_segment(spark: SparkSession, data_dir: str, scheme: FoldScheme = FoldScheme()) -> DataFrame:

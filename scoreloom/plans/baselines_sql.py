@@ -4,7 +4,8 @@ from scoreloom.plans.shared_sql import ID_FOLDS
 
 _FOLD_PREDICTIONS = f"""{ID_FOLDS},
 training AS (
-    SELECT * FROM (SELECT *, unnest([0, 1, 2, 3, 4]) AS fold FROM id_folds) WHERE fold <> last_fold AND score IS NOT NULL
+    SELECT * FROM (SELECT *, unnest([0, 1, 2, 3, 4]) AS fold FROM id_folds)
+    WHERE fold <> last_fold AND score IS NOT NULL
 ),
 overall AS (SELECT fold, avg(score) AS mean FROM training GROUP BY ALL),
 users AS (SELECT fold, user_id, avg(score) AS user_mean, count(*) AS user_rows FROM training GROUP BY ALL),
@@ -16,7 +17,8 @@ wanted AS (
 ),
 predictions AS (
     SELECT *, coalesce(coalesce(user_mean, mean) + coalesce(title_mean, mean) - mean, 0) AS fold_pred
-    FROM wanted LEFT JOIN overall USING (fold) LEFT JOIN users USING (fold, user_id) LEFT JOIN titles USING (fold, anime_id)
+    FROM wanted LEFT JOIN overall USING (fold)
+    LEFT JOIN users USING (fold, user_id) LEFT JOIN titles USING (fold, anime_id)
 )"""
 
 MEANS_PREDICTIONS = f"""

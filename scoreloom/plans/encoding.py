@@ -41,4 +41,5 @@ def extend_dictionaries(spark: SparkSession, data_dir: str, output_dir: str | No
     additions = new_id_codes(table.read(), inputs.feed)
     if not additions.isEmpty():
         table.append(additions.withColumn("is_new", F.lit(True)))
-    return table.read().select("column_name", F.col("attr_value").cast(inputs.id_type).alias("entity_id"), "code", "is_new")
+    entity_id = F.col("attr_value").cast(inputs.id_type).alias("entity_id")
+    return table.read().select("column_name", entity_id, "code", "is_new")

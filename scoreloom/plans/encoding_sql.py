@@ -6,7 +6,8 @@ _COLUMNS = ("user_id", "anime_id", "genres", "producers", "licensors", "studios"
 
 DICTIONARIES = f"WITH {ENRICHED}" + "UNION ALL".join(
     f"""
-    SELECT '{name}' AS column_name, item::VARCHAR AS attr_value, row_number() OVER (ORDER BY item NULLS LAST) - 1 AS code
+    SELECT '{name}' AS column_name, item::VARCHAR AS attr_value,
+           row_number() OVER (ORDER BY item NULLS LAST) - 1 AS code
     FROM (SELECT DISTINCT {name} AS item FROM enriched)
     """
     for name in _COLUMNS
@@ -19,13 +20,17 @@ SELECT split, row_id,
 FROM enriched
 """
 
-VIEW_COUNTS = f"WITH {VIEW_VALUES} SELECT view_name, user_id, attr_value, count(*) AS n_rows FROM view_values GROUP BY ALL"
+VIEW_COUNTS = f"""
+WITH {VIEW_VALUES}
+SELECT view_name, user_id, attr_value, count(*) AS n_rows FROM view_values GROUP BY ALL
+"""
 
 EXTENDED_DICTIONARIES = f"""
 WITH {INTERACTIONS},
 sightings AS (
     SELECT unnest(['user_id', 'anime_id']) AS column_name, unnest([user_id, anime_id]) AS entity_id, received_at
-    FROM (SELECT user_id, anime_id, received_at FROM rating_feed UNION ALL SELECT user_id, anime_id, NULL FROM interactions)
+    FROM (SELECT user_id, anime_id, received_at FROM rating_feed
+          UNION ALL SELECT user_id, anime_id, NULL FROM interactions)
 ),
 entities AS (
     SELECT column_name, entity_id, bool_and(received_at IS NOT NULL) AS is_new, min(received_at) AS first_seen

@@ -80,7 +80,12 @@ def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = N
         *RATE_FEATURES,
     )
     table = StoredTable(spark, f"{output_folder(spark, 'feature_table', output_dir)}/plain_features")
-    return table.save(rows, ["split"], lambda stored: check_row_count(stored, inputs.interactions), genres=inputs.genres)
+    return table.save(
+        rows,
+        partition_by=["split"],
+        check=lambda stored: check_row_count(stored, inputs.interactions),
+        genres=inputs.genres,
+    )
 
 
 def design_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

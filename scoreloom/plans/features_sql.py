@@ -52,7 +52,8 @@ SCALAR_ORDER = (
     "members, watching, completed, on_hold, dropped, plan_to_watch, user_count, user_franchise_count, "
     "aired_year, duration_min, dropped_rate, completed_rate, watching_rate"
 )
-FEATURE_LIST = f"[{SCALAR_ORDER}] || list_resize(coalesce(genre_counts, [])::DOUBLE[], (SELECT count(*) FROM model_genres))"
+_GENRE_LIST = "list_resize(coalesce(genre_counts, [])::DOUBLE[], (SELECT count(*) FROM model_genres))"
+FEATURE_LIST = f"[{SCALAR_ORDER}] || {_GENRE_LIST}"
 
 DESIGN_MATRIX = f"""
 SELECT split, row_id, CASE WHEN split = 'train' THEN score::DOUBLE END AS label, {FEATURE_LIST} AS features

@@ -20,7 +20,9 @@ FROM users JOIN dealt USING (turn)
 
 LEAKAGE_BY_FOLD = f"""
 WITH {ID_FOLDS},
-every_fold AS (SELECT fold_mode, unnest([0, 1, 2, 3, 4]) AS fold FROM unnest(['overlapping', 'collapsed']) t(fold_mode)),
+every_fold AS (
+    SELECT fold_mode, unnest([0, 1, 2, 3, 4]) AS fold FROM unnest(['overlapping', 'collapsed']) t(fold_mode)
+),
 copies AS (SELECT *, unnest((SELECT list(every_fold) FROM every_fold), recursive := true) FROM id_folds),
 roles AS (SELECT *, if(fold_mode = 'collapsed', fold = last_fold, fold IN (row_fold, user_fold)) AS valid FROM copies),
 marked AS (SELECT *, bool_and(valid) OVER (PARTITION BY fold_mode, fold, user_id) AS unseen FROM roles)

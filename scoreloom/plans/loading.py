@@ -16,7 +16,7 @@ from scoreloom.operators.interactions import (
     with_row_numbers,
 )
 from scoreloom.session import run_concurrently
-from scoreloom.sources.inputs import Inputs
+from scoreloom.sources.inputs import FLOW_TABLES, Inputs
 from scoreloom.sources.schemas import CATALOGUE_COLUMNS
 from scoreloom.sources.stored import BatchTable, StoredTable
 from scoreloom.sources.workspace import materialize, output_folder
@@ -30,7 +30,7 @@ def load_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def load_rows(inputs: Inputs, output_dir: str) -> DataFrame:
     """Stack and enrich the rows, failing on a missing input or column, and store the out-of-fold skeleton."""
-    run_concurrently(inputs.spark, lambda: inputs.train, lambda: inputs.test, lambda: inputs.catalogue, lambda: inputs.template)
+    inputs.require(*FLOW_TABLES)
     rows = with_catalogue(inputs.interactions, inputs.catalogue).select(*ROW_COLUMNS, *CATALOGUE_COLUMNS)
     check_row_count(rows, inputs.interactions)
     StoredTable(inputs.spark, f"{output_dir}/oof_skeleton").save(oof_skeleton(inputs.interactions))

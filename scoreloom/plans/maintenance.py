@@ -33,7 +33,9 @@ def merge_anime_updates(
     return table.read().select("anime_id", *CATALOGUE_COLUMNS, "update_id", outcome)
 
 
-def merge_rating_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = 3) -> DataFrame:
+def merge_rating_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = 3
+) -> DataFrame:
     """Upsert the feed into the stored train ratings, leaving one current score per user and title.
 
     Rows without a title or a score on the scale go to ``quarantine``. A repeated delivery changes neither table.

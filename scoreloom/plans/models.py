@@ -4,12 +4,13 @@ import itertools
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, replace
 from functools import reduce
+from statistics import fmean
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.functions.numeric import clamp_score, rmse
-from scoreloom.operators.boosting import BoostedModel, BoostingSettings, fit_boosted, with_vectors
+from scoreloom.operators.boosting import BoostedModel, BoostingSettings, fit_boosted
 from scoreloom.operators.counts import genre_feature_names
 from scoreloom.operators.cross_validation import FoldModels, model_store, training_rows
 from scoreloom.operators.design import Design
@@ -48,7 +49,9 @@ def boosted_fit(
     return predictions.select("row_id", "score", "raw_pred", "best_round", "valid_rmse")
 
 
-def boosted_learning_curve(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_BOOSTING) -> DataFrame:
+def boosted_learning_curve(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_BOOSTING
+) -> DataFrame:
     """Report a model's training and validation error after every round, and the round that early stopping picks."""
     inputs = Inputs(spark, data_dir)
     design = _plain_design(inputs, HOLDOUT_SCHEME.assign_by_id(inputs.train))
@@ -115,8 +118,8 @@ def cv_train(
     design = _plain_design(inputs, train)
     design = design.select(feature_names or design.names)
 
-    models = FoldModels.fit(design, SCHEME, settings, folder=f"{folder}/models")
-    predictions = models.predict_out_of_fold(design).select("row_id", "user_id", "anime_id", "score", "fold", "raw_pred")
+    models = FoldModels.fit(design, SCHEME, settings, f"{folder}/models")
+    predictions = models.predict_out_of_fold(design).select(*inputs.train.columns, "fold", "raw_pred")
     predictions = StoredTable(spark, f"{folder}/out_of_fold").save(predictions)
     errors = dict(predictions.rollup("fold").agg(rmse(F.col("score"), F.col("raw_pred"))).collect())
     fold_rmse = F.get(F.lit([errors.get(fold) for fold in SCHEME.folds]), "fold")
@@ -150,8 +153,10 @@ def recommend_titles(spark: SparkSession, data_dir: str, output_dir: str | None
     inputs = Inputs(spark, data_dir)
     folder = f"{_trained_folder(inputs, output_dir)}/models"
     features = PlainFeatures.build(inputs.interactions, inputs.catalogue, inputs.genres)
-    forests = map_concurrently(spark, lambda fold: Forest.load(model_store(spark, folder, fold), list(features.layout)), SCHEME.folds)
-    return best_unmet_titles(inputs.interactions, features, forests, k).withColumn("pred", clamp_score(F.col("raw_pred")))
+    stores = [model_store(spark, folder, fold) for fold in SCHEME.folds]
+    forests = map_concurrently(spark, lambda store: Forest.load(store, list(features.layout)), stores)
+    best = best_unmet_titles(inputs.interactions, features, forests, k)
+    return best.withColumn("pred", clamp_score(F.col("raw_pred")))
 
 
 def tune_boosting(
@@ -167,24 +172,24 @@ def tune_boosting(
     """
     inputs = Inputs(spark, data_dir)
     design = _plain_design(inputs, HOLDOUT_SCHEME.assign(inputs.train))
-    combinations = [dict(zip(grid, values)) for values in itertools.product(*grid.values())]
-    candidates = [replace(settings, **combination) for combination in combinations]
+    candidates = [replace(settings, **dict(zip(grid, values))) for values in itertools.product(*grid.values())]
+    models = dict(zip(candidates, FoldModels.try_out(design, HOLDOUT_SCHEME, candidates)))
+    errors = {candidate: pooled_score(fitted.predict_out_of_fold(design)) for candidate, fitted in models.items()}
+    ranked = sorted(errors, key=errors.get)
 
-    trials = []
-    for candidate, combination, models in zip(candidates, combinations, FoldModels.fit_each(design, HOLDOUT_SCHEME, candidates)):
-        rounds = sum(model.best_round for model in models.by_fold.values()) / len(models.by_fold)
-        trials.append((pooled_score(models.predict_out_of_fold(design)), rounds, combination, candidate))
-    trials.sort(key=lambda trial: trial[0])
+    store = VersionedFolder(spark, f"{output_folder(spark, 'tune_boosting', output_dir)}/best_settings")
+    store.add_version(settings=asdict(ranked[0]), cv_rmse=errors[ranked[0]])
 
-    best = VersionedFolder(spark, f"{output_folder(spark, 'tune_boosting', output_dir)}/best_settings")
-    best.add_version(settings=asdict(trials[0][-1]), cv_rmse=trials[0][0])
-    return spark.createDataFrame(
-        [
-            (place, *combination.values(), rounds, error, place == 1)
-            for place, (error, rounds, combination, _) in enumerate(trials, start=1)
-        ],
-        ["place", *grid, "mean_best_round", "cv_rmse", "is_best"],
-    )
+    def report(place: int, candidate: BoostingSettings) -> Row:
+        return Row(
+            place=place,
+            **{name: getattr(candidate, name) for name in grid},
+            mean_best_round=fmean(model.best_round for model in models[candidate].by_fold.values()),
+            cv_rmse=errors[candidate],
+            is_best=place == 1,
+        )
+
+    return spark.createDataFrame([report(place, candidate) for place, candidate in enumerate(ranked, start=1)])
 
 
 def _plain_design(inputs: Inputs, rows: DataFrame) -> Design:
@@ -199,7 +204,7 @@ def _fit_holdout(design: Design, settings: BoostingSettings, trace_training: boo
 def _predict_holdout(model: BoostedModel, design: Design) -> DataFrame:
     _, valid = HOLDOUT_SCHEME.split(design.rows.dropna(subset="score"), 0)
     valid_rmse = F.lit(model.valid_curve[model.best_round - 1]).alias("valid_rmse")
-    return model.predict(with_vectors(design.with_rows(valid))).select("row_id", "score", "raw_pred", valid_rmse)
+    return model.predict(design.with_rows(valid).vectors()).select("row_id", "score", "raw_pred", valid_rmse)
 
 
 def _trained_folder(inputs: Inputs, output_dir: str | None) -> str:

@@ -39,7 +39,8 @@ SELECT split, feature_name, count(*) FILTER (x IS NULL) AS n_null, count(*) FILT
 FROM (SELECT *, CASE WHEN isfinite(x) THEN x END AS finite FROM cells) GROUP BY ALL
 """
 
-_FEATURE_NAMES = f"string_split('{SCALAR_ORDER}', ', ') || (SELECT coalesce(list('genre_' || genre ORDER BY genre), []) FROM model_genres)"
+_GENRE_NAMES = "(SELECT coalesce(list('genre_' || genre ORDER BY genre), []) FROM model_genres)"
+_FEATURE_NAMES = f"string_split('{SCALAR_ORDER}', ', ') || {_GENRE_NAMES}"
 FEATURE_SCORE_CORRELATIONS = f"""
 WITH cells AS (
     SELECT score, unnest({_FEATURE_NAMES}) AS feature_name, unnest({FEATURE_LIST}) AS x

@@ -4,7 +4,7 @@ import unicodedata
 
 # DuckDB normalizes to NFC only. Replacing the compatibility forms of these code points first makes that NFKC.
 _CHARACTERS = map(chr, (*range(0x00A0, 0x3400), *range(0xFB00, 0xFB07), *range(0xFF00, 0xFFF0)))
-_PLAIN_FORMS = {c: unicodedata.normalize("NFKD", c) for c in _CHARACTERS if unicodedata.decomposition(c).startswith("<")}
+_PLAIN_FORMS = {c: unicodedata.normalize("NFKD", c) for c in _CHARACTERS if "<" in unicodedata.decomposition(c)}
 _SEPARATOR = "§"
 _PLAIN_FORM_LIST = _SEPARATOR.join(_PLAIN_FORMS.values()).replace("'", "''")
 _SPACE = r"\t-\r\x{85}\pZ"

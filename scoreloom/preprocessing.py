@@ -31,14 +31,16 @@ class FeatureSettings:
             raise ValueError(f"Choose the plain features or some of the views {VIEWS}.")
 
 
-def fit_embeddings(matrices: CountMatrices, views: Sequence[str], settings: NmfSettings, folder: str) -> list[Embedding]:
+def fit_embeddings(
+    matrices: CountMatrices, views: Sequence[str], settings: NmfSettings, folder: str
+) -> list[Embedding]:
     """Fit the views side by side and save each under ``folder``."""
     spark = matrices.interactions.sparkSession
     return map_concurrently(spark, lambda view: Embedding.fit(matrices, view, settings, folder), views)
 
 
 class FeatureStore:
-    """A folder with the ``features`` of all train and test rows, and the ``dictionaries`` and ``embeddings`` behind them.
+    """A folder with the ``features`` of all rows, and the ``dictionaries`` and ``embeddings`` behind them.
 
     All features but one belong to a user or a title, so they are kept in the three tables ``rows``, ``users`` and
     ``titles``, at a fraction of the size of one wide table. Counts and embeddings cover train and test together, and

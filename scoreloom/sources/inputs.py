@@ -1,7 +1,7 @@
 """The input tables of a run."""
 
 import hashlib
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,24 +29,25 @@ class Inputs:
     spark: SparkSession
     folder: str
     id_type: str = "bigint"
+    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
-    @cached_property
+    @property
     def train(self) -> DataFrame:
         return self.table("train_ratings")
 
-    @cached_property
+    @property
     def test(self) -> DataFrame:
         return self.table("test_pairs")
 
-    @cached_property
+    @property
     def catalogue(self) -> DataFrame:
         return self.table("anime")
 
-    @cached_property
+    @property
     def template(self) -> DataFrame:
         return self.table("sample_submission")
 
-    @cached_property
+    @property
     def feed(self) -> DataFrame:
         return self.table("rating_feed")
 
@@ -66,15 +67,14 @@ class Inputs:
         return next((path for path in candidates if files.exists(self.spark, path)), None)
 
     def table(self, name: str) -> DataFrame:
-        """Read a table with its declared columns and types, failing if it or one of them is missing."""
-        path, columns = self.path(name), declared_columns(name, self.id_type)
-        if path is None:
-            raise FileNotFoundError(f"{self.folder} holds neither {name}.parquet nor {name}.csv.")
-        if path.endswith(".csv"):
-            return read_csv(self.spark, path, columns, multi_line="string" in TABLES[name].values())
-        rows = self.spark.read.parquet(path)
-        require_columns(rows.columns, columns, path)
-        return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in columns.items()))
+        """A table with its declared columns and types, failing if it or one of them is missing."""
+        if name not in self._opened:
+            self._opened[name] = self._read(name)
+        return self._opened[name]
+
+    def require(self, *names: str) -> None:
+        """Open tables now, so that a missing one stops a job before it has done any work."""
+        map_concurrently(self.spark, self.table, names)
 
     def export_csv(self, folder: str, tables: tuple[str, ...] = FLOW_TABLES) -> "Inputs":
         """Write tables as CSV to a new version under ``folder``, and return the inputs that read them from there."""
@@ -91,6 +91,16 @@ class Inputs:
         return {name: files.fingerprint(self.spark, path) for name, path in paths.items() if path}
 
     def work_folder(self, purpose: str, output_dir: str | None = None) -> str:
-        """``output_dir`` if the caller chose one, else the folder where this application's jobs on these inputs meet."""
+        """``output_dir`` if given, else the folder that this application's jobs on these inputs share."""
         identity = hashlib.sha256(repr((self.folder, self.fingerprint())).encode()).hexdigest()[:12]
         return output_dir or f"{application_folder(self.spark)}/{purpose}-{identity}"
+
+    def _read(self, name: str) -> DataFrame:
+        path, columns = self.path(name), declared_columns(name, self.id_type)
+        if path is None:
+            raise FileNotFoundError(f"{self.folder} holds neither {name}.parquet nor {name}.csv.")
+        if path.endswith(".csv"):
+            return read_csv(self.spark, path, columns, multi_line="string" in TABLES[name].values())
+        rows = self.spark.read.parquet(path)
+        require_columns(rows.columns, columns, path)
+        return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in columns.items()))

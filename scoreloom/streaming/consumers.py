@@ -22,7 +22,9 @@ from scoreloom.sources.workspace import materialize
 
 # Event ids are remembered for good, so the state lives on disk and only its changes are checkpointed.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -200,7 +202,8 @@ class DailyError(FeedConsumer):
         super().__init__(train.sparkSession, folder)
         self.title_means = materialize(train.groupBy("anime_id").agg(F.avg("score").alias("title_mean")))
         self.overall_mean = train.agg(F.avg("score")).first()[0] or 0.0
-        self.table = BatchTable(self.spark, f"{folder}/daily_error", partial(add_up, keys=["rated_on"], count="n_events"))
+        add_up_days = partial(add_up, keys=["rated_on"], count="n_events")
+        self.table = BatchTable(self.spark, f"{folder}/daily_error", add_up_days)
 
     def store(self, events: DataFrame, batch: int) -> None:
         rated = events.where(F.col("rated_at").isNotNull() & on_scale(F.col("score")))

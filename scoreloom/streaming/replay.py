@@ -48,7 +48,8 @@ def stream_user_counts(spark: SparkSession, data_dir: str, output_dir: str | Non
 def stream_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each arriving user and title pair its scalar features, from the catalogue and the batch counts."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, "stream_features", output_dir)
-    return replay(inputs.feed, consumers.EventFeatures(folder, PlainFeatures.build(inputs.interactions, inputs.catalogue)))
+    features = PlainFeatures.build(inputs.interactions, inputs.catalogue)
+    return replay(inputs.feed, consumers.EventFeatures(folder, features))
 
 
 def stream_predictions(

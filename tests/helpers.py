@@ -25,7 +25,9 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 def to_pandas(frame: DataFrame, *order: str) -> pd.DataFrame:
     table = frame.toArrow()
-    return (table.sort_by([(name, "ascending") for name in order]) if order else table).to_pandas(integer_object_nulls=True)
+    if order:
+        table = table.sort_by([(name, "ascending") for name in order])
+    return table.to_pandas(integer_object_nulls=True)
 
 
 def assert_same_rows(found: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

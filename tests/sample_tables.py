@@ -57,9 +57,21 @@ GENRE_LISTS = [
     "a.b`c, Farce",
     "𠮷, ｚ",
 ]
+MODEL_GENRES = ["Time-Loop", "Duel", "duel", "Sky Racing", "Never", "a.b`c", "𠮷", "ｚ", ""]
 COMPANIES = [None, "", "Unknown", "Unknown", "NA", "null", "Ao Co., Ltd., Bo", " ao ", "Ｚ", "𠮷"]
 DATES = [None, "", "Unknown", "Mar 4, 2011 to Jun 2, 2012", "07122005", "１９９９年4月", "199", "١٩٩٩"]
-DURATIONS = [None, "", "1 hr. 42 min.", "2 hrs 5 minutes", "1.5 hr.", "23 min", "23 min\n", "23 min\r", "２４ min.", "9 MIN."]
+DURATIONS = [
+    None,
+    "",
+    "1 hr. 42 min.",
+    "2 hrs 5 minutes",
+    "1.5 hr.",
+    "23 min",
+    "23 min\n",
+    "23 min\r",
+    "２４ min.",
+    "9 MIN.",
+]
 COUNTS = [None, 0, 0, -1, 3, 40, 500, 2**40]
 SCORES = [None, -1, 0, 11, *range(1, 11), *range(4, 10)]
 
@@ -147,7 +159,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         "train_ratings": [(i, *pair(range(0)), draw.choice(SCORES)) for i in train_ids] + [(5000, 77, None, None)],
         "test_pairs": [(i, *pair(range(100, 112))) for i in test_ids],
         "sample_submission": [(i, draw.choice([None, 0.5])) for i in [*test_ids[2:], 4444]],
-        "model_genres": [(genre,) for genre in ("Time-Loop", "Duel", "duel", "Sky Racing", "Never", "a.b`c", "𠮷", "ｚ", "")],
+        "model_genres": [(genre,) for genre in MODEL_GENRES],
         "anime_updates": updates + updates[::5],
         "rating_feed": feed + feed[::7],
         "rating_csv_lines": [

@@ -4,7 +4,8 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from scoreloom.operators.boosting import BoostedModel, BoostingSettings, early_stop, fit_boosted, with_vectors
+from scoreloom.operators.boosting import BoostedModel, BoostingSettings, early_stop, fit_boosted
+from scoreloom.operators.cross_validation import FoldModels
 from scoreloom.operators.design import Design, list_layout, scalar_layout
 from scoreloom.operators.evaluation import stop_curves_early
 from scoreloom.sources.stored import VersionedFolder
@@ -14,7 +15,7 @@ SMALL = BoostingSettings(learning_rate=0.5, max_depth=3, min_leaf_rows=1, max_bi
 
 
 def vectors(rows):
-    return with_vectors(Design(rows.coalesce(1), scalar_layout(["x"])))
+    return Design(rows.coalesce(1), scalar_layout(["x"])).vectors()
 
 
 @pytest.mark.parametrize("patience, best, last", [(2, 2, 4), (3, 5, None), (1, 2, 3)])
@@ -46,8 +47,9 @@ def test_missing_and_infinite_values_are_told_apart(spark, tmp_path):
     predictions = to_pandas(model.predict(rows).drop("vector"))
     assert predictions.raw_pred.to_numpy() == pytest.approx(predictions.score)
     assert model.settings == SMALL
-    with pytest.raises(ValueError, match="other features"):
-        model.check_features(["y"])
+    mixed = FoldModels({0: model, 1: replace(model, feature_names=["y"])})
+    with pytest.raises(ValueError, match="same features"):
+        mixed.predict_average(Design(rows, scalar_layout(["x"])))
 
 
 def test_single_trees_start_from_the_mean_and_are_shrunk_by_the_rate(spark):

@@ -50,7 +50,7 @@ def test_every_view_is_fitted_well(spark, given_dir):
 @pytest.mark.parametrize("tables", ["given_dir", "odd_dir"])
 def test_user_by_title_fit_at_full_rank(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    listing = to_pandas(jobs.nmf_user_anime(spark, data_dir).selectExpr("side", "string(entity_id) AS entity", "factors"))
+    listing = to_pandas(jobs.nmf_user_anime(spark, data_dir).selectExpr("*", "string(entity_id) AS entity"))
     assert set(listing.factors.map(len)) == {128}
     dense_nmf.assert_good_fit(*aligned(count_matrix(data_dir, "anime"), listing))
 
@@ -58,7 +58,8 @@ def test_user_by_title_fit_at_full_rank(spark, request, tables):
 def test_penalty_check_finds_the_top_singular_values(spark, given_dir):
     for row in jobs.nmf_penalty_check(spark, given_dir).collect():
         x = count_matrix(given_dir, row.view_name).to_numpy()
-        assert (row.n_users, row.n_values, row.n_cells, row.sum_squares) == (*x.shape, np.count_nonzero(x), np.sum(x**2))
+        assert (row.n_users, row.n_values) == x.shape
+        assert (row.n_cells, row.sum_squares) == (np.count_nonzero(x), np.sum(x**2))
         assert row.top_singular_value == pytest.approx(np.linalg.norm(x, 2), rel=1e-4)
         assert row.erased == (0.01 * math.sqrt(x.size) >= row.top_singular_value)
 
@@ -91,7 +92,8 @@ def test_new_users_get_the_best_factors_for_the_saved_values(spark, request, tab
 
 def test_refresh_improves_on_the_old_factors_and_keeps_them(spark, given_dir, tmp_path):
     listing = to_pandas(jobs.refresh_embeddings(spark, given_dir, str(tmp_path)))
-    before, after = count_matrix(given_dir, "franchise"), count_matrix(given_dir, "franchise", f"{PAIRS} UNION ALL {EVENTS}")
+    before = count_matrix(given_dir, "franchise")
+    after = count_matrix(given_dir, "franchise", f"{PAIRS} UNION ALL {EVENTS}")
     dense_nmf.assert_good_fit(*aligned(before, listing.dropna(subset="old_factors"), "old_factors"))
     dense_nmf.assert_good_fit(*aligned(after, listing))
 
@@ -116,6 +118,14 @@ def test_similar_users_are_within_the_tolerance(spark, given_dir):
         assert row.cosines[-1] >= np.sort(cosines)[-10] - 0.01
 
 
+def test_components_list_their_heaviest_values(spark, odd_dir, tmp_path):
+    found = to_pandas(jobs.embedding_components(spark, odd_dir, str(tmp_path), n=3), "component", "place")
+    values = to_pandas(Embedding.load(spark, f"{tmp_path}/embeddings", "genres").values)
+    for component, weights in enumerate(np.stack(values.factors).T):
+        heaviest = pd.Series(weights, values.attr_value)[weights > 0].nlargest(3)
+        assert found[found.component == component].attr_value.tolist() == heaviest.index.tolist()
+
+
 def test_wide_table_carries_each_rows_own_factors(spark, odd_dir, tmp_path):
     settings = replace(QUICK_FEATURES, nmf=replace(QUICK_NMF, max_iterations=2))
     wide = jobs.feature_table_with_embeddings(spark, odd_dir, str(tmp_path), settings)
@@ -126,7 +136,8 @@ def test_wide_table_carries_each_rows_own_factors(spark, odd_dir, tmp_path):
 
     found = to_pandas(wide, "split", "row_id")
     for view, column in VIEW_COLUMNS.items():
-        saved = {(r.side, r.entity): r.factors for r in Embedding.load(spark, f"{tmp_path}/embeddings", view).listing().collect()}
+        listing = Embedding.load(spark, f"{tmp_path}/embeddings", view).listing()
+        saved = {(row.side, row.entity): row.factors for row in listing.collect()}
         for name, key in (("w", "user_id"), ("h", column)):
             expected = [saved[name, entity] for entity in rows[key].cast("string").to_pylist()]
             assert np.array_equal(np.stack(found[f"user_{view}_{name}"]), expected)

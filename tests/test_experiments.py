@@ -4,10 +4,14 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import functions as F
 
 from scoreloom import cli
 from scoreloom.experiment import Experiment, ExperimentSettings
 from scoreloom.operators.cross_validation import model_store
+from scoreloom.operators.folds import FoldScheme
+from scoreloom.plans import diagnostics
 from scoreloom.plans import experiments as jobs
 from scoreloom.plans.folds import fold_table
 from scoreloom.plans.presets import QUICK_BOOSTING, SMOKE_EXPERIMENT
@@ -67,15 +71,59 @@ def test_remake_repeats_the_run_without_training(spark, given_dir, finished):
 
 def test_importances_add_up_to_the_error_that_the_models_remove(spark, given_dir, finished):
     folder, train, _ = finished
-    importance = to_pandas(jobs.feature_importance(spark, given_dir, str(folder)), "place")
+    importance = to_pandas(diagnostics.feature_importance(spark, given_dir, str(folder)), "place")
     removed = root_mean_square(train.score - other_folds_means(train)) ** 2 - train.cv_rmse[0] ** 2
     assert importance.mse_reduction.sum() == pytest.approx(removed)
     assert importance.mse_reduction.is_monotonic_decreasing
     assert importance.n_features[importance.feature_group.str.endswith("_embedding")].tolist() == [16] * 7
 
 
+def test_expected_error_weighs_seen_and_unseen_users_as_in_the_test_set(spark, given_dir, finished):
+    folder, train, test = finished
+    scored = train.dropna(subset="score")
+    errors = (scored.score - scored.raw_pred).groupby(scored.groupby("user_id").fold.transform("nunique") > 1)
+    shares = test.user_id.isin(scored.user_id).value_counts(normalize=True).sort_index()
+    found = to_pandas(diagnostics.expected_test_error(spark, given_dir, str(folder)), "user_seen")
+    assert found.n_valid.tolist() == errors.size().tolist()
+    assert np.allclose(found.rmse, errors.apply(root_mean_square)) and np.allclose(found.test_share, shares)
+    assert np.allclose(found.expected_rmse**2, found.rmse**2 @ found.test_share)
+
+
+def test_calibration_bands_cover_every_scored_row(spark, given_dir, finished):
+    folder, train, _ = finished
+    bands = train.dropna(subset="score").groupby(train.pred // 0.5 * 0.5).score.agg(["size", "mean"]).reset_index()
+    found = to_pandas(diagnostics.prediction_calibration(spark, given_dir, str(folder)), "band_from")
+    assert np.allclose(found[["band_from", "n_rows", "mean_score"]], bands)
+
+
+def test_the_blend_beats_the_trees_alone(spark, given_dir, finished):
+    folder, trees, test = finished
+    blended, blended_test = by_split(diagnostics.blend_with_means(spark, given_dir, str(folder)))
+    assert blended.cv_rmse[0] == pytest.approx(root_mean_square(blended.score - blended.raw_pred))
+    assert blended.cv_rmse[0] < 0.99 * trees.cv_rmse[0]
+    (submission,) = (folder / "blend/submission").iterdir()
+    assert blended_test.row_id.equals(test.row_id) and np.allclose(read_parts(submission).score, blended_test.pred)
+
+
+def test_model_features_metric_and_post_processing_can_be_replaced(spark, odd_dir, tmp_path):
+    settings = replace(
+        SMALL,
+        estimator=DecisionTreeRegressor(maxDepth=1),
+        derived_features={"is_busy": "user_count > 100"},
+        feature_names=("is_busy",),
+        scheme=FoldScheme(n_folds=2),
+    )
+    experiment = Experiment(Inputs(spark, odd_dir), str(tmp_path), settings, lambda y, p: F.max(F.abs(y - p)), F.round)
+    train, _ = by_split(experiment.run().table())
+    assert train.groupby("fold").raw_pred.nunique().max() == 2
+    assert train.cv_rmse[0] == (train.score - train.raw_pred).abs().max()
+    assert train.pred.equals(train.raw_pred.round())
+    assert not experiment.train(resume=True).by_fold
+
+
 def test_debug_mode_moves_each_mean_by_one_small_tree(spark, given_dir):
-    train, _ = by_split(jobs.smoke_experiment(spark, given_dir, settings=replace(SMOKE_EXPERIMENT, features=PLAIN_ONLY)))
+    settings = replace(SMOKE_EXPERIMENT, features=PLAIN_ONLY)
+    train, _ = by_split(jobs.smoke_experiment(spark, given_dir, settings=settings))
     means = other_folds_means(train)
     assert train.groupby("fold").raw_pred.nunique().between(2, 64).all()
     assert (train.raw_pred - means).abs().max() <= 0.01 * (train.score.max() - train.score.min())

@@ -28,7 +28,7 @@ def test_dealing_by_size_equals_dealing_user_by_user(users_by_size, n_folds):
 @pytest.mark.parametrize("n_rows, collected", [(0, 100), (3, 100), (20_003, 100_000), (20_003, 0)])
 def test_row_fold_sizes_are_exact(spark, monkeypatch, n_rows, collected):
     monkeypatch.setattr(folds, "MAX_COLLECTED_HASHES", collected)
-    sizes = Counter(dict(with_row_folds(spark.range(n_rows).toDF("row_id"), 5, seed=0).groupBy("row_fold").count().collect()))
+    sizes = Counter(to_pandas(with_row_folds(spark.range(n_rows).toDF("row_id"), 5, seed=0)).row_fold)
     assert [sizes[fold] for fold in range(5)] == [n_rows // 5 + (fold < n_rows % 5) for fold in range(5)]
 
 
@@ -61,7 +61,8 @@ def test_overlapping_folds_never_train_on_their_held_out_users(spark, odd_dir):
 @pytest.mark.parametrize("overlapping, expected", [(True, [0, 1, 2, 3, 4, 6, 8]), (False, [0, 2, 8])])
 def test_a_fold_splits_the_rows_in_two(spark, overlapping, expected):
     scheme = FoldScheme(n_folds=2, n_user_folds=3, overlapping=overlapping)
-    rows = spark.range(10).selectExpr("id", "id % 2 AS row_fold", "array(0, 0, 0, 0, 1, 1, 1, 2, 2, 2)[id] AS user_fold")
+    user_fold = "array(0, 0, 0, 0, 1, 1, 1, 2, 2, 2)[id] AS user_fold"
+    rows = spark.range(10).selectExpr("id", "id % 2 AS row_fold", user_fold)
     train, valid = (sorted(row.id for row in part.collect()) for part in scheme.split(scheme.with_last_fold(rows), 0))
     assert valid == expected
     assert sorted(train + valid) == list(range(10))

@@ -90,7 +90,8 @@ def assert_best_unmet(spark, data_dir: str, folder: str, found) -> None:
     inputs, found = Inputs(spark, data_dir), to_pandas(found, "user_id", "place")
     active = to_pandas(inputs.interactions).user_id.value_counts().index.tolist()
     users, titles = {*active[:10], *active[:: len(active) // 40 + 1]}, to_pandas(inputs.catalogue).anime_id.tolist()
-    pairs = spark.range(1).withColumn("user_id", F.explode(F.lit(sorted(users)))).withColumn("anime_id", F.explode(F.lit(titles)))
+    pairs = spark.range(1).withColumn("user_id", F.explode(F.lit(sorted(users))))
+    pairs = pairs.withColumn("anime_id", F.explode(F.lit(titles)))
     pairs = pairs.withColumnRenamed("id", "row_id").join(inputs.interactions, ["user_id", "anime_id"], "left_anti")
     features = PlainFeatures.build(inputs.interactions, inputs.catalogue, inputs.genres)
     every = to_pandas(jobs.saved_fold_models(inputs, folder).predict_average(features.design(pairs)))
@@ -123,7 +124,8 @@ def test_feature_groups_are_compared_on_the_same_rows(spark, given_dir, train, e
     features = replace(QUICK_FEATURES, views=("anime", "source"))
     rows = to_pandas(jobs.feature_group_ablation(spark, given_dir, features=features))
     errors = rows.groupby("feature_group").valid_rmse.first()
-    assert set(errors.index) == {"user", "title", "embeddings", "all"} and rows.feature_group.value_counts().nunique() == 1
+    assert set(errors.index) == {"user", "title", "embeddings", "all"}
+    assert rows.feature_group.value_counts().nunique() == 1
     assert errors["all"] <= 0.95 * error_of_the_mean and errors.max() <= 1.02 * error_of_the_mean
     by_title = rows[rows.feature_group == "title"].merge(train, on="row_id").groupby("anime_id")
     assert (by_title.raw_pred.nunique() == 1).all()

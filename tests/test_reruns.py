@@ -17,7 +17,12 @@ from tests.sample_tables import MARCH
 
 @pytest.mark.parametrize(
     "job",
-    [loading.ingest_rating_csv, encoding.extend_dictionaries, maintenance.merge_anime_updates, maintenance.merge_rating_feed],
+    [
+        loading.ingest_rating_csv,
+        encoding.extend_dictionaries,
+        maintenance.merge_anime_updates,
+        maintenance.merge_rating_feed,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_a_second_run_changes_nothing(spark, odd_dir, tmp_path, job):
@@ -29,13 +34,15 @@ def test_bad_lines_are_quarantined_with_their_text(spark, odd_dir, tmp_path):
     loading.ingest_rating_csv(spark, odd_dir, str(tmp_path))
     quarantine = BatchTable(spark, f"{tmp_path}/quarantine").read().where("file_name = 'plain.csv'")
     statuses = dict(quarantine.select("line_text", "status").collect())
-    assert {"1,2": "field_count", "-1,2,3": "bad_user", "1,2.0,3": "bad_title", "1,2,10.5": "bad_score"}.items() <= statuses.items()
+    expected = {"1,2": "field_count", "-1,2,3": "bad_user", "1,2.0,3": "bad_title", "1,2,10.5": "bad_score"}
+    assert expected.items() <= statuses.items()
     assert "1,2,7" not in statuses
 
 
 def test_refreshed_counts_equal_a_full_recount(spark, odd_dir, tmp_path):
     maintenance.refresh_user_genre_counts(spark, odd_dir, str(tmp_path))
-    recount = f"WITH updated AS ({CURRENT_CATALOGUE}) SELECT * FROM ({USER_TAG_COUNTS.replace('JOIN anime', 'JOIN updated')})"
+    on_updated = USER_TAG_COUNTS.replace("JOIN anime", "JOIN updated")
+    recount = f"WITH updated AS ({CURRENT_CATALOGUE}) SELECT * FROM ({on_updated})"
     assert_same_rows(StoredTable(spark, f"{tmp_path}/user_genre_counts").load(), run_sql(odd_dir, recount))
 
 
@@ -70,4 +77,5 @@ def test_a_crash_between_two_tables_loses_and_doubles_nothing(spark, tmp_path, m
     restarted = Landing(str(tmp_path), catalogue)
     restarted.start(inbox).awaitTermination()
     assert sorted(restarted.result().select("event_id", "status").collect()) == [(1, "ok"), (2, "no_title"), (3, "ok")]
-    assert {path.name for path in tmp_path.glob("ratings/*/received_on=*")} == {f"received_on=2024-03-0{day}" for day in (1, 2)}
+    days = {path.name for path in tmp_path.glob("ratings/*/received_on=*")}
+    assert days == {"received_on=2024-03-01", "received_on=2024-03-02"}
