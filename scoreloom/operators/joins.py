@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from scoreloom.operators import partitioning
 
 MAX_HOT_KEYS = 2_000
-SKETCH_ITEMS = 20_000
-SKETCHED_BYTES = 2 << 20
-MIN_SKETCHED_SHARE = 0.01
+SALTS_PER_TASK = 8
+PROBED_BYTES = 2 << 20
+MIN_PROBED_SHARE = 0.01
 
 
 def lookup(
@@ -24,21 +24,34 @@ def lookup(
     null_safe: bool = False,
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``facts`` to a ``table`` that has one row, or a few, per key.
+    """Join ``facts`` to a ``table`` that has one row, or a few, per key. The result is that of a plain join.
 
-    Nothing is broadcast by force. A table within the session's broadcast limit is left to Spark, and so are facts
-    that one task could hold. Otherwise a sketch finds the hot keys: their facts are dealt out over several tasks by a
-    hash of ``salt_by``, and their table rows are repeated for each of those tasks. Other keys join as usual.
+    How it runs follows from the sizes, and nothing is broadcast by force:
+
+    - A table within the session's broadcast limit is left to Spark.
+    - Facts within that limit, such as a micro-batch, first pick their rows from the table, so that it isn't shuffled.
+    - Otherwise the facts of hot keys are dealt out over several tasks by a hash of ``salt_by``, and those keys' table
+      rows are repeated for each of the tasks.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. With ``null_safe`` a null key matches a null key.
-    ``keys_from`` is a cheaper frame to sketch, with the same distribution of some or all key columns.
+    ``keys_from`` is a cheaper frame that has all the facts' values of some or all key columns, about as often.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    keys_from = facts if keys_from is None else keys_from
-    if not (partitioning.fits_one_task(facts) or partitioning.is_broadcastable(table)):
-        facts, table, keys = _salt_hot_keys(facts, table, keys, salt_by, keys_from)
-        if partitioning.fits_hash_tables(table):
-            table = table.hint("shuffle_hash")
+    if not partitioning.is_broadcastable(table):
+        keys_from = facts if keys_from is None else keys_from
+        types = dict(keys_from.dtypes)
+        key_hash = F.xxhash64(*(F.col(key).cast(types[key]) for key in keys if key in types))
+        if partitioning.is_broadcastable(keys_from):
+            table = table.join(keys_from.select(key_hash.alias("_wanted")), key_hash == F.col("_wanted"), "left_semi")
+        elif not partitioning.fits_one_task(facts):
+            salts = _salts_per_key(keys_from, key_hash)
+            if salts is not None:
+                facts = facts.withColumn("_salt", F.pmod(F.hash(salt_by), salts))
+                table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+                keys.append("_salt")
+            if partitioning.fits_hash_tables(table):
+                table = table.hint("shuffle_hash")
+
     if not null_safe:
         return facts.join(table, keys, how).drop("_salt")
     twins = {key: f"_table_{key}" for key in keys}
@@ -46,31 +59,17 @@ def lookup(
     return facts.join(table.withColumnsRenamed(twins), matches, how).drop("_salt", *twins.values())
 
 
-def _salt_hot_keys(
-    facts: DataFrame, table: DataFrame, keys: list[str], salt_by: str, keys_from: DataFrame
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    types = dict(keys_from.dtypes)
-    key_hash = F.xxhash64(*(F.col(key).cast(types[key]) for key in keys if key in types))
-    tasks = partitioning.shuffle_partitions(facts.sparkSession)
-    shares = hot_shares(keys_from, key_hash, min_share=0.5 / tasks)
-    if not shares:
-        return facts, table, keys
-    n_salts = math.ceil(8 * tasks * max(shares.values()))
-    salts = F.when(key_hash.isin(list(shares)), n_salts).otherwise(1)
-    return (
-        facts.withColumn("_salt", F.pmod(F.hash(salt_by), salts)),
-        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
-        [*keys, "_salt"],
-    )
+def _salts_per_key(frame: DataFrame, key_hash: Column) -> Column | None:
+    """Into how many parts to split each key: enough for the hottest if it is hot, else 1. None if no key is hot.
 
-
-def hot_shares(frame: DataFrame, key: Column, min_share: float) -> dict:
-    """The estimated share of the rows held by each key that holds at least ``min_share``, from one pass."""
-    fraction = min(1.0, max(MIN_SKETCHED_SHARE, SKETCHED_BYTES / max(1, partitioning.input_bytes(frame))))
-    top, total = (
-        frame.select(key.alias("key"))
-        .sample(fraction, seed=0)
-        .agg(F.expr(f"approx_top_k(key, {MAX_HOT_KEYS}, {SKETCH_ITEMS})"), F.count("*"))
-        .first()
-    )
-    return {item: count / total for item, count in top or [] if count >= min_share * total}
+    A key is hot if it fills half a task. Shares are estimated from a sample, which affects only the balance.
+    """
+    tasks = partitioning.shuffle_partitions(frame.sparkSession)
+    fraction = min(1.0, max(MIN_PROBED_SHARE, PROBED_BYTES / max(1, partitioning.input_bytes(frame))))
+    probed = frame.select(key_hash.alias("key")).sample(fraction, seed=0)
+    counts = dict(probed.rollup("key").count().orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS + 1))
+    total = counts.pop(None, 0)
+    hot = [key for key, count in counts.items() if count >= total / tasks / 2]
+    if not hot:
+        return None
+    return F.when(key_hash.isin(hot), math.ceil(SALTS_PER_TASK * tasks * max(counts.values()) / total)).otherwise(1)

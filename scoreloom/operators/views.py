@@ -20,6 +20,8 @@ VIEW_COLUMNS = {
 }
 VIEWS = tuple(VIEW_COLUMNS)
 
+SKETCH_MERGERS = 512
+
 
 def title_attributes(catalogue: DataFrame) -> DataFrame:
     """The value columns of all views, one row per title."""
@@ -62,26 +64,29 @@ def hot_values(interactions: DataFrame, catalogue: DataFrame, min_share: float)
     )
 
 
-def estimate_view_sizes(interactions: DataFrame, catalogue: DataFrame, sketch_bits: int = 15) -> DataFrame:
-    """Estimated users, values and cells of every view, from one pass that merges HyperLogLog sketches.
+def estimate_view_sizes(interactions: DataFrame, catalogue: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Estimated users, values and cells of every view, from one pass of HyperLogLog sketches.
 
-    The standard error is about ``2 ** -(sketch_bits / 2)``. Texts are hashed per title, so only numbers are joined.
+    The standard error is about ``2 ** -(sketch_bits / 2)``. Texts are hashed per title, so only numbers are joined,
+    and the tasks' sketches are merged in two steps, so that no one task receives them all.
     """
-
-    def distinct(*columns: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*columns), sketch_bits))
-
     texts = [column for column in VIEW_COLUMNS.values() if column != "anime_id"]
     hashes = {column: F.when(F.col(column).isNotNull(), F.xxhash64(column)) for column in texts}
-    sizes = [
-        F.struct(
-            F.lit(view).alias("view_name"),
-            F.count("*").alias("n_rows"),
-            distinct("user_id").alias("est_users"),
-            distinct(column).alias("est_values"),
-            distinct("user_id", column).alias("est_cells"),
-        )
-        for view, column in VIEW_COLUMNS.items()
-    ]
-    rows = lookup(interactions, title_attributes(catalogue).withColumns(hashes), "anime_id")
-    return rows.agg(F.array(*sizes).alias("sizes")).select(F.inline("sizes"))
+    counted = {"users": ["user_id"]}
+    for view, column in VIEW_COLUMNS.items():
+        counted |= {f"{view}_values": [column], f"{view}_cells": ["user_id", column]}
+
+    sketches = (F.hll_sketch_agg(F.xxhash64(*columns), sketch_bits).alias(name) for name, columns in counted.items())
+    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name, True)).alias(name) for name in counted)
+    per_view = (
+        f"('{view}' AS view_name, n_rows, users AS est_users, {view}_values AS est_values, {view}_cells AS est_cells)"
+        for view in VIEWS
+    )
+    return (
+        lookup(interactions, title_attributes(catalogue).withColumns(hashes), "anime_id")
+        .withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
+        .groupBy("merger")
+        .agg(F.count("*").alias("n_rows"), *sketches)
+        .agg(F.zeroifnull(F.sum("n_rows")).alias("n_rows"), *estimates)
+        .selectExpr(f"inline(array({', '.join(per_view)}))")
+    )

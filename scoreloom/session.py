@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM doesn't compile longer methods, and interpreting them is slower than doing without generated code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Views, folds and iterations repeat the same stages; the default cache forgets their code in between.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every Column dominates the planning time of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

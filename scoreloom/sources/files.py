@@ -24,10 +24,10 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """Text that changes when the file or folder is rewritten: its size and modification time."""
+    """Text that changes when a file or folder is rewritten: its size, and when its newest file was modified."""
     file_system, location = _locate(spark, path)
-    size = file_system.getContentSummary(location).getLength()
-    return f"{size}@{file_system.getFileStatus(location).getModificationTime()}"
+    times = (status.getModificationTime() for status in file_system.listStatus(location) if status.isFile())
+    return f"{file_system.getContentSummary(location).getLength()}@{max(times, default=0)}"
 
 
 def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

@@ -1,6 +1,8 @@
 """Comparisons that many tests share."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -39,6 +41,12 @@ def assert_same_rows(found: DataFrame | pa.Table, expected: DataFrame | pa.Table
         assert _close(found_row, expected_row), f"{found.column_names}\n{found_row}\n{expected_row}"
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def root_mean_square(errors) -> float:
     return math.sqrt(np.nanmean(np.square(np.asarray(errors, float))))
 

@@ -1,5 +1,8 @@
 """Every job whose result SQL can state, compared with that statement in DuckDB."""
 
+import re
+from unittest.mock import patch
+
 import pytest
 
 from scoreloom.plans import (
@@ -19,8 +22,9 @@ from scoreloom.plans import (
     reports_sql,
 )
 from scoreloom.session import using_settings
+from scoreloom.sources import files
 from scoreloom.streaming import replay, replay_sql
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, plan_of, run_sql
 
 STATEMENTS = {
     loading.load_inputs: loading_sql.LOADED_ROWS,
@@ -68,12 +72,37 @@ STATEMENTS = {
     replay.stream_daily_error: replay_sql.DAILY_ERRORS,
 }
 
+# All pairs of rows, row-wise Python, or a window over one partition.
+UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition")
+
 every_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
 
 @every_job
-def test_on_given_tables(spark, given_dir, job):
-    assert_same_rows(job(spark, given_dir), run_sql(given_dir, STATEMENTS[job]))
+def test_on_given_tables_with_plans_that_scale(spark, given_dir, job):
+    with patch.object(files, "write_parquet", wraps=files.write_parquet) as write:
+        result = job(spark, given_dir)
+    for frame in [result, *(call.args[0] for call in write.call_args_list)]:
+        assert not UNSCALABLE.search(plan_of(frame))
+    assert_same_rows(result, run_sql(given_dir, STATEMENTS[job]))
+
+
+def test_unscalable_plans_are_recognized(spark):
+    assert UNSCALABLE.search(plan_of(spark.range(9).selectExpr("row_number() OVER (ORDER BY -id)")))
+    assert UNSCALABLE.search(plan_of(spark.range(9).join(spark.range(9))))
+
+
+@pytest.mark.parametrize(
+    "job, columns",
+    [
+        (features.aired_year, {"anime_id", "aired"}),
+        (features.user_count, {"user_id"}),
+        (features.user_franchise_count, {"user_id", "anime_id", "japanese_name"}),
+    ],
+)
+def test_scans_read_only_the_columns_needed(spark, given_dir, job, columns):
+    schemas = re.findall(r"ReadSchema: struct<(.*)>", plan_of(job(spark, given_dir)))
+    assert set(re.findall(r"(\w+):", ",".join(schemas))) == columns
 
 
 @every_job
