@@ -14,7 +14,7 @@ from scoreloom.operators.boosting import BoostedModel, BoostingSettings, fit_boo
 from scoreloom.operators.design import Design
 from scoreloom.operators.estimators import EstimatorModel, estimator_settings
 from scoreloom.operators.folds import FoldScheme
-from scoreloom.session import map_concurrently
+from scoreloom.session import MAX_CONCURRENT_JOBS, map_concurrently
 from scoreloom.sources.stored import VersionedFolder
 
 Learner = BoostingSettings | Predictor
@@ -70,7 +70,7 @@ class FoldModels:
         folds: Sequence[int] | None = None,
         **details,
     ) -> "FoldModels":
-        """Fit the folds side by side, on train rows that carry the scheme's fold columns.
+        """Fit a model per fold, on train rows that carry the scheme's fold columns.
 
         Each model is saved in ``folder`` as ``fold-<k>``, with ``details``, as soon as it is fitted.
         """
@@ -82,7 +82,7 @@ class FoldModels:
             return model
 
         with training_rows(design) as rows:
-            return cls(dict(zip(folds, map_concurrently(spark, fit_and_save, folds))))
+            return cls(dict(zip(folds, map_concurrently(spark, fit_and_save, folds, _fits_at_once(rows)))))
 
     @classmethod
     def try_out(cls, design: Design, scheme: FoldScheme, learners: Sequence[Learner]) -> list["FoldModels"]:
@@ -94,7 +94,7 @@ class FoldModels:
             return _fit(*scheme.split(rows, fold), design.names, learner)
 
         with training_rows(design) as rows:
-            models = dict(zip(trials, map_concurrently(rows.sparkSession, fit_trial, trials)))
+            models = dict(zip(trials, map_concurrently(rows.sparkSession, fit_trial, trials, _fits_at_once(rows))))
         return [cls({fold: models[learner, fold] for fold in scheme.folds}) for learner in learners]
 
     @classmethod
@@ -131,6 +131,12 @@ class FoldModels:
         return rows.drop("vector"), columns
 
 
+def _fits_at_once(rows: DataFrame) -> int:
+    """Each fit caches its own binned copy of the rows, so fits take turns once one of them fills the cluster."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return MAX_CONCURRENT_JOBS if rows.rdd.getNumPartitions() <= cores else 1
+
+
 def _fit(train: DataFrame, valid: DataFrame, feature_names: Sequence[str], learner: Learner) -> Model:
     if isinstance(learner, BoostingSettings):
         return fit_boosted(train, valid, feature_names, learner)

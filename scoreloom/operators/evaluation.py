@@ -74,6 +74,7 @@ def errors_by_novelty(predictions: DataFrame) -> DataFrame:
     """
     scored, is_test = F.col("score").isNotNull(), F.col("split") == TEST
     folds = predictions.where(scored).groupBy("user_id").agg(F.expr("min(fold) AS low"), F.expr("max(fold) AS high"))
+    # Spans the two rows of the result.
     both_kinds = Window.partitionBy()
     return (
         lookup(predictions, folds, "user_id")

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
+from operator import call
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -47,13 +48,15 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.set(key, value)
 
 
-def run_concurrently(spark: SparkSession, *steps: Callable) -> list:
-    """Run steps that each submit Spark jobs, so that one step's idle cores serve the others."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in pending]
+def run_concurrently(spark: SparkSession, *steps: Callable, at_once: int = MAX_CONCURRENT_JOBS) -> list:
+    """Run steps that each submit Spark jobs, so that one step's idle cores serve the others.
 
+    If a step fails, those that haven't begun are dropped.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        return list(pool.map(call, [inheritable_thread_target(spark)(step) for step in steps]))
 
-def map_concurrently(spark: SparkSession, step: Callable, items: Iterable) -> list:
+
+def map_concurrently(spark: SparkSession, step: Callable, items: Iterable, at_once: int = MAX_CONCURRENT_JOBS) -> list:
     """Apply ``step`` to every item concurrently; the results keep the items' order."""
-    return run_concurrently(spark, *(partial(step, item) for item in items))
+    return run_concurrently(spark, *(partial(step, item) for item in items), at_once=at_once)

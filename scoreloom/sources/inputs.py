@@ -92,8 +92,10 @@ class Inputs:
 
     def work_folder(self, purpose: str, output_dir: str | None = None) -> str:
         """``output_dir`` if given, else the folder that this application's jobs on these inputs share."""
+        if output_dir:
+            return output_dir
         identity = hashlib.sha256(repr((self.folder, self.fingerprint())).encode()).hexdigest()[:12]
-        return output_dir or f"{application_folder(self.spark)}/{purpose}-{identity}"
+        return f"{application_folder(self.spark)}/{purpose}-{identity}"
 
     def _read(self, name: str) -> DataFrame:
         path, columns = self.path(name), declared_columns(name, self.id_type)

@@ -42,6 +42,7 @@ NAMES = [
     "carriage\rreturn\r\nand feed\n",
     "ends in backslash\\",
     "#hash",
+    "\0nul, \0",
     '""',
     "long " * 900,
 ]
