@@ -1,8 +1,17 @@
-"""Conversions between Arrow list columns and NumPy matrices, for use inside tasks."""
+"""List columns: constant ones, and conversions to and from NumPy matrices inside tasks."""
+
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def integer_list(values: Iterable[int], kind: str = "bigint") -> Column:
+    """A constant list, built with one call to the JVM where ``F.lit`` makes one per entry."""
+    return F.expr(f"CAST(array({', '.join(map(str, values))}) AS array<{kind}>)")
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:

@@ -1,8 +1,8 @@
-"""Models of plain means and offsets: the yardsticks that learned models have to beat."""
+"""Models of plain means: the yardsticks that learned models have to beat."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.functions.numeric import array_mean, rmse
@@ -79,43 +79,38 @@ def errors_by_history(predictions: DataFrame) -> DataFrame:
 def user_mean_curves(train: DataFrame, n_folds: int, learning_rate: float, max_rounds: int) -> DataFrame:
     """``train_rmse`` and ``valid_rmse`` per ``fold`` and ``round_no`` when boosting with one leaf per user.
 
-    After t rounds a prediction has gone the share ``1 - (1 - learning_rate) ** t`` of the way from the training mean
-    to the user's. The squared error is a quadratic in that share, so three sums per fold and role give every round.
-    Folds without training or without validation rows are left out.
+    After t rounds a prediction has gone the share s = 1 - (1 - learning_rate)^t of the way from the training mean to
+    the user's. With e the score's and d the user mean's distance from the training mean, the squared error is
+    e^2 - 2sed + s^2 d^2, so three means per fold and role give every round. Folds that lack a role are left out.
     """
-    scored = train.where(F.col("score").isNotNull()).withColumn("score", F.col("score").cast("double"))
-    overall = F.lit(scored.agg(_outside_each_fold("avg", n_folds)).first()[0]).cast("array<double>")
-
-    def moments(rows: str) -> str:
-        score = f"if({rows}, score, 0)"
-        return f"(count_if({rows}) AS n, sum({score}) AS total, sum({score} * score) AS squares)"
-
-    def quadratic(role: str) -> Column:
-        start = f"sum({role}.squares - 2 * mean * {role}.total + mean * mean * {role}.n)"
-        pull = f"sum(({role}.total - mean * {role}.n) * way)"
-        return F.expr(f"(sum({role}.n) AS n, {start} AS start, {pull} AS pull, sum({role}.n * way * way) AS reach)")
-
-    def error(role: str) -> str:
-        squares = f"{role}.start - 2 * share * {role}.pull + share * share * {role}.reach"
-        return f"sqrt(greatest({squares}, 0) / {role}.n) AS {role}_rmse"
-
-    folds = ", ".join(
-        f"({k} AS fold, {moments(f'fold != {k}')} AS train, {moments(f'fold = {k}')} AS valid)" for k in range(n_folds)
+    scored, score, trains = train.dropna(subset="score"), F.col("score").cast("double"), F.col("trains")
+    training_means = F.lit(scored.agg(_outside_each_fold("avg", n_folds)).first()[0]).cast("array<double>")
+    one_user = Window.partitionBy("user_id", "fold")
+    user_mean = F.sum(F.when(trains, F.col("total"))).over(one_user) / F.sum(F.when(trains, F.col("n"))).over(one_user)
+    moments = (
+        scored.groupBy("user_id", F.col("fold").alias("own_fold"))
+        .agg(F.count("*").alias("n"), F.sum(score).alias("total"), F.sum(score * score).alias("squares"))
+        .repartition("user_id")
+        .withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(n_folds - 1))))
+        .withColumns({"trains": F.col("fold") != F.col("own_fold"), "mean": F.get(training_means, "fold")})
+        .withColumn("d", F.coalesce(user_mean - F.col("mean"), F.lit(0.0)))
+        .groupBy("fold", "trains")
+        .agg(
+            F.expr("sum(squares - 2 * mean * total + mean * mean * n) / sum(n) AS ee"),
+            F.expr("sum((total - mean * n) * d) / sum(n) AS ed"),
+            F.expr("sum(n * d * d) / sum(n) AS dd"),
+        )
     )
+    error = F.expr("sqrt(greatest(ee - 2 * s * ed + s * s * dd, 0))")
     return (
-        scored.groupBy("user_id")
-        .agg(F.expr(f"array({folds}) AS folds"))
-        .select(F.inline("folds"))
-        .withColumn("mean", F.get(overall, "fold"))
-        .withColumn("way", F.expr("coalesce(try_divide(train.total, train.n) - mean, 0)"))
-        .groupBy("fold")
-        .agg(quadratic("train").alias("train"), quadratic("valid").alias("valid"))
-        .withColumn("round_no", F.explode(F.sequence(F.lit(1), F.lit(max_rounds))))
-        .where("train.n > 0 AND valid.n > 0")
-        .withColumn("share", 1 - F.pow(1 - learning_rate, "round_no"))
-        .selectExpr("fold", "round_no", error("train"), error("valid"))
+        moments.withColumn("round_no", F.explode(F.sequence(F.lit(1), F.lit(max_rounds))))
+        .withColumn("s", 1 - F.pow(1 - learning_rate, "round_no"))
+        .groupBy("fold", "round_no")
+        .agg(F.max(F.when(trains, error)).alias("train_rmse"), F.max(F.when(~trains, error)).alias("valid_rmse"))
+        .dropna()
     )
 
 
 def _outside_each_fold(aggregate: str, n_folds: int) -> Column:
-    return F.expr(f"array({', '.join(f'{aggregate}(if(fold != {k}, score, NULL))' for k in range(n_folds))})")
+    """Aggregate: a list with, for each fold, the aggregate of the scores in all other folds."""
+    return F.array(*(F.expr(f"{aggregate}(if(fold != {fold}, score, NULL))") for fold in range(n_folds)))

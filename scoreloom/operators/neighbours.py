@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreloom.functions.arrays import to_matrix
+from scoreloom.functions.arrays import integer_list, to_matrix
 from scoreloom.sources.workspace import materialize
 
 MAX_CELLS = 4_096
@@ -143,7 +143,7 @@ def _angles(directions: pa.Array, centres: np.ndarray) -> np.ndarray:
 
 
 def _per_cell(values: np.ndarray) -> Column:
-    return F.expr(f"get(CAST(array({', '.join(map(str, values))}) AS array<int>), cell)")
+    return F.get(integer_list(values, "int"), "cell")
 
 
 def _best(pairs: DataFrame, k: int) -> DataFrame:

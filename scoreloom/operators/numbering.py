@@ -1,12 +1,11 @@
 """Gapless row numbers in a global order, without gathering the rows in one task."""
 
-from collections import Counter
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.functions.arrays import integer_list
 from scoreloom.sources.workspace import materialize
 
 
@@ -24,15 +23,14 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str, with
         .withColumns({"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
     runs = placed.groupBy("_part", *groups).agg(F.min("_place").alias("first"), F.count("*").alias("size"))
-    runs = runs.toArrow().sort_by("first")
-
-    numbered, shifts = Counter(), []
-    for run in runs.to_pylist():
-        shifts.append(numbered[run.get(within)] - run["first"])
-        numbered[run.get(within)] += run["size"]
-    offsets = runs.select(["_part", *groups]).append_column("_shift", pa.array(shifts, pa.int64()))
-    return (
-        placed.join(frame.sparkSession.createDataFrame(offsets), ["_part", *groups])
-        .withColumn(name, F.col("_place") + F.col("_shift"))
-        .select(*frame.columns, name)
-    )
+
+    n_before, part_offsets, group_starts = 0, {}, {}
+    for run in sorted(runs.collect(), key=lambda run: run["first"]):
+        part_offsets.setdefault(run["_part"], n_before - run["first"])
+        if within:
+            group_starts.setdefault(run[within], n_before)
+        n_before += run["size"]
+
+    offsets = integer_list(part_offsets.get(part, 0) for part in range(max(part_offsets, default=0) + 1))
+    group_start = F.coalesce(*(F.when(F.col(within) == group, n) for group, n in group_starts.items()), F.lit(0))
+    return placed.withColumn(name, F.col("_place") + F.get(offsets, "_part") - group_start).drop("_part", "_place")

@@ -71,7 +71,7 @@ picked AS (
               coalesce(fields[list_position(names, 'score')], '') AS s
     FROM data_lines
 ),
-judged AS (
+checked AS (
     SELECT *, CASE
         WHEN len(fields) <> len(names) THEN 'field_count'
         WHEN NOT regexp_full_match(u, '[0-9]+') OR try_cast(u AS BIGINT) IS NULL THEN 'bad_user'
@@ -85,7 +85,7 @@ SELECT line_id, file_name, status,
        CASE WHEN status = 'ok' THEN try_cast(u AS BIGINT) END AS user_id,
        CASE WHEN status = 'ok' THEN try_cast(a AS BIGINT) END AS anime_id,
        CASE WHEN status = 'ok' THEN try_cast(s AS DOUBLE) END AS score
-FROM judged
+FROM checked
 """
 
 INFERRED_COLUMN_TYPES = rf"""

@@ -20,7 +20,7 @@ from scoreloom.operators.features import TITLE_FEATURES, USER_FEATURES, PlainFea
 from scoreloom.operators.folds import FoldScheme
 from scoreloom.operators.forests import Forest
 from scoreloom.operators.interactions import resplit
-from scoreloom.operators.partitioning import spread
+from scoreloom.operators.partitioning import fits_one_task, spread
 from scoreloom.operators.recommendation import best_unmet_titles
 from scoreloom.plans.presets import QUICK_BOOSTING, QUICK_FEATURES
 from scoreloom.preprocessing import FeatureSettings, FeatureStore
@@ -92,7 +92,8 @@ def feature_group_ablation(
         chosen = design.select(groups[group])
         return _predict_holdout(_fit_holdout(chosen, settings), chosen).select(F.lit(group).alias("feature_group"), "*")
 
-    return reduce(DataFrame.union, map_concurrently(spark, evaluate, groups))
+    at_once = len(groups) if fits_one_task(design.rows) else 1
+    return reduce(DataFrame.union, map_concurrently(spark, evaluate, groups, at_once))
 
 
 def cv_train(

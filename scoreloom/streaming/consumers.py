@@ -1,5 +1,6 @@
 """Consumers of the rating feed. Each keeps one or two stored tables current, exactly once per event."""
 
+import threading
 from abc import ABC, abstractmethod
 from functools import partial
 
@@ -28,6 +29,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_STARTING = threading.Lock()
+
 
 class FeedConsumer(ABC):
     """Follows a folder of Parquet deliveries and hands each micro-batch's new events to :meth:`store`.
@@ -61,7 +65,7 @@ class FeedConsumer(ABC):
             .trigger(**{"processingTime": interval} if interval else {"availableNow": True})
         )
         partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-        with using_settings(self.spark, STATE_SETTINGS | partitions):
+        with _STARTING, using_settings(self.spark, STATE_SETTINGS | partitions):
             return writer.start()
 
     def _take(self, events: DataFrame, batch: int) -> None:
