@@ -17,6 +17,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """The names within a folder, a file's own name, or nothing if the path doesn't exist."""
+    file_system, location = _locate(spark, path)
+    statuses = file_system.listStatus(location) if file_system.exists(location) else []
+    return [status.getPath().getName() for status in statuses]
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, location = _locate(spark, pattern)

@@ -2,16 +2,21 @@
 
 import logging
 import math
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from scoreloom.functions.numeric import clamp_score
 from scoreloom.operators.evaluation import PostProcess, oof_table, submission_table, unmatched_rows
+from scoreloom.sources import files
 from scoreloom.sources.csv_files import DIALECT, write_csv
 
 logger = logging.getLogger(__name__)
 
+# CSV parts, and the markers that Spark puts beside them.
+OWN_FILE = re.compile(r"part-.*\.csv|[_.].*")
+
 
 @dataclass(frozen=True)
 class PredictionFiles:
@@ -43,5 +48,9 @@ class PredictionFiles:
         return self._write(submission_table(template, test_predictions, self.post_process), "submission")
 
     def _write(self, table: DataFrame, kind: str) -> DataFrame:
-        write_csv(table.orderBy("row_id"), self.path(kind), mode="overwrite")
-        return table.sparkSession.read.options(**DIALECT).schema(table.schema).csv(self.path(kind))
+        spark, path = table.sparkSession, self.path(kind)
+        foreign = [name for name in files.list_names(spark, path) if not OWN_FILE.fullmatch(name)]
+        if foreign:
+            raise FileExistsError(f"{path} is not replaced, as it holds more than earlier predictions: {foreign}")
+        write_csv(table.orderBy("row_id"), path, mode="overwrite")
+        return spark.read.options(**DIALECT).schema(table.schema).csv(path)
