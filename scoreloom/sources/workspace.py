@@ -3,6 +3,8 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +51,12 @@ class Scratch:
             outdated.remove()
         return spark.read.schema(frame.schema).parquet(path)
 
+    def release(self) -> None:
+        """Remove what this object stored."""
+        if self._folder:
+            self._folder.remove()
+            self._folder = None
+
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and return it without lineage, readable until the application ends.
@@ -56,3 +64,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     A written table, unlike an RDD checkpoint, lets later steps prune columns and shows the optimizer the true size.
     """
     return Scratch().replace(frame)
+
+
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for the length of a block. Whatever outlives the block must not read the table."""
+    scratch = Scratch()
+    try:
+        yield scratch.replace(frame)
+    finally:
+        scratch.release()
