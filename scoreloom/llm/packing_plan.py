@@ -93,7 +93,7 @@ def _best_configurations(
     capacity, available, found = len(counts) - 1, counts.tolist(), {}
     for length in np.flatnonzero(counts).tolist():
         most = min(capacity // length, available[length])
-        for copies in range(1, most + 1) if all_multiples else {1, most}:
+        for copies in sorted({*(range(1, most) if all_multiples else [1]), most, capacity // length}):
             room = capacity - copies * length
             if all_multiples or copies * prices[length] + worth[room] > 1:
                 pieces = Counter({length: copies})
