@@ -29,26 +29,31 @@ def map_text_blocks(
     """Add the columns of ``schema``, which ``compute`` makes from Arrow arrays of the ``inputs``, without a shuffle.
 
     Rows are handed over in blocks of about ``block_bytes``. No text is cut, so a task's memory follows the block size
-    and its longest text. The columns in ``keep`` (default: all) stay, unless a new column has the same name.
+    and its longest text. Null texts arrive as empty ones.
+
+    The columns in ``keep`` (default: all) stay, unless a new column has the same name.
     """
     added = StructType.fromDDL(schema)
     types = [to_arrow_type(field.dataType) for field in added]
     replaced = {name.lower() for name in added.names}
     kept = [name for name in (frame.columns if keep is None else keep) if name.lower() not in replaced]
-    sent = frame.select(*(F.col(f"`{name.replace('`', '``')}`") for name in dict.fromkeys([*kept, *inputs])))
+    # Columns travel under plain names, as ``mapInArrow`` cannot take those with a dot.
+    alias = {name: f"_{place}" for place, name in enumerate(dict.fromkeys([*kept, *inputs]))}
+    sent = frame.select(*(F.col(f"`{name.replace('`', '``')}`").alias(alias[name]) for name in alias))
+    result = StructType([*sent.schema.toNullable().fields[: len(kept)], *added])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [_without_nulls(batch[name]) for name in inputs]
+            texts = [_without_nulls(batch[alias[name]]) for name in inputs]
             sizes = sum(pc.binary_length(column).to_numpy().astype(np.int64) for column in texts)
             filled = offsets_of(np.maximum(sizes, block_bytes // block_rows))[:-1] // block_bytes
             starts = np.flatnonzero(run_starts(filled))
             for start, stop in zip(starts, [*starts[1:], len(batch)]):
-                results = compute(*(column[start:stop] for column in texts))
-                columns = [_as_arrow(result, kind) for result, kind in zip(results, types, strict=True)]
-                yield pa.record_batch([*(batch[name][start:stop] for name in kept), *columns], [*kept, *added.names])
+                computed = compute(*(column[start:stop] for column in texts))
+                columns = [_as_arrow(values, kind) for values, kind in zip(computed, types, strict=True)]
+                yield pa.record_batch([*batch[start:stop].columns[: len(kept)], *columns], result.names)
 
-    return sent.mapInArrow(run, StructType([*sent.schema.toNullable().fields[: len(kept)], *added]))
+    return sent.mapInArrow(run, result).toDF(*kept, *added.names)
 
 
 def _without_nulls(texts: pa.Array) -> pa.Array:

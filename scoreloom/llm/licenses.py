@@ -61,7 +61,9 @@ class LicenseIndex:
         """Count the templates' words over all of ``docs``. One number per such word is collected."""
         vocabulary = sorted({word for template in templates for word in _parse(template)[0]})
         present = F.array_intersect(words_of(F.col("text")), constant(vocabulary, "array<string>"))
-        counts = dict(docs.select(F.explode(F.array_append(present, "")).alias("word")).groupBy("word").count().collect())
+        # The empty word is added to every document, and so counts them.
+        occurrences = docs.select(F.explode(F.array_append(present, "")).alias("word"))
+        counts = dict(occurrences.groupBy("word").count().collect())
         n_docs = counts.get("", 0)
         return cls(templates, {word: 1 + math.log((1 + n_docs) / (1 + counts.get(word, 0))) for word in vocabulary})
 
