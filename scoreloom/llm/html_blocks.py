@@ -8,6 +8,7 @@ from html import unescape
 # Where a block stands: in page furniture, outside the article of a page that marks one, on a page that marks none,
 # or inside the marked article.
 IN_FURNITURE, BESIDE_ARTICLE, UNMARKED, IN_ARTICLE = range(4)
+# sibling_words compares the words in a block's container with those in the page's fullest one.
 FEATURES = (
     "n_words",
     "link_density",
@@ -18,7 +19,8 @@ FEATURES = (
     "region",
     "is_headline",
     "is_prose",
-    "sibling_share",
+    "sibling_words",
+    "follows_headline",
 )
 
 # Tags by how HTML parses and shows them.
@@ -60,6 +62,7 @@ class _Element:
     name: str
     block: "_Element | None" = None
     container: "_Element | None" = None
+    outer_container: "_Element | None" = None
     furniture: "_Element | None" = None
     outer_furniture: "_Element | None" = None
     mark: int = 0
@@ -84,17 +87,42 @@ def flatten(html: str) -> tuple[list[str], list[tuple]]:
             elements.append(block.element)
             sizes.append((len(words), min(block.n_link_words / len(words), 1.0)))
 
-    headlines = [element for element in elements if element.block.name == "h1"]
     plain = [n_words * (1 - density) for n_words, density in sizes]
-    total, in_container, in_furniture = max(sum(plain), 1), Counter(), Counter()
+    regions = _regions(elements, plain)
+    titles = [place for place, element in enumerate(elements) if element.block.name == "h1" and regions[place]]
+    headline = max(titles, key=regions.__getitem__, default=None)
+
+    # A block that is alone in its container counts among the blocks around that container.
+    n_blocks = Counter(element.container for element in elements)
+    groups = [one.container if n_blocks[one.container] > 1 else one.container.outer_container for one in elements]
+    in_group = Counter()
+    for group, region, n_plain in zip(groups, regions, plain):
+        in_group[group] += n_plain * (region != IN_FURNITURE)
+    largest = max([*in_group.values(), 1])
+
+    features = []
+    for place, (own, before, after) in enumerate(zip(sizes, [(0, 0), *sizes], [*sizes[1:], (0, 0)])):
+        kind = regions[place], place == headline, elements[place].block.name in _PROSE
+        follows_headline = headline is not None and place >= headline and groups[place] is groups[headline]
+        # Where the markup says what the article is, nothing needs to be guessed from a block's siblings.
+        guessed, told = (in_group[groups[place]] / largest, follows_headline), [regions[place] == IN_ARTICLE] * 2
+        features.append((*own, *before, *after, *kind, *(guessed if regions[place] == UNMARKED else told)))
+    return texts, features
+
+
+def _regions(elements: list[_Element], plain: list[float]) -> list[int]:
+    """What the markup says of each block, given the blocks' numbers of words outside links."""
+    headlines = [element for element in elements if element.block.name == "h1"]
+    in_furniture, by_mark = Counter(), Counter()
     for element, n_plain in zip(elements, plain):
-        in_container[element.container] += n_plain
         in_furniture[element.furniture] += n_plain * (element.block.name != "h1")
 
     # An element such as <div class="with-sidebar"> is no furniture if the article itself is inside it.
     wrappers = {None, *(part for part in in_furniture if part and part.holds_main)}
-    wrappers |= {element.furniture for element in headlines if in_furniture[element.furniture] > total / 2}
-    by_mark = Counter()
+    if not any(element.furniture in wrappers for element in headlines):
+        half = in_furniture.total() / 2
+        wrappers |= {element.furniture for element in headlines if in_furniture[element.furniture] > half}
+
     for element, n_plain in zip(elements, plain):
         by_mark[element.mark] += n_plain * (element.furniture in wrappers)
     titled = {element.mark for element in headlines if element.furniture in wrappers}
@@ -105,17 +133,13 @@ def flatten(html: str) -> tuple[list[str], list[tuple]]:
             return IN_FURNITURE
         return UNMARKED if not mark else IN_ARTICLE if element.mark >= mark else BESIDE_ARTICLE
 
-    features = []
-    for element, own, before, after in zip(elements, sizes, [(0, 0), *sizes], [*sizes[1:], (0, 0)]):
-        tag, share = element.block.name, in_container[element.container] / max(by_mark.total(), 1)
-        features.append((*own, *before, *after, region(element), tag == "h1", tag in _PROSE, min(share, 1.0)))
-    return texts, features
+    return [region(element) for element in elements]
 
 
 def _read_blocks(html: str) -> list[_Block]:
     """One pass over the tags, which forgives unclosed and stray ones. A line break is a space, and two end a block."""
     root = _Element("")
-    root.block = root.container = root
+    root.block = root.container = root.outer_container = root
     stack, n_open, blocks, block, at, after_break = [root], Counter(), [], None, 0, False
 
     def close(name: str) -> None:
@@ -163,13 +187,13 @@ def _open(name: str, attribute_text: str, parent: _Element) -> _Element:
         attributes = {key.lower(): value for key, value in _ATTRIBUTE.findall(attribute_text)}
         names = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
         words = set() if name in ("html", "body") else {word.lower() for word in _NAME_WORD.findall(names)}
-    element = _Element(name, parent.block, parent.container, parent.furniture, mark=parent.mark)
+    element = _Element(name, parent.block, parent.container, parent.container, parent.furniture, mark=parent.mark)
     element.is_link = parent.is_link or (name == "a" and "href" in attributes)
     is_invisible = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
     element.is_hidden = parent.is_hidden or name in _UNSHOWN or is_invisible
     if name in _BLOCKS:
         element.block = element
-    if name in _CONTAINERS:
+    if name in _CONTAINERS or name == "td":
         element.container = element
 
     hints = words & _FURNITURE_WORDS | {name} & _FURNITURE

@@ -9,26 +9,27 @@ import random
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-N_PAGES = 160
+N_PAGES = 200
 
 # Parts of a page as (telling markup, content). In content, {a-b} is a text of a to b words.
 _LINKS = "<ul>" + "<li><a href=#>{1-3}</a></li>" * 4 + "</ul>"
 _TEASERS = "<h3>{1-3}</h3><ul>" + "<li><a href=#>{4-12}</a></li>" * 3 + "</ul>"
-_COMMENT = "<div><div><a href=#>{1-2}</a> {2-4}</div><p>{3-45}</p></div>"
+_COMMENT = "<div><div><a href=#>{1-2}</a> {2-4}</div><p>{3-110}</p></div>"
 _BEFORE = (
-    ("div class=cookie-notice", "{12-35} <a href=#>{1-3}</a>"),
+    ("div class=cookie-notice", "{12-70} <a href=#>{1-3}</a>"),
     ("header", "<div><a href=#>{1-3}</a></div><div>{3-9}</div>"),
+    ("header", "<h1>{1-9}</h1><p>{3-9}</p>"),
     ("nav", _LINKS),
     ("div class=breadcrumb", "<a href=#>{1-1}</a> / <a href=#>{1-2}</a> / <a href=#>{1-3}</a>"),
-    ("div class=ad", "{2-20}"),
+    ("div class=ad", "{2-50}"),
 )
 _AFTER = (
     ("div class=share", "<a href=#>{1-2}</a> <a href=#>{1-2}</a>"),
     ("section id=comments", "<h3>{1-2}</h3>" + _COMMENT * 2),
-    ("aside", _TEASERS + "<p>{8-30}</p>"),
+    ("aside", _TEASERS + "<p>{8-120}</p>"),
     ("form", "<p>{4-15}</p><label>{1-2}</label><input>"),
-    ("div class=ad", "{2-20}"),
-    ("footer", "<p>{4-25}</p><div><a href=#>{1-2}</a> | <a href=#>{1-2}</a></div>"),
+    ("div class=ad", "{2-50}"),
+    ("footer", "<p>{4-60}</p><div><a href=#>{1-2}</a> | <a href=#>{1-2}</a></div>"),
 )
 # Blocks of an article as (markup, fewest words, most words).
 _BODY = (
@@ -68,10 +69,12 @@ def _page(chance: random.Random) -> tuple[str, str]:
         texts.append(" ".join(words))
         n_linked = chance.choice([0, 0, 0, min(len(words) // 2, 6)])
         article.append(markup.format(f"<a href=#>{' '.join(words[:n_linked])}</a> {' '.join(words[n_linked:])}"))
+    if chance.random() < 0.4:
+        article.insert(chance.choice([1, len(article)]), chance.choice(["<div>{}</div>", "{}"]).format(filled(_LINKS)))
     if chance.random() < 0.3:
-        article.append(f"<div>{filled(_LINKS)}</div>")
-    if chance.random() < 0.3:
-        article.insert(2, wrapped("div class=ad", filled("{2-40}"), True))
+        article.insert(2, wrapped("div class=ad", filled("{2-120}"), True))
     title = article.pop(0) if chance.random() < 0.15 else ""
+    if chance.random() < 0.15:
+        article.insert(0, filled(_LINKS))
     body = wrapped(chance.choice(["article", "main"]), "".join(article), chance.random() < 0.6)
     return f"<html><body>{furniture(_BEFORE)}{title}{body}{furniture(_AFTER)}</body></html>", "\n\n".join(texts)
