@@ -29,11 +29,11 @@ def tags_in_catalogue(catalogue: DataFrame) -> DataFrame:
     return catalogue.select(F.explode(split_tags(F.col("genres"))).alias("genre")).distinct()
 
 
-def genre_vocabulary(genres: DataFrame) -> list[str]:
-    """The ``genre`` values in code point order. Each becomes a feature, so an outsized list is refused."""
-    listed = [row.genre for row in genres.select("genre").take(MAX_GENRES + 1)]
-    if len(listed) > MAX_GENRES:
-        raise ValueError(f"More than {MAX_GENRES} genres cannot each be a feature; list fewer in model_genres.")
+def genre_vocabulary(genres: DataFrame, max_genres: int = MAX_GENRES) -> list[str]:
+    """The ``genre`` values in code point order. Each becomes a feature, so more than ``max_genres`` are refused."""
+    listed = [row.genre for row in genres.select("genre").take(max_genres + 1)]
+    if len(listed) > max_genres:
+        raise ValueError(f"There are more than {max_genres} genres; list fewer in model_genres, or raise max_genres.")
     return sorted(listed)
 
 

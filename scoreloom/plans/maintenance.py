@@ -1,27 +1,31 @@
 """Jobs that bring stored tables up to date with later deliveries."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.operators import upserts
 from scoreloom.operators.counts import user_tag_counts
 from scoreloom.operators.partitioning import spread
-from scoreloom.session import run_concurrently
 from scoreloom.sources.deliveries import in_batches
-from scoreloom.sources.inputs import Inputs
+from scoreloom.sources.inputs import Folder, Inputs
 from scoreloom.sources.schemas import CATALOGUE_COLUMNS
 from scoreloom.sources.stored import BatchTable, StoredTable
-from scoreloom.sources.workspace import materialize, output_folder
+from scoreloom.sources.workspace import output_folder
+
+_USER_TAG = ["user_id", "tag"]
+_ADD_UP_TAGS = partial(upserts.add_up, keys=_USER_TAG, count="n_rows")
 
 
 def merge_anime_updates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = 3
+    spark: SparkSession, data_dir: Folder, output_dir: str | None = None, n_batches: int = 3
 ) -> DataFrame:
     """Upsert catalogue deliveries into the stored catalogue, where each title keeps its latest row.
 
     An update that is delivered again, or after a newer one, changes nothing.
     """
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, "merge_anime_updates", output_dir)
+    inputs, folder = Inputs.of(spark, data_dir), output_folder(spark, "merge_anime_updates", output_dir)
     updates = inputs.table("anime_updates").withColumn("original", F.lit(False))
     table = BatchTable(spark, f"{folder}/catalogue", upserts.merge_titles)
     originals = inputs.catalogue.withColumn("original", F.lit(True))
@@ -34,23 +38,21 @@ def merge_anime_updates(
 
 
 def merge_rating_feed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = 3
+    spark: SparkSession, data_dir: Folder, output_dir: str | None = None, n_batches: int = 3
 ) -> DataFrame:
     """Upsert the feed into the stored train ratings, leaving one current score per user and title.
 
     Rows without a title or a score on the scale go to ``quarantine``. A repeated delivery changes neither table.
     """
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, "merge_rating_feed", output_dir)
+    inputs, folder = Inputs.of(spark, data_dir), output_folder(spark, "merge_rating_feed", output_dir)
     ratings = BatchTable(spark, f"{folder}/ratings", upserts.merge_ratings)
     quarantine = BatchTable(spark, f"{folder}/quarantine", lambda rows: rows.distinct())
     all_columns = inputs.train.unionByName(inputs.feed, allowMissingColumns=True).limit(0)
 
     def apply(rows: DataFrame) -> None:
         usable, rejected = upserts.split_usable(all_columns.unionByName(rows, allowMissingColumns=True))
-        trained = F.when(F.col("row_id").isNotNull(), F.struct("row_id", "score"))
-        event = F.when(F.col("event_id").isNotNull(), F.struct("rated_at", "event_id", "score"))
         quarantine.append(rejected)
-        ratings.append(usable.select(*upserts.PAIR, trained.alias("trained"), event.alias("event")))
+        ratings.append(upserts.as_rating_states(usable))
 
     if not ratings.exists():
         apply(inputs.train)
@@ -59,27 +61,41 @@ def merge_rating_feed(
 
     return ratings.read().select(
         *upserts.PAIR,
-        F.coalesce("event.score", "trained.score").alias("score"),
+        upserts.current_score(),
         F.col("trained.score").alias("old_score"),
         "event.event_id",
         _outcome(changed=F.col("event").isNotNull(), known=F.col("trained").isNotNull()),
     )
 
 
-def refresh_user_genre_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the effect of the catalogue updates into the stored user genre counts, and list the counts that change."""
-    inputs, keys = Inputs(spark, data_dir), ["user_id", "tag"]
-    table = StoredTable(spark, f"{output_folder(spark, 'refresh_user_genre_counts', output_dir)}/user_genre_counts")
-    interactions, catalogue, updates = spread(inputs.interactions), inputs.catalogue, inputs.table("anime_updates")
-    old, changes = run_concurrently(
-        spark,
-        lambda: table.save(user_tag_counts(interactions, catalogue)),
-        lambda: materialize(upserts.tag_count_changes(interactions, catalogue, updates)),
-    )
-    table.save(upserts.add_up(old.unionByName(changes), keys, "n_rows"))
+def refresh_user_genre_counts(spark: SparkSession, data_dir: Folder, output_dir: str | None = None) -> DataFrame:
+    """Merge the effect of the catalogue updates into the stored user genre counts, and list the counts that change.
 
-    listed = changes.join(old.withColumnRenamed("n_rows", "old_count"), keys, "left").fillna(0, "old_count")
-    return listed.select(*keys, "old_count", (F.col("old_count") + F.col("n_rows")).alias("new_count"))
+    Everything is counted only if the stored counts aren't of today's interactions and catalogue. After that a run
+    appends just the difference that new updates make, and with no new updates it writes nothing.
+    """
+    inputs, folder = Inputs.of(spark, data_dir), output_folder(spark, "refresh_user_genre_counts", output_dir)
+    table, changes = stored_genre_counts(spark, folder), StoredTable(spark, f"{folder}/genre_count_changes")
+    interactions, catalogue = spread(inputs.interactions), inputs.catalogue
+    counted = {"inputs": inputs.fingerprint("train_ratings", "test_pairs", "anime")}
+    updated = counted | {"updates": inputs.fingerprint("anime_updates")}
+    if table.details().get("inputs") != counted["inputs"]:
+        table.start_over(user_tag_counts(interactions, catalogue), **counted, changes=None)
+    if not changes.was_made_with(**updated):
+        changes.save(upserts.tag_count_changes(interactions, catalogue, inputs.table("anime_updates")), **updated)
+
+    if (applied := table.details()["changes"]) != changes.latest():
+        undone = changes.load(applied).withColumn("n_rows", -F.col("n_rows")) if applied else changes.load().limit(0)
+        table.append(_ADD_UP_TAGS(changes.load().union(undone)), **counted, changes=changes.latest())
+
+    listed = changes.load().join(table.read().withColumnRenamed("n_rows", "new_count"), _USER_TAG, "left")
+    old_count = (F.col("new_count") - F.col("n_rows")).alias("old_count")
+    return listed.fillna(0, "new_count").select(*_USER_TAG, old_count, "new_count")
+
+
+def stored_genre_counts(spark: SparkSession, output_dir: str) -> BatchTable:
+    """The table that :func:`refresh_user_genre_counts` keeps."""
+    return BatchTable(spark, f"{output_dir}/user_genre_counts", _ADD_UP_TAGS)
 
 
 def _outcome(changed: Column, known: Column) -> Column:

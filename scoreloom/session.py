@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from functools import partial
 from operator import call
 
@@ -53,8 +54,9 @@ def run_concurrently(spark: SparkSession, *steps: Callable, at_once: int = MAX_C
 
     If a step fails, those that haven't begun are dropped.
     """
+    targets = [partial(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     with ThreadPoolExecutor(at_once) as pool:
-        return list(pool.map(call, [inheritable_thread_target(spark)(step) for step in steps]))
+        return list(pool.map(call, targets))
 
 
 def map_concurrently(spark: SparkSession, step: Callable, items: Iterable, at_once: int = MAX_CONCURRENT_JOBS) -> list:

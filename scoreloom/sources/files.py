@@ -33,8 +33,13 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Text that changes when a file or folder is rewritten: its size, and when its newest file was modified."""
     file_system, location = _locate(spark, path)
-    times = (status.getModificationTime() for status in file_system.listStatus(location) if status.isFile())
-    return f"{file_system.getContentSummary(location).getLength()}@{max(times, default=0)}"
+    return f"{file_system.getContentSummary(location).getLength()}@{last_modified(spark, path)}"
+
+
+def last_modified(spark: SparkSession, path: str) -> int:
+    """When a file, or the newest file of a folder, was written, in milliseconds."""
+    file_system, location = _locate(spark, path)
+    return max((entry.getModificationTime() for entry in file_system.listStatus(location) if entry.isFile()), default=0)
 
 
 def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

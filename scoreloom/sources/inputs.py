@@ -1,21 +1,24 @@
 """The input tables of a run."""
 
 import hashlib
-from dataclasses import dataclass, field
+from contextvars import Context
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import FractionalType
 
-from scoreloom.operators.counts import genre_vocabulary, tags_in_catalogue
+from scoreloom.operators.counts import MAX_GENRES, genre_vocabulary, tags_in_catalogue
 from scoreloom.operators.interactions import stack_splits
 from scoreloom.session import map_concurrently
 from scoreloom.sources import files
 from scoreloom.sources.csv_files import read_csv, write_csv
 from scoreloom.sources.schemas import TABLES, declared_columns, require_columns
 from scoreloom.sources.stored import VersionedFolder
-from scoreloom.sources.workspace import application_folder
+from scoreloom.sources.workspace import default_output
 
 FLOW_TABLES = ("train_ratings", "test_pairs", "anime", "sample_submission")
+FEATURE_TABLES = ("train_ratings", "test_pairs", "anime", "model_genres")
 SHORT_NAMES = {"train_ratings": "train", "test_pairs": "test"}
 
 
@@ -23,14 +26,22 @@ SHORT_NAMES = {"train_ratings": "train", "test_pairs": "test"}
 class Inputs:
     """A folder that holds each table as ``<name>.parquet`` or ``<name>.csv``, be it a file or a folder of files.
 
-    ``train`` and ``test`` are accepted as names too. User and title ids are ``bigint`` or ``string``.
+    ``train`` and ``test`` are accepted as names too. User and title ids are ``bigint`` or ``string``. Scores
+    are ``int`` or ``double``; those that Parquet stores with a fraction keep it. Every genre becomes a feature, so more
+    than ``max_genres`` are refused.
     """
 
     spark: SparkSession
     folder: str
     id_type: str = "bigint"
+    score_type: str = "int"
+    max_genres: int = MAX_GENRES
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: "Folder") -> "Inputs":
+        return data_dir if isinstance(data_dir, Inputs) else cls(spark, data_dir)
+
     @property
     def train(self) -> DataFrame:
         return self.table("train_ratings")
@@ -59,7 +70,7 @@ class Inputs:
     def genres(self) -> list[str]:
         """The genres that models take as features: those of ``model_genres``, else every tag in the catalogue."""
         listed = self.table("model_genres") if self.path("model_genres") else tags_in_catalogue(self.catalogue)
-        return genre_vocabulary(listed)
+        return genre_vocabulary(listed, self.max_genres)
 
     def path(self, name: str) -> str | None:
         stems = dict.fromkeys((name, SHORT_NAMES.get(name, name)))
@@ -69,7 +80,8 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         """A table with its declared columns and types, failing if it or one of them is missing."""
         if name not in self._opened:
-            self._opened[name] = self._read(name)
+            # Outside the caller's scratch scope, as what numbers a CSV file's rows must last as long as this object.
+            self._opened[name] = Context().run(self._read, name)
         return self._opened[name]
 
     def require(self, *names: str) -> None:
@@ -83,26 +95,33 @@ class Inputs:
             map_concurrently(self.spark, lambda name: write_csv(self.table(name), f"{target}/{name}.csv"), tables)
 
         exports = VersionedFolder(self.spark, folder)
-        return Inputs(self.spark, exports.folder(exports.add_version(write)), self.id_type)
+        return replace(self, folder=exports.folder(exports.add_version(write)))
 
-    def fingerprint(self) -> dict[str, str]:
-        """The state of the tables that features are built from, to tell whether saved work still fits them."""
-        paths = {name: self.path(name) for name in ("train_ratings", "test_pairs", "anime", "model_genres")}
-        return {name: files.fingerprint(self.spark, path) for name, path in paths.items() if path}
+    def fingerprint(self, *names: str) -> dict[str, str]:
+        """The state of some tables, by default those behind the features, to tell whether saved work still fits."""
+        paths = {name: self.path(name) for name in names or FEATURE_TABLES}
+        states = {name: files.fingerprint(self.spark, path) for name, path in paths.items() if path}
+        return states | {"read_as": f"{self.id_type}, {self.score_type}"}
 
     def work_folder(self, purpose: str, output_dir: str | None = None) -> str:
         """``output_dir`` if given, else the folder that this application's jobs on these inputs share."""
         if output_dir:
             return output_dir
         identity = hashlib.sha256(repr((self.folder, self.fingerprint())).encode()).hexdigest()[:12]
-        return f"{application_folder(self.spark)}/{purpose}-{identity}"
+        return default_output(self.spark, f"{purpose}-{identity}")
 
     def _read(self, name: str) -> DataFrame:
-        path, columns = self.path(name), declared_columns(name, self.id_type)
+        path, columns = self.path(name), declared_columns(name, self.id_type, self.score_type)
         if path is None:
             raise FileNotFoundError(f"{self.folder} holds neither {name}.parquet nor {name}.csv.")
         if path.endswith(".csv"):
             return read_csv(self.spark, path, columns, multi_line="string" in TABLES[name].values())
         rows = self.spark.read.parquet(path)
         require_columns(rows.columns, columns, path)
+        if "score" in columns and isinstance(rows.schema["score"].dataType, FractionalType):
+            columns["score"] = "double"
         return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in columns.items()))
+
+
+# What a job takes as its input: a folder's path, or ``Inputs`` that also say how to read it.
+Folder = str | Inputs

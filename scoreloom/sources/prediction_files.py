@@ -5,17 +5,21 @@ import math
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scoreloom.functions.numeric import clamp_score
 from scoreloom.operators.evaluation import PostProcess, oof_table, submission_table, unmatched_rows
+from scoreloom.operators.interactions import TEST, TRAIN
 from scoreloom.sources import files
-from scoreloom.sources.csv_files import DIALECT, write_csv
+from scoreloom.sources.csv_files import DIALECT, read_csv, write_csv
 
 logger = logging.getLogger(__name__)
 
 # CSV parts, and the markers that Spark puts beside them.
 OWN_FILE = re.compile(r"part-.*\.csv|[_.].*")
+OOF_NAME = re.compile(r"v(\d+)_oof_cv.+\.csv")
+OOF_COLUMNS = {"row_id": "bigint", "user_id": "string", "anime_id": "string", "score": "double", "pred": "double"}
 
 
 @dataclass(frozen=True)
@@ -36,6 +40,15 @@ class PredictionFiles:
     def path(self, kind: str) -> str:
         return f"{self.output_dir}/{kind}/{self.name(kind)}"
 
+    def exist(self, spark: SparkSession) -> bool:
+        return all(files.exists(spark, self.path(kind)) for kind in ("oof", "submission"))
+
+    def read_predictions(self, spark: SparkSession) -> DataFrame:
+        """``split``, ``row_id`` and ``pred`` of both files."""
+        train = read_csv(spark, self.path("oof"), {"row_id": "bigint", "pred": "double"})
+        test = read_csv(spark, self.path("submission"), {"row_id": "bigint", "score": "double"})
+        return train.select(F.lit(TRAIN).alias("split"), "*").union(test.select(F.lit(TEST), "*"))
+
     def write_oof(self, train_predictions: DataFrame) -> DataFrame:
         """Write train rows that carry ``raw_pred``, and return the file's rows."""
         return self._write(oof_table(train_predictions, self.post_process), "oof")
@@ -54,3 +67,13 @@ class PredictionFiles:
             raise FileExistsError(f"{path} is not replaced, as it holds more than earlier predictions: {foreign}")
         write_csv(table.orderBy("row_id"), path, mode="overwrite")
         return spark.read.options(**DIALECT).schema(table.schema).csv(path)
+
+
+def read_oof_files(spark: SparkSession, oof_dir: str) -> dict[int, DataFrame]:
+    """The newest out-of-fold file of every version in a folder, with ids as text."""
+    names = [name for name in files.list_names(spark, oof_dir) if OOF_NAME.fullmatch(name)]
+    names.sort(key=lambda name: files.last_modified(spark, f"{oof_dir}/{name}"))
+    newest = {int(OOF_NAME.fullmatch(name)[1]): name for name in names}
+    if len(newest) < len(names):
+        logger.warning("Leaving out files of earlier runs: %s", sorted(set(names) - set(newest.values())))
+    return {version: read_csv(spark, f"{oof_dir}/{name}", OOF_COLUMNS) for version, name in newest.items()}

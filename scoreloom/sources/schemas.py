@@ -23,9 +23,10 @@ TABLES = {
 }
 
 
-def declared_columns(table: str, id_type: str = "bigint") -> dict[str, str]:
-    """The columns of an input table, with user and title ids of type ``id_type``."""
-    return {name: id_type if name in ID_COLUMNS else kind for name, kind in TABLES[table].items()}
+def declared_columns(table: str, id_type: str = "bigint", score_type: str = "int") -> dict[str, str]:
+    """The columns of an input table, with user and title ids of type ``id_type`` and given scores of ``score_type``."""
+    columns = {name: id_type if name in ID_COLUMNS else kind for name, kind in TABLES[table].items()}
+    return columns | {"score": score_type} if columns.get("score") == "int" else columns
 
 
 def ddl(columns: dict[str, str]) -> str:

@@ -22,19 +22,27 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._highest_seen = 0
 
     def versions(self) -> list[int]:
         """The complete versions, oldest first."""
         return self._version_numbers(f"/{MANIFEST}")
 
     def exists(self) -> bool:
-        return bool(self.versions())
+        return self.find() is not None
+
+    def find(self, **details) -> int | None:
+        """The latest complete version that has these details, if there is one."""
+        for version in range(self._highest_number(), 0, -1):
+            if files.exists(self.spark, f"{self.folder(version)}/{MANIFEST}") and self._has(version, details):
+                return version
+        return None
 
     def latest(self) -> int:
-        versions = self.versions()
-        if not versions:
+        version = self.find()
+        if version is None:
             raise FileNotFoundError(f"Nothing complete is stored at {self.path}.")
-        return versions[-1]
+        return version
 
     def folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
@@ -44,16 +52,26 @@ class VersionedFolder:
 
     def was_made_with(self, **details) -> bool:
         """Whether there is a latest version and it has these details."""
-        return self.exists() and json.loads(json.dumps(details)).items() <= self.details().items()
+        return self.exists() and self._has(self.latest(), details)
 
     def add_version(self, write: Callable[[str], None] | None = None, **details) -> int:
         """Let ``write`` fill a new folder, and only then make that the latest version."""
-        version = max(self._version_numbers(""), default=0) + 1
+        version = self._highest_number() + 1
         if write:
             write(self.folder(version))
         files.write_json(self.spark, f"{self.folder(version)}/{MANIFEST}", details)
         return version
 
+    def _has(self, version: int, details: dict) -> bool:
+        return not details or json.loads(json.dumps(details)).items() <= self.details(version).items()
+
+    def _highest_number(self) -> int:
+        """Of complete and incomplete versions. The folder is listed once; after that only later numbers are probed."""
+        self._highest_seen = self._highest_seen or max(self._version_numbers(""), default=0)
+        while files.exists(self.spark, self.folder(self._highest_seen + 1)):
+            self._highest_seen += 1
+        return self._highest_seen
+
     def _version_numbers(self, suffix: str) -> list[int]:
         paths = files.matching_paths(self.spark, f"{self.path}/version=*{suffix}")
         return sorted(int(re.findall(r"version=(\d+)", path)[-1]) for path in paths)
@@ -93,9 +111,12 @@ class BatchTable:
     """A table that takes numbered batches exactly once, at a cost proportional to the batch.
 
     Batch numbers must rise; a batch at or below the last number is a repeat and is ignored. Without ``merge`` the
-    batches are appended. With it they are upserted: ``merge`` reduces rows to one per key, and must give the same
-    result however the rows are grouped into batches. It is applied on reading, and the merged table is written out
-    once more than ``max_pending`` batches have piled up.
+    batches are appended. With it they are upserted: ``merge`` reduces rows to one per key, is applied on reading, and
+    must give the same result however the rows are grouped into batches.
+
+    Once more than ``max_pending`` versions of one generation have piled up, they are rewritten as one of the next.
+    So both the versions that a reader needs and the times that a row is rewritten grow with the logarithm of the
+    number of batches.
     """
 
     def __init__(
@@ -114,28 +135,48 @@ class BatchTable:
     def exists(self) -> bool:
         return self._stored.exists()
 
+    def details(self) -> dict:
+        """What the last batch was added with, or nothing for a new table."""
+        return self._stored.details() if self.exists() else {}
+
     def last_batch(self) -> int | None:
-        return self._stored.details()["batch"] if self.exists() else None
+        return self.details().get("batch")
 
-    def add(self, rows: DataFrame, batch: int) -> None:
-        last = self._stored.details() if self.exists() else None
+    def add(self, rows: DataFrame, batch: int, **details) -> None:
+        last = self.details()
         if last and batch <= last["batch"]:
             return
-        self._stored.save(rows, self._partition_by, batch=batch, live_versions=last["live_versions"] + 1 if last else 1)
-        if self._merge and last and last["live_versions"] >= self._max_pending:
-            self.compact()
-
-    def append(self, rows: DataFrame) -> None:
+        self._save(rows, self._live_versions(), 0, batch=batch, **details)
+        while True:
+            live = self._live_versions()
+            generation = live[-1][1]
+            youngest = [version for version, age in live if age == generation]
+            if len(youngest) <= self._max_pending:
+                return
+            older = [(version, age) for version, age in live if age != generation]
+            self._save(self._merged(youngest), older, generation + 1, batch=batch, **details)
+
+    def append(self, rows: DataFrame, **details) -> None:
         """Add ``rows`` under the next batch number."""
-        self.add(rows, self.last_batch() + 1 if self.exists() else 0)
+        self.add(rows, self.details().get("batch", -1) + 1, **details)
 
-    def compact(self) -> None:
-        """Write the current rows as one version, so that readers need none of the older ones."""
-        self._stored.save(self.read(), self._partition_by, batch=self.last_batch(), live_versions=1, merged=True)
+    def start_over(self, rows: DataFrame, **details) -> None:
+        """Make ``rows`` the whole table. Earlier versions stay where they are, but are no longer read."""
+        self._save(rows, [], 0, batch=self.details().get("batch", -1) + 1, **details)
 
     def read(self) -> DataFrame:
-        latest = self._stored.latest()
+        return self._merged([version for version, _ in self._live_versions()])
+
+    def _live_versions(self) -> list[tuple[int, int]]:
+        """The versions that make up the table, with their generations."""
+        if (latest := self._stored.find()) is None:
+            return []
         details = self._stored.details(latest)
-        versions = [version for version in self._stored.versions() if version <= latest]
-        rows = self._stored.load(*versions[-details["live_versions"] :])
-        return self._merge(rows) if self._merge and not details.get("merged") else rows
+        return [*details["earlier"], (latest, details["generation"])]
+
+    def _save(self, rows: DataFrame, earlier: list[tuple[int, int]], generation: int, **details) -> None:
+        self._stored.save(rows, self._partition_by, earlier=earlier, generation=generation, **details)
+
+    def _merged(self, versions: list[int]) -> DataFrame:
+        rows = self._stored.load(*versions)
+        return self._merge(rows) if self._merge else rows

@@ -1,16 +1,21 @@
 """Working data in the cluster's shared checkpoint folder, where it outlives any executor."""
 
+import logging
 import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.sources import files
 
+logger = logging.getLogger(__name__)
+
 _FIRST_USE = threading.Lock()
+_SCOPE: ContextVar[list["Scratch"]] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,7 +37,14 @@ def application_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, job: str, output_dir: str | None = None) -> str:
     """``output_dir`` if the caller chose one, else a new folder named after the job."""
-    return output_dir or f"{application_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+    return output_dir or default_output(spark, f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def default_output(spark: SparkSession, name: str) -> str:
+    """Where a job that was given no ``output_dir`` writes."""
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        logger.warning("Without output_dir or spark.checkpoint.dir, %s is kept only until this session ends.", name)
+    return f"{application_folder(spark)}/{name}"
 
 
 class Scratch:
@@ -40,6 +52,7 @@ class Scratch:
 
     def __init__(self):
         self._folder = None
+        _SCOPE.get([]).append(self)
 
     def replace(self, frame: DataFrame) -> DataFrame:
         """Store ``frame`` and return it without lineage. What this object stored before can no longer be read."""
@@ -59,7 +72,7 @@ class Scratch:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and return it without lineage, readable until the application ends.
+    """Compute ``frame`` once and return it without lineage, readable until the ``scratch_scope`` or application ends.
 
     A written table, unlike an RDD checkpoint, lets later steps prune columns and shows the optimizer the true size.
     """
@@ -74,3 +87,16 @@ def materialized(frame: DataFrame) -> Iterator[DataFrame]:
         yield scratch.replace(frame)
     finally:
         scratch.release()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of a block, all working data stored within it. For steps that save what they produce."""
+    made = []
+    outer = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        for scratch in made:
+            scratch.release()

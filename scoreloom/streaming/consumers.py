@@ -19,7 +19,7 @@ from scoreloom.operators.upserts import PAIR, add_up
 from scoreloom.session import using_settings
 from scoreloom.sources.schemas import ddl, declared_columns
 from scoreloom.sources.stored import BatchTable
-from scoreloom.sources.workspace import materialize
+from scoreloom.sources.workspace import materialize, scratch_scope
 
 # Event ids are remembered for good, so the state lives on disk and only its changes are checkpointed.
 STATE_SETTINGS = {
@@ -29,6 +29,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+FEED_SCHEMA = ddl(declared_columns("rating_feed"))
+
 # A stream copies the session's settings as it starts, so streams start one at a time.
 _STARTING = threading.Lock()
 
@@ -52,12 +54,20 @@ class FeedConsumer(ABC):
     def result(self) -> DataFrame:
         """What the stored tables say now."""
 
-    def start(self, inbox: str, interval: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    def start(
+        self,
+        inbox: str,
+        interval: str | None = None,
+        state_partitions: int | None = None,
+        schema: str = FEED_SCHEMA,
+        max_batch_bytes: int = 4 << 30,
+    ) -> StreamingQuery:
         """Work off what is in ``inbox`` and stop, or keep going and look again every ``interval``.
 
-        ``state_partitions`` is fixed by the first start, and defaults to the session's shuffle partitions.
+        ``state_partitions`` is fixed by the first start, and defaults to the session's shuffle partitions. ``schema``
+        is that of the deliveries, and a backlog is taken in micro-batches of whole files up to ``max_batch_bytes``.
         """
-        events = self.spark.readStream.schema(ddl(declared_columns("rating_feed"))).parquet(inbox)
+        events = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes).parquet(inbox)
         writer = (
             events.dropDuplicates(["event_id"])
             .writeStream.foreachBatch(self._take)
@@ -68,6 +78,7 @@ class FeedConsumer(ABC):
         with _STARTING, using_settings(self.spark, STATE_SETTINGS | partitions):
             return writer.start()
 
+    @scratch_scope()
     def _take(self, events: DataFrame, batch: int) -> None:
         events.persist()
         try:

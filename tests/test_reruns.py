@@ -1,16 +1,18 @@
 """Jobs that keep tables must take repeated input, reruns and restarts without losing or doubling anything."""
 
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from scoreloom.plans import encoding, loading, maintenance
 from scoreloom.plans.features_sql import USER_TAG_COUNTS
-from scoreloom.plans.maintenance_sql import CURRENT_CATALOGUE
+from scoreloom.plans.maintenance_sql import CHANGED_TAG_COUNTS, CURRENT_CATALOGUE
 from scoreloom.sources.schemas import ddl, declared_columns
 from scoreloom.sources.stored import BatchTable, StoredTable
 from scoreloom.streaming.consumers import Landing, LatestRatings
+from tests import sample_tables
 from tests.helpers import assert_same_rows, run_sql
 from tests.sample_tables import MARCH
 
@@ -39,11 +41,19 @@ def test_bad_lines_are_quarantined_with_their_text(spark, odd_dir, tmp_path):
     assert "1,2,7" not in statuses
 
 
-def test_refreshed_counts_equal_a_full_recount(spark, odd_dir, tmp_path):
-    maintenance.refresh_user_genre_counts(spark, odd_dir, str(tmp_path))
+def test_refreshed_counts_equal_a_full_recount_without_counting_again(spark, tmp_path):
+    tables, folder = sample_tables.odd_tables(), str(tmp_path / "out")
     on_updated = USER_TAG_COUNTS.replace("JOIN anime", "JOIN updated")
     recount = f"WITH updated AS ({CURRENT_CATALOGUE}) SELECT * FROM ({on_updated})"
-    assert_same_rows(StoredTable(spark, f"{tmp_path}/user_genre_counts").load(), run_sql(odd_dir, recount))
+    deliveries = [tables | {"anime_updates": tables["anime_updates"][:6]}, {"anime_updates": tables["anime_updates"]}, {}]
+    with patch.object(maintenance, "user_tag_counts", wraps=maintenance.user_tag_counts) as count_all:
+        for delivery in deliveries:
+            data_dir = sample_tables.write_tables(tmp_path, **delivery)
+            changed = maintenance.refresh_user_genre_counts(spark, data_dir, folder)
+            assert_same_rows(changed, run_sql(data_dir, CHANGED_TAG_COUNTS))
+            assert_same_rows(maintenance.stored_genre_counts(spark, folder).read(), run_sql(data_dir, recount))
+    assert count_all.call_count == 1
+    assert StoredTable(spark, f"{folder}/user_genre_counts").versions() == [1, 2, 3]
 
 
 def deliver(spark, inbox: str, *events: tuple[int, int | None, int]) -> None:
@@ -61,6 +71,14 @@ def test_late_and_repeated_events_across_restarts(spark, tmp_path):
     assert [(row.event_id, row.score, row.n_events) for row in consumer.result().collect()] == [(2, 2, 3)]
 
 
+def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, tmp_path):
+    inbox, consumer = str(tmp_path / "inbox"), LatestRatings(spark, str(tmp_path))
+    for event_id in (1, 2, 3):
+        deliver(spark, inbox, (event_id, 7, event_id))
+    consumer.start(inbox, state_partitions=1, max_batch_bytes=1).awaitTermination()
+    assert consumer.table.last_batch() == 2 and consumer.result().first().n_events == 3
+
+
 def test_a_crash_between_two_tables_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
     def crash(rows, batch):
         raise OSError("the application is lost")
