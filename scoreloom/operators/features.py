@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.functions.numeric import ratio
@@ -17,6 +17,7 @@ from scoreloom.operators.design import Design, Layout, list_layout, scalar_layou
 from scoreloom.operators.joins import lookup
 from scoreloom.operators.partitioning import is_broadcastable
 from scoreloom.session import run_concurrently
+from scoreloom.sources import files
 from scoreloom.sources.schemas import CATALOGUE_COUNTS
 from scoreloom.sources.workspace import materialize
 
@@ -69,6 +70,8 @@ class PlainFeatures:
     users: DataFrame
     layout: Layout
 
+    TABLES = ("titles", "user_franchises", "users")
+
     @classmethod
     def build(
         cls, interactions: DataFrame, catalogue: DataFrame, genres: Sequence[str] | None = None
@@ -87,6 +90,14 @@ class PlainFeatures:
         (titles, user_franchises), users = run_concurrently(catalogue.sparkSession, by_title, by_user)
         return cls(titles, user_franchises, users, plain_layout(genres or []))
 
+    def save(self, folder: str) -> None:
+        for name in self.TABLES:
+            files.write_parquet(getattr(self, name), f"{folder}/{name}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, genres: Sequence[str]) -> "PlainFeatures":
+        return cls(*(spark.read.parquet(f"{folder}/{name}") for name in cls.TABLES), plain_layout(genres))
+
     def attach(self, pairs: DataFrame, salt_by: str = "row_id") -> DataFrame:
         """Add ``franchise`` and all feature columns. Joins that shuffle come first, while the rows are narrow."""
         rows = self.with_pair_count(pairs, salt_by)

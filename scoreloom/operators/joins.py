@@ -1,18 +1,21 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.operators import partitioning
+from scoreloom.sources.workspace import materialize
 
-MAX_HOT_KEYS = 2_000
-SALTS_PER_TASK = 8
+SALTS_PER_TASK = 4
 PROBED_BYTES = 2 << 20
 MIN_PROBED_SHARE = 0.01
 
+TASK = "_task"
+
 
 def lookup(
     facts: DataFrame,
@@ -26,8 +29,9 @@ def lookup(
 ) -> DataFrame:
     """Join ``facts`` to a ``table`` that has one row, or a few, per key. The result is that of a plain join.
 
-    How it runs follows from the sizes, and nothing is broadcast by force:
+    How it runs follows from the sizes:
 
+    - Facts that are :func:`pinned` stay in their tasks, and each task is sent the table rows that it needs.
     - A table within the session's broadcast limit is left to Spark.
     - Facts within that limit, such as a micro-batch, first pick their rows from the table, so that it isn't shuffled.
     - Otherwise the facts of hot keys are dealt out over several tasks by a hash of ``salt_by``, and those keys' table
@@ -37,39 +41,83 @@ def lookup(
     ``keys_from`` is a cheaper frame that has all the facts' values of some or all key columns, about as often.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    keys_from = facts if keys_from is None else keys_from
+
+    def having(*columns: str) -> DataFrame:
+        return keys_from if set(columns) <= set(keys_from.columns) else facts
+
+    if TASK in facts.columns:
+        if partitioning.is_broadcastable(table):
+            return _join(facts, F.broadcast(table), keys, how, null_safe)
+        needed = _join(having(TASK, *keys).select(TASK, *keys).distinct(), table, keys, "inner", null_safe)
+        delivered = needed.repartitionById(facts.schema[TASK].metadata["n_tasks"], TASK)
+        return _join(facts, delivered.hint("shuffle_hash"), keys, how, null_safe, TASK)
+
     if not partitioning.is_broadcastable(table):
-        keys_from = facts if keys_from is None else keys_from
-        types = dict(keys_from.dtypes)
-        key_hash = F.xxhash64(*(F.col(key).cast(types[key]) for key in keys if key in types))
         if partitioning.is_broadcastable(keys_from):
+            key_hash = _key_hash(keys_from, keys)
             table = table.join(keys_from.select(key_hash.alias("_wanted")), key_hash == F.col("_wanted"), "left_semi")
         elif not partitioning.fits_one_task(facts):
-            salts = _salts_per_key(keys_from, key_hash)
-            if salts is not None:
-                facts = facts.withColumn("_salt", F.pmod(F.hash(salt_by), salts))
-                table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-                keys.append("_salt")
             if partitioning.fits_hash_tables(table):
                 table = table.hint("shuffle_hash")
+            if (salts := salts_per_key(having(*keys), keys)) is not None:
+                facts = facts.withColumn("_salt", F.pmod(F.hash(salt_by), salts))
+                table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+                return _join(facts, table, keys, how, null_safe, "_salt").drop("_salt")
+    return _join(facts, table, keys, how, null_safe)
 
-    if not null_safe:
-        return facts.join(table, keys, how).drop("_salt")
-    twins = {key: f"_table_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return facts.join(table.withColumnsRenamed(twins), matches, how).drop("_salt", *twins.values())
 
+def pinned(rows: DataFrame, n_tasks: int) -> DataFrame:
+    """Deal narrow rows evenly over tasks, noted in the column ``TASK``, where :func:`lookup` then widens them in place.
+
+    The layout depends on ``row_id`` alone. Neighbouring rows stay together, as they tend to share a user.
+    """
+    # Spark doesn't take two sides of a single partition each as partitioned alike.
+    n_tasks = max(n_tasks, 2)
+    task = F.pmod(F.hash(F.shiftright("row_id", 5)), F.lit(n_tasks)).alias(TASK, metadata={"n_tasks": n_tasks})
+    return rows.select("*", task).repartitionById(n_tasks, TASK)
+
+
+def in_blocks(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], block_rows: int, salt_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``block``, for a bounded cogroup: each key's rows are divided, and its table rows copied."""
+    sizes = materialize(rows.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("block")))
+    dealt = lookup(rows, sizes, keys, salt_by=salt_by).withColumn("block", F.pmod(F.xxhash64(salt_by), "block"))
+    return dealt, table.join(sizes, list(keys)).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("block") - 1)))
 
-def _salts_per_key(frame: DataFrame, key_hash: Column) -> Column | None:
-    """Into how many parts to split each key: enough for the hottest if it is hot, else 1. None if no key is hot.
 
-    A key is hot if it fills half a task. Shares are estimated from a sample, which affects only the balance.
+def salts_per_key(frame: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many parts to split each key, by its own share of ``frame``. None if no key is hot.
+
+    A key is hot if it fills half a task, so their number and the sum of their parts are both linear in the number of
+    tasks. Shares are estimated from a sample, which affects only the balance.
     """
-    tasks = partitioning.shuffle_partitions(frame.sparkSession)
+    tasks, key_hash = partitioning.shuffle_partitions(frame.sparkSession), _key_hash(frame, keys)
     fraction = min(1.0, max(MIN_PROBED_SHARE, PROBED_BYTES / max(1, partitioning.input_bytes(frame))))
     probed = frame.select(key_hash.alias("key")).sample(fraction, seed=0)
-    counts = dict(probed.rollup("key").count().orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS + 1))
-    total = counts.pop(None, 0)
-    hot = [key for key, count in counts.items() if count >= total / tasks / 2]
-    if not hot:
+    counts = dict(probed.rollup("key").count().orderBy(F.desc("count"), "key").take(2 * tasks + 1))
+    total, by_parts = counts.pop(None, 0), defaultdict(list)
+    for key, count in counts.items():
+        if count >= total / tasks / 2:
+            by_parts[2 ** math.ceil(math.log2(SALTS_PER_TASK * tasks * count / total))].append(key)
+    if not by_parts:
         return None
-    return F.when(key_hash.isin(hot), math.ceil(SALTS_PER_TASK * tasks * max(counts.values()) / total)).otherwise(1)
+    return F.coalesce(*(F.when(key_hash.isin(hot), parts) for parts, hot in by_parts.items()), F.lit(1))
+
+
+def _key_hash(frame: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of those ``keys`` that ``frame`` has, in its types, so that it is the same on the other side of a join."""
+    types = dict(frame.dtypes)
+    return F.xxhash64(*(F.col(key).cast(types[key]) for key in keys if key in types))
+
+
+def _join(
+    facts: DataFrame, table: DataFrame, keys: list[str], how: str, null_safe: bool, *never_null: str
+) -> DataFrame:
+    if not null_safe:
+        return facts.join(table, [*keys, *never_null], how)
+    twins = {key: f"_table_{key}" for key in (*keys, *never_null)}
+    matches = [F.col(key).eqNullSafe(F.col(twins[key])) for key in keys]
+    matches += [F.col(key) == F.col(twins[key]) for key in never_null]
+    return facts.join(table.withColumnsRenamed(twins), matches, how).drop(*twins.values())

@@ -9,6 +9,11 @@ HASH_TABLE_BYTES = 8 << 20
 MIN_SCAN_SPLIT_BYTES = 4 << 20
 MIN_BYTES_PER_CORE = 128 << 10
 
+# Of numbers that a task holds in memory. Tasks grow beyond the smaller size only once there are FEW_TASKS.
+MIN_VALUES_PER_TASK = 2_000_000
+MAX_VALUES_PER_TASK = 16_000_000
+FEW_TASKS = 8
+
 
 def input_bytes(frame: DataFrame) -> int:
     """The stored size of everything that ``frame`` reads. Runs no job; a source of unknown size counts as huge."""
@@ -34,6 +39,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().numShufflePartitions()
 
 
+def n_tasks_for(n_values: int) -> int:
+    """Into how many parts to divide the numbers of a fit. The cluster has no say, so that it cannot change a model."""
+    return max(min(FEW_TASKS, n_values // MIN_VALUES_PER_TASK), n_values // MAX_VALUES_PER_TASK + 1)
+
+
 def spread(frame: DataFrame, by: str = "shiftright(row_id, 8)") -> DataFrame:
     """Give every core a share of a compact input that is about to be widened or exploded.
 
