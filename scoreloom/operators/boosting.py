@@ -1,27 +1,39 @@
-"""Squared-error boosted trees: MLlib's ``GBTRegressor`` with missing values, patience and a learning curve."""
+"""Squared-error boosting of MLlib's regression trees, with patience and learning curves.
+
+``GBTRegressor`` takes its first tree at full weight and can neither stop by patience nor limit leaves. So each round
+here fits one tree to the running residual, and every tree is shrunk by the learning rate.
+"""
 
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from contextlib import closing
+from dataclasses import asdict, dataclass, field
 
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.operators.categories import Categories, frequent_categories, with_category_codes
+from scoreloom.operators.joins import lookup
+from scoreloom.operators.trees import regularized, weighted_sum, with_prediction
+from scoreloom.session import run_concurrently
 from scoreloom.sources.stored import VersionedFolder
-from scoreloom.sources.workspace import shared_folder
+from scoreloom.sources.workspace import Scratch
 
 logger = logging.getLogger(__name__)
 
+# Trees see residuals rounded to this grid, so that the order of earlier additions cannot tip a tie between splits.
+RESIDUAL_GRID = 2.0**-24
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
     """Training stops after ``max_rounds`` trees, or once ``patience`` trees in a row haven't lowered validation error.
 
-    MLlib grows trees level by level, so ``max_leaves`` acts as a second limit on depth, and it draws
-    ``feature_fraction`` anew for every node. It is asked for ``rounds_per_fit`` trees at a time and takes the first
-    of several at full weight; a fit of a single tree is shrunk by ``learning_rate`` like any other tree.
+    A tree has the ``max_leaves`` most useful leaves within ``max_depth``. ``l1`` and ``l2`` shrink its values, but
+    play no part in choosing its splits, and ``feature_fraction`` is drawn anew for every node.
+    ``rounds_per_checkpoint`` sets how often the residuals are stored, and has no effect on the model.
     """
 
     seed: int = 1013
@@ -30,36 +42,42 @@ class BoostingSettings:
     max_leaves: int = 64
     min_leaf_rows: int = 100
     max_bins: int = 500
+    l1: float = 0.1
+    l2: float = 0.1
     feature_fraction: float = 1.0
     max_rounds: int = 10_000
     patience: int = 500
-    rounds_per_fit: int = 500
+    rounds_per_checkpoint: int = 20
 
     def __post_init__(self):
         if not (0 < self.learning_rate <= 1 and 0 < self.feature_fraction <= 1):
             raise ValueError("learning_rate and feature_fraction must lie above 0 and at most at 1.")
-        if min(self.max_rounds, self.patience, self.rounds_per_fit, self.max_leaves) < 1:
-            raise ValueError("max_rounds, patience, rounds_per_fit and max_leaves must be positive.")
-
-    def regressor(self, n_trees: int, trees_so_far: int) -> GBTRegressor:
-        return GBTRegressor(
+        if min(self.max_rounds, self.patience, self.rounds_per_checkpoint, self.max_leaves) < 1:
+            raise ValueError("max_rounds, patience, rounds_per_checkpoint and max_leaves must be positive.")
+        if min(self.l1, self.l2) < 0:
+            raise ValueError("l1 and l2 must not be negative.")
+
+    def tree_learner(self, round_no: int) -> RandomForestRegressor:
+        """A forest of one tree takes every row once, and unlike ``DecisionTreeRegressor`` can draw features."""
+        return RandomForestRegressor(
             featuresCol="vector",
             labelCol="residual",
-            maxIter=n_trees,
-            # MLlib fits the gradient of the squared error, which is twice the residual.
-            stepSize=self.learning_rate / 2,
-            maxDepth=min(self.max_depth, self.max_leaves.bit_length() - 1),
+            numTrees=1,
+            bootstrap=False,
+            maxDepth=min(self.max_depth, self.max_leaves - 1),
             minInstancesPerNode=self.min_leaf_rows,
             maxBins=self.max_bins,
             featureSubsetStrategy="all" if self.feature_fraction == 1 else str(self.feature_fraction),
-            seed=self.seed + trees_so_far,
-            checkpointInterval=25,
+            seed=self.seed + round_no,
         )
 
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """The training mean ``base`` plus the ``trees`` up to the best round, and the errors after every round run."""
+    """The training mean ``base`` plus the ``trees`` up to the best round, and the errors after every round run.
+
+    The trees take the continuous ``feature_names`` in that order, and then a code for each column of ``categories``.
+    """
 
     base: float
     trees: GBTRegressionModel
@@ -68,10 +86,22 @@ class BoostedModel:
     best_round: int
     valid_curve: list[float]
     train_curve: list[float]
+    categories: Categories = field(default_factory=dict)
+
+    @property
+    def stopped_by_patience(self) -> bool:
+        """False if the limit on rounds ended training, so that more trees might still have helped."""
+        return len(self.valid_curve) - self.best_round >= self.settings.patience
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """The rows with the ``vector`` that the trees take."""
+        return with_category_codes(rows, self.categories, len(self.feature_names))
 
     def predict(self, rows: DataFrame, name: str = "raw_pred") -> DataFrame:
-        """Add the unclamped prediction to rows that have their features as a ``vector``."""
-        return _predict(rows, self.base, self.trees, name)
+        """Add the unclamped prediction to rows that have their continuous features as a ``vector``."""
+        predicted = with_prediction(self.encode(rows.withColumn("continuous", F.col("vector"))), self.trees)
+        results = {name: F.col("prediction") + self.base, "vector": F.col("continuous")}
+        return predicted.withColumns(results).drop("prediction", "continuous")
 
     def save(self, store: VersionedFolder, **details) -> None:
         fields = {name: value for name, value in vars(self).items() if name not in ("trees", "settings")}
@@ -102,64 +132,71 @@ def fit_boosted(
     valid: DataFrame,
     feature_names: Sequence[str],
     settings: BoostingSettings,
-    trace_training: bool = False,
+    categorical: Sequence[str] = (),
 ) -> BoostedModel:
-    """Fit ``score`` from ``vector``. Rows without a score are ignored, and both tables are read several times.
+    """Fit ``score`` from ``vector`` and the ``categorical`` columns, on rows as ``training_rows`` provides them.
 
-    ``valid`` decides only the round to stop at; if it is empty, all rounds are kept. ``trace_training`` also records
-    the training error of every round, which costs a further pass per fit.
+    Rows without a score are ignored. ``valid`` decides only the round to stop at; if it is empty, all rounds are kept.
     """
-    spark = train.sparkSession
-    shared_folder(spark)
-    train, valid = (rows.select("score", "vector").where(F.col("score").isNotNull()) for rows in (train, valid))
-    base = train.agg(F.avg("score")).first()[0]
+    spark, rate = train.sparkSession, settings.learning_rate
+    train, valid = (rows.where(F.col("score").isNotNull()) for rows in (train, valid))
+    base, n_train = train.agg(F.avg("score"), F.count("*")).first()
     if base is None:
         raise ValueError("There is no scored row to train on.")
-
-    trees, weights, train_curve, valid_curve = [], [], [], []
-    best_round, last_round = 0, None
-    while last_round is None and len(trees) < settings.max_rounds:
-        so_far = _ensemble(spark, trees, weights) if trees else None
-        train_left, valid_left = (
-            _predict(rows, base, so_far, "fitted").withColumn("residual", F.col("score") - F.col("fitted"))
-            for rows in (train, valid)
-        )
-        n_trees = min(settings.rounds_per_fit, settings.max_rounds - len(trees))
-        added = settings.regressor(n_trees, len(trees)).fit(train_left)
-        if n_trees == 1:
-            added = _ensemble(spark, list(added._java_obj.trees()), [settings.learning_rate])
-        trees += added._java_obj.trees()
-        weights += added.treeWeights
-        valid_curve += _errors_by_round(added, valid_left)
-        if trace_training:
-            train_curve += _errors_by_round(added, train_left)
-        best_round, last_round = early_stop(valid_curve, settings.patience)
-        logger.info("%d trees: validation RMSE %.4f, best after %d", len(trees), valid_curve[-1], best_round)
-
-    best = _ensemble(spark, trees[:best_round], weights[:best_round])
-    curves = valid_curve[:last_round], train_curve[:last_round]
-    return BoostedModel(base, best, list(feature_names), settings, best_round, *curves)
-
-
-def _errors_by_round(trees: GBTRegressionModel, rows: DataFrame) -> list[float]:
-    if rows.isEmpty():
-        return [math.nan] * trees.getNumTrees
-    return [math.sqrt(error) for error in trees.evaluateEachIteration(rows, "squared")]
-
-
-def _predict(rows: DataFrame, base: float, trees: GBTRegressionModel | None, name: str) -> DataFrame:
-    if trees is None:
-        return rows.withColumn(name, F.lit(base))
-    return trees.transform(rows).withColumn(name, F.col("prediction") + base).drop("prediction")
-
-
-def _ensemble(spark: SparkSession, trees: list, weights: list[float]) -> GBTRegressionModel:
-    """A model of the given trees and weights, through a public constructor that only the JVM class offers."""
-    gateway, regression = spark.sparkContext._gateway, spark._jvm.org.apache.spark.ml.regression
-    java_trees = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
-    java_weights = gateway.new_array(gateway.jvm.double, len(trees))
-    for i, (tree, weight) in enumerate(zip(trees, weights)):
-        java_trees[i], java_weights[i] = tree, float(weight)
-    model = regression.GBTRegressionModel("boosted_trees", java_trees, java_weights)
-    model.set(model.labelCol(), "residual").setFeaturesCol("vector")
-    return GBTRegressionModel._from_java(model)
+    categories = frequent_categories(train, categorical, min(settings.max_bins, n_train))
+    encoded = [with_category_codes(rows, categories, len(feature_names)) for rows in (train, valid)]
+    train, valid = (_Residuals(rows, base) for rows in encoded)
+
+    trees, recent, train_curve, valid_curve = [], [], [], []
+    best_round, last_round = 1, None
+    with closing(train), closing(valid):
+        while last_round is None and len(trees) < settings.max_rounds:
+            if len(recent) == settings.rounds_per_checkpoint:
+                run_concurrently(spark, train.store, valid.store)
+                recent = []
+            (grown,) = settings.tree_learner(len(trees)).fit(train.on_grid()).trees
+            recent.append(regularized(spark, grown, settings.max_leaves, settings.l1, settings.l2))
+            trees.append(recent[-1])
+            train.recent = valid.recent = weighted_sum(spark, recent, rate)
+
+            # Errors are measured for several rounds at once: before a checkpoint, and when training could end.
+            could_end = len(trees) in (settings.max_rounds, best_round + settings.patience)
+            if could_end or len(recent) == settings.rounds_per_checkpoint:
+                stored = len(trees) - len(recent)
+                train_curve[stored:], valid_curve[stored:] = run_concurrently(spark, train.errors, valid.errors)
+                best_round, last_round = early_stop(valid_curve, settings.patience)
+                logger.info("%d trees: validation RMSE %.4f, best after %d", len(trees), valid_curve[-1], best_round)
+
+    best = weighted_sum(spark, trees[:best_round], rate)
+    return BoostedModel(base, best, list(feature_names), settings, best_round, valid_curve, train_curve, categories)
+
+
+class _Residuals:
+    """Rows with what the trees so far leave unexplained: a stored number per row, less the few ``recent`` trees."""
+
+    def __init__(self, rows: DataFrame, base: float):
+        self._rows, self._scratch = rows, Scratch()
+        self._stored = rows.withColumn("residual", F.col("score") - base)
+        self.recent: GBTRegressionModel | None = None
+
+    def on_grid(self) -> DataFrame:
+        rounded = F.rint(F.col("residual") / RESIDUAL_GRID) * RESIDUAL_GRID
+        return self._current().select("vector", rounded.alias("residual"))
+
+    def errors(self) -> list[float]:
+        """The root mean squared error after each of the recent trees."""
+        if self._rows.isEmpty():
+            return [math.nan] * self.recent.getNumTrees
+        return [round(math.sqrt(error), 12) for error in self.recent.evaluateEachIteration(self._stored, "squared")]
+
+    def store(self) -> None:
+        residuals = self._scratch.replace(self._current().select("row_id", "residual"))
+        self._stored, self.recent = lookup(self._rows, residuals, "row_id"), None
+
+    def close(self) -> None:
+        self._scratch.release()
+
+    def _current(self) -> DataFrame:
+        if self.recent is None:
+            return self._stored
+        return with_prediction(self._stored, self.recent).withColumn("residual", F.expr("residual - prediction"))

@@ -14,14 +14,16 @@ from scoreloom.operators.boosting import BoostedModel, BoostingSettings, fit_boo
 from scoreloom.operators.design import Design
 from scoreloom.operators.estimators import EstimatorModel, estimator_settings
 from scoreloom.operators.folds import FoldScheme
+from scoreloom.operators.joins import pinned
+from scoreloom.operators.partitioning import n_tasks_for
 from scoreloom.session import MAX_CONCURRENT_JOBS, map_concurrently
 from scoreloom.sources.stored import VersionedFolder
 
 Learner = BoostingSettings | Predictor
 Model = BoostedModel | EstimatorModel
 
-MIN_VALUES_PER_TASK = 2_000_000
-MAX_VALUES_PER_TASK = 16_000_000
+# However few its features, a cached row takes about as much room as this many numbers.
+MIN_ROW_VALUES = 16
 
 
 def model_store(spark: SparkSession, folder: str, fold: int) -> VersionedFolder:
@@ -37,16 +39,12 @@ def learner_settings(learner: Learner) -> dict:
 def training_rows(design: Design) -> Iterator[DataFrame]:
     """The scored rows as vectors, cached for the length of the block and shared by all fits within it.
 
-    MLlib samples rows to place its bins, so they get an order that doesn't depend on how they were stored. A lost
-    cache block is recomputed from the design.
+    MLlib samples each partition to place its bins, so the rows' layout and order follow from the data alone, and not
+    from the cluster or from how they were stored. A lost cache block is recomputed from the design.
     """
     scored = design.rows.where(F.col("score").isNotNull())
-    n_values = scored.count() * len(design.names)
-    busy = min(scored.sparkSession.sparkContext.defaultParallelism, n_values // MIN_VALUES_PER_TASK)
-    tasks = max(busy, n_values // MAX_VALUES_PER_TASK + 1)
-    # Spark skips the second shuffle if the joins that widen the rows have kept them in place.
-    vectors = design.with_rows(scored.repartition(tasks, "row_id")).vectors()
-    cached = vectors.repartition(tasks, "row_id").sortWithinPartitions("row_id").persist()
+    tasks = n_tasks_for(scored.count() * max(len(design.names), MIN_ROW_VALUES))
+    cached = design.with_rows(pinned(scored, tasks)).vectors().sortWithinPartitions("row_id").persist()
     try:
         cached.count()
         yield cached
@@ -77,7 +75,7 @@ class FoldModels:
         spark, folds = design.rows.sparkSession, sorted(scheme.folds if folds is None else folds)
 
         def fit_and_save(fold: int) -> Model:
-            model = _fit(*scheme.split(rows, fold), design.names, learner)
+            model = _fit(*scheme.split(rows, fold), design, learner)
             model.save(model_store(spark, folder, fold), **details)
             return model
 
@@ -91,7 +89,7 @@ class FoldModels:
 
         def fit_trial(trial: tuple[Learner, int]) -> Model:
             learner, fold = trial
-            return _fit(*scheme.split(rows, fold), design.names, learner)
+            return _fit(*scheme.split(rows, fold), design, learner)
 
         with training_rows(design) as rows:
             models = dict(zip(trials, map_concurrently(rows.sparkSession, fit_trial, trials, _fits_at_once(rows))))
@@ -137,7 +135,9 @@ def _fits_at_once(rows: DataFrame) -> int:
     return MAX_CONCURRENT_JOBS if rows.rdd.getNumPartitions() <= cores else 1
 
 
-def _fit(train: DataFrame, valid: DataFrame, feature_names: Sequence[str], learner: Learner) -> Model:
+def _fit(train: DataFrame, valid: DataFrame, design: Design, learner: Learner) -> Model:
     if isinstance(learner, BoostingSettings):
-        return fit_boosted(train, valid, feature_names, learner)
-    return EstimatorModel.fit(train, feature_names, learner)
+        return fit_boosted(train, valid, design.names, learner, design.categorical)
+    if design.categorical:
+        raise ValueError("Only the boosted trees take categorical features.")
+    return EstimatorModel.fit(train, design.names, learner)

@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.operators.joins import lookup
 from scoreloom.sources.schemas import require_columns
 
 # MLlib takes only finite features. Trees use nothing but their order, so these stand for infinite and missing ones.
@@ -41,11 +42,13 @@ class Design:
     """Narrow ``rows``, a function that can ``attach`` the feature columns to them, and the features' ``layout``.
 
     A row's features are many times its own size, so rows are filtered, counted and arranged first and widened last.
+    The layout holds the continuous features; ``categorical`` names further columns that models take as categories.
     """
 
     rows: DataFrame
     layout: Layout
     attach: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    categorical: tuple[str, ...] = ()
 
     @property
     def names(self) -> list[str]:
@@ -65,12 +68,25 @@ class Design:
         def attach(rows: DataFrame) -> DataFrame:
             return self.attach(rows).withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
-        return Design(self.rows, {**self.layout, **scalar_layout(expressions)}, attach)
+        return replace(self, layout={**self.layout, **scalar_layout(expressions)}, attach=attach)
+
+    def with_categorical(self, names: Sequence[str], catalogue: DataFrame) -> "Design":
+        """Take ``names``, which are scalar features or columns of the catalogue, as unordered categories."""
+
+        def attach(rows: DataFrame) -> DataFrame:
+            wide = self.attach(rows)
+            lacking = [name for name in names if name not in wide.columns]
+            require_columns(catalogue.columns, lacking, "The catalogue")
+            return lookup(wide, catalogue.select("anime_id", *lacking), "anime_id", keys_from=rows) if lacking else wide
+
+        continuous = {name: source for name, source in self.layout.items() if name not in names}
+        return Design(self.rows, continuous, attach, tuple(names))
 
     def assemble(self, finite: bool = False) -> DataFrame:
         """The rows with the list ``features``, which may hold nulls and infinities unless ``finite`` replaces them."""
         wide = self.attach(self.rows)
-        return wide.select(*self.rows.columns, feature_list(wide, self.layout, finite).alias("features"))
+        kept = dict.fromkeys([*self.rows.columns, *self.categorical])
+        return wide.select(*kept, feature_list(wide, self.layout, finite).alias("features"))
 
     def vectors(self) -> DataFrame:
         """The rows with their features as the ``vector`` that MLlib takes."""
@@ -100,7 +116,7 @@ def feature_list(rows: DataFrame, layout: Layout, finite: bool = False) -> Colum
         else:
             values = (f"double(`{source.column}`)" for source in sources)
             pieces.append(f"array({', '.join(map(_finite, values) if finite else values)})")
-    return F.expr(f"concat({', '.join(pieces)})")
+    return F.expr(f"concat({', '.join(pieces)})") if pieces else F.array().cast("array<double>")
 
 
 def _finite(value: str) -> str:

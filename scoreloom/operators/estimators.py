@@ -29,6 +29,10 @@ class EstimatorModel:
         pipeline = Pipeline(stages=[stage]).fit(train.dropna(subset="score"))
         return cls(pipeline, list(feature_names), estimator_settings(estimator))
 
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """The rows with the ``vector`` that the regressor takes, which is the one they have."""
+        return rows
+
     def predict(self, rows: DataFrame, name: str = "raw_pred") -> DataFrame:
         return self.pipeline.transform(rows).withColumnRenamed("prediction", name)
 

@@ -56,9 +56,13 @@ class FoldScheme:
         return self.with_last_fold(lookup(rows, users.select("user_id", "user_fold"), "user_id"))
 
     def assign_by_id(self, train: DataFrame) -> DataFrame:
-        """Add folds that are remainders of the ids. They are less even, but no row moves when rows are added."""
+        """Add folds that are remainders of the ids, or of a text id's hash.
+
+        They are less even, but no row moves when rows are added.
+        """
+        user_number = F.xxhash64("user_id") if dict(train.dtypes)["user_id"] == "string" else F.col("user_id")
         row_fold = F.pmod("row_id", F.lit(self.n_folds)).cast("int")
-        user_fold = F.pmod("user_id", F.lit(self.n_user_folds)).cast("int")
+        user_fold = F.pmod(user_number, F.lit(self.n_user_folds)).cast("int")
         return self.with_last_fold(train.withColumns({"row_fold": row_fold, "user_fold": user_fold}))
 
     def with_last_fold(self, rows: DataFrame) -> DataFrame:

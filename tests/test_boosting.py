@@ -3,19 +3,22 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
+from scoreloom.operators import partitioning
 from scoreloom.operators.boosting import BoostedModel, BoostingSettings, early_stop, fit_boosted
-from scoreloom.operators.cross_validation import FoldModels
+from scoreloom.operators.cross_validation import FoldModels, training_rows
 from scoreloom.operators.design import Design, list_layout, scalar_layout
 from scoreloom.operators.evaluation import stop_curves_early
+from scoreloom.session import using_settings
 from scoreloom.sources.stored import VersionedFolder
 from tests.helpers import root_mean_square, to_pandas
 
-SMALL = BoostingSettings(learning_rate=0.5, max_depth=3, min_leaf_rows=1, max_bins=32, max_rounds=2)
+SMALL = BoostingSettings(learning_rate=0.5, max_depth=3, min_leaf_rows=1, max_bins=32, l1=0, l2=0, max_rounds=2)
 
 
 def vectors(rows):
-    return Design(rows.coalesce(1), scalar_layout(["x"])).vectors()
+    return Design(rows.coalesce(1).selectExpr("*", "id AS row_id"), scalar_layout(["x"])).vectors()
 
 
 @pytest.mark.parametrize("patience, best, last", [(2, 2, 4), (3, 5, None), (1, 2, 3)])
@@ -42,28 +45,70 @@ def test_missing_and_infinite_values_are_told_apart(spark, tmp_path):
     values = "array(NULL, double('-inf'), 0D, double('inf'), double('nan'))"
     rows = vectors(spark.range(100).selectExpr("id", f"{values}[id % 5] AS x", "array(9, 2, 7, 4, 9)[id % 5] AS score"))
     store = VersionedFolder(spark, str(tmp_path))
-    fit_boosted(rows, rows, ["x"], SMALL).save(store)
+    settings = replace(SMALL, learning_rate=1.0)
+    fit_boosted(rows, rows, ["x"], settings).save(store)
     model = BoostedModel.load(store)
     predictions = to_pandas(model.predict(rows).drop("vector"))
     assert predictions.raw_pred.to_numpy() == pytest.approx(predictions.score)
-    assert model.settings == SMALL
+    assert model.settings == settings
     mixed = FoldModels({0: model, 1: replace(model, feature_names=["y"])})
     with pytest.raises(ValueError, match="same features"):
         mixed.predict_average(Design(rows, scalar_layout(["x"])))
 
 
-def test_single_trees_start_from_the_mean_and_are_shrunk_by_the_rate(spark):
-    rows = vectors(spark.range(40).selectExpr("id % 2 AS x", "if(id % 2 = 0, 2, 8) AS score"))
-    model = fit_boosted(rows, rows, ["x"], replace(SMALL, learning_rate=0.1, max_rounds=3, rounds_per_fit=1))
+@pytest.mark.parametrize("rounds_per_checkpoint", [1, 2, 500])
+def test_trees_start_from_the_mean_and_each_is_shrunk_by_the_rate(spark, rounds_per_checkpoint):
+    rows = vectors(spark.range(40).selectExpr("id", "id % 2 AS x", "if(id % 2 = 0, 2, 8) AS score"))
+    settings = replace(SMALL, learning_rate=0.1, max_rounds=3, rounds_per_checkpoint=rounds_per_checkpoint)
+    model = fit_boosted(rows, rows, ["x"], settings)
     assert model.base == 5
-    assert model.valid_curve == pytest.approx([3 * 0.9, 3 * 0.9**2, 3 * 0.9**3])
+    assert model.valid_curve == model.train_curve == pytest.approx([3 * 0.9, 3 * 0.9**2, 3 * 0.9**3])
+
+
+def test_a_model_depends_on_neither_the_cluster_nor_the_checkpoints(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "MIN_VALUES_PER_TASK", 100_000)
+    columns = ["id AS row_id", "hash(id) / 1e9 AS x", "hash(id, 1) / 1e9 AS y", "int(x * y + id % 3) AS score"]
+
+    def fitted(cores: int, broadcast_limit: int, rounds_per_checkpoint: int) -> tuple:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        cluster = {"spark.sql.shuffle.partitions": cores, "spark.sql.autoBroadcastJoinThreshold": broadcast_limit}
+        settings = replace(SMALL, max_rounds=3, feature_fraction=0.5, rounds_per_checkpoint=rounds_per_checkpoint)
+        design = Design(spark.range(0, 20_000, 1, cores).selectExpr(*columns), scalar_layout(["x", "y"]))
+        with using_settings(spark, cluster), training_rows(design) as rows:
+            model = fit_boosted(rows.where("row_id % 5 > 0"), rows.where("row_id % 5 = 0"), design.names, settings)
+            return model.valid_curve, dict(model.predict(rows).select("row_id", "raw_pred").collect())
+
+    (curve, predictions), (other_curve, other_predictions) = fitted(2, 10 << 20, 500), fitted(7, -1, 1)
+    assert curve == pytest.approx(other_curve, abs=1e-11) and predictions == other_predictions
+
+
+def test_leaves_go_where_they_gain_most_and_are_penalized(spark):
+    rows = vectors(spark.range(50).selectExpr("id", "id % 5 AS x", "array(0, 2, 20, 100, 1000)[id % 5] AS score"))
+    settings = replace(SMALL, learning_rate=1.0, max_rounds=1, max_depth=7, max_leaves=4, l1=30, l2=10)
+    found = dict(fit_boosted(rows, rows, ["x"], settings).predict(rows).select("x", "raw_pred").collect())
+    mean = 224.4
+    pooled = mean + (20 * (1 - mean) + 30) / 30
+    singles = [mean + (10 * (score - mean) + shift) / 20 for score, shift in ((20, 30), (100, 30), (1000, -30))]
+    assert [found[x] for x in range(5)] == pytest.approx([pooled, pooled, *singles])
+
+
+def test_one_split_can_part_any_categories_and_unseen_ones_count_as_null(spark, tmp_path):
+    kinds, scores = "array('a', 'b', 'c', 'd', NULL, 'unseen')[id % 6]", "array(1, 9, 1, 9, 9, 5)[id % 6]"
+    rows = vectors(spark.range(60).selectExpr("id", "0 AS x", f"{kinds} AS kind", f"{scores} AS score"))
+    settings = replace(SMALL, learning_rate=1.0, max_rounds=1, max_depth=1)
+    store = VersionedFolder(spark, str(tmp_path))
+    fit_boosted(rows.where("id % 6 < 5"), rows, ["x"], settings, ["kind"]).save(store)
+    model = BoostedModel.load(store)
+    assert model.categories == {"kind": ["a", "b", "c", "d"]}
+    expected = {"a": 1, "b": 9, "c": 1, "d": 9, None: 9, "unseen": 9}
+    assert dict(model.predict(rows).select("kind", "raw_pred").collect()) == pytest.approx(expected)
 
 
 def test_training_stops_by_patience_and_predicts_at_the_best_round(spark):
     noise = vectors(spark.range(300).selectExpr("id", "id AS x", "pmod(hash(id), 10) + 1 AS score"))
     train, valid = noise.where("id % 3 > 0"), noise.where("id % 3 = 0")
-    settings = replace(SMALL, max_rounds=1_000, patience=4, rounds_per_fit=3)
-    model = fit_boosted(train, valid, ["x"], settings, trace_training=True)
+    settings = replace(SMALL, max_rounds=1_000, patience=4, rounds_per_checkpoint=3)
+    model = fit_boosted(train, valid, ["x"], settings)
 
     assert len(model.valid_curve) == len(model.train_curve) == model.best_round + 4
     assert model.trees.getNumTrees == model.best_round == np.argmin(model.valid_curve) + 1
@@ -73,7 +118,7 @@ def test_training_stops_by_patience_and_predicts_at_the_best_round(spark):
 
 
 def test_without_validation_rows_every_round_is_kept(spark):
-    rows = vectors(spark.range(40).selectExpr("id AS x", "id % 7 AS score"))
+    rows = vectors(spark.range(40).selectExpr("id", "id AS x", "id % 7 AS score"))
     model = fit_boosted(rows, rows.where("x < 0"), ["x"], SMALL)
     assert model.best_round == 2 and all(map(math.isnan, model.valid_curve))
     with pytest.raises(ValueError, match="no scored row"):
