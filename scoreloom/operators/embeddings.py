@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 from scoreloom.operators.design import Layout, Source
 from scoreloom.operators.encoding import Encoding, code_column
 from scoreloom.operators.factorization import NmfSettings, Problem, factorize, fold_in
-from scoreloom.operators.joins import lookup
+from scoreloom.operators.joins import TASK, lookup, pinned
+from scoreloom.operators.partitioning import is_broadcastable, shuffle_partitions
 from scoreloom.operators.views import VIEW_COLUMNS, VIEWS, title_attributes
 from scoreloom.sources.stored import StoredTable
 from scoreloom.sources.workspace import materialize
 
 USER_SIDE = "w"
 VALUE_SIDE = "h"
+# A task holds the factors of its rows in a hash table: at rank 128, up to 7 KB for each side of each row.
+ROWS_PER_WIDE_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -29,8 +32,13 @@ class CountMatrices:
 
     @classmethod
     def build(
-        cls, interactions: DataFrame, catalogue: DataFrame, views: Sequence[str] = VIEWS, encode_users: bool = False
+        cls,
+        interactions: DataFrame,
+        catalogue: DataFrame | None,
+        views: Sequence[str] = VIEWS,
+        encode_users: bool = False,
     ) -> "CountMatrices":
+        """The ``anime`` view by itself needs no catalogue."""
         columns = [VIEW_COLUMNS[view] for view in views] + (["user_id"] if encode_users else [])
         return cls(interactions, Encoding.fit(interactions, catalogue, columns))
 
@@ -55,12 +63,20 @@ class Embedding:
     problem: Problem
     objective: float
     iterations: int
+    converged: bool
+    version: int
 
     @classmethod
     def fit(
-        cls, matrices: CountMatrices, view: str, settings: NmfSettings, folder: str, start: "Embedding | None" = None
+        cls,
+        matrices: CountMatrices,
+        view: str,
+        settings: NmfSettings,
+        folder: str,
+        start: "Embedding | None" = None,
+        **origin,
     ) -> "Embedding":
-        """Factor a view's matrix and store both sides as one new version under ``folder``.
+        """Factor a view's matrix and store both sides as one new version under ``folder``, noting its ``origin``.
 
         With a ``start``, the fit continues from that embedding's value factors.
         """
@@ -78,6 +94,8 @@ class Embedding:
                 problem=asdict(fit.problem),
                 objective=fit.objective,
                 iterations=fit.iterations,
+                converged=fit.converged,
+                **origin,
             )
         return cls.load(spark, folder, view)
 
@@ -94,6 +112,8 @@ class Embedding:
             Problem(**details["problem"]),
             details["objective"],
             details["iterations"],
+            details["converged"],
+            version,
         )
 
     def embed_users(self, interactions: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -173,8 +193,18 @@ class FactorTables:
         return cls(users, titles.select("anime_id", *(factor_column(view, VALUE_SIDE) for view in value_factors)))
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        """Add both tables' columns to ``rows``. A null title has factors like any other."""
-        return lookup(lookup(rows, self.users, "user_id"), self.titles, "anime_id", null_safe=True, keys_from=rows)
+        """Add both tables' columns to ``rows``. A null title has factors like any other.
+
+        Rows are shuffled only while they are narrow. If neither table can be broadcast, both are brought to the rows.
+        """
+        sides = sorted({"user_id": self.users, "anime_id": self.titles}.items(), key=lambda s: is_broadcastable(s[1]))
+        if TASK not in rows.columns and not is_broadcastable(sides[-1][1]):
+            n_tasks = max(shuffle_partitions(rows.sparkSession), rows.count() // ROWS_PER_WIDE_TASK)
+            return self.attach(pinned(rows, n_tasks)).drop(TASK)
+        wide = rows
+        for key, table in sides:
+            wide = lookup(wide, table, key, null_safe=key == "anime_id", keys_from=rows)
+        return wide
 
 
 def widen_factors(rows: DataFrame, views: Sequence[str], rank: int) -> DataFrame:

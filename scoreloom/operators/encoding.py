@@ -34,9 +34,9 @@ class Encoding:
 
     @classmethod
     def fit(
-        cls, interactions: DataFrame, catalogue: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMNS
+        cls, interactions: DataFrame, catalogue: DataFrame | None, columns: Sequence[str] = CATEGORICAL_COLUMNS
     ) -> "Encoding":
-        """Number the values of ``columns`` that occur in ``interactions``."""
+        """Number the values of ``columns`` that occur in ``interactions``. The two ids need no catalogue."""
         title_columns = [column for column in columns if column != "user_id"]
         per_title = materialize(_long_form(met_titles(interactions, catalogue), title_columns, "anime_id"))
         values = per_title.drop("anime_id").distinct()

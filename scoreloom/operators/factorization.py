@@ -9,6 +9,7 @@ into preferences of 0 and 1. W and H are solved in turn by coordinate descent (C
 needs only sparse products and a rank by rank Gram matrix, so X is never made dense.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -19,21 +20,17 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from scoreloom.operators.blocked_matrices import BlockedMatrix
 from scoreloom.operators.least_squares import solve_non_negative
-from scoreloom.operators.sparse_matrices import (
-    BroadcastMatrix,
-    JoinedMatrix,
-    Moments,
-    Shape,
-    best_row_factors,
-    gram_matrix,
-)
+from scoreloom.operators.sparse_matrices import BroadcastMatrix, Moments, Shape, best_row_factors, gram_matrix
+
+logger = logging.getLogger(__name__)
 
 DEFAULT_ALPHA = 0.01
 MAX_DEFAULT_SHRINKAGE = 10.0
 START_NOISE = 0.3
 
-Matrix = BroadcastMatrix | JoinedMatrix
+Matrix = BroadcastMatrix | BlockedMatrix
 
 
 @dataclass(frozen=True)
@@ -41,7 +38,7 @@ class NmfSettings:
     """``alpha=None`` means 0.01, lowered on large matrices so that the penalty cannot erase the factors.
 
     Fitting stops when an iteration improves the fit by less than the share ``tolerance``. H is broadcast only while
-    it takes at most ``broadcast_bytes``; a larger one is joined.
+    it takes at most ``broadcast_bytes``; a larger one is kept in blocks.
     """
 
     rank: int = 128
@@ -49,7 +46,7 @@ class NmfSettings:
     max_iterations: int = 1_000
     tolerance: float = 1e-4
     seed: int = 1013
-    broadcast_bytes: int = 128 << 20
+    broadcast_bytes: int = 16 << 20
 
     def __post_init__(self):
         if self.rank < 1 or self.max_iterations < 1 or (self.alpha or 0) < 0:
@@ -101,13 +98,17 @@ class Problem:
 
 @dataclass(frozen=True)
 class Factorization:
-    """W as ``rows`` (row_key, factors), H as ``columns`` (col_key, factors), and the J that they reach."""
+    """W as ``rows`` (row_key, factors), H as ``columns`` (col_key, factors), and the J that they reach.
+
+    ``converged`` is false if the limit on iterations ended the fit while it was still improving.
+    """
 
     rows: DataFrame
     columns: DataFrame
     problem: Problem
     objective: float
     iterations: int
+    converged: bool
 
 
 @contextmanager
@@ -124,23 +125,27 @@ def factorize(
         problem = Problem.of(matrix.shape, settings.alpha)
         longest = matrix.lengths.orderBy(F.desc("length"), "col_key").take(settings.rank)
         matrix.start(start or _column_start(matrix, problem, longest, START_NOISE, settings.seed))
-        objective, iterations = _alternate(matrix, problem, settings)
+        objective, iterations, converged = _alternate(matrix, problem, settings)
 
         strong = [column for column in longest if column.length > problem.shrinkage]
         by_columns = sum((column.length - problem.shrinkage) ** 2 for column in strong)
         if problem.sum_squares - 2 * objective < (1 - settings.tolerance) * by_columns:
             matrix.start(_column_start(matrix, problem, strong, 0.0, settings.seed))
-            objective, iterations = _alternate(matrix, problem, settings)
-        yield Factorization(*matrix.factors(), problem, objective, iterations)
+            objective, iterations, converged = _alternate(matrix, problem, settings)
+        if not converged:
+            logger.warning("The factorization was still improving after its %d iterations.", iterations)
+        yield Factorization(*matrix.factors(), problem, objective, iterations, converged)
 
 
-def top_singular_value(cells: DataFrame, n_columns: int) -> tuple[Problem, float]:
+def top_singular_value(cells: DataFrame, n_columns: int, max_iterations: int = 1_000) -> tuple[Problem, float]:
     """The largest singular value, by power iteration: an unpenalized fit of rank 1 from a positive start."""
-    settings = NmfSettings(rank=1, tolerance=1e-7)
+    settings = NmfSettings(rank=1, tolerance=1e-7, max_iterations=max_iterations)
     with closing(_prepare(cells, n_columns, settings)) as matrix:
         problem = Problem.of(matrix.shape, alpha=0.0)
         matrix.start(matrix.lengths.selectExpr("col_key", "array(length) AS factors"))
-        objective, _ = _alternate(matrix, problem, settings)
+        objective, _, converged = _alternate(matrix, problem, settings)
+    if not converged:
+        raise RuntimeError(f"The top singular value did not settle within {max_iterations} iterations.")
     return problem, math.sqrt(problem.sum_squares - 2 * objective)
 
 
@@ -151,7 +156,7 @@ def fold_in(cells: DataFrame, columns: DataFrame, rank: int, penalty: float) ->
 
 def _prepare(cells: DataFrame, n_columns: int, settings: NmfSettings) -> Matrix:
     small = n_columns * settings.rank * 8 <= settings.broadcast_bytes
-    return (BroadcastMatrix if small else JoinedMatrix)(cells, n_columns, settings.rank)
+    return (BroadcastMatrix if small else BlockedMatrix)(cells, n_columns, settings.rank)
 
 
 def _column_start(matrix: Matrix, problem: Problem, columns: list[Row], noise: float, seed: int) -> DataFrame:
@@ -165,16 +170,17 @@ def _column_start(matrix: Matrix, problem: Problem, columns: list[Row], noise: f
     return matrix.lengths.sparkSession.range(problem.n_columns).selectExpr("id AS col_key", f"{factors} AS factors")
 
 
-def _alternate(matrix: Matrix, problem: Problem, settings: NmfSettings) -> tuple[float, int]:
-    """Solve W and H in turn, ending on W. Returns the objective reached and the number of iterations."""
+def _alternate(matrix: Matrix, problem: Problem, settings: NmfSettings) -> tuple[float, int, bool]:
+    """Solve W and H in turn, ending on W. Returns the objective, the number of iterations and whether it settled."""
     previous, unfitted = math.inf, problem.sum_squares / 2
     for iteration in range(1, settings.max_iterations + 1):
         moments = matrix.solve_rows(problem.row_penalty)
         objective = problem.objective(moments)
         # Measured against the smaller of what is left and what is explained, as either can be a sliver of the whole.
         enough = max(settings.tolerance * min(objective, unfitted - objective), 1e-13 * unfitted)
-        if previous - objective <= enough or iteration == settings.max_iterations:
+        converged = bool(previous - objective <= enough)
+        if converged or iteration == settings.max_iterations:
             break
         matrix.update_columns(partial(problem.better_columns, moments))
         previous = objective
-    return objective, iteration
+    return objective, iteration, converged

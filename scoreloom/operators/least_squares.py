@@ -2,7 +2,7 @@
 
 import numpy as np
 
-MAX_SWEEPS = 500
+MAX_SWEEPS = 100_000
 # A row is done when a sweep gains less than a share of its fit, or a sliver of one squared count.
 RELATIVE_GAIN = 1e-9
 ABSOLUTE_GAIN = 1e-6
@@ -21,16 +21,22 @@ def solve_non_negative(gram: np.ndarray, targets: np.ndarray, start: np.ndarray
     for block in _slices(len(targets), max(MIN_ROWS_PER_BLOCK, VALUES_PER_BLOCK // len(gram))):
         x, b = solution[block].T.copy(), np.ascontiguousarray(targets[block].T * inverse)
         rows = np.arange(*block.indices(len(targets)))
+        unsettled = np.ones(len(rows), bool)
         for _ in range(MAX_SWEEPS):
             before = x.copy()
             _sweep(x, b, coupling)
             moving = weights @ np.square(x - before) > RELATIVE_GAIN * (weights @ np.square(x)) + ABSOLUTE_GAIN
-            if not moving.any():
+            # A row is taken when it first settles, so its result doesn't depend on the rows it shares a block with.
+            settled = np.flatnonzero(unsettled & ~moving)
+            solution[rows[settled]] = x.take(settled, axis=1).T
+            unsettled &= moving
+            if not unsettled.any():
                 break
-            if moving.mean() < 0.5:
-                solution[rows] = x.T
-                rows, x, b = rows[moving], x.compress(moving, axis=1), b.compress(moving, axis=1)
-        solution[rows] = x.T
+            if unsettled.mean() < 0.5:
+                x, b = x.compress(unsettled, axis=1), b.compress(unsettled, axis=1)
+                rows, unsettled = rows[unsettled], unsettled[unsettled]
+        else:
+            raise RuntimeError(f"The factors of {unsettled.sum()} rows did not settle within {MAX_SWEEPS} sweeps.")
     return solution
 
 

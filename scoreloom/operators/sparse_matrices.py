@@ -1,7 +1,7 @@
-"""Two ways to hold a sparse count matrix X on Spark while row factors W and column factors H are fitted to it.
+"""A sparse count matrix X on Spark, while row factors W and column factors H are fitted to it.
 
-Both take a DataFrame ``(row_key, col_key, n)`` with one row per non-zero cell and column keys from 0 without gaps,
-and offer the same steps. Factor tables have a key and the list ``factors``.
+It is given as a DataFrame ``(row_key, col_key, n)`` with one row per non-zero cell and column keys from 0 without
+gaps. Factor tables have a key and the list ``factors``. ``blocked_matrices`` has the form for an H of any size.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,7 +18,6 @@ from scoreloom.operators.array_sums import sum_over_partitions
 from scoreloom.operators.joins import lookup
 from scoreloom.operators.least_squares import solve_non_negative
 from scoreloom.operators.partitioning import input_bytes, shuffle_partitions
-from scoreloom.sources.workspace import Scratch, materialize
 
 CELLS_PER_BLOCK = 50_000
 # A task should get at least this much work, in input bytes times rank, and at most this much input.
@@ -125,48 +124,14 @@ class BroadcastMatrix:
         return self.spark.createDataFrame(pa.table({"col_key": np.arange(self.shape.n_columns), **values}))
 
 
-class JoinedMatrix:
-    """For any size. Both factor tables stay distributed, and each step is a salted join and a combining sum.
+def sparse_product(row: np.ndarray, column: np.ndarray, n: np.ndarray, components: np.ndarray) -> np.ndarray:
+    """The matrix of the given cells times the transpose of ``components``."""
+    return np.stack([np.bincount(row, component.take(column) * n) for component in np.ascontiguousarray(components)]).T
 
-    Every step is stored in the shared folder, so losing an executor costs at most the step in progress.
-    """
-
-    def __init__(self, cells: DataFrame, n_columns: int, rank: int):
-        self.cells, self.rank = materialize(cells), rank
-        totals = self.cells.selectExpr("count(DISTINCT row_key)", "count(*)", "zeroifnull(sum(double(n) * n))")
-        n_rows, n_cells, sum_squares = totals.first()
-        self.shape = Shape(n_rows, n_columns, n_cells, int(sum_squares))
-        self.lengths = self.cells.groupBy("col_key").agg(F.expr("sqrt(sum(double(n) * n)) AS length"))
-        self.row_scratch, self.column_scratch = Scratch(), Scratch()
-        self.rows = self.columns = None
-
-    def start(self, columns: DataFrame) -> None:
-        keys = self.cells.sparkSession.range(self.shape.n_columns).toDF("col_key")
-        factors = F.coalesce("factors", F.array_repeat(F.lit(0.0), self.rank)).alias("factors")
-        self.columns = self.column_scratch.replace(keys.join(columns, "col_key", "left").select("col_key", factors))
-
-    def solve_rows(self, penalty: float) -> Moments:
-        column_gram = gram_matrix(self.columns, self.rank)
-        rows = best_row_factors(self.cells, self.columns, column_gram + penalty * np.eye(self.rank))
-        self.rows = self.row_scratch.replace(rows)
-        return Moments(gram_matrix(self.rows, self.rank), column_gram, self.rows.agg(F.sum("overlap")).first()[0])
 
-    def update_columns(self, update: ColumnUpdate) -> None:
-        rank = self.rank
-
-        @F.arrow_udf("array<double>")
-        def updated(products: pa.Array, current: pa.Array) -> pa.Array:
-            return to_lists(update(to_matrix(products, rank), to_matrix(current, rank)))
-
-        products = _products(self.cells, self.rows, "row_key", "col_key", rank).join(self.columns, "col_key")
-        solved = products.select("col_key", updated("products", "factors").alias("factors"))
-        self.columns = self.column_scratch.replace(solved)
-
-    def factors(self) -> tuple[DataFrame, DataFrame]:
-        return self.rows.drop("overlap"), self.columns
-
-    def close(self) -> None:
-        """Nothing is cached."""
+def factor_lists(factors: np.ndarray) -> pa.ListArray:
+    """Finished factors, without the last digits, which depend on how the work was divided."""
+    return to_lists(factors.round(10))
 
 
 def gram_matrix(table: DataFrame, rank: int) -> np.ndarray:
@@ -231,5 +196,4 @@ def _whole_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _solve_block(
     row: np.ndarray, column: np.ndarray, n: np.ndarray, components: np.ndarray, gram: np.ndarray
 ) -> np.ndarray:
-    products = np.stack([np.bincount(row, component.take(column) * n) for component in components])
-    return solve_non_negative(gram, products.T)
+    return solve_non_negative(gram, sparse_product(row, column, n, components))

@@ -28,10 +28,10 @@ def title_attributes(catalogue: DataFrame) -> DataFrame:
     return catalogue.withColumn("franchise", franchise_key(F.col("japanese_name"))).select(*VIEW_COLUMNS.values())
 
 
-def met_titles(interactions: DataFrame, catalogue: DataFrame) -> DataFrame:
+def met_titles(interactions: DataFrame, catalogue: DataFrame | None) -> DataFrame:
     """One row per ``anime_id`` of the interactions, null and unknown ones too, with ``n_rows`` and its attributes."""
     met = interactions.groupBy("anime_id").agg(F.count("*").alias("n_rows"))
-    return met.join(title_attributes(catalogue), "anime_id", "left")
+    return met if catalogue is None else met.join(title_attributes(catalogue), "anime_id", "left")
 
 
 def view_values(views: Sequence[str] = VIEWS) -> Column:

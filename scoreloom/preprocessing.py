@@ -16,6 +16,7 @@ from scoreloom.operators.views import VIEWS
 from scoreloom.session import map_concurrently, run_concurrently
 from scoreloom.sources.inputs import Inputs
 from scoreloom.sources.stored import StoredTable, VersionedFolder
+from scoreloom.sources.workspace import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -32,11 +33,11 @@ class FeatureSettings:
 
 
 def fit_embeddings(
-    matrices: CountMatrices, views: Sequence[str], settings: NmfSettings, folder: str
+    matrices: CountMatrices, views: Sequence[str], settings: NmfSettings, folder: str, **origin
 ) -> list[Embedding]:
     """Fit the views side by side and save each under ``folder``."""
     spark = matrices.interactions.sparkSession
-    return map_concurrently(spark, lambda view: Embedding.fit(matrices, view, settings, folder), views)
+    return map_concurrently(spark, lambda view: Embedding.fit(matrices, view, settings, folder, **origin), views)
 
 
 class FeatureStore:
@@ -56,6 +57,7 @@ class FeatureStore:
         """Whether the latest build was made this way from today's inputs."""
         return self.builds.was_made_with(**self._origin(settings, scheme))
 
+    @scratch_scope()
     def build(self, settings: FeatureSettings, scheme: FoldScheme | None = None) -> None:
         """Compute and store a new version. With a ``scheme``, the train rows get their folds too."""
         spark, interactions = self.inputs.spark, self.inputs.interactions

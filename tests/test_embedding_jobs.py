@@ -8,14 +8,16 @@ import pytest
 from scoreloom.operators.embeddings import Embedding
 from scoreloom.operators.views import VIEW_COLUMNS, VIEWS
 from scoreloom.plans import embeddings as jobs
+from scoreloom.plans import quick
 from scoreloom.plans.features_sql import DESIGN_MATRIX
 from scoreloom.plans.presets import QUICK_FEATURES, QUICK_NMF
 from scoreloom.plans.shared_sql import ENRICHED
 from scoreloom.sources.stored import StoredTable
-from tests import dense_nmf
+from tests import dense_nmf, sample_tables
 from tests.helpers import assert_same_rows, run_sql, to_pandas
 
 NULL = "<null>"
+TINY = replace(QUICK_NMF, rank=2, max_iterations=2)
 PAIRS = "SELECT user_id, anime_id FROM interactions"
 EVENTS = "SELECT user_id, anime_id FROM (SELECT DISTINCT * FROM rating_feed)"
 
@@ -41,7 +43,7 @@ def aligned(x: pd.DataFrame, listing: pd.DataFrame, column: str = "factors") ->
 
 
 def test_every_view_is_fitted_well(spark, given_dir):
-    listing = to_pandas(jobs.multi_view_embeddings(spark, given_dir))
+    listing = to_pandas(quick.multi_view_embeddings(spark, given_dir))
     assert set(listing.factors.map(len)) == {8}
     for view in VIEWS:
         dense_nmf.assert_good_fit(*aligned(count_matrix(given_dir, view), listing[listing.view_name == view]))
@@ -50,7 +52,7 @@ def test_every_view_is_fitted_well(spark, given_dir):
 @pytest.mark.parametrize("tables", ["given_dir", "odd_dir"])
 def test_user_by_title_fit_at_full_rank(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    listing = to_pandas(jobs.nmf_user_anime(spark, data_dir).selectExpr("*", "string(entity_id) AS entity"))
+    listing = to_pandas(quick.nmf_user_anime(spark, data_dir).selectExpr("*", "string(entity_id) AS entity"))
     assert set(listing.factors.map(len)) == {128}
     dense_nmf.assert_good_fit(*aligned(count_matrix(data_dir, "anime"), listing))
 
@@ -65,7 +67,7 @@ def test_penalty_check_finds_the_top_singular_values(spark, given_dir):
 
 
 def test_rank_sweep_reports_the_objective_of_what_it_saved(spark, given_dir, tmp_path):
-    sweep = to_pandas(jobs.nmf_rank_sweep(spark, given_dir, str(tmp_path)), "n_components")
+    sweep = to_pandas(jobs.nmf_rank_sweep(spark, given_dir, str(tmp_path), QUICK_NMF), "n_components")
     assert sweep.n_components.tolist() == [8, 32, 128]
     assert (sweep.objective <= 1.01 * sweep.objective.cummin()).all()
     for row in sweep.itertuples():
@@ -78,7 +80,7 @@ def test_rank_sweep_reports_the_objective_of_what_it_saved(spark, given_dir, tmp
 @pytest.mark.parametrize("tables", ["given_dir", "odd_dir"])
 def test_new_users_get_the_best_factors_for_the_saved_values(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    listing, known = to_pandas(jobs.embed_new_users(spark, data_dir)), count_matrix(data_dir, "studios")
+    listing, known = to_pandas(quick.embed_new_users(spark, data_dir)), count_matrix(data_dir, "studios")
     newcomers = count_matrix(data_dir, "studios", f"{EVENTS} ANTI JOIN interactions USING (user_id)")
     x, w, h = aligned(newcomers.reindex(columns=known.columns, fill_value=0), listing)
     penalty = dense_nmf.default_alpha(known.to_numpy()) * len(h)
@@ -91,7 +93,7 @@ def test_new_users_get_the_best_factors_for_the_saved_values(spark, request, tab
 
 
 def test_refresh_improves_on_the_old_factors_and_keeps_them(spark, given_dir, tmp_path):
-    listing = to_pandas(jobs.refresh_embeddings(spark, given_dir, str(tmp_path)))
+    listing = to_pandas(jobs.refresh_embeddings(spark, given_dir, str(tmp_path), QUICK_NMF))
     before = count_matrix(given_dir, "franchise")
     after = count_matrix(given_dir, "franchise", f"{PAIRS} UNION ALL {EVENTS}")
     dense_nmf.assert_good_fit(*aligned(before, listing.dropna(subset="old_factors"), "old_factors"))
@@ -104,8 +106,29 @@ def test_refresh_improves_on_the_old_factors_and_keeps_them(spark, given_dir, tm
     assert StoredTable(spark, f"{tmp_path}/embeddings/franchise").versions() == [1, 2]
 
 
+def test_a_repeated_refresh_returns_the_same_rows(spark, odd_dir, tmp_path):
+    first = jobs.refresh_embeddings(spark, odd_dir, str(tmp_path), TINY).toArrow()
+    assert first["old_factors"].null_count
+    assert_same_rows(jobs.refresh_embeddings(spark, odd_dir, str(tmp_path), TINY), first)
+    assert StoredTable(spark, f"{tmp_path}/embeddings/franchise").versions() == [1, 2]
+
+
+def test_a_saved_embedding_is_reused_only_for_the_same_inputs_and_settings(spark, odd_dir, given_dir, tmp_path):
+    for data_dir, rank, version in [(odd_dir, 2, 1), (odd_dir, 2, 1), (odd_dir, 3, 2), (given_dir, 3, 3)]:
+        users = to_pandas(jobs.similar_users_by_embedding(spark, data_dir, str(tmp_path), replace(TINY, rank=rank)))
+        assert np.stack(users.factors).shape == (len(count_matrix(data_dir, "source")), rank)
+        assert StoredTable(spark, f"{tmp_path}/embeddings/genres").latest() == version
+
+
+def test_users_and_titles_are_factored_without_a_catalogue(spark, tmp_path):
+    tables = {"train_ratings": [(0, 1, 7, 5), (1, 2, None, 5)], "test_pairs": [(0, 3, 7)]}
+    data_dir = sample_tables.write_tables(tmp_path, **tables)
+    entities = {row[:2] for row in jobs.nmf_user_anime(spark, data_dir, settings=TINY).collect()}
+    assert entities == {("w", 1), ("w", 2), ("w", 3), ("h", 7), ("h", None)}
+
+
 def test_similar_users_are_within_the_tolerance(spark, given_dir):
-    users = to_pandas(jobs.similar_users_by_embedding(spark, given_dir)).set_index("user_id")
+    users = to_pandas(quick.similar_users_by_embedding(spark, given_dir)).set_index("user_id")
     lengths = users.factors.map(np.linalg.norm)
     directions = (users.factors / lengths.where(lengths > 0))[lengths > 0]
     candidates = directions[users.in_train]
@@ -119,7 +142,7 @@ def test_similar_users_are_within_the_tolerance(spark, given_dir):
 
 
 def test_components_list_their_heaviest_values(spark, odd_dir, tmp_path):
-    found = to_pandas(jobs.embedding_components(spark, odd_dir, str(tmp_path), n=3), "component", "place")
+    found = to_pandas(jobs.embedding_components(spark, odd_dir, str(tmp_path), QUICK_NMF, n=3), "component", "place")
     values = to_pandas(Embedding.load(spark, f"{tmp_path}/embeddings", "genres").values)
     for component, weights in enumerate(np.stack(values.factors).T):
         heaviest = pd.Series(weights, values.attr_value)[weights > 0].nlargest(3)

@@ -1,14 +1,16 @@
+from contextlib import closing
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from scoreloom.operators import sparse_matrices
+from scoreloom.operators import least_squares, partitioning, sparse_matrices
+from scoreloom.operators.blocked_matrices import BlockedMatrix
 from scoreloom.operators.factorization import Factorization, NmfSettings, factorize, top_singular_value
 from scoreloom.session import using_settings
 from tests import dense_nmf
-from tests.helpers import to_pandas
+from tests.helpers import plan_of, to_pandas
 
 
 def as_cells(spark, x: np.ndarray):
@@ -38,21 +40,46 @@ def test_planted_blocks_and_their_zeros_are_recovered(spark, seed):
     assert w @ h.T == pytest.approx(x, abs=1e-3)
 
 
-def test_broadcast_and_joined_matrices_give_the_same_fit(spark, counts, as_if_large, monkeypatch):
+def test_broadcast_and_blocked_matrices_give_the_same_fit(spark, counts, as_if_large, monkeypatch):
     monkeypatch.setattr(sparse_matrices, "CELLS_PER_BLOCK", 20)
+    monkeypatch.setattr(partitioning, "MIN_VALUES_PER_TASK", 500)
     settings = NmfSettings(rank=4, max_iterations=3)
     with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
-        broadcast, joined = fit(spark, counts, settings), fit(spark, counts, replace(settings, broadcast_bytes=0))
-    assert np.vstack(broadcast[:2]) == pytest.approx(np.vstack(joined[:2]), abs=0.02)
-    for w, h, result in (broadcast, joined):
+        broadcast, blocked = fit(spark, counts, settings), fit(spark, counts, replace(settings, broadcast_bytes=0))
+    assert np.vstack(broadcast[:2]) == pytest.approx(np.vstack(blocked[:2]), abs=1e-8)
+    for w, h, result in (broadcast, blocked):
         assert result.objective == pytest.approx(dense_nmf.objective(counts, w, h, 0.01))
 
 
+def test_blocks_stay_in_place_and_share_the_cells_of_a_full_row_and_column(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "MIN_VALUES_PER_TASK", 500)
+    x = np.eye(800, dtype=int)
+    x[0], x[:, 0] = 1, 1
+    with closing(BlockedMatrix(as_cells(spark, x), 800, rank=1)) as matrix:
+        for blocks in (matrix.row_blocks, matrix.column_blocks):
+            sizes = [len(row.n) for row in blocks.collect()]
+            assert len(sizes) == 8 and max(sizes) < 1.5 * np.mean(sizes)
+        matrix.start(matrix.lengths.selectExpr("col_key", "array(length) AS factors"))
+        matrix.solve_rows(0.0)
+        steps = plan_of(matrix.factors()[0]).splitlines()
+    above_blocks = [steps[at - 1] for at, step in enumerate(steps) if "InMemoryTableScan" in step]
+    assert len(above_blocks) == 2 and not any("Exchange" in step for step in above_blocks)
+    assert not any("ENSURE_REQUIREMENTS" in step for step in steps)
+
+
+def test_limits_on_iterations_are_not_reached_in_silence(spark, counts, monkeypatch):
+    with pytest.raises(RuntimeError, match="did not settle"):
+        top_singular_value(as_cells(spark, counts), counts.shape[1], max_iterations=1)
+    monkeypatch.setattr(least_squares, "MAX_SWEEPS", 2)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        least_squares.solve_non_negative(np.array([[1, 0.9], [0.9, 1]]), np.array([[50.0, 50.0]]))
+
+
 def test_the_objective_falls_until_neither_side_can_improve(spark, counts):
     fits = [fit(spark, counts, NmfSettings(rank=4, max_iterations=n, tolerance=1e-3)) for n in (1, 2, 1_000)]
     (*_, first), (*_, second), (w, h, last) = fits
     assert first.objective > second.objective > last.objective
-    assert last.iterations < 1_000
+    assert last.iterations < 1_000 and last.converged and not second.converged
     dense_nmf.assert_good_fit(counts, w, h)
 
 

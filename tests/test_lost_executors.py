@@ -2,7 +2,7 @@
 
 import pytest
 
-from scoreloom.operators import sparse_matrices
+from scoreloom.operators import blocked_matrices, sparse_matrices
 from scoreloom.operators.cross_validation import training_rows
 from scoreloom.operators.design import Design, scalar_layout
 from scoreloom.operators.factorization import NmfSettings, factorize
@@ -22,7 +22,7 @@ def ratings(spark):
     return spark.range(600).selectExpr("id AS row_id", "pmod(hash(id), 40) AS user_id", "id % 9 AS score")
 
 
-@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0], ids=["broadcast", "joined"])
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0], ids=["broadcast", "blocked"])
 def test_factorization_survives_a_loss_before_every_pass(spark, ratings, monkeypatch, broadcast_bytes):
     cells = ratings.groupBy("user_id", "score").count().toDF("row_key", "col_key", "n")
     settings = NmfSettings(rank=2, max_iterations=2, broadcast_bytes=broadcast_bytes)
@@ -33,7 +33,8 @@ def test_factorization_survives_a_loss_before_every_pass(spark, ratings, monkeyp
         lose_caches_and_shuffles(spark)
         return run(*arguments)
 
-    monkeypatch.setattr(sparse_matrices, "sum_over_partitions", after_a_loss)
+    for module in (sparse_matrices, blocked_matrices):
+        monkeypatch.setattr(module, "sum_over_partitions", after_a_loss)
     with factorize(cells, 9, settings) as disturbed:
         lose_caches_and_shuffles(spark)
         assert_same_rows(disturbed.rows, expected)
