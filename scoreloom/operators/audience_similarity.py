@@ -3,7 +3,10 @@
 Every user counts, but a *collector*, one with very many titles, is never expanded into pairs. Titles with the same
 collectors form a class, and of a class only the ``k + 1`` smallest audiences can be anyone's neighbour through
 collectors alone. So each class nominates those few, collectors are added to a pair from bit masks, and only the
-short lists of ordinary users are counted against each other, inside the tasks that hold them.
+short lists of ordinary users are counted against each other.
+
+Those lists are sent to the tasks that own their titles. A task therefore has its titles' whole counts, and ranks them
+on the spot: pairs are formed after the shuffle, and only each title's best few leave the task.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,8 +15,10 @@ from pyspark.sql import functions as F
 from scoreloom.operators.joins import lookup
 from scoreloom.sources.workspace import materialize
 
-PAIRS_PER_TASK = 5_000_000
+PAIRS_PER_TASK = 3_000_000
+MIN_HOT_AUDIENCE = 1_000
 PAIR = ["anime_id", "other_anime_id"]
+AUDIENCES = ["audience", "other_audience"]
 
 
 def nearest_titles(
@@ -33,19 +38,13 @@ def nearest_titles(
     titles = materialize(_audiences(met, collectors, n_words))
     ordinary = users.where(~F.col("user_id").isin(collectors) & (F.col("n_titles") > 1))
     chunks = materialize(_title_chunks(met, ordinary, titles, chunk_size, k))
-    counted = _count_shared_users(chunks, n_pairs=ordinary.agg(F.sum(F.pow("n_titles", 2))).first()[0] or 0)
+    n_pairs, n_listed = ordinary.selectExpr("sum(pow(n_titles, 2))", "sum(n_titles)").fillna(0).first()
+    pairs = _contenders(chunks, n_pairs, n_listed, n_words)
     if collectors:
-        nominated = _nominate_through_collectors(titles, k, n_words).withColumn("n_shared", F.lit(0))
-        counted = counted.unionByName(nominated).groupBy(PAIR).agg(F.max("n_shared").alias("n_shared"))
-
-    cutoffs = chunks.selectExpr("explode(titles) AS anime_id", "cutoff").groupBy("anime_id").min("cutoff")
-    own = materialize(titles.join(cutoffs.toDF("anime_id", "cutoff"), "anime_id", "left"))
-    pairs = lookup(counted, own, "anime_id", salt_by="other_anime_id", keys_from=met)
-    pairs = lookup(pairs, _as_other(titles), "other_anime_id", salt_by="anime_id", keys_from=_as_other(met))
-    pairs = pairs.withColumn("n_shared", F.col("n_shared") + _shared_collectors(n_words))
-    contenders = pairs.where("cutoff IS NULL OR double(n_shared) * n_shared * cutoff >= other_audience")
+        both = _best(pairs, "anime_id", k).drop("place").unionByName(_nominate_through_collectors(titles, k, n_words))
+        pairs = both.groupBy(*PAIR, *AUDIENCES).agg(F.max("n_shared").alias("n_shared"))
     cosine = F.expr("n_shared / sqrt(double(audience) * other_audience)")
-    return _best(contenders, "anime_id", k).select(*PAIR, "place", "n_shared", cosine.alias("cosine"))
+    return _best(pairs, "anime_id", k).select(*PAIR, "place", "n_shared", cosine.alias("cosine"))
 
 
 def _audiences(met: DataFrame, collectors: list, n_words: int) -> DataFrame:
@@ -65,35 +64,58 @@ def _title_chunks(met: DataFrame, users: DataFrame, titles: DataFrame, chunk_siz
     ``cutoff`` is a list's ``k + 1``-th smallest audience. Each of its titles thus has ``k`` neighbours that are at
     least as near as a title of that audience with one shared user, and anything farther need not be ranked.
     """
-    rows = lookup(met, titles.drop("mask"), "anime_id", salt_by="user_id")
+    rows = lookup(met, titles, "anime_id", salt_by="user_id")
     n_chunks = F.ceil(F.col("n_titles") / chunk_size)
     return (
         lookup(rows, users, "user_id", "inner", salt_by="anime_id", keys_from=met)
         .groupBy("user_id", n_chunks.alias("n_chunks"), F.pmod(F.xxhash64("anime_id"), n_chunks).alias("chunk"))
         .agg(
-            F.collect_list("anime_id").alias("titles"),
+            F.collect_list(F.struct(*titles.columns)).alias("titles"),
             F.get(F.sort_array(F.collect_list("audience")), k).alias("cutoff"),
         )
     )
 
 
-def _count_shared_users(chunks: DataFrame, n_pairs: float) -> DataFrame:
-    """How many users each two different titles share. Counts are combined before they are shuffled."""
+def _contenders(chunks: DataFrame, n_pairs: float, n_listed: int, n_words: int) -> DataFrame:
+    """The pairs that share an ordinary user and pass their cutoff, with both audiences and the whole ``n_shared``.
+
+    A title that would fill half a task has no owner. Its pairs are taken from the owners of the other titles, and only
+    pairs of two such titles are counted across tasks.
+    """
     tasks = max(chunks.sparkSession.sparkContext.defaultParallelism, int(n_pairs // PAIRS_PER_TASK))
-    tile = ["user_id", "chunk", "partner"]
-    sides = chunks.selectExpr("user_id", "chunk", "explode(sequence(0, n_chunks - 1)) AS partner", "titles")
-    partners = sides.toDF("user_id", "partner", "chunk", "other_titles")
-    both_ways = "array((low AS anime_id, high AS other_anime_id), (high AS anime_id, low AS other_anime_id))"
-    return (
-        sides.repartition(tasks, *tile)
-        .join(partners.repartition(tasks, *tile).hint("merge"), tile)
-        .select(F.explode("titles").alias("low"), "other_titles")
-        .select("low", F.explode("other_titles").alias("high"))
-        .where("low < high")
-        .groupBy("low", "high")
-        .agg(F.count("*").alias("n_shared"))
-        .selectExpr(f"inline({both_ways})", "n_shared")
+    most_owned = max(n_listed / tasks / 2, MIN_HOT_AUDIENCE)
+    sides = chunks.where("n_chunks > 1").withColumn("partner", F.expr("explode(sequence(0, n_chunks - 1))"))
+    partners = sides.selectExpr("user_id", "partner AS chunk", "chunk AS partner", "titles AS others")
+    whole = chunks.where("n_chunks = 1").selectExpr("cutoff", "titles", "titles AS others")
+    tiles = whole.union(sides.join(partners, ["user_id", "chunk", "partner"]).select(*whole.columns))
+
+    def counted(lists: DataFrame, *within: str) -> DataFrame:
+        return (
+            lists.select("*", F.inline("titles"))
+            .select("*", F.inline("others").alias("other_anime_id", "other_audience", "other_mask"))
+            .where("anime_id != other_anime_id")
+            .groupBy(*within, *PAIR, *AUDIENCES, _shared_collectors(n_words).alias("n_collectors"))
+            .agg(F.count("*").alias("n_ordinary"), F.min("cutoff").alias("cutoff"))
+            .withColumn("n_shared", F.col("n_ordinary") + F.col("n_collectors"))
+        )
+
+    def owner(title: Column) -> Column:
+        return F.when(title.audience <= most_owned, F.pmod(F.hash(title.anime_id), F.lit(tasks)))
+
+    sent = (
+        tiles.withColumn("task", F.explode(F.array_distinct(F.array_compact(F.transform("titles", owner)))))
+        .withColumn("titles", F.filter("titles", lambda title: owner(title) == F.col("task")))
+        .repartitionById(tasks, "task")
     )
+    passes = F.expr("cutoff IS NULL OR double(n_shared) * n_shared * cutoff >= other_audience")
+    other_is_hot = F.col("other_audience") > most_owned
+    forward = F.struct(*PAIR, *AUDIENCES)
+    backward = F.struct(*(F.col(old).alias(new) for both in (PAIR, AUDIENCES) for old, new in zip(both[::-1], both)))
+    directions = F.inline(F.when(other_is_hot, F.array(forward, backward)).otherwise(F.array(forward)))
+    owned = counted(sent, "task").where(passes | other_is_hot).select(directions, "n_shared")
+
+    hot = {name: F.filter(name, lambda title: title.audience > most_owned) for name in ("titles", "others")}
+    return owned.union(counted(tiles.withColumns(hot)).select(*owned.columns))
 
 
 def _nominate_through_collectors(titles: DataFrame, k: int, n_words: int) -> DataFrame:
@@ -114,8 +136,8 @@ def _nominate_through_collectors(titles: DataFrame, k: int, n_words: int) -> Dat
         .join(offered.withColumn("bit", bits("other_mask")), ["bit", "salt"])
         .select("mask", "other_anime_id", "other_audience", _shared_collectors(n_words).alias("n_shared"))
     )
-    best = _best(meetings, "mask", k + 1).select("mask", "other_anime_id").distinct()
-    return lookup(collected, best, "mask", "inner", salt_by="anime_id").where("anime_id != other_anime_id").select(PAIR)
+    best = _best(meetings, "mask", k + 1).drop("place").distinct()
+    return lookup(collected, best, "mask", "inner", salt_by="anime_id").where("anime_id != other_anime_id").drop("mask")
 
 
 def _as_other(table: DataFrame) -> DataFrame:

@@ -1,22 +1,25 @@
 """Nearest users by the cosine of their embeddings, within a guaranteed tolerance.
 
-Candidates are divided into cells around a bounded number of centres, and large cells into slices of bounded size. A
-user is first compared with one slice of the nearest cell. After that, only cells that could still hold a clearly
-better neighbour are searched; where users lie densely there are none, so the work grows in step with the users.
+Candidates are divided into cells around some of their own number, and those cells again, as often as it takes for a
+cell to hold a few hundred. A user is first compared with the cell that they themselves fall into. After that, only
+cells that could still hold a clearly better neighbour are opened, level by level; where users lie densely there are
+none, so the work grows in step with the users. No level is collected or broadcast.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreloom.functions.arrays import integer_list, to_matrix
+from scoreloom.functions.arrays import to_matrix
+from scoreloom.operators.joins import in_blocks, lookup
 from scoreloom.sources.workspace import materialize
 
-MAX_CELLS = 4_096
+FAN_OUT = 512
 CELLS_PER_SLICE = 4
 USERS_PER_BLOCK = 4_096
 BELOW_ANY_COSINE = -2.0
@@ -31,13 +34,12 @@ def nearest_users(
     answer. All-zero factors have no direction: such users get no row, and such candidates are never listed.
     """
     cells = _Cells.build(_directions(candidates), rank, slice_size)
-    users = _directions(users if len(cells.centres) else users.limit(0))
-    at_home = materialize(_with_cells(users, cells.centres).withColumn("slice", F.lit(0)))
+    at_home = cells.locate(_directions(users)).withColumn("slice", F.lit(0))
 
     first = materialize(_best(cells.compare(at_home, k), k))
     bars = first.where(F.col("place") == k).select("user_id", (F.col("cosine") + tolerance).alias("bar"))
     unsettled = at_home.join(bars, "user_id", "left").fillna(BELOW_ANY_COSINE, "bar").where("bar < 1")
-    further = cells.compare(materialize(cells.promising_slices(unsettled)), k)
+    further = cells.compare(cells.promising_slices(unsettled), k)
 
     return (
         _best(first.drop("place").unionByName(further), k)
@@ -49,70 +51,108 @@ def nearest_users(
 
 @dataclass(frozen=True)
 class _Cells:
-    """``members`` are the candidates with their ``cell`` and ``slice``. ``radii`` are angles around the ``centres``."""
+    """Each of the ``levels`` lists a ``cell``'s children, with their centres' ``direction`` and an angular ``radius``.
 
+    ``members`` are the candidates with their last ``cell``. Candidates that are too much alike to be told apart can
+    overfill one, which is then cut into several of a ``slice``.
+    """
+
+    levels: list[DataFrame]
     members: DataFrame
-    centres: np.ndarray
-    radii: np.ndarray
-    n_slices: np.ndarray
+    rank: int
 
     @classmethod
     def build(cls, candidates: DataFrame, rank: int, slice_size: int) -> "_Cells":
-        n_cells = min(MAX_CELLS, CELLS_PER_SLICE * candidates.count() // slice_size + 1)
-        drawn = candidates.withColumn("lot", F.xxhash64("user_id")).orderBy("lot").limit(n_cells).toArrow()
-        centres = np.unique(to_matrix(drawn["direction"], rank), axis=0)
-
-        members = materialize(_with_cells(candidates, centres))
-        radii, n_slices = np.zeros(len(centres)), np.zeros(len(centres), int)
-        for cell, size, radius in members.groupBy("cell").agg(F.count("*"), F.max("angle")).collect():
-            radii[cell], n_slices[cell] = radius, math.ceil(size / slice_size)
-        members = members.withColumn("slice", F.pmod(F.hash("user_id"), _per_cell(n_slices)))
-        return cls(members, centres, radii, n_slices)
+        members, levels = materialize(_in_root(candidates)), []
+        n_candidates = max(members.count(), 1)
+        n_cells = CELLS_PER_SLICE * n_candidates / slice_size + 1
+        depth = math.ceil(math.log(n_cells, FAN_OUT))
+        lot = F.shiftrightunsigned(F.xxhash64("user_id"), 11)
+        for level in range(1, depth + 1):
+            drawn = members.where(lot < 2**53 * n_cells ** (level / depth) / n_candidates)
+            one_each = members.groupBy("cell").agg(F.min_by("direction", lot).alias("direction"), F.min(lot))
+            centres = drawn.select("cell", "direction", lot.alias("child")).union(one_each)
+            centres = centres.groupBy("cell", "direction").agg(F.min("child").alias("child"))
+            place = F.row_number().over(Window.partitionBy("cell").orderBy("child"))
+            centres = materialize(centres.withColumn("place", place).where(F.col("place") <= 4 * FAN_OUT))
+
+            members = _descend(members, centres, rank)
+            extents = F.max("angle").alias("radius"), F.ceil(F.count("*") / slice_size).cast("int").alias("n_slices")
+            filled = members.groupBy(F.col("cell").alias("child")).agg(*extents)
+            levels.append(materialize(centres.join(filled, "child")))
+        sliced = _with_slice_counts(members, levels[-1]).withColumn("slice", F.pmod(F.hash("user_id"), "n_slices"))
+        return cls(levels, sliced, rank)
+
+    def locate(self, users: DataFrame) -> DataFrame:
+        users = _in_root(users)
+        for centres in self.levels:
+            users = _descend(users, centres, self.rank)
+        return users
 
     def promising_slices(self, users: DataFrame) -> DataFrame:
         """All slices but the home slice of the cells that, by the triangle inequality, may beat a user's ``bar``."""
-        centres, radii = self.centres, self.radii
-
-        @F.arrow_udf("array<int>")
-        def within_reach(directions: pa.Array, bars: pa.Array) -> pa.Array:
-            highest_cosines = np.cos(np.maximum(_angles(directions, centres) - radii, 0))
-            user, cell = np.nonzero(highest_cosines > bars.to_numpy()[:, None])
-            starts = np.searchsorted(user, np.arange(len(bars) + 1))
-            return pa.ListArray.from_arrays(starts.astype(np.int32), cell.astype(np.int32))
-
-        return (
-            users.withColumnRenamed("cell", "home")
-            .withColumn("cell", F.explode(within_reach("direction", "bar")))
-            .where(_per_cell(self.n_slices) > 0)
-            .withColumn("slice", F.explode(F.sequence(F.lit(0), _per_cell(self.n_slices) - 1)))
-            .where("cell != home OR slice > 0")
-            .select("user_id", "direction", "cell", "slice")
-        )
+
+        def within_reach(searches: pa.Table, children: pa.Table, cosines: np.ndarray) -> pa.Table:
+            highest = np.cos(np.maximum(np.arccos(cosines) - children["radius"].to_numpy(), 0))
+            search, child = np.nonzero(highest > searches["bar"].to_numpy()[:, None])
+            return searches.select(carried).take(search).append_column("cell", children["child"].take(child))
+
+        carried = ["user_id", "direction", "bar", "home"]
+        searches = materialize(_in_root(users.withColumnRenamed("cell", "home").select(*carried)))
+        for centres in self.levels:
+            searches = materialize(_against(searches, centres, self.rank, within_reach, searches.schema.toDDL()))
+        counted = _with_slice_counts(searches, self.levels[-1])
+        slices = F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1))
+        return counted.withColumn("slice", slices).where("cell != home OR slice > 0")
 
     def compare(self, searches: DataFrame, k: int) -> DataFrame:
-        """The ``k`` nearest members for each user and slice. A much searched slice is copied to several tasks."""
-        rank, n_blocks = self.centres.shape[1], np.zeros(len(self.centres), int)
-        for cell, n_users in searches.groupBy("cell", "slice").count().groupBy("cell").max("count").collect():
-            n_blocks[cell] = math.ceil(n_users / USERS_PER_BLOCK)
-        blocks = _per_cell(n_blocks)
-        searches = searches.withColumn("block", F.pmod(F.xxhash64("user_id"), blocks).cast("int"))
-        members = self.members.where(blocks > 0).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-
-        def nearest(users: pa.Table, others: pa.Table) -> pa.Table:
-            cosines = to_matrix(users["direction"], rank) @ to_matrix(others["direction"], rank).T
+        """The ``k`` nearest members for each user and slice."""
+
+        def nearest(users: pa.Table, others: pa.Table, cosines: np.ndarray) -> pa.Table:
             n = min(k, len(others))
             best = np.argpartition(-cosines, n - 1, axis=1)[:, :n]
             return pa.table(
                 {
                     "user_id": users["user_id"].take(np.repeat(np.arange(len(users)), n)),
                     "other": others["user_id"].take(best.ravel()),
-                    "cosine": np.minimum(np.take_along_axis(cosines, best, axis=1).ravel(), 1.0),
+                    "cosine": np.take_along_axis(cosines, best, axis=1).ravel(),
                 }
             )
 
-        keys, id_type = ("cell", "slice", "block"), dict(searches.dtypes)["user_id"]
-        together = searches.groupBy(*keys).cogroup(members.groupBy(*keys))
-        return together.applyInArrow(nearest, f"user_id {id_type}, other {id_type}, cosine double")
+        id_type = dict(searches.dtypes)["user_id"]
+        schema = f"user_id {id_type}, other {id_type}, cosine double"
+        return _against(searches, self.members, self.rank, nearest, schema, "slice")
+
+
+def _against(users: DataFrame, others: DataFrame, rank: int, step: Callable, schema: str, *within: str) -> DataFrame:
+    """Apply ``step`` to the users and others of each cell, and their cosines. A busy cell takes several tasks."""
+    keys = ["cell", *within]
+    dealt, copies = in_blocks(users, others, keys, USERS_PER_BLOCK, salt_by="user_id")
+
+    def apply(own: pa.Table, other: pa.Table) -> pa.Table:
+        cosines = to_matrix(own["direction"], rank) @ to_matrix(other["direction"], rank).T
+        return step(own, other, cosines.clip(-1, 1)) if cosines.size else pa.table({})
+
+    return dealt.groupBy(*keys, "block").cogroup(copies.groupBy(*keys, "block")).applyInArrow(apply, schema)
+
+
+def _descend(users: DataFrame, centres: DataFrame, rank: int) -> DataFrame:
+    """Move each user to the child of their ``cell`` with the nearest centre, and note the ``angle`` to that."""
+
+    def nearest(own: pa.Table, children: pa.Table, cosines: np.ndarray) -> pa.Table:
+        found = {"cell": children["child"].take(cosines.argmax(axis=1)), "angle": np.arccos(cosines.max(axis=1))}
+        return pa.table({"user_id": own["user_id"], "direction": own["direction"], **found})
+
+    schema = f"user_id {dict(users.dtypes)['user_id']}, direction array<double>, cell bigint, angle double"
+    return materialize(_against(users, centres, rank, nearest, schema))
+
+
+def _in_root(users: DataFrame) -> DataFrame:
+    return users.withColumn("cell", F.lit(0).cast("bigint"))
+
+
+def _with_slice_counts(users: DataFrame, last_level: DataFrame) -> DataFrame:
+    return lookup(users, last_level.selectExpr("child AS cell", "n_slices"), "cell", salt_by="user_id")
 
 
 def _directions(users: DataFrame) -> DataFrame:
@@ -126,26 +166,6 @@ def _directions(users: DataFrame) -> DataFrame:
     )
 
 
-def _with_cells(users: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add the ``cell`` of the nearest centre and the ``angle`` to it."""
-
-    @F.arrow_udf("cell int, angle double")
-    def locate(directions: pa.Array) -> pa.Array:
-        angles = _angles(directions, centres)
-        cells = angles.argmin(axis=1).astype(np.int32)
-        return pa.StructArray.from_arrays([cells, angles.min(axis=1)], ["cell", "angle"])
-
-    return users.withColumn("location", locate("direction")).select("user_id", "direction", "location.*")
-
-
-def _angles(directions: pa.Array, centres: np.ndarray) -> np.ndarray:
-    return np.arccos(np.clip(to_matrix(directions, centres.shape[1]) @ centres.T, -1, 1))
-
-
-def _per_cell(values: np.ndarray) -> Column:
-    return F.get(integer_list(values, "int"), "cell")
-
-
 def _best(pairs: DataFrame, k: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("cosine"), "other"))
     return pairs.withColumn("place", place).where(F.col("place") <= k)

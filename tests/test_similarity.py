@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 
 from scoreloom.functions.arrays import to_lists
-from scoreloom.operators import neighbours
+from scoreloom.operators import audience_similarity, neighbours
 from scoreloom.operators.audience_similarity import nearest_titles
 from scoreloom.plans.reports_sql import NEAREST_TITLES
 from scoreloom.sources.inputs import Inputs
@@ -29,12 +29,21 @@ def test_collectors_change_nothing_in_the_result(spark, collectors_dir, chunk_si
     assert_same_rows(found, run_sql(collectors_dir, NEAREST_TITLES))
 
 
+def test_titles_too_popular_for_one_task_change_nothing_in_the_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(audience_similarity, "MIN_HOT_AUDIENCE", 0)
+    draw = np.random.default_rng(6)
+    train = [(i, i // 4, int(draw.integers(0, 3 if i % 2 else 90)), 5) for i in range(800)]
+    data_dir = write_tables(tmp_path, train_ratings=train, test_pairs=[])
+    assert_same_rows(nearest_titles(Inputs(spark, data_dir).interactions), run_sql(data_dir, NEAREST_TITLES))
+
+
 def as_users(spark, factors: np.ndarray):
     return spark.createDataFrame(pa.table({"user_id": np.arange(len(factors)), "factors": to_lists(factors)}))
 
 
-@pytest.mark.parametrize("tolerance", [0.0, 0.01])
-def test_neighbours_keep_their_guarantee_across_cells_and_slices(spark, monkeypatch, tolerance):
+@pytest.mark.parametrize("tolerance, fan_out", [(0.0, 512), (0.01, 512), (0.0, 4)])
+def test_neighbours_keep_their_guarantee_across_cells_and_slices(spark, monkeypatch, tolerance, fan_out):
+    monkeypatch.setattr(neighbours, "FAN_OUT", fan_out)
     monkeypatch.setattr(neighbours, "USERS_PER_BLOCK", 40)
     draw = np.random.default_rng(1)
     users, candidates = draw.random((150, 5)) ** 3, draw.random((900, 5)) ** 3
