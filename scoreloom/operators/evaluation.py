@@ -66,18 +66,18 @@ def errors_by_fold(predictions: DataFrame, folds: Iterable[int]) -> DataFrame:
     )
 
 
-def errors_by_novelty(predictions: DataFrame) -> DataFrame:
+def errors_by_novelty(predictions: DataFrame, counts: Column) -> DataFrame:
     """Out-of-fold error and test share of seen and of unseen users, and the ``expected_rmse`` at the test set's mix.
 
     ``predictions`` holds both splits. A train row's user is seen if they have a score in another fold, and a test
-    row's user if they have any.
+    row's user if they have any. All rows tell who was seen, and those for which ``counts`` holds are measured.
     """
     scored, is_test = F.col("score").isNotNull(), F.col("split") == TEST
     folds = predictions.where(scored).groupBy("user_id").agg(F.expr("min(fold) AS low"), F.expr("max(fold) AS high"))
     # Spans the two rows of the result.
     both_kinds = Window.partitionBy()
     return (
-        lookup(predictions, folds, "user_id")
+        lookup(predictions.where(counts), folds, "user_id")
         .groupBy(F.when(is_test, F.expr("low IS NOT NULL")).when(scored, F.expr("low < high")).alias("user_seen"))
         .agg(
             F.count("score").alias("n_valid"),

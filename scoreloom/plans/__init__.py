@@ -1,6 +1,6 @@
 """Batch jobs.
 
-A job takes a session and the folder of the input tables, and returns a DataFrame. Jobs that store
+A job takes a session and the folder of the input tables, or an ``Inputs``, and returns a DataFrame. Jobs that store
 something also take ``output_dir``; without it they write to a new folder under ``spark.checkpoint.dir``.
 The ``*_sql`` modules state the same results in DuckDB SQL, for the tests to compare with.
 """

@@ -10,19 +10,19 @@ from scoreloom.operators.evaluation import stop_curves_early
 from scoreloom.operators.folds import FoldScheme
 from scoreloom.operators.interactions import ROW_COLUMNS, resplit, without_placeholders
 from scoreloom.operators.offsets import fit_offsets
-from scoreloom.sources.inputs import Inputs
+from scoreloom.sources.inputs import Folder, Inputs
 from scoreloom.sources.workspace import materialize, output_folder
 
 
 def baseline_experiment(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folder,
     output_dir: str | None = None,
     scheme: FoldScheme = FoldScheme(),
     version: int = 1,
 ) -> DataFrame:
     """Cross-validate a model of plain means on id-based folds, and write both prediction files."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     train, test = resplit(without_placeholders(inputs.interactions))
     train = scheme.assign_by_id(train)
     rows = FoldMeans.fit(train, scheme.n_folds).predict(train.unionByName(test, allowMissingColumns=True))
@@ -31,24 +31,24 @@ def baseline_experiment(
     return publish(predictions, inputs.template, folder, version).table()
 
 
-def error_by_segment(spark: SparkSession, data_dir: str, scheme: FoldScheme = FoldScheme()) -> DataFrame:
+def error_by_segment(spark: SparkSession, data_dir: Folder, scheme: FoldScheme = FoldScheme()) -> DataFrame:
     """Break the means model's out-of-fold error down by how much history the user and the title had."""
-    train = scheme.assign_by_id(Inputs(spark, data_dir).train)
+    train = scheme.assign_by_id(Inputs.of(spark, data_dir).train)
     return errors_by_history(FoldMeans.fit(train, scheme.n_folds).predict(train))
 
 
 def early_stopping(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folder,
     settings: BoostingSettings = BoostingSettings(max_rounds=1_000),
     scheme: FoldScheme = FoldScheme(),
 ) -> DataFrame:
     """Trace the errors of boosting toward user means in each row fold, stop by patience and mark the best round."""
-    train = scheme.assign_by_id(Inputs(spark, data_dir).train).withColumn("fold", F.col("row_fold"))
+    train = scheme.assign_by_id(Inputs.of(spark, data_dir).train).withColumn("fold", F.col("row_fold"))
     curves = user_mean_curves(train, scheme.n_folds, settings.learning_rate, settings.max_rounds)
     return stop_curves_early(curves, settings.patience)
 
 
-def bias_baseline(spark: SparkSession, data_dir: str, penalty: float = 10.0) -> DataFrame:
+def bias_baseline(spark: SparkSession, data_dir: Folder, penalty: float = 10.0) -> DataFrame:
     """Separate generous users from good titles by fitting regularized offsets to the scores."""
-    return fit_offsets(Inputs(spark, data_dir).train, penalty)
+    return fit_offsets(Inputs.of(spark, data_dir).train, penalty)

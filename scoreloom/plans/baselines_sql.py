@@ -2,7 +2,7 @@
 
 from scoreloom.plans.shared_sql import ID_FOLDS
 
-_FOLD_PREDICTIONS = f"""{ID_FOLDS},
+FOLD_PREDICTIONS = f"""{ID_FOLDS},
 training AS (
     SELECT * FROM (SELECT *, unnest([0, 1, 2, 3, 4]) AS fold FROM id_folds)
     WHERE fold <> last_fold AND score IS NOT NULL
@@ -22,7 +22,7 @@ predictions AS (
 )"""
 
 MEANS_PREDICTIONS = f"""
-WITH {_FOLD_PREDICTIONS}
+WITH {FOLD_PREDICTIONS}
 SELECT split, row_id, user_id, anime_id, score, min(fold) FILTER (split = 'train') AS fold,
        avg(fold_pred) AS raw_pred, least(greatest(raw_pred, 1), 10) AS pred,
        (SELECT sqrt(avg((score - fold_pred) ^ 2)) FROM predictions) AS cv_rmse
@@ -36,7 +36,7 @@ _BANDS = ",".join(
     for side in ("user", "title")
 )
 ERRORS_BY_HISTORY = f"""
-WITH {_FOLD_PREDICTIONS}
+WITH {FOLD_PREDICTIONS}
 SELECT {_BANDS}, count(*) AS n_rows, avg(score) AS mean_score, avg(fold_pred) AS mean_pred,
        sqrt(avg((score - fold_pred) ^ 2)) AS rmse
 FROM predictions WHERE score IS NOT NULL GROUP BY ALL

@@ -4,37 +4,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.operators.encoding import CATEGORICAL_COLUMNS, Encoding, code_column, id_dictionaries, new_id_codes
-from scoreloom.operators.interactions import ROW_KEY
+from scoreloom.operators.features import PlainFeatures
+from scoreloom.operators.folds import FoldScheme, balanced_user_folds
+from scoreloom.operators.interactions import ROW_COLUMNS, ROW_KEY, TRAIN, without_placeholders
+from scoreloom.operators.joins import lookup
 from scoreloom.operators.partitioning import spread
 from scoreloom.operators.views import view_counts
-from scoreloom.sources.inputs import Inputs
+from scoreloom.session import run_concurrently
+from scoreloom.sources.inputs import Folder, Inputs
+from scoreloom.sources.schemas import ID_COLUMNS
 from scoreloom.sources.stored import BatchTable, StoredTable
 from scoreloom.sources.workspace import output_folder
 
 
-def label_dictionaries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def label_dictionaries(spark: SparkSession, data_dir: Folder, output_dir: str | None = None) -> DataFrame:
     """Build and store the sorted value-to-code dictionaries of the eight categorical columns."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     table = StoredTable(spark, f"{output_folder(spark, 'label_dictionaries', output_dir)}/dictionaries")
     return table.save(Encoding.fit(inputs.interactions, inputs.catalogue).dictionaries)
 
 
-def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_encode(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Replace the eight categorical columns of every interaction by dense sorted codes."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     encoded = Encoding.fit(inputs.interactions, inputs.catalogue).encode(inputs.interactions)
     return encoded.select(*ROW_KEY, *map(code_column, CATEGORICAL_COLUMNS))
 
 
-def count_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+def encoded_features(spark: SparkSession, data_dir: Folder, scheme: FoldScheme = FoldScheme()) -> DataFrame:
+    """Give every row its plain features, the sorted codes of its ids, be they numbers or text, and its user's fold."""
+    inputs = Inputs.of(spark, data_dir)
+    features, encoding, folds = run_concurrently(
+        spark,
+        lambda: PlainFeatures.build(inputs.interactions, inputs.catalogue, inputs.genres),
+        lambda: Encoding.fit(inputs.interactions, None, ID_COLUMNS),
+        lambda: balanced_user_folds(inputs.train, scheme.n_user_folds),
+    )
+    rows = encoding.encode(without_placeholders(inputs.interactions))
+    rows = lookup(rows, folds.select("user_id", "user_fold"), "user_id", keys_from=inputs.interactions)
+    user_fold = F.when(F.col("split") == TRAIN, F.col("user_fold")).alias("user_fold")
+    return features.design(rows).assemble().select(*ROW_COLUMNS, "features", *map(code_column, ID_COLUMNS), user_fold)
+
+
+def count_matrices(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Count interactions per user and attribute value for all seven views, as sparse matrices."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     return view_counts(spread(inputs.interactions), inputs.catalogue)
 
 
-def extend_dictionaries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def extend_dictionaries(spark: SparkSession, data_dir: Folder, output_dir: str | None = None) -> DataFrame:
     """Append the feed's new users and titles to the stored id dictionaries, changing no code that is in use."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     table = BatchTable(spark, f"{output_folder(spark, 'extend_dictionaries', output_dir)}/id_dictionaries")
     if not table.exists():
         table.append(id_dictionaries(inputs.interactions).withColumn("is_new", F.lit(False)))

@@ -1,5 +1,7 @@
 """The results of the encoding jobs, stated in DuckDB SQL."""
 
+from scoreloom.plans.features_sql import DESIGN_MATRIX
+from scoreloom.plans.folds_sql import BALANCED_USER_FOLDS
 from scoreloom.plans.shared_sql import ENRICHED, INTERACTIONS, VIEW_VALUES
 
 _COLUMNS = ("user_id", "anime_id", "genres", "producers", "licensors", "studios", "source", "franchise")
@@ -20,6 +22,14 @@ SELECT split, row_id,
 FROM enriched
 """
 
+ENCODED_FEATURES = f"""
+WITH {INTERACTIONS}
+SELECT split, row_id, user_id, anime_id, if(split = 'train', score, NULL) AS score, features,
+       user_id_encoded, anime_id_encoded, if(split = 'train', user_fold, NULL) AS user_fold
+FROM interactions JOIN ({DESIGN_MATRIX}) USING (split, row_id) JOIN ({ENCODED_ROWS}) USING (split, row_id)
+LEFT JOIN ({BALANCED_USER_FOLDS}) USING (user_id)
+"""
+
 VIEW_COUNTS = f"""
 WITH {VIEW_VALUES}
 SELECT view_name, user_id, attr_value, count(*) AS n_rows FROM view_values GROUP BY ALL

@@ -7,57 +7,57 @@ from scoreloom.operators import counts
 from scoreloom.operators.features import RATE_FEATURES, USER_FEATURES, PlainFeatures, title_features
 from scoreloom.operators.interactions import ROW_COLUMNS, ROW_KEY, check_row_count, without_placeholders
 from scoreloom.operators.partitioning import spread
-from scoreloom.sources.inputs import Inputs
+from scoreloom.sources.inputs import Folder, Inputs
 from scoreloom.sources.schemas import CATALOGUE_COUNTS
 from scoreloom.sources.stored import StoredTable, VersionedFolder
 from scoreloom.sources.workspace import output_folder
 
 
-def franchise_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def franchise_key(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Derive a short key from each title's name, so that sequels and films fall together."""
-    return counts.title_franchises(Inputs(spark, data_dir).catalogue)
+    return counts.title_franchises(Inputs.of(spark, data_dir).catalogue)
 
 
-def aired_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def aired_year(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Read the first year of airing out of each title's free-text dates."""
-    return title_features(Inputs(spark, data_dir).catalogue).select("anime_id", "aired_year")
+    return title_features(Inputs.of(spark, data_dir).catalogue).select("anime_id", "aired_year")
 
 
-def duration_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+def duration_minutes(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Turn each title's free-text duration into minutes."""
-    return title_features(Inputs(spark, data_dir).catalogue).select("anime_id", "duration_min")
+    return title_features(Inputs.of(spark, data_dir).catalogue).select("anime_id", "duration_min")
 
 
-def engagement_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_rates(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Relate each title's dropped, completed and watching counts to the people who plan to watch it."""
-    return title_features(Inputs(spark, data_dir).catalogue).select("anime_id", *RATE_FEATURES)
+    return title_features(Inputs.of(spark, data_dir).catalogue).select("anime_id", *RATE_FEATURES)
 
 
-def explode_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+def explode_genres(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Turn each title's genre list into one row per tag."""
-    return counts.title_tags(Inputs(spark, data_dir).catalogue)
+    return counts.title_tags(Inputs.of(spark, data_dir).catalogue)
 
 
-def user_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_count(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Count each user's interactions over train and test together."""
-    return counts.user_counts(Inputs(spark, data_dir).interactions)
+    return counts.user_counts(Inputs.of(spark, data_dir).interactions)
 
 
-def user_genre_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_genre_count(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Count how often each user meets each single tag."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     return counts.user_tag_counts(spread(inputs.interactions), inputs.catalogue)
 
 
-def user_franchise_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_franchise_count(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Count each user's interactions per franchise."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     return counts.user_franchise_counts(inputs.interactions, counts.title_franchises(inputs.catalogue))
 
 
-def user_genre_pivot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def user_genre_pivot(spark: SparkSession, data_dir: Folder, output_dir: str | None = None) -> DataFrame:
     """Give every user who met a genre list one count per model genre, and store that as a wide table."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     profiles = counts.user_profiles(inputs.interactions, inputs.catalogue, inputs.genres).dropna(subset="genre_counts")
     table = StoredTable(spark, f"{output_folder(spark, 'user_genre_pivot', output_dir)}/user_genres")
     entries = [f"count_{i}" for i in range(len(inputs.genres))]
@@ -65,9 +65,9 @@ def user_genre_pivot(spark: SparkSession, data_dir: str, output_dir: str | None
     return stored.select("user_id", F.array(*entries).cast("array<bigint>").alias("genre_counts"))
 
 
-def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feature_table(spark: SparkSession, data_dir: Folder, output_dir: str | None = None) -> DataFrame:
     """Build every text, count and ratio feature for train and test together, and store them divided by split."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     features = PlainFeatures.build(inputs.interactions, inputs.catalogue, inputs.genres)
     rows = features.attach(spread(inputs.interactions)).select(
         *ROW_COLUMNS,
@@ -88,9 +88,9 @@ def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
-def design_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def design_matrix(spark: SparkSession, data_dir: Folder, output_dir: str | None = None) -> DataFrame:
     """Lay out the plain features of every row in the models' order, beside the label, and store that order."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     features = PlainFeatures.build(inputs.interactions, inputs.catalogue, inputs.genres)
     design = features.design(spread(without_placeholders(inputs.interactions)))
     names = VersionedFolder(spark, f"{output_folder(spark, 'design_matrix', output_dir)}/feature_names")

@@ -5,7 +5,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.operators.folds import FoldScheme, balanced_user_folds, leakage_by_fold, with_row_folds
-from scoreloom.sources.inputs import Inputs
+from scoreloom.sources.inputs import Folder, Inputs
 from scoreloom.sources.stored import StoredTable
 from scoreloom.sources.workspace import output_folder
 
@@ -13,33 +13,33 @@ COLLAPSED = FoldScheme()
 OVERLAPPING = FoldScheme(overlapping=True)
 
 
-def row_kfold(spark: SparkSession, data_dir: str, scheme: FoldScheme = COLLAPSED) -> DataFrame:
+def row_kfold(spark: SparkSession, data_dir: Folder, scheme: FoldScheme = COLLAPSED) -> DataFrame:
     """Shuffle the train rows reproducibly into folds of equal size."""
-    return with_row_folds(Inputs(spark, data_dir).train.select("row_id"), scheme.n_folds, scheme.seed)
+    return with_row_folds(Inputs.of(spark, data_dir).train.select("row_id"), scheme.n_folds, scheme.seed)
 
 
-def user_group_kfold(spark: SparkSession, data_dir: str, scheme: FoldScheme = COLLAPSED) -> DataFrame:
+def user_group_kfold(spark: SparkSession, data_dir: Folder, scheme: FoldScheme = COLLAPSED) -> DataFrame:
     """Put each train user wholly into one fold, balancing the folds' row counts."""
-    return balanced_user_folds(Inputs(spark, data_dir).train, scheme.n_user_folds)
+    return balanced_user_folds(Inputs.of(spark, data_dir).train, scheme.n_user_folds)
 
 
 def fold_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, scheme: FoldScheme = COLLAPSED
+    spark: SparkSession, data_dir: Folder, output_dir: str | None = None, scheme: FoldScheme = COLLAPSED
 ) -> DataFrame:
     """Give every train row one validation fold, from its row fold and its user's fold, and store the table."""
-    folds = scheme.assign(Inputs(spark, data_dir).train).select("row_id", "user_id", "row_fold", "user_fold", "fold")
+    folds = scheme.assign(Inputs.of(spark, data_dir).train).select("row_id", "user_id", "row_fold", "user_fold", "fold")
     table = StoredTable(spark, f"{output_folder(spark, 'fold_table', output_dir)}/folds")
     return table.save(folds, check=scheme.check_coverage, scheme=asdict(scheme))
 
 
-def cold_start_folds(spark: SparkSession, data_dir: str, scheme: FoldScheme = OVERLAPPING) -> DataFrame:
+def cold_start_folds(spark: SparkSession, data_dir: Folder, scheme: FoldScheme = OVERLAPPING) -> DataFrame:
     """List each fold's training and validation rows; it validates a random share plus all rows of some unseen users."""
-    rows = scheme.assign(Inputs(spark, data_dir).train)
+    rows = scheme.assign(Inputs.of(spark, data_dir).train)
     scheme.check_coverage(rows)
     return scheme.roles(rows).select("fold", "row_id", "user_id", "row_fold", "user_fold", "fold_role")
 
 
-def fold_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def fold_leakage_audit(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Measure on id-based folds how many validation rows really have an unseen user, overlapping and collapsed."""
-    rows = COLLAPSED.assign_by_id(Inputs(spark, data_dir).train)
+    rows = COLLAPSED.assign_by_id(Inputs.of(spark, data_dir).train)
     return leakage_by_fold(rows, {"overlapping": OVERLAPPING, "collapsed": COLLAPSED})

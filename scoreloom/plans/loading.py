@@ -16,48 +16,50 @@ from scoreloom.operators.interactions import (
     with_row_numbers,
 )
 from scoreloom.session import run_concurrently
-from scoreloom.sources.inputs import FLOW_TABLES, Inputs
+from scoreloom.sources.inputs import FLOW_TABLES, Folder, Inputs
 from scoreloom.sources.schemas import CATALOGUE_COLUMNS
 from scoreloom.sources.stored import BatchTable, StoredTable
 from scoreloom.sources.workspace import materialize, output_folder
 
 
-def load_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_inputs(spark: SparkSession, data_dir: Folder, output_dir: str | None = None) -> DataFrame:
     """Export the four inputs as CSV, then load them from there: all rows, stacked, with their catalogue columns."""
     folder = output_folder(spark, "load_inputs", output_dir)
-    return load_rows(Inputs(spark, data_dir).export_csv(f"{folder}/csv"), folder)
+    return load_rows(Inputs.of(spark, data_dir).export_csv(f"{folder}/csv"), folder)
 
 
 def load_rows(inputs: Inputs, output_dir: str) -> DataFrame:
-    """Stack and enrich the rows, failing on a missing input or column, and store the out-of-fold skeleton."""
+    """Stack and enrich the rows, failing on a missing or malformed input, and store the out-of-fold skeleton."""
     inputs.require(*FLOW_TABLES)
     rows = with_catalogue(inputs.interactions, inputs.catalogue).select(*ROW_COLUMNS, *CATALOGUE_COLUMNS)
     check_row_count(rows, inputs.interactions)
+    # The template adds no column, so nothing else would parse its rows.
+    inputs.template.agg(*map(F.count, inputs.template.columns)).first()
     StoredTable(inputs.spark, f"{output_dir}/oof_skeleton").save(oof_skeleton(inputs.interactions))
     return rows
 
 
-def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_inputs(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Count the rows that break each expectation on train, test, catalogue and template, without stopping."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     return input_checks(inputs.interactions, inputs.catalogue, inputs.template)
 
 
-def stack_and_number_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stack_and_number_rows(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Stack train and test with a gapless row number, train first, so that position splits them again."""
-    return with_row_numbers(Inputs(spark, data_dir).interactions).select("row_no", *ROW_COLUMNS)
+    return with_row_numbers(Inputs.of(spark, data_dir).interactions).select("row_no", *ROW_COLUMNS)
 
 
-def enrich_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_interactions(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Add the catalogue columns to every interaction, keeping those without a known title."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     rows = with_catalogue(inputs.interactions, inputs.catalogue)
     return rows.select(*ROW_KEY, "user_id", "anime_id", "matched", *CATALOGUE_COLUMNS)
 
 
-def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+def preview_rows(spark: SparkSession, data_dir: Folder, n: int = 5) -> DataFrame:
     """Show the first rows of each split with their title's name and their user's number of interactions."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     first = first_rows(inputs.interactions, n)
     names = inputs.catalogue.join(F.broadcast(first), "anime_id", "left_semi").select("anime_id", "japanese_name")
     counts = user_counts(inputs.interactions.join(F.broadcast(first), "user_id", "left_semi"))
@@ -65,13 +67,13 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     return shown.select("place", *ROW_COLUMNS, "japanese_name", "user_count")
 
 
-def ingest_rating_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_rating_csv(spark: SparkSession, data_dir: Folder, output_dir: str | None = None) -> DataFrame:
     """Parse raw CSV exports into the typed table ``ratings``, and set bad lines aside in ``quarantine``.
 
     Lines that are stored already are skipped, so the job can be run again as more exports arrive.
     """
     folder = output_folder(spark, "ingest_rating_csv", output_dir)
-    parsed = materialize(csv_lines.parse_ratings(Inputs(spark, data_dir).table("rating_csv_lines")))
+    parsed = materialize(csv_lines.parse_ratings(Inputs.of(spark, data_dir).table("rating_csv_lines")))
     is_ok = F.col("status") == csv_lines.OK
 
     def store_new_lines(name: str, lines: DataFrame) -> DataFrame:
@@ -90,6 +92,6 @@ def ingest_rating_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     return ratings.unionByName(quarantine.drop("line_text"), allowMissingColumns=True)
 
 
-def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_csv_types(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Infer the column types of each raw CSV export from all its lines."""
-    return csv_lines.infer_types(Inputs(spark, data_dir).table("rating_csv_lines"))
+    return csv_lines.infer_types(Inputs.of(spark, data_dir).table("rating_csv_lines"))

@@ -1,12 +1,14 @@
 """Jobs that fit, reload, compare and apply boosted models."""
 
 import itertools
+import logging
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, replace
 from functools import reduce
 from statistics import fmean
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.functions.numeric import clamp_score, rmse
@@ -18,30 +20,35 @@ from scoreloom.operators.embeddings import factor_layout
 from scoreloom.operators.evaluation import pooled_score
 from scoreloom.operators.features import TITLE_FEATURES, USER_FEATURES, PlainFeatures
 from scoreloom.operators.folds import FoldScheme
-from scoreloom.operators.forests import Forest
+from scoreloom.operators.forests import load_forests
 from scoreloom.operators.interactions import resplit
 from scoreloom.operators.partitioning import fits_one_task, spread
 from scoreloom.operators.recommendation import best_unmet_titles
-from scoreloom.plans.presets import QUICK_BOOSTING, QUICK_FEATURES
 from scoreloom.preprocessing import FeatureSettings, FeatureStore
 from scoreloom.session import map_concurrently
-from scoreloom.sources.inputs import Inputs
+from scoreloom.sources.inputs import Folder, Inputs
 from scoreloom.sources.stored import StoredTable, VersionedFolder
 from scoreloom.sources.workspace import materialize, output_folder
 
+logger = logging.getLogger(__name__)
+
 SCHEME = FoldScheme()
 
 # Single models are validated on the first fold of this scheme: a fifth of the rows, plus all rows of some users.
 HOLDOUT_SCHEME = FoldScheme(overlapping=True)
 
-TUNING_GRID = {"max_depth": (3, 5), "learning_rate": (0.3, 0.6)}
+TUNING_GRID = {"max_depth": (5, 7), "learning_rate": (0.01, 0.05)}
+CATEGORICAL_FEATURES = ("source", "licensors", "studios")
 
 
 def boosted_fit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostingSettings = QUICK_BOOSTING
+    spark: SparkSession,
+    data_dir: Folder,
+    output_dir: str | None = None,
+    settings: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """Fit and save one model on the plain features, and predict its validation rows at the best round."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     design = _plain_design(inputs, HOLDOUT_SCHEME.assign_by_id(inputs.train))
     model = _fit_holdout(design, settings)
     model.save(VersionedFolder(spark, f"{output_folder(spark, 'boosted_fit', output_dir)}/model"))
@@ -50,12 +57,12 @@ def boosted_fit(
 
 
 def boosted_learning_curve(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_BOOSTING
+    spark: SparkSession, data_dir: Folder, settings: BoostingSettings = BoostingSettings()
 ) -> DataFrame:
     """Report a model's training and validation error after every round, and the round that early stopping picks."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     design = _plain_design(inputs, HOLDOUT_SCHEME.assign_by_id(inputs.train))
-    model = _fit_holdout(design, settings, trace_training=True)
+    model = _fit_holdout(design, settings)
     sizes = [rows.count() for rows in HOLDOUT_SCHEME.split(design.rows.dropna(subset="score"), 0)]
     return spark.createDataFrame(
         [
@@ -67,15 +74,40 @@ def boosted_learning_curve(
     )
 
 
+def categorical_model(
+    spark: SparkSession,
+    data_dir: Folder,
+    output_dir: str | None = None,
+    settings: BoostingSettings = BoostingSettings(),
+    categorical: Sequence[str] = CATEGORICAL_FEATURES,
+) -> DataFrame:
+    """Fit and save trees that take catalogue columns as unordered categories, beside the plain features and alone."""
+    inputs, folder = Inputs.of(spark, data_dir), output_folder(spark, "categorical_model", output_dir)
+    design = _plain_design(inputs, HOLDOUT_SCHEME.assign_by_id(inputs.train))
+    design = design.with_categorical(categorical, inputs.catalogue)
+    designs = {"with_categories": design, "categories_alone": design.select([])}
+
+    def fit_and_reload(name: str) -> BoostedModel:
+        store = VersionedFolder(spark, f"{folder}/{name}")
+        _fit_holdout(designs[name], settings).save(store)
+        return BoostedModel.load(store)
+
+    beside, alone = map_concurrently(spark, fit_and_reload, designs, 2 if fits_one_task(design.rows) else 1)
+    rows = beside.predict(_holdout_vectors(design)).drop("vector")
+    rows = alone.predict(Design(rows, {}).vectors(), "category_pred")
+    errors = _best_error(beside).alias("valid_rmse"), _best_error(alone).alias("category_rmse")
+    return rows.select("row_id", "score", *categorical, "raw_pred", "category_pred", *errors)
+
+
 def feature_group_ablation(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folder,
     output_dir: str | None = None,
-    settings: BoostingSettings = QUICK_BOOSTING,
-    features: FeatureSettings = QUICK_FEATURES,
+    settings: BoostingSettings = BoostingSettings(),
+    features: FeatureSettings = FeatureSettings(),
 ) -> DataFrame:
     """Compare models on user counts, catalogue features, embeddings and all together, to see what each earns."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     store = FeatureStore(inputs, output_folder(spark, "feature_group_ablation", output_dir))
     if not store.is_current(features):
         store.build(features)
@@ -98,9 +130,9 @@ def feature_group_ablation(
 
 def cv_train(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folder,
     output_dir: str | None = None,
-    settings: BoostingSettings = QUICK_BOOSTING,
+    settings: BoostingSettings = BoostingSettings(),
     assignment: DataFrame | None = None,
     feature_names: Sequence[str] | None = None,
 ) -> DataFrame:
@@ -109,7 +141,7 @@ def cv_train(
     ``assignment`` maps ``row_id`` to a ``fold`` from 0 to 4, by default from the ids. ``feature_names`` chooses among
     the plain features.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     folder = inputs.work_folder("cross_validation", output_dir)
     if assignment is None:
         train = SCHEME.assign_by_id(inputs.train)
@@ -119,59 +151,86 @@ def cv_train(
     design = _plain_design(inputs, train)
     design = design.select(feature_names or design.names)
 
-    models = FoldModels.fit(design, SCHEME, settings, f"{folder}/models")
+    origin = {"inputs": inputs.fingerprint(), "run": uuid.uuid4().hex}
+    models = FoldModels.fit(design, SCHEME, settings, f"{folder}/models", **origin)
     predictions = models.predict_out_of_fold(design).select(*inputs.train.columns, "fold", "raw_pred")
-    predictions = StoredTable(spark, f"{folder}/out_of_fold").save(predictions)
+    predictions = StoredTable(spark, f"{folder}/out_of_fold").save(predictions, settings=asdict(settings), **origin)
     errors = dict(predictions.rollup("fold").agg(rmse(F.col("score"), F.col("raw_pred"))).collect())
     fold_rmse = F.get(F.lit([errors.get(fold) for fold in SCHEME.folds]), "fold")
     return predictions.drop("user_id", "anime_id").withColumns({"fold_rmse": fold_rmse, "cv_rmse": F.lit(errors[None])})
 
 
-def saved_fold_models(inputs: Inputs, output_dir: str | None = None) -> FoldModels:
-    """Load the models that :func:`cv_train` saved, running it first if it never ran there."""
-    return FoldModels.load(inputs.spark, f"{_trained_folder(inputs, output_dir)}/models", SCHEME.folds)
+def trained_folder(inputs: Inputs, output_dir: str | None, settings: BoostingSettings | None = None) -> str:
+    """Where a whole run of :func:`cv_train` on today's inputs is saved. It is made first if there is none.
+
+    If ``settings`` are given, the run must have had them. Otherwise any will do, and a new run takes the defaults.
+    """
+    spark, folder = inputs.spark, inputs.work_folder("cross_validation", output_dir)
+    finished = StoredTable(spark, f"{folder}/out_of_fold")
+    wanted = {"inputs": inputs.fingerprint()} | ({"settings": asdict(settings)} if settings else {})
+    stores = (model_store(spark, f"{folder}/models", fold) for fold in SCHEME.folds)
+    if not (finished.was_made_with(**wanted) and all(s.was_made_with(run=finished.details()["run"]) for s in stores)):
+        cv_train(spark, inputs, folder, settings or BoostingSettings())
+    return folder
+
+
+def saved_fold_models(
+    inputs: Inputs, output_dir: str | None = None, settings: BoostingSettings | None = None
+) -> FoldModels:
+    """Load the models of :func:`trained_folder`."""
+    return FoldModels.load(inputs.spark, f"{trained_folder(inputs, output_dir, settings)}/models", SCHEME.folds)
 
 
-def cv_revalidate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def cv_revalidate(
+    spark: SparkSession, data_dir: Folder, output_dir: str | None = None, settings: BoostingSettings | None = None
+) -> DataFrame:
     """Recompute out-of-fold predictions and score from the saved fold models, beside those made before saving."""
-    inputs = Inputs(spark, data_dir)
-    models = saved_fold_models(inputs, output_dir)
-    first = StoredTable(spark, f"{_trained_folder(inputs, output_dir)}/out_of_fold").load()
-    design = _plain_design(inputs, first.withColumnRenamed("raw_pred", "first_pred"))
-    again = materialize(models.predict_out_of_fold(design).select("row_id", "score", "fold", "first_pred", "raw_pred"))
+    inputs = Inputs.of(spark, data_dir)
+    folder = trained_folder(inputs, output_dir, settings)
+    first = StoredTable(spark, f"{folder}/out_of_fold").load().withColumnRenamed("raw_pred", "first_pred")
+    again = saved_fold_models(inputs, folder).predict_out_of_fold(_plain_design(inputs, first))
+    again = materialize(again.select("row_id", "score", "fold", "first_pred", "raw_pred"))
     return again.withColumn("cv_rmse", F.lit(pooled_score(again)))
 
 
-def cv_predict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def cv_predict(
+    spark: SparkSession, data_dir: Folder, output_dir: str | None = None, settings: BoostingSettings | None = None
+) -> DataFrame:
     """Score every test pair with each saved fold model, then average and clamp."""
-    inputs = Inputs(spark, data_dir)
-    rows = saved_fold_models(inputs, output_dir).predict_average(_plain_design(inputs, inputs.test))
+    inputs = Inputs.of(spark, data_dir)
+    rows = saved_fold_models(inputs, output_dir, settings).predict_average(_plain_design(inputs, inputs.test))
     return rows.withColumn("pred", clamp_score(F.col("raw_pred")))
 
 
-def recommend_titles(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10) -> DataFrame:
+def recommend_titles(
+    spark: SparkSession,
+    data_dir: Folder,
+    output_dir: str | None = None,
+    settings: BoostingSettings | None = None,
+    k: int = 10,
+) -> DataFrame:
     """List for each user the ten catalogue titles they haven't met that the saved fold models score highest."""
-    inputs = Inputs(spark, data_dir)
-    folder = f"{_trained_folder(inputs, output_dir)}/models"
+    inputs = Inputs.of(spark, data_dir)
+    folder = f"{trained_folder(inputs, output_dir, settings)}/models"
     features = PlainFeatures.build(inputs.interactions, inputs.catalogue, inputs.genres)
-    stores = [model_store(spark, folder, fold) for fold in SCHEME.folds]
-    forests = map_concurrently(spark, lambda store: Forest.load(store, list(features.layout)), stores)
+    forests = load_forests(spark, folder, SCHEME.folds, list(features.layout))
     best = best_unmet_titles(inputs.interactions, features, forests, k)
     return best.withColumn("pred", clamp_score(F.col("raw_pred")))
 
 
 def tune_boosting(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folder,
     output_dir: str | None = None,
-    settings: BoostingSettings = replace(QUICK_BOOSTING, max_rounds=6),
+    settings: BoostingSettings = BoostingSettings(),
     grid: Mapping[str, Sequence] = TUNING_GRID,
 ) -> DataFrame:
     """Cross-validate every combination of ``grid`` on the cold-start folds, and store the settings that do best.
 
-    Returns one row per combination, ranked by pooled out-of-fold error.
+    Returns one row per combination, ranked by pooled out-of-fold error. The ranking is fair only among those that
+    ``stopped_by_patience`` in every fold. :func:`tuned_settings` reads the winner back.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     design = _plain_design(inputs, HOLDOUT_SCHEME.assign(inputs.train))
     candidates = [replace(settings, **dict(zip(grid, values))) for values in itertools.product(*grid.values())]
     models = dict(zip(candidates, FoldModels.try_out(design, HOLDOUT_SCHEME, candidates)))
@@ -182,10 +241,14 @@ def tune_boosting(
     store.add_version(settings=asdict(ranked[0]), cv_rmse=errors[ranked[0]])
 
     def report(place: int, candidate: BoostingSettings) -> Row:
+        settled = all(model.stopped_by_patience for model in models[candidate].by_fold.values())
+        if not settled:
+            logger.warning("Candidate %d was cut off by max_rounds, and might do better with more.", place)
         return Row(
             place=place,
             **{name: getattr(candidate, name) for name in grid},
             mean_best_round=fmean(model.best_round for model in models[candidate].by_fold.values()),
+            stopped_by_patience=settled,
             cv_rmse=errors[candidate],
             is_best=place == 1,
         )
@@ -193,23 +256,28 @@ def tune_boosting(
     return spark.createDataFrame([report(place, candidate) for place, candidate in enumerate(ranked, start=1)])
 
 
+def tuned_settings(spark: SparkSession, output_dir: str) -> BoostingSettings:
+    """The settings that won the latest :func:`tune_boosting` in ``output_dir``."""
+    return BoostingSettings(**VersionedFolder(spark, f"{output_dir}/best_settings").details()["settings"])
+
+
 def _plain_design(inputs: Inputs, rows: DataFrame) -> Design:
     return PlainFeatures.build(inputs.interactions, inputs.catalogue, inputs.genres).design(spread(rows))
 
 
-def _fit_holdout(design: Design, settings: BoostingSettings, trace_training: bool = False) -> BoostedModel:
+def _fit_holdout(design: Design, settings: BoostingSettings) -> BoostedModel:
     with training_rows(design) as rows:
-        return fit_boosted(*HOLDOUT_SCHEME.split(rows, 0), design.names, settings, trace_training)
+        return fit_boosted(*HOLDOUT_SCHEME.split(rows, 0), design.names, settings, design.categorical)
 
 
-def _predict_holdout(model: BoostedModel, design: Design) -> DataFrame:
-    _, valid = HOLDOUT_SCHEME.split(design.rows.dropna(subset="score"), 0)
-    valid_rmse = F.lit(model.valid_curve[model.best_round - 1]).alias("valid_rmse")
-    return model.predict(design.with_rows(valid).vectors()).select("row_id", "score", "raw_pred", valid_rmse)
+def _holdout_vectors(design: Design) -> DataFrame:
+    return design.with_rows(HOLDOUT_SCHEME.split(design.rows.dropna(subset="score"), 0)[1]).vectors()
 
 
-def _trained_folder(inputs: Inputs, output_dir: str | None) -> str:
-    folder = inputs.work_folder("cross_validation", output_dir)
-    if not StoredTable(inputs.spark, f"{folder}/out_of_fold").exists():
-        cv_train(inputs.spark, inputs.folder, folder)
-    return folder
+def _best_error(model: BoostedModel) -> Column:
+    return F.lit(model.valid_curve[model.best_round - 1])
+
+
+def _predict_holdout(model: BoostedModel, design: Design) -> DataFrame:
+    rows = model.predict(_holdout_vectors(design))
+    return rows.select("row_id", "score", "raw_pred", _best_error(model).alias("valid_rmse"))

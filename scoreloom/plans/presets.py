@@ -1,7 +1,6 @@
-"""The quick settings that jobs use unless they are given others.
+"""Named settings. Jobs default to a full run, of rank 128 and up to 10,000 trees; the quick ones take a minute."""
 
-The settings classes themselves default to a full run: rank 128, and up to 10,000 trees at a rate of 0.01.
-"""
+from dataclasses import replace
 
 from scoreloom.experiment import ExperimentSettings
 from scoreloom.operators.boosting import BoostingSettings
@@ -10,15 +9,6 @@ from scoreloom.operators.folds import FoldScheme
 from scoreloom.operators.views import VIEWS
 from scoreloom.preprocessing import FeatureSettings
 
-QUICK_NMF = NmfSettings(rank=8, tolerance=3e-3)
-QUICK_FEATURES = FeatureSettings(nmf=QUICK_NMF)
-QUICK_BOOSTING = BoostingSettings(
-    learning_rate=0.5, max_depth=4, max_bins=32, feature_fraction=0.5, max_rounds=10, patience=5
-)
-QUICK_EXPERIMENT = ExperimentSettings(features=QUICK_FEATURES, boosting=QUICK_BOOSTING)
-
-SMOKE_EXPERIMENT = ExperimentSettings(features=QUICK_FEATURES, boosting=BoostingSettings(max_bins=32), debug=True)
-
 # Embeddings alone, without the franchise view, on folds that each hold whole users out.
 _CATALOGUE_VIEWS = tuple(view for view in VIEWS if view != "franchise")
 EMBEDDING_ONLY_EXPERIMENT = ExperimentSettings(
@@ -26,8 +16,20 @@ EMBEDDING_ONLY_EXPERIMENT = ExperimentSettings(
     scheme=FoldScheme(overlapping=True),
     boosting=BoostingSettings(feature_fraction=0.7, min_leaf_rows=20, max_bins=255, max_rounds=20_000),
 )
+
+QUICK_NMF = NmfSettings(rank=8, tolerance=3e-3)
+QUICK_FEATURES = FeatureSettings(nmf=QUICK_NMF)
+QUICK_BOOSTING = BoostingSettings(
+    learning_rate=0.5, max_depth=4, max_bins=32, feature_fraction=0.5, max_rounds=10, patience=5
+)
+QUICK_EXPERIMENT = ExperimentSettings(features=QUICK_FEATURES, boosting=QUICK_BOOSTING)
+SMOKE_EXPERIMENT = ExperimentSettings(features=QUICK_FEATURES, boosting=BoostingSettings(max_bins=32), debug=True)
 QUICK_EMBEDDING_ONLY_EXPERIMENT = ExperimentSettings(
     features=FeatureSettings(plain=False, views=_CATALOGUE_VIEWS, nmf=QUICK_NMF),
     scheme=FoldScheme(overlapping=True),
     boosting=QUICK_BOOSTING,
 )
+
+# Rates so high that every candidate soon runs out of patience, so the limit on rounds decides nothing.
+QUICK_TUNING = replace(QUICK_BOOSTING, max_rounds=10_000, patience=2)
+QUICK_TUNING_GRID = {"max_depth": (4, 6), "learning_rate": (0.7, 1.0)}

@@ -6,65 +6,65 @@ from scoreloom.operators import audits, profiling, views
 from scoreloom.operators.audience_similarity import nearest_titles
 from scoreloom.operators.features import PlainFeatures
 from scoreloom.operators.partitioning import spread
-from scoreloom.sources.inputs import Inputs
+from scoreloom.sources.inputs import Folder, Inputs
 
 
-def score_histogram(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFrame:
+def score_histogram(spark: SparkSession, data_dir: Folder, n_bins: int = 10) -> DataFrame:
     """Count the train scores in equal-width bins."""
-    return profiling.histogram(Inputs(spark, data_dir).train, "score", n_bins)
+    return profiling.histogram(Inputs.of(spark, data_dir).train, "score", n_bins)
 
 
-def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def cold_start_report(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Measure how much of the test set has users or titles unseen in train, the share that folds must imitate."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     return audits.cold_start_shares(inputs.train, inputs.test, inputs.catalogue)
 
 
-def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_profile(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Profile every scalar feature in train and in test, to spot missing values, infinities and drift."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     design = PlainFeatures.build(inputs.interactions, inputs.catalogue).design(spread(inputs.interactions))
     return profiling.profile_features(design, by="split")
 
 
-def feature_score_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_score_correlation(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Correlate every plain feature with the score, to see which carry signal."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     features = PlainFeatures.build(inputs.interactions, inputs.catalogue, inputs.genres)
     return profiling.correlate_features(features.design(spread(inputs.train)), "score")
 
 
-def approx_feature_bins(spark: SparkSession, data_dir: str, n_bins: int = 500) -> DataFrame:
+def approx_feature_bins(spark: SparkSession, data_dir: Folder, n_bins: int = 500) -> DataFrame:
     """Find cut points that divide each scalar feature of the train rows into about equally filled bins."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     design = PlainFeatures.build(inputs.interactions, inputs.catalogue).design(spread(inputs.train))
     return profiling.quantile_cuts(design, n_bins)
 
 
-def franchise_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def franchise_summary(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Summarize each franchise key by titles, audience and score, to judge how well the key groups sequels."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     return audits.summarize_franchises(inputs.interactions, inputs.catalogue)
 
 
-def genre_vocabulary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_vocabulary_audit(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Compare the tags in the data with the model's genres, finding tags it ignores and genres that never occur."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     return audits.audit_tags(spread(inputs.interactions), inputs.catalogue, inputs.table("model_genres"))
 
 
-def approx_view_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_view_sizes(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Estimate the dimensions and filled cells of the count matrices, to size a factorization before building them."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     return views.estimate_view_sizes(inputs.interactions, inputs.catalogue)
 
 
-def approx_hot_values(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+def approx_hot_values(spark: SparkSession, data_dir: Folder, min_share: float = 0.01) -> DataFrame:
     """Find the titles and attribute values that hold so many interactions that they dominate a view."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     return views.hot_values(inputs.interactions, inputs.catalogue, min_share).withColumnRenamed("n_rows", "est_rows")
 
 
-def similar_titles(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def similar_titles(spark: SparkSession, data_dir: Folder, k: int = 10) -> DataFrame:
     """Find each title's nearest titles by shared audience, as a yardstick for its embeddings."""
-    return nearest_titles(Inputs(spark, data_dir).interactions, k)
+    return nearest_titles(Inputs.of(spark, data_dir).interactions, k)

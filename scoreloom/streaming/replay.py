@@ -6,11 +6,12 @@ To follow live deliveries instead, build the consumer and call its ``start``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreloom.operators.boosting import BoostingSettings
 from scoreloom.operators.features import PlainFeatures
 from scoreloom.operators.partitioning import input_bytes, shuffle_partitions, spread
 from scoreloom.plans.models import saved_fold_models
 from scoreloom.sources.deliveries import in_batches
-from scoreloom.sources.inputs import Inputs
+from scoreloom.sources.inputs import Folder, Inputs
 from scoreloom.sources.workspace import output_folder
 from scoreloom.streaming import consumers
 
@@ -23,46 +24,50 @@ def replay(feed: DataFrame, consumer: consumers.FeedConsumer, n_deliveries: int
     partitions = min(shuffle_partitions(consumer.spark), input_bytes(feed) // FEED_BYTES_PER_STATE_PARTITION + 1)
     for delivery in in_batches(feed, F.unix_micros("received_at"), n_deliveries):
         delivery.write.mode("append").parquet(inbox)
-        consumer.start(inbox, state_partitions=partitions).awaitTermination()
+        consumer.start(inbox, state_partitions=partitions, schema=feed.schema.toDDL()).awaitTermination()
     return consumer.result()
 
 
-def stream_ingest_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_ingest_ratings(spark: SparkSession, data_dir: Folder, output_dir: str | None = None) -> DataFrame:
     """Land arriving ratings exactly once in a dated table, setting invalid ones aside and marking late ones."""
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, "stream_ingest_ratings", output_dir)
+    inputs, folder = Inputs.of(spark, data_dir), output_folder(spark, "stream_ingest_ratings", output_dir)
     return replay(inputs.feed, consumers.Landing(folder, inputs.catalogue))
 
 
-def stream_latest_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_latest_ratings(spark: SparkSession, data_dir: Folder, output_dir: str | None = None) -> DataFrame:
     """Keep each user's current score per title from ratings that come late, twice or revised."""
     folder = output_folder(spark, "stream_latest_ratings", output_dir)
-    return replay(Inputs(spark, data_dir).feed, consumers.LatestRatings(spark, folder))
+    return replay(Inputs.of(spark, data_dir).feed, consumers.LatestRatings(spark, folder))
 
 
-def stream_user_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_user_counts(spark: SparkSession, data_dir: Folder, output_dir: str | None = None) -> DataFrame:
     """Keep each user's total, genre and franchise counts current, starting from those of train and test."""
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, "stream_user_counts", output_dir)
+    inputs, folder = Inputs.of(spark, data_dir), output_folder(spark, "stream_user_counts", output_dir)
     return replay(inputs.feed, consumers.UserCounts(folder, spread(inputs.interactions), inputs.catalogue))
 
 
-def stream_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_features(spark: SparkSession, data_dir: Folder, output_dir: str | None = None) -> DataFrame:
     """Give each arriving user and title pair its scalar features, from the catalogue and the batch counts."""
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, "stream_features", output_dir)
+    inputs, folder = Inputs.of(spark, data_dir), output_folder(spark, "stream_features", output_dir)
     features = PlainFeatures.build(inputs.interactions, inputs.catalogue)
     return replay(inputs.feed, consumers.EventFeatures(folder, features))
 
 
 def stream_predictions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, training_dir: str | None = None
+    spark: SparkSession,
+    data_dir: Folder,
+    output_dir: str | None = None,
+    training_dir: str | None = None,
+    settings: BoostingSettings | None = None,
 ) -> DataFrame:
     """Predict the score of each arriving pair with the fold models that ``cv_train`` saved in ``training_dir``."""
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, "stream_predictions", output_dir)
+    inputs, folder = Inputs.of(spark, data_dir), output_folder(spark, "stream_predictions", output_dir)
     features = PlainFeatures.build(inputs.interactions, inputs.catalogue, inputs.genres)
-    models = saved_fold_models(inputs, training_dir or output_dir)
+    models = saved_fold_models(inputs, training_dir or output_dir, settings)
     return replay(inputs.feed, consumers.EventPredictions(folder, features, models))
 
 
-def stream_daily_error(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_error(spark: SparkSession, data_dir: Folder, output_dir: str | None = None) -> DataFrame:
     """Track day by day how far arriving scores lie from the train-time title means, to notice when a refit is due."""
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, "stream_daily_error", output_dir)
+    inputs, folder = Inputs.of(spark, data_dir), output_folder(spark, "stream_daily_error", output_dir)
     return replay(inputs.feed, consumers.DailyError(folder, inputs.train))

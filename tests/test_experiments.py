@@ -11,10 +11,10 @@ from scoreloom import cli
 from scoreloom.experiment import Experiment, ExperimentSettings
 from scoreloom.operators.cross_validation import model_store
 from scoreloom.operators.folds import FoldScheme
-from scoreloom.plans import diagnostics
+from scoreloom.plans import diagnostics, quick
 from scoreloom.plans import experiments as jobs
 from scoreloom.plans.folds import fold_table
-from scoreloom.plans.presets import QUICK_BOOSTING, SMOKE_EXPERIMENT
+from scoreloom.plans.presets import QUICK_BOOSTING, QUICK_EXPERIMENT, SMOKE_EXPERIMENT
 from scoreloom.preprocessing import FeatureSettings
 from scoreloom.sources.inputs import Inputs
 from tests import sample_tables
@@ -44,7 +44,7 @@ def other_folds_means(train: pd.DataFrame) -> pd.Series:
 @pytest.fixture(scope="module")
 def finished(spark, given_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("experiment")
-    return folder, *by_split(jobs.run_experiment(spark, given_dir, str(folder)))
+    return folder, *by_split(jobs.run_experiment(spark, given_dir, str(folder), QUICK_EXPERIMENT))
 
 
 def test_the_experiment_beats_the_mean_and_writes_both_files(spark, given_dir, finished):
@@ -69,6 +69,55 @@ def test_remake_repeats_the_run_without_training(spark, given_dir, finished):
     assert saved_versions(spark, folder) == [[1]] * 5
 
 
+def test_the_fold_report_agrees_with_the_predictions(spark, given_dir, finished):
+    folder, train, _ = finished
+    report = to_pandas(diagnostics.experiment_fold_report(spark, given_dir, str(folder)), "fold", "round_no")
+    assert set(report.fold) == set(range(5)) and np.allclose(report.cv_rmse, train.cv_rmse[0])
+    for fold, rounds in report.groupby("fold"):
+        own, others = train[train.fold == fold], train.score[train.fold != fold]
+        (best,) = rounds[rounds.is_best].itertuples()
+        assert best.Index == rounds.valid_rmse.idxmin() and rounds.round_no.tolist() == list(range(1, len(rounds) + 1))
+        assert len(rounds) == min(best.max_rounds, best.round_no + best.patience)
+        assert [best.valid_rmse, best.fold_rmse] == pytest.approx([root_mean_square(own.score - own.raw_pred)] * 2)
+        assert (best.n_train, best.n_valid) == (others.count(), own.score.count())
+        before = np.append(others.std(ddof=0), rounds.train_rmse[:-1])
+        assert (rounds.train_rmse / before).between(1 - best.learning_rate, 1).all()
+    assert saved_versions(spark, folder) == [[1]] * 5
+
+
+def test_subset_and_resumed_runs_beat_the_mean(spark, given_dir, tmp_path):
+    settings = replace(QUICK_EXPERIMENT, features=PLAIN_ONLY, boosting=replace(QUICK_BOOSTING, max_rounds=4))
+    subset, _ = by_split(jobs.fold_subset_experiment(spark, given_dir, str(tmp_path), settings))
+    resumed, _ = by_split(jobs.resume_experiment(spark, given_dir, str(tmp_path), settings))
+    for rows in (subset[subset.fold.isin([0, 4])], resumed):
+        assert root_mean_square(rows.score - rows.raw_pred) <= 0.95 * rows.score.std(ddof=0)
+    assert resumed.raw_pred[resumed.fold == 4].equals(subset.raw_pred[subset.fold == 4])
+
+
+def test_a_run_with_categories_reports_its_folds_and_is_reused_only_while_it_fits(spark, odd_dir, given_dir, tmp_path):
+    settings = replace(SMALL, scheme=FoldScheme(n_folds=2), categorical_features=("studios", "aired_year"), debug=True)
+    experiment = Experiment(Inputs(spark, odd_dir), str(tmp_path), settings)
+    result = experiment.run()
+    train, _ = by_split(result.table())
+    for fold, own in train.groupby("fold"):
+        outcome = result.folds[fold]
+        assert outcome.score == pytest.approx(root_mean_square(own.score - own.raw_pred))
+        assert outcome.predictions.count() == len(own) and "aired_year" not in outcome.model.feature_names
+        assert list(outcome.model.categories) == ["studios", "aired_year"]
+    importance = to_pandas(diagnostics.feature_importance(spark, odd_dir, str(tmp_path)))
+    removed = root_mean_square(train.score - other_folds_means(train)) ** 2 - result.cv_score**2
+    assert importance.mse_reduction.sum() == pytest.approx(removed)
+
+    assert experiment.is_finished()
+    assert not Experiment(experiment.inputs, str(tmp_path), replace(settings, debug=False)).is_finished()
+    assert not Experiment(Inputs(spark, given_dir), str(tmp_path), settings).is_finished(any_settings=True)
+
+    result.files.write_oof(result.predictions.where("split = 'train'").withColumn("raw_pred", F.lit(2.5)))
+    for _ in range(2):
+        remade, _ = by_split(jobs.remake_outputs(spark, odd_dir, str(tmp_path)))
+        assert (remade.first_pred == 2.5).all() and remade.pred.equals(train.pred)
+
+
 def test_importances_add_up_to_the_error_that_the_models_remove(spark, given_dir, finished):
     folder, train, _ = finished
     importance = to_pandas(diagnostics.feature_importance(spark, given_dir, str(folder)), "place")
@@ -119,6 +168,7 @@ def test_model_features_metric_and_post_processing_can_be_replaced(spark, odd_di
     assert train.cv_rmse[0] == (train.score - train.raw_pred).abs().max()
     assert train.pred.equals(train.raw_pred.round())
     assert not experiment.train(resume=True).by_fold
+    assert diagnostics.feature_importance(spark, odd_dir, str(tmp_path)).first().mse_reduction != 0
 
 
 def test_debug_mode_moves_each_mean_by_one_small_tree(spark, given_dir):
@@ -137,6 +187,13 @@ def test_folds_without_a_model_count_as_zero(spark, odd_dir, tmp_path):
     assert train.cv_rmse[0] == pytest.approx(root_mean_square(train.score - train.raw_pred))
     assert saved_versions(spark, tmp_path) == [[1], [], [], [], [1]]
 
+    predicted = train.drop(skipped.index)
+    bands = to_pandas(diagnostics.prediction_calibration(spark, odd_dir, str(tmp_path)))
+    errors = to_pandas(diagnostics.expected_test_error(spark, odd_dir, str(tmp_path)))
+    blended, _ = by_split(diagnostics.blend_with_means(spark, odd_dir, str(tmp_path)))
+    assert bands.n_rows.sum() == errors.n_valid.sum() == predicted.score.count() and bands.band_from.min() > 1
+    assert blended.row_id.tolist() == predicted.row_id.tolist()
+
 
 def test_resuming_fits_only_missing_and_half_written_models(spark, odd_dir, tmp_path):
     train, test = by_split(jobs.resume_experiment(spark, odd_dir, str(tmp_path), SMALL))
@@ -168,7 +225,7 @@ def test_a_folds_own_scores_do_not_reach_its_model(spark, odd_dir, tmp_path):
 
 
 def test_embeddings_alone_beat_the_mean(spark, given_dir):
-    train, test = by_split(jobs.embedding_only_experiment(spark, given_dir))
+    train, test = by_split(quick.embedding_only_experiment(spark, given_dir))
     assert root_mean_square(train.score - train.oof_pred) <= 0.98 * train.score.std(ddof=0)
     assert train.test_preds.isna().all() and test.oof_pred.isna().all()
     assert np.stack(test.test_preds).shape == (len(test), 5)
@@ -195,6 +252,12 @@ def test_command_line_runs_on_plain_csv_files_with_text_ids(spark, odd_dir, tmp_
     assert read_parts(submission).score.count() == len(pd.read_csv(tmp_path / "test.csv"))
     assert capsys.readouterr().out.count(str(submission)) == 2
 
+    cli.main(["job", "nmf_user_anime", *command[1:], "--rank", "3", "--max-iterations", "2"])
+    cli.main(["job", "boosted_fit", *command[1:], "--preset", "quick", "--max-rounds", "1"])
+    factors = pd.read_parquet(tmp_path / "out/results/nmf_user_anime/version=1")
+    assert set(factors.factors.map(len)) == {3} and set(factors.entity_id.dropna().str[0]) == {"u", "a"}
+    assert set(pd.read_parquet(tmp_path / "out/results/boosted_fit/version=1").best_round) == {1}
+
 
 def test_command_line_lists_and_runs_single_jobs(spark, odd_dir, tmp_path, capsys):
     cli.main(["jobs"])

@@ -47,6 +47,7 @@ STATEMENTS = {
     features.design_matrix: features_sql.DESIGN_MATRIX,
     encoding.label_dictionaries: encoding_sql.DICTIONARIES,
     encoding.label_encode: encoding_sql.ENCODED_ROWS,
+    encoding.encoded_features: encoding_sql.ENCODED_FEATURES,
     encoding.count_matrices: encoding_sql.VIEW_COUNTS,
     encoding.extend_dictionaries: encoding_sql.EXTENDED_DICTIONARIES,
     folds.user_group_kfold: folds_sql.BALANCED_USER_FOLDS,

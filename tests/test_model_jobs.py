@@ -8,11 +8,14 @@ from scoreloom.operators import recommendation
 from scoreloom.operators.cross_validation import FoldModels, model_store
 from scoreloom.operators.features import PlainFeatures
 from scoreloom.plans import models as jobs
-from scoreloom.plans.presets import QUICK_BOOSTING, QUICK_FEATURES
+from scoreloom.plans import quick
+from scoreloom.plans.maintenance_sql import CURRENT_CATALOGUE, CURRENT_RATINGS
+from scoreloom.plans.presets import QUICK_BOOSTING, QUICK_FEATURES, QUICK_TUNING
+from scoreloom.plans.retraining import current_models, retrain_and_promote
 from scoreloom.sources.inputs import Inputs
 from scoreloom.sources.stored import VersionedFolder
 from scoreloom.streaming.replay import stream_predictions
-from tests.helpers import root_mean_square, run_sql, to_pandas
+from tests.helpers import assert_same_rows, root_mean_square, run_sql, to_pandas
 
 
 @pytest.fixture(scope="module")
@@ -29,16 +32,16 @@ def error_of_the_mean(train):
 @pytest.fixture(scope="module")
 def trained(spark, given_dir, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("cross_validation"))
-    return folder, to_pandas(jobs.cv_train(spark, given_dir, folder), "row_id")
+    return folder, to_pandas(jobs.cv_train(spark, given_dir, folder, QUICK_BOOSTING), "row_id")
 
 
 def test_one_model_beats_the_mean_and_matches_its_learning_curve(spark, given_dir, train, error_of_the_mean):
-    fit = to_pandas(jobs.boosted_fit(spark, given_dir), "row_id")
+    fit = to_pandas(quick.boosted_fit(spark, given_dir), "row_id")
     assert fit.row_id.tolist() == train.row_id[train.held_out & train.score.notna()].tolist()
     assert fit.valid_rmse[0] == pytest.approx(root_mean_square(fit.score - fit.raw_pred))
     assert fit.valid_rmse[0] <= 0.95 * error_of_the_mean
 
-    curve = to_pandas(jobs.boosted_learning_curve(spark, given_dir), "round_no")
+    curve = to_pandas(quick.boosted_learning_curve(spark, given_dir), "round_no")
     assert curve.round_no.tolist() == list(range(1, len(curve) + 1)) and curve.train_rmse.is_monotonic_decreasing
     assert curve.round_no[curve.is_best].tolist() == [fit.best_round[0]]
     assert curve.valid_rmse.min() == pytest.approx(fit.valid_rmse[0])
@@ -122,7 +125,7 @@ def test_recommendations_over_several_shards_with_supplied_folds_and_features(sp
 
 def test_feature_groups_are_compared_on_the_same_rows(spark, given_dir, train, error_of_the_mean):
     features = replace(QUICK_FEATURES, views=("anime", "source"))
-    rows = to_pandas(jobs.feature_group_ablation(spark, given_dir, features=features))
+    rows = to_pandas(jobs.feature_group_ablation(spark, given_dir, None, QUICK_BOOSTING, features))
     errors = rows.groupby("feature_group").valid_rmse.first()
     assert set(errors.index) == {"user", "title", "embeddings", "all"}
     assert rows.feature_group.value_counts().nunique() == 1
@@ -136,4 +139,55 @@ def test_tuning_ranks_and_stores_the_best_settings(spark, given_dir, tmp_path):
     trials = to_pandas(jobs.tune_boosting(spark, given_dir, str(tmp_path), settings, {"max_depth": (1, 3)}), "place")
     assert trials.max_depth.tolist() == [3, 1] and trials.is_best.tolist() == [True, False]
     assert trials.cv_rmse.is_monotonic_increasing
-    assert VersionedFolder(spark, f"{tmp_path}/best_settings").details()["settings"]["max_depth"] == 3
+    assert not trials.stopped_by_patience.any()
+    assert jobs.tuned_settings(spark, str(tmp_path)) == replace(settings, max_depth=3)
+
+
+def test_tuning_without_a_tight_limit_lets_candidates_stop_by_patience(spark, odd_dir):
+    settings = replace(QUICK_TUNING, patience=1, min_leaf_rows=5)
+    assert jobs.tune_boosting(spark, odd_dir, None, settings, {"max_depth": (2,)}).first().stopped_by_patience
+
+
+def test_categories_help_alone_and_beside_the_other_features(spark, given_dir, train, error_of_the_mean):
+    rows = to_pandas(quick.categorical_model(spark, given_dir), "row_id")
+    titles = run_sql(given_dir, "SELECT * FROM anime").to_pandas()
+    expected = train[train.held_out & train.score.notna()].merge(titles, "left", "anime_id")
+    columns = ["row_id", *jobs.CATEGORICAL_FEATURES]
+    assert rows[columns].equals(expected[columns])
+    assert rows.valid_rmse[0] == pytest.approx(root_mean_square(rows.score - rows.raw_pred))
+    assert rows.category_rmse[0] == pytest.approx(root_mean_square(rows.score - rows.category_pred))
+    assert rows.valid_rmse[0] <= 0.95 * error_of_the_mean and rows.category_rmse[0] <= 0.995 * error_of_the_mean
+    assert (rows.groupby(columns[1:], dropna=False).category_pred.nunique() == 1).all()
+
+
+def test_retraining_sees_nothing_after_the_cutoff_and_repeats_its_verdict(spark, given_dir, trained, train):
+    folder, cutoff = trained[0], "TIMESTAMPTZ '2024-03-22 00:00:00+00'"
+    rows = to_pandas(retrain_and_promote(spark, given_dir, folder), "event_id")
+    later = f"SELECT DISTINCT event_id FROM rating_feed WHERE received_at >= {cutoff} AND score BETWEEN 1 AND 10"
+    assert rows.event_id.tolist() == sorted(run_sql(given_dir, later)[0].to_pylist())
+    old, new = (root_mean_square(rows.score - rows[name]) for name in ("old_pred", "new_pred"))
+    assert (rows.old_rmse[0], rows.new_rmse[0]) == pytest.approx((old, new)) and rows.promoted[0] == (new < old)
+    assert new <= 0.97 * root_mean_square(rows.score - train.score.mean())
+
+    earlier = f"""WITH rating_feed AS (SELECT * FROM rating_feed WHERE received_at < {cutoff}),
+        anime_updates AS (SELECT * FROM anime_updates WHERE coalesce(updated_at < {cutoff}, true))"""
+    for name, statement in (("train", CURRENT_RATINGS), ("catalogue", CURRENT_CATALOGUE)):
+        saved = spark.read.parquet(f"{folder}/retrained/version=1/{name}")
+        expected = run_sql(given_dir, f"{earlier} SELECT * FROM ({statement})")
+        shared = [column for column in saved.columns if column in expected.column_names]
+        assert_same_rows(saved.select(shared), expected.select(shared))
+        assert name != "train" or rows.n_train[0] == len(expected)
+
+    assert to_pandas(retrain_and_promote(spark, given_dir, folder), "event_id").new_pred.equals(rows.new_pred)
+    assert [VersionedFolder(spark, f"{folder}/{name}").versions() for name in ("retrained", "current")] == [[1], [1]]
+    in_use, _ = current_models(Inputs(spark, given_dir), folder)
+    first = jobs.saved_fold_models(Inputs(spark, given_dir), folder)
+    assert (in_use.by_fold[0].base != first.by_fold[0].base) == rows.promoted[0]
+
+
+def test_saved_models_are_reused_only_for_the_same_inputs_and_settings(spark, odd_dir, given_dir, tmp_path):
+    settings = replace(QUICK_BOOSTING, max_rounds=1, max_depth=1)
+    runs = [(odd_dir, settings, 1), (odd_dir, None, 1), (odd_dir, replace(settings, seed=1), 2)]
+    for data_dir, chosen, version in [*runs, (given_dir, replace(settings, seed=1), 3)]:
+        jobs.trained_folder(Inputs(spark, data_dir), str(tmp_path), chosen)
+        assert model_store(spark, f"{tmp_path}/models", 4).latest() == version
