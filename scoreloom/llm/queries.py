@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.llm.bpe import encode_texts, load_vocabulary
+from scoreloom.llm.fingerprints import with_fingerprints
 from scoreloom.llm.html_extraction import BlockClassifier
 from scoreloom.llm.jaccard_join import JaccardJoin
 from scoreloom.llm.labelled_pages import labelled_pages
@@ -65,6 +66,11 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None
     return packing_layout(read_documents(spark, data_dir), tokenizer_file)
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document a fingerprint, from which its likeness to any other can be estimated."""
+    return with_fingerprints(read_documents(spark, data_dir), keep=["doc_id"])
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its counts of words, symbols and repeats, and the verdict of fixed and learned rules."""
     docs = read_documents(spark, data_dir)
@@ -116,3 +122,17 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         labels("matches").alias("labels"),
         F.coalesce(F.array_max("matches.score"), F.lit(0.0)).alias("score"),
     )
+
+
+ALL = (
+    token_round_trip,
+    language_model_scores,
+    packed_pieces,
+    document_fingerprints,
+    rule_verdicts,
+    near_duplicate_groups,
+    main_texts,
+    predicted_languages,
+    quality_scores,
+    license_findings,
+)

@@ -3,6 +3,7 @@ import pytest
 
 import corpus_pipeline
 from scoreloom.llm import queries
+from scoreloom.llm.__main__ import main
 from tests.llm import corpus
 
 
@@ -25,6 +26,11 @@ def test_each_stage_drops_what_it_should_and_changes_no_row(spark, odd_corpus_di
         docs = spark.createDataFrame(kept)
 
 
+def test_without_any_language_label_only_texts_without_a_letter_go(spark):
+    docs = corpus.frame(spark, ["kalo mitu", None, "1 2"], lang=[None] * 3)
+    assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "unused").collect()] == [0]
+
+
 def test_the_pipeline_packs_one_copy_of_nearly_every_good_text(spark, given_dir):
     packed = {row.doc_id for row in corpus_pipeline.run(spark, given_dir).collect()}
     docs = corpus.read_table(given_dir).join(corpus.read_table(given_dir, "labels"), "doc_id").to_pandas()
@@ -33,20 +39,12 @@ def test_the_pipeline_packs_one_copy_of_nearly_every_good_text(spark, given_dir)
     assert docs[(docs.quality == 1) & (docs.n_chars > 200)].text.isin(kept.text).mean() >= 0.95
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.token_round_trip,
-        queries.language_model_scores,
-        queries.rule_verdicts,
-        queries.main_texts,
-        queries.predicted_languages,
-        queries.quality_scores,
-        queries.license_findings,
-        corpus_pipeline.run,
-    ],
-    ids=lambda query: query.__name__,
-)
+def test_the_command_line_writes_a_query(spark, odd_corpus_dir, tmp_path):
+    main(["document_fingerprints", "--input", odd_corpus_dir, "--output", f"{tmp_path}/printed.parquet"])
+    assert len(corpus.read_table(str(tmp_path), "printed")) == len(corpus.read_table(odd_corpus_dir))
+
+
+@pytest.mark.parametrize("query", [*queries.ALL, corpus_pipeline.run], ids=lambda query: query.__name__)
 def test_empty_tables_give_no_rows(spark, given_dir, tmp_path, query):
     tables = {name: corpus.read_table(given_dir, name).slice(0, 0) for name in ("documents", "labels", "pages")}
     assert query(spark, corpus.write_folder(tmp_path, **tables)).collect() == []
