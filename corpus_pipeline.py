@@ -26,8 +26,14 @@ def _restored(judged: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null texts, texts without a letter, and those that resemble none of the languages that ``lang`` names."""
-    judged = LanguageIdentifier.fit(docs).predict(_whole_rows(docs))
+    """Drop null texts, texts without a letter, and those that resemble none of the languages that ``lang`` names.
+
+    If it names none, there is nothing to resemble, and every text with a letter stays.
+    """
+    identifier = LanguageIdentifier.fit(docs)
+    if identifier.languages == (UNDETERMINED,):
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = identifier.predict(_whole_rows(docs))
     return _restored(judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)))
 
 
