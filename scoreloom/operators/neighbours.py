@@ -81,7 +81,7 @@ class _Cells:
             filled = members.groupBy(F.col("cell").alias("child")).agg(*extents)
             levels.append(materialize(centres.join(filled, "child")))
         sliced = _with_slice_counts(members, levels[-1]).withColumn("slice", F.pmod(F.hash("user_id"), "n_slices"))
-        return cls(levels, sliced, rank)
+        return cls(levels, sliced.select("user_id", "direction", "cell", "slice"), rank)
 
     def locate(self, users: DataFrame) -> DataFrame:
         users = _in_root(users)

@@ -109,10 +109,10 @@ class BroadcastMatrix:
             for batch in batches:
                 for keys, block in zip(batch["row_keys"], _unpack(batch)):
                     factors = _solve_block(*block, *shared.value)
-                    yield pa.record_batch({"row_key": keys.values, "factors": to_lists(factors)})
+                    yield pa.record_batch({"row_key": keys.values, "factors": factor_lists(factors)})
 
         rows = self.blocks.mapInArrow(row_factors, f"row_key {self.key_type}, factors array<double>")
-        return rows, self._column_table(factors=to_lists(self.columns))
+        return rows, self._column_table(factors=factor_lists(self.columns))
 
     def close(self) -> None:
         self.blocks.unpersist()

@@ -170,6 +170,8 @@ def trained_folder(inputs: Inputs, output_dir: str | None, settings: BoostingSet
     wanted = {"inputs": inputs.fingerprint()} | ({"settings": asdict(settings)} if settings else {})
     stores = (model_store(spark, f"{folder}/models", fold) for fold in SCHEME.folds)
     if not (finished.was_made_with(**wanted) and all(s.was_made_with(run=finished.details()["run"]) for s in stores)):
+        if finished.exists():
+            logger.warning("The models in %s don't fit these inputs or settings, so new ones are trained.", folder)
         cv_train(spark, inputs, folder, settings or BoostingSettings())
     return folder
 
@@ -224,6 +226,7 @@ def tune_boosting(
     output_dir: str | None = None,
     settings: BoostingSettings = BoostingSettings(),
     grid: Mapping[str, Sequence] = TUNING_GRID,
+    scheme: FoldScheme = HOLDOUT_SCHEME,
 ) -> DataFrame:
     """Cross-validate every combination of ``grid`` on the cold-start folds, and store the settings that do best.
 
@@ -231,9 +234,9 @@ def tune_boosting(
     ``stopped_by_patience`` in every fold. :func:`tuned_settings` reads the winner back.
     """
     inputs = Inputs.of(spark, data_dir)
-    design = _plain_design(inputs, HOLDOUT_SCHEME.assign(inputs.train))
+    design = _plain_design(inputs, materialize(scheme.assign(inputs.train)))
     candidates = [replace(settings, **dict(zip(grid, values))) for values in itertools.product(*grid.values())]
-    models = dict(zip(candidates, FoldModels.try_out(design, HOLDOUT_SCHEME, candidates)))
+    models = dict(zip(candidates, FoldModels.try_out(design, scheme, candidates)))
     errors = {candidate: pooled_score(fitted.predict_out_of_fold(design)) for candidate, fitted in models.items()}
     ranked = sorted(errors, key=errors.get)
 

@@ -31,5 +31,6 @@ QUICK_EMBEDDING_ONLY_EXPERIMENT = ExperimentSettings(
 )
 
 # Rates so high that every candidate soon runs out of patience, so the limit on rounds decides nothing.
-QUICK_TUNING = replace(QUICK_BOOSTING, max_rounds=10_000, patience=2)
-QUICK_TUNING_GRID = {"max_depth": (4, 6), "learning_rate": (0.7, 1.0)}
+QUICK_TUNING = replace(QUICK_BOOSTING, max_depth=6, max_rounds=10_000, patience=1)
+QUICK_TUNING_GRID = {"learning_rate": (0.8, 1.0), "min_leaf_rows": (20, 100)}
+QUICK_TUNING_SCHEME = FoldScheme(n_folds=3, overlapping=True)

@@ -13,6 +13,7 @@ from scoreloom.plans.presets import (
     QUICK_NMF,
     QUICK_TUNING,
     QUICK_TUNING_GRID,
+    QUICK_TUNING_SCHEME,
     SMOKE_EXPERIMENT,
 )
 from scoreloom.sources.inputs import Folder
@@ -128,7 +129,7 @@ def feature_group_ablation(spark: SparkSession, data_dir: Folder) -> DataFrame:
 
 
 def tune_boosting(spark: SparkSession, data_dir: Folder) -> DataFrame:
-    return models.tune_boosting(spark, data_dir, settings=QUICK_TUNING, grid=QUICK_TUNING_GRID)
+    return models.tune_boosting(spark, data_dir, None, QUICK_TUNING, QUICK_TUNING_GRID, QUICK_TUNING_SCHEME)
 
 
 def retrain_and_promote(spark: SparkSession, data_dir: Folder) -> DataFrame:

@@ -20,6 +20,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def given_dir(pytestconfig):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return os.path.join(os.environ["TEST_DATA_DIR"], pytestconfig.getoption("tables", None) or "sf0.001")
 
 

@@ -144,7 +144,7 @@ def test_tuning_ranks_and_stores_the_best_settings(spark, given_dir, tmp_path):
 
 
 def test_tuning_without_a_tight_limit_lets_candidates_stop_by_patience(spark, odd_dir):
-    settings = replace(QUICK_TUNING, patience=1, min_leaf_rows=5)
+    settings = replace(QUICK_TUNING, min_leaf_rows=5)
     assert jobs.tune_boosting(spark, odd_dir, None, settings, {"max_depth": (2,)}).first().stopped_by_patience
 
 

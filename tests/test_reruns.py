@@ -45,7 +45,8 @@ def test_refreshed_counts_equal_a_full_recount_without_counting_again(spark, tmp
     tables, folder = sample_tables.odd_tables(), str(tmp_path / "out")
     on_updated = USER_TAG_COUNTS.replace("JOIN anime", "JOIN updated")
     recount = f"WITH updated AS ({CURRENT_CATALOGUE}) SELECT * FROM ({on_updated})"
-    deliveries = [tables | {"anime_updates": tables["anime_updates"][:6]}, {"anime_updates": tables["anime_updates"]}, {}]
+    updates = tables["anime_updates"]
+    deliveries = [tables | {"anime_updates": updates[:6]}, {"anime_updates": updates}, {}]
     with patch.object(maintenance, "user_tag_counts", wraps=maintenance.user_tag_counts) as count_all:
         for delivery in deliveries:
             data_dir = sample_tables.write_tables(tmp_path, **delivery)
