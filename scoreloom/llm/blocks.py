@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+# Spark's default lets batches of long texts reach 64 MB, of which the JVM and Python each hold several copies per core.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
@@ -31,8 +34,11 @@ def map_text_blocks(
     Rows are handed over in blocks of about ``block_bytes``. No text is cut, so a task's memory follows the block size
     and its longest text. Null texts arrive as empty ones.
 
-    The columns in ``keep`` (default: all) stay, unless a new column has the same name.
+    The columns in ``keep`` (default: all) stay, unless a new column has the same name. If the session sets no
+    limit on the bytes of an Arrow batch, it is given one.
     """
+    if frame.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        frame.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     added = StructType.fromDDL(schema)
     types = [to_arrow_type(field.dataType) for field in added]
     replaced = {name.lower() for name in added.names}
@@ -52,6 +58,8 @@ def map_text_blocks(
                 computed = compute(*(column[start:stop] for column in texts))
                 columns = [_as_arrow(values, kind) for values, kind in zip(computed, types, strict=True)]
                 yield pa.record_batch([*batch[start:stop].columns[: len(kept)], *columns], result.names)
+        # The worker process lives on, idle, beside the stages that need the JVM's whole heap.
+        pa.default_memory_pool().release_unused()
 
     return sent.mapInArrow(run, result).toDF(*kept, *added.names)
 
