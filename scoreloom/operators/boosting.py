@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from contextlib import closing
 from dataclasses import asdict, dataclass, field
 
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +19,7 @@ from scoreloom.operators.joins import lookup
 from scoreloom.operators.trees import regularized, weighted_sum, with_prediction
 from scoreloom.session import run_concurrently
 from scoreloom.sources.stored import VersionedFolder
-from scoreloom.sources.workspace import Scratch
+from scoreloom.sources.workspace import Scratch, shared_folder
 
 logger = logging.getLogger(__name__)
 
@@ -34,6 +34,10 @@ class BoostingSettings:
     A tree has the ``max_leaves`` most useful leaves within ``max_depth``. ``l1`` and ``l2`` shrink its values, but
     play no part in choosing its splits, and ``feature_fraction`` is drawn anew for every node.
     ``rounds_per_checkpoint`` sets how often the residuals are stored, and has no effect on the model.
+
+    ``full_first_tree`` is for short trial runs. Tree 1, and no other, is then taken at full weight, as MLlib's own
+    boosting does. That bins the rows once for all trees, which is several times faster, but it always grows
+    ``max_rounds`` trees before patience is applied, and can neither penalize nor limit leaves.
     """
 
     seed: int = 1013
@@ -48,6 +52,7 @@ class BoostingSettings:
     max_rounds: int = 10_000
     patience: int = 500
     rounds_per_checkpoint: int = 20
+    full_first_tree: bool = False
 
     def __post_init__(self):
         if not (0 < self.learning_rate <= 1 and 0 < self.feature_fraction <= 1):
@@ -56,20 +61,27 @@ class BoostingSettings:
             raise ValueError("max_rounds, patience, rounds_per_checkpoint and max_leaves must be positive.")
         if min(self.l1, self.l2) < 0:
             raise ValueError("l1 and l2 must not be negative.")
+        if self.full_first_tree and (self.l1 or self.l2 or self.max_leaves < 2**self.max_depth):
+            raise ValueError("full_first_tree needs l1 and l2 of 0, and as many leaves as max_depth allows.")
 
     def tree_learner(self, round_no: int) -> RandomForestRegressor:
         """A forest of one tree takes every row once, and unlike ``DecisionTreeRegressor`` can draw features."""
-        return RandomForestRegressor(
-            featuresCol="vector",
-            labelCol="residual",
-            numTrees=1,
-            bootstrap=False,
-            maxDepth=min(self.max_depth, self.max_leaves - 1),
-            minInstancesPerNode=self.min_leaf_rows,
-            maxBins=self.max_bins,
-            featureSubsetStrategy="all" if self.feature_fraction == 1 else str(self.feature_fraction),
-            seed=self.seed + round_no,
-        )
+        return RandomForestRegressor(numTrees=1, bootstrap=False, seed=self.seed + round_no, **self._tree_parameters())
+
+    def ensemble_learner(self) -> GBTRegressor:
+        """MLlib fits the gradient of the squared error, which is twice the residual."""
+        rounds = {"maxIter": self.max_rounds, "checkpointInterval": self.rounds_per_checkpoint}
+        return GBTRegressor(stepSize=self.learning_rate / 2, seed=self.seed, **rounds, **self._tree_parameters())
+
+    def _tree_parameters(self) -> dict:
+        return {
+            "featuresCol": "vector",
+            "labelCol": "residual",
+            "maxDepth": min(self.max_depth, self.max_leaves - 1),
+            "minInstancesPerNode": self.min_leaf_rows,
+            "maxBins": self.max_bins,
+            "featureSubsetStrategy": "all" if self.feature_fraction == 1 else str(self.feature_fraction),
+        }
 
 
 @dataclass(frozen=True)
@@ -138,7 +150,6 @@ def fit_boosted(
 
     Rows without a score are ignored. ``valid`` decides only the round to stop at; if it is empty, all rounds are kept.
     """
-    spark, rate = train.sparkSession, settings.learning_rate
     train, valid = (rows.where(F.col("score").isNotNull()) for rows in (train, valid))
     base, n_train = train.agg(F.avg("score"), F.count("*")).first()
     if base is None:
@@ -147,35 +158,50 @@ def fit_boosted(
     encoded = [with_category_codes(rows, categories, len(feature_names)) for rows in (train, valid)]
     train, valid = (_Residuals(rows, base) for rows in encoded)
 
+    with closing(train), closing(valid):
+        grow = _grow_at_once if settings.full_first_tree else _grow_tree_by_tree
+        trees, weights, train_curve, valid_curve = grow(train, valid, settings)
+    best_round, last_round = early_stop(valid_curve, settings.patience)
+    best = weighted_sum(train.spark, trees[:best_round], weights[:best_round])
+    curves = valid_curve[:last_round], train_curve[:last_round]
+    return BoostedModel(base, best, list(feature_names), settings, best_round, *curves, categories)
+
+
+def _grow_tree_by_tree(train: "_Residuals", valid: "_Residuals", settings: BoostingSettings) -> tuple[list, ...]:
+    """The trees, their weights, and the training and validation error after each."""
+    spark, rate = train.spark, settings.learning_rate
     trees, recent, train_curve, valid_curve = [], [], [], []
     best_round, last_round = 1, None
-    with closing(train), closing(valid):
-        while last_round is None and len(trees) < settings.max_rounds:
-            if len(recent) == settings.rounds_per_checkpoint:
-                run_concurrently(spark, train.store, valid.store)
-                recent = []
-            (grown,) = settings.tree_learner(len(trees)).fit(train.on_grid()).trees
-            recent.append(regularized(spark, grown, settings.max_leaves, settings.l1, settings.l2))
-            trees.append(recent[-1])
-            train.recent = valid.recent = weighted_sum(spark, recent, rate)
-
-            # Errors are measured for several rounds at once: before a checkpoint, and when training could end.
-            could_end = len(trees) in (settings.max_rounds, best_round + settings.patience)
-            if could_end or len(recent) == settings.rounds_per_checkpoint:
-                stored = len(trees) - len(recent)
-                train_curve[stored:], valid_curve[stored:] = run_concurrently(spark, train.errors, valid.errors)
-                best_round, last_round = early_stop(valid_curve, settings.patience)
-                logger.info("%d trees: validation RMSE %.4f, best after %d", len(trees), valid_curve[-1], best_round)
-
-    best = weighted_sum(spark, trees[:best_round], rate)
-    return BoostedModel(base, best, list(feature_names), settings, best_round, valid_curve, train_curve, categories)
+    while last_round is None and len(trees) < settings.max_rounds:
+        if len(recent) == settings.rounds_per_checkpoint:
+            run_concurrently(spark, train.store, valid.store)
+            recent = []
+        (grown,) = settings.tree_learner(len(trees)).fit(train.on_grid()).trees
+        recent.append(regularized(spark, grown, settings.max_leaves, settings.l1, settings.l2))
+        trees.append(recent[-1])
+        train.recent = valid.recent = weighted_sum(spark, recent, [rate] * len(recent))
+
+        # Errors are measured for several rounds at once: before a checkpoint, and when training could end.
+        could_end = len(trees) in (settings.max_rounds, best_round + settings.patience)
+        if could_end or len(recent) == settings.rounds_per_checkpoint:
+            stored = len(trees) - len(recent)
+            train_curve[stored:], valid_curve[stored:] = run_concurrently(spark, train.errors, valid.errors)
+            best_round, last_round = early_stop(valid_curve, settings.patience)
+            logger.info("%d trees: validation RMSE %.4f, best after %d", len(trees), valid_curve[-1], best_round)
+    return trees, [rate] * len(trees), train_curve, valid_curve
+
+
+def _grow_at_once(train: "_Residuals", valid: "_Residuals", settings: BoostingSettings) -> tuple[list, ...]:
+    shared_folder(train.spark)
+    grown = train.recent = valid.recent = settings.ensemble_learner().fit(train.on_grid())
+    return list(grown._java_obj.trees()), grown.treeWeights, *run_concurrently(train.spark, train.errors, valid.errors)
 
 
 class _Residuals:
     """Rows with what the trees so far leave unexplained: a stored number per row, less the few ``recent`` trees."""
 
     def __init__(self, rows: DataFrame, base: float):
-        self._rows, self._scratch = rows, Scratch()
+        self.spark, self._rows, self._scratch = rows.sparkSession, rows, Scratch()
         self._stored = rows.withColumn("residual", F.col("score") - base)
         self.recent: GBTRegressionModel | None = None
 

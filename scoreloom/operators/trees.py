@@ -36,14 +36,14 @@ def regularized(spark: SparkSession, tree: DecisionTreeRegressionModel, max_leav
     return ml.regression.DecisionTreeRegressionModel(rebuilt(root, 1), tree.numFeatures)
 
 
-def weighted_sum(spark: SparkSession, trees: list, weight: float) -> GBTRegressionModel:
-    """A model that predicts ``residual`` from ``vector`` as ``weight`` times the sum of some JVM trees."""
+def weighted_sum(spark: SparkSession, trees: list, weights: list[float]) -> GBTRegressionModel:
+    """A model that predicts ``residual`` from ``vector`` as the weighted sum of some JVM trees."""
     gateway, regression = spark.sparkContext._gateway, spark._jvm.org.apache.spark.ml.regression
     members = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
-    weights = gateway.new_array(gateway.jvm.double, len(trees))
-    for place, tree in enumerate(trees):
-        members[place], weights[place] = tree, float(weight)
-    model = regression.GBTRegressionModel("boosted_trees", members, weights)
+    factors = gateway.new_array(gateway.jvm.double, len(trees))
+    for place, (tree, weight) in enumerate(zip(trees, weights)):
+        members[place], factors[place] = tree, float(weight)
+    model = regression.GBTRegressionModel("boosted_trees", members, factors)
     model.set(model.labelCol(), "residual").setFeaturesCol("vector")
     return GBTRegressionModel(model).setFeaturesCol("vector")
 

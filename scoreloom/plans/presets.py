@@ -19,9 +19,8 @@ EMBEDDING_ONLY_EXPERIMENT = ExperimentSettings(
 
 QUICK_NMF = NmfSettings(rank=8, tolerance=3e-3)
 QUICK_FEATURES = FeatureSettings(nmf=QUICK_NMF)
-QUICK_BOOSTING = BoostingSettings(
-    learning_rate=0.5, max_depth=4, max_bins=32, feature_fraction=0.5, max_rounds=10, patience=5
-)
+_SMALL_TREES = BoostingSettings(learning_rate=0.5, max_depth=4, max_bins=32, feature_fraction=0.5)
+QUICK_BOOSTING = replace(_SMALL_TREES, max_rounds=10, patience=5, full_first_tree=True, l1=0.0, l2=0.0)
 QUICK_EXPERIMENT = ExperimentSettings(features=QUICK_FEATURES, boosting=QUICK_BOOSTING)
 SMOKE_EXPERIMENT = ExperimentSettings(features=QUICK_FEATURES, boosting=BoostingSettings(max_bins=32), debug=True)
 QUICK_EMBEDDING_ONLY_EXPERIMENT = ExperimentSettings(
@@ -31,6 +30,6 @@ QUICK_EMBEDDING_ONLY_EXPERIMENT = ExperimentSettings(
 )
 
 # Rates so high that every candidate soon runs out of patience, so the limit on rounds decides nothing.
-QUICK_TUNING = replace(QUICK_BOOSTING, max_depth=6, max_rounds=10_000, patience=1)
+QUICK_TUNING = replace(_SMALL_TREES, max_depth=6, max_rounds=10_000, patience=1)
 QUICK_TUNING_GRID = {"learning_rate": (0.8, 1.0), "min_leaf_rows": (20, 100)}
 QUICK_TUNING_SCHEME = FoldScheme(n_folds=3, overlapping=True)

@@ -65,6 +65,18 @@ def test_trees_start_from_the_mean_and_each_is_shrunk_by_the_rate(spark, rounds_
     assert model.valid_curve == model.train_curve == pytest.approx([3 * 0.9, 3 * 0.9**2, 3 * 0.9**3])
 
 
+def test_a_full_first_tree_is_a_saved_setting_that_concerns_that_tree_alone(spark, tmp_path):
+    rows = vectors(spark.range(40).selectExpr("id", "id % 4 AS x", "array(0, 4, 10, 10)[id % 4] AS score"))
+    settings = replace(SMALL, max_depth=1, rounds_per_checkpoint=1, full_first_tree=True)
+    store = VersionedFolder(spark, str(tmp_path))
+    fit_boosted(rows, rows, ["x"], settings).save(store)
+    found = dict(BoostedModel.load(store).predict(rows).select("x", "raw_pred").collect())
+    assert found == pytest.approx({0: 2 - 1, 1: 2 + 1 / 3, 2: 10 + 1 / 3, 3: 10 + 1 / 3})
+    assert store.details()["settings"]["full_first_tree"]
+    with pytest.raises(ValueError, match="full_first_tree"):
+        BoostingSettings(full_first_tree=True)
+
+
 def test_a_model_depends_on_neither_the_cluster_nor_the_checkpoints(spark, monkeypatch):
     monkeypatch.setattr(partitioning, "MIN_VALUES_PER_TASK", 100_000)
     columns = ["id AS row_id", "hash(id) / 1e9 AS x", "hash(id, 1) / 1e9 AS y", "int(x * y + id % 3) AS score"]
