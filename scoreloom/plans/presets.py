@@ -29,7 +29,7 @@ QUICK_EMBEDDING_ONLY_EXPERIMENT = ExperimentSettings(
     boosting=QUICK_BOOSTING,
 )
 
-# Rates so high that every candidate soon runs out of patience, so the limit on rounds decides nothing.
-QUICK_TUNING = replace(_SMALL_TREES, max_depth=6, max_rounds=10_000, patience=1)
-QUICK_TUNING_GRID = {"learning_rate": (0.8, 1.0), "min_leaf_rows": (20, 100)}
-QUICK_TUNING_SCHEME = FoldScheme(n_folds=3, overlapping=True)
+# A rate so high that every candidate soon runs out of patience, so the limit on rounds decides nothing.
+QUICK_TUNING = replace(_SMALL_TREES, learning_rate=1.0, max_depth=6, max_rounds=10_000, patience=1)
+QUICK_TUNING_GRID = {"min_leaf_rows": (10, 30, 100)}
+QUICK_TUNING_SCHEME = FoldScheme(n_folds=2, overlapping=True)
