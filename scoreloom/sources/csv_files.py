@@ -15,8 +15,8 @@ DIALECT = {
 }
 
 
-def write_csv(frame: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    frame.write.options(**DIALECT).mode(mode).csv(path)
+def write_csv(frame: DataFrame, path: str) -> None:
+    frame.write.options(**DIALECT).csv(path)
 
 
 def read_csv(

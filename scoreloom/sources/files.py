@@ -42,6 +42,15 @@ def last_modified(spark: SparkSession, path: str) -> int:
     return max((entry.getModificationTime() for entry in file_system.listStatus(location) if entry.isFile()), default=0)
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a path that isn't taken yet, on the same file system."""
+    (file_system, location), (_, destination) = _locate(spark, path), _locate(spark, target)
+    if file_system.exists(destination):
+        raise FileExistsError(target)
+    if not (file_system.mkdirs(destination.getParent()) and file_system.rename(location, destination)):
+        raise OSError(f"{path} could not be moved to {target}.")
+
+
 def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new Parquet folder. Lists of doubles skip dictionary encoding, which only slows them down."""
     lists = (name for name, kind in frame.dtypes if kind == "array<double>")

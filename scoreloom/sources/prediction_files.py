@@ -13,6 +13,7 @@ from scoreloom.operators.evaluation import PostProcess, oof_table, submission_ta
 from scoreloom.operators.interactions import TEST, TRAIN
 from scoreloom.sources import files
 from scoreloom.sources.csv_files import DIALECT, read_csv, write_csv
+from scoreloom.sources.stored import VersionedFolder
 
 logger = logging.getLogger(__name__)
 
@@ -26,7 +27,8 @@ OOF_COLUMNS = {"row_id": "bigint", "user_id": "string", "anime_id": "string", "s
 class PredictionFiles:
     """Each file is a folder of CSV parts that, taken in name order, are in ``row_id`` order.
 
-    Writing replaces the output of the same version and score, and leaves all others.
+    A file gets its name only once it is complete. It then takes the place of an output of the same version and score,
+    which is kept under ``<output_dir>/replaced``. All other outputs stay where they are.
     """
 
     output_dir: str
@@ -65,7 +67,15 @@ class PredictionFiles:
         foreign = [name for name in files.list_names(spark, path) if not OWN_FILE.fullmatch(name)]
         if foreign:
             raise FileExistsError(f"{path} is not replaced, as it holds more than earlier predictions: {foreign}")
-        write_csv(table.orderBy("row_id"), path, mode="overwrite")
+        draft = files.TransientFolder(spark, self.output_dir)
+        try:
+            write_csv(table.orderBy("row_id"), f"{draft.path}/{kind}")
+            if files.exists(spark, path):
+                earlier = VersionedFolder(spark, f"{self.output_dir}/replaced/{self.name(kind)}")
+                earlier.add_version(lambda folder: files.move(spark, path, folder))
+            files.move(spark, f"{draft.path}/{kind}", path)
+        finally:
+            draft.remove()
         return spark.read.options(**DIALECT).schema(table.schema).csv(path)
 
 
