@@ -26,6 +26,7 @@ def lookup(
     salt_by: str = "row_id",
     null_safe: bool = False,
     keys_from: DataFrame | None = None,
+    skewed: bool = False,
 ) -> DataFrame:
     """Join ``facts`` to a ``table`` that has one row, or a few, per key. The result is that of a plain join.
 
@@ -39,6 +40,7 @@ def lookup(
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. With ``null_safe`` a null key matches a null key.
     ``keys_from`` is a cheaper frame that has all the facts' values of some or all key columns, about as often.
+    Facts that one task could hold are searched for hot keys only if they are expected to be ``skewed``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     keys_from = facts if keys_from is None else keys_from
@@ -57,7 +59,7 @@ def lookup(
         if partitioning.is_broadcastable(keys_from):
             key_hash = _key_hash(keys_from, keys)
             table = table.join(keys_from.select(key_hash.alias("_wanted")), key_hash == F.col("_wanted"), "left_semi")
-        elif not partitioning.fits_one_task(facts):
+        elif skewed or not partitioning.fits_one_task(facts):
             if partitioning.fits_hash_tables(table):
                 table = table.hint("shuffle_hash")
             if (salts := salts_per_key(having(*keys), keys)) is not None:
