@@ -7,7 +7,8 @@ encoded once, by ``bpe_prefixes``.
 
 import json
 import os
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 from pathlib import Path
 
@@ -26,73 +27,81 @@ BLOCK_BYTES = 6 << 20
 
 # Byte-level vocabularies write these bytes as the characters of the same number, and the others from U+0100 on.
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+_HIDDEN_BYTES = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
+_LETTERS = "".join(chr(byte if byte in _VISIBLE_BYTES else 256 + _HIDDEN_BYTES.index(byte)) for byte in range(256))
+# The pieces of a byte-level pre-tokenizer whose file gives no pattern of its own.
+_BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Every version of Unicode agrees on ASCII and the Latin letters, and none of them combine.
 _BEYOND_LATIN = r"[^\x21-\x7e\x{a1}-\x{24f}]"
 # No UTF-8 text holds this byte, so it tells a special token from a piece of text.
 _SPECIAL_MARK = b"\xff"
 
 
-class Vocabulary:
-    """A ``tokenizer.json`` of byte-level BPE that composes, lower-cases, drops white space and marks word ends."""
+class Vocabulary(ABC):
+    """A ``tokenizer.json`` of byte-level BPE. Its kinds differ in how they cut a text into pieces and spell ids."""
 
-    def __init__(self, definition: dict):
-        self.pattern = _split_pattern(definition)
-        model = definition["model"]
-        ids = model["vocab"]
-        hidden = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
-        letters = [chr(byte if byte in _VISIBLE_BYTES else 256 + hidden.index(byte)) for byte in range(256)]
-        self.inner_symbol = np.array([ids[letter] for letter in letters], np.int16)
-        self.final_symbol = np.array([ids[letter + model["end_of_word_suffix"]] for letter in letters], np.int16)
+    def __init__(self, definition: dict, pattern: str):
+        self.pattern, model = pattern, definition["model"]
+        ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
+        self.inner_symbol = np.array([ids[letter] for letter in _LETTERS], np.int16)
+        self.final_symbol = np.array([ids[letter + word_end] for letter in _LETTERS], np.int16)
 
+        n_symbols = 512 if word_end else 256
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        if any(ids[head + tail] != token for token, (head, tail) in enumerate(merges, 512)):
-            raise ValueError("Tokens must be numbered in the order of their merges, after the 512 single symbols.")
-        self.encoder = PrefixEncoder(512, [(ids[head], ids[tail]) for head, tail in merges])
+        if any(ids[head + tail] != token for token, (head, tail) in enumerate(merges, n_symbols)):
+            raise ValueError("Tokens must be numbered in the order of their merges, after the single symbols.")
+        self.encoder = PrefixEncoder(n_symbols, [(ids[head], ids[tail]) for head, tail in merges])
         self.special = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        spellings = {token: text for text, token in (ids | self.special).items()}
-        self.spellings = pa.array([spellings.get(token) for token in range(max(spellings) + 1)], pa.string())
+        spellings = {token: self._spelling(text) for text, token in ids.items()}
+        spellings |= {token: text.encode() for text, token in self.special.items()}
+        self.spellings = pa.array([spellings.get(token) for token in range(max(spellings) + 1)], pa.binary())
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The ids of each text. The strings of special tokens become those tokens, and none is added."""
-        words = pc.ascii_split_whitespace(texts)
+        words = self._words(texts)
         distinct = words.values.dictionary_encode()
         pieces = self._split(distinct.dictionary)
         word_ids = _concatenated(self._encode_pieces(pieces.values), pieces.offsets)
         return _concatenated(word_ids.take(distinct.indices), words.offsets)
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
-        """The tokens' spellings joined by spaces, as a file without a decoder prescribes. Unknown ids are skipped."""
+        """The text of each list of ids, special tokens included. Unknown ids are skipped."""
         tokens = ids.values.to_numpy()
         spelled = self.spellings.take(pa.array(tokens, mask=tokens >= len(self.spellings)))
         offsets = ids.offsets.to_numpy()
         if spelled.null_count:
             spelled, offsets = spelled.drop_null(), np.searchsorted(np.flatnonzero(spelled.is_valid()), offsets)
-        return pc.binary_join(lists_of(spelled, offsets), " ")
+        return self._joined(lists_of(spelled, offsets))
 
+    @abstractmethod
+    def _words(self, texts: pa.StringArray) -> pa.ListArray:
+        """Each text in parts that no piece reaches across."""
+
+    @abstractmethod
     def _split(self, words: pa.StringArray) -> pa.ListArray:
         """The normalized pieces of each word."""
-        special = [regex.escape(text) for text in sorted(self.special, key=len, reverse=True)]
-        is_other = np.asarray(pc.match_substring_regex(words, "|".join([_BEYOND_LATIN, *special])))
-        parts = [self._split_latin(words.filter(~is_other)), self._split_other(words.filter(is_other), special)]
-        return pa.concat_arrays(parts).take(np.argsort(np.argsort(is_other, kind="stable"), kind="stable"))
 
-    def _split_latin(self, words: pa.StringArray) -> pa.ListArray:
-        joined, _ = flat_bytes(pc.binary_join_element_wise(words, "", " "))
-        found = pa.array(regex.findall(f" |{self.pattern}", joined.tobytes().decode().lower()), pa.string())
-        is_gap = np.asarray(pc.equal(found, " "))
-        offsets = np.append(0, np.flatnonzero(is_gap) - np.arange(len(words)))
-        return lists_of(found.filter(~is_gap).cast(pa.binary()), offsets)
+    @abstractmethod
+    def _spelling(self, token: str) -> bytes:
+        """What a token of the file stands for in decoded text."""
 
-    def _split_other(self, words: pa.StringArray, special: list[str]) -> pa.ListArray:
+    @abstractmethod
+    def _joined(self, spellings: pa.ListArray) -> pa.StringArray:
+        """The text of each list of spellings."""
+
+    @property
+    def _special_patterns(self) -> list[str]:
+        return [regex.escape(text) for text in sorted(self.special, key=len, reverse=True)]
+
+    def _split_any_script(self, words: pa.StringArray, normalize: Callable[[str], str]) -> pa.ListArray:
         """Split with the Unicode tables of the tokenizers library, which differ from Python's on recent characters."""
-        normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
         splitter = pre_tokenizers.Split(Regex(self.pattern), "removed", invert=True)
-        around_special = regex.compile(f"({'|'.join(special) or '(?!)'})")
+        around_special = regex.compile(f"({'|'.join(self._special_patterns) or '(?!)'})")
 
         def pieces(part: str) -> list[bytes]:
             if part in self.special:
                 return [_SPECIAL_MARK + part.encode()]
-            return [piece.encode() for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(part))]
+            return [piece.encode() for piece, _ in splitter.pre_tokenize_str(normalize(part))]
 
         found = [[piece for part in around_special.split(word) for piece in pieces(part)] for word in words.to_pylist()]
         return pa.array(found, pa.list_(pa.binary()))
@@ -108,17 +117,53 @@ class Vocabulary:
         return pa.concat_arrays([special_ids, encoded]).take(pc.index_in(pieces, pa.concat_arrays([marked, distinct])))
 
 
-def _split_pattern(definition: dict) -> str:
-    steps = [step["type"] for step in (definition["normalizer"] or {}).get("normalizers", [])]
-    splits = (definition["pre_tokenizer"] or {}).get("pretokenizers", [])
-    if (
-        steps != ["NFC", "Replace", "Lowercase"]
-        or [split["type"] for split in splits] != ["Split", "ByteLevel"]
-        or not definition["model"].get("end_of_word_suffix")
-        or definition["decoder"]
-    ):
-        raise ValueError("Expected lower-casing byte-level BPE with an end-of-word suffix and no decoder.")
-    return splits[0]["pattern"]["Regex"]
+class WordVocabulary(Vocabulary):
+    """Composes, lower-cases, drops white space and marks word ends. Decoding joins the tokens' names by spaces."""
+
+    def _words(self, texts: pa.StringArray) -> pa.ListArray:
+        return pc.ascii_split_whitespace(texts)
+
+    def _split(self, words: pa.StringArray) -> pa.ListArray:
+        is_other = np.asarray(pc.match_substring_regex(words, "|".join([_BEYOND_LATIN, *self._special_patterns])))
+        normalize = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]).normalize_str
+        parts = [self._split_latin(words.filter(~is_other)), self._split_any_script(words.filter(is_other), normalize)]
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(is_other, kind="stable"), kind="stable"))
+
+    def _split_latin(self, words: pa.StringArray) -> pa.ListArray:
+        joined, _ = flat_bytes(pc.binary_join_element_wise(words, "", " "))
+        found = pa.array(regex.findall(f" |{self.pattern}", joined.tobytes().decode().lower()), pa.string())
+        is_gap = np.asarray(pc.equal(found, " "))
+        offsets = np.append(0, np.flatnonzero(is_gap) - np.arange(len(words)))
+        return lists_of(found.filter(~is_gap).cast(pa.binary()), offsets)
+
+    def _spelling(self, token: str) -> bytes:
+        return token.encode()
+
+    def _joined(self, spellings: pa.ListArray) -> pa.StringArray:
+        return pc.binary_join(spellings, b" ").cast(pa.string())
+
+
+class LosslessVocabulary(Vocabulary):
+    """Keeps every byte, so decoding gives the text back. Ids cut within a character decode to U+FFFD there."""
+
+    def _words(self, texts: pa.StringArray) -> pa.ListArray:
+        """A space after a visible ASCII character always begins a piece."""
+        data, offsets = flat_bytes(texts)
+        is_bound = np.zeros(len(data) + 1, bool)
+        is_bound[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
+        is_bound[offsets] = True
+        bounds = np.flatnonzero(is_bound)
+        return lists_of(packed_lists(data, bounds).cast(pa.string()), np.searchsorted(bounds, offsets))
+
+    def _split(self, words: pa.StringArray) -> pa.ListArray:
+        return self._split_any_script(words, str)
+
+    def _spelling(self, token: str) -> bytes:
+        return bytes(map(_LETTERS.index, token))
+
+    def _joined(self, spellings: pa.ListArray) -> pa.StringArray:
+        texts = pc.binary_join(spellings, b"").to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
 
 def _concatenated(lists: pa.ListArray, groups: pa.Array) -> pa.ListArray:
@@ -132,7 +177,16 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
 
 @lru_cache(maxsize=1)
 def _parse_vocabulary(content: bytes) -> Vocabulary:
-    return Vocabulary(json.loads(content))
+    definition = json.loads(content)
+    normalizer, splitter, decoder = (definition[part] or {} for part in ("normalizer", "pre_tokenizer", "decoder"))
+    if definition["model"].get("end_of_word_suffix"):
+        steps = [*normalizer.get("normalizers", []), *splitter.get("pretokenizers", [])]
+        if [step["type"] for step in steps] == ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"] and not decoder:
+            return WordVocabulary(definition, steps[3]["pattern"]["Regex"])
+    elif not normalizer and splitter.get("type") == decoder.get("type") == "ByteLevel":
+        if splitter.get("use_regex", True) and not splitter["add_prefix_space"]:
+            return LosslessVocabulary(definition, _BYTE_LEVEL_PATTERN)
+    raise ValueError("Expected byte-level BPE that keeps texts as they are, or lower-cases with an end-of-word suffix.")
 
 
 def encode_texts(

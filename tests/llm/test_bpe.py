@@ -1,24 +1,37 @@
 import hashlib
 import itertools
+import json
 import os
 import sys
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from scoreloom.llm import bpe_prefixes
 from scoreloom.llm.blocks import offsets_of
-from scoreloom.llm.bpe import decode_ids, encode_texts, load_vocabulary
+from scoreloom.llm.bpe import DEFAULT_FILE, Vocabulary, decode_ids, encode_texts, load_vocabulary
 from scoreloom.llm.queries import token_round_trip
 from tests.helpers import assert_same_rows, plan_of
 from tests.llm import corpus
 
+LOSSLESS_FILE = "byte_bpe_50k.json"
 
-def assert_like_library(texts: list[str], library) -> None:
-    vocabulary = load_vocabulary()
+
+def tokenizer_path(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+@pytest.fixture(scope="module", params=[LOSSLESS_FILE, DEFAULT_FILE])
+def both_tokenizers(request):
+    return load_vocabulary(tokenizer_path(request.param)), Tokenizer.from_file(tokenizer_path(request.param))
+
+
+def assert_like_library(texts: list[str], vocabulary: Vocabulary, library: Tokenizer) -> None:
     expected = [encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False)]
     ids = vocabulary.encode(pa.array(texts, pa.string()))
     assert ids.to_pylist() == expected
@@ -36,14 +49,25 @@ def test_digests_equal_those_of_the_tokenizers_library(spark, corpus_dir, librar
 
 @settings(deadline=None, max_examples=60)
 @given(st.lists(st.text() | st.text("ab'stİΣé1! \n<|>"), min_size=1, max_size=8))
-def test_any_text_is_encoded_like_the_library(library_tokenizer, texts):
-    assert_like_library(texts, library_tokenizer)
+def test_any_text_is_encoded_like_the_library(both_tokenizers, texts):
+    assert_like_library(texts, *both_tokenizers)
+
 
+def test_white_space_around_words_and_special_tokens_is_split_like_the_library(both_tokenizers):
+    parts = ["", " ", "\n", "\N{NO-BREAK SPACE}", "a", "'s", "é", "1", "<|endoftext|>"]
+    assert_like_library(["".join(chosen) for chosen in itertools.product(parts, repeat=4)], *both_tokenizers)
 
-def test_code_points_are_classed_like_the_library(library_tokenizer):
+
+def test_code_points_are_classed_like_the_library(both_tokenizers):
     points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, sys.maxunicode, 97)]
     words = (f"a{chr(point)}B" for point in points)
-    assert_like_library([" ".join(line) for line in itertools.batched(words, 2_000)], library_tokenizer)
+    assert_like_library([" ".join(line) for line in itertools.batched(words, 2_000)], *both_tokenizers)
+
+
+def test_any_ids_are_decoded_like_the_library(both_tokenizers):
+    vocabulary, library = both_tokenizers
+    ids = [list(run) for run in itertools.batched(range(library.get_vocab_size() + 9), 3)]
+    assert vocabulary.decode(pa.array(ids)).to_pylist() == library.decode_batch(ids, skip_special_tokens=False)
 
 
 @pytest.mark.parametrize("lockstep", [0, 96], ids=["alone", "lockstep"])
@@ -77,6 +101,15 @@ def test_null_and_unknown_ids_decode_to_nothing(spark):
     assert [row.decoded for row in decode_ids(rows, load_vocabulary()).collect()] == ["", "a</w>"]
 
 
-def test_other_kinds_of_tokenizer_are_refused():
+def test_a_lossless_vocabulary_gives_every_text_back(spark):
+    vocabulary = load_vocabulary(tokenizer_path(LOSSLESS_FILE))
+    rows = decode_ids(encode_texts(corpus.awkward(spark), vocabulary), vocabulary).collect()
+    assert len(rows) > len(corpus.ODD_TEXTS) and all(row.decoded == (row.text or "") for row in rows)
+
+
+@pytest.mark.parametrize("name", [LOSSLESS_FILE, DEFAULT_FILE])
+def test_other_kinds_of_tokenizer_are_refused(tmp_path, name):
+    definition = json.loads(Path(tokenizer_path(name)).read_bytes()) | {"normalizer": {"type": "NFKC"}}
+    (tmp_path / name).write_text(json.dumps(definition))
     with pytest.raises(ValueError, match="end-of-word"):
-        load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+        load_vocabulary(str(tmp_path / name))
