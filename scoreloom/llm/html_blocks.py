@@ -43,6 +43,10 @@ _FURNITURE_WORDS = set(
     menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply
     share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# Stems that name furniture also where they are run together with other words, as in "sitefooter".
+_FURNITURE_STEM = re.compile(r"advert|breadcrumb|comment(?!ar)|cookie|footer|menu$|nav$|newsletter|sidebar")
+# Names that tell what an element has or is about, as "has-comments" and "tag-social" do, and not what it is.
+_TRAIT = re.compile(r"(?<![\w-])(?:category|has|no|tag|topic|with|without)[-_][\w-]*")
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|!--.*?(?:-->|\Z)|[!?][^>]*>?)""",
@@ -65,10 +69,12 @@ class _Element:
     outer_container: "_Element | None" = None
     furniture: "_Element | None" = None
     outer_furniture: "_Element | None" = None
+    article: "_Element | None" = None
     mark: int = 0
     is_link: bool = False
     is_hidden: bool = False
     holds_main: bool = False
+    holds_paragraph: bool = False
 
 
 @dataclass
@@ -185,7 +191,7 @@ def _open(name: str, attribute_text: str, parent: _Element) -> _Element:
     attributes, words = {}, set()
     if attribute_text:
         attributes = {key.lower(): value for key, value in _ATTRIBUTE.findall(attribute_text)}
-        names = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
+        names = _TRAIT.sub("", " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop")))
         words = set() if name in ("html", "body") else {word.lower() for word in _NAME_WORD.findall(names)}
     element = _Element(name, parent.block, parent.container, parent.container, parent.furniture, mark=parent.mark)
     element.is_link = parent.is_link or (name == "a" and "href" in attributes)
@@ -196,7 +202,13 @@ def _open(name: str, attribute_text: str, parent: _Element) -> _Element:
     if name in _CONTAINERS or name == "td":
         element.container = element
 
-    hints = words & _FURNITURE_WORDS | {name} & _FURNITURE
+    hints = {word for word in words if word in _FURNITURE_WORDS or _FURNITURE_STEM.search(word)} | {name} & _FURNITURE
+    # Articles within an article that has paragraphs of its own are its readers' comments.
+    outer, element.article = parent.article, element if name == "article" else parent.article
+    if outer and name == "p" and parent.furniture is outer.furniture:
+        outer.holds_paragraph = True
+    elif outer and name == "article" and outer.holds_paragraph:
+        hints.add("comment")
     if name == "main" or attributes.get("role", "").strip("\"'") == "main":
         element.mark, part = max(parent.mark, 1), parent.furniture
         while part and not part.holds_main:

@@ -35,6 +35,12 @@ LAYOUTS = {
     "long_furniture": f"""<div class=ad>{CHATTER * 9}</div><div><h1>The name of this site</h1>{CHATTER * 4}</div>
         <article>{BODY}</article><div><p>{CHATTER * 9}<p>{CHATTER}</div><footer>{CHATTER * 9}</footer>""",
     "own_header": f"<article><header>{BODY.replace('</h1>', '</h1></header>')}<div hidden>{CHATTER}</div></article>",
+    "nested_comments": f"<article>{BODY}<section>{f'<article><p>{CHATTER}</p></article>' * 9}</section></article>",
+    "nested_body": f"<article>{BODY.replace('</h1>', '</h1><article>')}</article></article>",
+    "traits": f"""<header><h1>Site</h1></header><article class="post category-social tag-ads has-comments">
+        {BODY.replace("h1", "h2")}</article><footer>{CHATTER}</footer>""",
+    "joined_names": f"""<main><div id=mainnav>Go to</div><div class=commentary>{BODY}</div>
+        <ol class=commentlist><li><p>{CHATTER}</ol><div id=rightsidebar><p>{CHATTER}</div></main>""",
 }
 
 
