@@ -149,8 +149,10 @@ def threshold_by_quantile(
 
     errors = np.zeros(len(levels))
     if labels is not None:
-        marks = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1))
-        for held, quality, n in binned.join(marks, "doc_id").groupBy("bin", "quality").count().collect():
+        # Both sides are counted before they meet, so an id that fills much of both tables costs no pairs of rows.
+        marks = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id", "quality").agg(F.count("*").alias("n"))
+        met = binned.groupBy("doc_id", "bin").count().join(marks, "doc_id")
+        for held, quality, n in met.groupBy("bin", "quality").agg(F.expr("sum(double(n) * count)")).collect():
             errors += n * ((held >= cuts) != quality)
     fewest = np.flatnonzero(errors == errors.min())
     chosen = fewest[len(fewest) // 2] if fewest[0] else 0

@@ -100,3 +100,9 @@ def test_without_usable_preferences_all_rows_tie_and_pass(spark):
     many = spark.range(9).selectExpr("id AS winner_id", "id + 1 AS loser_id")
     with pytest.raises(ValueError, match="At most"):
         ranking.QualityRanker.fit(docs, many, ranking.RankingSettings(max_documents=5))
+
+
+def test_an_id_repeated_in_both_tables_is_not_expanded_into_pairs(spark):
+    rows = spark.range(900_000).selectExpr("id % 3 AS doc_id", "double(id % 3) AS strength", "sign(id % 3) AS quality")
+    judged = ranking.threshold_by_quantile(rows, labels=rows).select("doc_id", "predicted").distinct()
+    assert dict(judged.collect()) == {0: 0, 1: 1, 2: 1}
