@@ -95,7 +95,7 @@ class JaccardJoin:
                         labels = connected_components(further.select("first_id", "second_id").union(labels))
 
         labels = labels.withColumnRenamed("doc_id", "representative_id")
-        labelled = lookup(self.documents, labels, "representative_id", salt_by="doc_id")
+        labelled = lookup(self.documents, labels, "representative_id", salt_by="doc_id", skewed=True)
         component = F.coalesce("component_id", "representative_id").alias("component_id")
         return labelled.select("doc_id", "n_shingles", component, "representative_id")
 
@@ -206,7 +206,7 @@ def _screen(texts: DataFrame, settings: JoinSettings) -> DataFrame:
         screened = materialize(per_id.join(private, "doc_id", "left").withColumn("may_link", may_link))
 
     classes = screened.where("may_link").groupBy("signature").agg(F.min("doc_id").alias("least_id"))
-    classed = lookup(screened, classes, "signature", salt_by="doc_id")
+    classed = lookup(screened, classes, "signature", salt_by="doc_id", skewed=True)
     representative = F.coalesce("least_id", "doc_id").alias("representative_id")
     return materialize(classed.select("doc_id", "text_hash", "n_shingles", "may_link", representative))
 
