@@ -168,11 +168,14 @@ def _train(
         return model
     n_shards = math.ceil(n_tokens / settings.shard_tokens)
     n_groups = min(settings.n_waves, n_shards)
+    n_tasks = min(math.ceil(n_shards / n_groups), shuffle_partitions(docs.sparkSession))
     encoded = map_text_blocks(docs, encode, "symbols binary", keep=["doc_id"], block_bytes=1 << 18)
     with materialized(encoded.select(F.xxhash64("doc_id", "symbols").alias("place"), "symbols")) as texts:
         texts = texts.withColumn("shard", F.pmod("place", F.lit(n_shards)))
+        # A wave waits for its slowest task, so its shards go to the tasks in turn; by hash, some would get several.
+        texts = texts.withColumn("turn", F.expr(f"int(shard div {n_groups})"))
         for wave in range(settings.n_waves):
-            shards = texts.where(F.col("shard") % n_groups == wave % n_groups)
+            shards = texts.where(F.col("shard") % n_groups == wave % n_groups).repartitionById(n_tasks, "turn")
             model = _train_wave(model, shards, unigram, settings.learning_rate / (1 + wave), [settings.seed, wave])
     return model
 
@@ -184,7 +187,6 @@ def _train_wave(start: LogBilinear, texts: DataFrame, unigram: np.ndarray, rate:
         units = np.rint(trained.flat() * _PARAMETER_UNITS).astype(np.int64)
         return pa.table({"parameter": np.arange(len(units)), "units": units})
 
-    dealt = texts.repartition(shuffle_partitions(texts.sparkSession), "shard")
-    trained = dealt.groupBy("shard").applyInArrow(train_shard, "parameter long, units long")
+    trained = texts.groupBy("turn").applyInArrow(train_shard, "parameter long, units long")
     means = trained.groupBy("parameter").agg((F.sum("units") / F.count("*")).alias("units")).toArrow()
     return start.with_flat(means.sort_by("parameter")["units"].to_numpy() / _PARAMETER_UNITS) if len(means) else start
