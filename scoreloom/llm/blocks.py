@@ -1,13 +1,13 @@
 """Whole texts in blocks of bounded size, as flat arrays that NumPy can work on inside a task."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -19,6 +19,20 @@ ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Give a session that sets no limit on the bytes of an Arrow batch one that suits long texts.
+
+    Spark reads the limit from the session when a job runs, so it has to outlast the call that plans the job.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def quoted(name: str) -> Column:
+    """The column of exactly this name, even if it holds a dot."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def map_text_blocks(
     frame: DataFrame,
     compute: Callable[..., Sequence],
@@ -37,33 +51,39 @@ def map_text_blocks(
     The columns in ``keep`` (default: all) stay, unless a new column has the same name. If the session sets no
     limit on the bytes of an Arrow batch, it is given one.
     """
-    if frame.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
-        frame.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    limit_batch_bytes(frame.sparkSession)
     added = StructType.fromDDL(schema)
     types = [to_arrow_type(field.dataType) for field in added]
     replaced = {name.lower() for name in added.names}
     kept = [name for name in (frame.columns if keep is None else keep) if name.lower() not in replaced]
     # Columns travel under plain names, as ``mapInArrow`` cannot take those with a dot.
     alias = {name: f"_{place}" for place, name in enumerate(dict.fromkeys([*kept, *inputs]))}
-    sent = frame.select(*(F.col(f"`{name.replace('`', '``')}`").alias(alias[name]) for name in alias))
+    sent = frame.select(*(quoted(name).alias(alias[name]) for name in alias))
     result = StructType([*sent.schema.toNullable().fields[: len(kept)], *added])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [_without_nulls(batch[alias[name]]) for name in inputs]
-            sizes = sum(pc.binary_length(column).to_numpy().astype(np.int64) for column in texts)
-            filled = offsets_of(np.maximum(sizes, block_bytes // block_rows))[:-1] // block_bytes
-            starts = np.flatnonzero(run_starts(filled))
-            for start, stop in zip(starts, [*starts[1:], len(batch)]):
-                computed = compute(*(column[start:stop] for column in texts))
-                columns = [_as_arrow(values, kind) for values, kind in zip(computed, types, strict=True)]
-                yield pa.record_batch([*batch[start:stop].columns[: len(kept)], *columns], result.names)
-        # The worker process lives on, idle, beside the stages that need the JVM's whole heap.
-        pa.default_memory_pool().release_unused()
+        for rows, texts in text_blocks(batches, [alias[name] for name in inputs], block_bytes, block_rows):
+            columns = [_as_arrow(values, kind) for values, kind in zip(compute(*texts), types, strict=True)]
+            yield pa.record_batch([*rows.columns[: len(kept)], *columns], result.names)
 
     return sent.mapInArrow(run, result).toDF(*kept, *added.names)
 
 
+def text_blocks(
+    batches: Iterable[pa.RecordBatch], inputs: Sequence[str], block_bytes: int, block_rows: int
+) -> Iterator[tuple[pa.RecordBatch, list[pa.Array]]]:
+    """Cut a task's batches into blocks of whole rows, each with its ``inputs``, in which null texts are empty."""
+    for batch in batches:
+        texts = [_without_nulls(batch[name]) for name in inputs]
+        sizes = sum(pc.binary_length(column).to_numpy().astype(np.int64) for column in texts)
+        filled = offsets_of(np.maximum(sizes, block_bytes // block_rows))[:-1] // block_bytes
+        starts = np.flatnonzero(run_starts(filled))
+        for start, stop in zip(starts, [*starts[1:], len(batch)]):
+            yield batch[start:stop], [column[start:stop] for column in texts]
+    # The worker process lives on, idle, beside the stages that need the JVM's whole heap.
+    pa.default_memory_pool().release_unused()
+
+
 def _without_nulls(texts: pa.Array) -> pa.Array:
     is_binary = pa.types.is_binary(texts.type) or pa.types.is_large_binary(texts.type)
     texts = texts.cast(pa.binary() if is_binary else pa.string())
