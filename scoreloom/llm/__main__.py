@@ -14,7 +14,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(required=True)
     for query in queries.ALL:
         command = commands.add_parser(query.__name__, help=inspect.getdoc(query))
-        command.add_argument("--input", required=True, help="folder of the tables documents, labels and pages")
+        command.add_argument("--input", required=True, help="folder of documents, labels, pages and embeddings")
         command.add_argument("--output", required=True, help="new folder for the result")
         command.add_argument("--master", help="Spark master, if spark-submit doesn't set it")
         command.set_defaults(query=query)

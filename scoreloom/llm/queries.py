@@ -1,9 +1,14 @@
-"""Each operator applied to a whole table of a folder that holds ``documents``, ``labels`` and ``pages`` as Parquet."""
+"""Each operator applied to a whole Parquet table of a folder: ``documents``, ``labels``, ``pages``, ``embeddings``."""
+
+import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreloom.functions.arrays import integer_list
 from scoreloom.llm.bpe import encode_texts, load_vocabulary
+from scoreloom.llm.clustering import cluster_vectors
+from scoreloom.llm.exact_duplicates import DedupSettings, duplicate_groups, fold_ascii_case
 from scoreloom.llm.fingerprints import with_fingerprints
 from scoreloom.llm.html_extraction import BlockClassifier
 from scoreloom.llm.jaccard_join import JaccardJoin
@@ -12,11 +17,13 @@ from scoreloom.llm.language_id import LanguageIdentifier
 from scoreloom.llm.language_model import LanguageModel
 from scoreloom.llm.license_templates import BASE_PHRASES
 from scoreloom.llm.licenses import LicenseIndex
+from scoreloom.llm.link_counts import LinkCounts
 from scoreloom.llm.packing import cut_into_pieces, pack_pieces
 from scoreloom.llm.quality_ranking import QualityRanker, preferences_from_labels, threshold_by_quantile
 from scoreloom.llm.quality_rules import DecisionList
 from scoreloom.llm.samples import is_held_out
 from scoreloom.llm.text_statistics import COUNTS
+from scoreloom.llm.token_alignment import TokenizerPair
 from scoreloom.operators.partitioning import spread
 
 
@@ -124,6 +131,36 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put every usable embedding into one of 16 clusters, and give its distance, the inertias and a centroid digest."""
+    clustering = cluster_vectors(spread(read_table(spark, data_dir, "embeddings"), "vec_id"))
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in clustering.centroids]
+    return clustering.assignments.select(
+        "*",
+        F.get(integer_list(clustering.inertias), "cluster").alias("cluster_inertia"),
+        F.lit(sum(clustering.inertias)).cast("long").alias("inertia"),
+        F.get(F.lit(digests).cast("array<string>"), "cluster").alias("centroid_sha256"),
+    )
+
+
+def token_alignments(
+    spark: SparkSession, data_dir: str, a_file: str | None = None, b_file: str | None = None
+) -> DataFrame:
+    """Align every document's tokens by two tokenizers, and tell how usual its links are in the whole corpus."""
+    docs = read_documents(spark, data_dir)
+    aligned = LinkCounts.fit(docs, TokenizerPair.load(a_file, b_file)).align(docs, keep=["doc_id"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose texts are equal but for the case of A-Z, and keep the largest id of each group."""
+    folded = fold_ascii_case(F.coalesce("text", F.lit(""))).alias("text")
+    docs = read_documents(spark, data_dir).select("doc_id", folded).withColumn("text_sha256", F.sha2("text", 256))
+    groups = duplicate_groups(docs, DedupSettings(keep_largest=True), keep=["doc_id", "text_sha256"])
+    return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
 ALL = (
     token_round_trip,
     language_model_scores,
@@ -135,4 +172,7 @@ ALL = (
     predicted_languages,
     quality_scores,
     license_findings,
+    vector_clusters,
+    token_alignments,
+    exact_duplicate_groups,
 )

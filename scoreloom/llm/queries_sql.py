@@ -80,3 +80,47 @@ SELECT doc_id, any_value(len(words)) AS n_words, count(place) AS n_base,
 FROM split LEFT JOIN found USING (doc_id)
 GROUP BY doc_id
 """
+
+EXACT_DUPLICATE_GROUPS = f"""
+WITH {_TEXTS}
+SELECT doc_id, max(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size,
+       row_number() OVER (PARTITION BY lowered ORDER BY doc_id DESC) = 1 AS kept, sha256(lowered) AS text_sha256
+FROM texts
+WINDOW equal AS (PARTITION BY lowered)
+"""
+
+_ASSIGNMENT = """
+assigned_{n} AS MATERIALIZED (
+    SELECT vec_id, cluster, sum((x - c) * (x - c))::BIGINT AS distance
+    FROM components JOIN centroids_{n} USING (place)
+    GROUP BY vec_id, cluster
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+)"""
+
+_MEANS = """
+centroids_{next} AS MATERIALIZED (
+    SELECT cluster, place, coalesce(mean, c) AS c
+    FROM centroids_{n} LEFT JOIN (
+        SELECT cluster, place, floor(sum(x) / count(*))::BIGINT AS mean
+        FROM assigned_{n} JOIN components USING (vec_id) GROUP BY ALL
+    ) USING (cluster, place)
+)"""
+
+VECTOR_CLUSTERS = f"""
+WITH usable AS (
+    SELECT vec_id, embedding FROM embeddings
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+),
+components AS MATERIALIZED (
+    SELECT vec_id, generate_subscripts(embedding, 1) AS place, floor(64 * unnest(embedding)::DOUBLE)::BIGINT AS x
+    FROM usable
+),
+drawn AS (SELECT vec_id, (row_number() OVER (ORDER BY sha256('1:' || vec_id)) - 1)::INT AS cluster FROM usable),
+centroids_0 AS (SELECT cluster, place, x AS c FROM drawn JOIN components USING (vec_id) WHERE cluster < 16),
+{",".join(f"{_ASSIGNMENT},{_MEANS}".format(n=n, next=n + 1) for n in range(3))},
+{_ASSIGNMENT.format(n=3)},
+digests AS (SELECT cluster, sha256(string_agg(c, ',' ORDER BY place)) AS centroid_sha256 FROM centroids_3 GROUP BY ALL)
+SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia, centroid_sha256
+FROM assigned_3 JOIN digests USING (cluster)
+"""

@@ -71,9 +71,9 @@ def read_table(data_dir: str, name: str = "documents") -> pa.Table:
     return pq.read_table(f"{data_dir}/{name}.parquet")
 
 
-def run_sql(data_dir: str, statement: str) -> pa.Table:
+def run_sql(data_dir: str, statement: str, table: str = "documents") -> pa.Table:
     with duckdb.connect() as database:
-        return database.register("documents", read_table(data_dir)).sql(statement).to_arrow_table()
+        return database.register(table, read_table(data_dir, table)).sql(statement).to_arrow_table()
 
 
 def words_of(text: str | None, lower: bool = False) -> list[bytes]:
