@@ -1,10 +1,13 @@
 """UTF-8 CSV with headers, quoted as in RFC 4180 so that any text survives a round trip."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from scoreloom.operators.numbering import number_rows
+from scoreloom.sources import files
 from scoreloom.sources.schemas import require_columns
 
 DIALECT = {
@@ -19,6 +22,39 @@ def write_csv(frame: DataFrame, path: str) -> None:
     frame.write.options(**DIALECT).csv(path)
 
 
+def write_single_csv(ordered: DataFrame, path: str) -> None:
+    """Write one new regular file with one header and the rows in their order.
+
+    All tasks format their own rows into parts without a header, which are then put end to end.
+    """
+    spark = ordered.sparkSession
+    draft = files.TransientFolder(spark, path.rpartition("/")[0] or ".")
+    folder = f"{draft.path}/parts"
+    try:
+        ordered.write.options(**DIALECT | {"header": False}).csv(folder)
+        files.write_text(spark, f"{folder}/header", ",".join(map(_quoted, ordered.columns)) + "\n")
+        parts = sorted((name for name in files.list_names(spark, folder) if name.startswith("part-")), key=_part_number)
+        files.concatenate(spark, [f"{folder}/{name}" for name in ("header", *parts)], f"{folder}/whole")
+        files.move(spark, f"{folder}/whole", path)
+    finally:
+        draft.remove()
+
+
+def _quoted(field: str) -> str:
+    return '"' + field.replace('"', '""') + '"' if re.search(r'[",\r\n]', field) else field
+
+
+def _part_number(name: str) -> tuple[int, ...]:
+    """The task and its file. As text, the names of more than 100,000 parts would sort wrongly."""
+    return tuple(map(int, re.fullmatch(r"part-(\d+)-.*-c(\d+)\.csv", name).groups()))
+
+
+def with_positions(records: DataFrame, name: str) -> DataFrame:
+    """Number freshly read records from 0, by their files' names and their places in them."""
+    position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    return number_rows(records.select("*", position.alias("_position")), ["_position"], name).drop("_position")
+
+
 def read_csv(
     spark: SparkSession, path: str, columns: dict[str, str] | None = None, multi_line: bool = False
 ) -> DataFrame:
@@ -41,6 +77,13 @@ def read_csv(
     schema = StructType([StructField(name, DataType.fromDDL(columns.get(name, "string"))) for name in header])
     rows = reader(enforceSchema=False).schema(schema).csv(path)
     if len(stored) < len(columns):
-        position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-        rows = number_rows(rows.select(*stored, position.alias("position")), ["position"], "row_id")
+        rows = with_positions(rows.select(*stored), "row_id")
     return rows.select(*columns)
+
+
+def require_single_lines(spark: SparkSession, path: str) -> None:
+    """Fail if a line ends within a quoted field. The parser notices that only in the columns that a job reads."""
+    closed_field = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+'
+    open_ended = spark.read.text(path).where(F.col("value").rlike(rf'^(?:{closed_field},)*+"(?:[^"]++|"")*+$'))
+    if (line := open_ended.first()) is not None:
+        raise ValueError(f"{path} has a field with a line break, so it needs multi_line: {line.value[:80]}")

@@ -3,8 +3,12 @@
 import json
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+COPY_BUFFER_BYTES = 1 << 20
 
 
 def _locate(spark: SparkSession, path: str):
@@ -17,6 +21,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The names within a folder, a file's own name, or nothing if the path doesn't exist."""
     file_system, location = _locate(spark, path)
@@ -30,10 +39,26 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``name`` below ``folder``, ``n_bytes`` and ``modified_at`` of every file that Spark would read, at any depth.
+
+    Spark lists large folders in parallel, and no file is opened.
+    """
+    file_system, location = _locate(spark, folder)
+    depth = file_system.makeQualified(location).depth()
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    name = F.regexp_replace("path", rf"^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/", "").alias("name")
+    return listed.select(name, F.col("length").alias("n_bytes"), F.col("modificationTime").alias("modified_at"))
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """Text that changes when a file or folder is rewritten: its size, and when its newest file was modified."""
+    """Text that changes whenever a file, or any file within a folder, is added, removed, renamed or rewritten."""
     file_system, location = _locate(spark, path)
-    return f"{file_system.getContentSummary(location).getLength()}@{last_modified(spark, path)}"
+    status = file_system.getFileStatus(location)
+    if status.isFile():
+        return f"{status.getLen()}@{status.getModificationTime()}"
+    totals = snapshot(spark, path).agg(F.sum("n_bytes"), F.count("*"), F.hex(F.bit_xor(F.xxhash64("*"))))
+    return "{} in {} files, digest {}".format(*totals.first())
 
 
 def last_modified(spark: SparkSession, path: str) -> int:
@@ -51,44 +76,81 @@ def move(spark: SparkSession, path: str, target: str) -> None:
         raise OSError(f"{path} could not be moved to {target}.")
 
 
+def concatenate(spark: SparkSession, sources: Sequence[str], target: str) -> None:
+    """Join files, which may be used up, into a new one beside them.
+
+    A file system that can, as HDFS, does so without moving a byte. Otherwise they are streamed through a small buffer.
+    """
+    file_system, destination = _locate(spark, target)
+    locations = (_locate(spark, path)[1] for path in sources)
+    parts = [part for part in locations if file_system.getFileStatus(part).getLen()]
+    if parts and file_system.hasPathCapability(destination, "fs.capability.paths.concat"):
+        listed = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(parts))
+        for place, part in enumerate(parts):
+            listed[place] = part
+        file_system.create(destination, False).close()
+        file_system.concat(destination, listed)
+        return
+    with closing(file_system.create(destination, False)) as output:
+        for part in parts:
+            with closing(file_system.open(part)) as source:
+                spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, output, COPY_BUFFER_BYTES)
+
+
 def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a new Parquet folder. Lists of doubles skip dictionary encoding, which only slows them down."""
-    lists = (name for name, kind in frame.dtypes if kind == "array<double>")
-    options = {f"parquet.enable.dictionary#{name}.list.element": False for name in lists}
+    """Write a new Parquet folder. Bytes and lists of doubles skip dictionary encoding, which only slows them down."""
+    leaves = {"array<double>": "{}.list.element", "binary": "{}"}
+    plain = (leaves[kind].format(name) for name, kind in frame.dtypes if kind in leaves)
+    options = {f"parquet.enable.dictionary#{leaf}": False for leaf in plain}
+    # By default the writer buffers 100 rows before it looks at their size, and some rows hold megabytes.
+    options["parquet.page.size.row.check.min"] = 1
     frame.write.options(**options).partitionBy(*partition_by).parquet(path)
 
 
-def write_json(spark: SparkSession, path: str, content: dict) -> None:
-    """Create a JSON file that appears whole or not at all."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a file that appears whole or not at all."""
     file_system, location = _locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
-    try:
-        stream.write(json.dumps(content, indent=1).encode())
-    finally:
-        stream.close()
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(path)
 
 
+def write_json(spark: SparkSession, path: str, content: dict) -> None:
+    """Create a JSON file with one line per entry."""
+    lines = (f"{json.dumps(name)}: {json.dumps(value)}" for name, value in content.items())
+    write_text(spark, path, "{\n" + ",\n".join(lines) + "\n}\n")
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
+    if not file_system.exists(location):
+        raise FileNotFoundError(path)
+    with closing(file_system.open(location)) as stream:
         return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
 
 
-class TransientFolder:
-    """A new, uniquely named folder under ``parent``. It is removed when the application ends, if not before."""
+class OwnFolder:
+    """A new, uniquely named folder under ``parent``. These are the only folders that the library ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
         self._file_system, self._location = _locate(spark, self.path)
         self._file_system.mkdirs(self._location)
-        self._file_system.deleteOnExit(self._location)
 
     def remove(self) -> None:
         self._file_system.delete(self._location, True)
+
+
+class TransientFolder(OwnFolder):
+    """One that is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent, "scratch")
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        super().remove()
         self._file_system.cancelDeleteOnExit(self._location)

@@ -12,7 +12,7 @@ from scoreloom.operators.counts import MAX_GENRES, genre_vocabulary, tags_in_cat
 from scoreloom.operators.interactions import stack_splits
 from scoreloom.session import map_concurrently
 from scoreloom.sources import files
-from scoreloom.sources.csv_files import read_csv, write_csv
+from scoreloom.sources.csv_files import read_csv, require_single_lines, write_csv
 from scoreloom.sources.schemas import TABLES, declared_columns, require_columns
 from scoreloom.sources.stored import VersionedFolder
 from scoreloom.sources.workspace import default_output
@@ -29,6 +29,9 @@ class Inputs:
     ``train`` and ``test`` are accepted as names too. User and title ids are ``bigint`` or ``string``. Scores
     are ``int`` or ``double``; those that Parquet stores with a fraction keep it. Every genre becomes a feature, so more
     than ``max_genres`` are refused.
+
+    Quoted texts in CSV may hold line breaks, so each such file is read by one task. If you know that none does, turn
+    ``multi_line`` off, and large files are divided among tasks. A record that does span lines then fails the job.
     """
 
     spark: SparkSession
@@ -36,6 +39,7 @@ class Inputs:
     id_type: str = "bigint"
     score_type: str = "int"
     max_genres: int = MAX_GENRES
+    multi_line: bool = True
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
@@ -115,7 +119,10 @@ class Inputs:
         if path is None:
             raise FileNotFoundError(f"{self.folder} holds neither {name}.parquet nor {name}.csv.")
         if path.endswith(".csv"):
-            return read_csv(self.spark, path, columns, multi_line="string" in TABLES[name].values())
+            has_text = "string" in TABLES[name].values()
+            if has_text and not self.multi_line:
+                require_single_lines(self.spark, path)
+            return read_csv(self.spark, path, columns, multi_line=has_text and self.multi_line)
         rows = self.spark.read.parquet(path)
         require_columns(rows.columns, columns, path)
         if "score" in columns and isinstance(rows.schema["score"].dataType, FractionalType):

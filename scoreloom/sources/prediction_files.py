@@ -3,7 +3,9 @@
 import logging
 import math
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +14,15 @@ from scoreloom.functions.numeric import clamp_score
 from scoreloom.operators.evaluation import PostProcess, oof_table, submission_table, unmatched_rows
 from scoreloom.operators.interactions import TEST, TRAIN
 from scoreloom.sources import files
-from scoreloom.sources.csv_files import DIALECT, read_csv, write_csv
+from scoreloom.sources.csv_files import DIALECT, read_csv, write_csv, write_single_csv
 from scoreloom.sources.stored import VersionedFolder
 
 logger = logging.getLogger(__name__)
 
 # CSV parts, and the markers that Spark puts beside them.
 OWN_FILE = re.compile(r"part-.*\.csv|[_.].*")
-OOF_NAME = re.compile(r"v(\d+)_oof_cv.+\.csv")
+KINDS = ("oof", "submission")
+OOF_NAME = re.compile(r"v(\d+)_oof_cv(.+)\.csv")
 OOF_COLUMNS = {"row_id": "bigint", "user_id": "string", "anime_id": "string", "score": "double", "pred": "double"}
 
 
@@ -36,6 +39,14 @@ class PredictionFiles:
     cv_score: float | None
     post_process: PostProcess = clamp_score
 
+    @classmethod
+    def latest(cls, spark: SparkSession, output_dir: str, version: int | None = None) -> "PredictionFiles | None":
+        """The pair of outputs that was written last to ``output_dir``, of any version unless one is given."""
+        named = filter(None, map(OOF_NAME.fullmatch, files.list_names(spark, f"{output_dir}/oof")))
+        found = (cls(output_dir, int(name[1]), float(name[2])) for name in named)
+        whole = [pair for pair in found if version in (None, pair.version) and pair.exist(spark)]
+        return max(whole, key=lambda pair: files.last_modified(spark, pair.path("oof")), default=None)
+
     def name(self, kind: str) -> str:
         return f"v{self.version}_{kind}_cv{math.nan if self.cv_score is None else self.cv_score:.4f}.csv"
 
@@ -43,7 +54,7 @@ class PredictionFiles:
         return f"{self.output_dir}/{kind}/{self.name(kind)}"
 
     def exist(self, spark: SparkSession) -> bool:
-        return all(files.exists(spark, self.path(kind)) for kind in ("oof", "submission"))
+        return all(files.exists(spark, self.path(kind)) for kind in KINDS)
 
     def read_predictions(self, spark: SparkSession) -> DataFrame:
         """``split``, ``row_id`` and ``pred`` of both files."""
@@ -62,28 +73,45 @@ class PredictionFiles:
             logger.warning("%d test rows are not in the template, and %d template rows have no test row.", *unmatched)
         return self._write(submission_table(template, test_predictions, self.post_process), "submission")
 
+    def export(self, spark: SparkSession, kind: str, target_dir: str) -> str:
+        """Deliver an output under its name as one regular file in ``row_id`` order, and return its path.
+
+        Fields are copied as text. A file of the same name gives way as outputs do, and all others stay.
+        """
+        stored = spark.read.options(**DIALECT, multiLine=True, mode="FAILFAST").csv(self.path(kind))
+        target = f"{target_dir}/{self.name(kind)}"
+        if files.exists(spark, target) and not files.is_file(spark, target):
+            raise FileExistsError(f"{target} is a folder, and is not replaced by a file.")
+        ordered = stored.orderBy(F.col("row_id").cast("bigint"))
+        _put_in_place(spark, partial(write_single_csv, ordered), target, target_dir)
+        return target
+
     def _write(self, table: DataFrame, kind: str) -> DataFrame:
         spark, path = table.sparkSession, self.path(kind)
         foreign = [name for name in files.list_names(spark, path) if not OWN_FILE.fullmatch(name)]
         if foreign:
             raise FileExistsError(f"{path} is not replaced, as it holds more than earlier predictions: {foreign}")
-        draft = files.TransientFolder(spark, self.output_dir)
-        try:
-            write_csv(table.orderBy("row_id"), f"{draft.path}/{kind}")
-            if files.exists(spark, path):
-                earlier = VersionedFolder(spark, f"{self.output_dir}/replaced/{self.name(kind)}")
-                earlier.add_version(lambda folder: files.move(spark, path, folder))
-            files.move(spark, f"{draft.path}/{kind}", path)
-        finally:
-            draft.remove()
+        _put_in_place(spark, partial(write_csv, table.orderBy("row_id")), path, self.output_dir)
         return spark.read.options(**DIALECT).schema(table.schema).csv(path)
 
 
-def read_oof_files(spark: SparkSession, oof_dir: str) -> dict[int, DataFrame]:
-    """The newest out-of-fold file of every version in a folder, with ids as text."""
-    names = [name for name in files.list_names(spark, oof_dir) if OOF_NAME.fullmatch(name)]
-    names.sort(key=lambda name: files.last_modified(spark, f"{oof_dir}/{name}"))
-    newest = {int(OOF_NAME.fullmatch(name)[1]): name for name in names}
-    if len(newest) < len(names):
-        logger.warning("Leaving out files of earlier runs: %s", sorted(set(names) - set(newest.values())))
-    return {version: read_csv(spark, f"{oof_dir}/{name}", OOF_COLUMNS) for version, name in newest.items()}
+def _put_in_place(spark: SparkSession, write: Callable[[str], None], path: str, home: str) -> None:
+    """Let ``write`` make a draft, which then takes ``path``. What was there is kept under ``<home>/replaced``."""
+    name, draft = path.rpartition("/")[2], files.TransientFolder(spark, home)
+
+    def keep(folder: str) -> None:
+        files.move(spark, path, f"{folder}/{name}" if files.is_file(spark, path) else folder)
+
+    try:
+        write(f"{draft.path}/{name}")
+        if files.exists(spark, path):
+            VersionedFolder(spark, f"{home}/replaced/{name}").add_version(keep)
+        files.move(spark, f"{draft.path}/{name}", path)
+    finally:
+        draft.remove()
+
+
+def read_oof_files(spark: SparkSession, oof_dir: str) -> dict[tuple[int, str], DataFrame]:
+    """Every out-of-fold file in a folder by its version and name, with ids as text."""
+    named = filter(None, map(OOF_NAME.fullmatch, files.list_names(spark, oof_dir)))
+    return {(int(name[1]), name[0]): read_csv(spark, f"{oof_dir}/{name[0]}", OOF_COLUMNS) for name in named}

@@ -4,6 +4,7 @@ Every write goes to a new ``version=<n>`` folder and counts only once its manife
 halfway therefore leaves the previous state readable, and nothing is ever overwritten. Each has one writer at a time.
 """
 
+import hashlib
 import json
 import re
 from collections.abc import Callable, Iterable, Sequence
@@ -16,6 +17,15 @@ from scoreloom.sources import files
 MANIFEST = "_manifest.json"
 
 
+class StaleStateError(RuntimeError):
+    """What a folder holds was made from other inputs or settings than a job was given."""
+
+
+def digest_of(details) -> str:
+    """A short stand-in for anything that JSON can hold."""
+    return hashlib.sha256(json.dumps(details, sort_keys=True).encode()).hexdigest()
+
+
 class VersionedFolder:
     """Numbered versions of a table or model, each with free-form details such as the settings used."""
 
@@ -54,6 +64,12 @@ class VersionedFolder:
         """Whether there is a latest version and it has these details."""
         return self.exists() and self._has(self.latest(), details)
 
+    def require(self, remedy: str, **details) -> None:
+        """Fail unless there is a latest version and it has these details."""
+        version = self.latest()
+        if differing := [name for name, value in details.items() if not self._has(version, {name: value})]:
+            raise StaleStateError(f"{self.path} was made with other {' and '.join(differing)}. {remedy}")
+
     def add_version(self, write: Callable[[str], None] | None = None, **details) -> int:
         """Let ``write`` fill a new folder, and only then make that the latest version."""
         version = self._highest_number() + 1
@@ -107,6 +123,35 @@ class StoredTable(VersionedFolder):
         return rows.selectExpr(*(f"`{name.replace('`', '``')}`" for name in schema.names))
 
 
+class Checkpoints(VersionedFolder):
+    """The latest state of a long fit, as a table and a few numbers. Saving removes the table this object saved last."""
+
+    _last_saved: files.OwnFolder | None = None
+
+    def save(self, identity: str, table: DataFrame, state: dict) -> None:
+        outdated, folder = self._last_saved, files.OwnFolder(self.spark, self.path, "state")
+        files.write_parquet(table, f"{folder.path}/rows")
+        self.add_version(identity=identity, folder=folder.name, state=state)
+        self._last_saved = folder
+        if outdated:
+            outdated.remove()
+
+    def load(self, identity: str) -> tuple[DataFrame, dict] | None:
+        """The table and state last saved for this ``identity``, if any."""
+        if (version := self.find(identity=identity)) is None:
+            return None
+        details = self.details(version)
+        return self.spark.read.parquet(f"{self.path}/{details['folder']}/rows"), details["state"]
+
+
+def claim_for_base(spark: SparkSession, folder: str, base_tables: dict[str, str]) -> None:
+    """Note which tables the state in ``folder`` starts from, and refuse any others from then on."""
+    base = VersionedFolder(spark, f"{folder}/_base")
+    if not base.exists():
+        base.add_version(**base_tables)
+    base.require("Use a new output folder to start from the changed tables.", **base_tables)
+
+
 class BatchTable:
     """A table that takes numbered batches exactly once, at a cost proportional to the batch.
 
@@ -167,6 +212,11 @@ class BatchTable:
     def read(self) -> DataFrame:
         return self._merged([version for version, _ in self._live_versions()])
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that no new reader needs. Nothing removes them; a retention job may, once older readers end."""
+        live = {version for version, _ in self._live_versions()}
+        return [self._stored.folder(version) for version in self._stored.versions() if version not in live]
+
     def _live_versions(self) -> list[tuple[int, int]]:
         """The versions that make up the table, with their generations."""
         if (latest := self._stored.find()) is None:
