@@ -1,14 +1,21 @@
-"""A sparse count matrix X of any size, held in blocks while row factors W and column factors H are fitted to it.
+"""A sparse count matrix X of any size, held in a grid while row factors W and column factors H are fitted to it.
 
-Rows and columns are dealt into blocks, and a row block meets a column block in a tile. A tile's cells are kept with
-the block that has more keys in it, and the other block keeps just its own keys there. So the two exchange one vector
-per key of the smaller side: either that key's factors, or its finished sum. A very active row or very popular column
-is the smaller side of its tiles, which spreads its cells over all blocks of the other kind.
+Rows and columns are dealt into blocks. A block is as large as the factors that a task may hold, however many cells it
+has, because the fewer blocks there are, the fewer copies of each vector are sent.
 
-X is shuffled only while the blocks are built. A lost block is rebuilt from the stored tiles.
+A row block meets a column block in a tile, which is cut into *parcels* of bounded size. A parcel's cells are kept with
+the block that has more keys in it, and the other block keeps just its own keys. So the two exchange one vector per key
+of the smaller side: either that key's factors, or its finished sum. A very active row or very popular column is the
+smaller side of its parcels, which spreads its work over all blocks of the other kind.
+
+A task holds one block's factors, and its parcels and their messages stream past them in a sort-merge join. X is
+shuffled only while the grid is built. A lost block is rebuilt from the stored parcels.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
+from itertools import count, groupby, pairwise
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -16,184 +23,327 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from scoreloom.functions.arrays import to_matrix
+from scoreloom.functions.arrays import to_lists, to_matrix
 from scoreloom.operators.array_sums import sum_over_partitions
 from scoreloom.operators.least_squares import solve_non_negative
-from scoreloom.operators.partitioning import n_tasks_for
 from scoreloom.operators.sparse_matrices import ColumnUpdate, Moments, Shape, factor_lists, sparse_product
-from scoreloom.session import run_concurrently
 from scoreloom.sources.workspace import Scratch
 
-_MESSAGES = "block int, peer int, values binary"
+# A parcel has at most this many cells, and its message at most this many bytes.
+PARCEL_CELLS = 1 << 19
+MESSAGE_BYTES = 2 << 20
+# A side is divided further than memory asks only while each block gets this much work, in cells times rank.
+MIN_WORK_PER_BLOCK = 2_000_000
+
+# Besides its parcels, each block has *pieces*: runs of its own keys, numbered from -1 downward.
+_IS_PIECE = "parcel < 0"
+_IS_PARCEL = "parcel >= 0"
+_RECEIVING, _SENDING = 0, 1
+
+_ADDRESS = {"block": pa.int32(), "parcel": pa.int64()}
+_MESSAGES = pa.schema(_ADDRESS | dict.fromkeys(("values", "moments"), pa.binary()))
+_STATE = _MESSAGES.append(pa.field("products", pa.binary()))
+_HALF = {"peer": pa.int32()} | dict.fromkeys(("keys", "key", "slot", "n"), pa.binary())
+
+
+class Grid(NamedTuple):
+    """Column c is key ``c // n_column_blocks`` of block ``c % n_column_blocks``. Rows are dealt by a hash."""
+
+    n_row_blocks: int
+    n_column_blocks: int
+    rank: int
+    keys_per_message: int
+
+    @classmethod
+    def of(cls, shape: Shape, rank: int, block_bytes: int, cores: int) -> "Grid":
+        # Spark doesn't take two sides of a single partition each as partitioned alike.
+        busy = max(2, min(cores, shape.n_cells * rank // MIN_WORK_PER_BLOCK))
+        row_bytes, column_bytes = 8 * rank * shape.n_rows, 8 * rank * shape.n_columns
+        n_row_blocks = max(busy, math.ceil(row_bytes / block_bytes))
+        n_column_blocks = max(2, min(busy, 2 * column_bytes // MESSAGE_BYTES), math.ceil(column_bytes / block_bytes))
+        return cls(n_row_blocks, n_column_blocks, rank, max(1, MESSAGE_BYTES // (8 * rank)))
+
+    def piece(self, parcel: int) -> slice:
+        return slice((-1 - parcel) * self.keys_per_message, -parcel * self.keys_per_message)
 
 
 class BlockedMatrix:
     """Offers the same steps as ``BroadcastMatrix``. No task or process holds more than a block of either factor."""
 
-    def __init__(self, cells: DataFrame, n_columns: int, rank: int):
-        self.rank, self.key_type = rank, dict(cells.dtypes)["row_key"]
-        self._tiles, self._columns, self._products = Scratch(), Scratch(), Scratch()
-        cells = self._tiles.replace(cells)
-        n_cells, sum_squares = cells.selectExpr("count(*)", "zeroifnull(sum(double(n) * n))").first()
-        self.n_blocks = n_tasks_for(n_cells * max(rank, 8))
-
-        blocks = {f"{side}_block": F.pmod(F.hash(f"{side}_key"), F.lit(self.n_blocks)) for side in ("row", "col")}
-        listed = F.collect_list(F.struct("row_key", "col_key", F.expr("double(n) AS n"))).alias("cells")
-        tiles = self._tiles.replace(cells.withColumns(blocks).groupBy(*blocks).agg(listed))
-        with_rows = F.size(F.array_distinct("cells.row_key")) >= F.size(F.array_distinct("cells.col_key"))
-        self.row_blocks = self._blocks(tiles, "row", "col", with_rows)
-        self.column_blocks = self._blocks(tiles, "col", "row", ~with_rows)
-
-        n_keys = self.row_blocks.agg(F.zeroifnull(F.sum(F.size("keys"))))
-        (n_rows,), _ = run_concurrently(cells.sparkSession, n_keys.first, self.column_blocks.count)
-        self.shape = Shape(n_rows, n_columns, n_cells, int(sum_squares))
-        self.lengths = tiles.select(F.inline("cells")).groupBy("col_key").agg(F.expr("sqrt(sum(n * n)) AS length"))
-        self.columns = self.products = self.gram = None
+    def __init__(self, cells: DataFrame, n_columns: int, rank: int, block_bytes: int):
+        self.spark, self.rank = cells.sparkSession, rank
+        self._cells, self._parcels, self._state = Scratch(), Scratch(), Scratch()
+        cells = self._cells.replace(cells.selectExpr("row_key", "bigint(col_key)", "double(n)"))
+        sizes = "approx_count_distinct(row_key)", "count(*)", "bigint(zeroifnull(sum(n * n)))"
+        about_n_rows, n_cells, sum_squares = cells.selectExpr(*sizes).first()
+        shape = Shape(about_n_rows, n_columns, n_cells, sum_squares)
+        grid = self.grid = Grid.of(shape, rank, block_bytes, self.spark.sparkContext.defaultParallelism)
+
+        halves = self._parcels.replace(_halves(cells, grid))
+        self._row_keys = halves.where(_IS_PIECE).select(*_ADDRESS, "row_keys")
+        row_sizes = dict(self._row_keys.groupBy("block").agg(F.sum(F.size("row_keys"))).collect())
+        self.rows = _Side.of(halves.where("of_rows"), grid, [row_sizes.get(n, 0) for n in range(grid.n_row_blocks)])
+        column_sizes = [len(range(n, n_columns, grid.n_column_blocks)) for n in range(grid.n_column_blocks)]
+        pieces = self.spark.range(n_columns).where(f"id div {grid.n_column_blocks} % {grid.keys_per_message} = 0")
+        self._column_pieces = pieces.select(*self._address(F.col("id")))
+        column_halves = halves.where("NOT of_rows").unionByName(self._column_pieces, allowMissingColumns=True)
+        self.columns = _Side.of(column_halves, grid, column_sizes)
+
+        self.shape = shape._replace(n_rows=sum(row_sizes.values()))
+        self.lengths = cells.groupBy("col_key").agg(F.expr("sqrt(sum(n * n)) AS length"))
+        self._factors = self._products = self._gram = None
 
     def start(self, columns: DataFrame) -> None:
-        rank = self.rank
+        grid, sizes = self.grid, self.columns.sizes
 
-        def placed(block: _Block, given: pa.Table) -> pa.Table:
-            factors, given = np.zeros((len(block.keys), rank)), given.filter(pc.is_in(given["col_key"], block.keys))
-            factors[pc.index_in(given["col_key"], block.keys).to_numpy()] = to_matrix(given["factors"], rank)
-            return block.record(values=factors, sums=factors.T @ factors)
+        def as_piece(address: tuple, given: pa.Table) -> pa.Table:
+            block, parcel = (part.as_py() for part in address)
+            keys, given = range(sizes[block])[grid.piece(parcel)], given.drop_null()
+            factors = np.zeros((len(keys), grid.rank))
+            places = given["col_key"].to_numpy() // grid.n_column_blocks - keys.start
+            factors[places] = to_matrix(given["factors"], grid.rank)
+            return pa.table(_record(_MESSAGES, block, parcel, factors, None))
 
-        self._store_columns(columns.withColumn("block", self._column_block()), placed)
+        addressed = columns.select("col_key", "factors", *self._address(F.col("col_key")))
+        addressed = addressed.unionByName(self._column_pieces, allowMissingColumns=True)
+        self._hold(addressed.groupBy(*_ADDRESS).applyInArrow(as_piece, from_arrow_schema(_MESSAGES)))
 
     def solve_rows(self, penalty: float) -> Moments:
-        rank, column_gram = self.rank, _total(self.columns, self.rank**2).reshape(self.rank, -1)
-        gram = self.gram = column_gram + penalty * np.eye(rank)
+        rank = self.rank
+        column_gram = _total(self._factors, "values", rank * rank, lambda flat: _gram(flat.reshape(-1, rank)))
+        gram = self._gram = column_gram.reshape(rank, rank) + penalty * np.eye(rank)
+
+        def solve(products: np.ndarray, _, parcels: Iterator["_Half"]) -> Iterator[pa.RecordBatch]:
+            factors = np.ascontiguousarray(solve_non_negative(gram, products))
+            moments = np.append(_gram(factors), np.vdot(factors, products))
+            for half in parcels:
+                yield _record(_MESSAGES, half.peer, half.parcel, half.message(factors), moments)
+                moments = None
+
+        def gather(products: np.ndarray, moments, pieces: Iterator["_Half"]) -> Iterator[pa.RecordBatch]:
+            for piece in pieces:
+                yield _record(_STATE, piece.block, piece.parcel, piece.array("values"), moments, products[piece.keys])
+                moments = None
+
+        replies = self.rows.relay(self._offers(), _IS_PARCEL, solve, _IS_PARCEL, from_arrow_schema(_MESSAGES))
+        arriving, schema = replies.union(self._factors), from_arrow_schema(_STATE)
+        self._products = self._state.replace(self.columns.relay(arriving, _IS_PARCEL, gather, _IS_PIECE, schema))
+        self._factors.unpersist()
+        self._factors = self._products.select(*_ADDRESS, "values", F.lit(None).cast("binary").alias("moments"))
+        moments = _total(self._products, "moments", rank * rank + 1)
+        return Moments(moments[:-1].reshape(rank, rank), column_gram.reshape(rank, rank), moments[-1])
 
-        def solve(block: _Block, messages: pa.Table) -> pa.Table:
-            products = block.receive(messages, rank)
-            factors = solve_non_negative(gram, products)
-            sums = np.append(factors.T @ factors, np.sum(factors * products)).tobytes()
-            replies = block.send(factors)
-            return replies.append_column("sums", pa.array([sums] + [None] * (len(replies) - 1)))
+    def update_columns(self, update: ColumnUpdate) -> None:
+        grid = self.grid
 
-        def gather(block: _Block, replies: pa.Table) -> pa.Table:
-            parts = (np.frombuffer(part.as_buffer()) for part in replies.sort_by("peer")["sums"].drop_null())
-            return block.record(values=block.receive(replies, rank), sums=sum(parts, np.zeros(rank * rank + 1)))
+        def updated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for piece in _Half.each(batches, grid):
+                factors = update(*(piece.array(name).reshape(-1, grid.rank) for name in ("products", "values")))
+                yield _record(_MESSAGES, piece.block, piece.parcel, factors, None)
 
-        replies = self._at(self.row_blocks, self._offers(), solve, f"{_MESSAGES}, sums binary")
-        self.products = self._products.replace(self._at(self.column_blocks, replies, gather))
-        sums = _total(self.products, rank * rank + 1)
-        return Moments(sums[:-1].reshape(rank, rank), column_gram, sums[-1])
+        self._hold(self._products.drop("moments").mapInArrow(updated, from_arrow_schema(_MESSAGES)))
 
-    def update_columns(self, update: ColumnUpdate) -> None:
-        rank = self.rank
+    def column_state(self, as_lists: Callable = to_lists) -> DataFrame:
+        """H with all its digits, as ``start`` takes it."""
+        grid = self.grid
 
-        def updated(block: _Block, both: pa.Table) -> pa.Table:
-            factors = update(*(np.frombuffer(part.as_buffer()).reshape(-1, rank) for part in both.sort_by("role")[1]))
-            return block.record(values=factors, sums=factors.T @ factors)
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for piece in _Half.each(batches, grid):
+                factors = piece.array("values").reshape(-1, grid.rank)
+                keys = (piece.keys.start + np.arange(len(factors))) * grid.n_column_blocks + piece.block
+                yield pa.record_batch({"col_key": keys, "factors": as_lists(factors)})
 
-        self._store_columns(
-            self.products.withColumn("role", F.lit(0)).union(self.columns.withColumn("role", F.lit(1))), updated
-        )
+        return self._factors.drop("moments").mapInArrow(unpack, "col_key bigint, factors array<double>")
 
     def factors(self) -> tuple[DataFrame, DataFrame]:
-        rank, gram = self.rank, self.gram
-
-        def row_factors(block: _Block, messages: pa.Table) -> pa.Table:
-            factors = solve_non_negative(gram, block.receive(messages, rank))
-            return pa.table({"row_key": block.keys, "factors": factor_lists(factors)})
+        gram, key_type = self._gram, self._row_keys.schema["row_keys"].dataType.elementType.simpleString()
 
-        def column_factors(block: _Block, stored: pa.Table) -> pa.Table:
-            return pa.table({"col_key": block.keys.cast("int64"), "factors": factor_lists(_matrix(stored, rank))})
+        def row_factors(products: np.ndarray, _, pieces: Iterator["_Half"]) -> Iterator[pa.RecordBatch]:
+            for piece in pieces:
+                factors = factor_lists(solve_non_negative(gram, products[piece.keys]))
+                yield pa.record_batch({"row_key": piece.field("row_keys").values, "factors": factors})
 
-        rows = self._at(self.row_blocks, self._offers(), row_factors, f"row_key {self.key_type}, factors array<double>")
-        met = self._at(self.column_blocks, self.columns, column_factors, "col_key bigint, factors array<double>")
-        keys = met.sparkSession.range(self.shape.n_columns).toDF("col_key")
-        factors = F.coalesce("factors", F.array_repeat(F.lit(0.0), rank)).alias("factors")
-        return rows, keys.join(met, "col_key", "left").select("col_key", factors)
+        arriving = self._offers().unionByName(self._row_keys, allowMissingColumns=True)
+        schema = f"row_key {key_type}, factors array<double>"
+        return self.rows.relay(arriving, _IS_PARCEL, row_factors, _IS_PIECE, schema), self.column_state(factor_lists)
 
     def close(self) -> None:
-        for blocks in (self.row_blocks, self.column_blocks):
-            blocks.unpersist()
-        for scratch in (self._tiles, self._columns, self._products):
+        for cached in (self.rows.halves, self.columns.halves, self._factors):
+            if cached is not None:
+                cached.unpersist()
+        for scratch in (self._cells, self._parcels, self._state):
             scratch.release()
 
-    def _column_block(self) -> Column:
-        key_type = self.column_blocks.schema["keys"].dataType.elementType
-        return F.pmod(F.hash(F.col("col_key").cast(key_type)), F.lit(self.n_blocks))
-
-    def _blocks(self, tiles: DataFrame, own: str, other: str, has_cells: Column) -> DataFrame:
-        """One cached record per block. Where it lacks a tile's cells, it has a cell of 1 from each key to itself."""
-        to_others = F.expr(f"transform(cells, c -> (c.{own}_key AS key, xxhash64(c.{other}_key) AS via, c.n AS n))")
-        to_self = F.expr(f"transform(array_distinct(cells.{own}_key), k -> (k AS key, xxhash64(k) AS via, 1D AS n))")
-        links = F.inline(F.when(has_cells, to_others).otherwise(to_self))
-        halves = tiles.select(F.col(f"{own}_block").alias("block"), F.col(f"{other}_block").alias("peer"), links)
-        arrays = ", ".join(f"{name} binary" for name in _Block._fields[2:])
-        schema = f"block int, keys array<{dict(halves.dtypes)['key']}>, {arrays}"
-        packed = halves.repartitionById(self.n_blocks, "block").groupBy("block").applyInArrow(_Block.pack, schema)
-        return packed.repartitionById(self.n_blocks, "block").persist()
-
-    def _at(
-        self, blocks: DataFrame, rows: DataFrame, step: Callable, schema: str = "block int, values binary, sums binary"
-    ) -> DataFrame:
-        """Send ``rows`` to their ``block``, which stays where it is, and apply ``step`` to the two."""
-        together = blocks.groupBy("block").cogroup(rows.repartitionById(self.n_blocks, "block").groupBy("block"))
-
-        def apply(block: pa.Table, arrived: pa.Table) -> pa.Table:
-            return step(_Block.unpack(block), arrived) if len(block) else pa.table({})
+    def _address(self, column: Column) -> tuple[Column, Column]:
+        """The block and the piece of a column."""
+        piece = F.call_function("div", column, F.lit(self.grid.n_column_blocks * self.grid.keys_per_message))
+        return (column % self.grid.n_column_blocks).cast("int").alias("block"), (-1 - piece).alias("parcel")
 
-        return together.applyInArrow(apply, schema)
-
-    def _store_columns(self, rows: DataFrame, step: Callable) -> None:
-        self.columns = self._columns.replace(self._at(self.column_blocks, rows, step))
+    def _hold(self, factors: DataFrame) -> None:
+        """Make these pieces H. They follow from stored tables, and the next ``solve_rows`` stores them in turn."""
+        self._factors = factors.persist()
 
     def _offers(self) -> DataFrame:
-        rank = self.rank
-        return self._at(self.column_blocks, self.columns, lambda block, own: block.send(_matrix(own, rank)), _MESSAGES)
-
-
-class _Block(NamedTuple):
-    """Cells that link a ``key`` of the block to a ``slot`` in the messages of its ``peers``, which end at ``ends``."""
-
-    number: int
-    keys: pa.Array
-    key: np.ndarray
-    slot: np.ndarray
-    peers: np.ndarray
-    ends: np.ndarray
-    n: np.ndarray
-
-    @staticmethod
-    def pack(links: pa.Table) -> pa.Table:
-        links = links.sort_by([(name, "ascending") for name in ("peer", "via", "key")])
-        keys, peer, via = links["key"].unique().sort(), links["peer"].to_numpy(), links["via"].to_numpy()
-        opens_slot = np.append(True, (peer[1:] != peer[:-1]) | (via[1:] != via[:-1]))
-        peers, n_slots = np.unique(peer[opens_slot], return_counts=True)
-        numbers = (pc.index_in(links["key"], keys).to_numpy(), np.cumsum(opens_slot) - 1, peers, np.cumsum(n_slots))
-        arrays = [*(values.astype(np.int32) for values in numbers), links["n"].to_numpy()]
-        columns = [links["block"][:1], pa.ListArray.from_arrays([0, len(keys)], keys), *([a.tobytes()] for a in arrays)]
-        return pa.table(columns, ["block", *_Block._fields[1:]])
-
-    @classmethod
-    def unpack(cls, record: pa.Table) -> "_Block":
-        number, keys, *numbers, n = (column[0] for column in record.columns)
-        numbers = (np.frombuffer(packed.as_buffer(), np.int32).astype(np.intp) for packed in numbers)
-        return cls(number.as_py(), keys.values, *numbers, np.frombuffer(n.as_buffer()))
+        def offer(factors: np.ndarray, _, parcels: Iterator["_Half"]) -> Iterator[pa.RecordBatch]:
+            return (_record(_MESSAGES, half.peer, half.parcel, half.message(factors), None) for half in parcels)
 
-    def send(self, factors: np.ndarray) -> pa.Table:
-        parts = np.split(sparse_product(self.slot, self.key, self.n, factors.T), self.ends[:-1])
-        addresses = (pa.array(numbers, pa.int32()) for numbers in (self.peers, [self.number] * len(parts)))
-        return pa.table([*addresses, [part.tobytes() for part in parts]], ["block", "peer", "values"])
+        return self.columns.relay(self._factors, _IS_PIECE, offer, _IS_PARCEL, from_arrow_schema(_MESSAGES))
 
-    def receive(self, messages: pa.Table, rank: int) -> np.ndarray:
-        return sparse_product(self.key, self.slot, self.n, _matrix(messages.sort_by("peer"), rank).T)
 
-    def record(self, **arrays: np.ndarray) -> pa.Table:
-        return pa.table({"block": pa.array([self.number], pa.int32())} | {k: [v.tobytes()] for k, v in arrays.items()})
+class _Side(NamedTuple):
+    """The row blocks or the column blocks: their numbers of keys, and their pieces and halves of parcels, cached."""
 
+    halves: DataFrame
+    grid: Grid
+    sizes: list[int]
 
-def _matrix(records: pa.Table, rank: int) -> np.ndarray:
-    return np.concatenate([np.frombuffer(part.as_buffer()) for part in records["values"]]).reshape(-1, rank)
+    @classmethod
+    def of(cls, halves: DataFrame, grid: Grid, sizes: list[int]) -> "_Side":
+        return cls(halves.select(*_ADDRESS, *_HALF).repartitionById(len(sizes), "block").persist(), grid, sizes)
+
+    def relay(self, messages: DataFrame, receivers: str, step: Callable, senders: str, schema) -> DataFrame:
+        """Bring ``messages`` to the blocks, which stay where they are.
+
+        Each block adds up what its ``receivers`` got, as one vector per key. ``step`` is given these, the sum of the
+        messages' ``moments`` and the block's ``senders``, and makes the result's rows.
+        """
+        grid, sizes = self.grid, self.sizes
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block, halves in groupby(_Half.each(batches, grid), attrgetter("block")):
+                sums, moments = np.zeros((sizes[block], grid.rank)), np.zeros(grid.rank**2 + 1)
+                for phase, in_phase in groupby(halves, lambda half: half.field("phase").as_py()):
+                    if phase == _SENDING:
+                        yield from step(sums, moments, in_phase)
+                        continue
+                    for half in in_phase:
+                        half.add_message(sums)
+                        if half.field("moments").is_valid:
+                            moments += half.array("moments")
+
+        order = ["block", "phase", "parcel"]
+        phases = f"explode(array_compact(array(if({receivers}, {_RECEIVING}, NULL), if({senders}, {_SENDING}, NULL))))"
+        arrived = messages.selectExpr("*", f"if({receivers}, {_RECEIVING}, {_SENDING}) AS phase")
+        arrived = arrived.repartitionById(len(sizes), "block").hint("merge")
+        together = self.halves.selectExpr("*", f"{phases} AS phase").join(arrived, order, "left")
+        return together.sortWithinPartitions(*order).mapInArrow(run, schema)
+
+
+class _Half:
+    """One block's record of a parcel or piece, with the message that came for it.
+
+    ``keys`` are the block's keys in it. If the cells are here, each links a ``key`` among those to a ``slot`` of the
+    message. Otherwise the slots are the keys themselves.
+    """
+
+    def __init__(self, batch: pa.RecordBatch, place: int, grid: Grid):
+        self._batch, self._place, self._grid = batch, place, grid
+        self.block, self.parcel = self.field("block").as_py(), self.field("parcel").as_py()
 
+    @classmethod
+    def each(cls, batches: Iterator[pa.RecordBatch], grid: Grid) -> Iterator["_Half"]:
+        return (cls(batch, place, grid) for batch in batches for place in range(len(batch)))
 
-def _total(records: DataFrame, size: int) -> np.ndarray:
-    def partial(batches):
-        return sum((np.frombuffer(part.as_buffer()) for batch in batches for part in batch["sums"]), np.zeros(size))
+    def field(self, name: str) -> pa.Scalar:
+        return self._batch[name][self._place]
+
+    def array(self, name: str, kind: type = np.float64) -> np.ndarray:
+        return np.frombuffer(self.field(name).as_buffer(), kind)
+
+    @property
+    def peer(self) -> int:
+        return self.field("peer").as_py()
+
+    @property
+    def keys(self) -> np.ndarray | slice:
+        return self._grid.piece(self.parcel) if self.parcel < 0 else self.array("keys", np.int32)
+
+    def message(self, factors: np.ndarray) -> np.ndarray:
+        return self._across_cells("slot", "key", factors[self.keys])
+
+    def add_message(self, sums: np.ndarray) -> None:
+        sums[self.keys] += self._across_cells("key", "slot", self.array("values").reshape(-1, self._grid.rank))
+
+    def _across_cells(self, target: str, source: str, vectors: np.ndarray) -> np.ndarray:
+        if not self.field("n").is_valid:
+            return vectors
+        ends = (self.array(name, np.int32).astype(np.intp) for name in (target, source))
+        return sparse_product(*ends, self.array("n"), vectors.T)
+
+
+def _halves(cells: DataFrame, grid: Grid) -> DataFrame:
+    """Both halves of every parcel, told apart by ``of_rows``, and the row blocks' pieces with their ``row_keys``."""
+    plain, parcel_cells = pa.schema({"of_rows": pa.bool_()} | _ADDRESS | _HALF), PARCEL_CELLS
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, serial = None, count()
+        for run in _runs(batches, parcel_cells):
+            block = run["block"][0].as_py()
+            keys = run["row_key"].unique() if keys is None else pa.concat_arrays([keys, run["row_key"]]).unique()
+            row, n = pc.index_in(run["row_key"], keys).to_numpy(), run["n"].to_numpy()
+            column, peer = np.divmod(run["col_key"].to_numpy(), grid.n_column_blocks)
+            for part in _parcel_slices(peer, column, grid.keys_per_message):
+                parcel = next(serial) * grid.n_row_blocks + block
+                for half in _both_halves(parcel, (block, row[part]), (int(peer[part.start]), column[part]), n[part]):
+                    yield _record(plain, *half).append_column("row_keys", pa.nulls(1, pa.list_(keys.type)))
+        for piece in range(math.ceil(len(keys or ()) / grid.keys_per_message)):
+            own = keys[grid.piece(-1 - piece)]
+            record = _record(plain, True, block, -1 - piece, *[None] * len(_HALF))
+            yield record.append_column("row_keys", pa.ListArray.from_arrays([0, len(own)], own))
+
+    dealt = cells.withColumn("block", F.pmod(F.hash("row_key"), F.lit(grid.n_row_blocks)))
+    # Each row block begins with another column block, which then gets that block's moments.
+    turn = F.pmod(F.col("col_key") - F.col("block"), F.lit(grid.n_column_blocks))
+    ordered = dealt.repartitionById(grid.n_row_blocks, "block").sortWithinPartitions(turn, "col_key", "row_key")
+    schema = f"{from_arrow_schema(plain).toDDL()}, row_keys array<{dict(cells.dtypes)['row_key']}>"
+    return ordered.mapInArrow(pack, schema)
+
+
+def _runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``size``."""
+    held, n_held = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_held += len(batch)
+        while n_held >= size:
+            joined = pa.concat_batches(held)
+            yield joined[:size]
+            held, n_held = [joined[size:]], n_held - size
+    if n_held:
+        yield pa.concat_batches(held)
+
+
+def _parcel_slices(peer: np.ndarray, column: np.ndarray, max_columns: int) -> Iterator[slice]:
+    """Cut cells that are sorted by column block and column, so that each part has one such block and few columns."""
+    for start, stop in pairwise([0, *np.flatnonzero(np.diff(peer)) + 1, len(peer)]):
+        firsts = start + np.flatnonzero(np.diff(column[start:stop], prepend=-1))[::max_columns]
+        yield from (slice(*bounds) for bounds in pairwise([*firsts, stop]))
+
+
+def _both_halves(parcel: int, rows: tuple[int, np.ndarray], columns: tuple[int, np.ndarray], n: np.ndarray) -> list:
+    """From each side's block and each cell's key there, the fields of the two halves."""
+    blocks, numbered = zip(*((block, np.unique(key, return_inverse=True)) for block, key in (rows, columns)))
+    keys, places = ([part.astype(np.int32) for part in parts] for parts in zip(*numbered))
+    holder = int(len(keys[1]) > len(keys[0]))
+    cells = [(places[side], places[1 - side], n) if side == holder else (None,) * 3 for side in (0, 1)]
+    return [(side == 0, blocks[side], parcel, blocks[1 - side], keys[side], *cells[side]) for side in (0, 1)]
+
+
+def _record(schema: pa.Schema, *values) -> pa.RecordBatch:
+    return pa.record_batch([[v.tobytes() if isinstance(v, np.ndarray) else v] for v in values], schema=schema)
+
+
+def _gram(factors: np.ndarray) -> np.ndarray:
+    return (factors.T @ factors).ravel()
+
+
+def _total(records: DataFrame, column: str, size: int, term: Callable = np.asarray) -> np.ndarray:
+    """The sum of ``term`` of the arrays in a column."""
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        arrays = (np.frombuffer(packed.as_buffer()) for batch in batches for packed in batch[column].drop_null())
+        return sum(map(term, arrays), np.zeros(size))
 
-    return sum_over_partitions(records.select("sums"), partial, size)
+    return sum_over_partitions(records.select(column), partial, size)

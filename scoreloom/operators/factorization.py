@@ -13,8 +13,9 @@ import logging
 import math
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import asdict, dataclass
+from functools import cached_property, partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from scoreloom.operators.blocked_matrices import BlockedMatrix
 from scoreloom.operators.least_squares import solve_non_negative
 from scoreloom.operators.sparse_matrices import BroadcastMatrix, Moments, Shape, best_row_factors, gram_matrix
+from scoreloom.sources.stored import Checkpoints, digest_of
 
 logger = logging.getLogger(__name__)
 
@@ -38,7 +40,8 @@ class NmfSettings:
     """``alpha=None`` means 0.01, lowered on large matrices so that the penalty cannot erase the factors.
 
     Fitting stops when an iteration improves the fit by less than the share ``tolerance``. H is broadcast only while
-    it takes at most ``broadcast_bytes``; a larger one is kept in blocks.
+    it takes at most ``broadcast_bytes``; a larger one is kept in blocks, like W, each of up to ``block_bytes``. A task
+    needs about three times that. A fit that keeps checkpoints saves H every ``iterations_per_checkpoint``.
     """
 
     rank: int = 128
@@ -47,10 +50,14 @@ class NmfSettings:
     tolerance: float = 1e-4
     seed: int = 1013
     broadcast_bytes: int = 16 << 20
+    block_bytes: int = 128 << 20
+    iterations_per_checkpoint: int = 25
 
     def __post_init__(self):
-        if self.rank < 1 or self.max_iterations < 1 or (self.alpha or 0) < 0:
-            raise ValueError("rank and max_iterations must be positive, and alpha must not be negative.")
+        if min(self.rank, self.max_iterations, self.block_bytes, self.iterations_per_checkpoint) < 1:
+            raise ValueError("The rank, the size of blocks and the numbers of iterations must be positive.")
+        if (self.alpha or 0) < 0:
+            raise ValueError("alpha must not be negative.")
 
 
 @dataclass(frozen=True)
@@ -113,25 +120,34 @@ class Factorization:
 
 @contextmanager
 def factorize(
-    cells: DataFrame, n_columns: int, settings: NmfSettings, start: DataFrame | None = None
+    cells: DataFrame,
+    n_columns: int,
+    settings: NmfSettings,
+    start: DataFrame | None = None,
+    checkpoints: Checkpoints | None = None,
 ) -> Iterator[Factorization]:
     """Factor the cells ``(row_key, col_key, n)``. Store the factors within the block, while the matrix is cached.
 
     The fit continues from ``start``, earlier column factors. Without them each component starts as one of the longest
     columns plus noise, which lets components that start alike move apart. Should the fit explain less than the longest
     columns do on their own, it is repeated from exactly those.
+
+    W follows from H, so H is all that ``checkpoints`` have to keep. A fit of the same cells, start and settings goes
+    on from the latest one, and gives the factors that an unbroken fit would.
     """
     with closing(_prepare(cells, n_columns, settings)) as matrix:
         problem = Problem.of(matrix.shape, settings.alpha)
+        progress = _Progress(checkpoints, problem, settings, [cells, start] if start else [cells])
         longest = matrix.lengths.orderBy(F.desc("length"), "col_key").take(settings.rank)
-        matrix.start(start or _column_start(matrix, problem, longest, START_NOISE, settings.seed))
-        objective, iterations, converged = _alternate(matrix, problem, settings)
+        saved, position = progress.latest()
+        matrix.start(saved or start or _column_start(matrix, problem, longest, START_NOISE, settings.seed))
+        objective, iterations, converged = _alternate(matrix, problem, settings, position, progress)
 
         strong = [column for column in longest if column.length > problem.shrinkage]
         by_columns = sum((column.length - problem.shrinkage) ** 2 for column in strong)
-        if problem.sum_squares - 2 * objective < (1 - settings.tolerance) * by_columns:
+        if not position.is_repeat and problem.sum_squares - 2 * objective < (1 - settings.tolerance) * by_columns:
             matrix.start(_column_start(matrix, problem, strong, 0.0, settings.seed))
-            objective, iterations, converged = _alternate(matrix, problem, settings)
+            objective, iterations, converged = _alternate(matrix, problem, settings, _Position(True), progress)
         if not converged:
             logger.warning("The factorization was still improving after its %d iterations.", iterations)
         yield Factorization(*matrix.factors(), problem, objective, iterations, converged)
@@ -155,8 +171,9 @@ def fold_in(cells: DataFrame, columns: DataFrame, rank: int, penalty: float) ->
 
 
 def _prepare(cells: DataFrame, n_columns: int, settings: NmfSettings) -> Matrix:
-    small = n_columns * settings.rank * 8 <= settings.broadcast_bytes
-    return (BroadcastMatrix if small else BlockedMatrix)(cells, n_columns, settings.rank)
+    if n_columns * settings.rank * 8 <= settings.broadcast_bytes:
+        return BroadcastMatrix(cells, n_columns, settings.rank)
+    return BlockedMatrix(cells, n_columns, settings.rank, settings.block_bytes)
 
 
 def _column_start(matrix: Matrix, problem: Problem, columns: list[Row], noise: float, seed: int) -> DataFrame:
@@ -170,10 +187,51 @@ def _column_start(matrix: Matrix, problem: Problem, columns: list[Row], noise: f
     return matrix.lengths.sparkSession.range(problem.n_columns).selectExpr("id AS col_key", f"{factors} AS factors")
 
 
-def _alternate(matrix: Matrix, problem: Problem, settings: NmfSettings) -> tuple[float, int, bool]:
+class _Position(NamedTuple):
+    """How far a fit has come: whether it is being repeated, its finished iterations, and the objective of the last."""
+
+    is_repeat: bool = False
+    iterations: int = 0
+    objective: float = math.inf
+
+
+@dataclass
+class _Progress:
+    """The checkpoints of one fit, which are recognized by its settings and by the content of its ``inputs``."""
+
+    checkpoints: Checkpoints | None
+    problem: Problem
+    settings: NmfSettings
+    inputs: list[DataFrame]
+
+    @cached_property
+    def _identity(self) -> str:
+        content = [table.agg(F.bit_xor(F.xxhash64("*"))).first()[0] for table in self.inputs]
+        return digest_of([asdict(self.problem), asdict(self.settings), content])
+
+    def latest(self) -> tuple[DataFrame | None, _Position]:
+        found = self.checkpoints and self.checkpoints.exists() and self.checkpoints.load(self._identity)
+        if not found:
+            return None, _Position()
+        columns, state = found
+        logger.info("Continuing after the %d iterations in %s.", state["iterations"], self.checkpoints.path)
+        return columns, _Position(**state)
+
+    def note(self, matrix: Matrix, position: _Position) -> None:
+        if self.checkpoints and position.iterations % self.settings.iterations_per_checkpoint == 0:
+            self.checkpoints.save(self._identity, matrix.column_state(), position._asdict())
+
+
+def _alternate(
+    matrix: Matrix,
+    problem: Problem,
+    settings: NmfSettings,
+    position: _Position = _Position(),
+    progress: _Progress | None = None,
+) -> tuple[float, int, bool]:
     """Solve W and H in turn, ending on W. Returns the objective, the number of iterations and whether it settled."""
-    previous, unfitted = math.inf, problem.sum_squares / 2
-    for iteration in range(1, settings.max_iterations + 1):
+    previous, unfitted = position.objective, problem.sum_squares / 2
+    for iteration in range(position.iterations + 1, settings.max_iterations + 1):
         moments = matrix.solve_rows(problem.row_penalty)
         objective = problem.objective(moments)
         # Measured against the smaller of what is left and what is explained, as either can be a sliver of the whole.
@@ -183,4 +241,6 @@ def _alternate(matrix: Matrix, problem: Problem, settings: NmfSettings) -> tuple
             break
         matrix.update_columns(partial(problem.better_columns, moments))
         previous = objective
+        if progress:
+            progress.note(matrix, _Position(position.is_repeat, iteration, objective))
     return objective, iteration, converged

@@ -100,7 +100,11 @@ class BroadcastMatrix:
         return Moments(sums[n_columns:], column_gram, np.sum(self.products * self.columns))
 
     def update_columns(self, update: ColumnUpdate) -> None:
-        self.columns = update(self.products, self.columns)
+        self.columns = np.ascontiguousarray(update(self.products, self.columns))
+
+    def column_state(self) -> DataFrame:
+        """H with all its digits, as ``start`` takes it."""
+        return self._column_table(factors=to_lists(self.columns))
 
     def factors(self) -> tuple[DataFrame, DataFrame]:
         shared = self._share()

@@ -1,14 +1,17 @@
 from contextlib import closing
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from scoreloom.operators import least_squares, partitioning, sparse_matrices
-from scoreloom.operators.blocked_matrices import BlockedMatrix
-from scoreloom.operators.factorization import Factorization, NmfSettings, factorize, top_singular_value
+from scoreloom.operators import blocked_matrices, least_squares, sparse_matrices
+from scoreloom.operators.blocked_matrices import BlockedMatrix, Grid
+from scoreloom.operators.factorization import Factorization, NmfSettings, Problem, factorize, top_singular_value
+from scoreloom.operators.sparse_matrices import Shape
 from scoreloom.session import using_settings
+from scoreloom.sources.stored import Checkpoints
 from tests import dense_nmf
 from tests.helpers import plan_of, to_pandas
 
@@ -18,8 +21,8 @@ def as_cells(spark, x: np.ndarray):
     return spark.createDataFrame(pa.table({"row_key": rows, "col_key": columns, "n": x[rows, columns]}))
 
 
-def fit(spark, x: np.ndarray, settings: NmfSettings, start=None) -> tuple[np.ndarray, np.ndarray, Factorization]:
-    with factorize(as_cells(spark, x), x.shape[1], settings, start) as result:
+def fit(spark, x: np.ndarray, settings: NmfSettings, *more) -> tuple[np.ndarray, np.ndarray, Factorization]:
+    with factorize(as_cells(spark, x), x.shape[1], settings, *more) as result:
         rows, columns = to_pandas(result.rows, "row_key"), to_pandas(result.columns, "col_key")
     return np.stack(rows.factors), np.stack(columns.factors), result
 
@@ -42,8 +45,9 @@ def test_planted_blocks_and_their_zeros_are_recovered(spark, seed):
 
 def test_broadcast_and_blocked_matrices_give_the_same_fit(spark, counts, as_if_large, monkeypatch):
     monkeypatch.setattr(sparse_matrices, "CELLS_PER_BLOCK", 20)
-    monkeypatch.setattr(partitioning, "MIN_VALUES_PER_TASK", 500)
-    settings = NmfSettings(rank=4, max_iterations=3)
+    monkeypatch.setattr(blocked_matrices, "PARCEL_CELLS", 30)
+    monkeypatch.setattr(blocked_matrices, "MESSAGE_BYTES", 100)
+    settings = NmfSettings(rank=4, max_iterations=3, block_bytes=400)
     with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
         broadcast, blocked = fit(spark, counts, settings), fit(spark, counts, replace(settings, broadcast_bytes=0))
     assert np.vstack(broadcast[:2]) == pytest.approx(np.vstack(blocked[:2]), abs=1e-8)
@@ -51,22 +55,69 @@ def test_broadcast_and_blocked_matrices_give_the_same_fit(spark, counts, as_if_l
         assert result.objective == pytest.approx(dense_nmf.objective(counts, w, h, 0.01))
 
 
-def test_blocks_stay_in_place_and_share_the_cells_of_a_full_row_and_column(spark, monkeypatch):
-    monkeypatch.setattr(partitioning, "MIN_VALUES_PER_TASK", 500)
+def test_blocks_stay_in_place_and_share_the_cells_of_a_full_row_and_column(spark):
     x = np.eye(800, dtype=int)
     x[0], x[:, 0] = 1, 1
-    with closing(BlockedMatrix(as_cells(spark, x), 800, rank=1)) as matrix:
-        for blocks in (matrix.row_blocks, matrix.column_blocks):
-            sizes = [len(row.n) for row in blocks.collect()]
+    with closing(BlockedMatrix(as_cells(spark, x), 800, rank=1, block_bytes=860)) as matrix:
+        for side in (matrix.rows, matrix.columns):
+            work = side.halves.selectExpr("block", "coalesce(length(n) / 8, length(keys) / 4) AS n_vectors")
+            sizes = [row[1] for row in work.groupBy("block").sum("n_vectors").collect()]
             assert len(sizes) == 8 and max(sizes) < 1.5 * np.mean(sizes)
         matrix.start(matrix.lengths.selectExpr("col_key", "array(length) AS factors"))
         matrix.solve_rows(0.0)
         steps = plan_of(matrix.factors()[0]).splitlines()
-    above_blocks = [steps[at - 1] for at, step in enumerate(steps) if "InMemoryTableScan" in step]
-    assert len(above_blocks) == 2 and not any("Exchange" in step for step in above_blocks)
+    above_blocks = [text.rpartition("SortMergeJoin")[2] for text in "".join(steps).split("InMemoryTableScan")[:-1]]
+    assert len(above_blocks) == 2 and not any("Exchange" in text for text in above_blocks)
     assert not any("ENSURE_REQUIREMENTS" in step for step in steps)
 
 
+def test_blocks_follow_the_factors_memory_and_not_the_cells():
+    def blocks(n_rows: int, n_columns: int, n_cells: int) -> tuple[int, int]:
+        return Grid.of(Shape(n_rows, n_columns, n_cells, 0), rank=128, block_bytes=1 << 27, cores=8)[:2]
+
+    assert blocks(60_000, 10_000, 500_000) == blocks(600_000, 100_000, 5_000_000) == (8, 8)
+    assert blocks(1 << 24, 1 << 21, 10**8) == blocks(1 << 24, 1 << 21, 10**12) == (128, 16)
+
+
+def test_the_vectors_sent_per_cell_do_not_grow_with_a_ten_times_larger_matrix(spark):
+    def sent_per_cell(n_cells: int) -> float:
+        keys = f"pmod(hash(id), {n_cells // 10}) AS row_key", f"pmod(hash(id, 1), {n_cells // 50}) AS col_key"
+        cells = spark.range(n_cells).selectExpr(*keys, "1 AS n").distinct()
+        with closing(BlockedMatrix(cells, n_cells // 50, 128, NmfSettings.block_bytes)) as matrix:
+            plain_halves = matrix.rows.halves.union(matrix.columns.halves).where("n IS NULL")
+            return plain_halves.selectExpr("sum(length(keys) / 4)").first()[0] / matrix.shape.n_cells
+
+    with patch.object(blocked_matrices, "MIN_WORK_PER_BLOCK", 1):
+        assert sent_per_cell(500_000) < 1.1 * sent_per_cell(50_000)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0], ids=["broadcast", "blocked"])
+def test_a_stopped_fit_goes_on_from_its_checkpoint_to_the_same_factors(spark, counts, tmp_path, broadcast_bytes):
+    settings = NmfSettings(rank=3, max_iterations=3, broadcast_bytes=broadcast_bytes, iterations_per_checkpoint=1)
+    objectives = []
+
+    def objective(problem, moments, plainly=Problem.objective):
+        objectives.append(plainly(problem, moments))
+        if len(objectives) == 3:
+            raise TimeoutError
+        return objectives[-1]
+
+    *unbroken, _ = fit(spark, counts, settings)
+    with patch.object(Problem, "objective", objective):
+        with pytest.raises(TimeoutError):
+            fit(spark, counts, settings, None, Checkpoints(spark, str(tmp_path)))
+        assert len(list(tmp_path.glob("state-*"))) == 1
+        *resumed, result = fit(spark, counts, settings, None, Checkpoints(spark, str(tmp_path)))
+    assert len(objectives) == 4 and result.iterations == 3 and all(map(np.array_equal, resumed, unbroken))
+
+
+def test_the_checkpoint_of_another_matrix_of_the_same_size_is_not_used(spark, counts, tmp_path):
+    settings = NmfSettings(rank=3, max_iterations=2, iterations_per_checkpoint=1)
+    fit(spark, counts[:, ::-1], settings, None, Checkpoints(spark, str(tmp_path)))
+    _, columns, _ = fit(spark, counts, settings, None, Checkpoints(spark, str(tmp_path)))
+    assert np.array_equal(columns, fit(spark, counts, settings)[1])
+
+
 def test_limits_on_iterations_are_not_reached_in_silence(spark, counts, monkeypatch):
     with pytest.raises(RuntimeError, match="did not settle"):
         top_singular_value(as_cells(spark, counts), counts.shape[1], max_iterations=1)
