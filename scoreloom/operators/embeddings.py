@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 from scoreloom.operators.design import Layout, Source
 from scoreloom.operators.encoding import Encoding, code_column
 from scoreloom.operators.factorization import NmfSettings, Problem, factorize, fold_in
-from scoreloom.operators.joins import TASK, lookup, pinned
-from scoreloom.operators.partitioning import is_broadcastable, shuffle_partitions
-from scoreloom.operators.views import VIEW_COLUMNS, VIEWS, title_attributes
-from scoreloom.sources.stored import StoredTable
+from scoreloom.operators.grid_join import grid_lookup
+from scoreloom.operators.joins import lookup
+from scoreloom.operators.partitioning import is_broadcastable
+from scoreloom.operators.views import VIEW_COLUMNS, VIEWS, met_titles, title_attributes
+from scoreloom.session import map_concurrently
+from scoreloom.sources.stored import Checkpoints, StoredTable
 from scoreloom.sources.workspace import materialize
 
 USER_SIDE = "w"
 VALUE_SIDE = "h"
-# A task holds the factors of its rows in a hash table: at rank 128, up to 7 KB for each side of each row.
-ROWS_PER_WIDE_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -78,13 +78,15 @@ class Embedding:
     ) -> "Embedding":
         """Factor a view's matrix and store both sides as one new version under ``folder``, noting its ``origin``.
 
-        With a ``start``, the fit continues from that embedding's value factors.
+        With a ``start``, the fit continues from that embedding's value factors. A fit that was stopped goes on from
+        its checkpoint in the same folder.
         """
         spark, values, carried = matrices.interactions.sparkSession, matrices.values(view), None
         if start:
             carried = lookup(values, start.values.drop("code"), "attr_value", "inner", salt_by="code", null_safe=True)
             carried = carried.selectExpr("code AS col_key", "factors")
-        with factorize(matrices.cells(view), values.count(), settings, carried) as fit:
+        checkpoints = Checkpoints(spark, f"{folder}/progress/{view}")
+        with factorize(matrices.cells(view), values.count(), settings, carried, checkpoints) as fit:
             users = fit.rows.selectExpr("row_key AS user_id", "factors", f"'{USER_SIDE}' AS side")
             columns = fit.columns.selectExpr("col_key AS code", "factors", f"'{VALUE_SIDE}' AS side")
             StoredTable(spark, f"{folder}/{view}").save(
@@ -192,15 +194,44 @@ class FactorTables:
             titles = lookup(titles, named, code, salt_by="anime_id", keys_from=title_codes)
         return cls(users, titles.select("anime_id", *(factor_column(view, VALUE_SIDE) for view in value_factors)))
 
+    @classmethod
+    def for_pairs(
+        cls, embeddings: Sequence[Embedding], pairs: DataFrame, newcomers: DataFrame, catalogue: DataFrame
+    ) -> "FactorTables":
+        """The factors of later ``pairs``, from embeddings that stay as they are.
+
+        ``newcomers`` are the rows of users whom the embeddings lack, and these are embedded from them. Values keep
+        their saved factors, so a new title has those of its studio. A value without any gets zeros.
+        """
+        titles, wanted = materialize(met_titles(pairs, catalogue)), pairs.select("user_id").distinct()
+
+        def both_sides(embedding: Embedding) -> tuple[DataFrame, DataFrame]:
+            view, zeros = embedding.view, F.array_repeat(F.lit(0.0), embedding.settings.rank)
+            known = embedding.users.join(wanted, "user_id", "left_semi")
+            users = known.union(embedding.embed_users(newcomers, catalogue))
+            values = titles.select("anime_id", F.col(VIEW_COLUMNS[view]).cast("string").alias("attr_value"))
+            values = lookup(values, embedding.values, "attr_value", salt_by="anime_id", null_safe=True)
+            return (
+                users.select("user_id", F.lit(view).alias("view"), "factors"),
+                values.select("anime_id", F.lit(view).alias("view"), F.coalesce("factors", zeros).alias("factors")),
+            )
+
+        def side_by_side(tables: Sequence[DataFrame], key: str, side: str) -> DataFrame:
+            by_view = F.map_from_entries(F.collect_list(F.struct("view", "factors")))
+            columns = (by_view[one.view].alias(factor_column(one.view, side)) for one in embeddings)
+            return materialize(reduce(DataFrame.union, tables).groupBy(key).agg(*columns))
+
+        users, values = zip(*map_concurrently(pairs.sparkSession, both_sides, embeddings))
+        return cls(side_by_side(users, "user_id", USER_SIDE), side_by_side(values, "anime_id", VALUE_SIDE))
+
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add both tables' columns to ``rows``. A null title has factors like any other.
 
-        Rows are shuffled only while they are narrow. If neither table can be broadcast, both are brought to the rows.
+        Rows are shuffled only while they are narrow. If neither table can be broadcast, all three meet in a grid.
         """
         sides = sorted({"user_id": self.users, "anime_id": self.titles}.items(), key=lambda s: is_broadcastable(s[1]))
-        if TASK not in rows.columns and not is_broadcastable(sides[-1][1]):
-            n_tasks = max(shuffle_partitions(rows.sparkSession), rows.count() // ROWS_PER_WIDE_TASK)
-            return self.attach(pinned(rows, n_tasks)).drop(TASK)
+        if not is_broadcastable(sides[-1][1]):
+            return grid_lookup(rows, self.users, self.titles)
         wide = rows
         for key, table in sides:
             wide = lookup(wide, table, key, null_safe=key == "anime_id", keys_from=rows)

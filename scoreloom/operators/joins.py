@@ -14,8 +14,6 @@ SALTS_PER_TASK = 4
 PROBED_BYTES = 2 << 20
 MIN_PROBED_SHARE = 0.01
 
-TASK = "_task"
-
 
 def lookup(
     facts: DataFrame,
@@ -32,7 +30,6 @@ def lookup(
 
     How it runs follows from the sizes:
 
-    - Facts that are :func:`pinned` stay in their tasks, and each task is sent the table rows that it needs.
     - A table within the session's broadcast limit is left to Spark.
     - Facts within that limit, such as a micro-batch, first pick their rows from the table, so that it isn't shuffled.
     - Otherwise the facts of hot keys are dealt out over several tasks by a hash of ``salt_by``, and those keys' table
@@ -45,16 +42,6 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     keys_from = facts if keys_from is None else keys_from
 
-    def having(*columns: str) -> DataFrame:
-        return keys_from if set(columns) <= set(keys_from.columns) else facts
-
-    if TASK in facts.columns:
-        if partitioning.is_broadcastable(table):
-            return _join(facts, F.broadcast(table), keys, how, null_safe)
-        needed = _join(having(TASK, *keys).select(TASK, *keys).distinct(), table, keys, "inner", null_safe)
-        delivered = needed.repartitionById(facts.schema[TASK].metadata["n_tasks"], TASK)
-        return _join(facts, delivered.hint("shuffle_hash"), keys, how, null_safe, TASK)
-
     if not partitioning.is_broadcastable(table):
         if partitioning.is_broadcastable(keys_from):
             key_hash = _key_hash(keys_from, keys)
@@ -62,22 +49,12 @@ def lookup(
         elif skewed or not partitioning.fits_one_task(facts):
             if partitioning.fits_hash_tables(table):
                 table = table.hint("shuffle_hash")
-            if (salts := salts_per_key(having(*keys), keys)) is not None:
+            probed = keys_from if set(keys) <= set(keys_from.columns) else facts
+            if (salts := salts_per_key(probed, keys)) is not None:
                 facts = facts.withColumn("_salt", F.pmod(F.hash(salt_by), salts))
                 table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-                return _join(facts, table, keys, how, null_safe, "_salt").drop("_salt")
-    return _join(facts, table, keys, how, null_safe)
-
-
-def pinned(rows: DataFrame, n_tasks: int) -> DataFrame:
-    """Deal narrow rows evenly over tasks, noted in the column ``TASK``, where :func:`lookup` then widens them in place.
-
-    The layout depends on ``row_id`` alone. Neighbouring rows stay together, as they tend to share a user.
-    """
-    # Spark doesn't take two sides of a single partition each as partitioned alike.
-    n_tasks = max(n_tasks, 2)
-    task = F.pmod(F.hash(F.shiftright("row_id", 5)), F.lit(n_tasks)).alias(TASK, metadata={"n_tasks": n_tasks})
-    return rows.select("*", task).repartitionById(n_tasks, TASK)
+                return equi_join(facts, table, keys, how, null_safe, "_salt").drop("_salt")
+    return equi_join(facts, table, keys, how, null_safe)
 
 
 def in_blocks(
@@ -89,13 +66,13 @@ def in_blocks(
     return dealt, table.join(sizes, list(keys)).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("block") - 1)))
 
 
-def salts_per_key(frame: DataFrame, keys: Sequence[str]) -> Column | None:
+def salts_per_key(frame: DataFrame, keys: Sequence[str], tasks: int | None = None) -> Column | None:
     """Into how many parts to split each key, by its own share of ``frame``. None if no key is hot.
 
     A key is hot if it fills half a task, so their number and the sum of their parts are both linear in the number of
-    tasks. Shares are estimated from a sample, which affects only the balance.
+    ``tasks``, by default the shuffle partitions. Shares are estimated from a sample, which affects only the balance.
     """
-    tasks, key_hash = partitioning.shuffle_partitions(frame.sparkSession), _key_hash(frame, keys)
+    tasks, key_hash = tasks or partitioning.shuffle_partitions(frame.sparkSession), _key_hash(frame, keys)
     fraction = min(1.0, max(MIN_PROBED_SHARE, PROBED_BYTES / max(1, partitioning.input_bytes(frame))))
     probed = frame.select(key_hash.alias("key")).sample(fraction, seed=0)
     counts = dict(probed.rollup("key").count().orderBy(F.desc("count"), "key").take(2 * tasks + 1))
@@ -114,9 +91,10 @@ def _key_hash(frame: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(key).cast(types[key]) for key in keys if key in types))
 
 
-def _join(
+def equi_join(
     facts: DataFrame, table: DataFrame, keys: list[str], how: str, null_safe: bool, *never_null: str
 ) -> DataFrame:
+    """Join on ``keys``, whose nulls match if ``null_safe``, and on further columns that are ``never_null``."""
     if not null_safe:
         return facts.join(table, [*keys, *never_null], how)
     twins = {key: f"_table_{key}" for key in (*keys, *never_null)}
