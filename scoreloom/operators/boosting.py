@@ -1,30 +1,42 @@
-"""Squared-error boosting of MLlib's regression trees, with patience and learning curves.
+"""Squared-error boosting of MLlib's regression trees, with patience, learning curves and checkpoints.
 
-``GBTRegressor`` takes its first tree at full weight and can neither stop by patience nor limit leaves. So each round
-here fits one tree to the running residual, and every tree is shrunk by the learning rate.
+``GBTRegressor`` takes its first tree at full weight, and can neither stop by patience, limit leaves nor resume. So each
+round here grows one tree on the cached codes and the running residual, and every tree is shrunk by the learning rate.
 """
 
 import logging
 import math
 from collections.abc import Sequence
 from contextlib import closing
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.operators.categories import Categories, frequent_categories, with_category_codes
-from scoreloom.operators.joins import lookup
-from scoreloom.operators.trees import regularized, weighted_sum, with_prediction
-from scoreloom.session import run_concurrently
-from scoreloom.sources.stored import VersionedFolder
-from scoreloom.sources.workspace import Scratch, shared_folder
+from scoreloom.operators.training_matrix import TrainingMatrix, TreeColumns
+from scoreloom.operators.trees import (
+    VALUE_GRID,
+    Node,
+    TreeBuilder,
+    TreeGrower,
+    as_sql,
+    in_slices,
+    on_grid,
+    sum_of,
+    trimmed,
+    with_prediction,
+)
+from scoreloom.sources.stored import VersionedFolder, digest_of
+from scoreloom.sources.workspace import Scratch
 
 logger = logging.getLogger(__name__)
 
-# Trees see residuals rounded to this grid, so that the order of earlier additions cannot tip a tie between splits.
+# Trees see residuals rounded to this grid, so that the order of the rows cannot change a node's sum.
 RESIDUAL_GRID = 2.0**-24
+# The most that trees add to a task while a resumed fit recomputes its residuals.
+MAX_REPLAY_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -32,12 +44,9 @@ class BoostingSettings:
     """Training stops after ``max_rounds`` trees, or once ``patience`` trees in a row haven't lowered validation error.
 
     A tree has the ``max_leaves`` most useful leaves within ``max_depth``. ``l1`` and ``l2`` shrink its values, but
-    play no part in choosing its splits, and ``feature_fraction`` is drawn anew for every node.
-    ``rounds_per_checkpoint`` sets how often the residuals are stored, and has no effect on the model.
-
-    ``full_first_tree`` is for short trial runs. Tree 1, and no other, is then taken at full weight, as MLlib's own
-    boosting does. That bins the rows once for all trees, which is several times faster, but it always grows
-    ``max_rounds`` trees before patience is applied, and can neither penalize nor limit leaves.
+    play no part in choosing its splits, and ``feature_fraction`` is drawn anew for every node. Without
+    ``learn_missing_sides``, missing values always go with the lowest ones. ``rounds_per_checkpoint`` sets how often
+    residuals and progress are stored, and has no effect on the model.
     """
 
     seed: int = 1013
@@ -49,83 +58,67 @@ class BoostingSettings:
     l1: float = 0.1
     l2: float = 0.1
     feature_fraction: float = 1.0
+    learn_missing_sides: bool = True
     max_rounds: int = 10_000
     patience: int = 500
     rounds_per_checkpoint: int = 20
-    full_first_tree: bool = False
 
     def __post_init__(self):
         if not (0 < self.learning_rate <= 1 and 0 < self.feature_fraction <= 1):
             raise ValueError("learning_rate and feature_fraction must lie above 0 and at most at 1.")
-        if min(self.max_rounds, self.patience, self.rounds_per_checkpoint, self.max_leaves) < 1:
-            raise ValueError("max_rounds, patience, rounds_per_checkpoint and max_leaves must be positive.")
+        if min(self.max_rounds, self.patience, self.rounds_per_checkpoint, self.max_leaves, self.min_leaf_rows) < 1:
+            raise ValueError("Rounds, patience, leaves and rows per leaf must be positive.")
         if min(self.l1, self.l2) < 0:
             raise ValueError("l1 and l2 must not be negative.")
-        if self.full_first_tree and (self.l1 or self.l2 or self.max_leaves < 2**self.max_depth):
-            raise ValueError("full_first_tree needs l1 and l2 of 0, and as many leaves as max_depth allows.")
-
-    def tree_learner(self, round_no: int) -> RandomForestRegressor:
-        """A forest of one tree takes every row once, and unlike ``DecisionTreeRegressor`` can draw features."""
-        return RandomForestRegressor(numTrees=1, bootstrap=False, seed=self.seed + round_no, **self._tree_parameters())
-
-    def ensemble_learner(self) -> GBTRegressor:
-        """MLlib fits the gradient of the squared error, which is twice the residual."""
-        rounds = {"maxIter": self.max_rounds, "checkpointInterval": self.rounds_per_checkpoint}
-        return GBTRegressor(stepSize=self.learning_rate / 2, seed=self.seed, **rounds, **self._tree_parameters())
 
-    def _tree_parameters(self) -> dict:
-        return {
-            "featuresCol": "vector",
-            "labelCol": "residual",
-            "maxDepth": min(self.max_depth, self.max_leaves - 1),
-            "minInstancesPerNode": self.min_leaf_rows,
-            "maxBins": self.max_bins,
-            "featureSubsetStrategy": "all" if self.feature_fraction == 1 else str(self.feature_fraction),
-        }
+    def node_value(self, mean_residual: float, n_rows: float) -> float:
+        total = math.copysign(max(abs(mean_residual) * n_rows - self.l1, 0.0), mean_residual)
+        return self.learning_rate * total / (n_rows + self.l2)
 
 
 @dataclass(frozen=True)
 class BoostedModel:
     """The training mean ``base`` plus the ``trees`` up to the best round, and the errors after every round run.
 
-    The trees take the continuous ``feature_names`` in that order, and then a code for each column of ``categories``.
+    The trees split ``columns`` at raw values, so predicting needs no bins.
     """
 
     base: float
     trees: GBTRegressionModel
-    feature_names: list[str]
+    columns: TreeColumns
     settings: BoostingSettings
     best_round: int
     valid_curve: list[float]
     train_curve: list[float]
-    categories: Categories = field(default_factory=dict)
+
+    @property
+    def feature_names(self) -> list[str]:
+        return self.columns.feature_names
+
+    @property
+    def best_error(self) -> float:
+        return self.valid_curve[self.best_round - 1]
 
     @property
     def stopped_by_patience(self) -> bool:
         """False if the limit on rounds ended training, so that more trees might still have helped."""
         return len(self.valid_curve) - self.best_round >= self.settings.patience
 
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """The rows with the ``vector`` that the trees take."""
-        return with_category_codes(rows, self.categories, len(self.feature_names))
-
-    def predict(self, rows: DataFrame, name: str = "raw_pred") -> DataFrame:
-        """Add the unclamped prediction to rows that have their continuous features as a ``vector``."""
-        predicted = with_prediction(self.encode(rows.withColumn("continuous", F.col("vector"))), self.trees)
-        results = {name: F.col("prediction") + self.base, "vector": F.col("continuous")}
-        return predicted.withColumns(results).drop("prediction", "continuous")
+    def parts(self, spark: SparkSession, max_bytes: int) -> list[GBTRegressionModel]:
+        """MLlib models whose predictions, with ``base``, add up to this one's."""
+        return in_slices(spark, self.trees, max_bytes)
 
     def save(self, store: VersionedFolder, **details) -> None:
-        fields = {name: value for name, value in vars(self).items() if name not in ("trees", "settings")}
-        store.add_version(
-            lambda folder: self.trees.save(f"{folder}/trees"), settings=asdict(self.settings), model=fields, **details
-        )
+        fields = {name: value for name, value in vars(self).items() if name not in ("trees", "columns", "settings")}
+        details |= {"settings": asdict(self.settings), "columns": asdict(self.columns), "model": fields}
+        store.add_version(lambda folder: self.trees.save(f"{folder}/trees"), **details)
 
     @classmethod
     def load(cls, store: VersionedFolder) -> "BoostedModel":
         version = store.latest()
         details, trees = store.details(version), GBTRegressionModel.load(f"{store.folder(version)}/trees")
-        return cls(trees=trees, settings=BoostingSettings(**details["settings"]), **details["model"])
+        columns, settings = TreeColumns(**details["columns"]), BoostingSettings(**details["settings"])
+        return cls(trees=trees, columns=columns, settings=settings, **details["model"])
 
 
 def early_stop(errors: Sequence[float], patience: int) -> tuple[int, int | None]:
@@ -140,89 +133,142 @@ def early_stop(errors: Sequence[float], patience: int) -> tuple[int, int | None]
 
 
 def fit_boosted(
-    train: DataFrame,
-    valid: DataFrame,
-    feature_names: Sequence[str],
-    settings: BoostingSettings,
-    categorical: Sequence[str] = (),
+    matrix: TrainingMatrix, is_valid: Column, settings: BoostingSettings, progress: VersionedFolder | None = None
 ) -> BoostedModel:
-    """Fit ``score`` from ``vector`` and the ``categorical`` columns, on rows as ``training_rows`` provides them.
+    """Fit ``score`` on the rows that aren't ``is_valid``. The others decide only the round to stop at.
 
-    Rows without a score are ignored. ``valid`` decides only the round to stop at; if it is empty, all rounds are kept.
+    Without any of those, all rounds are kept. At every checkpoint the new trees are added to ``progress``. A fit of
+    the same rows and tree settings continues from there, and gives the model that an unbroken one would.
     """
-    train, valid = (rows.where(F.col("score").isNotNull()) for rows in (train, valid))
-    base, n_train = train.agg(F.avg("score"), F.count("*")).first()
-    if base is None:
+    spark = matrix.rows.sparkSession
+    rows = matrix.rows.select("codes", "score", "digest", is_valid.alias("is_valid"))
+    summary = rows.groupBy("is_valid").agg(F.avg("score").alias("mean"), F.bit_xor("digest").alias("digest"))
+    sides = {side.is_valid: side for side in summary.collect()}
+    if False not in sides:
         raise ValueError("There is no scored row to train on.")
-    categories = frequent_categories(train, categorical, min(settings.max_bins, n_train))
-    encoded = [with_category_codes(rows, categories, len(feature_names)) for rows in (train, valid)]
-    train, valid = (_Residuals(rows, base) for rows in encoded)
-
-    with closing(train), closing(valid):
-        grow = _grow_at_once if settings.full_first_tree else _grow_tree_by_tree
-        trees, weights, train_curve, valid_curve = grow(train, valid, settings)
-    best_round, last_round = early_stop(valid_curve, settings.patience)
-    best = weighted_sum(train.spark, trees[:best_round], weights[:best_round])
-    curves = valid_curve[:last_round], train_curve[:last_round]
-    return BoostedModel(base, best, list(feature_names), settings, best_round, *curves, categories)
-
-
-def _grow_tree_by_tree(train: "_Residuals", valid: "_Residuals", settings: BoostingSettings) -> tuple[list, ...]:
-    """The trees, their weights, and the training and validation error after each."""
-    spark, rate = train.spark, settings.learning_rate
-    trees, recent, train_curve, valid_curve = [], [], [], []
-    best_round, last_round = 1, None
-    while last_round is None and len(trees) < settings.max_rounds:
-        if len(recent) == settings.rounds_per_checkpoint:
-            run_concurrently(spark, train.store, valid.store)
-            recent = []
-        (grown,) = settings.tree_learner(len(trees)).fit(train.on_grid()).trees
-        recent.append(regularized(spark, grown, settings.max_leaves, settings.l1, settings.l2))
-        trees.append(recent[-1])
-        train.recent = valid.recent = weighted_sum(spark, recent, [rate] * len(recent))
-
-        # Errors are measured for several rounds at once: before a checkpoint, and when training could end.
-        could_end = len(trees) in (settings.max_rounds, best_round + settings.patience)
-        if could_end or len(recent) == settings.rounds_per_checkpoint:
-            stored = len(trees) - len(recent)
-            train_curve[stored:], valid_curve[stored:] = run_concurrently(spark, train.errors, valid.errors)
-            best_round, last_round = early_stop(valid_curve, settings.patience)
-            logger.info("%d trees: validation RMSE %.4f, best after %d", len(trees), valid_curve[-1], best_round)
-    return trees, [rate] * len(trees), train_curve, valid_curve
-
-
-def _grow_at_once(train: "_Residuals", valid: "_Residuals", settings: BoostingSettings) -> tuple[list, ...]:
-    shared_folder(train.spark)
-    grown = train.recent = valid.recent = settings.ensemble_learner().fit(train.on_grid())
-    return list(grown._java_obj.trees()), grown.treeWeights, *run_concurrently(train.spark, train.errors, valid.errors)
+    base = on_grid(sides[False].mean)
+
+    tree_settings = replace(settings, max_rounds=1, patience=1, rounds_per_checkpoint=1)
+    content = matrix.bins.digest(), asdict(matrix.columns), sorted((key, side.digest) for key, side in sides.items())
+    history = _History.restored(progress, digest_of([asdict(tree_settings), *content]), settings.max_rounds)
+    with closing(_Residuals(rows, base)) as residuals:
+        _grow(matrix, residuals, history, settings)
+
+    best_round, last_round = early_stop(history.valid_curve, settings.patience)
+    builder = TreeBuilder(spark, matrix.n_codes, matrix.threshold)
+    best = sum_of(spark, [builder.tree(root) for root in history.trees[:best_round]])
+    curves = history.valid_curve[:last_round], history.train_curve[:last_round]
+    return BoostedModel(base, best, matrix.columns, settings, best_round, *curves)
+
+
+def _grow(matrix: TrainingMatrix, residuals: "_Residuals", history: "_History", settings: BoostingSettings) -> None:
+    """Add trees to ``history`` until the rounds or the patience run out."""
+
+    def rounds_left() -> int:
+        """Until training could end. Errors are measured only then and at checkpoints, for many rounds in one pass."""
+        best_round, _ = early_stop(history.valid_curve, settings.patience)
+        return min(settings.max_rounds, best_round + settings.patience) - len(history.trees)
+
+    if rounds_left() <= 0:
+        return
+    shape = min(settings.max_depth, settings.max_leaves - 1), settings.min_leaf_rows, settings.feature_fraction
+    grower = TreeGrower(residuals.spark, matrix.n_codes, matrix.columns.unordered, *shape)
+    if history.trees:
+        residuals.replay(history.trees, matrix.n_codes)
+    while (n_rounds := rounds_left()) > 0:
+        if len(residuals.recent) == settings.rounds_per_checkpoint:
+            residuals.store()
+        for _ in range(min(n_rounds, settings.rounds_per_checkpoint - len(residuals.recent))):
+            grown = grower.grow(residuals.training_rows(), settings.seed + len(history.trees))
+            history.trees.append(trimmed(grown, settings.max_leaves, settings.node_value))
+            residuals.recent.append(history.trees[-1])
+        n_stored = len(history.trees) - len(residuals.recent)
+        history.train_curve[n_stored:], history.valid_curve[n_stored:] = residuals.errors()
+        logger.info("%d trees: validation RMSE %.4f", len(history.trees), history.valid_curve[-1])
+        if len(residuals.recent) == settings.rounds_per_checkpoint:
+            history.save(n_stored)
+
+
+@dataclass
+class _History:
+    """The trees of a fit, which split codes, and its errors. A saved version holds the rounds after an earlier one."""
+
+    store: VersionedFolder | None
+    identity: str
+    version: int | None = None
+    trees: list = field(default_factory=list)
+    train_curve: list[float] = field(default_factory=list)
+    valid_curve: list[float] = field(default_factory=list)
+
+    _PER_ROUND = ("trees", "train_curve", "valid_curve")
 
+    @classmethod
+    def restored(cls, store: VersionedFolder | None, identity: str, max_rounds: int) -> "_History":
+        latest = version = store and store.find(identity=identity)
+        saved = []
+        while version:
+            saved.insert(0, store.details(version))
+            version = saved[0]["follows"]
+        rounds = ([entry for part in saved for entry in part[name]][:max_rounds] for name in cls._PER_ROUND)
+        history = cls(store, identity, latest, *rounds)
+        if saved:
+            logger.info("Continuing after the %d trees in %s.", len(history.trees), store.path)
+        return history
+
+    def save(self, first_round: int) -> None:
+        if self.store:
+            rounds = {name: getattr(self, name)[first_round:] for name in self._PER_ROUND}
+            self.version = self.store.add_version(identity=self.identity, follows=self.version, **rounds)
 
-class _Residuals:
-    """Rows with what the trees so far leave unexplained: a stored number per row, less the few ``recent`` trees."""
 
-    def __init__(self, rows: DataFrame, base: float):
-        self.spark, self._rows, self._scratch = rows.sparkSession, rows, Scratch()
-        self._stored = rows.withColumn("residual", F.col("score") - base)
-        self.recent: GBTRegressionModel | None = None
+class _Residuals:
+    """The codes with what the trees leave unexplained: a stored ``label`` per row, less the few ``recent`` trees.
 
-    def on_grid(self) -> DataFrame:
-        rounded = F.rint(F.col("residual") / RESIDUAL_GRID) * RESIDUAL_GRID
-        return self._current().select("vector", rounded.alias("residual"))
+    Storing writes codes and labels together to the shared folder, so no round joins anything and lineage stays short.
+    """
 
-    def errors(self) -> list[float]:
-        """The root mean squared error after each of the recent trees."""
-        if self._rows.isEmpty():
-            return [math.nan] * self.recent.getNumTrees
-        return [round(math.sqrt(error), 12) for error in self.recent.evaluateEachIteration(self._stored, "squared")]
+    def __init__(self, rows: DataFrame, base: float):
+        self.spark, self._scratch = rows.sparkSession, Scratch()
+        label = F.rint(F.col("score") / VALUE_GRID) * VALUE_GRID - base
+        self._stored = rows.select("codes", "is_valid", label.alias("label"))
+        self.recent: list[Node] = []
+
+    def training_rows(self) -> DataFrame:
+        label = F.rint(F.col("label") / RESIDUAL_GRID) * RESIDUAL_GRID
+        return self._current().where(~F.col("is_valid")).select("codes", label.alias("label"))
+
+    def errors(self) -> list[list[float]]:
+        """The root mean squared error after each recent tree, on the training rows and on the validation rows."""
+        steps = "(labels, step) -> array_append(labels, element_at(labels, -1) - step)"
+        labels = F.posexplode(F.expr(f"aggregate({self._steps()}, array(label), {steps})")).alias("n_trees", "label")
+        error = F.round(F.sqrt(F.avg(F.col("label") * F.col("label"))), 12)
+        by_round = self._stored.select("is_valid", labels).groupBy("is_valid", "n_trees").agg(error)
+        found = {(is_valid, n_trees): value for is_valid, n_trees, value in by_round.collect()}
+        return [[found.get((side, n + 1), math.nan) for n in range(len(self.recent))] for side in (False, True)]
 
     def store(self) -> None:
-        residuals = self._scratch.replace(self._current().select("row_id", "residual"))
-        self._stored, self.recent = lookup(self._rows, residuals, "row_id"), None
+        self._replace(self._current())
+        self.recent = []
+
+    def replay(self, trees: Sequence, n_codes: Sequence[int]) -> None:
+        """Take any number of earlier trees off the stored labels. They are too many for an expression."""
+        builder = TreeBuilder(self.spark, n_codes, lambda column, code: code)
+        for part in in_slices(self.spark, sum_of(self.spark, list(map(builder.tree, trees))), MAX_REPLAY_BYTES):
+            predicted = with_prediction(self._stored.withColumn("features", array_to_vector(F.col("codes"))), part)
+            self._replace(predicted.withColumn("label", F.col("label") - F.col("prediction")))
 
     def close(self) -> None:
+        self._stored.unpersist()
         self._scratch.release()
 
+    def _steps(self) -> str:
+        return f"array({', '.join(map(as_sql, self.recent)) or '0D'})"
+
     def _current(self) -> DataFrame:
-        if self.recent is None:
-            return self._stored
-        return with_prediction(self._stored, self.recent).withColumn("residual", F.expr("residual - prediction"))
+        # Spark interprets ``aggregate``, which costs less than compiling the recent trees anew in every round.
+        label = F.expr(f"aggregate({self._steps()}, label, (rest, step) -> rest - step)")
+        return self._stored.withColumn("label", label)
+
+    def _replace(self, rows: DataFrame) -> None:
+        outdated, self._stored = self._stored, self._scratch.replace(rows.select(*self._stored.columns)).persist()
+        outdated.unpersist()

@@ -2,8 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Categories = Mapping[str, Sequence[str]]
@@ -19,19 +18,10 @@ def frequent_categories(train: DataFrame, columns: Sequence[str], n_bins: int) -
     return {column: most_frequent(column) for column in columns}
 
 
-def with_category_codes(rows: DataFrame, categories: Categories, n_continuous: int) -> DataFrame:
-    """Append a code per column to ``vector``, marked so that a split may send any set of values either way.
-
-    Code 0 stands for null and for every value that isn't listed.
-    """
-    if not categories:
-        return rows
+def category_codes(categories: Categories) -> Column:
+    """A list with one code per column. Code 0 stands for null and for every value that isn't listed."""
     codes = (
         F.zeroifnull(F.array_position(F.lit(list(values)).cast("array<string>"), F.col(column).cast("string")))
         for column, values in categories.items()
     )
-    placed = enumerate(categories.values(), n_continuous)
-    nominal = [{"idx": place, "num_vals": len(values) + 1} for place, values in placed]
-    vector = array_to_vector(F.concat(vector_to_array("vector"), F.array(*codes).cast("array<double>")))
-    marks = {"ml_attr": {"attrs": {"nominal": nominal}, "num_attrs": n_continuous + len(nominal)}}
-    return rows.withColumn("vector", vector).withMetadata("vector", marks)
+    return F.array(*codes).cast("array<smallint>")

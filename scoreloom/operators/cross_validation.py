@@ -1,62 +1,63 @@
 """One model per fold: fitting, storing, out-of-fold prediction and averaging."""
 
 import itertools
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.ml import Predictor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.functions.numeric import array_mean
+from scoreloom.operators.binning import CodedRows
 from scoreloom.operators.boosting import BoostedModel, BoostingSettings, fit_boosted
 from scoreloom.operators.design import Design
 from scoreloom.operators.estimators import EstimatorModel, estimator_settings
 from scoreloom.operators.folds import FoldScheme
-from scoreloom.operators.joins import pinned
 from scoreloom.operators.partitioning import n_tasks_for
+from scoreloom.operators.scoring import MAX_TASK_BYTES, Model, with_predictions
+from scoreloom.operators.training_matrix import MIN_ROW_VALUES, TreeColumns, training_matrix
 from scoreloom.session import MAX_CONCURRENT_JOBS, map_concurrently
 from scoreloom.sources.stored import VersionedFolder
 
 Learner = BoostingSettings | Predictor
-Model = BoostedModel | EstimatorModel
 
-# However few its features, a cached row takes about as much room as this many numbers.
-MIN_ROW_VALUES = 16
+# Each fit holds its own copy of the rows while a tree grows. Fits run side by side up to this many values per core.
+CONCURRENT_VALUES_PER_CORE = 80_000_000
 
 
 def model_store(spark: SparkSession, folder: str, fold: int) -> VersionedFolder:
     return VersionedFolder(spark, f"{folder}/fold-{fold}")
 
 
+def progress_store(spark: SparkSession, folder: str, fold: int) -> VersionedFolder:
+    """Where the unfinished fit of a fold keeps its trees."""
+    return VersionedFolder(spark, f"{folder}/progress/fold-{fold}")
+
+
 def learner_settings(learner: Learner) -> dict:
     """The settings that a model of this learner is saved with."""
     return asdict(learner) if isinstance(learner, BoostingSettings) else estimator_settings(learner)
 
 
-@contextmanager
-def training_rows(design: Design) -> Iterator[DataFrame]:
-    """The scored rows as vectors, cached for the length of the block and shared by all fits within it.
-
-    MLlib samples each partition to place its bins, so the rows' layout and order follow from the data alone, and not
-    from the cluster or from how they were stored. A lost cache block is recomputed from the design.
-    """
-    scored = design.rows.where(F.col("score").isNotNull())
-    tasks = n_tasks_for(scored.count() * max(len(design.names), MIN_ROW_VALUES))
-    cached = design.with_rows(pinned(scored, tasks)).vectors().sortWithinPartitions("row_id").persist()
-    try:
-        cached.count()
-        yield cached
-    finally:
-        cached.unpersist()
+def fit_holdout(
+    design: Design, is_valid: Column, settings: BoostingSettings, progress: VersionedFolder | None = None
+) -> BoostedModel:
+    """Fit one boosted model. Only its scored training rows decide bins and categories."""
+    scored = design.with_rows(design.rows.where(F.col("score").isNotNull()))
+    coded = CodedRows.fit(scored, settings.max_bins, ~is_valid)
+    with training_matrix(coded, scored.rows.count(), settings.learn_missing_sides) as matrix:
+        return fit_boosted(matrix, is_valid, settings, progress)
 
 
 @dataclass(frozen=True)
 class FoldModels:
-    """The models of some or all folds."""
+    """The models of some or all folds. A task that predicts is sent at most ``max_task_bytes`` of them."""
 
     by_fold: dict[int, Model]
+    max_task_bytes: int = MAX_TASK_BYTES
 
     @classmethod
     def fit(
@@ -70,30 +71,36 @@ class FoldModels:
     ) -> "FoldModels":
         """Fit a model per fold, on train rows that carry the scheme's fold columns.
 
-        Each model is saved in ``folder`` as ``fold-<k>``, with ``details``, as soon as it is fitted.
+        All folds share one set of bins and categories, which no score influences. Each model is saved in ``folder`` as
+        ``fold-<k>``, with ``details``, as soon as it is fitted. Boosting that was stopped there goes on where it was.
         """
         spark, folds = design.rows.sparkSession, sorted(scheme.folds if folds is None else folds)
 
         def fit_and_save(fold: int) -> Model:
-            model = _fit(*scheme.split(rows, fold), design, learner)
+            model = fit(scheme.validates(fold), learner, progress_store(spark, folder, fold))
             model.save(model_store(spark, folder, fold), **details)
             return model
 
-        with training_rows(design) as rows:
-            return cls(dict(zip(folds, map_concurrently(spark, fit_and_save, folds, _fits_at_once(rows)))))
+        with _fitter(design, learner) as (fit, at_once):
+            return cls(dict(zip(folds, map_concurrently(spark, fit_and_save, folds, at_once))))
 
     @classmethod
-    def try_out(cls, design: Design, scheme: FoldScheme, learners: Sequence[Learner]) -> list["FoldModels"]:
-        """Fit all folds for each of several learners from one cached copy of the rows, saving nothing."""
-        trials = list(itertools.product(learners, scheme.folds))
+    def try_out(cls, design: Design, scheme: FoldScheme, candidates: Sequence[BoostingSettings]) -> list["FoldModels"]:
+        """Fit all folds for each of several settings, saving nothing. Those that code rows alike share the codes."""
+
+        def coding(settings: BoostingSettings) -> tuple:
+            return settings.max_bins, settings.learn_missing_sides
 
-        def fit_trial(trial: tuple[Learner, int]) -> Model:
-            learner, fold = trial
-            return _fit(*scheme.split(rows, fold), design, learner)
+        def fit_trial(trial: tuple[BoostingSettings, int]) -> Model:
+            settings, fold = trial
+            return fit(scheme.validates(fold), settings, None)
 
-        with training_rows(design) as rows:
-            models = dict(zip(trials, map_concurrently(rows.sparkSession, fit_trial, trials, _fits_at_once(rows))))
-        return [cls({fold: models[learner, fold] for fold in scheme.folds}) for learner in learners]
+        models = {}
+        for _, alike in itertools.groupby(sorted(candidates, key=coding), coding):
+            trials = list(itertools.product(alike, scheme.folds))
+            with _fitter(design, trials[0][0]) as (fit, at_once):
+                models |= zip(trials, map_concurrently(design.rows.sparkSession, fit_trial, trials, at_once))
+        return [cls({fold: models[settings, fold] for fold in scheme.folds}) for settings in candidates]
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, folds: Iterable[int]) -> "FoldModels":
@@ -108,36 +115,44 @@ class FoldModels:
 
     def predict_out_of_fold(self, design: Design, fill: float | None = 0.0) -> DataFrame:
         """Add ``raw_pred`` from the model of each row's ``fold``, or ``fill`` if that fold has no model."""
-        rows, columns = self._predict_all(design)
-        own = (F.when(F.col("fold") == fold, F.col(column)) for fold, column in zip(self.by_fold, columns))
-        return rows.withColumn("raw_pred", F.coalesce(*own, F.lit(fill))).drop(*columns)
+        models = self._by_column()
+        own_rows = {column: F.col("fold") == fold for column, fold in zip(models, self.by_fold)}
+        rows = with_predictions(design, models, own_rows, self.max_task_bytes)
+        return rows.withColumn("raw_pred", F.coalesce(*models, F.lit(fill))).drop(*models)
 
     def predict_average(self, design: Design) -> DataFrame:
         """Add ``fold_preds``, every model's prediction in fold order, and their mean ``raw_pred``."""
-        rows, columns = self._predict_all(design)
-        rows = rows.withColumn("fold_preds", F.array(*columns)).drop(*columns)
-        return rows.withColumn("raw_pred", array_mean(F.col("fold_preds"), len(columns)))
-
-    def _predict_all(self, design: Design) -> tuple[DataFrame, list[str]]:
-        """One prediction column per model. Spark evaluates only those that a row goes on to use."""
-        expected = {tuple(model.feature_names) for model in self.by_fold.values()}
-        if len(expected) != 1:
-            raise ValueError("The fold models don't all expect the same features.")
-        rows, columns = design.select(expected.pop()).vectors(), [f"pred_{fold}" for fold in self.by_fold]
-        for model, column in zip(self.by_fold.values(), columns):
-            rows = model.predict(rows, column)
-        return rows.drop("vector"), columns
-
+        models = self._by_column()
+        rows = with_predictions(design, models, max_task_bytes=self.max_task_bytes)
+        rows = rows.withColumn("fold_preds", F.array(*models)).drop(*models)
+        return rows.withColumn("raw_pred", array_mean(F.col("fold_preds"), len(models)))
 
-def _fits_at_once(rows: DataFrame) -> int:
-    """Each fit caches its own binned copy of the rows, so fits take turns once one of them fills the cluster."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return MAX_CONCURRENT_JOBS if rows.rdd.getNumPartitions() <= cores else 1
+    def _by_column(self) -> dict[str, Model]:
+        if len({tuple(model.feature_names) for model in self.by_fold.values()}) != 1:
+            raise ValueError("The fold models don't all expect the same features.")
+        return {f"pred_{fold}": model for fold, model in self.by_fold.items()}
 
 
-def _fit(train: DataFrame, valid: DataFrame, design: Design, learner: Learner) -> Model:
+@contextmanager
+def _fitter(design: Design, learner: Learner) -> Iterator[tuple[Callable, int]]:
+    """A function of validation rows, learner and progress that fits on cached rows, and how many may run at once."""
+    n_rows = design.rows.count()
+    n_values = n_rows * max(len(design.names), MIN_ROW_VALUES)
+    room = CONCURRENT_VALUES_PER_CORE * design.rows.sparkSession.sparkContext.defaultParallelism
+    at_once = max(1, min(MAX_CONCURRENT_JOBS, room // max(n_values, 1)))
     if isinstance(learner, BoostingSettings):
-        return fit_boosted(train, valid, design.names, learner, design.categorical)
+        with training_matrix(CodedRows.fit(design, learner.max_bins), n_rows, learner.learn_missing_sides) as matrix:
+            yield partial(fit_boosted, matrix), at_once
+        return
     if design.categorical:
         raise ValueError("Only the boosted trees take categorical features.")
-    return EstimatorModel.fit(train, design.names, learner)
+    # MLlib samples each partition to place its bins, so layout and order follow from the data alone. A double takes
+    # the room of four codes.
+    columns, scored = TreeColumns(design.names), design.with_rows(design.rows.where(F.col("score").isNotNull()))
+    arranged = scored.assemble(finite=True).repartition(n_tasks_for(4 * n_values), "row_id")
+    rows = arranged.sortWithinPartitions("row_id").withColumn("features", columns.vector()).persist()
+    try:
+        rows.count()
+        yield lambda is_valid, estimator, _: EstimatorModel.fit(rows.where(~is_valid), columns, estimator), at_once
+    finally:
+        rows.unpersist()

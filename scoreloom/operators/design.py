@@ -5,7 +5,6 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,10 +87,6 @@ class Design:
         kept = dict.fromkeys([*self.rows.columns, *self.categorical])
         return wide.select(*kept, feature_list(wide, self.layout, finite).alias("features"))
 
-    def vectors(self) -> DataFrame:
-        """The rows with their features as the ``vector`` that MLlib takes."""
-        return self.assemble(finite=True).withColumn("vector", array_to_vector("features")).drop("features")
-
 
 def feature_list(rows: DataFrame, layout: Layout, finite: bool = False) -> Column:
     """The features as one list of doubles.

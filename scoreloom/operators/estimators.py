@@ -1,11 +1,11 @@
 """Another MLlib regressor in place of the boosted trees."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.ml import Pipeline, PipelineModel, Predictor
-from pyspark.sql import DataFrame
+from pyspark.ml import Pipeline, PipelineModel, Predictor, Transformer
+from pyspark.sql import DataFrame, SparkSession
 
+from scoreloom.operators.training_matrix import TreeColumns
 from scoreloom.sources.stored import VersionedFolder
 
 
@@ -20,28 +20,31 @@ class EstimatorModel:
     """A fitted regressor. Missing and infinite features reach it as huge numbers, which suits tree models only."""
 
     pipeline: PipelineModel
-    feature_names: list[str]
+    columns: TreeColumns
     settings: dict
 
+    base = 0.0
+
     @classmethod
-    def fit(cls, train: DataFrame, feature_names: Sequence[str], estimator: Predictor) -> "EstimatorModel":
-        stage = estimator.copy().setFeaturesCol("vector").setLabelCol("score").setPredictionCol("prediction")
-        pipeline = Pipeline(stages=[stage]).fit(train.dropna(subset="score"))
-        return cls(pipeline, list(feature_names), estimator_settings(estimator))
+    def fit(cls, train: DataFrame, columns: TreeColumns, estimator: Predictor) -> "EstimatorModel":
+        """Fit ``score`` from the vector ``features``."""
+        stage = estimator.copy().setFeaturesCol("features").setLabelCol("score").setPredictionCol("prediction")
+        return cls(Pipeline(stages=[stage]).fit(train), columns, estimator_settings(estimator))
 
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """The rows with the ``vector`` that the regressor takes, which is the one they have."""
-        return rows
+    @property
+    def feature_names(self) -> list[str]:
+        return self.columns.feature_names
 
-    def predict(self, rows: DataFrame, name: str = "raw_pred") -> DataFrame:
-        return self.pipeline.transform(rows).withColumnRenamed("prediction", name)
+    def parts(self, spark: SparkSession, max_bytes: int) -> list[Transformer]:
+        """The regressor, which cannot be divided."""
+        return self.pipeline.stages
 
     def save(self, store: VersionedFolder, **details) -> None:
-        details |= {"settings": self.settings, "feature_names": self.feature_names}
+        details |= {"settings": self.settings, "columns": asdict(self.columns)}
         store.add_version(lambda folder: self.pipeline.save(f"{folder}/pipeline"), **details)
 
     @classmethod
     def load(cls, store: VersionedFolder) -> "EstimatorModel":
         version = store.latest()
         details, pipeline = store.details(version), PipelineModel.load(f"{store.folder(version)}/pipeline")
-        return cls(pipeline, details["feature_names"], details["settings"])
+        return cls(pipeline, TreeColumns(**details["columns"]), details["settings"])

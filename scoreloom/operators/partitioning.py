@@ -9,9 +9,9 @@ HASH_TABLE_BYTES = 8 << 20
 MIN_SCAN_SPLIT_BYTES = 4 << 20
 MIN_BYTES_PER_CORE = 128 << 10
 
-# Of numbers that a task holds in memory. Tasks grow beyond the smaller size only once there are FEW_TASKS.
+# Of codes that a task holds in memory. Tasks grow beyond the smaller size only once there are FEW_TASKS.
 MIN_VALUES_PER_TASK = 2_000_000
-MAX_VALUES_PER_TASK = 16_000_000
+MAX_VALUES_PER_TASK = 100_000_000
 FEW_TASKS = 8
 
 
@@ -40,7 +40,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def n_tasks_for(n_values: int) -> int:
-    """Into how many parts to divide the numbers of a fit. The cluster has no say, so that it cannot change a model."""
+    """Into how many parts to divide the codes of a fit. Few are best, as each sends histograms for every node."""
     return max(min(FEW_TASKS, n_values // MIN_VALUES_PER_TASK), n_values // MAX_VALUES_PER_TASK + 1)
 
 

@@ -1,19 +1,119 @@
-"""What boosting needs of fitted MLlib trees beyond their Python classes: to trim them, and to add them up."""
+"""What boosting needs of MLlib's trees beyond their Python classes: to grow them on codes, trim them and add them up.
+
+MLlib's estimators sample and bin their input at every fit, and only its own boosting grows several trees on one
+binning. This module calls the same JVM methods as that does. They are not public, so Spark's minor version is pinned.
+"""
 
 import heapq
 import math
+from collections.abc import Callable, Sequence
+from itertools import batched
+from typing import NamedTuple
 
-from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel
+from pyspark import StorageLevel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel
+from pyspark.ml.wrapper import JavaModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scoreloom.functions.arrays import integer_list
+
+# Values on this grid add up without rounding, so a sum of trees doesn't depend on how it is divided.
+VALUE_GRID = 2.0**-36
+
+
+class Node(NamedTuple):
+    """A leaf, or a split that sends ``left`` the ordered codes up to ``left_codes``, or the categories in that list."""
+
+    value: float
+    column: int | None = None
+    left_codes: int | list[int] | None = None
+    left: "Node | None" = None
+    right: "Node | None" = None
+
+
+def on_grid(value: float) -> float:
+    return round(value / VALUE_GRID) * VALUE_GRID
+
+
+def as_sql(node: Node) -> str:
+    """A tree's value as a conditional expression over the list ``codes``."""
+    if node.column is None:
+        return f"{node.value!r}D"
+    is_ordered = isinstance(node.left_codes, int)
+    test = f"<= {node.left_codes}S" if is_ordered else f"IN ({', '.join(f'{code}S' for code in node.left_codes)})"
+    return f"CASE WHEN codes[{node.column}] {test} THEN {as_sql(node.left)} ELSE {as_sql(node.right)} END"
+
+
+class TreeGrower:
+    """MLlib's regression tree learner for rows whose j-th code lies below ``n_codes[j]``.
+
+    Every code is a bin, so rows go to MLlib as they are. It finds the splits once, from a small table of all codes.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        n_codes: Sequence[int],
+        unordered: Sequence[int],
+        max_depth: int,
+        min_leaf_rows: int,
+        feature_fraction: float,
+    ):
+        strategy = spark._jvm.org.apache.spark.mllib.tree.configuration.Strategy.defaultStrategy("Regression")
+        strategy.setMaxDepth(max_depth)
+        strategy.setMinInstancesPerNode(min_leaf_rows)
+        strategy.setMaxBins(max([*n_codes, 2]))
+        strategy.setCategoricalFeaturesInfo({column: n_codes[column] for column in unordered})
+        subset = "all" if feature_fraction == 1 else str(feature_fraction)
+        self._forest, self._nothing = _ml_object(spark, "tree.impl.RandomForest"), spark._jvm.scala.Option.empty()
+
+        every_code = array_to_vector(F.transform(integer_list(n_codes), lambda n: F.least("id", n - 1)))
+        probe = spark.range(0, strategy.maxBins(), 1, 1).select(every_code.alias("features"), F.lit(0.0).alias("label"))
+        column_names, datasets = DecisionTreeRegressor(), _ml_object(spark, "util.DatasetUtils")
+        instances = datasets.extractInstances(column_names._java_obj, probe._jdf, self._nothing)
+        metadata = _ml_object(spark, "tree.impl.DecisionTreeMetadata").buildMetadata(instances, strategy, 1, subset)
+        splits = spark._jsc.broadcast(self._forest.findSplits(instances, metadata, 0))
+        self._arguments, self._encoder = (metadata, splits, strategy, 1, subset), _point_encoder(spark)
+        self._level = spark.sparkContext._getJavaStorageLevel(StorageLevel.MEMORY_AND_DISK_DESER)
+
+    def grow(self, rows: DataFrame, seed: int):
+        """The root of a JVM tree that predicts ``label`` from ``codes``."""
+        point = "named_struct('label', label, 'binnedFeatures', codes, 'weight', 1D) AS datum"
+        once = rows.selectExpr(point, "array(1) AS subsampleCounts", "1D AS sampleWeight")
+        points = getattr(once._jdf, "as")(self._encoder).rdd().persist(self._level)
+        try:
+            (tree,) = self._forest.runBagged(points, *self._arguments, seed, self._nothing, True, self._nothing, 0)
+            return tree.rootNode()
+        finally:
+            points.unpersist(False)
+
+
+def _point_encoder(spark: SparkSession):
+    """The Dataset encoder of MLlib's binned and bagged rows."""
+    jvm, nothing = spark._jvm, spark._jvm.scala.Option.empty()
+    sql = jvm.org.apache.spark.sql
+    encoders = sql.catalyst.encoders.AgnosticEncoders
+
+    def record(name: str, **fields):
+        no_marks = sql.types.Metadata.empty()
+        listed = [encoders.EncoderField(key, kind, False, no_marks, nothing, nothing) for key, kind in fields.items()]
+        tag = jvm.scala.reflect.ClassTag.apply(_ml_class(spark, f"tree.impl.{name}")._java_lang_class)
+        return encoders.ProductEncoder(tag, jvm.PythonUtils.toSeq(listed), nothing)
 
+    double, integers = sql.Encoders.scalaDouble(), encoders.ArrayEncoder(sql.Encoders.scalaInt(), False)
+    binned = record("TreePoint", label=double, binnedFeatures=integers, weight=double)
+    return record("BaggedPoint", datum=binned, subsampleCounts=integers, sampleWeight=double)
 
-def regularized(spark: SparkSession, tree: DecisionTreeRegressionModel, max_leaves: int, l1: float, l2: float):
-    """A JVM tree with the splits that best-first growth to ``max_leaves`` would make, and penalized values.
+
+def trimmed(root, max_leaves: int, value_of: Callable[[float, float], float]) -> Node:
+    """The splits of a JVM tree that best-first growth to ``max_leaves`` would make.
 
     A node's best split doesn't depend on when it is made, so these can be picked from a tree grown level by level.
+    ``value_of`` gives a node's value from its mean label and its number of rows.
     """
-    root, splits = tree._java_obj.rootNode(), set()
-    frontier = [(0.0, 1, root)] if root.numDescendants() else []
+    splits, frontier = set(), [(0.0, 1, root)] if root.numDescendants() else []
     while frontier and len(splits) < max_leaves - 1:
         _, number, node = heapq.heappop(frontier)
         splits.add(number)
@@ -21,33 +121,84 @@ def regularized(spark: SparkSession, tree: DecisionTreeRegressionModel, max_leav
             if child.numDescendants():
                 heapq.heappush(frontier, (-child.gain() * child.impurityStats().count(), child_number, child))
 
-    ml = spark._jvm.org.apache.spark.ml
-    leaf, fork = ml.tree.LeafNode, ml.tree.InternalNode
-
-    def rebuilt(node, number: int):
-        statistics = node.impurityStats()
-        n_rows, mean = statistics.count(), node.prediction()
-        value = math.copysign(max(abs(mean) * n_rows - l1, 0.0), mean) / (n_rows + l2)
+    def copied(node, number: int) -> Node:
+        value = on_grid(value_of(node.prediction(), node.impurityStats().count()))
         if number not in splits:
-            return leaf(value, node.impurity(), statistics)
-        children = rebuilt(node.leftChild(), 2 * number), rebuilt(node.rightChild(), 2 * number + 1)
-        return fork(value, node.impurity(), node.gain(), *children, node.split(), statistics)
+            return Node(value)
+        split = node.split().toOld()
+        categories = [int(float(code)) for code in split.categories().mkString(" ").split()]
+        children = copied(node.leftChild(), 2 * number), copied(node.rightChild(), 2 * number + 1)
+        return Node(value, split.feature(), sorted(categories) or math.floor(split.threshold()), *children)
+
+    return copied(root, 1)
+
+
+class TreeBuilder:
+    """Makes MLlib models of trees. ``threshold`` turns a column and a code into the highest value that goes left."""
+
+    def __init__(self, spark: SparkSession, n_codes: Sequence[int], threshold: Callable[[int, int], float]):
+        self._spark, self._n_codes, self._threshold = spark, n_codes, threshold
+        names = ("LeafNode", "InternalNode", "ContinuousSplit", "CategoricalSplit")
+        self._leaf, self._fork, self._ordered, self._unordered = (_ml_class(spark, f"tree.{name}") for name in names)
+        self._model = _ml_class(spark, "regression.DecisionTreeRegressionModel")
+        calculator = spark._jvm.org.apache.spark.mllib.tree.impurity.VarianceCalculator
+        self._no_statistics = calculator(_doubles(spark, [0, 0, 0]), 0)
+
+    def tree(self, root: Sequence):
+        """The JVM tree of a ``Node``, or of the nested lists that JSON makes of one."""
+        return self._model(self._node(*root), len(self._n_codes))
+
+    def _node(self, value, column, left_codes, left, right):
+        if column is None:
+            return self._leaf(float(value), 0.0, self._no_statistics)
+        if isinstance(left_codes, int):
+            split = self._ordered(column, float(self._threshold(column, left_codes)))
+        else:
+            split = self._unordered(column, _doubles(self._spark, left_codes), self._n_codes[column])
+        return self._fork(float(value), 0.0, 0.0, self._node(*left), self._node(*right), split, self._no_statistics)
+
+
+def sum_of(spark: SparkSession, trees: Sequence) -> GBTRegressionModel:
+    """A model that predicts ``label`` from ``features`` as the sum of some JVM trees."""
+    members = _java_array(spark, _ml_class(spark, "regression.DecisionTreeRegressionModel"), trees)
+    ensemble = _ml_class(spark, "regression.GBTRegressionModel")
+    return GBTRegressionModel(ensemble("trees", members, _doubles(spark, [1] * len(trees))))
+
+
+def shipped_bytes(spark: SparkSession, model: JavaModel) -> int:
+    """What a model adds to a task, by the serializer that Spark sends tasks with."""
+    serializer = spark._jvm.org.apache.spark.SparkEnv.get().closureSerializer().newInstance()
+    return serializer.serialize(model._java_obj, spark._jvm.scala.reflect.ClassTag.AnyRef()).remaining()
+
+
+def in_slices(spark: SparkSession, model: GBTRegressionModel, max_bytes: int) -> list[GBTRegressionModel]:
+    """Models of at most ``max_bytes``, or of a single tree, whose predictions add up to those of ``model``."""
+    n_slices = math.ceil(shipped_bytes(spark, model) / max_bytes)
+    if n_slices == 1 or model.getNumTrees == 1:
+        return [model]
+    runs = batched(model._java_obj.trees(), math.ceil(model.getNumTrees / n_slices))
+    return [part for run in runs for part in in_slices(spark, sum_of(spark, run), max_bytes)]
+
+
+def with_prediction(rows: DataFrame, model: JavaModel) -> DataFrame:
+    """``model.transform(rows)``, without the hundreds of calls that would copy unchanged parameters to the JVM."""
+    return DataFrame(model._java_obj.transform(rows._jdf), rows.sparkSession)
+
+
+def _ml_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.spark.ml.{name}")
+
 
-    return ml.regression.DecisionTreeRegressionModel(rebuilt(root, 1), tree.numFeatures)
+def _ml_object(spark: SparkSession, name: str):
+    return getattr(_ml_class(spark, f"{name}$"), "MODULE$")
 
 
-def weighted_sum(spark: SparkSession, trees: list, weights: list[float]) -> GBTRegressionModel:
-    """A model that predicts ``residual`` from ``vector`` as the weighted sum of some JVM trees."""
-    gateway, regression = spark.sparkContext._gateway, spark._jvm.org.apache.spark.ml.regression
-    members = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
-    factors = gateway.new_array(gateway.jvm.double, len(trees))
-    for place, (tree, weight) in enumerate(zip(trees, weights)):
-        members[place], factors[place] = tree, float(weight)
-    model = regression.GBTRegressionModel("boosted_trees", members, factors)
-    model.set(model.labelCol(), "residual").setFeaturesCol("vector")
-    return GBTRegressionModel(model).setFeaturesCol("vector")
+def _doubles(spark: SparkSession, values: Sequence[float]):
+    return _java_array(spark, spark._jvm.double, list(map(float, values)))
 
 
-def with_prediction(rows: DataFrame, trees: GBTRegressionModel) -> DataFrame:
-    """``trees.transform(rows)``, without the hundreds of calls that would copy unchanged parameters to the JVM."""
-    return DataFrame(trees._java_obj.transform(rows._jdf), rows.sparkSession)
+def _java_array(spark: SparkSession, kind, values: Sequence):
+    array = spark.sparkContext._gateway.new_array(kind, len(values))
+    for place, value in enumerate(values):
+        array[place] = value
+    return array

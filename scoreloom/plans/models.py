@@ -12,20 +12,20 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.functions.numeric import clamp_score, rmse
-from scoreloom.operators.boosting import BoostedModel, BoostingSettings, fit_boosted
+from scoreloom.operators.boosting import BoostedModel, BoostingSettings
 from scoreloom.operators.counts import genre_feature_names
-from scoreloom.operators.cross_validation import FoldModels, model_store, training_rows
+from scoreloom.operators.cross_validation import FoldModels, fit_holdout, model_store
 from scoreloom.operators.design import Design
 from scoreloom.operators.embeddings import factor_layout
 from scoreloom.operators.evaluation import pooled_score
 from scoreloom.operators.features import TITLE_FEATURES, USER_FEATURES, PlainFeatures
 from scoreloom.operators.folds import FoldScheme
-from scoreloom.operators.forests import load_forests
 from scoreloom.operators.interactions import resplit
 from scoreloom.operators.partitioning import fits_one_task, spread
-from scoreloom.operators.recommendation import best_unmet_titles
+from scoreloom.operators.scoring import with_predictions
 from scoreloom.preprocessing import FeatureSettings, FeatureStore
 from scoreloom.session import map_concurrently
+from scoreloom.sources import files
 from scoreloom.sources.inputs import Folder, Inputs
 from scoreloom.sources.stored import StoredTable, VersionedFolder
 from scoreloom.sources.workspace import materialize, output_folder
@@ -41,6 +41,22 @@ TUNING_GRID = {"max_depth": (5, 7), "learning_rate": (0.01, 0.05)}
 CATEGORICAL_FEATURES = ("source", "licensors", "studios")
 
 
+def is_held_out() -> Column:
+    return HOLDOUT_SCHEME.validates(0)
+
+
+def holdout_design(inputs: Inputs) -> Design:
+    """The train rows with the plain features, and with the folds that :func:`is_held_out` reads."""
+    return _plain_design(inputs, HOLDOUT_SCHEME.assign_by_id(inputs.train))
+
+
+def predict_holdout(model: BoostedModel, design: Design) -> DataFrame:
+    """The scored validation rows with their ``raw_pred``, and the model's best round and error there."""
+    summary = F.lit(model.best_round).alias("best_round"), F.lit(model.best_error).alias("valid_rmse")
+    rows = with_predictions(_validation_part(design), {"raw_pred": model})
+    return rows.select("row_id", "score", "raw_pred", *summary)
+
+
 def boosted_fit(
     spark: SparkSession,
     data_dir: Folder,
@@ -48,21 +64,18 @@ def boosted_fit(
     settings: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """Fit and save one model on the plain features, and predict its validation rows at the best round."""
-    inputs = Inputs.of(spark, data_dir)
-    design = _plain_design(inputs, HOLDOUT_SCHEME.assign_by_id(inputs.train))
-    model = _fit_holdout(design, settings)
-    model.save(VersionedFolder(spark, f"{output_folder(spark, 'boosted_fit', output_dir)}/model"))
-    predictions = _predict_holdout(model, design).withColumn("best_round", F.lit(model.best_round))
-    return predictions.select("row_id", "score", "raw_pred", "best_round", "valid_rmse")
+    design, folder = holdout_design(Inputs.of(spark, data_dir)), output_folder(spark, "boosted_fit", output_dir)
+    model = fit_holdout(design, is_held_out(), settings, VersionedFolder(spark, f"{folder}/model_progress"))
+    model.save(VersionedFolder(spark, f"{folder}/model"))
+    return predict_holdout(model, design)
 
 
 def boosted_learning_curve(
     spark: SparkSession, data_dir: Folder, settings: BoostingSettings = BoostingSettings()
 ) -> DataFrame:
     """Report a model's training and validation error after every round, and the round that early stopping picks."""
-    inputs = Inputs.of(spark, data_dir)
-    design = _plain_design(inputs, HOLDOUT_SCHEME.assign_by_id(inputs.train))
-    model = _fit_holdout(design, settings)
+    design = holdout_design(Inputs.of(spark, data_dir))
+    model = fit_holdout(design, is_held_out(), settings)
     sizes = [rows.count() for rows in HOLDOUT_SCHEME.split(design.rows.dropna(subset="score"), 0)]
     return spark.createDataFrame(
         [
@@ -83,20 +96,31 @@ def categorical_model(
 ) -> DataFrame:
     """Fit and save trees that take catalogue columns as unordered categories, beside the plain features and alone."""
     inputs, folder = Inputs.of(spark, data_dir), output_folder(spark, "categorical_model", output_dir)
-    design = _plain_design(inputs, HOLDOUT_SCHEME.assign_by_id(inputs.train))
-    design = design.with_categorical(categorical, inputs.catalogue)
-    designs = {"with_categories": design, "categories_alone": design.select([])}
+    design = holdout_design(inputs).with_categorical(categorical, inputs.catalogue)
+    fits = {"with_categories": (design, settings), "categories_alone": (design.select([]), settings)}
+    beside, alone = _fit_and_reload(fits, folder)
+    rows = with_predictions(_validation_part(design), {"raw_pred": beside, "category_pred": alone})
+    errors = F.lit(beside.best_error).alias("valid_rmse"), F.lit(alone.best_error).alias("category_rmse")
+    return rows.select("row_id", "score", *categorical, "raw_pred", "category_pred", *errors)
 
-    def fit_and_reload(name: str) -> BoostedModel:
-        store = VersionedFolder(spark, f"{folder}/{name}")
-        _fit_holdout(designs[name], settings).save(store)
-        return BoostedModel.load(store)
 
-    beside, alone = map_concurrently(spark, fit_and_reload, designs, 2 if fits_one_task(design.rows) else 1)
-    rows = beside.predict(_holdout_vectors(design)).drop("vector")
-    rows = alone.predict(Design(rows, {}).vectors(), "category_pred")
-    errors = _best_error(beside).alias("valid_rmse"), _best_error(alone).alias("category_rmse")
-    return rows.select("row_id", "score", *categorical, "raw_pred", "category_pred", *errors)
+def missing_side_models(
+    design: Design, output_dir: str, probes: Mapping[str, str], settings: BoostingSettings = BoostingSettings()
+) -> DataFrame:
+    """Fit and save trees that learn at each split which side missing values take, for data whose gaps carry signal.
+
+    ``design`` is laid out like :func:`holdout_design`. ``probes`` maps names of further predictions to features. Each
+    gets a model of one unshrunk split, which shows what that feature and its gaps tell on their own. All scored rows
+    are predicted by the reloaded models.
+    """
+    settings = replace(settings, learn_missing_sides=True)
+    one_split = replace(settings, max_rounds=1, max_depth=1, learning_rate=1.0, feature_fraction=1.0)
+    one_split = replace(one_split, max_bins=max(settings.max_bins, BoostingSettings.max_bins))
+    fits = {"all_features": (design, settings)} | {name: (design.select([name]), one_split) for name in probes.values()}
+    models = dict(zip(["raw_pred", *probes], _fit_and_reload(fits, output_dir)))
+    rows = with_predictions(design.with_rows(design.rows.dropna(subset="score")), models, show=list(probes.values()))
+    error = F.lit(models["raw_pred"].best_error).alias("valid_rmse")
+    return rows.select("row_id", "score", is_held_out().alias("is_valid"), *probes.values(), *models, error)
 
 
 def feature_group_ablation(
@@ -122,7 +146,8 @@ def feature_group_ablation(
 
     def evaluate(group: str) -> DataFrame:
         chosen = design.select(groups[group])
-        return _predict_holdout(_fit_holdout(chosen, settings), chosen).select(F.lit(group).alias("feature_group"), "*")
+        rows = predict_holdout(fit_holdout(chosen, is_held_out(), settings), chosen)
+        return rows.drop("best_round").select(F.lit(group).alias("feature_group"), "*")
 
     at_once = len(groups) if fits_one_task(design.rows) else 1
     return reduce(DataFrame.union, map_concurrently(spark, evaluate, groups, at_once))
@@ -161,18 +186,18 @@ def cv_train(
 
 
 def trained_folder(inputs: Inputs, output_dir: str | None, settings: BoostingSettings | None = None) -> str:
-    """Where a whole run of :func:`cv_train` on today's inputs is saved. It is made first if there is none.
+    """Where the run of :func:`cv_train` is saved. It is made first, with ``settings``, only if nothing of one is there.
 
-    If ``settings`` are given, the run must have had them. Otherwise any will do, and a new run takes the defaults.
+    A run that lacks a model, or that comes from other inputs or from other ``settings`` than those given, is refused.
     """
     spark, folder = inputs.spark, inputs.work_folder("cross_validation", output_dir)
     finished = StoredTable(spark, f"{folder}/out_of_fold")
-    wanted = {"inputs": inputs.fingerprint()} | ({"settings": asdict(settings)} if settings else {})
-    stores = (model_store(spark, f"{folder}/models", fold) for fold in SCHEME.folds)
-    if not (finished.was_made_with(**wanted) and all(s.was_made_with(run=finished.details()["run"]) for s in stores)):
-        if finished.exists():
-            logger.warning("The models in %s don't fit these inputs or settings, so new ones are trained.", folder)
+    if not (finished.exists() or files.exists(spark, f"{folder}/models")):
         cv_train(spark, inputs, folder, settings or BoostingSettings())
+    remedy = "Run cv_train to fit new models."
+    finished.require(remedy, inputs=inputs.fingerprint(), **({"settings": asdict(settings)} if settings else {}))
+    for fold in SCHEME.folds:
+        model_store(spark, f"{folder}/models", fold).require(remedy, run=finished.details()["run"])
     return folder
 
 
@@ -204,22 +229,6 @@ def cv_predict(
     return rows.withColumn("pred", clamp_score(F.col("raw_pred")))
 
 
-def recommend_titles(
-    spark: SparkSession,
-    data_dir: Folder,
-    output_dir: str | None = None,
-    settings: BoostingSettings | None = None,
-    k: int = 10,
-) -> DataFrame:
-    """List for each user the ten catalogue titles they haven't met that the saved fold models score highest."""
-    inputs = Inputs.of(spark, data_dir)
-    folder = f"{trained_folder(inputs, output_dir, settings)}/models"
-    features = PlainFeatures.build(inputs.interactions, inputs.catalogue, inputs.genres)
-    forests = load_forests(spark, folder, SCHEME.folds, list(features.layout))
-    best = best_unmet_titles(inputs.interactions, features, forests, k)
-    return best.withColumn("pred", clamp_score(F.col("raw_pred")))
-
-
 def tune_boosting(
     spark: SparkSession,
     data_dir: Folder,
@@ -268,19 +277,18 @@ def _plain_design(inputs: Inputs, rows: DataFrame) -> Design:
     return PlainFeatures.build(inputs.interactions, inputs.catalogue, inputs.genres).design(spread(rows))
 
 
-def _fit_holdout(design: Design, settings: BoostingSettings) -> BoostedModel:
-    with training_rows(design) as rows:
-        return fit_boosted(*HOLDOUT_SCHEME.split(rows, 0), design.names, settings, design.categorical)
+def _validation_part(design: Design) -> Design:
+    return design.with_rows(design.rows.where(F.col("score").isNotNull() & is_held_out()))
 
 
-def _holdout_vectors(design: Design) -> DataFrame:
-    return design.with_rows(HOLDOUT_SCHEME.split(design.rows.dropna(subset="score"), 0)[1]).vectors()
-
-
-def _best_error(model: BoostedModel) -> Column:
-    return F.lit(model.valid_curve[model.best_round - 1])
+def _fit_and_reload(fits: Mapping[str, tuple[Design, BoostingSettings]], folder: str) -> list[BoostedModel]:
+    """Fit single models of the same rows, save each under its name, and read them back."""
+    rows = next(iter(fits.values()))[0].rows
 
+    def fit(name: str) -> BoostedModel:
+        design, settings = fits[name]
+        store, progress = (VersionedFolder(rows.sparkSession, f"{folder}/{name}{end}") for end in ("", "_progress"))
+        fit_holdout(design, is_held_out(), settings, progress).save(store)
+        return BoostedModel.load(store)
 
-def _predict_holdout(model: BoostedModel, design: Design) -> DataFrame:
-    rows = model.predict(_holdout_vectors(design))
-    return rows.select("row_id", "score", "raw_pred", _best_error(model).alias("valid_rmse"))
+    return map_concurrently(rows.sparkSession, fit, fits, len(fits) if fits_one_task(rows) else 1)

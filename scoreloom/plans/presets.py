@@ -20,7 +20,7 @@ EMBEDDING_ONLY_EXPERIMENT = ExperimentSettings(
 QUICK_NMF = NmfSettings(rank=8, tolerance=3e-3)
 QUICK_FEATURES = FeatureSettings(nmf=QUICK_NMF)
 _SMALL_TREES = BoostingSettings(learning_rate=0.5, max_depth=4, max_bins=32, feature_fraction=0.5)
-QUICK_BOOSTING = replace(_SMALL_TREES, max_rounds=10, patience=5, full_first_tree=True, l1=0.0, l2=0.0)
+QUICK_BOOSTING = replace(_SMALL_TREES, max_rounds=10, patience=5)
 QUICK_EXPERIMENT = ExperimentSettings(features=QUICK_FEATURES, boosting=QUICK_BOOSTING)
 SMOKE_EXPERIMENT = ExperimentSettings(features=QUICK_FEATURES, boosting=BoostingSettings(max_bins=32), debug=True)
 QUICK_EMBEDDING_ONLY_EXPERIMENT = ExperimentSettings(

@@ -2,9 +2,11 @@
 
 import io
 import math
+import shutil
 from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -12,6 +14,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from scoreloom.operators.trees import TreeGrower
 from scoreloom.sources.schemas import TABLES
 
 
@@ -47,6 +50,15 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def copy_without(folder, target, name: str) -> str:
+    """A copy of a folder that lacks everything of that name."""
+    return str(shutil.copytree(folder, target, ignore=shutil.ignore_patterns(name)))
+
+
+def without_training():
+    return patch.object(TreeGrower, "grow", side_effect=AssertionError("A tree was fitted."))
+
+
 def root_mean_square(errors) -> float:
     return math.sqrt(np.nanmean(np.square(np.asarray(errors, float))))
 

@@ -1,24 +1,55 @@
 import math
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark import SparkContext
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import functions as F
 
 from scoreloom.operators import partitioning
-from scoreloom.operators.boosting import BoostedModel, BoostingSettings, early_stop, fit_boosted
-from scoreloom.operators.cross_validation import FoldModels, training_rows
+from scoreloom.operators.boosting import BoostedModel, BoostingSettings, early_stop
+from scoreloom.operators.cross_validation import FoldModels, fit_holdout, progress_store
 from scoreloom.operators.design import Design, list_layout, scalar_layout
 from scoreloom.operators.evaluation import stop_curves_early
+from scoreloom.operators.folds import FoldScheme
+from scoreloom.operators.scoring import plan_passes, with_predictions
+from scoreloom.operators.training_matrix import TreeColumns
+from scoreloom.operators.trees import TreeGrower, shipped_bytes
 from scoreloom.session import using_settings
 from scoreloom.sources.stored import VersionedFolder
 from tests.helpers import root_mean_square, to_pandas
 
 SMALL = BoostingSettings(learning_rate=0.5, max_depth=3, min_leaf_rows=1, max_bins=32, l1=0, l2=0, max_rounds=2)
+NOISY = ["id AS row_id", "hash(id) / 1e9 AS x", "hash(id, 1) / 1e9 AS y", "int(x * y + id % 3) AS score"]
 
 
-def vectors(rows):
-    return Design(rows.coalesce(1).selectExpr("*", "id AS row_id"), scalar_layout(["x"])).vectors()
+def of_x(rows, *categorical: str) -> Design:
+    return Design(rows.coalesce(1).selectExpr("*", "id AS row_id"), scalar_layout(["x"]), categorical=categorical)
+
+
+def fit_on_all(design: Design, settings: BoostingSettings) -> BoostedModel:
+    """Validate on a copy of the training rows."""
+    twice = design.rows.selectExpr("*", "explode(array(false, true)) AS is_copy")
+    return fit_holdout(design.with_rows(twice), F.col("is_copy"), settings)
+
+
+def predict(model: BoostedModel, design: Design):
+    return with_predictions(design, {"raw_pred": model})
+
+
+def reloaded(spark, model: BoostedModel, folder) -> BoostedModel:
+    store = VersionedFolder(spark, str(folder))
+    model.save(store)
+    return BoostedModel.load(store)
+
+
+def best_stump_error(x: np.ndarray, scores: np.ndarray) -> float:
+    """The least squared error of one split, over every threshold and both sides for the missing values."""
+    lefts = [(x <= threshold) | (np.isnan(x) & side) for threshold in [math.nan, *x] for side in (False, True)]
+    return min(sum(scores[part].var() * part.sum() for part in (left, ~left) if part.any()) for left in lefts)
 
 
 @pytest.mark.parametrize("patience, best, last", [(2, 2, 4), (3, 5, None), (1, 2, 3)])
@@ -43,61 +74,115 @@ def test_features_can_be_picked_in_any_order(spark):
 
 def test_missing_and_infinite_values_are_told_apart(spark, tmp_path):
     values = "array(NULL, double('-inf'), 0D, double('inf'), double('nan'))"
-    rows = vectors(spark.range(100).selectExpr("id", f"{values}[id % 5] AS x", "array(9, 2, 7, 4, 9)[id % 5] AS score"))
-    store = VersionedFolder(spark, str(tmp_path))
+    rows = of_x(spark.range(100).selectExpr("id", f"{values}[id % 5] AS x", "array(9, 2, 7, 4, 9)[id % 5] AS score"))
     settings = replace(SMALL, learning_rate=1.0)
-    fit_boosted(rows, rows, ["x"], settings).save(store)
-    model = BoostedModel.load(store)
-    predictions = to_pandas(model.predict(rows).drop("vector"))
+    model = reloaded(spark, fit_on_all(rows, settings), tmp_path)
+    predictions = to_pandas(predict(model, rows))
     assert predictions.raw_pred.to_numpy() == pytest.approx(predictions.score)
     assert model.settings == settings
-    mixed = FoldModels({0: model, 1: replace(model, feature_names=["y"])})
+    mixed = FoldModels({0: model, 1: replace(model, columns=TreeColumns(["y"]))})
     with pytest.raises(ValueError, match="same features"):
-        mixed.predict_average(Design(rows, scalar_layout(["x"])))
+        mixed.predict_average(rows)
 
 
 @pytest.mark.parametrize("rounds_per_checkpoint", [1, 2, 500])
 def test_trees_start_from_the_mean_and_each_is_shrunk_by_the_rate(spark, rounds_per_checkpoint):
-    rows = vectors(spark.range(40).selectExpr("id", "id % 2 AS x", "if(id % 2 = 0, 2, 8) AS score"))
+    rows = of_x(spark.range(40).selectExpr("id", "id % 2 AS x", "if(id % 2 = 0, 2, 8) AS score"))
     settings = replace(SMALL, learning_rate=0.1, max_rounds=3, rounds_per_checkpoint=rounds_per_checkpoint)
-    model = fit_boosted(rows, rows, ["x"], settings)
+    model = fit_on_all(rows, settings)
     assert model.base == 5
     assert model.valid_curve == model.train_curve == pytest.approx([3 * 0.9, 3 * 0.9**2, 3 * 0.9**3])
 
 
-def test_a_full_first_tree_is_a_saved_setting_that_concerns_that_tree_alone(spark, tmp_path):
-    rows = vectors(spark.range(40).selectExpr("id", "id % 4 AS x", "array(0, 4, 10, 10)[id % 4] AS score"))
-    settings = replace(SMALL, max_depth=1, rounds_per_checkpoint=1, full_first_tree=True)
-    store = VersionedFolder(spark, str(tmp_path))
-    fit_boosted(rows, rows, ["x"], settings).save(store)
-    found = dict(BoostedModel.load(store).predict(rows).select("x", "raw_pred").collect())
-    assert found == pytest.approx({0: 2 - 1, 1: 2 + 1 / 3, 2: 10 + 1 / 3, 3: 10 + 1 / 3})
-    assert store.details()["settings"]["full_first_tree"]
-    with pytest.raises(ValueError, match="full_first_tree"):
-        BoostingSettings(full_first_tree=True)
+def test_a_tree_on_the_codes_is_the_one_that_mllibs_estimator_grows(spark):
+    rows = spark.range(400).selectExpr("id AS row_id", "id % 7 AS x", "id % 11 / 2 AS y", "x * y + hash(id) % 5 score")
+    design, settings = Design(rows, scalar_layout(["x", "y"])), replace(SMALL, learning_rate=1.0, max_rounds=1)
+    found = predict(fit_on_all(design, replace(settings, min_leaf_rows=30)), design)
+    found = found.withColumn("features", array_to_vector(F.array("x", "y")))
+    plain = DecisionTreeRegressor(labelCol="score", maxDepth=3, minInstancesPerNode=30).fit(found)
+    both = to_pandas(plain.transform(found).drop("features"))
+    assert both.raw_pred.nunique() > 4 and np.allclose(both.raw_pred, both.prediction, atol=1e-6)
+
+
+@pytest.mark.parametrize("if_missing", [2, 8, 30], ids=["like_low", "like_high", "apart"])
+def test_one_split_learns_where_missing_values_belong(spark, tmp_path, if_missing):
+    values = "array(double('-inf'), 1D, 2D, 3D, double('inf'), NULL)[id % 6]"
+    rows = of_x(spark.range(60).selectExpr("id", f"{values} AS x", f"array(2, 2, 2, 8, 8, {if_missing})[id % 6] score"))
+    stump = replace(SMALL, learning_rate=1.0, max_rounds=1, max_depth=1)
+    model = fit_on_all(rows, stump)
+    found = to_pandas(predict(reloaded(spark, model, tmp_path), rows), "id")
+    best = best_stump_error(found.x.to_numpy(), found.score.to_numpy())
+    assert ((found.score - found.raw_pred) ** 2).sum() == pytest.approx(best, abs=1e-6)
+    assert found.raw_pred.nunique() == 2 and found.raw_pred.equals(to_pandas(predict(model, rows), "id").raw_pred)
+    if if_missing == 8:
+        assert fit_on_all(rows, replace(stump, learn_missing_sides=False)).best_error > 1
+
+
+def test_a_fold_that_was_stopped_goes_on_from_its_checkpoint_to_the_same_model(spark, tmp_path):
+    rows = spark.range(900).selectExpr(*NOISY, "int(id % 2) AS fold", "string(id % 3) AS kind")
+    with_gaps = rows.withColumn("y", F.expr("if(y > 1, NULL, y)"))
+    design = Design(with_gaps, scalar_layout(["x", "y"]), categorical=("kind",))
+    settings, seeds = replace(SMALL, max_rounds=6, rounds_per_checkpoint=2, feature_fraction=0.7, seed=0), []
+
+    def fit(folder: str, stop_at: int | None = None, data: Design = design) -> BoostedModel:
+        def grow(grower, training, seed, plainly=TreeGrower.grow):
+            if seed == stop_at:
+                raise TimeoutError
+            seeds.append(seed)
+            return plainly(grower, training, seed)
+
+        seeds.clear()
+        with patch.object(TreeGrower, "grow", grow):
+            return FoldModels.fit(data, FoldScheme(2), settings, f"{tmp_path}/{folder}", [0]).by_fold[0]
+
+    unbroken = fit("unbroken")
+    with pytest.raises(TimeoutError):
+        fit("stopped", stop_at=5)
+    assert progress_store(spark, f"{tmp_path}/stopped", 0).versions() == [1, 2]
+    resumed = fit("stopped")
+    assert seeds == [4, 5] and resumed.trees.toDebugString == unbroken.trees.toDebugString
+    assert [*resumed.valid_curve, *resumed.train_curve] == pytest.approx([*unbroken.valid_curve, *unbroken.train_curve])
+
+    with pytest.raises(TimeoutError):
+        fit("stopped", 0, design.with_rows(design.rows.withColumn("score", F.expr("score + int(row_id = 1)"))))
+
+
+def test_large_ensembles_are_applied_in_bounded_slices_with_the_same_predictions(spark, tmp_path):
+    design = Design(spark.range(900).selectExpr(*NOISY, "int(id % 2) AS fold"), scalar_layout(["x", "y"]))
+    settings = replace(SMALL, learning_rate=0.1, max_depth=6, max_rounds=4)
+    whole = FoldModels.fit(design, FoldScheme(2), settings, str(tmp_path))
+    bound = shipped_bytes(spark, whole.by_fold[0].trees) * 4 // 5
+    passes = plan_passes(spark, whole.by_fold, bound)
+    assert len(passes) > 2 and sum(part.getNumTrees for parts in passes for _, part in parts) == 8
+    assert all(sum(shipped_bytes(spark, part) for _, part in parts) <= bound for parts in passes)
+
+    sliced = replace(whole, max_task_bytes=bound)
+    for job in (FoldModels.predict_average, FoldModels.predict_out_of_fold):
+        assert sorted(job(sliced, design).collect()) == sorted(job(whole, design).collect())
+    with pytest.raises(ValueError, match="cannot be divided"):
+        replace(whole, max_task_bytes=100).predict_average(design)
 
 
 def test_a_model_depends_on_neither_the_cluster_nor_the_checkpoints(spark, monkeypatch):
     monkeypatch.setattr(partitioning, "MIN_VALUES_PER_TASK", 100_000)
-    columns = ["id AS row_id", "hash(id) / 1e9 AS x", "hash(id, 1) / 1e9 AS y", "int(x * y + id % 3) AS score"]
 
     def fitted(cores: int, broadcast_limit: int, rounds_per_checkpoint: int) -> tuple:
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
         cluster = {"spark.sql.shuffle.partitions": cores, "spark.sql.autoBroadcastJoinThreshold": broadcast_limit}
         settings = replace(SMALL, max_rounds=3, feature_fraction=0.5, rounds_per_checkpoint=rounds_per_checkpoint)
-        design = Design(spark.range(0, 20_000, 1, cores).selectExpr(*columns), scalar_layout(["x", "y"]))
-        with using_settings(spark, cluster), training_rows(design) as rows:
-            model = fit_boosted(rows.where("row_id % 5 > 0"), rows.where("row_id % 5 = 0"), design.names, settings)
-            return model.valid_curve, dict(model.predict(rows).select("row_id", "raw_pred").collect())
+        design = Design(spark.range(0, 20_000, 1, cores).selectExpr(*NOISY), scalar_layout(["x", "y"]))
+        with using_settings(spark, cluster):
+            model = fit_holdout(design, F.expr("row_id % 5 = 0"), settings)
+            return model.valid_curve, dict(predict(model, design).select("row_id", "raw_pred").collect())
 
     (curve, predictions), (other_curve, other_predictions) = fitted(2, 10 << 20, 500), fitted(7, -1, 1)
     assert curve == pytest.approx(other_curve, abs=1e-11) and predictions == other_predictions
 
 
 def test_leaves_go_where_they_gain_most_and_are_penalized(spark):
-    rows = vectors(spark.range(50).selectExpr("id", "id % 5 AS x", "array(0, 2, 20, 100, 1000)[id % 5] AS score"))
+    rows = of_x(spark.range(50).selectExpr("id", "id % 5 AS x", "array(0, 2, 20, 100, 1000)[id % 5] AS score"))
     settings = replace(SMALL, learning_rate=1.0, max_rounds=1, max_depth=7, max_leaves=4, l1=30, l2=10)
-    found = dict(fit_boosted(rows, rows, ["x"], settings).predict(rows).select("x", "raw_pred").collect())
+    found = dict(predict(fit_on_all(rows, settings), rows).select("x", "raw_pred").collect())
     mean = 224.4
     pooled = mean + (20 * (1 - mean) + 30) / 30
     singles = [mean + (10 * (score - mean) + shift) / 20 for score, shift in ((20, 30), (100, 30), (1000, -30))]
@@ -106,32 +191,29 @@ def test_leaves_go_where_they_gain_most_and_are_penalized(spark):
 
 def test_one_split_can_part_any_categories_and_unseen_ones_count_as_null(spark, tmp_path):
     kinds, scores = "array('a', 'b', 'c', 'd', NULL, 'unseen')[id % 6]", "array(1, 9, 1, 9, 9, 5)[id % 6]"
-    rows = vectors(spark.range(60).selectExpr("id", "0 AS x", f"{kinds} AS kind", f"{scores} AS score"))
+    rows = of_x(spark.range(60).selectExpr("id", "0 AS x", f"{kinds} AS kind", f"{scores} AS score"), "kind")
     settings = replace(SMALL, learning_rate=1.0, max_rounds=1, max_depth=1)
-    store = VersionedFolder(spark, str(tmp_path))
-    fit_boosted(rows.where("id % 6 < 5"), rows, ["x"], settings, ["kind"]).save(store)
-    model = BoostedModel.load(store)
-    assert model.categories == {"kind": ["a", "b", "c", "d"]}
+    model = reloaded(spark, fit_holdout(rows, F.expr("id % 6 = 5"), settings), tmp_path)
+    assert model.columns.categories == {"kind": ["a", "b", "c", "d"]}
     expected = {"a": 1, "b": 9, "c": 1, "d": 9, None: 9, "unseen": 9}
-    assert dict(model.predict(rows).select("kind", "raw_pred").collect()) == pytest.approx(expected)
+    assert dict(predict(model, rows).select("kind", "raw_pred").collect()) == pytest.approx(expected)
 
 
 def test_training_stops_by_patience_and_predicts_at_the_best_round(spark):
-    noise = vectors(spark.range(300).selectExpr("id", "id AS x", "pmod(hash(id), 10) + 1 AS score"))
-    train, valid = noise.where("id % 3 > 0"), noise.where("id % 3 = 0")
+    noise = of_x(spark.range(300).selectExpr("id", "id AS x", "pmod(hash(id), 10) + 1 AS score"))
     settings = replace(SMALL, max_rounds=1_000, patience=4, rounds_per_checkpoint=3)
-    model = fit_boosted(train, valid, ["x"], settings)
+    model = fit_holdout(noise, F.expr("id % 3 = 0"), settings)
 
     assert len(model.valid_curve) == len(model.train_curve) == model.best_round + 4
     assert model.trees.getNumTrees == model.best_round == np.argmin(model.valid_curve) + 1
     assert (np.diff(model.train_curve) <= 1e-12).all()
-    predictions = to_pandas(model.predict(valid).drop("vector"))
+    predictions = to_pandas(predict(model, noise).where("id % 3 = 0"))
     assert root_mean_square(predictions.score - predictions.raw_pred) == pytest.approx(min(model.valid_curve))
 
 
 def test_without_validation_rows_every_round_is_kept(spark):
-    rows = vectors(spark.range(40).selectExpr("id", "id AS x", "id % 7 AS score"))
-    model = fit_boosted(rows, rows.where("x < 0"), ["x"], SMALL)
+    rows = of_x(spark.range(40).selectExpr("id", "id AS x", "id % 7 AS score"))
+    model = fit_holdout(rows, F.lit(False), SMALL)
     assert model.best_round == 2 and all(map(math.isnan, model.valid_curve))
     with pytest.raises(ValueError, match="no scored row"):
-        fit_boosted(rows.where("x < 0"), rows, ["x"], SMALL)
+        fit_holdout(rows, F.lit(True), SMALL)

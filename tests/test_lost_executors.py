@@ -1,12 +1,17 @@
 """A lost executor takes its cached blocks and shuffle files with it. Results must not change."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from scoreloom.operators import blocked_matrices, sparse_matrices
-from scoreloom.operators.cross_validation import training_rows
+from scoreloom.operators.binning import CodedRows
+from scoreloom.operators.boosting import BoostingSettings
+from scoreloom.operators.cross_validation import fit_holdout
 from scoreloom.operators.design import Design, scalar_layout
 from scoreloom.operators.factorization import NmfSettings, factorize
 from scoreloom.operators.folds import FoldScheme
+from scoreloom.operators.training_matrix import training_matrix
+from scoreloom.operators.trees import TreeGrower
 from tests.helpers import assert_same_rows
 
 
@@ -40,8 +45,22 @@ def test_factorization_survives_a_loss_before_every_pass(spark, ratings, monkeyp
         assert_same_rows(disturbed.rows, expected)
 
 
-def test_training_rows_come_back_with_the_same_folds_in_the_same_order(spark, ratings):
-    with training_rows(Design(FoldScheme().assign(ratings), scalar_layout(["user_id"]))) as rows:
-        before = rows.collect()
+def test_training_rows_come_back_with_the_same_folds_and_codes(spark, ratings):
+    coded = CodedRows.fit(Design(FoldScheme().assign(ratings), scalar_layout(["user_id"])), n_bins=8)
+    with training_matrix(coded, 600) as matrix:
+        before = matrix.rows.collect()
         lose_caches_and_shuffles(spark)
-        assert rows.collect() == before
+        assert matrix.rows.collect() == before
+
+
+def test_boosting_survives_a_loss_before_every_tree(spark, ratings, monkeypatch):
+    settings = BoostingSettings(max_rounds=3, max_depth=2, min_leaf_rows=5, rounds_per_checkpoint=2)
+    arguments = Design(ratings, scalar_layout(["user_id"])), F.lit(False), settings
+    expected = fit_holdout(*arguments).trees.toDebugString
+
+    def after_a_loss(*given, grow=TreeGrower.grow):
+        lose_caches_and_shuffles(spark)
+        return grow(*given)
+
+    monkeypatch.setattr(TreeGrower, "grow", after_a_loss)
+    assert fit_holdout(*arguments).trees.toDebugString == expected
