@@ -11,7 +11,7 @@ from scoreloom.operators.partitioning import spread
 from scoreloom.sources.deliveries import in_batches
 from scoreloom.sources.inputs import Folder, Inputs
 from scoreloom.sources.schemas import CATALOGUE_COLUMNS
-from scoreloom.sources.stored import BatchTable, StoredTable
+from scoreloom.sources.stored import BatchTable, StoredTable, claim_for_base
 from scoreloom.sources.workspace import output_folder
 
 _USER_TAG = ["user_id", "tag"]
@@ -23,10 +23,12 @@ def merge_anime_updates(
 ) -> DataFrame:
     """Upsert catalogue deliveries into the stored catalogue, where each title keeps its latest row.
 
-    An update that is delivered again, or after a newer one, changes nothing.
+    An update that is delivered again, or after a newer one, changes nothing. A stored table that started from
+    another catalogue is refused.
     """
     inputs, folder = Inputs.of(spark, data_dir), output_folder(spark, "merge_anime_updates", output_dir)
     updates = inputs.table("anime_updates").withColumn("original", F.lit(False))
+    claim_for_base(spark, f"{folder}/catalogue", inputs.fingerprint("anime"))
     table = BatchTable(spark, f"{folder}/catalogue", upserts.merge_titles)
     originals = inputs.catalogue.withColumn("original", F.lit(True))
     table.add(updates.limit(0).unionByName(originals, allowMissingColumns=True), batch=0)
@@ -43,8 +45,10 @@ def merge_rating_feed(
     """Upsert the feed into the stored train ratings, leaving one current score per user and title.
 
     Rows without a title or a score on the scale go to ``quarantine``. A repeated delivery changes neither table.
+    A stored table that started from other train ratings is refused.
     """
     inputs, folder = Inputs.of(spark, data_dir), output_folder(spark, "merge_rating_feed", output_dir)
+    claim_for_base(spark, f"{folder}/ratings", inputs.fingerprint("train_ratings"))
     ratings = BatchTable(spark, f"{folder}/ratings", upserts.merge_ratings)
     quarantine = BatchTable(spark, f"{folder}/quarantine", lambda rows: rows.distinct())
     all_columns = inputs.train.unionByName(inputs.feed, allowMissingColumns=True).limit(0)

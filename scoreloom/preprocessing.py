@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scoreloom.operators.design import Design, Source
 from scoreloom.operators.embeddings import CountMatrices, Embedding, FactorTables, factor_layout
@@ -11,12 +12,13 @@ from scoreloom.operators.factorization import NmfSettings
 from scoreloom.operators.features import PlainFeatures, with_defaults
 from scoreloom.operators.folds import FoldScheme
 from scoreloom.operators.interactions import check_row_count, resplit, without_placeholders
+from scoreloom.operators.joins import lookup
 from scoreloom.operators.partitioning import spread
 from scoreloom.operators.views import VIEWS
 from scoreloom.session import map_concurrently, run_concurrently
 from scoreloom.sources.inputs import Inputs
 from scoreloom.sources.stored import StoredTable, VersionedFolder
-from scoreloom.sources.workspace import scratch_scope
+from scoreloom.sources.workspace import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -52,6 +54,7 @@ class FeatureStore:
         self.inputs = inputs
         self.folder = folder
         self.builds = VersionedFolder(inputs.spark, f"{folder}/features")
+        self._embeddings = f"{folder}/embeddings"
 
     def is_current(self, settings: FeatureSettings, scheme: FoldScheme | None = None) -> bool:
         """Whether the latest build was made this way from today's inputs."""
@@ -60,6 +63,8 @@ class FeatureStore:
     @scratch_scope()
     def build(self, settings: FeatureSettings, scheme: FoldScheme | None = None) -> None:
         """Compute and store a new version. With a ``scheme``, the train rows get their folds too."""
+        # Taken before anything is read, so that inputs which change meanwhile make this version stale.
+        origin = self._origin(settings, scheme)
         spark, interactions = self.inputs.spark, self.inputs.interactions
 
         def store_rows() -> PlainFeatures | None:
@@ -69,26 +74,47 @@ class FeatureStore:
             return plain
 
         plain, factors = run_concurrently(spark, store_rows, lambda: self._factors(settings))
-        users, titles = (factors or plain).users, (factors or plain).titles
-        if plain and factors:
-            users, titles = users.join(plain.users, "user_id"), titles.join(plain.titles, "anime_id", "left")
+        users, titles = _side_by_side(plain, factors)
         run_concurrently(spark, lambda: self._table("users").save(users), lambda: self._table("titles").save(titles))
         self.builds.add_version(
             tables={name: self._table(name).latest() for name in ("rows", "users", "titles")},
             layout={**(plain.layout if plain else {}), **factor_layout(settings.views, settings.nmf.rank)},
-            **self._origin(settings, scheme),
+            embeddings={view: StoredTable(spark, f"{self._embeddings}/{view}").latest() for view in settings.views},
+            **origin,
         )
 
     def design(self, version: int | None = None) -> Design:
         """The design matrix of a build, by default the latest. Test rows have no score."""
         details = self.builds.details(version)
         rows, users, titles = (self._table(name).load(number) for name, number in details["tables"].items())
-
-        def attach(chosen: DataFrame) -> DataFrame:
-            wide = FactorTables(users, titles).attach(chosen)
-            return with_defaults(wide) if details["settings"]["plain"] else wide
-
-        return Design(rows, {name: Source(*source) for name, source in details["layout"].items()}, attach)
+        return _design(rows, users, titles, details)
+
+    def design_for(self, pairs: DataFrame, version: int | None = None) -> Design:
+        """The same features for later ``pairs``, which gain ``is_new_user``. Nothing is refitted or changed.
+
+        A user whom the build lacks gets counts and factors from all of their own pairs. Everyone else keeps those of
+        the build, where an unmet franchise counts 0.
+        """
+        details, inputs = self.builds.details(version), self.inputs
+        saved = [Embedding.load(inputs.spark, self._embeddings, *entry) for entry in details["embeddings"].items()]
+        rows, users = (self._table(name).load(details["tables"][name]) for name in ("rows", "users"))
+        marked = lookup(pairs, users.select("user_id", F.lit(False).alias("is_new_user")), "user_id")
+        pairs = materialize(marked.fillna(True, "is_new_user"))
+        newcomers = pairs.where("is_new_user").select("row_id", "user_id", "anime_id")
+
+        def count() -> PlainFeatures | None:
+            if not details["settings"]["plain"]:
+                return None
+            histories = lookup(rows, pairs.select("user_id").distinct(), "user_id", "left_semi")
+            counted = materialize(histories.select(*newcomers.columns).union(newcomers))
+            return PlainFeatures.build(counted, inputs.catalogue, inputs.genres)
+
+        def embed() -> FactorTables | None:
+            return FactorTables.for_pairs(saved, pairs, newcomers, inputs.catalogue) if saved else None
+
+        plain, factors = run_concurrently(inputs.spark, count, embed)
+        pairs = materialize(plain.with_pair_count(pairs)) if plain else pairs
+        return _design(pairs, *_side_by_side(plain, factors), details)
 
     def _table(self, name: str) -> StoredTable:
         return StoredTable(self.inputs.spark, f"{self.builds.path}/{name}")
@@ -115,8 +141,23 @@ class FeatureStore:
         matrices = CountMatrices.build(inputs.interactions, inputs.catalogue, settings.views, encode_users=True)
         fitted, _ = run_concurrently(
             inputs.spark,
-            lambda: fit_embeddings(matrices, settings.views, settings.nmf, f"{self.folder}/embeddings"),
+            lambda: fit_embeddings(matrices, settings.views, settings.nmf, self._embeddings),
             lambda: StoredTable(inputs.spark, f"{self.folder}/dictionaries").save(matrices.encoding.dictionaries),
         )
         users, values = {one.view: one.users for one in fitted}, {one.view: one.values for one in fitted}
         return FactorTables.combine(matrices.encoding.titles, users, values)
+
+
+def _side_by_side(plain: PlainFeatures | None, factors: FactorTables | None) -> tuple[DataFrame, DataFrame]:
+    """One table of all user features and one of all title features."""
+    if plain and factors:
+        return factors.users.join(plain.users, "user_id"), factors.titles.join(plain.titles, "anime_id", "left")
+    return (factors or plain).users, (factors or plain).titles
+
+
+def _design(rows: DataFrame, users: DataFrame, titles: DataFrame, build: dict) -> Design:
+    def attach(chosen: DataFrame) -> DataFrame:
+        wide = FactorTables(users, titles).attach(chosen)
+        return with_defaults(wide) if build["settings"]["plain"] else wide
+
+    return Design(rows, {name: Source(*source) for name, source in build["layout"].items()}, attach)

@@ -18,7 +18,7 @@ from scoreloom.operators.joins import lookup
 from scoreloom.operators.upserts import PAIR, add_up
 from scoreloom.session import using_settings
 from scoreloom.sources.schemas import ddl, declared_columns
-from scoreloom.sources.stored import BatchTable
+from scoreloom.sources.stored import BatchTable, claim_for_base
 from scoreloom.sources.workspace import materialize, scratch_scope
 
 # Event ids are remembered for good, so the state lives on disk and only its changes are checkpointed.
@@ -143,13 +143,17 @@ class LatestRatings(FeedConsumer):
 
 
 class UserCounts(FeedConsumer):
-    """Keeps each user's total, genre and franchise counts, starting from those of ``interactions``."""
+    """Keeps each user's total, genre and franchise counts, starting from those of ``interactions``.
+
+    ``base_tables`` is the fingerprint of the tables behind them. A folder that started from others is refused.
+    """
 
     KEYS = ("user_id", "counter", "attr_value")
     OPENING_BATCH = -1
 
-    def __init__(self, folder: str, interactions: DataFrame, catalogue: DataFrame):
+    def __init__(self, folder: str, interactions: DataFrame, catalogue: DataFrame, base_tables: dict[str, str]):
         super().__init__(catalogue.sparkSession, folder)
+        claim_for_base(self.spark, f"{folder}/user_counts", base_tables)
         tags, franchise = split_tags(F.col("genres")), franchise_key(F.col("japanese_name"))
         self.titles = materialize(catalogue.select("anime_id", tags.alias("tags"), franchise.alias("franchise")))
         self.table = BatchTable(self.spark, f"{folder}/user_counts", partial(add_up, keys=self.KEYS, count="n_rows"))

@@ -10,6 +10,7 @@ from scoreloom.operators.boosting import BoostingSettings
 from scoreloom.operators.features import PlainFeatures
 from scoreloom.operators.partitioning import input_bytes, shuffle_partitions, spread
 from scoreloom.plans.models import saved_fold_models
+from scoreloom.plans.retraining import current_models
 from scoreloom.sources.deliveries import in_batches
 from scoreloom.sources.inputs import Folder, Inputs
 from scoreloom.sources.workspace import output_folder
@@ -43,7 +44,8 @@ def stream_latest_ratings(spark: SparkSession, data_dir: Folder, output_dir: str
 def stream_user_counts(spark: SparkSession, data_dir: Folder, output_dir: str | None = None) -> DataFrame:
     """Keep each user's total, genre and franchise counts current, starting from those of train and test."""
     inputs, folder = Inputs.of(spark, data_dir), output_folder(spark, "stream_user_counts", output_dir)
-    return replay(inputs.feed, consumers.UserCounts(folder, spread(inputs.interactions), inputs.catalogue))
+    base_tables = inputs.fingerprint("train_ratings", "test_pairs", "anime")
+    return replay(inputs.feed, consumers.UserCounts(folder, spread(inputs.interactions), inputs.catalogue, base_tables))
 
 
 def stream_features(spark: SparkSession, data_dir: Folder, output_dir: str | None = None) -> DataFrame:
@@ -59,11 +61,18 @@ def stream_predictions(
     output_dir: str | None = None,
     training_dir: str | None = None,
     settings: BoostingSettings | None = None,
+    promoted: bool = False,
 ) -> DataFrame:
-    """Predict the score of each arriving pair with the fold models that ``cv_train`` saved in ``training_dir``."""
+    """Predict the score of each arriving pair with the fold models that ``cv_train`` saved in ``training_dir``.
+
+    With ``promoted``, retrained models take their place if they have won it.
+    """
     inputs, folder = Inputs.of(spark, data_dir), output_folder(spark, "stream_predictions", output_dir)
-    features = PlainFeatures.build(inputs.interactions, inputs.catalogue, inputs.genres)
-    models = saved_fold_models(inputs, training_dir or output_dir, settings)
+    if promoted:
+        models, features = current_models(inputs, training_dir or output_dir, settings)
+    else:
+        models = saved_fold_models(inputs, training_dir or output_dir, settings)
+        features = PlainFeatures.build(inputs.interactions, inputs.catalogue, inputs.genres)
     return replay(inputs.feed, consumers.EventPredictions(folder, features, models))
 
 

@@ -10,7 +10,8 @@ from scoreloom.plans import encoding, loading, maintenance
 from scoreloom.plans.features_sql import USER_TAG_COUNTS
 from scoreloom.plans.maintenance_sql import CHANGED_TAG_COUNTS, CURRENT_CATALOGUE
 from scoreloom.sources.schemas import ddl, declared_columns
-from scoreloom.sources.stored import BatchTable, StoredTable
+from scoreloom.sources.stored import BatchTable, StaleStateError, StoredTable
+from scoreloom.streaming import replay
 from scoreloom.streaming.consumers import Landing, LatestRatings
 from tests import sample_tables
 from tests.helpers import assert_same_rows, run_sql
@@ -32,6 +33,22 @@ def test_a_second_run_changes_nothing(spark, odd_dir, tmp_path, job):
     assert_same_rows(job(spark, odd_dir, str(tmp_path)), first)
 
 
+@pytest.mark.parametrize(
+    "job, base",
+    [
+        (maintenance.merge_anime_updates, "anime"),
+        (maintenance.merge_rating_feed, "train_ratings"),
+        (replay.stream_user_counts, "test_pairs"),
+    ],
+    ids=["catalogue", "ratings", "counts"],
+)
+def test_a_stored_table_is_not_continued_from_a_changed_base(spark, tmp_path, job, base):
+    tables, folder = sample_tables.odd_tables(), str(tmp_path / "out")
+    job(spark, sample_tables.write_tables(tmp_path, **tables), folder)
+    with pytest.raises(StaleStateError, match=f"other {base}"):
+        job(spark, sample_tables.write_tables(tmp_path, **{base: tables[base][1:]}), folder)
+
+
 def test_bad_lines_are_quarantined_with_their_text(spark, odd_dir, tmp_path):
     loading.ingest_rating_csv(spark, odd_dir, str(tmp_path))
     quarantine = BatchTable(spark, f"{tmp_path}/quarantine").read().where("file_name = 'plain.csv'")
