@@ -1,4 +1,4 @@
-"""Paired comparison of several versions' out-of-fold predictions of the same rows."""
+"""Paired comparison of several files' out-of-fold predictions of the same rows."""
 
 import math
 from collections.abc import Mapping
@@ -14,46 +14,48 @@ from scoreloom.sources.workspace import materialized
 SIGNIFICANT = 1.96
 
 _RESULT = (
-    "version_a int, version_b int, n_rows bigint, n_users bigint, rmse_a double, rmse_b double, mse_diff double, "
-    "std_error double, better_version int"
+    "file_a string, file_b string, version_a int, version_b int, n_rows bigint, n_users bigint, rmse_a double, "
+    "rmse_b double, mse_diff double, std_error double, better_file string"
 )
 
 
-def compare_versions(spark: SparkSession, predictions: Mapping[int, DataFrame]) -> DataFrame:
-    """For each two versions: their errors, the difference in squared error, and which is better beyond noise.
+def compare_files(spark: SparkSession, predictions: Mapping[tuple[int, str], DataFrame]) -> DataFrame:
+    """For each two files, given by version and name: their errors, the difference, and which is better beyond noise.
 
     A user's errors go together, so the standard error treats users as the independent units, not rows. Rows without
-    a score are left out. The versions must agree on ``row_id``, ids and ``score``.
+    a score are left out. The files must agree on ``row_id``, ids and ``score``.
     """
-    versions = sorted(predictions)
-    pairs = list(combinations(versions, 2))
-    if not pairs:
+    if len(predictions) < 2:
         return spark.createDataFrame([], _RESULT)
-    stacked = reduce(DataFrame.unionByName, (predictions[v].withColumn("version", F.lit(v)) for v in versions))
+    versions, names = zip(*sorted(predictions))
+    files = range(len(names))
+    pairs = {(a, b): (names[a], names[b], versions[a], versions[b]) for a, b in combinations(files, 2)}
+    numbered = (predictions[versions[file], names[file]].withColumn("file", F.lit(file)) for file in files)
+    stacked = reduce(DataFrame.unionByName, numbered)
     given, error = F.struct("user_id", "anime_id", "score"), F.pow(F.col("score") - F.col("pred"), 2)
-    once_each = F.least(*(F.count_if(F.col("version") == version) == 1 for version in versions))
+    once_each = F.least(*(F.count_if(F.col("file") == file) == 1 for file in files))
     by_row = stacked.groupBy("row_id").agg(
         F.min(given).alias("given"),
         (once_each & (F.min(given) == F.max(given))).alias("agrees"),
-        *(F.max(F.when(F.col("version") == version, error)).alias(f"error_{version}") for version in versions),
+        *(F.max(F.when(F.col("file") == file, error)).alias(f"error_{file}") for file in files),
     )
-    sums = [F.sum(f"error_{version}").alias(f"error_{version}") for version in versions]
+    sums = [F.sum(f"error_{file}").alias(f"error_{file}") for file in files]
     counts = F.count("given.score").alias("n"), F.count_if(~F.col("agrees")).alias("n_disputed")
 
     with materialized(by_row.groupBy("given.user_id").agg(*counts, *sums)) as users:
         totals = users.agg(F.sum("n_disputed"), F.sum("n"), F.count_if(F.col("n") > 0), *sums)
         n_disputed, n_rows, n_users, *errors = totals.first()
         if n_disputed:
-            raise ValueError(f"The versions disagree on the presence, ids or score of {n_disputed} rows.")
+            raise ValueError(f"The files disagree on the presence, ids or score of {n_disputed} rows.")
         if not n_rows:
-            return spark.createDataFrame([(a, b, 0, 0, *[None] * 5) for a, b in pairs], _RESULT)
-        mse = {version: total / n_rows for version, total in zip(versions, errors)}
+            return spark.createDataFrame([(*named, 0, 0, *[None] * 5) for named in pairs.values()], _RESULT)
+        mse = [total / n_rows for total in errors]
         deviations = (F.col(f"error_{a}") - F.col(f"error_{b}") - F.col("n") * (mse[a] - mse[b]) for a, b in pairs)
         squares = users.agg(*(F.sum(deviation * deviation) for deviation in deviations)).first()
 
     def verdict(a: int, b: int, square: float) -> tuple:
         difference, std_error = mse[a] - mse[b], math.sqrt(square) / n_rows
-        better = min(a, b, key=mse.get) if abs(difference) > SIGNIFICANT * std_error else None
-        return a, b, n_rows, n_users, math.sqrt(mse[a]), math.sqrt(mse[b]), difference, std_error, better
+        better = names[a if difference < 0 else b] if abs(difference) > SIGNIFICANT * std_error else None
+        return *pairs[a, b], n_rows, n_users, math.sqrt(mse[a]), math.sqrt(mse[b]), difference, std_error, better
 
     return spark.createDataFrame([verdict(*pair, square) for pair, square in zip(pairs, squares)], _RESULT)

@@ -124,9 +124,15 @@ def test_versions_are_compared_by_user_and_must_agree_on_their_rows(spark, tmp_p
     write("notes.csv")
     # The differences are 4, 4 and 9, so the two users' totals lie 10/3 to either side of what the mean gives them.
     (pair,) = diagnostics.compare_experiments(spark, f"{tmp_path}/oof").collect()
-    assert tuple(pair) == pytest.approx((2, 10, 3, 2, math.sqrt(17 / 3), 0, 17 / 3, math.sqrt(2) * 10 / 9, 10))
+    assert pair[2:-1] == pytest.approx((2, 10, 3, 2, math.sqrt(17 / 3), 0, 17 / 3, math.sqrt(2) * 10 / 9))
+    assert pair.file_a == "v2_oof_cv2.3805.csv" and pair.file_b == pair.better_file == "v10_oof_cv0.0000.csv"
     cli.main(["compare", "--output", str(tmp_path)])
-    assert "better_version" in capsys.readouterr().out
+    assert "better_file" in capsys.readouterr().out
+
+    write("v2_oof_cv2.3804.csv", 7, 7, 8, 1)
+    pairs = sorted(diagnostics.compare_experiments(spark, f"{tmp_path}/oof").collect(), key=lambda row: row.version_b)
+    assert [row.version_b for row in pairs] == [2, 10, 10]
+    assert (pairs[0].file_a, pairs[0].mse_diff, pairs[0].better_file) == ("v2_oof_cv2.3804.csv", 0, None)
 
     for preds, last_score in (([5] * 4, "3"), ([5] * 3, "")):
         write("v3_oof_cv1.0000.csv", *preds, last_score=last_score)
