@@ -11,7 +11,9 @@ from scoreloom.operators.folds import FoldScheme
 from scoreloom.operators.interactions import ROW_COLUMNS, resplit, without_placeholders
 from scoreloom.operators.offsets import fit_offsets
 from scoreloom.sources.inputs import Folder, Inputs
-from scoreloom.sources.workspace import materialize, output_folder
+from scoreloom.sources.workspace import materialize
+
+BASELINE_FOLDER = "baseline_experiment"
 
 
 def baseline_experiment(
@@ -27,7 +29,7 @@ def baseline_experiment(
     train = scheme.assign_by_id(train)
     rows = FoldMeans.fit(train, scheme.n_folds).predict(train.unionByName(test, allowMissingColumns=True))
     predictions = materialize(rows.select(*ROW_COLUMNS, "fold", "raw_pred"))
-    folder = output_folder(spark, "baseline_experiment", output_dir)
+    folder = inputs.work_folder(BASELINE_FOLDER, output_dir)
     return publish(predictions, inputs.template, folder, version).table()
 
 

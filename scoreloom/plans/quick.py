@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreloom.plans import diagnostics, embeddings, experiments, models, retraining
+from scoreloom.plans import binning, diagnostics, embeddings, experiments, models, retraining, serving
 from scoreloom.plans.presets import (
     QUICK_BOOSTING,
     QUICK_EMBEDDING_ONLY_EXPERIMENT,
@@ -121,7 +121,27 @@ def cv_predict(spark: SparkSession, data_dir: Folder) -> DataFrame:
 
 
 def recommend_titles(spark: SparkSession, data_dir: Folder) -> DataFrame:
-    return models.recommend_titles(spark, data_dir, settings=QUICK_BOOSTING)
+    return serving.recommend_titles(spark, data_dir, settings=QUICK_BOOSTING)
+
+
+def backtest_recommendations(spark: SparkSession, data_dir: Folder) -> DataFrame:
+    return serving.backtest_recommendations(spark, data_dir, settings=QUICK_BOOSTING)
+
+
+def score_new_pairs(spark: SparkSession, data_dir: Folder) -> DataFrame:
+    return serving.score_new_pairs(spark, data_dir, settings=QUICK_EXPERIMENT)
+
+
+def binned_feature_table(spark: SparkSession, data_dir: Folder) -> DataFrame:
+    return binning.binned_feature_table(spark, data_dir, features=QUICK_FEATURES)
+
+
+def boosted_fit_from_codes(spark: SparkSession, data_dir: Folder) -> DataFrame:
+    return binning.boosted_fit_from_codes(spark, data_dir, settings=QUICK_BOOSTING, features=QUICK_FEATURES)
+
+
+def current_predictions(spark: SparkSession, data_dir: Folder) -> DataFrame:
+    return retraining.current_predictions(spark, data_dir, settings=QUICK_BOOSTING)
 
 
 def feature_group_ablation(spark: SparkSession, data_dir: Folder) -> DataFrame:

@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from scoreloom import cli
 from scoreloom.experiment import Experiment, ExperimentSettings
 from scoreloom.operators.cross_validation import model_store
+from scoreloom.operators.embeddings import Embedding
 from scoreloom.operators.folds import FoldScheme
-from scoreloom.plans import diagnostics, quick
+from scoreloom.plans import diagnostics, quick, serving
 from scoreloom.plans import experiments as jobs
 from scoreloom.plans.folds import fold_table
 from scoreloom.plans.presets import QUICK_BOOSTING, QUICK_EXPERIMENT, SMOKE_EXPERIMENT
 from scoreloom.preprocessing import FeatureSettings
 from scoreloom.sources.inputs import Inputs
+from scoreloom.sources.stored import StaleStateError
 from tests import sample_tables
-from tests.helpers import root_mean_square, run_sql, to_pandas
+from tests.helpers import copy_without, root_mean_square, run_sql, to_pandas, without_training
 
 PLAIN_ONLY = FeatureSettings(views=())
 SMALL = ExperimentSettings(features=PLAIN_ONLY, boosting=replace(QUICK_BOOSTING, max_rounds=2, min_leaf_rows=20))
@@ -69,6 +71,53 @@ def test_remake_repeats_the_run_without_training(spark, given_dir, finished):
     assert saved_versions(spark, folder) == [[1]] * 5
 
 
+@pytest.mark.parametrize("job", [jobs.remake_outputs, serving.score_new_pairs], ids=lambda job: job.__name__)
+def test_a_broken_or_stale_run_is_refused_and_no_tree_is_fitted(spark, given_dir, odd_dir, finished, tmp_path, job):
+    with without_training():
+        with pytest.raises(FileNotFoundError, match="fold-2"):
+            job(spark, given_dir, copy_without(finished[0], tmp_path / "broken", "fold-2"))
+        with pytest.raises(StaleStateError, match="other inputs"):
+            job(spark, odd_dir, str(finished[0]))
+        with pytest.raises(StaleStateError, match="other settings"):
+            job(spark, given_dir, str(finished[0]), QUICK_EXPERIMENT.with_seed(1))
+
+
+def test_later_pairs_are_scored_as_the_run_would_have(spark, given_dir, finished, tmp_path):
+    folder, train, test = finished
+    with without_training():
+        rows = to_pandas(serving.score_new_pairs(spark, given_dir, str(folder)), "event_id")
+    events = "SELECT DISTINCT event_id, user_id, anime_id, score FROM rating_feed ORDER BY event_id"
+    assert rows.iloc[:, :4].equals(run_sql(given_dir, events).to_pandas(integer_object_nulls=True))
+    assert rows.is_new_user.tolist() == (~rows.user_id.isin([*train.user_id, *test.user_id])).tolist()
+    assert rows.is_new_user.any() and rows.pred.equals(rows.raw_pred.clip(1, 10)) and np.isfinite(rows.raw_pred).all()
+    assert (rows.groupby(["user_id", "anime_id"], dropna=False).raw_pred.nunique() == 1).all()
+
+    submitted = rows.merge(test.dropna(subset="anime_id"), on=["user_id", "anime_id"])
+    assert 0 < submitted.event_id.nunique() == rows.submitted_pred.count()
+    assert submitted.pred_x.equals(submitted.pred_y) and submitted.submitted_pred.equals(submitted.pred_y)
+    scored = rows[rows.score.astype(float).between(1, 10)]
+    assert root_mean_square(scored.score - scored.pred) <= 0.95 * root_mean_square(scored.score - train.score.mean())
+    with pytest.raises(FileNotFoundError, match="studios"):
+        serving.score_new_pairs(spark, given_dir, copy_without(folder, tmp_path / "broken", "studios"))
+
+
+def test_a_new_user_with_a_known_users_rows_gets_that_users_features(spark, given_dir, finished):
+    folder, train, _ = finished
+    inputs, known = Inputs(spark, given_dir), train.user_id.value_counts().index[3]
+    store = Experiment(inputs, str(folder), QUICK_EXPERIMENT).features
+    history = inputs.interactions.where(F.col("user_id") == known)
+    unseen_title = history.limit(1).withColumn("anime_id", F.lit(-77).cast("bigint"))
+    later = store.design_for(history.withColumn("user_id", F.lit(-5).cast("bigint")).union(unseen_title))
+    found = to_pandas(later.assemble(finite=True), "is_new_user", "split", "row_id")
+    expected = to_pandas(store.design().assemble(finite=True).where(F.col("user_id") == known), "split", "row_id")
+    assert np.allclose(np.stack(found.features[1:]), np.stack(expected.features), atol=1e-6)
+
+    features = dict(zip(later.names, found.features[0]))
+    no_studio = Embedding.load(spark, f"{folder}/v1/embeddings", "studios").values.where("attr_value IS NULL").first()
+    assert features["user_count"] == len(expected) and not any(features[f"user_anime_h_{i}"] for i in range(8))
+    assert [features[f"user_studios_h_{i}"] for i in range(8)] == no_studio.factors
+
+
 def test_the_fold_report_agrees_with_the_predictions(spark, given_dir, finished):
     folder, train, _ = finished
     report = to_pandas(diagnostics.experiment_fold_report(spark, given_dir, str(folder)), "fold", "round_no")
@@ -103,7 +152,7 @@ def test_a_run_with_categories_reports_its_folds_and_is_reused_only_while_it_fit
         outcome = result.folds[fold]
         assert outcome.score == pytest.approx(root_mean_square(own.score - own.raw_pred))
         assert outcome.predictions.count() == len(own) and "aired_year" not in outcome.model.feature_names
-        assert list(outcome.model.categories) == ["studios", "aired_year"]
+        assert list(outcome.model.columns.categories) == ["studios", "aired_year"]
     importance = to_pandas(diagnostics.feature_importance(spark, odd_dir, str(tmp_path)))
     removed = root_mean_square(train.score - other_folds_means(train)) ** 2 - result.cv_score**2
     assert importance.mse_reduction.sum() == pytest.approx(removed)
@@ -245,12 +294,13 @@ def test_command_line_runs_on_plain_csv_files_with_text_ids(spark, odd_dir, tmp_
     command = ["experiment", "--input", str(tmp_path), "--output", str(tmp_path / "out"), "--id-type", "string"]
     options = "--preset quick --debug --views anime --rank 2 --max-iterations 2 --n-folds 2 --min-leaf-rows 5 --seed 4"
     cli.main([*command, "--version", "3", *options.split()])
-    cli.main([*command, "--version", "3", "--remake"])
+    cli.main([*command, "--version", "3", "--remake", "--single-files", str(tmp_path / "delivery")])
 
     (oof,), (submission,) = ((tmp_path / "out" / kind).glob(f"v3_{kind}_cv*.csv") for kind in ("oof", "submission"))
     assert read_parts(oof).user_id.equals(pd.read_csv(tmp_path / "train.csv").user_id)
     assert read_parts(submission).score.count() == len(pd.read_csv(tmp_path / "test.csv"))
     assert capsys.readouterr().out.count(str(submission)) == 2
+    assert all(pd.read_csv(tmp_path / "delivery" / parts.name).equals(read_parts(parts)) for parts in (oof, submission))
 
     cli.main(["job", "nmf_user_anime", *command[1:], "--rank", "3", "--max-iterations", "2"])
     cli.main(["job", "boosted_fit", *command[1:], "--preset", "quick", "--max-rounds", "1"])

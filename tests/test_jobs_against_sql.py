@@ -20,6 +20,8 @@ from scoreloom.plans import (
     maintenance_sql,
     reports,
     reports_sql,
+    serving,
+    serving_sql,
 )
 from scoreloom.session import using_settings
 from scoreloom.sources import files
@@ -55,6 +57,7 @@ STATEMENTS = {
     baselines.baseline_experiment: baselines_sql.MEANS_PREDICTIONS,
     baselines.error_by_segment: baselines_sql.ERRORS_BY_HISTORY,
     baselines.early_stopping: baselines_sql.STOPPED_USER_MEAN_CURVES,
+    serving.export_single_files: serving_sql.DELIVERED_LINES,
     reports.score_histogram: reports_sql.SCORE_HISTOGRAM,
     reports.cold_start_report: reports_sql.COLD_START_SHARES,
     reports.feature_profile: reports_sql.FEATURE_PROFILE,

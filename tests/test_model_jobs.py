@@ -8,14 +8,15 @@ from scoreloom.operators import recommendation
 from scoreloom.operators.cross_validation import FoldModels, model_store
 from scoreloom.operators.features import PlainFeatures
 from scoreloom.plans import models as jobs
-from scoreloom.plans import quick
+from scoreloom.plans import quick, serving
 from scoreloom.plans.maintenance_sql import CURRENT_CATALOGUE, CURRENT_RATINGS
 from scoreloom.plans.presets import QUICK_BOOSTING, QUICK_FEATURES, QUICK_TUNING
-from scoreloom.plans.retraining import current_models, retrain_and_promote
+from scoreloom.plans.retraining import current_models, current_predictions, retrain_and_promote
+from scoreloom.plans.serving_sql import POPULAR_LIST_QUALITY
 from scoreloom.sources.inputs import Inputs
-from scoreloom.sources.stored import VersionedFolder
+from scoreloom.sources.stored import StaleStateError, VersionedFolder
 from scoreloom.streaming.replay import stream_predictions
-from tests.helpers import assert_same_rows, root_mean_square, run_sql, to_pandas
+from tests.helpers import assert_same_rows, copy_without, root_mean_square, run_sql, to_pandas, without_training
 
 
 @pytest.fixture(scope="module")
@@ -103,12 +104,34 @@ def assert_best_unmet(spark, data_dir: str, folder: str, found) -> None:
     for user in users:
         listed, scores = found[found.user_id == user], every[every.user_id == user].set_index("anime_id").raw_pred
         assert listed.place.tolist() == list(range(1, min(10, len(scores)) + 1))
-        assert np.allclose(listed.raw_pred, scores.nlargest(10))
-        assert np.allclose(listed.raw_pred, scores[listed.anime_id])
+        best = scores.sort_index().sort_values(ascending=False, kind="stable").head(10)
+        assert listed.raw_pred.tolist() == best.tolist() and listed.anime_id.tolist() == best.index.tolist()
 
 
-def test_recommendations_equal_scoring_every_title(spark, given_dir, trained):
-    assert_best_unmet(spark, given_dir, trained[0], jobs.recommend_titles(spark, given_dir, trained[0]))
+@pytest.fixture(scope="module")
+def recommended(spark, given_dir, trained):
+    return spark.createDataFrame(serving.recommend_titles(spark, given_dir, trained[0]).toArrow())
+
+
+def test_recommendations_equal_scoring_every_title(spark, given_dir, trained, recommended):
+    assert_best_unmet(spark, given_dir, trained[0], recommended)
+
+
+def test_the_backtest_judges_the_recommended_and_the_popular_lists(spark, given_dir, trained, recommended):
+    found = serving.backtest_recommendations(spark, given_dir, trained[0])
+    popular = run_sql(given_dir, POPULAR_LIST_QUALITY)
+    assert_same_rows(found.where("recommender = 'popular'"), popular)
+
+    by_model = to_pandas(found.where("recommender = 'model'"), "user_id")
+    lists = to_pandas(recommended, "place").groupby("user_id").anime_id.agg(list)
+    liked = run_sql(given_dir, CURRENT_RATINGS).to_pandas().query("score >= 8").groupby("user_id").anime_id.agg(set)
+    assert by_model.user_id.tolist() == sorted(popular["user_id"].to_pylist())
+    for row in by_model.itertuples():
+        gains = [1 / np.log2(place + 2) for place, title in enumerate(row.titles) if title in liked[row.user_id]]
+        ideal = sum(1 / np.log2(place + 2) for place in range(min(10, row.n_liked)))
+        assert list(row.titles) == lists[row.user_id]
+        assert (row.n_hits, row.ndcg) == pytest.approx((len(gains), sum(gains) / ideal))
+    assert np.allclose(by_model.mean_recall, (by_model.n_hits / by_model.n_liked).mean())
 
 
 def test_recommendations_over_several_shards_with_supplied_folds_and_features(spark, odd_dir, tmp_path, monkeypatch):
@@ -120,7 +143,9 @@ def test_recommendations_over_several_shards_with_supplied_folds_and_features(sp
     settings = replace(QUICK_BOOSTING, max_rounds=2, min_leaf_rows=3)
     rows = to_pandas(jobs.cv_train(spark, odd_dir, folder, settings, assignment, names), "row_id")
     assert rows.fold.equals(to_pandas(assignment, "row_id").fold)
-    assert_best_unmet(spark, odd_dir, folder, jobs.recommend_titles(spark, odd_dir, folder))
+    assert_best_unmet(spark, odd_dir, folder, serving.recommend_titles(spark, odd_dir, folder))
+    popular = serving.backtest_recommendations(spark, odd_dir, folder).where("recommender = 'popular'")
+    assert_same_rows(popular, run_sql(odd_dir, POPULAR_LIST_QUALITY))
 
 
 def test_feature_groups_are_compared_on_the_same_rows(spark, given_dir, train, error_of_the_mean):
@@ -183,11 +208,24 @@ def test_retraining_sees_nothing_after_the_cutoff_and_repeats_its_verdict(spark,
     in_use, _ = current_models(Inputs(spark, given_dir), folder)
     first = jobs.saved_fold_models(Inputs(spark, given_dir), folder)
     assert (in_use.by_fold[0].base != first.by_fold[0].base) == rows.promoted[0]
+    served = to_pandas(current_predictions(spark, given_dir, folder), "row_id")
+    unpromoted = to_pandas(jobs.cv_predict(spark, given_dir, folder), "row_id")
+    assert served.row_id.equals(unpromoted.row_id) and served.pred.equals(unpromoted.pred) != rows.promoted[0]
 
 
-def test_saved_models_are_reused_only_for_the_same_inputs_and_settings(spark, odd_dir, given_dir, tmp_path):
+def test_models_are_trained_only_if_there_are_none(spark, odd_dir, tmp_path):
     settings = replace(QUICK_BOOSTING, max_rounds=1, max_depth=1)
-    runs = [(odd_dir, settings, 1), (odd_dir, None, 1), (odd_dir, replace(settings, seed=1), 2)]
-    for data_dir, chosen, version in [*runs, (given_dir, replace(settings, seed=1), 3)]:
-        jobs.trained_folder(Inputs(spark, data_dir), str(tmp_path), chosen)
-        assert model_store(spark, f"{tmp_path}/models", 4).latest() == version
+    for chosen in (settings, settings, None):
+        jobs.trained_folder(Inputs(spark, odd_dir), str(tmp_path), chosen)
+        assert model_store(spark, f"{tmp_path}/models", 4).versions() == [1]
+
+
+@pytest.mark.parametrize("job", [jobs.cv_revalidate, jobs.cv_predict], ids=lambda job: job.__name__)
+def test_a_broken_or_stale_run_is_refused_and_no_tree_is_fitted(spark, given_dir, odd_dir, trained, tmp_path, job):
+    with without_training():
+        with pytest.raises(FileNotFoundError, match="fold-2"):
+            job(spark, given_dir, copy_without(trained[0], tmp_path / "broken", "fold-2"))
+        with pytest.raises(StaleStateError, match="other inputs"):
+            job(spark, odd_dir, trained[0])
+        with pytest.raises(StaleStateError, match="other settings"):
+            job(spark, given_dir, trained[0], replace(QUICK_BOOSTING, seed=1))
