@@ -46,5 +46,6 @@ def test_the_command_line_writes_a_query(spark, odd_corpus_dir, tmp_path):
 
 @pytest.mark.parametrize("query", [*queries.ALL, corpus_pipeline.run], ids=lambda query: query.__name__)
 def test_empty_tables_give_no_rows(spark, given_dir, tmp_path, query):
-    tables = {name: corpus.read_table(given_dir, name).slice(0, 0) for name in ("documents", "labels", "pages")}
+    names = ("documents", "labels", "pages", "embeddings")
+    tables = {name: corpus.read_table(given_dir, name).slice(0, 0) for name in names}
     assert query(spark, corpus.write_folder(tmp_path, **tables)).collect() == []
