@@ -1,9 +1,10 @@
 """Score whole texts with a neural language model that is trained on the corpus itself.
 
-Tokens are the words of a text, with A-Z lower-cased, and then one end. The most frequent ones are symbols of the
-log-bilinear model. Every other word belongs to a symbol for its ending, whose probability it shares with the other
-words of that ending by their add-one counts. So the model is normalized over all known words, and one unknown word
-per ending, however large the vocabulary grows. Words are told apart by 64-bit keys.
+Tokens are the words of a text, with A-Z lower-cased, and then one end. There is no list of known words that get a
+vector. Every word, rare or not, has a class by its last two bytes and a symbol within that class by its first two,
+and the log-bilinear model learns vectors for both. Words of one symbol share its probability by their add-one counts.
+So the model is normalized over all known words, and one unknown word per class, however large the vocabulary grows.
+Words are told apart by 64-bit keys.
 """
 
 import math
@@ -14,65 +15,76 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.llm.blocks import TextBlock, flat_bytes, lists_of, map_text_blocks, packed_lists
-from scoreloom.llm.log_bilinear import LogBilinear, NormalizedModel, contexts
+from scoreloom.llm.log_bilinear import END, LogBilinear, NormalizedModel, contexts
 from scoreloom.operators.joins import lookup
 from scoreloom.operators.partitioning import shuffle_partitions
 from scoreloom.sources.workspace import materialize, materialized
 
-N_ENDINGS = 512
-END_KEY = 0
-# Sums across tasks are taken over integers, so that their order cannot change the last digits of a result.
-_PARAMETER_UNITS = 2.0**20
+END_KEY = END
+# Sums across tasks are taken over numbers on a grid, so that their order cannot change the last digits of a result.
 _LOG_UNITS = 2.0**36
+# The most that a task receives while the shards' models are averaged.
+_AVERAGED_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
 class LanguageModelSettings:
-    """``n_words`` get a symbol of their own. The counts of ``n_broadcast`` travel with the tasks, the rest are joined.
+    """Words fall into ``n_classes`` of ``n_members`` symbols. Scoring a token costs about the sum of the two.
 
-    Training texts are dealt into shards of about ``shard_tokens``, and the shards into ``n_waves``. The shards of a
-    wave are trained side by side from the mean of the wave before. With fewer shards than waves they are used again.
+    Every token is trained on ``n_passes`` times, whatever the corpus's size. A pass deals the texts into ``n_waves``
+    of shards of at most about ``shard_tokens``. The shards of a wave are trained side by side from the mean of the wave
+    before. The counts of ``n_broadcast`` words travel with the tasks and the rest are joined, which changes no score.
     """
 
-    n_words: int = 1_535
+    n_classes: int = 256
+    n_members: int = 64
     dimensions: int = 16
     n_broadcast: int = 1 << 18
     shard_tokens: int = 1 << 20
+    n_passes: int = 1
     n_waves: int = 4
     learning_rate: float = 0.1
     seed: int = 0
 
+    def __post_init__(self):
+        if self.n_symbols.bit_count() != 1 or self.n_members < 4 or self.n_classes > 1 << 16 or self.dimensions % 2:
+            raise ValueError("Classes (up to 65,536) and members (from 4) must be powers of two, and dimensions even.")
 
-def token_keys(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of each text's tokens, with their offsets. A key's low bits are a hash of the word's last two bytes."""
+    @property
+    def n_symbols(self) -> int:
+        return self.n_classes * self.n_members
+
+
+def token_keys(texts: pa.StringArray, settings: LanguageModelSettings) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of each text's tokens, with their offsets. A key's low bits are its symbol.
+
+    No word has member 0, which stands for a class's unknown words, or member 1, which in class 0 is the end.
+    """
     block = TextBlock(pc.ascii_lower(texts))
     starts, ends = block.word_spans
-    ending = block.data[np.maximum(ends - 2, starts)].astype(np.int64) * 53 + block.data[ends - 1]
-    keys = block.word_hashes.view(np.int64) & -N_ENDINGS | ending & (N_ENDINGS - 1)
+    ending = block.data[np.maximum(ends - 2, starts)].astype(np.int32) * 53 + block.data[ends - 1]
+    beginning = block.data[starts].astype(np.int32) * 53 + block.data[np.minimum(starts + 1, ends - 1)]
+    symbols = (ending & settings.n_classes - 1) * settings.n_members + 2 + beginning % (settings.n_members - 2)
+    keys = block.word_hashes.view(np.int64) & -settings.n_symbols | symbols
     return np.insert(keys, block.word_offsets[1:], END_KEY), block.word_offsets + np.arange(block.size + 1)
 
 
 @dataclass
 class FrequentTokens:
-    """The end and the most frequent words, in that order."""
-
     keys: np.ndarray
     counts: np.ndarray
-    n_own_symbols: int
 
     @cached_property
     def _index(self) -> pd.Index:
         return pd.Index(self.keys)
 
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's rank, -1 if it isn't frequent, and its symbol."""
-        ranks = self._index.get_indexer(keys)
-        has_own = (ranks >= 0) & (ranks < self.n_own_symbols)
-        return ranks, np.where(has_own, ranks, self.n_own_symbols + (keys & (N_ENDINGS - 1)))
+    def counts_of(self, keys: np.ndarray) -> np.ndarray:
+        """Each token's count, or 0 if it isn't among these."""
+        return np.append(self.counts, 0)[self._index.get_indexer(keys)]
 
 
 @dataclass(frozen=True)
@@ -83,30 +95,28 @@ class LanguageModel:
     frequent: FrequentTokens
     symbol_mass: np.ndarray
     network: NormalizedModel
+    settings: LanguageModelSettings
 
     @classmethod
     def fit(cls, docs: DataFrame, settings: LanguageModelSettings = LanguageModelSettings()) -> "LanguageModel":
         """Count and train on every token of every ``text``. The result doesn't depend on how rows are partitioned.
 
-        A null text is empty, repeated rows count again, and without rows all symbols are equally likely.
+        A null text is empty, repeated rows count again, and without rows all classes are equally likely.
         """
-        keyed = map_text_blocks(docs, lambda texts: [lists_of(*token_keys(texts))], "keys array<long>", keep=[])
+
+        def tokenize(texts: pa.StringArray) -> list:
+            return [lists_of(*token_keys(texts, settings))]
+
+        keyed = map_text_blocks(docs, tokenize, "keys array<long>", keep=[])
         counts = materialize(keyed.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count("*").alias("n")))
-        is_word = F.col("key") != END_KEY
-        totals = counts.groupBy(F.when(is_word, F.pmod("key", F.lit(N_ENDINGS)))).agg(F.sum("n"), F.count("*"))
-        by_ending = {ending: (n, n_distinct) for ending, n, n_distinct in totals.collect()}
-        n_tokens, n_distinct = map(sum, zip((0, 0), *by_ending.values()))
-
-        keys, sizes = _most_frequent(counts.where(is_word), max(settings.n_broadcast, settings.n_words))
-        n_ends, n_own = by_ending.get(None, (0, 0))[0], 1 + min(settings.n_words, len(keys))
-        frequent = FrequentTokens(np.append(END_KEY, keys), np.append(n_ends, sizes), n_own)
-        own_mass = frequent.counts[:n_own] + 1.0
-        ending_mass = np.array([1.0 + sum(by_ending.get(ending, ())) for ending in range(N_ENDINGS)])
-        ending_mass -= np.bincount(frequent.keys[1:n_own] & (N_ENDINGS - 1), own_mass[1:], N_ENDINGS)
-        mass = np.append(own_mass, ending_mass)
-
-        network = _train(docs, frequent, mass / mass.sum(), n_tokens, settings)
-        return cls(counts, n_tokens, n_distinct, frequent, mass, network.normalized(mass / mass.sum()))
+        totals = counts.groupBy(F.pmod("key", F.lit(settings.n_symbols))).agg(F.sum("n"), F.count("*")).toArrow()
+        symbols, tokens, words = (column.to_numpy() for column in totals.columns)
+        mass = np.zeros((settings.n_classes, settings.n_members))
+        mass.flat[symbols], mass[:, 0] = tokens + words, 1
+
+        frequent = FrequentTokens(*_most_frequent(counts, settings.n_broadcast))
+        network = _train(docs, mass / mass.sum(), int(tokens.sum()), settings).normalized(mass / mass.sum())
+        return cls(counts, int(tokens.sum()), int(words.sum()), frequent, mass.ravel(), network, settings)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known``, and the text's log10 probability by two models.
@@ -114,35 +124,40 @@ class LanguageModel:
         ``base_score`` is by add-one unigram counts and ``score`` by the neural model. A null text is empty, and has
         just its end. Repeated rows and null ids give a row each, and other columns are ignored.
         """
-        frequent, network, log_mass = self.frequent, self.network, np.log(self.symbol_mass)
+        frequent, network, settings = self.frequent, self.network, self.settings
+        log_mass = np.log(np.maximum(self.symbol_mass, 1))
 
         def sum_frequent(texts: pa.StringArray) -> list:
-            keys, offsets = token_keys(texts)
-            ranks, symbols = frequent.find(keys)
-            counts = np.where(ranks >= 0, frequent.counts[ranks], 0)
-            per_count = network.log_probabilities(*contexts(symbols), symbols) - log_mass[symbols]
-            terms = (np.sign(counts), np.log10(counts + 1), per_count / math.log(10))
-            rare = np.flatnonzero(ranks < 0)
+            """Rare words count as unknown here, and carry what they gain should the join find them."""
+            keys, offsets = token_keys(texts, settings)
+            counts, symbols = frequent.counts_of(keys), keys & settings.n_symbols - 1
+            of_symbol, if_unknown = network.log_probabilities(*contexts(symbols), symbols)
+            gains = (of_symbol - log_mass[symbols] - if_unknown).astype(np.float32)
+            terms = (np.sign(counts), np.log10(counts + 1), if_unknown + gains * (counts > 0))
             sums = (np.add.reduceat(term, offsets[:-1]) for term in terms)
-            return [np.diff(offsets), *sums, lists_of(keys[rare], np.searchsorted(rare, offsets))]
+            rare = np.flatnonzero(counts == 0)
+            listed = pa.StructArray.from_arrays([keys[rare], gains[rare]], ["key", "gain"])
+            return [np.diff(offsets), *sums, lists_of(listed, np.searchsorted(rare, offsets))]
+
+        def exact_sum(term: Column) -> Column:
+            return F.sum(F.rint(term * _LOG_UNITS).cast("long").cast("decimal(18, 0)")).cast("double") / _LOG_UNITS
 
-        schema = "n_tokens long, n_known long, log_counts double, log_per_count double, rare array<long>"
-        sums = map_text_blocks(docs, sum_frequent, schema, keep=["doc_id"], block_bytes=1 << 18)
+        schema = "n_tokens long, n_known long, log_counts double, logs double, rare array<struct<key long, gain float>>"
+        sums = map_text_blocks(docs, sum_frequent, schema, keep=["doc_id"])
         sums = materialize(sums.withColumn("row", F.monotonically_increasing_id()))
-        rare_keys = sums.select("row", F.explode("rare").alias("key"))
-        log_count = F.round(F.log10(F.col("n") + 1) * _LOG_UNITS).cast("long")
         rare = (
-            lookup(rare_keys, self.counts, "key", "inner", salt_by="row")
+            lookup(sums.select("row", F.inline("rare")), self.counts, "key", "inner", salt_by="row")
             .groupBy("row")
-            .agg(F.count("*").alias("n_rare"), F.sum(log_count.cast("decimal(18, 0)")).alias("rare_logs"))
+            .agg(F.count("*"), exact_sum(F.log10(F.col("n") + 1)), exact_sum(F.col("gain").cast("double")))
+            .toDF("row", "n_rare", "rare_counts", "rare_gains")
         )
-        log_counts = F.col("log_counts") + F.coalesce(F.col("rare_logs").cast("double") / _LOG_UNITS, F.lit(0.0))
+        log_counts = F.col("log_counts") + F.zeroifnull("rare_counts")
         return sums.drop("rare").join(rare, "row", "left").select(
             "doc_id",
             "n_tokens",
-            (F.col("n_known") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+            (F.col("n_known") + F.zeroifnull("n_rare")).alias("n_known"),
             (log_counts - F.col("n_tokens") * math.log10(self.n_tokens + self.n_distinct + 1)).alias("base_score"),
-            (log_counts + F.col("log_per_count")).alias("score"),
+            (log_counts + (F.col("logs") + F.zeroifnull("rare_gains")) / math.log(10)).alias("score"),
         )
 
 
@@ -156,37 +171,46 @@ def _most_frequent(counts: DataFrame, n_wanted: int) -> tuple[np.ndarray, np.nda
     return taken["key"].to_numpy(), taken["n"].to_numpy()
 
 
-def _train(
-    docs: DataFrame, frequent: FrequentTokens, unigram: np.ndarray, n_tokens: int, settings: LanguageModelSettings
-) -> LogBilinear:
+def _train(docs: DataFrame, unigram: np.ndarray, n_tokens: int, settings: LanguageModelSettings) -> LogBilinear:
     def encode(texts: pa.StringArray) -> list:
-        keys, offsets = token_keys(texts)
-        return [packed_lists(frequent.find(keys)[1].astype(np.uint16), offsets)]
+        keys, offsets = token_keys(texts, settings)
+        return [packed_lists((keys & unigram.size - 1).astype(np.min_scalar_type(unigram.size - 1)), offsets)]
 
-    model = LogBilinear.untrained(len(unigram), settings.dimensions, settings.seed)
+    model = LogBilinear.untrained(*unigram.shape, settings.dimensions, settings.seed)
     if not n_tokens:
         return model
-    n_shards = math.ceil(n_tokens / settings.shard_tokens)
-    n_groups = min(settings.n_waves, n_shards)
-    n_tasks = min(math.ceil(n_shards / n_groups), shuffle_partitions(docs.sparkSession))
+    per_wave = math.ceil(n_tokens / settings.shard_tokens / settings.n_waves)
+    n_tasks = min(per_wave, shuffle_partitions(docs.sparkSession))
     encoded = map_text_blocks(docs, encode, "symbols binary", keep=["doc_id"], block_bytes=1 << 18)
     with materialized(encoded.select(F.xxhash64("doc_id", "symbols").alias("place"), "symbols")) as texts:
-        texts = texts.withColumn("shard", F.pmod("place", F.lit(n_shards)))
+        texts = texts.withColumn("shard", F.pmod("place", F.lit(per_wave * settings.n_waves)))
         # A wave waits for its slowest task, so its shards go to the tasks in turn; by hash, some would get several.
-        texts = texts.withColumn("turn", F.expr(f"int(shard div {n_groups})"))
-        for wave in range(settings.n_waves):
-            shards = texts.where(F.col("shard") % n_groups == wave % n_groups).repartitionById(n_tasks, "turn")
-            model = _train_wave(model, shards, unigram, settings.learning_rate / (1 + wave), [settings.seed, wave])
+        texts = texts.withColumn("turn", F.expr(f"int(shard div {settings.n_waves})"))
+        for wave in range(settings.n_passes * settings.n_waves):
+            shards = texts.where(F.col("shard") % settings.n_waves == wave % settings.n_waves)
+            rate, seed = settings.learning_rate / (1 + wave / settings.n_passes), [settings.seed, wave]
+            model = _train_wave(model, shards.repartitionById(n_tasks, "turn"), per_wave, unigram, rate, seed)
     return model
 
 
-def _train_wave(start: LogBilinear, texts: DataFrame, unigram: np.ndarray, rate: float, seed: list[int]) -> LogBilinear:
+def _train_wave(
+    start: LogBilinear, texts: DataFrame, n_shards: int, unigram: np.ndarray, rate: float, seed: list[int]
+) -> LogBilinear:
+    """The shards' changes travel in half precision, whose sums are exact in double precision."""
+    slice_size, schema = max(1, _AVERAGED_BYTES // 2 // n_shards), "first long, change binary"
+
     def train_shard(shard: pa.Table) -> pa.Table:
-        symbols, _ = flat_bytes(shard.sort_by("place")["symbols"].combine_chunks().cast(pa.binary()))
-        trained = start.trained(symbols.view(np.uint16), unigram, rate, [*seed, shard["shard"][0].as_py()])
-        units = np.rint(trained.flat() * _PARAMETER_UNITS).astype(np.int64)
-        return pa.table({"parameter": np.arange(len(units)), "units": units})
-
-    trained = texts.groupBy("turn").applyInArrow(train_shard, "parameter long, units long")
-    means = trained.groupBy("parameter").agg((F.sum("units") / F.count("*")).alias("units")).toArrow()
-    return start.with_flat(means.sort_by("parameter")["units"].to_numpy() / _PARAMETER_UNITS) if len(means) else start
+        packed, _ = flat_bytes(shard.sort_by("place")["symbols"].combine_chunks().cast(pa.binary()))
+        symbols = packed.view(np.min_scalar_type(unigram.size - 1))
+        trained = start.trained(symbols, unigram, rate, [*seed, shard["shard"][0].as_py()])
+        change = (trained.flat() - start.flat()).astype(np.float16)
+        firsts = np.arange(0, len(change), slice_size)
+        return pa.table({"first": firsts, "change": packed_lists(change, np.append(firsts, len(change)))})
+
+    def average(slices: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(part.as_buffer(), np.float16).astype(np.float64) for part in slices["change"])
+        return pa.table({"first": slices["first"][:1], "change": [(total / len(slices)).astype(np.float32).tobytes()]})
+
+    means = texts.groupBy("turn").applyInArrow(train_shard, schema).groupBy("first").applyInArrow(average, schema)
+    change = np.frombuffer(b"".join(part for _, part in sorted(means.collect())), np.float32)
+    return start.with_flat(start.flat() + change) if len(change) else start

@@ -1,21 +1,33 @@
-"""A log-bilinear model of a symbol given the two before it, trained by noise-contrastive estimation."""
+"""A class-factored log-bilinear model of a symbol given the two before it, trained by noise-contrastive estimation.
 
+Symbol s is member ``s % n_members`` of class ``s // n_members``. Its probability is that of its class times its own
+within the class, so normalizing a context takes one product with the classes and one with a single class's members.
+"""
+
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-TOKENS_PER_STEP = 2_048
-TOKENS_PER_NOISE_DRAW = 32
-NOISE_SAMPLES = 16
-WEIGHT_DECAY = 0.01
-_NOISE_TABLE_SIZE = 1 << 20
+# This symbol ends a text, and stands in for the missing context of the next text's first symbols.
+END = 1
+TOKENS_PER_STEP = 1_024
+# Noise classes are shared by runs of tokens. Noise members must come from each token's own class.
+TOKENS_PER_NOISE_DRAW, NOISE_CLASSES, NOISE_MEMBERS = 32, 16, 1
+_NOISE_TABLE_SIZE = 1 << 19
+_STEPS_PER_CLIPPING = 16
+_MOST_TERMS = 3
+# Vectors are kept within this limit and scored on this grid, where their products are exact in single precision.
+_LIMIT, _GRID = 2.0, 2.0**-8
 
 
 class LogBilinear(NamedTuple):
-    """``[inputs[u], inputs[v]] @ positions`` predicts a vector, whose product with ``outputs[w]`` scores symbol w.
+    """Tables with a row for each symbol, followed by one for each class.
 
-    Scores are corrections to the unigram distribution, which is also the noise. Symbol 0 ends a text, and stands in
-    for the missing context of the next text's first symbols.
+    A context symbol's vector is the sum of its own and its class's ``inputs``. The two vectors times ``positions``
+    predict one, whose product with ``outputs`` plus ``bias`` corrects the unigram log-probability of a class or symbol.
     """
 
     inputs: np.ndarray
@@ -24,14 +36,14 @@ class LogBilinear(NamedTuple):
     bias: np.ndarray
 
     @classmethod
-    def untrained(cls, n_symbols: int, dimensions: int, seed: int) -> "LogBilinear":
+    def untrained(cls, n_classes: int, n_members: int, dimensions: int, seed: int) -> "LogBilinear":
         """A model that predicts exactly the unigram distribution."""
-        random = np.random.default_rng(seed)
+        n_rows = n_classes * n_members + n_classes
         parts = (
-            random.normal(0, 0.1, (n_symbols, dimensions)),
+            np.random.default_rng(seed).normal(0, 0.1, (n_rows, dimensions)),
             np.vstack([0.5 * np.eye(dimensions), np.eye(dimensions)]),
-            np.zeros((n_symbols, dimensions)),
-            np.zeros(n_symbols),
+            np.zeros((n_rows, dimensions)),
+            np.zeros(n_rows),
         )
         return cls(*(part.astype(np.float32) for part in parts))
 
@@ -43,80 +55,154 @@ class LogBilinear(NamedTuple):
         return LogBilinear(*(new.reshape(old.shape) for new, old in zip(parts, self)))
 
     def trained(self, symbols: np.ndarray, unigram: np.ndarray, rate: float, seed: list[int]) -> "LogBilinear":
-        """The model after one shuffled AdaGrad pass over ``symbols``, the concatenation of whole texts."""
-        random = np.random.default_rng(seed)
-        model = self.with_flat(self.flat())
-        squares = [np.ones_like(part) for part in model]
-        rates = LogBilinear(rate, rate / 10, rate, rate / 2)
-        noise_table = np.searchsorted(np.cumsum(unigram)[:-1], (np.arange(_NOISE_TABLE_SIZE) + 0.5) / _NOISE_TABLE_SIZE)
+        """The model after one shuffled pass over ``symbols``, the concatenation of whole texts.
+
+        ``unigram`` has one row per class, and is also the noise. A step touches only the rows that occur in it, and
+        those that occur often take shorter steps.
+        """
+        random, model = np.random.default_rng(seed), self.with_flat(self.flat())
+        levels = (np.arange(_NOISE_TABLE_SIZE) + 0.5) / _NOISE_TABLE_SIZE
+        noise_table = np.searchsorted(np.cumsum(unigram)[:-1], levels).astype(np.int32)
+        class_starts = noise_table.searchsorted(np.arange(len(unigram) + 1) * unigram.shape[1])
+
         examples = np.column_stack([*contexts(symbols), symbols])
         order = np.resize(random.permutation(len(symbols)), len(symbols) + -len(symbols) % TOKENS_PER_NOISE_DRAW)
         for start in range(0, len(order), TOKENS_PER_STEP):
             batch = examples.take(order[start : start + TOKENS_PER_STEP], axis=0).astype(np.intp)
-            draws = random.integers(0, _NOISE_TABLE_SIZE, (len(batch) // TOKENS_PER_NOISE_DRAW, NOISE_SAMPLES))
-            slopes = model.gradients(batch[:, :2], batch[:, 2], noise_table[draws])
-            for part, square, slope, step in zip(model, squares, slopes, rates):
-                slope += WEIGHT_DECAY * part
-                square += slope * slope
-                part -= step * slope / np.sqrt(square)
+            anywhere = random.integers(0, _NOISE_TABLE_SIZE, (len(batch) // TOKENS_PER_NOISE_DRAW, NOISE_CLASSES))
+            low, high = (class_starts[batch[:, 2:] // unigram.shape[1] + end] for end in (0, 1))
+            within = (low + random.random((len(batch), NOISE_MEMBERS)) * (high - low)).astype(np.intp)
+            noise = noise_table[anywhere] // unigram.shape[1], noise_table.take(within, mode="clip")
+            slopes = model.gradients(batch[:, :2], batch[:, 2], *noise, unigram.shape)
+            read_steps, scored_steps = _step_sizes(slopes.read, rate), _step_sizes(slopes.scored, rate)
+            _add_rows(model.inputs, slopes.read, np.einsum("ij,i->ij", slopes.inputs, read_steps))
+            _add_rows(model.outputs, slopes.scored, np.einsum("ij,i->ij", slopes.outputs, scored_steps))
+            np.add.at(model.bias, slopes.scored, slopes.bias * scored_steps / 8)
+            np.clip(model.positions - rate / TOKENS_PER_STEP * slopes.positions, -1, 1, out=model.positions)
+            if start % (_STEPS_PER_CLIPPING * TOKENS_PER_STEP) == 0:
+                for table in (model.inputs, model.outputs):
+                    table.clip(-_LIMIT, _LIMIT, out=table)
         return model
 
-    def gradients(self, context: np.ndarray, target: np.ndarray, noise: np.ndarray) -> "LogBilinear":
-        """Of the logistic loss of telling each target from noise symbols. Runs of examples share a row of ``noise``."""
-        (n_symbols, dimensions), (n_draws, n_noise) = self.outputs.shape, noise.shape
-        seen = self.inputs.take(context, axis=0).reshape(len(target), -1)
-        predicted = seen @ self.positions
-        by_draw = predicted.reshape(n_draws, -1, dimensions)
-        true, false = self.outputs.take(target, axis=0), self.outputs.take(noise, axis=0)
+    def gradients(
+        self,
+        context: np.ndarray,
+        target: np.ndarray,
+        noise_classes: np.ndarray,
+        noise_members: np.ndarray,
+        shape: tuple[int, int],
+    ) -> "Slopes":
+        """Of the logistic loss of telling each target's class from noise classes, and the target from noise members."""
+        (n_classes, n_members), dimensions = shape, self.inputs.shape[1]
+        first_class = n_classes * n_members
+        read = np.stack([context, first_class + context // n_members])
+        seen = np.add(*self.inputs.take(read, axis=0)).reshape(len(target), -1)
+        # The limit only keeps a step that overshoots from feeding on itself.
+        predicted = (seen @ self.positions).clip(-4 * _LIMIT, 4 * _LIMIT)
 
         # The model's log-odds against the noise: the unigram term is in both, and cancels.
-        bias = self.bias - np.float32(np.log(n_noise))
-        missed = (_sigmoid(np.einsum("ij,ij->i", predicted, true) + bias[target]) - 1)[:, None]
-        fooled = _sigmoid(by_draw @ false.transpose(0, 2, 1) + bias[noise][:, None])
-
-        by_prediction = missed * true + (fooled @ false).reshape(-1, dimensions)
-        by_output = np.vstack([missed * predicted, (fooled.transpose(0, 2, 1) @ by_draw).reshape(-1, dimensions)])
-        scored = np.concatenate([target, noise.ravel()])
-        return LogBilinear(
-            _sum_rows(context.ravel(), (by_prediction @ self.positions.T).reshape(-1, dimensions), n_symbols),
-            seen.T @ by_prediction,
-            _sum_rows(scored, by_output, n_symbols),
-            np.bincount(scored, np.append(missed, fooled.sum(axis=1)), n_symbols).astype(self.bias.dtype),
+        own = np.column_stack([first_class + target // n_members, target, noise_members])
+        n_noise = np.array([noise_classes.shape[1], *[noise_members.shape[1]] * (own.shape[1] - 1)], seen.dtype)
+        own_vectors = self.outputs.take(own, axis=0)
+        own_errors = _sigmoid(np.einsum("ij,ikj->ik", predicted, own_vectors) + self.bias[own] - np.log(n_noise))
+        own_errors[:, :2] -= 1
+
+        shared, by_draw = first_class + noise_classes, predicted.reshape(len(noise_classes), -1, dimensions)
+        shared_vectors, shared_bias = self.outputs.take(shared, axis=0), self.bias[shared] - np.log(n_noise[0])
+        shared_errors = _sigmoid(by_draw @ shared_vectors.transpose(0, 2, 1) + shared_bias[:, None])
+
+        by_prediction = np.einsum("ik,ikj->ij", own_errors, own_vectors)
+        by_prediction += (shared_errors @ shared_vectors).reshape(-1, dimensions)
+        by_output = np.einsum("ik,ij->ikj", own_errors, predicted), shared_errors.transpose(0, 2, 1) @ by_draw
+        return Slopes(
+            read=read.ravel(),
+            inputs=np.tile((by_prediction @ self.positions.T).reshape(-1, dimensions), (2, 1)),
+            positions=seen.T @ by_prediction,
+            scored=np.append(own, shared),
+            outputs=np.vstack([part.reshape(-1, dimensions) for part in by_output]),
+            bias=np.append(own_errors, shared_errors.sum(axis=1)),
         )
 
     def normalized(self, unigram: np.ndarray) -> "NormalizedModel":
-        """Sum the softmax of every context at once: each term is a factor of u times one of v, so it is one product."""
-        far, near = (self.inputs @ matrix for matrix in np.split(self.positions, 2))
-        prior = np.log(unigram) + self.bias
-        outputs = self.outputs.T.astype(np.float64)
-        near_factors = np.exp(near @ outputs + prior).T
-        totals = [np.log(np.exp(rows @ outputs) @ near_factors).astype(np.float32) for rows in np.array_split(far, 8)]
-        return NormalizedModel(far, near, self.outputs, prior, np.vstack(totals))
+        n_classes, n_members = unigram.shape
+        vectors = self.inputs[:-n_classes] + np.repeat(self.inputs[-n_classes:], n_members, axis=0)
+        halves = ((vectors @ matrix).clip(-_LIMIT / 2, _LIMIT / 2) for matrix in np.split(self.positions, 2))
+        far, near = (_on_grid(half, np.full(len(half), 0.5)) for half in halves)
+        by_class = unigram.sum(axis=1)
+        prior = np.log(np.maximum(np.append(unigram / by_class[:, None], by_class), 1e-20))
+        outputs = _on_grid(self.outputs, prior + self.bias.clip(-_LIMIT, _LIMIT))
+        return NormalizedModel(far, near, outputs[-n_classes:], outputs[:-n_classes].reshape(*unigram.shape, -1))
+
+
+class Slopes(NamedTuple):
+    """A gradient, as terms for the rows of ``inputs`` that were ``read`` and for the others that were ``scored``."""
 
+    read: np.ndarray
+    inputs: np.ndarray
+    positions: np.ndarray
+    scored: np.ndarray
+    outputs: np.ndarray
+    bias: np.ndarray
+
+
+@dataclass(frozen=True)
+class NormalizedModel:
+    """Vectors with one more component, through which their products take in the unigram term and the bias."""
 
-class NormalizedModel(NamedTuple):
     far: np.ndarray
     near: np.ndarray
-    outputs: np.ndarray
-    prior: np.ndarray
-    log_totals: np.ndarray
+    classes: np.ndarray
+    members: np.ndarray
+
+    @cached_property
+    def _class_factors(self) -> list[np.ndarray]:
+        """Each term of the softmax over classes is a factor of the far symbol times one of the near symbol."""
+        return [np.exp(half @ self.classes.T) for half in (self.far, self.near)]
 
     def log_probabilities(self, far: np.ndarray, near: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """Natural logarithms of P(symbol | far, near). For any context they sum to 1 over the symbols."""
-        predicted = self.far.take(far, axis=0) + self.near.take(near, axis=0)
-        match = np.einsum("ij,ij->i", predicted, self.outputs.take(symbols, axis=0))
-        return self.prior[symbols] + match - self.log_totals[far, near]
+        """Natural logarithms of P(symbol | far, near), and in a second row those of member 0 of each symbol's class.
+
+        For any context they sum to 1 over the symbols. Only the contexts that are given are normalized.
+        """
+        own_class, member = np.divmod(symbols, self.members.shape[1])
+        order, logs = np.argsort(own_class.astype(np.uint16), kind="stable"), np.empty((2, len(symbols)))
+        changes = np.flatnonzero(np.diff(own_class[order])) + 1
+        for start, stop in pairwise(np.union1d(changes, [*range(0, len(order), TOKENS_PER_STEP), len(order)])):
+            places, shared = order[start:stop], own_class[order[start]]
+            context = far[places], near[places]
+            predicted = self.far.take(context[0], axis=0) + self.near.take(context[1], axis=0)
+            by_member = predicted @ self.members[shared].T
+            chosen = by_member[np.arange(len(places)), member[places]], by_member[:, 0]
+            scores = (predicted @ self.classes[shared]).astype(np.float64) + chosen
+            factors = (table.take(own, axis=0) for table, own in zip(self._class_factors, context))
+            totals = np.einsum("ij,ij->i", *factors), np.einsum("ij->i", np.exp(by_member, out=by_member))
+            logs[:, places] = scores - np.log(np.multiply(*totals, dtype=np.float64))
+        return logs
 
 
 def contexts(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The symbols two places and one place before each, not reaching into an earlier text."""
     near = np.roll(symbols, 1)
-    return np.where(near == 0, near, np.roll(near, 1)), near
+    return np.where(near == END, near, np.roll(near, 1)), near
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
-def _sum_rows(keys: np.ndarray, rows: np.ndarray, n_keys: int) -> np.ndarray:
-    return np.array([np.bincount(keys, column, n_keys) for column in rows.T.astype(np.float64, "C")], rows.dtype).T
+def _step_sizes(rows: np.ndarray, rate: float) -> np.ndarray:
+    """Per term of a gradient. However many terms a row has, together they move it as far as a few single ones."""
+    n_terms = np.bincount(rows)[rows].astype(np.float32)
+    return -rate / np.sqrt(n_terms + (n_terms / _MOST_TERMS) ** 2)
+
+
+def _on_grid(vectors: np.ndarray, last: np.ndarray) -> np.ndarray:
+    parts = np.rint(vectors.clip(-_LIMIT, _LIMIT) / _GRID) * _GRID, np.rint(last / _GRID**2) * _GRID**2
+    return np.column_stack(parts).astype(np.float32)
+
+
+def _add_rows(table: np.ndarray, keys: np.ndarray, rows: np.ndarray) -> None:
+    """``np.add.at`` is fast only in one dimension, and as complex numbers it takes two entries at a time."""
+    pairs, width = table.view(np.complex64).ravel(), table.shape[1] // 2
+    places = np.repeat(keys * width, width) + np.tile(np.arange(width), len(keys))
+    np.add.at(pairs, places, rows.view(np.complex64).ravel())

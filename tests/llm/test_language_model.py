@@ -5,20 +5,21 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from scoreloom.llm.language_model import LanguageModel, LanguageModelSettings
-from scoreloom.llm.log_bilinear import LogBilinear, contexts
+from scoreloom.llm.language_model import LanguageModel, LanguageModelSettings, token_keys
+from scoreloom.llm.log_bilinear import END, LogBilinear, contexts
 from scoreloom.llm.queries import language_model_scores
 from tests.helpers import assert_same_rows, to_pandas
 from tests.llm import corpus
 
-SMALL = LanguageModelSettings(n_words=40, n_broadcast=60, shard_tokens=2_000, n_waves=2)
+SMALL = LanguageModelSettings(n_classes=16, n_members=8, n_broadcast=60, shard_tokens=2_000, n_waves=2)
 
 
-def random_model(n_symbols: int) -> LogBilinear:
+def random_model(n_classes: int, n_members: int) -> LogBilinear:
     draw = np.random.default_rng(0)
-    return LogBilinear(*(draw.normal(0, 0.5, part.shape) for part in LogBilinear.untrained(n_symbols, 3, 0)))
+    return LogBilinear(*(draw.normal(0, 0.5, part.shape) for part in LogBilinear.untrained(n_classes, n_members, 4, 0)))
 
 
 def test_counts_are_exact_and_the_model_beats_them_on_held_out_texts(spark, corpus_dir):
@@ -38,22 +39,32 @@ def test_counts_are_exact_and_the_model_beats_them_on_held_out_texts(spark, corp
 
 
 def test_probabilities_sum_to_one_in_every_context():
-    unigram = np.random.default_rng(1).dirichlet(np.ones(9))
+    unigram = np.random.default_rng(1).dirichlet(np.ones(9)).reshape(3, 3)
     far, near, symbols = np.indices((9, 9, 9)).reshape(3, -1)
-    logs = random_model(9).normalized(unigram).log_probabilities(far, near, symbols)
+    logs, of_first_members = random_model(3, 3).normalized(unigram).log_probabilities(far, near, symbols)
+    assert of_first_members == pytest.approx(logs[::3].repeat(3))
     assert np.exp(logs).reshape(81, 9).sum(axis=1) == pytest.approx(1, abs=1e-5)
 
 
 def test_gradients_are_those_of_the_contrastive_loss():
-    draw, model = np.random.default_rng(2), random_model(6)
-    context, target, noise = draw.integers(0, 6, (8, 2)), draw.integers(0, 6, 8), draw.integers(0, 6, (2, 3))
+    draw, model = np.random.default_rng(2), random_model(2, 3)
+    context, target, noise_classes = draw.integers(0, 6, (8, 2)), draw.integers(0, 6, 8), draw.integers(0, 2, (2, 3))
+    noise_members = target[:, None] // 3 * 3 + draw.integers(0, 3, (8, 2))
 
     def loss() -> float:
-        odds = model.inputs[context].reshape(8, -1) @ model.positions @ model.outputs.T + model.bias - math.log(3)
-        of_noise = np.take_along_axis(odds, noise.repeat(4, axis=0), axis=1)
-        return np.logaddexp(0, -odds[np.arange(8), target]).sum() + np.logaddexp(0, of_noise).sum()
-
-    for part, slopes in zip(model, model.gradients(context, target, noise)):
+        seen = model.inputs[context] + model.inputs[6 + context // 3]
+        scores, total = seen.reshape(8, -1) @ model.positions @ model.outputs.T + model.bias, 0.0
+        for true, noise in ((6 + target // 3, 6 + noise_classes.repeat(4, axis=0)), (target, noise_members)):
+            odds = scores - math.log(noise.shape[1])
+            total += np.logaddexp(0, -odds[np.arange(8), true]).sum()
+            total += np.logaddexp(0, np.take_along_axis(odds, noise, axis=1)).sum()
+        return total
+
+    terms, dense = model.gradients(context, target, noise_classes, noise_members, (2, 3)), [0 * part for part in model]
+    rows = terms.read, slice(None), terms.scored, terms.scored
+    for table, places, values in zip(dense, rows, (terms.inputs, terms.positions, terms.outputs, terms.bias)):
+        np.add.at(table, places, values)
+    for part, slopes in zip(model, dense):
         for place in np.ndindex(part.shape):
             before = loss()
             part[place] += 1e-7
@@ -61,8 +72,35 @@ def test_gradients_are_those_of_the_contrastive_loss():
 
 
 def test_context_never_reaches_into_the_text_before():
-    far, near = contexts(np.array([5, 6, 7, 0, 8, 0, 0]))
-    assert (far.tolist(), near.tolist()) == ([0, 0, 5, 6, 0, 0, 0], [0, 5, 6, 7, 0, 8, 0])
+    far, near = contexts(np.array([5, 6, 7, END, 8, END, END]))
+    assert (far.tolist(), near.tolist()) == ([END, END, 5, 6, END, END, END], [END, 5, 6, 7, END, 8, END])
+
+
+def test_a_texts_score_equals_plain_softmaxes_word_by_word(spark):
+    training = [corpus.prose(seed) for seed in range(80)]
+    model, text = LanguageModel.fit(corpus.frame(spark, training), SMALL), corpus.prose(99, 60) + " unheard of"
+    counts = Counter(token for own in training for token in [*corpus.words_of(own), None])
+    tokens, symbols = [*corpus.words_of(text), None], token_keys(pa.array([text]), SMALL)[0] % SMALL.n_symbols
+
+    def softmax(vectors: np.ndarray) -> np.ndarray:
+        weights = np.exp(vectors.astype(float) @ (model.network.far[far] + model.network.near[near]))
+        return weights / weights.sum()
+
+    expected = 0.0
+    for token, symbol, near, far in zip(tokens, symbols, [END, *symbols], [END, END, *symbols]):
+        own_class, member = divmod(symbol, SMALL.n_members)
+        share = (counts[token] + 1) / model.symbol_mass[symbol] if counts[token] else 1
+        within = softmax(model.network.members[own_class])[member if counts[token] else 0]
+        expected += math.log10(softmax(model.network.classes)[own_class] * within * share)
+    assert model.symbol_mass.sum() == counts.total() + len(counts) + SMALL.n_classes
+    assert model.score(corpus.frame(spark, [text])).first().score == pytest.approx(expected)
+
+
+def test_training_stays_finite_on_a_shard_of_one_rare_word():
+    unigram = np.random.default_rng(0).dirichlet(np.ones(4_096)).reshape(64, 64)
+    trained = LogBilinear.untrained(64, 64, 16, 0).trained(np.full(60_000, 77), unigram, 0.1, [0])
+    logs, _ = trained.normalized(unigram).log_probabilities(*np.array([[77, 77], [77, 5], [77, 900]]))
+    assert np.isfinite(logs).all() and logs[0] > -1
 
 
 def test_word_order_is_learned(spark):
