@@ -1,14 +1,16 @@
-"""Flatten a page into blocks of text, each with the few numbers that tell an article from what surrounds it."""
+"""Flatten a page into blocks of text, each with the few numbers that tell an article from what surrounds it.
+
+What tags and class names suggest is only reported, beside counts of words and links that may contradict it. Nothing
+here decides whether a block that a reader would see belongs to the article.
+"""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import accumulate
 
-# Where a block stands: in page furniture, outside the article of a page that marks one, on a page that marks none,
-# or inside the marked article.
-IN_FURNITURE, BESIDE_ARTICLE, UNMARKED, IN_ARTICLE = range(4)
-# sibling_words compares the words in a block's container with those in the page's fullest one.
 FEATURES = (
     "n_words",
     "link_density",
@@ -16,18 +18,31 @@ FEATURES = (
     "previous_link_density",
     "next_words",
     "next_link_density",
-    "region",
-    "is_headline",
     "is_prose",
+    # The unlinked words of the blocks in the same container, against those in the page's fullest one.
     "sibling_words",
-    "follows_headline",
+    "sibling_link_density",
+    # Before the page's headline, the headline itself, or after it: -1, 0 or 1. A page without one has 2.
+    "headline_order",
+    # How many containers deep the block lies in the one that holds the text after the headline. Outside of it, -1.
+    "lead_depth",
+    # How surely the nearest element that sounds like page furniture does so, its share of the unlinked words, and the
+    # density of its links.
+    "furniture_hint",
+    "furniture_words",
+    "furniture_link_density",
+    # 2 within <article>, 1 within <main> or what is named like content, else 0; and by how much the page has higher.
+    "article_mark",
+    "marks_missed",
 )
+NO_HINT, DOUBTFUL_HINT, CLEAR_HINT = range(3)
 
 # Tags by how HTML parses and shows them.
 _RAW = ("iframe", "noembed", "noframes", "noscript", "script", "style", "textarea", "title")
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSHOWN = set("audio button canvas datalist object select svg template video".split())
-_PROSE = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_PROSE = _HEADINGS | set("blockquote caption dd dt figcaption li p pre td th".split())
 _GROUPING = set("dl figure ol table tbody tfoot thead tr ul".split())
 _FURNITURE = set("aside dialog footer form header menu nav".split())
 _CONTAINERS = _FURNITURE | set("address article body center details div fieldset hgroup main section summary".split())
@@ -35,21 +50,24 @@ _BLOCKS = _PROSE | _GROUPING | _CONTAINERS | {"hr", "legend"}
 _ENDED_BY = {"p": _BLOCKS, "li": {"li"}, "tr": {"tr"}}
 _ENDED_BY |= dict.fromkeys(("dd", "dt"), {"dd", "dt"}) | dict.fromkeys(("td", "th"), {"td", "th", "tr"})
 
-# Words by which authors name parts of a page in class, id and role attributes.
+# Words by which authors name parts of a page in class, id and role attributes. The doubtful ones name topics too.
 _ARTICLE_WORDS = set("article content entry main post story".split())
-_FURNITURE_WORDS = set(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr header login masthead
-    menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply
-    share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+_CLEAR_WORDS = set(
+    """ad ads complementary contentinfo gdpr header masthead navbar navigation pager pagination popup promo replies
+    signup sponsored subscribe toolbar topbar""".split()
+)
+_DOUBTFUL_WORDS = set(
+    """banner consent copyright dialog disclaimer discussion foot login modal notice recommended related reply share
+    sharing side social sponsor widget""".split()
 )
 # Stems that name furniture also where they are run together with other words, as in "sitefooter".
-_FURNITURE_STEM = re.compile(r"advert|breadcrumb|comment(?!ar)|cookie|footer|menu$|nav$|newsletter|sidebar")
+_CLEAR_STEM = re.compile(r"advert|breadcrumb|comment(?!ar)|cookie|footer|menu$|nav$|newsletter|sidebar")
 # Names that tell what an element has or is about, as "has-comments" and "tag-social" do, and not what it is.
 _TRAIT = re.compile(r"(?<![\w-])(?:category|has|no|tag|topic|with|without)[-_][\w-]*")
 
 _MARKUP = re.compile(
-    r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|!--.*?(?:-->|\Z)|[!?][^>]*>?)""",
+    r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
+    r"|!--(?:-?>|.*?(?:--!?>|\Z))|[!?][^>]*>?)",
     re.DOTALL,
 )
 _RAW_ENDS = {name: re.compile(rf"</{name}\b[^>]*>?|\Z", re.IGNORECASE) for name in _RAW}
@@ -59,25 +77,35 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _LONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class _Element:
-    """An open element, with what it passes on to its content. ``mark`` is 2 within an article, 1 within main."""
+    """An element, with the nearest ones of each kind around its content. The blocks ``first`` to ``stop`` lie in it.
+
+    An ``inset`` is an inline element that is clearly named as furniture. Its text is a block of its own.
+    """
 
     name: str
+    height: int = 0
+    first: int = 0
+    stop: int | None = None
     block: "_Element | None" = None
     container: "_Element | None" = None
     outer_container: "_Element | None" = None
     furniture: "_Element | None" = None
-    outer_furniture: "_Element | None" = None
     article: "_Element | None" = None
+    inset: "_Element | None" = None
+    depth: int = 0
     mark: int = 0
+    hint: int = NO_HINT
     is_link: bool = False
     is_hidden: bool = False
-    holds_main: bool = False
     holds_paragraph: bool = False
 
 
-@dataclass
+_NOWHERE = _Element("", stop=0)
+
+
+@dataclass(slots=True)
 class _Block:
     element: _Element
     pieces: list[str] = field(default_factory=list)
@@ -86,135 +114,162 @@ class _Block:
 
 def flatten(html: str) -> tuple[list[str], list[tuple]]:
     """The texts of a page's blocks in order, with references decoded and white space collapsed, and their features."""
-    texts, elements, sizes = [], [], []
-    for block in _read_blocks(html):
-        if words := "".join(block.pieces).split():
-            texts.append(" ".join(words))
-            elements.append(block.element)
-            sizes.append((len(words), min(block.n_link_words / len(words), 1.0)))
-
-    plain = [n_words * (1 - density) for n_words, density in sizes]
-    regions = _regions(elements, plain)
-    titles = [place for place, element in enumerate(elements) if element.block.name == "h1" and regions[place]]
-    headline = max(titles, key=regions.__getitem__, default=None)
-
-    # A block that is alone in its container counts among the blocks around that container.
-    n_blocks = Counter(element.container for element in elements)
-    groups = [one.container if n_blocks[one.container] > 1 else one.container.outer_container for one in elements]
-    in_group = Counter()
-    for group, region, n_plain in zip(groups, regions, plain):
-        in_group[group] += n_plain * (region != IN_FURNITURE)
-    largest = max([*in_group.values(), 1])
-
-    features = []
-    for place, (own, before, after) in enumerate(zip(sizes, [(0, 0), *sizes], [*sizes[1:], (0, 0)])):
-        kind = regions[place], place == headline, elements[place].block.name in _PROSE
-        follows_headline = headline is not None and place >= headline and groups[place] is groups[headline]
-        # Where the markup says what the article is, nothing needs to be guessed from a block's siblings.
-        guessed, told = (in_group[groups[place]] / largest, follows_headline), [regions[place] == IN_ARTICLE] * 2
-        features.append((*own, *before, *after, *kind, *(guessed if regions[place] == UNMARKED else told)))
-    return texts, features
-
-
-def _regions(elements: list[_Element], plain: list[float]) -> list[int]:
-    """What the markup says of each block, given the blocks' numbers of words outside links."""
-    headlines = [element for element in elements if element.block.name == "h1"]
-    in_furniture, by_mark = Counter(), Counter()
-    for element, n_plain in zip(elements, plain):
-        in_furniture[element.furniture] += n_plain * (element.block.name != "h1")
-
-    # An element such as <div class="with-sidebar"> is no furniture if the article itself is inside it.
-    wrappers = {None, *(part for part in in_furniture if part and part.holds_main)}
-    if not any(element.furniture in wrappers for element in headlines):
-        half = in_furniture.total() / 2
-        wrappers |= {element.furniture for element in headlines if in_furniture[element.furniture] > half}
-
-    for element, n_plain in zip(elements, plain):
-        by_mark[element.mark] += n_plain * (element.furniture in wrappers)
-    titled = {element.mark for element in headlines if element.furniture in wrappers}
-    mark = max((mark for mark, n in by_mark.items() if mark in titled or n > by_mark.total() / 4), default=0)
-
-    def region(element: _Element) -> int:
-        if element.furniture not in wrappers:
-            return IN_FURNITURE
-        return UNMARKED if not mark else IN_ARTICLE if element.mark >= mark else BESIDE_ARTICLE
-
-    return [region(element) for element in elements]
+    page = _Page(_read_blocks(html))
+    return page.texts, list(page.features())
+
+
+class _Page:
+    """A page's blocks, with their ``plain`` words, those outside links, and the containers that group them."""
+
+    def __init__(self, blocks: list[_Block]):
+        words = ["".join(block.pieces).split() for block in blocks]
+        self.texts, self.elements = list(map(" ".join, words)), [block.element for block in blocks]
+        self.sizes = [(len(own), min(block.n_link_words / len(own), 1.0)) for own, block in zip(words, blocks)]
+        self.plain = [n_words * (1 - density) for n_words, density in self.sizes]
+        self._plain_before, self._words_before = [0, *accumulate(self.plain)], [0, *accumulate(map(len, words))]
+        # A block that is alone in its container counts among the blocks around that container.
+        n_blocks = Counter(element.container for element in self.elements)
+        containers = (element.container for element in self.elements)
+        self.groups = [own if n_blocks[own] > 1 else own.outer_container for own in containers]
+
+    def features(self) -> Iterator[tuple]:
+        plain_in, words_in, padded = Counter(), Counter(), [(0, 0), *self.sizes, (0, 0)]
+        for group, n_plain, (n_words, _) in zip(self.groups, self.plain, self.sizes):
+            plain_in[group] += n_plain
+            words_in[group] += n_words
+        fullest = max([*plain_in.values(), 1])
+
+        headline, lead, furniture = self._headline(), _NOWHERE, [element.furniture for element in self.elements]
+        if headline is not None and (lead := self._lead(headline)) is not _NOWHERE:
+            # What holds the headline and the text after it is a wrapper, whatever its name.
+            furniture = [None if own and own.first <= headline and lead.stop <= own.stop else own for own in furniture]
+        best_mark = max((element.mark for element, part in zip(self.elements, furniture) if not part), default=0)
+
+        for place, (element, group, part) in enumerate(zip(self.elements, self.groups, furniture)):
+            counts = *self.sizes[place], *padded[place], *padded[place + 2]
+            siblings = plain_in[group] / fullest, 1 - plain_in[group] / words_in[group]
+            order = 2 if headline is None else (place > headline) - (place < headline)
+            depth = max(element.depth - lead.depth, 0) if lead.first <= place < lead.stop else -1
+            markup = *self._as_furniture(part), element.mark, best_mark - element.mark
+            yield *counts, element.block.name in _PROSE, *siblings, order, depth, *markup
+
+    def _plain_in(self, element: _Element) -> float:
+        return self._plain_before[element.stop] - self._plain_before[element.first]
+
+    def _share_in(self, element: _Element) -> float:
+        return self._plain_in(element) / max(self._plain_before[-1], 1)
+
+    def _as_furniture(self, part: _Element | None) -> tuple:
+        n_words = self._words_before[part.stop] - self._words_before[part.first] if part else 0
+        return (part.hint, self._share_in(part), 1 - self._plain_in(part) / n_words) if n_words else (NO_HINT, 0, 0)
+
+    def _headline(self) -> int | None:
+        """The place of the heading that is best marked and leads to most text."""
+        page_mark = max((element.mark for element in self.elements if not element.furniture), default=0)
+
+        def is_candidate(element: _Element) -> bool:
+            if element.mark >= page_mark:
+                return element.block.name in ("h1", "h2")
+            return element.block.name == "h1" and not element.furniture
+
+        def prominence(place: int) -> tuple:
+            element, share = self.elements[place], self._share_in(self._lead(place))
+            return element.mark, not element.furniture or share > 0.5, share * (4 if element.block.name == "h1" else 1)
+
+        candidates = (at for at, element in enumerate(self.elements) if self.plain[at] and is_candidate(element))
+        return max(candidates, key=prominence, default=None)
+
+    def _lead(self, heading: int) -> _Element:
+        """The container that a heading opens, or else that of the first text after it."""
+        following = next((place for place in range(heading + 1, len(self.plain)) if self.plain[place]), None)
+        if following is None:
+            return _NOWHERE
+        holder = self.elements[heading].container
+        opens_it = holder.name not in ("", "body") and self._plain_before[holder.first] == self._plain_before[heading]
+        return holder if opens_it and following < holder.stop else self.groups[following]
 
 
 def _read_blocks(html: str) -> list[_Block]:
     """One pass over the tags, which forgives unclosed and stray ones. A line break is a space, and two end a block."""
     root = _Element("")
     root.block = root.container = root.outer_container = root
-    stack, n_open, blocks, block, at, after_break = [root], Counter(), [], None, 0, False
+    stack, by_name, blocks, unfinished, at, after_break = [root], defaultdict(list), [], {}, 0, False
 
-    def close(name: str) -> None:
-        closed = None
-        while closed != name:
-            closed = stack.pop().name
-            n_open[closed] -= 1
+    def close(element: _Element) -> None:
+        while len(stack) > element.height:
+            closed = stack.pop()
+            closed.stop = len(blocks)
+            del by_name[closed.name][-1:]
 
     while True:
         tag, top = _MARKUP.search(html, at), stack[-1]
         text = html[at : tag.start() if tag else None]
-        if text and not top.is_hidden and (block or not text.isspace()):
+        if text and not top.is_hidden:
             text = unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
-            if not block:
-                blocks.append(block := _Block(top))
-            elif block.element.furniture is not top.block.furniture and not text.isspace():
+            block, n_words = unfinished.get(top.inset), len(text.split()) if top.is_link else bool(text.strip())
+            if n_words and not block:
+                blocks.append(block := unfinished.setdefault(top.inset, _Block(top)))
+            elif n_words and block.element.furniture is not top.block.furniture:
                 block.element = top
-            block.pieces.append(text)
-            block.n_link_words += len(text.split()) if top.is_link else 0
-            after_break = after_break and text.isspace()
+            if block:
+                block.pieces.append(text)
+                block.n_link_words += n_words * top.is_link
+                after_break = after_break and not n_words
         if not tag:
+            close(root)
             return blocks
         at, name = tag.end(), (tag[2] or "").lower()
         if name in _BLOCKS or (name == "br" and after_break):
-            block = None
-        if name == "br" and block:
-            block.pieces.append(" ")
+            unfinished = {}
+        if name == "br" and top.inset in unfinished:
+            unfinished[top.inset].pieces.append(" ")
             after_break = True
         elif tag[1]:
-            if n_open[name] and (name in _BLOCKS or top.is_hidden or name == "a" or top.name == name):
-                close(name)
+            # As in browsers, an inline end tag closes the inline elements within it, but reaches out of no block.
+            for element in by_name[name][-1:]:
+                if name in _BLOCKS or name == "a" or top.is_hidden or element.height > top.block.height:
+                    close(element)
         elif name in _RAW_ENDS and not tag[3].endswith("/"):
             at = _RAW_ENDS[name].search(html, at).end()
         elif name:
             while name in _ENDED_BY.get(stack[-1].block.name, ()):
-                close(stack[-1].block.name)
+                close(stack[-1].block)
             if name not in _VOID and not (tag[3].endswith("/") and name != "a"):
-                stack.append(_open(name, tag[3], stack[-1]))
-                n_open[name] += 1
+                stack.append(_open(name, tag[3], stack[-1], len(blocks)))
+                by_name[name].append(stack[-1])
 
 
-def _open(name: str, attribute_text: str, parent: _Element) -> _Element:
+def _open(name: str, attribute_text: str, parent: _Element, n_blocks: int) -> _Element:
     attributes, words = {}, set()
     if attribute_text:
         attributes = {key.lower(): value for key, value in _ATTRIBUTE.findall(attribute_text)}
         names = _TRAIT.sub("", " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop")))
         words = set() if name in ("html", "body") else {word.lower() for word in _NAME_WORD.findall(names)}
-    element = _Element(name, parent.block, parent.container, parent.container, parent.furniture, mark=parent.mark)
+    around = parent.block, parent.container, parent.container, parent.furniture, parent.article, parent.inset
+    element = _Element(name, parent.height + 1, n_blocks, None, *around, parent.depth, parent.mark)
     element.is_link = parent.is_link or (name == "a" and "href" in attributes)
     is_invisible = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
     element.is_hidden = parent.is_hidden or name in _UNSHOWN or is_invisible
     if name in _BLOCKS:
-        element.block = element
+        element.block, element.inset = element, None
     if name in _CONTAINERS or name == "td":
-        element.container = element
+        element.container, element.depth = element, parent.depth + 1
 
-    hints = {word for word in words if word in _FURNITURE_WORDS or _FURNITURE_STEM.search(word)} | {name} & _FURNITURE
+    clear = {word for word in words if word in _CLEAR_WORDS or _CLEAR_STEM.search(word)} | {name} & _FURNITURE
     # Articles within an article that has paragraphs of its own are its readers' comments.
     outer, element.article = parent.article, element if name == "article" else parent.article
     if outer and name == "p" and parent.furniture is outer.furniture:
         outer.holds_paragraph = True
     elif outer and name == "article" and outer.holds_paragraph:
-        hints.add("comment")
+        clear.add("comment")
     if name == "main" or attributes.get("role", "").strip("\"'") == "main":
-        element.mark, part = max(parent.mark, 1), parent.furniture
-        while part and not part.holds_main:
-            part.holds_main, part = True, part.outer_furniture
-    elif hints - {"header"} or (hints and not parent.mark):
-        element.furniture, element.outer_furniture = element, parent.furniture
-    elif name == "article" or (name in _BLOCKS and words & _ARTICLE_WORDS):
-        element.mark = 2 if name == "article" else max(parent.mark, 1)
+        element.mark, element.furniture = max(parent.mark, 1), None
+    elif clear - {"header"} or (clear and not parent.mark):
+        element.hint, element.furniture, element.inset = CLEAR_HINT, element, None if name in _BLOCKS else element
+    elif words & _DOUBTFUL_WORDS and name not in _HEADINGS:
+        element.hint, element.furniture = DOUBTFUL_HINT, element
+    elif name in _BLOCKS and words & _ARTICLE_WORDS:
+        element.mark = max(parent.mark, 1)
+    if name == "article" and not clear:
+        element.mark = 2
     return element

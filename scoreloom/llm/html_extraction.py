@@ -46,7 +46,7 @@ class BlockClassifier:
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, max_pages: int = 1_000, max_depth: int = 7, min_leaf_blocks: int = 9
+        cls, labelled: DataFrame, max_pages: int = 1_000, max_depth: int = 11, min_leaf_blocks: int = 6
     ) -> "BlockClassifier":
         """Learn from at most ``max_pages`` rows of ``html`` and ``main_text``, whose blocks blank lines separate.
 

@@ -1,7 +1,7 @@
 """The small table of labelled pages that the block classifier learns from unless it is given another.
 
 The pages are made up: common layouts, filled with a placeholder word, since the classifier sees only counts. Each
-layout appears with telling markup, with none, and with a mix of both.
+layout appears with telling markup, with none, with a mix of both, and with names and wrappers that mislead.
 """
 
 import random
@@ -9,7 +9,7 @@ import random
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-N_PAGES = 200
+N_PAGES = 1_000
 
 # Parts of a page as (telling markup, content). In content, {a-b} is a text of a to b words.
 _LINKS = "<ul>" + "<li><a href=#>{1-3}</a></li>" * 4 + "</ul>"
@@ -27,18 +27,42 @@ _AFTER = (
     ("div class=share", "<a href=#>{1-2}</a> <a href=#>{1-2}</a>"),
     ("section id=comments", "<h3>{1-2}</h3>" + _COMMENT * 2),
     ("aside", _TEASERS + "<p>{8-120}</p>"),
+    ("div class=related", _TEASERS),
+    ("div id=discussion", "<h3>{1-2}</h3>" + _COMMENT * 2),
+    ("div class=disclaimer", "<p>{5-60}</p>"),
     ("form", "<p>{4-15}</p><label>{1-2}</label><input>"),
     ("div class=ad", "{2-50}"),
     ("footer", "<p>{4-60}</p><div><a href=#>{1-2}</a> | <a href=#>{1-2}</a></div>"),
 )
+# What interrupts an article, and is told from it by its markup.
+_INTERRUPTIONS = (
+    "<div class=ad>{2-120}</div>",
+    "<span class=ad>{1-20}</span>",
+    "<aside><p>{5-60}</p></aside>",
+    "<footer>{2-12}</footer>",
+    "<div class=share>{1-3}</div>",
+    "<span class=share>{1-2}</span>",
+    "<div class=notice>{4-40}</div>",
+    f"<div class=related>{_TEASERS}</div>",
+    f"<section id=comments>{'<article><p>{3-90}</p></article>' * 3}</section>",
+    f"<div>{_LINKS}</div>",
+    _LINKS,
+    _LINKS,
+)
+_MISLEADING_WRAPPERS = ("form", "div class=sidebar-layout", "div id=nav-offset", "div class=modal-root")
+_MISLEADING_SECTIONS = ("section id=social-life", "div class=side-notes", "section id=copyright-law", "section")
 # Blocks of an article as (markup, fewest words, most words).
 _BODY = (
     *[("<p>{}</p>", 15, 120)] * 4,
     *[("<p>{}</p>", 1, 15)] * 2,
+    ("<p>{}</p>", 120, 400),
+    ("<section><h2>{}</h2></section>", 1, 12),
+    ("<section><p>{}</p></section>", 1, 300),
     ("<h2>{}</h2>", 1, 8),
     ("<ul><li>{}</li></ul>", 1, 20),
     ("<blockquote>{}</blockquote>", 5, 40),
-    ("<div>{}</div>", 1, 90),
+    ("<div>{}</div>", 1, 8),
+    ("<div>{}</div>", 8, 300),
 )
 
 
@@ -49,7 +73,7 @@ def labelled_pages(spark: SparkSession) -> DataFrame:
 
 
 def _page(chance: random.Random) -> tuple[str, str]:
-    marked_share = chance.choice([0, 0.6, 1])
+    marked_share, crowding = chance.choice([0, 0.6, 1]), chance.choice([0.25, 0.7])
 
     def filled(content: str) -> str:
         head, *rest = content.split("{")
@@ -60,21 +84,41 @@ def _page(chance: random.Random) -> tuple[str, str]:
         return f"<{markup}>{content}</{markup.split()[0]}>" if is_marked else f"<div>{content}</div>"
 
     def furniture(parts: tuple) -> str:
-        shown = [(markup, filled(content)) for markup, content in parts if chance.random() < 0.7]
+        shown = [(markup, filled(content)) for markup, content in parts if chance.random() < crowding]
         return "".join(wrapped(markup, content, chance.random() < marked_share) for markup, content in shown)
 
-    texts, article = [], []
-    for markup, fewest, most in [("<h1>{}</h1>", 1, 14), *chance.choices(_BODY, k=chance.randint(1, 14))]:
-        words = ["text"] * chance.randint(fewest, most)
-        texts.append(" ".join(words))
-        n_linked = chance.choice([0, 0, 0, min(len(words) // 2, 6)])
-        article.append(markup.format(f"<a href=#>{' '.join(words[:n_linked])}</a> {' '.join(words[n_linked:])}"))
-    if chance.random() < 0.4:
-        article.insert(chance.choice([1, len(article)]), chance.choice(["<div>{}</div>", "{}"]).format(filled(_LINKS)))
-    if chance.random() < 0.3:
-        article.insert(2, wrapped("div class=ad", filled("{2-120}"), True))
-    title = article.pop(0) if chance.random() < 0.15 else ""
+    def blocks(shapes: list[tuple], word: str) -> tuple[list[str], list[str]]:
+        texts, written = [], []
+        for markup, fewest, most in shapes:
+            words = [word] * chance.randint(fewest, most)
+            texts.append(" ".join(words))
+            n_linked = chance.choice([0, 0, 0, min(len(words) // 2, 6)])
+            written.append(markup.format(f"<a href=#>{' '.join(words[:n_linked])}</a> {' '.join(words[n_linked:])}"))
+        return texts, written
+
+    is_marked = chance.random() < 0.6
+    heading = chance.choice(["h1", "h1", "h2", "p" if is_marked else "h1"])
+    shapes = [(f"<{heading}>{{}}</{heading}>", 1, 14), *chance.choices(_BODY, k=chance.choice([1, 1, 2, 3, 5, 9, 14]))]
+    if chance.random() < 0.2:
+        shapes[1:] = [("<p>{}</p>", 1, 12)]
+    texts, article = blocks(shapes, "text")
+    if len(article) > 3 and chance.random() < 0.5:
+        start = chance.randrange(1, len(article) - 1)
+        section = slice(start, chance.randint(start + 2, len(article)))
+        article[section] = [wrapped(chance.choice(_MISLEADING_SECTIONS), "".join(article[section]), True)]
+    for interruption in chance.sample(_INTERRUPTIONS, chance.choice([0, 0, 1, 2])):
+        article.insert(chance.randint(min(2, len(article)), len(article)), filled(interruption))
+    title = article.pop(0) if heading == "h1" and len(texts) > 3 and chance.random() < 0.2 else ""
     if chance.random() < 0.15:
         article.insert(0, filled(_LINKS))
-    body = wrapped(chance.choice(["article", "main"]), "".join(article), chance.random() < 0.6)
-    return f"<html><body>{furniture(_BEFORE)}{title}{body}{furniture(_AFTER)}</body></html>", "\n\n".join(texts)
+    body = wrapped(chance.choice(["article", "article", "main"]), "".join(article), is_marked)
+
+    # Furniture may be written just like an article, and be longer.
+    parts = [title + body]
+    for tag in chance.sample(["aside", "footer", "div"], chance.choice([0, 1, 2]) * is_marked):
+        _, lookalike = blocks(chance.choices(_BODY, k=chance.randint(1, 6)), "word")
+        parts.insert(chance.randint(0, len(parts)), wrapped(tag, "".join(lookalike), True))
+    page = "".join(parts) if chance.random() < 0.15 else furniture(_BEFORE) + "".join(parts) + furniture(_AFTER)
+    if heading != "p" and chance.random() < 0.2:
+        page = wrapped(chance.choice(_MISLEADING_WRAPPERS), page, True)
+    return f"<html><body>{page}</body></html>", "\n\n".join(texts)

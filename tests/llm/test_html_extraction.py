@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from scoreloom.llm.html_blocks import FEATURES, flatten
-from scoreloom.llm.html_extraction import BlockClassifier
+from scoreloom.llm.html_extraction import BlockClassifier, Split
 from scoreloom.llm.labelled_pages import labelled_pages
 from scoreloom.llm.queries import main_texts
 from tests.helpers import plan_of
@@ -41,6 +41,16 @@ LAYOUTS = {
         {BODY.replace("h1", "h2")}</article><footer>{CHATTER}</footer>""",
     "joined_names": f"""<main><div id=mainnav>Go to</div><div class=commentary>{BODY}</div>
         <ol class=commentlist><li><p>{CHATTER}</ol><div id=rightsidebar><p>{CHATTER}</div></main>""",
+    "topic_names": f"""<nav>{MENU}</nav><article><h1>A title</h1><section id=related-work><p>{FIRST}<p>Short.</section>
+        <section id=discussion><h2 id=market-share>Next</h2><p>{SECOND} <a href=/x>a link</a></section></article>""",
+    "side_effects": f"""<article>{BODY.replace("<h2>", "<div id=side-effects><h2>")}</div>
+        <div class=related><h3>More</h3>{MENU}</div></article>""",
+    "sidebar_wrapper": f"""<div class=content-sidebar-wrap><article>{BODY.replace("h1", "h2")}</article>
+        <aside>{CHATTER}</aside></div>""",
+    "form_wrapper": f"<form><div>{MENU}</div><div>{BODY.replace('h1', 'h2')}</div><footer>{CHATTER}</footer></form>",
+    "unclosed_inline": f"<article>{BODY.replace('<h2>', '<span class=share><i>Share</span><h2>')}</article>",
+    "empty_comments": f"<article>{BODY.replace('<h2>', '<!--><h2><!--->')}</article>",
+    "inline_advert": f"<article>{BODY.replace(' <a ', ' <span class=ad>Buy <b>this</b> now</span> <a ')}</article>",
 }
 
 
@@ -53,15 +63,37 @@ def pages(spark, *sources: str | None, **columns):
     return spark.createDataFrame(pa.table({"html": pa.array(sources, pa.string()), **columns}))
 
 
+def article_of(source: str) -> str:
+    parts = re.split("</?p>|</?h1>", re.search("<article>(.*)</article>", source, re.DOTALL)[1])
+    return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", part)).split()) for part in parts)))
+
+
+def without_telling_markup(source: str) -> str:
+    return re.sub(r"<(/?)(?:article|aside|div|footer|form|header|main|nav|section)\b[^>]*>", r"<\1div>", source)
+
+
 def test_the_articles_of_the_given_pages_are_extracted_whole(spark, given_dir):
-    expected = []
-    for page in corpus.read_table(given_dir, "pages").to_pylist():
-        parts = re.split("</?p>|</?h1>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
-        text = "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", part)).split()) for part in parts)))
-        expected.append((page["page_id"], page["url"], text, len(text)))
+    given = corpus.read_table(given_dir, "pages").to_pylist()
+    expected = [(page["page_id"], page["url"], text := article_of(page["html"]), len(text)) for page in given]
     assert sorted(map(tuple, main_texts(spark, given_dir).collect())) == sorted(expected)
 
 
+def test_without_telling_markup_the_tree_finds_the_articles_by_counts(spark, given_dir, classifier):
+    def walk(node: Split | bool, features: dict) -> bool:
+        while isinstance(node, Split):
+            consulted.add(node.feature)
+            node = node.at_most if features[node.feature] <= node.threshold else node.above
+        return node
+
+    sources, consulted = corpus.read_table(given_dir, "pages")["html"].to_pylist(), set()
+    rows = classifier.extract(pages(spark, *map(without_telling_markup, sources), source=sources)).collect()
+    assert sum(row.text == article_of(row.source) for row in rows) >= 0.95 * len(rows)
+    for row in rows:
+        kept = [text for text, values in zip(*flatten(row.html)) if walk(classifier.root, dict(zip(FEATURES, values)))]
+        assert row.text == "\n\n".join(kept)
+    assert {"sibling_words", "link_density"} <= consulted
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_layouts_that_it_was_not_trained_on(spark, classifier, layout):
     assert classifier.extract(pages(spark, LAYOUTS[layout])).first().text == MAIN_TEXT
