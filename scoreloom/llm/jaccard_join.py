@@ -2,10 +2,10 @@
 
 1. Screening. A document with too many shingles of its own cannot link. Counting them over a fixed part of the hash
    range proves that for most documents, at a fraction of the cost of a full index. It never rules out a link.
-2. Documents with equal sets are represented by the smallest id.
+2. Every row is a numbered *node*, and rows with equal sets are represented by one of them.
 3. The representatives' shingles are inverted. Shingles that occur in exactly the same sets become one weighted list.
 4. The rarest list that two linked sets share lies within a short prefix of both. Each set goes to the *home* of each
-   such list, the smallest id in it, so linked sets meet, and common passages bring no sets together.
+   such list, the smallest node in it, so linked sets meet, and common passages bring no sets together.
 5. Homes are cut into blocks of bounded size, and ``divide_skip`` searches each block, then the pairs of blocks that
    could still connect something. A large group of near copies is connected by the first step already.
 
@@ -38,6 +38,8 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 _SCREENING_MARGIN = 1.5
 # Flags of a home's member: it can be the smaller set of a link there; it isn't known to be connected to the pivot.
 _CORE, _LOOSE = 1, 2
+# What finds a row again in the input. Rows that agree in both are interchangeable.
+_ROW_IDENTITY = ["doc_id", "text_hash"]
 
 
 @dataclass(frozen=True)
@@ -56,11 +58,11 @@ class JoinSettings:
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """The indexed corpus. ``documents`` has ``doc_id``, ``n_shingles`` and ``representative_id``.
+    """The indexed corpus. ``documents`` has a row for each input row, with the ``node`` that represents its set.
 
     Words are lower-cased in A-Z. A text with fewer words than a shingle has its whole sequence as the only one, and a
-    null or blank text has none and links with nothing. Rows that share a ``doc_id`` are one document, with the text of
-    greatest hash. Rows without an id are left out, and other columns are ignored.
+    null or blank text has none and links with nothing. Every row is a document of its own, also if its ``doc_id`` is
+    null or repeated. Ids only name the results, so they may be of any ordered type. Other columns are ignored.
     """
 
     documents: DataFrame
@@ -69,40 +71,56 @@ class JaccardJoin:
 
     @classmethod
     def of(cls, docs: DataFrame, settings: JoinSettings = JoinSettings()) -> "JaccardJoin":
-        texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL")
-        texts = texts.withColumn("text_hash", F.xxhash64("text"))
+        texts = docs.select("doc_id", F.col("text").cast("string")).withColumn("text_hash", F.xxhash64("text"))
         with using_settings(docs.sparkSession, _RELEASE_SHUFFLES):
             documents = _screen(texts, settings)
-            wanted = documents.where("may_link AND doc_id = representative_id").select("doc_id", "text_hash")
-            chosen = texts.join(wanted, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id", "text_hash"])
-            with materialized(_shingle_sets(chosen, settings.width, 1.0)) as sets:
+            wanted = documents.where("may_link AND row = node").select(_row_key(), "node")
+            chosen = texts.select(_row_key(), "text").join(wanted, "key").dropDuplicates(["key"])
+            with materialized(_shingle_sets(chosen, settings.width, 1.0, keep=["node"])) as sets:
                 members = _home_members(sets, settings.percent)
-        return cls(documents.select("doc_id", "n_shingles", "representative_id"), members, settings)
+        return cls(documents, members, settings)
 
     def components(self) -> DataFrame:
-        """``documents`` with ``component_id``, the smallest id that links reach. Only spanning links are sought."""
+        """Per row: ``doc_id``, ``n_shingles``, and the smallest ids that links reach and that have an equal set.
+
+        These are ``component_id`` and ``representative_id``, and null only if all those rows lack an id.
+        """
+        labelled = self._labelled()
+        names = labelled.where("row = node").groupBy("component").agg(F.min("representative_id").alias("component_id"))
+        named = lookup(labelled, names, "component", salt_by="row", skewed=True)
+        return named.select("doc_id", "n_shingles", "component_id", "representative_id")
+
+    def keepers(self) -> DataFrame:
+        """``doc_id`` and ``text_hash`` of one row of each component: that of the smallest id, with null last."""
+        first = F.min(F.struct(F.isnull("doc_id"), *_ROW_IDENTITY)).alias("first")
+        return self._labelled().groupBy("component").agg(first).select(*(f"first.{name}" for name in _ROW_IDENTITY))
+
+    def pairs(self) -> DataFrame:
+        """Every link between different sets, as their smallest ids in order, with ``overlap`` and ``similarity``."""
+        members = self.members.withColumns({"component": F.col("node"), "is_loose": F.lit(True)})
+        links = materialize(self._search(self._block_pairs(members), False).distinct())
+        names = self.documents.where("row = node").select("node", "representative_id")
+        for end, other in (("first_id", "second_id"), ("second_id", "first_id")):
+            links = lookup(links, names.toDF(end, f"{end}_name"), end, salt_by=other)
+        ordered = F.array_sort(F.array("first_id_name", "second_id_name"))
+        return links.select(ordered[0].alias("first_id"), ordered[1].alias("second_id"), "overlap", "similarity")
+
+    def _labelled(self) -> DataFrame:
+        """``documents`` with ``component``, the smallest node that links reach. Only spanning links are sought."""
         with using_settings(self.members.sparkSession, _RELEASE_SHUFFLES):
             # The member that shares most is searched with every block of its home, which tends to connect them all.
-            pivot = F.max_by("doc_id", F.struct(F.col("n_shared") / F.col("n_shingles"), "doc_id")).alias("pivot_id")
+            pivot = F.max_by("node", F.struct(F.col("n_shared") / F.col("n_shingles"), "node")).alias("pivot_id")
             crowded = materialize(self.members.groupBy("home").agg(self._n_blocks(), pivot).where("n_blocks > 1"))
-            members = lookup(self.members, crowded, "home", salt_by="doc_id").fillna({"n_blocks": 1})
-            blocks = F.when(F.col("doc_id") == F.col("pivot_id"), F.sequence(F.lit(0), F.col("n_blocks") - 1))
+            members = lookup(self.members, crowded, "home", salt_by="node").fillna({"n_blocks": 1})
+            blocks = F.when(F.col("node") == F.col("pivot_id"), F.sequence(F.lit(0), F.col("n_blocks") - 1))
             tiles = members.withColumn("tile", F.explode(blocks.otherwise(F.array(_block(F.col("n_blocks"))))))
-            labels = connected_components(self._search(tiles.withColumn("component_id", F.col("doc_id")), True))
+            labels = connected_components(self._search(tiles.withColumn("component", F.col("node")), True))
             if not crowded.isEmpty():
-                with materialized(self._links_across_blocks(crowded, labels)) as further:
+                with materialized(self._links_across_blocks(crowded, labels.toDF("node", "component"))) as further:
                     if not further.isEmpty():
                         labels = connected_components(further.select("first_id", "second_id").union(labels))
-
-        labels = labels.withColumnRenamed("doc_id", "representative_id")
-        labelled = lookup(self.documents, labels, "representative_id", salt_by="doc_id", skewed=True)
-        component = F.coalesce("component_id", "representative_id").alias("component_id")
-        return labelled.select("doc_id", "n_shingles", component, "representative_id")
-
-    def pairs(self) -> DataFrame:
-        """Every link between representatives: ``first_id`` below ``second_id``, ``overlap`` and ``similarity``."""
-        members = self.members.withColumns({"component_id": F.col("doc_id"), "is_loose": F.lit(True)})
-        return self._search(self._block_pairs(members), False).distinct()
+            labelled = lookup(self.documents, labels.toDF("node", "component"), "node", salt_by="row", skewed=True)
+            return materialize(labelled.withColumn("component", F.coalesce("component", "node")))
 
     def _n_blocks(self) -> Column:
         load = F.greatest(F.size("lists") / self.settings.block_entries, F.lit(1 / self.settings.block_sets))
@@ -110,9 +128,9 @@ class JaccardJoin:
 
     def _links_across_blocks(self, crowded: DataFrame, labels: DataFrame) -> DataFrame:
         pivots = crowded.join(labels.toDF("pivot_id", "pivot_label"), "pivot_id", "left")
-        members = lookup(self.members, pivots, "home", "inner", salt_by="doc_id").join(labels, "doc_id", "left")
-        members = members.withColumn("component_id", F.coalesce("component_id", "doc_id"))
-        is_loose = F.col("component_id") != F.coalesce("pivot_label", "pivot_id")
+        members = lookup(self.members, pivots, "home", "inner", salt_by="node").join(labels, "node", "left")
+        members = members.withColumn("component", F.coalesce("component", "node"))
+        is_loose = F.col("component") != F.coalesce("pivot_label", "pivot_id")
         return self._search(self._block_pairs(materialize(members.withColumn("is_loose", is_loose))), True)
 
     def _block_pairs(self, members: DataFrame) -> DataFrame:
@@ -128,7 +146,7 @@ class JaccardJoin:
             return F.transform(others, lambda other: F.xxhash64(F.least(own, other), F.greatest(own, other)))
 
         partners = F.filter(F.map_keys("n"), lambda flags: flags.bitwiseOR(F.col("flags")) == _CORE | _LOOSE)
-        placed = lookup(members, materialize(sizes), "home", "inner", salt_by="doc_id")
+        placed = lookup(members, materialize(sizes), "home", "inner", salt_by="node")
         return placed.withColumn("tile", F.explode(F.flatten(F.transform(partners, tiles_with))))
 
     def _search(self, tiles: DataFrame, spanning: bool) -> DataFrame:
@@ -149,7 +167,7 @@ class JaccardJoin:
                 yield pa.record_batch([pa.array(column) for column in zip(*found)], names)
 
         return (
-            tiles.select("home", "tile", "doc_id", "component_id", "n_shingles", "lists", "weights")
+            tiles.select("home", "tile", "node", "component", "n_shingles", "lists", "weights")
             .repartition(shuffle_partitions(tiles.sparkSession), "home", "tile")
             .sortWithinPartitions("home", "tile")
             .mapInArrow(search, "first_id long, second_id long, overlap long, similarity double")
@@ -157,16 +175,21 @@ class JaccardJoin:
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """One row of ``docs`` per group of linked documents, that of the smallest id. Rows without an id all stay."""
-    keepers = JaccardJoin.of(docs, settings).components().where("doc_id = component_id").select("doc_id")
-    rows = docs.select("doc_id", F.xxhash64(F.col("text").cast("string")).alias("hash"), F.struct("*").alias("row"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("hash")))
-    kept = rows.withColumn("place", place).where("place = 1").join(keepers, "doc_id", "left_semi")
-    return kept.select("row.*").union(docs.where("doc_id IS NULL"))
+    """One whole row of ``docs`` per group of linked rows, that of the smallest id. A null id is the last choice."""
+    keepers = JaccardJoin.of(docs, settings).keepers()
+    text_hash = F.xxhash64(F.col("text").cast("string")).alias("text_hash")
+    rows = docs.select("doc_id", text_hash, F.struct("*").alias("row"))
+    kept = rows.withColumn("key", _row_key()).join(keepers.select(_row_key()), "key", "left_semi")
+    return kept.dropDuplicates(["key"]).select("row.*")
+
+
+def _row_key() -> Column:
+    """As a struct, a null id matches a null id."""
+    return F.struct(*_ROW_IDENTITY).alias("key")
 
 
 def _block(n_blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("doc_id", "home"), n_blocks)
+    return F.pmod(F.xxhash64("node", "home"), n_blocks)
 
 
 def _python_lists(lists: pa.ListArray) -> Iterator[list[int]]:
@@ -174,7 +197,7 @@ def _python_lists(lists: pa.ListArray) -> Iterator[list[int]]:
     return (values[start:stop].tolist() for start, stop in pairwise(lists.offsets.to_numpy()))
 
 
-def _shingle_sets(texts: DataFrame, width: int, hash_share: float) -> DataFrame:
+def _shingle_sets(texts: DataFrame, width: int, hash_share: float, keep: list[str]) -> DataFrame:
     """Each text's number of shingles, a signature of their set, and those in the lowest part of the hash range."""
     highest = np.uint64(min(int(hash_share * 2**64), 2**64 - 1))
 
@@ -189,37 +212,39 @@ def _shingle_sets(texts: DataFrame, width: int, hash_share: float) -> DataFrame:
         return [np.diff(offsets), signatures, lists_of(shingles[low].view(np.int64), np.searchsorted(low, offsets))]
 
     schema = "n_shingles long, signature binary, shingles array<long>"
-    return map_text_blocks(texts, compute, schema, keep=["doc_id", "text_hash"], block_bytes=1 << 18)
+    return map_text_blocks(texts, compute, schema, keep=keep, block_bytes=1 << 18)
 
 
 def _screen(texts: DataFrame, settings: JoinSettings) -> DataFrame:
-    """One row per document, telling whether it may link at all and which document represents its set."""
+    """Number the rows, and tell for each whether it may link at all and which row is the ``node`` of its set."""
     hash_share = _SCREENING_MARGIN * (100 - settings.percent) / 100
-    with materialized(_shingle_sets(texts, settings.width, hash_share)) as rows:
-        postings = rows.select(F.explode("shingles").alias("shingle"), "doc_id")
-        owners = postings.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
-        private = owners.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("n_private"))
-        standing = F.max(F.struct("text_hash", "n_shingles", "signature")).alias("row")
-        per_id = rows.groupBy("doc_id").agg(standing, F.count("*").alias("n_rows")).select("doc_id", "row.*", "n_rows")
+    sets = _shingle_sets(texts, settings.width, hash_share, keep=_ROW_IDENTITY)
+    # The numbers are stored as they are made, so no retried task can change them.
+    with materialized(sets.withColumn("row", F.monotonically_increasing_id())) as rows:
+        postings = rows.select(F.explode("shingles").alias("shingle"), "row")
+        owners = postings.groupBy("shingle").agg(F.count("*").alias("n"), F.min("row").alias("row"))
+        private = owners.where("n = 1").groupBy("row").agg(F.count("*").alias("n_private"))
         few_private = 100 * F.coalesce("n_private", F.lit(0)) <= (100 - settings.percent) * F.col("n_shingles")
-        may_link = (F.col("n_shingles") > 0) & (few_private | (F.col("n_rows") > 1))
-        screened = materialize(per_id.join(private, "doc_id", "left").withColumn("may_link", may_link))
+        may_link = (F.col("n_shingles") > 0) & few_private
+        screened = materialize(rows.drop("shingles").join(private, "row", "left").withColumn("may_link", may_link))
 
-    classes = screened.where("may_link").groupBy("signature").agg(F.min("doc_id").alias("least_id"))
-    classed = lookup(screened, classes, "signature", salt_by="doc_id", skewed=True)
-    representative = F.coalesce("least_id", "doc_id").alias("representative_id")
-    return materialize(classed.select("doc_id", "text_hash", "n_shingles", "may_link", representative))
+    least = F.min("row").alias("least_row"), F.min("doc_id").alias("least_id")
+    classes = screened.where("may_link").groupBy("signature").agg(*least)
+    classed = lookup(screened, classes, "signature", salt_by="row", skewed=True)
+    node = F.coalesce("least_row", "row").alias("node")
+    name = F.coalesce("least_id", "doc_id").alias("representative_id")
+    return materialize(classed.select(*_ROW_IDENTITY, "row", "n_shingles", "may_link", node, name))
 
 
 def _home_members(sets: DataFrame, percent: int) -> DataFrame:
     """One row per set and home of its prefix lists, with all the set's lists and weights."""
-    postings = sets.select(F.explode("shingles").alias("shingle"), "doc_id")
-    identity = [F.count("*").alias("n_sets"), F.min("doc_id").alias("home"), F.bit_xor(F.xxhash64("doc_id")).alias("x")]
+    postings = sets.select(F.explode("shingles").alias("shingle"), "node")
+    identity = [F.count("*").alias("n_sets"), F.min("node").alias("home"), F.bit_xor(F.xxhash64("node")).alias("x")]
     shared = postings.groupBy("shingle").agg(*identity).where("n_sets > 1")
     merged = shared.groupBy("n_sets", "home", "x").agg(F.min("shingle").alias("shingle"), F.count("*").alias("weight"))
 
     # A list's reach is the overlap that a pair can still attain if this is the rarest list they share.
-    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("n_sets"), F.desc("home"), "shingle")
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("n_sets"), F.desc("home"), "shingle")
     reach = F.sum("weight").over(commonest_first.rowsBetween(Window.unboundedPreceding, 0))
 
     def homes(numerator: int, denominator: int) -> Column:
@@ -227,11 +252,11 @@ def _home_members(sets: DataFrame, percent: int) -> DataFrame:
         return F.array_distinct(reaching["home"])
 
     with materialized(merged) as lists:
-        entries = lookup(postings, lists, "shingle", "inner", salt_by="doc_id").withColumn("reach", reach)
+        entries = lookup(postings, lists, "shingle", "inner", salt_by="node").withColumn("reach", reach)
         own_lists = F.collect_list(F.struct("shingle", "weight", "home", "reach")).alias("entries")
-        vectors = entries.groupBy("doc_id").agg(own_lists, F.max("reach").alias("n_shared"))
+        vectors = entries.groupBy("node").agg(own_lists, F.max("reach").alias("n_shared"))
         members = (
-            vectors.join(sets.select("doc_id", "n_shingles"), "doc_id")
+            vectors.join(sets.select("node", "n_shingles"), "node")
             .withColumn("core_homes", homes(2 * percent, 100 + percent))
             .withColumn("home", F.explode(homes(percent, 100)))
             .withColumn("is_core", F.array_contains("core_homes", F.col("home")))

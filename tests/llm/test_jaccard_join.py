@@ -102,4 +102,16 @@ def test_one_row_per_group_stays_whatever_its_columns(spark):
     docs = corpus.awkward(spark, *names).unionByName(other_text, allowMissingColumns=True)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert Counter(row.doc_id for row in kept.collect()) == Counter({None, *range(len(corpus.ODD_TEXTS))} - {5})
+    assert Counter(row.doc_id for row in kept.collect()) == Counter([10, *{None, *range(len(corpus.ODD_TEXTS))} - {5}])
+
+
+@pytest.mark.parametrize("name", [int, str], ids=["numbers", "text_ids"])
+def test_repeated_and_null_ids_lose_no_row_and_no_link(spark, name):
+    a, b, c = (corpus.prose(seed, 100) for seed in range(3))
+    rows = [(1, a), (1, b), (2, a), (3, f"{b} more"), (None, f"{a} more"), (None, c), (None, c), (None, f"{c} more")]
+    ids = [None if doc_id is None else name(doc_id) for doc_id, _ in rows]
+    docs = spark.createDataFrame(pa.table({"doc_id": ids, "text": [text for _, text in rows]}))
+    found = JaccardJoin.of(docs).components().select("doc_id", "component_id").collect()
+    assert Counter(map(tuple, found)) == Counter(zip(ids, [name(1)] * 5 + [None] * 3))
+    kept = Counter((row.doc_id, row.text.removesuffix(" more")) for row in drop_near_duplicates(docs).collect())
+    assert kept == Counter([(name(1), a), (name(1), b), (None, c)])
