@@ -4,42 +4,126 @@ A configuration is a multiset of lengths that fits one sequence. The linear prog
 as fractional amounts of configurations, that cover the histogram. Its size depends on the capacity, not on the corpus.
 """
 
+import logging
 from bisect import bisect_left, insort
 from collections import Counter
+from collections.abc import Iterator
+from itertools import takewhile
 
 import numpy as np
 
+logger = logging.getLogger(__name__)
+
 Configuration = tuple[tuple[int, int], ...]
+Plan = list[tuple[Configuration, int]]
 
-MAX_PRICINGS = 40
+MAX_PRICINGS, REPEAT_PRICINGS = 40, 6
 STEPS_PER_PRICING = 60
 WEIGHT_RATE = 0.1
 TOLERANCE = 2e-4
+# Of the sequences that rounding down leaves open, this share is fixed before the program is solved again.
+ROUNDED_UP_SHARE = 0.9
+# Rounding only these shares of the amounts holds back short pieces, which close the gaps of the last sequences.
+CAUTIOUS_SHARES = (0.5, 0.75, 0.9)
 # Among equally valuable fillings this prefers the one of fewest pieces, which leaves short pieces for other gaps.
 PIECE_CHARGE = 1e-7
 
 
-def plan_sequences(counts: np.ndarray) -> list[tuple[Configuration, int]]:
+def plan_sequences(counts: np.ndarray) -> Plan:
     """Configurations of (length, copies) pairs, each with its number of sequences, that hold exactly ``counts``.
 
-    ``counts[n]`` is the number of pieces of length ``n``, from 0 (ignored) to the capacity. The program's amounts are
-    rounded down, and the pieces that this leaves over go, longest first, into the tightest gap that takes them.
+    ``counts[n]`` is the number of pieces of length ``n``, from 0 (ignored) to the capacity. The program is rounded in
+    stages. Its knapsack assumes any number of pieces of each length, so what a stage leaves over is combined by a
+    knapsack over the pieces at hand, or by best fit. Earlier stages are tried only while the plan is over a millionth
+    above the lower bound. As the first stage places nothing, no plan is worse than best fit alone.
+    """
+    counts = np.append(0, counts[1:]).astype(np.int64)
+    fewest_possible = -(-sum(n * length for length, n in enumerate(counts.tolist())) // (len(counts) - 1))
+    good_enough, best = min(fewest_possible * 1.000001, n_sequences_of(place_by_best_fit([], counts))), None
+    for plan, left in reversed(list(rounding_stages(counts))):
+        completed = plan + _fullest_fillings(left), place_by_best_fit(plan, left)
+        best = min(completed if best is None else (best, *completed), key=n_sequences_of)
+        if n_sequences_of(best) <= good_enough:
+            break
+    return best
+
+
+def n_sequences_of(plan: Plan) -> int:
+    return sum(n_sequences for _, n_sequences in plan)
+
+
+def rounding_stages(counts: np.ndarray) -> Iterator[tuple[Plan, np.ndarray]]:
+    """Ever more whole sequences from the program, each time with the histogram that they leave over.
+
+    The program is solved again for what is left, as long as that places most of it.
     """
-    left = counts.astype(np.int64)
-    left[0] = 0
-    if not left.any():
-        return []
-    plan = []
-    for configuration, amount in sorted(solve_configuration_program(left).items(), key=lambda entry: -entry[1]):
-        n_sequences = int(min(amount + 0.05, *(left[length] // copies for length, copies in configuration)))
-        if n_sequences:
-            plan.append((configuration, n_sequences))
-            for length, copies in configuration:
-                left[length] -= copies * n_sequences
-    return _place_leftovers(plan, left)
-
-
-def solve_configuration_program(counts: np.ndarray) -> dict[Configuration, float]:
+    plan, left = [], counts
+    yield plan, left
+    while left.any():
+        amounts = solve_configuration_program(left, REPEAT_PRICINGS if plan else MAX_PRICINGS)
+        for share in () if plan else CAUTIOUS_SHARES:
+            yield _rounded({configuration: share * amount for configuration, amount in amounts.items()}, left)
+        n_before, (more, left) = left.sum(), _rounded(amounts, left)
+        plan = plan + more
+        yield plan, left
+        if 2 * left.sum() > n_before:
+            return
+
+
+def _fullest_fillings(counts: np.ndarray) -> Plan:
+    """Again and again, the longest piece left with those that fill its sequence best and are as long as possible."""
+    plan, capacity = [], len(counts) - 1
+    left = {length: int(counts[length]) for length in range(capacity, 0, -1) if counts[length]}
+    while left:
+        pieces = _fullest_subset(left, capacity)
+        n_sequences = min(left[length] // copies for length, copies in pieces.items())
+        plan.append((tuple(sorted(pieces.items())), n_sequences))
+        for length, copies in pieces.items():
+            left[length] -= copies * n_sequences
+            if not left[length]:
+                del left[length]
+    return plan
+
+
+def _fullest_subset(available: dict[int, int], capacity: int) -> Counter:
+    """The first of the pieces, which come by falling length, and the others that leave the least room beside it."""
+    longest = next(iter(available))
+    free = capacity - longest
+    pieces = (length for length, n in available.items() for _ in range(min(n - (length == longest), free // length)))
+    # Bit r is set if some of the pieces so far leave exactly the room r.
+    rooms, steps = 1 << free, []
+    for length in takewhile(lambda _: not rooms & 1, pieces):
+        steps.append((length, rooms))
+        rooms |= rooms >> length
+    chosen, room = Counter([longest]), (rooms & -rooms).bit_length() - 1
+    for length, before in reversed(steps):
+        if not before >> room & 1:
+            chosen[length] += 1
+            room += length
+    return chosen
+
+
+def _rounded(amounts: dict[Configuration, float], counts: np.ndarray) -> tuple[Plan, np.ndarray]:
+    """Round all amounts down, and then the largest fractions up, as far as there are pieces for them."""
+    left, taken = counts.copy(), Counter()
+
+    def take(configuration: Configuration, wanted: float) -> int:
+        n_sequences = int(min(wanted, *(left[length] // copies for length, copies in configuration)))
+        for length, copies in configuration:
+            left[length] -= copies * n_sequences
+        taken[configuration] += n_sequences
+        return n_sequences
+
+    for configuration in sorted(amounts, key=amounts.get, reverse=True):
+        take(configuration, amounts[configuration] + 0.05)
+    n_open = ROUNDED_UP_SHARE * (sum(amounts.values()) - taken.total())
+    for configuration in sorted(amounts, key=lambda configuration: taken[configuration] - amounts[configuration]):
+        if n_open > 0:
+            n_open -= take(configuration, 1)
+    return list((+taken).items()), left
+
+
+def solve_configuration_program(counts: np.ndarray, max_pricings: int = MAX_PRICINGS) -> dict[Configuration, float]:
     """Fractional amounts of configurations, by multiplicative weights.
 
     Every length has a weight, which is multiplied up while the length is short of cover and down while it has too
@@ -51,7 +135,7 @@ def solve_configuration_program(counts: np.ndarray) -> dict[Configuration, float
     weights = np.where(present, np.arange(capacity + 1) / capacity, 0.0)
     amounts: dict[Configuration, float] = {}
     lower_bound, n_needed = 0.0, np.inf
-    for pricing in range(MAX_PRICINGS):
+    for pricing in range(max_pricings):
         worth, choice = _knapsack(weights)
         lower_bound = max(lower_bound, weights @ counts / worth[capacity])
         if n_needed <= lower_bound * (1 + TOLERANCE) + 0.5:
@@ -72,6 +156,9 @@ def solve_configuration_program(counts: np.ndarray) -> dict[Configuration, float
         n_needed = amount.sum() + uncovered[1:] @ (1 / (capacity // np.arange(1, capacity + 1)))
         matters = np.bincount(owner, copies * amount[owner] / counts[lengths]) > 1e-3
         amounts = {key: value for key, value, stays in zip(amounts, amount.tolist(), matters) if stays}
+    else:
+        level = logging.WARNING if max_pricings == MAX_PRICINGS else logging.INFO
+        logger.log(level, "Pricing reached its limit at %.1f sequences, with a bound of %.1f.", n_needed, lower_bound)
     return amounts
 
 
@@ -104,7 +191,7 @@ def _best_configurations(
     return list(found)
 
 
-def _place_leftovers(plan: list[tuple[Configuration, int]], left: np.ndarray) -> list[tuple[Configuration, int]]:
+def place_by_best_fit(plan: Plan, left: np.ndarray) -> Plan:
     """Best fit on whole groups of equal sequences, so that the work doesn't grow with the counts."""
     capacity = len(left) - 1
     groups = sorted((capacity - sum(size * n for size, n in held), held, n_sequences) for held, n_sequences in plan)

@@ -9,7 +9,13 @@ from hypothesis import strategies as st
 
 from scoreloom.llm.bpe import encode_texts, load_vocabulary
 from scoreloom.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
-from scoreloom.llm.packing_plan import plan_sequences, solve_configuration_program
+from scoreloom.llm.packing_plan import (
+    n_sequences_of,
+    place_by_best_fit,
+    plan_sequences,
+    rounding_stages,
+    solve_configuration_program,
+)
 from scoreloom.llm.queries import packed_pieces
 from tests.helpers import to_pandas
 from tests.llm import corpus
@@ -47,8 +53,28 @@ def test_every_token_is_placed_once_in_nearly_the_fewest_sequences(spark, corpus
 
 @settings(deadline=None, max_examples=40)
 @given(st.lists(st.sampled_from([0, 0, 1, 2, 7, 1_000, 10**12]), min_size=1, max_size=24))
-def test_any_histogram_is_held_exactly(counts):
-    n_sequences(np.array([0, *counts]))
+def test_any_histogram_is_held_exactly_and_in_no_more_sequences_than_by_best_fit(counts):
+    counts = np.array([0, *counts])
+    assert n_sequences(counts) <= n_sequences_of(place_by_best_fit([], counts))
+
+
+def test_small_cases_against_exhaustive_search():
+    def fewest(pieces: list[int], rooms: tuple[int, ...] = ()) -> int:
+        if not pieces:
+            return len(rooms)
+        places = (place for place, room in enumerate((*rooms, 20)) if room >= pieces[0])
+        return min(fewest(pieces[1:], (*rooms[:at], (*rooms, 20)[at] - pieces[0], *rooms[at + 1 :])) for at in places)
+
+    cases = np.random.default_rng(0).integers(3, 14, (60, 8))
+    excess = [n_sequences(np.bincount(pieces, minlength=21)) - fewest(pieces.tolist()) for pieces in cases]
+    assert set(excess) <= {0, 1} and sum(excess) <= 1
+
+
+def test_the_program_itself_places_most_pieces():
+    counts = np.bincount(np.random.default_rng(0).lognormal(4, 1, 5_000).astype(int) % 512 + 1, minlength=513)
+    final = plan_sequences(counts)
+    left_over = min(left.sum() for plan, left in rounding_stages(counts) if final[: len(plan)] == plan)
+    assert left_over < 0.15 * counts.sum() and n_sequences_of(final) == math.ceil(counts @ np.arange(513) / 512)
 
 
 @pytest.mark.parametrize("scale", [1, 10**9])
