@@ -4,10 +4,14 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A notice. Phrases in brackets are mandatory, and the other words only add to the score."""
+    """A notice. Phrases in brackets are mandatory, and the other words only add to the score.
+
+    It doesn't match where one of ``not_before`` follows its first key phrase, and so names a narrower licence.
+    """
 
     label: str
     wording: str
+    not_before: tuple[str, ...] = ()
 
 
 BASE_PHRASES = (
@@ -16,6 +20,9 @@ BASE_PHRASES = (
     Template("reserved", "[All rights reserved]"),
 )
 
+# The words with which the Creative Commons restrictions begin.
+_CC_TERMS = ("nc", "nd", "sa", "non", "noncommercial", "no", "noderivatives", "noderivs", "share", "sharealike")
+
 # Names and opening sentences of public licences, labelled with their lower-cased SPDX identifiers or family names.
 NOTICES = (
     Template("agpl", "under the terms of the GNU [Affero General Public License]"),
@@ -25,12 +32,21 @@ NOTICES = (
     Template("bsd-2-clause", "[BSD 2-Clause] License"),
     Template("bsd-3-clause", "[BSD 3-Clause] License"),
     Template("bsl-1.0", "Distributed under the [Boost Software License], Version [1.0]"),
-    Template("cc-by", "licensed under a [Creative Commons Attribution] License"),
-    Template("cc-by-nc", "under [CC BY-NC]"),
-    Template("cc-by-nc", "[Creative Commons Attribution-NonCommercial]"),
+    Template("cc-by", "licensed under a [Creative Commons Attribution] License", _CC_TERMS),
+    Template("cc-by-nc", "under [CC BY-NC]", ("nd", "sa")),
+    Template("cc-by-nc", "[Creative Commons Attribution-NonCommercial]", ("noderivatives", "noderivs", "sharealike")),
+    Template("cc-by-nc", "[Creative Commons Attribution Non-Commercial]"),
+    Template("cc-by-nc-nd", "under [CC BY-NC-ND]"),
+    Template("cc-by-nc-nd", "[Creative Commons Attribution-NonCommercial-NoDerivatives]"),
+    Template("cc-by-nc-nd", "[Creative Commons Attribution-NonCommercial-NoDerivs]"),
+    Template("cc-by-nc-sa", "under [CC BY-NC-SA]"),
+    Template("cc-by-nc-sa", "[Creative Commons Attribution-NonCommercial-ShareAlike]"),
     Template("cc-by-nd", "under [CC BY-ND]"),
+    Template("cc-by-nd", "[Creative Commons Attribution-NoDerivatives]"),
+    Template("cc-by-nd", "[Creative Commons Attribution-NoDerivs]"),
     Template("cc-by-sa", "under [CC BY-SA]"),
     Template("cc-by-sa", "[Creative Commons Attribution-ShareAlike]"),
+    Template("cc-by-sa", "[Creative Commons Attribution Share Alike]"),
     Template("cc0-1.0", "[CC0 1.0] Universal"),
     Template("epl", "under the terms of the [Eclipse Public License]"),
     Template("gfdl", "under the terms of the [GNU Free Documentation License]"),

@@ -10,18 +10,19 @@ import re
 import string
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.llm.expressions import bind, constant
 from scoreloom.llm.license_templates import BASE_PHRASES, NOTICES, Template
+from scoreloom.sources.stored import VersionedFolder
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _TEMPLATES_TYPE = """array<struct<label: string, words: array<string>, weights: array<double>,
-    phrases: array<struct<place: int, words: array<string>>>>>"""
+    phrases: array<struct<place: int, words: array<string>>>, not_before: array<string>>>"""
 # A candidate is one number: its template times this, plus the word at which the first key phrase would stand.
 _STRIDE = 1 << 32
 
@@ -67,6 +68,16 @@ class LicenseIndex:
         n_docs = counts.get("", 0)
         return cls(templates, {word: 1 + math.log((1 + n_docs) / (1 + counts.get(word, 0))) for word in vocabulary})
 
+    def save(self, store: VersionedFolder) -> None:
+        """Keep the index, so that later scans need no counting pass."""
+        store.add_version(**asdict(self))
+
+    @classmethod
+    def load(cls, store: VersionedFolder) -> "LicenseIndex":
+        saved = store.details()
+        templates = tuple(Template(label, wording, tuple(terms)) for label, wording, terms in saved["templates"])
+        return cls(**saved | {"templates": templates})
+
     def scan(self, docs: DataFrame) -> DataFrame:
         """Add ``n_words`` and ``matches``, a list of (``word``, ``template``, ``label``, ``score``) in text order.
 
@@ -102,12 +113,12 @@ class LicenseIndex:
         return F.when(has_rare_word, within_text).otherwise(F.array())
 
     def _verified(self, candidate: Column, words: Column) -> Column:
-        """The match at a candidate. Its score is null if a key phrase is missing."""
+        """The match at a candidate. Its score is null if a key phrase is missing, or names a narrower licence."""
         entries = []
         for template in self.templates:
             listed, phrases = _parse(template)
             weights = [self.idf[word] for word in listed]
-            entries.append({"label": template.label, "words": listed, "weights": weights, "phrases": phrases})
+            entries.append(template._asdict() | {"words": listed, "weights": weights, "phrases": phrases})
         number, at = F.shiftright(candidate, 32).cast("int"), (candidate % _STRIDE).cast("int")
 
         def stands(phrase: Column, place: Column, drift: Column) -> Column:
@@ -129,7 +140,10 @@ class LicenseIndex:
                 template.words,
                 lambda word, place: stands(F.array(word), start + place, drift).cast("int") * template.weights[place],
             )
-            score = F.when(~F.array_contains(has_phrase, False), total(earned) / total(template.weights))
+            next_word = F.get(words, at + F.size(template.phrases[0].words))
+            is_narrower = F.array_contains(template.not_before, next_word).eqNullSafe(True)
+            is_match = ~F.array_contains(has_phrase, False) & ~is_narrower
+            score = F.when(is_match, total(earned) / total(template.weights))
             fields = {"word": at, "template": number, "label": template.label, "score": score}
             return F.struct(*(value.alias(name) for name, value in fields.items()))
 

@@ -1,14 +1,16 @@
 """The notices here are made up for the tests, and license nothing."""
 
+import itertools
 import random
 import re
 
 import pytest
 
 from scoreloom.llm.license_templates import NOTICES, Template
-from scoreloom.llm.licenses import LicenseIndex
+from scoreloom.llm.licenses import WORD, LicenseIndex
 from scoreloom.llm.queries import license_findings
 from scoreloom.llm.queries_sql import LICENSE_PHRASE_PLACES
+from scoreloom.sources.stored import VersionedFolder
 from tests.helpers import assert_same_rows, plan_of
 from tests.llm import corpus
 
@@ -44,6 +46,38 @@ def test_every_notice_is_found_deep_in_a_text(spark):
     assert [labels[notice.label] for notice, labels in zip(NOTICES, found)] == [1] * len(NOTICES) and clean == {}
 
 
+def test_a_restricted_licence_is_not_taken_for_a_freer_one(spark):
+    names = ["Attribution 4.0", "Attribution-NonCommercial 4.0", "Attribution-NonCommercial-ShareAlike"]
+    found = scanned(spark, [*(f"under a Creative Commons {name} License" for name in names), "CC BY-NC-SA", "CC BY-NC"])
+    of_short_names = [{"cc-by", "cc-by-nc-sa"}, {"cc-by", "cc-by-nc"}]
+    assert list(map(set, found)) == [{"cc-by"}, {"cc-by-nc"}, {"cc-by-nc-sa"}, *of_short_names]
+
+
+def test_a_saved_index_finds_what_trying_every_template_at_every_word_finds(spark, tmp_path):
+    def matches(words: list[str]):
+        def stands(phrase: list[str], place: int, drift: int) -> bool:
+            return any(words[at : at + len(phrase)] == phrase for at in range(max(place - drift, 0), place + drift + 1))
+
+        for at, (number, template) in itertools.product(range(len(words)), enumerate(index.templates)):
+            parts = [re.findall(WORD, part) for part in re.split(r"[][]", template.wording.lower())]
+            places = list(itertools.accumulate(map(len, parts), initial=at - len(parts[0])))
+            has_phrases = all(stands(parts[n], places[n], 3 * (n > 1)) for n in range(1, len(parts), 2))
+            if has_phrases and not any(stands([word], places[2], 0) for word in template.not_before):
+                listed = list(enumerate(itertools.chain(*parts), places[0]))
+                earned = sum(index.idf[word] for place, word in listed if stands([word], place, 3))
+                if (score := earned / sum(index.idf[word] for _, word in listed)) >= index.min_score:
+                    yield at, number, template.label, pytest.approx(score)
+
+    draw = random.Random(0)
+    notices = (" ".join(notice.wording for notice in draw.sample(NOTICES, 3)).split() for _ in range(80))
+    docs = corpus.frame(spark, [" ".join(word for word in notice if draw.random() < 0.9) for notice in notices])
+    index, store = LicenseIndex.fit(docs), VersionedFolder(spark, str(tmp_path))
+    index.save(store)
+    assert LicenseIndex.load(store) == index
+    for row in LicenseIndex.load(store).scan(docs).collect():
+        assert list(map(tuple, row.matches)) == list(matches(re.findall(WORD, row.text.lower())))
+
+
 def test_key_phrases_are_mandatory_and_other_words_only_score(spark):
     texts = [
         "Licensed under the Apache License, Version 2.0",
