@@ -1,5 +1,6 @@
 """A quality score learned from pairs of a better and a worse document, by the Bradley-Terry model."""
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -13,6 +14,8 @@ from scoreloom.llm.samples import sample_labels, with_texts
 from scoreloom.llm.text_statistics import MEANS, SHARES, byte_counts, measure
 from scoreloom.sources.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 N_STATISTICS = len(SHARES) + len(MEANS) + 1
 N_WORD_BUCKETS = 1_024
 N_FEATURES = N_STATISTICS + 256 + N_WORD_BUCKETS
@@ -24,12 +27,16 @@ _BIN_WIDTH, _STRENGTH_LIMIT = 1 / 256, 64.0
 
 @dataclass(frozen=True)
 class RankingSettings:
-    """At most ``max_documents`` labelled ones are paired, each good one with ``n_partners`` bad ones."""
+    """At most ``max_documents`` labelled ones are paired, each good one with ``n_partners`` bad ones.
+
+    Descent ends once the loss is surely within ``tolerance`` of its least, or with a warning after ``max_steps``.
+    """
 
     max_documents: int = 8_000
     n_partners: int = 8
     penalty: float = 3e-4
-    n_steps: int = 400
+    tolerance: float = 1e-5
+    max_steps: int = 5_000
 
 
 def text_features(texts: pa.StringArray) -> np.ndarray:
@@ -120,10 +127,13 @@ def fit_strengths(features: np.ndarray, pairs: np.ndarray, settings: RankingSett
     curvature = 1.1 * np.linalg.norm(direction) / 4 + settings.penalty
 
     weights = ahead = np.zeros(features.shape[1])
-    for step in range(settings.n_steps):
+    for step in range(settings.max_steps):
         slope = settings.penalty * ahead - mean_difference(0.5 - 0.5 * np.tanh(margins(ahead) / 2))
         weights, previous = ahead - slope / curvature, weights
+        if slope @ slope <= 2 * settings.penalty * settings.tolerance:
+            return weights
         ahead = weights + step / (step + 3) * (weights - previous)
+    logger.warning("The ranking was still improving after its %d steps.", settings.max_steps)
     return weights
 
 

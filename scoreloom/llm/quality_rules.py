@@ -1,5 +1,6 @@
 """Quality filtering by a short, readable list of threshold rules that is learned from labelled documents."""
 
+import logging
 import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from scoreloom.llm.samples import sample_labels, with_texts
 from scoreloom.llm.text_statistics import MEANS, SHARES, with_statistics
 
+logger = logging.getLogger(__name__)
+
 RULE_STATISTICS = (*SHARES, *MEANS, "n_words")
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -35,6 +38,7 @@ class RuleSettings:
     """Rules are learned from at most ``max_rows`` labelled documents.
 
     A rule must newly reject ``min_cover`` bad ones, and ``min_precision`` of all it newly rejects must be bad.
+    ``max_rules`` and ``max_conditions`` keep the list readable, and reaching either is reported.
     """
 
     max_rows: int = 20_000
@@ -80,6 +84,9 @@ class DecisionList:
                 break
             rules.append(rule)
             uncovered &= ~covered
+        if len(rules) == settings.max_rules or settings.max_conditions in map(len, rules):
+            n_missed = np.count_nonzero(uncovered & is_bad)
+            logger.warning("The rules reached max_rules or max_conditions, and miss %d bad examples.", n_missed)
         return cls(tuple(rules))
 
     def first_match(self) -> Column:

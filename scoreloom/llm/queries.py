@@ -106,7 +106,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn to rank documents from three quarters of the quality labels, and score and judge every one."""
     docs, labels = read_documents(spark, data_dir), read_table(spark, data_dir, "labels").where(~is_held_out(4))
-    ranker = QualityRanker.fit(docs, preferences_from_labels(labels))
+    ranker = QualityRanker.fit(docs, preferences_from_labels(labels.join(docs, "doc_id", "left_semi")))
     scored = threshold_by_quantile(ranker.strengths(docs), labels=labels)
     return scored.select("doc_id", is_held_out(4).alias("held_out"), "score", "predicted", "strength")
 

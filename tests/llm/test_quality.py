@@ -1,10 +1,12 @@
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from scoreloom.llm import quality_ranking as ranking
-from scoreloom.llm.quality_rules import Condition, DecisionList
+from scoreloom.llm.quality_rules import Condition, DecisionList, RuleSettings
 from scoreloom.llm.queries import quality_scores, read_table, rule_verdicts
 from scoreloom.llm.queries_sql import TEXT_COUNTS
 from scoreloom.llm.samples import is_held_out, sample_labels
@@ -20,6 +22,52 @@ def test_counts_equal_sql_and_verdicts_follow_the_labels(spark, corpus_dir):
     assert (rows.kept == rows.quality)[~rows.base_failed].mean() >= 0.95
 
 
+def test_counts_and_verdicts_equal_plain_python(spark, odd_corpus_dir):
+    docs, labels = (read_table(spark, odd_corpus_dir, name) for name in ("documents", "labels"))
+    learned = DecisionList.fit(docs, labels)
+    for row in learned.apply(docs).collect():
+        words, text = corpus.words_of(row.text), row.text or ""
+        lines = [line for line in text.split("\n") if corpus.words_of(line)]
+        windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+        seen = Counter(windows)
+        repeated = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
+        counts = len(words), len(b"".join(words).decode()), sum(map(text.count, "#*$%&|<>"))
+        assert (row.n_words, row.word_chars, row.n_symbols) == counts
+        assert (row.n_dup_lines, row.n_repeat_words) == (len(lines) - len(set(lines)), len(repeated))
+        rejected = any(all((row[name] > limit) == above for name, above, limit in rule) for rule in learned.rules)
+        assert row.kept == (len(words) >= 10 and 5 * len(repeated) <= len(words) and not rejected)
+
+
+def test_limits_are_not_reached_in_silence(caplog):
+    x = np.random.default_rng(0).random((2, 500))
+    DecisionList.learn({"x": x[0], "y": x[1]}, (x > 0.8).any(axis=0), RuleSettings(max_rules=1))
+    ranking.fit_strengths(x.T, np.arange(500).reshape(-1, 2), ranking.RankingSettings(max_steps=1))
+    assert "reached max_rules" in caplog.text and "still improving" in caplog.text
+
+
+def test_the_ranking_reaches_the_loss_that_newtons_method_does():
+    draw, chosen = np.random.default_rng(2), ranking.RankingSettings()
+    features = draw.normal(size=(80, 6))
+    pairs = np.array([sorted(pair, key=lambda row: -features[row, 0]) for pair in draw.integers(0, 80, (400, 2))])
+    differences, best = features[pairs[:, 0]] - features[pairs[:, 1]], np.zeros(6)
+
+    def loss(weights: np.ndarray) -> float:
+        return np.logaddexp(0, -differences @ weights).mean() + chosen.penalty * weights @ weights / 2
+
+    for _ in range(30):
+        upset = 1 / (1 + np.exp(differences @ best))
+        curvature = differences.T * (upset * (1 - upset)) @ differences / len(pairs) + chosen.penalty * np.eye(6)
+        best -= np.linalg.solve(curvature, chosen.penalty * best - upset @ differences / len(pairs))
+    assert loss(ranking.fit_strengths(features, pairs, chosen)) == pytest.approx(loss(best), abs=chosen.tolerance)
+
+
+def test_the_cut_misjudges_as_few_labels_as_any_other(spark):
+    rows = spark.range(200).selectExpr("id AS doc_id", "id / 10 AS strength", "int(id + hash(id) % 40 > 60) AS quality")
+    quality = to_pandas(rows, "doc_id").quality
+    predicted = to_pandas(ranking.threshold_by_quantile(rows, labels=rows), "doc_id").predicted
+    assert (predicted != quality).sum() == min(((quality.index >= cut) != quality).sum() for cut in range(200))
+
+
 def test_rules_carry_over_to_new_and_very_long_texts(spark, odd_corpus_dir):
     rules = DecisionList.fit(*(read_table(spark, odd_corpus_dir, name) for name in ("documents", "labels")))
     good = [corpus.prose(seed, n_words) for seed, n_words in enumerate([40, 200, 30_000], 500)]
