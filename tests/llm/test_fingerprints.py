@@ -1,3 +1,5 @@
+from itertools import groupby, pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -5,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from scoreloom.llm.blocks import ODD_MULTIPLIER, mix
 from scoreloom.llm.fingerprints import fingerprint_texts, likeness, phrase_levels, with_fingerprints
 from tests.helpers import plan_of
 from tests.llm import corpus
@@ -14,6 +17,37 @@ def levels(text: str) -> list[list[int]]:
     return [names.tolist() for names, _ in phrase_levels(pa.array([text]))]
 
 
+def plain_levels(text: str) -> list[list[int]]:
+    """The same parsing, name by name."""
+
+    def scrambled(value: int) -> int:
+        return int(mix(np.array([value % 2**64], np.uint64))[0])
+
+    def tossed(before: int, own: int) -> int:
+        bit = next(place for place in range(64) if (before ^ own) >> place & 1)
+        return 2 * bit + (own >> bit & 1)
+
+    def named(phrase: list[int]) -> int:
+        total = sum(scrambled(name + place * int(ODD_MULTIPLIER)) for place, name in enumerate(phrase))
+        return total % 2**64 if len(phrase) > 1 else phrase[0]
+
+    found = [[scrambled(byte + 1) for byte in f"{text}\n".encode()]]
+    while len(found) == 1 or len(found[-1]) > 1:
+        runs = [(name, len(list(run))) for name, run in groupby(found[-1])]
+        names = colours = [scrambled(name + length) if length > 1 else name for name, length in runs]
+        for _ in range(4):
+            colours = [colours[0] & 1, *(tossed(*pair) for pair in pairwise(colours))]
+        peaks = [at for at in range(1, len(names) - 1) if colours[at - 1] < colours[at] > colours[at + 1]]
+        found.append([named(names[start:stop]) for start, stop in pairwise([0, *peaks, len(names)])])
+    return found[1:]
+
+
+@settings(deadline=None)
+@given(st.text("ab ", max_size=200) | st.text())
+def test_parsing_equals_a_plain_parser(text):
+    assert levels(text) == plain_levels(text)
+
+
 @settings(deadline=None, max_examples=40)
 @given(st.text(), st.text())
 def test_a_passage_keeps_its_interior_names_at_any_offset(before, after):
@@ -44,8 +78,9 @@ def test_likeness_estimates_the_share_of_common_names(spark):
     printed = with_fingerprints(rows, {"text": "first", "edited": "second"})
     found = [row[0] for row in printed.orderBy("doc_id").select(likeness("first", "second")).collect()]
 
-    own = set().union(*levels(text)[1:])
-    exact = [len(own & names) / len(own | names) for names in (set().union(*levels(edit)[1:]) for edit in edits)]
+    own = set().union(*plain_levels(text)[1:])
+    of_edits = (set().union(*plain_levels(edit)[1:]) for edit in edits)
+    exact = [len(own & names) / len(own | names) for names in of_edits]
     assert found[0] == 1 and found == pytest.approx(exact, abs=0.13)
     assert printed.select(likeness("first", F.lit(None).cast("string"))).first()[0] is None
 

@@ -42,6 +42,20 @@ def test_the_kernel_counts_shared_ngrams_of_all_lengths():
     assert kernel(present, np.packbits(present, axis=1)) == pytest.approx(np.array(expected), abs=0.03)
 
 
+def test_with_every_text_as_a_landmark_it_is_plain_kernel_ridge_regression(spark):
+    languages = ["aa", "bb", "cc"] * 8
+    texts = [corpus.prose(seed, 3 + seed, language) for seed, language in enumerate(languages)]
+    chosen, known = LanguageSettings(n_landmarks=18, ridge=0.01), corpus.frame(spark, texts[:18], lang=languages[:18])
+    found = LanguageIdentifier.fit(known, chosen).predict(corpus.frame(spark, texts)).orderBy("doc_id").collect()
+
+    present = ngram_presence(pa.array(texts)).astype(float)
+    unit = present / np.linalg.norm(present, axis=1, keepdims=True)
+    similarities = unit @ unit[:18].T
+    outputs = similarities @ np.linalg.solve(similarities[:18] + 0.01 * 18 * np.eye(18), np.tile(np.eye(3), (6, 1)))
+    assert [row.score for row in found] == pytest.approx(outputs.max(axis=1).clip(0, 1), abs=1e-4)
+    assert [row.lang_pred for row in found] == [languages[place] for place in outputs.argmax(axis=1)]
+
+
 def test_a_rare_language_is_learned_and_the_whole_text_counts(spark, identifier):
     texts = [corpus.prose(900, 8, "cc").upper(), corpus.prose(901, 3) + "1 " * 50_000 + corpus.prose(902, 500, "bb")]
     found = identifier.predict(corpus.frame(spark, [*texts, "日本語の文章です"])).orderBy("doc_id").collect()
