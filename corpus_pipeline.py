@@ -44,12 +44,18 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies, near copies and repeated rows, keep one row with the smallest id."""
+    """Of each group of copies, near copies and repeated rows, keep one row with the smallest id.
+
+    Null and repeated ids take part like any other. A null or blank text is like no other text, and stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its sequence of 4,096 tokens and its offset there."""
+    """Give each piece of each document its sequence of 4,096 tokens and its offset there.
+
+    A null or empty text is one piece of the end id alone, and a repeated row gets places of its own.
+    """
     return packing_layout(docs)
 
 
