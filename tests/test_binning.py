@@ -18,7 +18,7 @@ from tests.helpers import root_mean_square, run_sql, to_pandas
 AWKWARD_FEATURES = {
     "even": "hash(id) / 1e9",
     "narrow": "1.7e9 + id / 1e3",
-    "mostly_zero": "if(id % 10 = 0, hash(id), if(id % 2 = 0, 0D, -0D))",
+    "mostly_zero": "if(id % 10 = 1, hash(id), if(id % 2 = 0, 0D, -0D))",
     "mostly_missing": "if(id % 41 = 0, hash(id), NULL)",
     "unbounded": "array(double('-inf'), double('inf'), double('nan'), id)[id % 4]",
     "few": "id % 7",
