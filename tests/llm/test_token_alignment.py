@@ -23,7 +23,8 @@ from tests.helpers import plan_of
 from tests.llm import corpus
 
 NUMBERS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
-PARTS = [*"  \n\t\r\0\x1c\x85\xa0  　﻿'sa1.é語の😀", SPACE_MARK, "the", "<s>", "<|endoftext|>", "<0x41>"]
+SPACES = "  \n\t\r\0\x1c\x85\xa0\N{EM SPACE}\N{LINE SEPARATOR}\N{IDEOGRAPHIC SPACE}\N{ZERO WIDTH NO-BREAK SPACE}"
+PARTS = [*SPACES, *"'sa1.é語の😀", SPACE_MARK, "the", "<s>", "<|endoftext|>", "<0x41>"]
 
 
 class WholeTexts:
@@ -102,6 +103,13 @@ def test_cutting_into_segments_changes_no_token(aligner, whole, texts):
     assert block.joined(block.segments["groups"], ";").to_pylist() == [row[-1] for row in whole.rows(texts)[0]]
 
 
+def test_encoding_by_ranks_agrees_on_every_character_it_is_used_for(aligner, whole):
+    texts = [f"a{c}s {c}{c}'s 1{c}0 .{c}.  {c} \n{c}" for c in map(chr, range(0x500))]
+    block = aligner.align(pa.array(texts))
+    assert aligner.pair.n_ranked == 50_256
+    assert block.joined(block.segments["groups"], ";").to_pylist() == [row[-1] for row in whole.rows(texts)[0]]
+
+
 def test_a_task_that_forgets_its_segments_aligns_alike(pair, whole, monkeypatch):
     monkeypatch.setattr(token_alignment, "MEMO_BYTES", 9_000)
     forgetful = Aligner(pair)
