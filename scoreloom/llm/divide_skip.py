@@ -10,8 +10,12 @@ from collections.abc import Callable, Iterator, Sequence
 from heapq import heapify, heappop, heappush
 from typing import NamedTuple
 
+import numpy as np
+
 # The cost of probing against that of merging, which decides how much of the threshold goes to the long lists.
 PROBE_COST = 0.0085
+# Lists are folded into this many buckets to bound overlaps, in groups of sets that are large enough to gain by it.
+N_BUCKETS, MIN_BOUNDED_SETS = 1_024, 16
 
 InvertedList = tuple[list[int], int]
 
@@ -41,14 +45,14 @@ def find_links(members: list[Member], percent: int, spanning: bool) -> Iterator[
     deficits, sizes = [deficit(member) for member in members], [member.size for member in members]
     known = _Components([member.component_id for member in members] if spanning else range(len(members)))
     index: dict[int, list[int]] = {}
-    smallest = min(sizes)
+    smallest, hopeful = min(sizes), _may_link_back(members, percent)
 
     def required(other_size: int) -> int:
         return -(-percent * (member.size + other_size) // (100 + percent))
 
     for query, member in enumerate(members):
         stop = bisect_right(deficits, -deficits[query], 0, query)
-        if known.first_stranger(0, query) < stop:
+        if hopeful[query] and known.first_stranger(0, query) < stop:
             threshold = max(required(smallest), -(-percent * member.size // 100))
             lists = [(index[key], weight) for key, weight in zip(member.lists, member.weights) if key in index]
             short, long, long_weight = _divide(lists, threshold)
@@ -65,6 +69,20 @@ def find_links(members: list[Member], percent: int, spanning: bool) -> Iterator[
                 index.setdefault(key, []).append(query)
 
 
+def _may_link_back(members: list[Member], percent: int) -> Sequence[bool]:
+    """False for the sets that surely link with no earlier one, as most texts of one template don't.
+
+    An overlap is at most the weight of either set's lists whose buckets the other set has too.
+    """
+    if len(members) < MIN_BOUNDED_SETS:
+        return [True] * len(members)
+    weights = np.array([np.bincount(np.mod(member.lists, N_BUCKETS), member.weights, N_BUCKETS) for member in members])
+    weights = weights[:, weights.any(axis=0)]
+    bounds, sizes = weights @ np.sign(weights).T, np.array([member.size for member in members])
+    reaches = (100 + percent) * np.minimum(bounds, bounds.T) >= percent * (sizes[:, None] + sizes)
+    return np.tril(reaches, -1).any(axis=1)
+
+
 def _divide(lists: list[InvertedList], threshold: int) -> tuple[list[InvertedList], list[InvertedList], int]:
     """The short lists, the long ones, and the latter's weight. It is below the threshold, so no result is missed."""
     lists.sort(key=lambda entry: len(entry[0]))
