@@ -47,7 +47,7 @@ class LanguageModelSettings:
     shard_tokens: int = 1 << 20
     n_passes: int = 1
     n_waves: int = 4
-    learning_rate: float = 0.1
+    learning_rate: float = 0.15
     seed: int = 0
 
     def __post_init__(self):
@@ -143,7 +143,7 @@ class LanguageModel:
             return F.sum(F.rint(term * _LOG_UNITS).cast("long").cast("decimal(18, 0)")).cast("double") / _LOG_UNITS
 
         schema = "n_tokens long, n_known long, log_counts double, logs double, rare array<struct<key long, gain float>>"
-        sums = map_text_blocks(docs, sum_frequent, schema, keep=["doc_id"])
+        sums = map_text_blocks(docs, sum_frequent, schema, keep=["doc_id"], block_bytes=2 << 20)
         sums = materialize(sums.withColumn("row", F.monotonically_increasing_id()))
         rare = (
             lookup(sums.select("row", F.inline("rare")), self.counts, "key", "inner", salt_by="row")

@@ -5,7 +5,7 @@ within the class, so normalizing a context takes one product with the classes an
 """
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -19,15 +19,17 @@ TOKENS_PER_NOISE_DRAW, NOISE_CLASSES, NOISE_MEMBERS = 32, 16, 1
 _NOISE_TABLE_SIZE = 1 << 19
 _STEPS_PER_CLIPPING = 16
 _MOST_TERMS = 3
+# So few that their softmax terms stay in the processor's cache.
+_SCORED_AT_ONCE = 256
 # Vectors are kept within this limit and scored on this grid, where their products are exact in single precision.
 _LIMIT, _GRID = 2.0, 2.0**-8
 
 
 class LogBilinear(NamedTuple):
-    """Tables with a row for each symbol, followed by one for each class.
+    """``[inputs[u], inputs[v]] @ positions`` predicts a vector for the context u, v.
 
-    A context symbol's vector is the sum of its own and its class's ``inputs``. The two vectors times ``positions``
-    predict one, whose product with ``outputs`` plus ``bias`` corrects the unigram log-probability of a class or symbol.
+    Its product with a row of ``outputs``, plus ``bias``, corrects the unigram log-probability of that row's symbol or
+    class. The classes' rows follow those of the symbols.
     """
 
     inputs: np.ndarray
@@ -37,10 +39,10 @@ class LogBilinear(NamedTuple):
 
     @classmethod
     def untrained(cls, n_classes: int, n_members: int, dimensions: int, seed: int) -> "LogBilinear":
-        """A model that predicts exactly the unigram distribution."""
-        n_rows = n_classes * n_members + n_classes
+        """A model that predicts exactly the unigram distribution. The members of a class start out alike."""
+        n_rows, random = n_classes * n_members + n_classes, np.random.default_rng(seed)
         parts = (
-            np.random.default_rng(seed).normal(0, 0.1, (n_rows, dimensions)),
+            random.normal(0, 0.15, (n_classes, dimensions)).repeat(n_members, axis=0),
             np.vstack([0.5 * np.eye(dimensions), np.eye(dimensions)]),
             np.zeros((n_rows, dimensions)),
             np.zeros(n_rows),
@@ -95,8 +97,7 @@ class LogBilinear(NamedTuple):
         """Of the logistic loss of telling each target's class from noise classes, and the target from noise members."""
         (n_classes, n_members), dimensions = shape, self.inputs.shape[1]
         first_class = n_classes * n_members
-        read = np.stack([context, first_class + context // n_members])
-        seen = np.add(*self.inputs.take(read, axis=0)).reshape(len(target), -1)
+        seen = self.inputs.take(context, axis=0).reshape(len(target), -1)
         # The limit only keeps a step that overshoots from feeding on itself.
         predicted = (seen @ self.positions).clip(-4 * _LIMIT, 4 * _LIMIT)
 
@@ -115,8 +116,8 @@ class LogBilinear(NamedTuple):
         by_prediction += (shared_errors @ shared_vectors).reshape(-1, dimensions)
         by_output = np.einsum("ik,ij->ikj", own_errors, predicted), shared_errors.transpose(0, 2, 1) @ by_draw
         return Slopes(
-            read=read.ravel(),
-            inputs=np.tile((by_prediction @ self.positions.T).reshape(-1, dimensions), (2, 1)),
+            read=context.ravel(),
+            inputs=(by_prediction @ self.positions.T).reshape(-1, dimensions),
             positions=seen.T @ by_prediction,
             scored=np.append(own, shared),
             outputs=np.vstack([part.reshape(-1, dimensions) for part in by_output]),
@@ -125,8 +126,7 @@ class LogBilinear(NamedTuple):
 
     def normalized(self, unigram: np.ndarray) -> "NormalizedModel":
         n_classes, n_members = unigram.shape
-        vectors = self.inputs[:-n_classes] + np.repeat(self.inputs[-n_classes:], n_members, axis=0)
-        halves = ((vectors @ matrix).clip(-_LIMIT / 2, _LIMIT / 2) for matrix in np.split(self.positions, 2))
+        halves = ((self.inputs @ matrix).clip(-_LIMIT / 2, _LIMIT / 2) for matrix in np.split(self.positions, 2))
         far, near = (_on_grid(half, np.full(len(half), 0.5)) for half in halves)
         by_class = unigram.sum(axis=1)
         prior = np.log(np.maximum(np.append(unigram / by_class[:, None], by_class), 1e-20))
@@ -167,7 +167,7 @@ class NormalizedModel:
         own_class, member = np.divmod(symbols, self.members.shape[1])
         order, logs = np.argsort(own_class.astype(np.uint16), kind="stable"), np.empty((2, len(symbols)))
         changes = np.flatnonzero(np.diff(own_class[order])) + 1
-        for start, stop in pairwise(np.union1d(changes, [*range(0, len(order), TOKENS_PER_STEP), len(order)])):
+        for start, stop in pairwise(np.union1d(changes, [*range(0, len(order), _SCORED_AT_ONCE), len(order)])):
             places, shared = order[start:stop], own_class[order[start]]
             context = far[places], near[places]
             predicted = self.far.take(context[0], axis=0) + self.near.take(context[1], axis=0)
@@ -203,6 +203,10 @@ def _on_grid(vectors: np.ndarray, last: np.ndarray) -> np.ndarray:
 
 def _add_rows(table: np.ndarray, keys: np.ndarray, rows: np.ndarray) -> None:
     """``np.add.at`` is fast only in one dimension, and as complex numbers it takes two entries at a time."""
-    pairs, width = table.view(np.complex64).ravel(), table.shape[1] // 2
-    places = np.repeat(keys * width, width) + np.tile(np.arange(width), len(keys))
-    np.add.at(pairs, places, rows.view(np.complex64).ravel())
+    pairs = table.view(np.complex64)
+    np.add.at(pairs.ravel(), _places(pairs.shape).take(keys, axis=0).ravel(), rows.view(np.complex64).ravel())
+
+
+@cache
+def _places(shape: tuple[int, int]) -> np.ndarray:
+    return np.arange(shape[0] * shape[1]).reshape(shape)

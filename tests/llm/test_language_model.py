@@ -52,8 +52,7 @@ def test_gradients_are_those_of_the_contrastive_loss():
     noise_members = target[:, None] // 3 * 3 + draw.integers(0, 3, (8, 2))
 
     def loss() -> float:
-        seen = model.inputs[context] + model.inputs[6 + context // 3]
-        scores, total = seen.reshape(8, -1) @ model.positions @ model.outputs.T + model.bias, 0.0
+        scores, total = model.inputs[context].reshape(8, -1) @ model.positions @ model.outputs.T + model.bias, 0.0
         for true, noise in ((6 + target // 3, 6 + noise_classes.repeat(4, axis=0)), (target, noise_members)):
             odds = scores - math.log(noise.shape[1])
             total += np.logaddexp(0, -odds[np.arange(8), true]).sum()
