@@ -32,6 +32,8 @@ RESULTS = ("keep_id", "group_size", "kept")
 # The rows of one text are divided until each part is at most this share of an average owner's load.
 PART_SHARE = 0.25
 _OUTPUT_BYTES = 4 << 20
+# What a row or an open terminal brings to its owner.
+_STATE = ("key", "keep_id", "keep_row", "group_size")
 
 
 @dataclass(frozen=True)
@@ -85,9 +87,6 @@ def drop_exact_duplicates(docs: DataFrame, settings: DedupSettings = DedupSettin
     return duplicate_groups(rows, settings, keep=["whole"]).where("kept").select("whole.*")
 
 
-_STATE = ("key", "keep_id", "keep_row", "group_size")
-
-
 @dataclass(slots=True)
 class _Terminal:
     """It is numbered like the first row that reached it. ``keep_row`` tells apart rows that share ``keep_id``."""

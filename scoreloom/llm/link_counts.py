@@ -118,7 +118,7 @@ class LinkCounts:
         return aligned.drop(unsettled)
 
     def table(self) -> DataFrame:
-        """One row per linked pair: ``a_id``, ``b_id``, ``n_links`` and ``is_best``. The best ones map B's ids to A's."""
+        """One row per linked pair: ``a_id``, ``b_id``, ``n_links`` and ``is_best``. The best ones map B to A."""
         n_a = len(self.tokenizers.a_bytes)
 
         def rows_of(keys: range, shard: Broadcast) -> DataFrame:
@@ -128,7 +128,8 @@ class LinkCounts:
                     is_best, counts = shard.value.look_up(pairs)
                     yield pa.record_batch([pairs % n_a, pairs // n_a, counts, is_best], names)
 
-            names, schema = ["a_id", "b_id", "n_links", "is_best"], "a_id long, b_id long, n_links long, is_best boolean"
+            names = ["a_id", "b_id", "n_links", "is_best"]
+            schema = "a_id long, b_id long, n_links long, is_best boolean"
             return self.pairs.where(_within(keys)).mapInArrow(look_up, schema)
 
         return reduce(DataFrame.union, (rows_of(keys, shard) for keys, shard in self.shards))
@@ -175,7 +176,8 @@ def _tallies(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
 
 def _key_ranges(pairs: DataFrame, tokenizers: TokenizerPair, pairs_per_shard: int) -> list[range]:
     """Adjoining ranges that cover all possible keys, and never part the pairs of one B id."""
-    per_id = pairs.groupBy(F.expr(f"pair div {len(tokenizers.a_bytes)}").alias("b_id")).count().toArrow().sort_by("b_id")
+    b_id_of_pair = F.expr(f"pair div {len(tokenizers.a_bytes)}").alias("b_id")
+    per_id = pairs.groupBy(b_id_of_pair).count().toArrow().sort_by("b_id")
     shard_numbers = offsets_of(per_id["count"].to_numpy())[:-1] // pairs_per_shard
     first_ids = [0, *per_id["b_id"].to_numpy()[run_starts(shard_numbers)][1:].tolist(), len(tokenizers.b_bytes)]
     return [range(*bounds) for bounds in pairwise(tokenizers.pair_keys(0, b_id) for b_id in first_ids)]

@@ -24,7 +24,8 @@ def lloyd(points: list[list[int]], chosen: ClusteringSettings) -> tuple[list, li
     """The centroids, and each point's cluster and distance, in plain Python."""
 
     def nearest(point: list[int]) -> tuple[int, int]:
-        return min((sum((x - c) ** 2 for x, c in zip(point, centroid)), n) for n, centroid in enumerate(centroids))[::-1]
+        distances = [sum((x - c) ** 2 for x, c in zip(point, centroid)) for centroid in centroids]
+        return distances.index(min(distances)), min(distances)
 
     order = sorted(range(len(points)), key=lambda n: hashlib.sha256(f"{chosen.seed}:{n}".encode()).hexdigest())
     centroids = [points[n] for n in order[: chosen.n_clusters]]
