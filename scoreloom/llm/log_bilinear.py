@@ -6,7 +6,7 @@ within the class, so normalizing a context takes one product with the classes an
 
 from dataclasses import dataclass
 from functools import cache, cached_property
-from itertools import pairwise
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +21,8 @@ _STEPS_PER_CLIPPING = 16
 _MOST_TERMS = 3
 # So few that their softmax terms stay in the processor's cache.
 _SCORED_AT_ONCE = 256
+# The contexts that so many frequent symbols form are normalized over the classes once, and the others as they occur.
+_N_TABULATED = 2_048
 # Vectors are kept within this limit and scored on this grid, where their products are exact in single precision.
 _LIMIT, _GRID = 2.0, 2.0**-8
 
@@ -69,13 +71,16 @@ class LogBilinear(NamedTuple):
 
         examples = np.column_stack([*contexts(symbols), symbols])
         order = np.resize(random.permutation(len(symbols)), len(symbols) + -len(symbols) % TOKENS_PER_NOISE_DRAW)
+        examples = examples.take(order, axis=0)
+        anywhere = random.integers(0, _NOISE_TABLE_SIZE, (len(order) // TOKENS_PER_NOISE_DRAW, NOISE_CLASSES))
+        low, high = (class_starts[end:].take(examples[:, 2:] // unigram.shape[1]) for end in (0, 1))
+        within = (low + random.random((len(order), NOISE_MEMBERS)) * (high - low)).astype(np.intp)
+        noise_classes, noise_members = noise_table[anywhere] // unigram.shape[1], noise_table.take(within, mode="clip")
         for start in range(0, len(order), TOKENS_PER_STEP):
-            batch = examples.take(order[start : start + TOKENS_PER_STEP], axis=0).astype(np.intp)
-            anywhere = random.integers(0, _NOISE_TABLE_SIZE, (len(batch) // TOKENS_PER_NOISE_DRAW, NOISE_CLASSES))
-            low, high = (class_starts[batch[:, 2:] // unigram.shape[1] + end] for end in (0, 1))
-            within = (low + random.random((len(batch), NOISE_MEMBERS)) * (high - low)).astype(np.intp)
-            noise = noise_table[anywhere] // unigram.shape[1], noise_table.take(within, mode="clip")
-            slopes = model.gradients(batch[:, :2], batch[:, 2], *noise, unigram.shape)
+            step = slice(start, start + TOKENS_PER_STEP)
+            draws = slice(step.start // TOKENS_PER_NOISE_DRAW, step.stop // TOKENS_PER_NOISE_DRAW)
+            context, target = examples[step, :2].astype(np.intp), examples[step, 2].astype(np.intp)
+            slopes = model.gradients(context, target, noise_classes[draws], noise_members[step], unigram.shape)
             read_steps, scored_steps = _step_sizes(slopes.read, rate), _step_sizes(slopes.scored, rate)
             _add_rows(model.inputs, slopes.read, np.einsum("ij,i->ij", slopes.inputs, read_steps))
             _add_rows(model.outputs, slopes.scored, np.einsum("ij,i->ij", slopes.outputs, scored_steps))
@@ -131,7 +136,9 @@ class LogBilinear(NamedTuple):
         by_class = unigram.sum(axis=1)
         prior = np.log(np.maximum(np.append(unigram / by_class[:, None], by_class), 1e-20))
         outputs = _on_grid(self.outputs, prior + self.bias.clip(-_LIMIT, _LIMIT))
-        return NormalizedModel(far, near, outputs[-n_classes:], outputs[:-n_classes].reshape(*unigram.shape, -1))
+        frequent = np.argsort(-unigram.ravel(), kind="stable")[:_N_TABULATED]
+        members = outputs[:-n_classes].reshape(n_classes, n_members, -1)
+        return NormalizedModel(far, near, outputs[-n_classes:], members, frequent)
 
 
 class Slopes(NamedTuple):
@@ -153,30 +160,46 @@ class NormalizedModel:
     near: np.ndarray
     classes: np.ndarray
     members: np.ndarray
+    frequent: np.ndarray
 
     @cached_property
     def _class_factors(self) -> list[np.ndarray]:
         """Each term of the softmax over classes is a factor of the far symbol times one of the near symbol."""
         return [np.exp(half @ self.classes.T) for half in (self.far, self.near)]
 
+    @cached_property
+    def _tabulated(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each symbol's place among the ``frequent`` ones or -1, and the class totals of their contexts."""
+        places, (far, near) = np.full(len(self.far), -1), (factors[self.frequent] for factors in self._class_factors)
+        places[self.frequent] = np.arange(len(self.frequent))
+        return places, far @ near.T
+
+    def _class_totals(self, far: np.ndarray, near: np.ndarray) -> np.ndarray:
+        (places, table), (far_factors, near_factors) = self._tabulated, self._class_factors
+        row, column = places[far], places[near]
+        totals, others = table[row, column], np.flatnonzero((row < 0) | (column < 0))
+        for run in np.array_split(others, len(others) // _SCORED_AT_ONCE + 1):
+            totals[run] = np.einsum("ij,ij->i", far_factors.take(far[run], 0), near_factors.take(near[run], 0))
+        return totals
+
     def log_probabilities(self, far: np.ndarray, near: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Natural logarithms of P(symbol | far, near), and in a second row those of member 0 of each symbol's class.
 
         For any context they sum to 1 over the symbols. Only the contexts that are given are normalized.
         """
         own_class, member = np.divmod(symbols, self.members.shape[1])
-        order, logs = np.argsort(own_class.astype(np.uint16), kind="stable"), np.empty((2, len(symbols)))
-        changes = np.flatnonzero(np.diff(own_class[order])) + 1
-        for start, stop in pairwise(np.union1d(changes, [*range(0, len(order), _SCORED_AT_ONCE), len(order)])):
-            places, shared = order[start:stop], own_class[order[start]]
-            context = far[places], near[places]
-            predicted = self.far.take(context[0], axis=0) + self.near.take(context[1], axis=0)
-            by_member = predicted @ self.members[shared].T
-            chosen = by_member[np.arange(len(places)), member[places]], by_member[:, 0]
-            scores = (predicted @ self.classes[shared]).astype(np.float64) + chosen
-            factors = (table.take(own, axis=0) for table, own in zip(self._class_factors, context))
-            totals = np.einsum("ij,ij->i", *factors), np.einsum("ij->i", np.exp(by_member, out=by_member))
-            logs[:, places] = scores - np.log(np.multiply(*totals, dtype=np.float64))
+        order = np.argsort(own_class.astype(np.uint16), kind="stable")
+        far, near, own_class, member = (values[order] for values in (far, near, own_class, member))
+        of_class, of_member, of_first, member_totals = np.empty((4, len(order)))
+        cuts = np.flatnonzero(np.diff(own_class)) + 1, [*range(0, len(order), 4 * _SCORED_AT_ONCE), len(order)]
+        for run in starmap(slice, pairwise(np.union1d(*cuts))):
+            predicted = self.far.take(far[run], 0) + self.near.take(near[run], 0)
+            scores = predicted @ self.members[own_class[run.start]].T
+            of_class[run] = predicted @ self.classes[own_class[run.start]]
+            of_member[run], of_first[run] = scores[np.arange(len(scores)), member[run]], scores[:, 0]
+            member_totals[run] = np.einsum("ij->i", np.exp(scores, out=scores))
+        shared, logs = of_class - np.log(self._class_totals(far, near) * member_totals), np.empty((2, len(order)))
+        logs[0, order], logs[1, order] = shared + of_member, shared + of_first
         return logs
 
 
