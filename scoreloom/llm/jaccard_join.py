@@ -8,6 +8,7 @@
    such list, the smallest node in it, so linked sets meet, and common passages bring no sets together.
 5. Homes are cut into blocks of bounded size, and ``divide_skip`` searches each block, then the pairs of blocks that
    could still connect something. A large group of near copies is connected by the first step already.
+6. Before blocks are paired, ``pigeonhole`` divides the homes that stay crowded by further exact keys.
 
 Shingles and lists are told apart by 64-bit hashes, sets by 128-bit ones.
 """
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from scoreloom.llm.blocks import TextBlock, distinct_within, lists_of, map_text_blocks
 from scoreloom.llm.components import connected_components
 from scoreloom.llm.divide_skip import Member, find_links
+from scoreloom.llm.pigeonhole import divide_homes
 from scoreloom.operators.joins import lookup
 from scoreloom.operators.partitioning import shuffle_partitions
 from scoreloom.session import using_settings
@@ -135,6 +137,7 @@ class JaccardJoin:
 
     def _block_pairs(self, members: DataFrame) -> DataFrame:
         """Form blocks of members with equal flags, and a ``tile`` of every two blocks that have both between them."""
+        members = divide_homes(members, self.settings.percent, self.settings.block_sets)
         members = members.withColumn("flags", F.col("is_core").cast("int") + F.col("is_loose").cast("int") * _LOOSE)
         sizes = members.groupBy("home", "flags").agg(self._n_blocks())
         sizes = sizes.groupBy("home").agg(F.map_from_entries(F.collect_list(F.struct("flags", "n_blocks"))).alias("n"))

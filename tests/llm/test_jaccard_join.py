@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from scoreloom.llm.components import connected_components
 from scoreloom.llm.divide_skip import Member, find_links, merge_skip
 from scoreloom.llm.jaccard_join import JaccardJoin, JoinSettings, drop_near_duplicates
+from scoreloom.llm.pigeonhole import divide_homes
 from scoreloom.llm.queries import near_duplicate_groups
 from scoreloom.llm.queries_sql import NEAR_DUPLICATE_GROUPS
 from tests.helpers import assert_same_rows
@@ -68,6 +69,45 @@ def test_groups_and_pairs_equal_brute_force_across_many_blocks(spark, chosen):
     assert sorted(row[:3] for row in join.pairs().collect()) == between_representatives
 
 
+def filled_templates(n_texts: int) -> list[str]:
+    """One text with 20 slots of three values. Every other filling is the one before with one to three slots changed."""
+    draw, words, fillings = random.Random(0), [f"word{place}" for place in range(100)], []
+    for number in range(n_texts):
+        filling = list(fillings[-1]) if number % 2 else draw.choices(range(3), k=20)
+        for slot in draw.sample(range(20), draw.randint(1, 3)):
+            filling[slot] = (filling[slot] + 1) % 3
+        fillings.append(filling)
+    filled = ([word if at % 5 else f"value{values[at // 5]}" for at, word in enumerate(words)] for values in fillings)
+    return list(dict.fromkeys(map(" ".join, filled)))
+
+
+def test_filled_templates_meet_in_fewer_pairs_and_lose_no_link(spark):
+    texts = filled_templates(400)
+    links = all_links([shingles(text, 5) for text in texts], 80)
+    join = JaccardJoin.of(corpus.frame(spark, texts), JoinSettings(block_sets=4))
+    assert len(links) > 100 and {row[:2]: row.overlap for row in join.pairs().collect()} == links
+    assert [row.component_id for row in sorted(join.components().collect())] == smallest_reachable(len(texts), links)
+
+    def n_pairs(members) -> int:
+        return sum(n * (n - 1) // 2 for _, n in members.groupBy("home").count().collect())
+
+    loose = join.members.selectExpr("*", "true AS is_loose")
+    assert n_pairs(divide_homes(loose, 80, 4)) < n_pairs(loose) / 3
+
+
+def test_rooms_keep_linked_sets_of_unequal_sizes_together(spark, as_if_large):
+    draw = random.Random(1)
+    held = [draw.sample(range(200), draw.randint(10, 20)) for _ in range(150)]
+    held += [keys[: -(len(keys) // 5)] for keys in held] + [[*keys[1:], 200] for keys in held]
+    rows = [(0, node, len(keys), len(keys), keys, [1] * len(keys), True) for node, keys in enumerate(held)]
+    names = ["home", "node", "n_shingles", "n_shared", "lists", "weights", "is_loose"]
+    rooms = [set() for _ in held]
+    for member in divide_homes(spark.createDataFrame(pa.table(list(zip(*rows)), names)), 80, 2).collect():
+        rooms[member.node].add(member.home)
+    assert all(len(own) > 1 for own in rooms)
+    assert all(rooms[one] & rooms[other] for one, other in all_links(list(map(frozenset, held)), 80))
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.frozensets(st.integers(0, 9), min_size=1), min_size=1, max_size=25), st.integers(1, 100))
 def test_divide_skip_finds_all_links_or_enough_to_connect(keys, percent):
