@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from scoreloom.operators import recommendation
+from scoreloom.operators import ceilings, recommendation
 from scoreloom.operators.cross_validation import FoldModels, model_store
 from scoreloom.operators.features import PlainFeatures
 from scoreloom.plans import models as jobs
@@ -136,7 +136,9 @@ def test_the_backtest_judges_the_recommended_and_the_popular_lists(spark, given_
 
 def test_recommendations_over_several_shards_with_supplied_folds_and_features(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(recommendation, "MAX_TITLES_PER_SHARD", 30)
+    monkeypatch.setattr(recommendation, "FIRST_SHARD_TITLES", 12)
     monkeypatch.setattr(recommendation, "TITLES_PER_GROUP", 3)
+    monkeypatch.setattr(ceilings, "FAN_OUT", 2)
     inputs, folder = Inputs(spark, odd_dir), str(tmp_path)
     assignment = inputs.train.selectExpr("row_id", "pmod(hash(row_id), 5) AS fold")
     names = ["genre_Duel", "user_franchise_count", "dropped_rate", "user_count", "members", "aired_year"]
