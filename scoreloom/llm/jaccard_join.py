@@ -182,13 +182,13 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     keepers = JaccardJoin.of(docs, settings).keepers()
     text_hash = F.xxhash64(F.col("text").cast("string")).alias("text_hash")
     rows = docs.select("doc_id", text_hash, F.struct("*").alias("row"))
-    kept = rows.withColumn("key", _row_key()).join(keepers.select(_row_key()), "key", "left_semi")
-    return kept.dropDuplicates(["key"]).select("row.*")
+    distinct = rows.select(_row_key(), "row").dropDuplicates(["key"])
+    return distinct.join(keepers.select(_row_key()), "key", "left_semi").select("row.*")
 
 
 def _row_key() -> Column:
-    """As a struct, a null id matches a null id."""
-    return F.struct(*_ROW_IDENTITY).alias("key")
+    """A text, in which a null id matches a null id. A join would cast a struct, and its shuffle couldn't be reused."""
+    return F.concat_ws(":", F.col("text_hash").cast("string"), F.col("doc_id").cast("string")).alias("key")
 
 
 def _block(n_blocks: Column) -> Column:

@@ -1,5 +1,6 @@
 import itertools
 import random
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ from scoreloom.llm.components import connected_components
 from scoreloom.llm.divide_skip import Member, find_links, merge_skip
 from scoreloom.llm.jaccard_join import JaccardJoin, JoinSettings, drop_near_duplicates
 from scoreloom.llm.pigeonhole import divide_homes
-from scoreloom.llm.queries import near_duplicate_groups
+from scoreloom.llm.queries import near_duplicate_groups, read_documents
 from scoreloom.llm.queries_sql import NEAR_DUPLICATE_GROUPS
 from tests.helpers import assert_same_rows
 from tests.llm import corpus
@@ -145,6 +146,12 @@ def test_one_row_per_group_stays_whatever_its_columns(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([10, *{None, *range(len(corpus.ODD_TEXTS))} - {5}])
 
 
+def test_whole_rows_are_shuffled_once_to_meet_the_keepers(spark, corpus_dir, as_if_large):
+    kept = drop_near_duplicates(read_documents(spark, corpus_dir))
+    shuffles = re.findall(r"Exchange hashpartitioning\((?:cast\()?key#", kept._jdf.queryExecution().simpleString())
+    assert len(shuffles) == 2
+
+
 @pytest.mark.parametrize("name", [int, str], ids=["numbers", "text_ids"])
 def test_repeated_and_null_ids_lose_no_row_and_no_link(spark, name):
     a, b, c = (corpus.prose(seed, 100) for seed in range(3))
