@@ -7,7 +7,7 @@ from scoreloom.operators.encoding import CATEGORICAL_COLUMNS, Encoding, code_col
 from scoreloom.operators.features import PlainFeatures
 from scoreloom.operators.folds import FoldScheme, balanced_user_folds
 from scoreloom.operators.interactions import ROW_COLUMNS, ROW_KEY, TRAIN, without_placeholders
-from scoreloom.operators.joins import lookup
+from scoreloom.operators.joins import by_user, lookup
 from scoreloom.operators.partitioning import spread
 from scoreloom.operators.views import view_counts
 from scoreloom.session import run_concurrently
@@ -34,14 +34,16 @@ def label_encode(spark: SparkSession, data_dir: Folder) -> DataFrame:
 def encoded_features(spark: SparkSession, data_dir: Folder, scheme: FoldScheme = FoldScheme()) -> DataFrame:
     """Give every row its plain features, the sorted codes of its ids, be they numbers or text, and its user's fold."""
     inputs = Inputs.of(spark, data_dir)
+    interactions = inputs.interactions
     features, encoding, folds = run_concurrently(
         spark,
-        lambda: PlainFeatures.build(inputs.interactions, inputs.catalogue, inputs.genres),
-        lambda: Encoding.fit(inputs.interactions, None, ID_COLUMNS),
+        lambda: PlainFeatures.build(interactions, inputs.catalogue, inputs.genres),
+        lambda: Encoding.fit(interactions, None, ID_COLUMNS),
         lambda: balanced_user_folds(inputs.train, scheme.n_user_folds),
     )
-    rows = encoding.encode(without_placeholders(inputs.interactions))
-    rows = lookup(rows, folds.select("user_id", "user_fold"), "user_id", keys_from=inputs.interactions)
+    dealt = by_user(without_placeholders(interactions), encoding.dictionaries, features.user_franchises)
+    rows = encoding.encode(dealt)
+    rows = lookup(rows, folds.select("user_id", "user_fold"), "user_id", keys_from=dealt)
     user_fold = F.when(F.col("split") == TRAIN, F.col("user_fold")).alias("user_fold")
     return features.design(rows).assemble().select(*ROW_COLUMNS, "features", *map(code_column, ID_COLUMNS), user_fold)
 

@@ -50,6 +50,17 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_columns(frame: DataFrame) -> list[set[str]]:
+    """The columns of each shuffle in the plan of a frame that hasn't run yet."""
+
+    def below(plan) -> list[set[str]]:
+        own = [set(plan.schema().fieldNames())] if plan.nodeName() == "Exchange" else []
+        children = (plan.children().apply(i) for i in range(plan.children().size()))
+        return own + [columns for child in children for columns in below(child)]
+
+    return below(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def copy_without(folder, target, name: str) -> str:
     """A copy of a folder that lacks everything of that name."""
     return str(shutil.copytree(folder, target, ignore=shutil.ignore_patterns(name)))
