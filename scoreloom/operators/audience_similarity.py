@@ -5,17 +5,23 @@ collectors form a class, and of a class only the ``k + 1`` smallest audiences ca
 collectors alone. So each class nominates those few, collectors are added to a pair from bit masks, and only the
 short lists of ordinary users are counted against each other.
 
-Those lists are sent to the tasks that own their titles. A task therefore has its titles' whole counts, and ranks them
-on the spot: pairs are formed after the shuffle, and only each title's best few leave the task.
+Those lists are sent to the tasks that own their titles, at four bytes a title. A task therefore has its titles' whole
+counts, and ranks them on the spot: pairs are formed after the shuffle, and only each title's best few leave the task.
 """
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.operators.joins import lookup
+from scoreloom.operators.numbering import number_rows
+from scoreloom.operators.shared_users import leading_pairs
 from scoreloom.sources.workspace import materialize
 
-PAIRS_PER_TASK = 3_000_000
+# A list is copied once per task that owns some of it, so there are only as many tasks as this bound asks for.
+ENTRIES_PER_TASK = 16_000_000
 MIN_HOT_AUDIENCE = 1_000
 PAIR = ["anime_id", "other_anime_id"]
 AUDIENCES = ["audience", "other_audience"]
@@ -36,10 +42,10 @@ def nearest_titles(
     n_words = len(collectors) // 64 + 1
 
     titles = materialize(_audiences(met, collectors, n_words))
-    ordinary = users.where(~F.col("user_id").isin(collectors) & (F.col("n_titles") > 1))
-    chunks = materialize(_title_chunks(met, ordinary, titles, chunk_size, k))
-    n_pairs, n_listed = ordinary.selectExpr("sum(pow(n_titles, 2))", "sum(n_titles)").fillna(0).first()
-    pairs = _contenders(chunks, n_pairs, n_listed, n_words)
+    ranked = number_rows(titles, ["audience", "anime_id"], "rank").withColumn("rank", F.col("rank").cast("int"))
+    chunks = _title_chunks(met, users.where("n_titles > 1"), ranked, chunk_size)
+    chunks = materialize(chunks.withColumn("bit", _collector_bit(chunks, collectors)))
+    pairs = _contenders(chunks, ranked, k, n_words)
     if collectors:
         both = _best(pairs, "anime_id", k).drop("place").unionByName(_nominate_through_collectors(titles, k, n_words))
         pairs = both.groupBy(*PAIR, *AUDIENCES).agg(F.max("n_shared").alias("n_shared"))
@@ -47,75 +53,95 @@ def nearest_titles(
     return _best(pairs, "anime_id", k).select(*PAIR, "place", "n_shared", cosine.alias("cosine"))
 
 
+def _collector_bit(rows: DataFrame, collectors: list) -> Column:
+    """The place of a row's user among the collectors, or null."""
+    user_id, listed = F.col("user_id"), F.lit(collectors).cast(f"array<{dict(rows.dtypes)['user_id']}>")
+    return F.when(user_id.isin(collectors), F.array_position(listed, user_id) - 1).cast("int")
+
+
 def _audiences(met: DataFrame, collectors: list, n_words: int) -> DataFrame:
     """Per title, its number of users and a ``mask`` with one bit for each of its collectors."""
-    user_id, listed = F.col("user_id"), F.lit(collectors).cast(f"array<{dict(met.dtypes)['user_id']}>")
     words = ", ".join(f"bit_or(if(bit DIV 64 = {word}, shiftleft(1L, bit % 64), 0L))" for word in range(n_words))
     return (
-        met.withColumn("bit", F.when(user_id.isin(collectors), F.array_position(listed, user_id) - 1).cast("int"))
+        met.withColumn("bit", _collector_bit(met, collectors))
         .groupBy("anime_id")
         .agg(F.count("*").alias("audience"), F.expr(f"array({words})").alias("mask"))
     )
 
 
-def _title_chunks(met: DataFrame, users: DataFrame, titles: DataFrame, chunk_size: int, k: int) -> DataFrame:
-    """The ``titles`` of each of ``users``, in ``n_chunks`` lists of about ``chunk_size`` at most.
-
-    ``cutoff`` is a list's ``k + 1``-th smallest audience. Each of its titles thus has ``k`` neighbours that are at
-    least as near as a title of that audience with one shared user, and anything farther need not be ranked.
-    """
-    rows = lookup(met, titles, "anime_id", salt_by="user_id")
+def _title_chunks(met: DataFrame, users: DataFrame, ranked: DataFrame, chunk_size: int) -> DataFrame:
+    """The ranks of the ``titles`` of each of ``users``, in ``n_chunks`` lists of about ``chunk_size`` at most."""
+    rows = lookup(met, ranked.select("anime_id", "rank"), "anime_id", salt_by="user_id")
     n_chunks = F.ceil(F.col("n_titles") / chunk_size)
     return (
-        lookup(rows, users, "user_id", "inner", salt_by="anime_id", keys_from=met)
-        .groupBy("user_id", n_chunks.alias("n_chunks"), F.pmod(F.xxhash64("anime_id"), n_chunks).alias("chunk"))
-        .agg(
-            F.collect_list(F.struct(*titles.columns)).alias("titles"),
-            F.get(F.sort_array(F.collect_list("audience")), k).alias("cutoff"),
-        )
+        lookup(rows, users, "user_id", "inner", salt_by="rank", keys_from=met)
+        .groupBy("user_id", "n_titles", n_chunks.alias("n_chunks"), F.pmod(F.xxhash64("rank"), n_chunks).alias("chunk"))
+        .agg(F.collect_list("rank").alias("titles"))
     )
 
 
-def _contenders(chunks: DataFrame, n_pairs: float, n_listed: int, n_words: int) -> DataFrame:
-    """The pairs that share an ordinary user and pass their cutoff, with both audiences and the whole ``n_shared``.
+def _contenders(chunks: DataFrame, ranked: DataFrame, k: int, n_words: int) -> DataFrame:
+    """Of the pairs that share an ordinary user, each title's best few, with both audiences and the whole ``n_shared``.
 
     A title that would fill half a task has no owner. Its pairs are taken from the owners of the other titles, and only
-    pairs of two such titles are counted across tasks.
+    pairs of two such titles are counted across tasks. N rows allow fewer than sqrt(2N) different sizes of audiences
+    and of lists, so both histograms are small.
     """
-    tasks = max(chunks.sparkSession.sparkContext.defaultParallelism, int(n_pairs // PAIRS_PER_TASK))
-    most_owned = max(n_listed / tasks / 2, MIN_HOT_AUDIENCE)
-    sides = chunks.where("n_chunks > 1").withColumn("partner", F.expr("explode(sequence(0, n_chunks - 1))"))
+    ordinary = chunks.where("bit IS NULL")
+    lengths, n_entries = _histogram(ordinary, "n_titles", F.sum(F.size("titles")))
+    audiences, n_titles = _histogram(ranked, "audience", F.count("*"))
+    tasks = cores = chunks.sparkSession.sparkContext.defaultParallelism
+    while np.minimum(lengths, tasks) @ n_entries > tasks * ENTRIES_PER_TASK:
+        tasks += cores
+    first_hot = int(n_titles[audiences <= max(n_entries.sum() / tasks / 2, MIN_HOT_AUDIENCE)].sum())
+
+    hot = ordinary.withColumn("titles", F.filter("titles", lambda rank: rank >= first_hot)).where("size(titles) > 0")
+    sides = hot.where("n_chunks > 1").withColumn("partner", F.expr("explode(sequence(0, n_chunks - 1))"))
     partners = sides.selectExpr("user_id", "partner AS chunk", "chunk AS partner", "titles AS others")
-    whole = chunks.where("n_chunks = 1").selectExpr("cutoff", "titles", "titles AS others")
+    whole = hot.where("n_chunks = 1").selectExpr("titles", "titles AS others")
     tiles = whole.union(sides.join(partners, ["user_id", "chunk", "partner"]).select(*whole.columns))
+    between_hot = tiles.withColumn("rank", F.explode("titles")).withColumn("other_rank", F.explode("others"))
+    between_hot = between_hot.where("rank != other_rank").groupBy("rank", "other_rank").count()
+
+    def named(pairs: DataFrame, n_shared: Column) -> DataFrame:
+        both = pairs.join(ranked, "rank").join(_as_other(ranked), "other_rank")
+        return both.select(*PAIR, *AUDIENCES, n_shared.alias("n_shared"))
+
+    rank_pairs = partial(
+        leading_pairs, audiences=audiences, ends=n_titles.cumsum(), first_hot=first_hot, n_words=n_words, k=k
+    )
+    owned = _sent_to_owners(chunks, tasks, first_hot).mapInArrow(rank_pairs, "rank int, other_rank int, count bigint")
+    return named(owned, F.col("count")).union(named(between_hot, F.col("count") + _shared_collectors(n_words)))
+
+
+def _histogram(rows: DataFrame, by: str, amount: Column) -> np.ndarray:
+    """The ascending values of a column, and their amounts."""
+    return np.array(sorted(rows.groupBy(by).agg(amount).collect()), np.int64).reshape(-1, 2).T
+
 
-    def counted(lists: DataFrame, *within: str) -> DataFrame:
-        return (
-            lists.select("*", F.inline("titles"))
-            .select("*", F.inline("others").alias("other_anime_id", "other_audience", "other_mask"))
-            .where("anime_id != other_anime_id")
-            .groupBy(*within, *PAIR, *AUDIENCES, _shared_collectors(n_words).alias("n_collectors"))
-            .agg(F.count("*").alias("n_ordinary"), F.min("cutoff").alias("cutoff"))
-            .withColumn("n_shared", F.col("n_ordinary") + F.col("n_collectors"))
-        )
-
-    def owner(title: Column) -> Column:
-        return F.when(title.audience <= most_owned, F.pmod(F.hash(title.anime_id), F.lit(tasks)))
-
-    sent = (
-        tiles.withColumn("task", F.explode(F.array_distinct(F.array_compact(F.transform("titles", owner)))))
-        .withColumn("titles", F.filter("titles", lambda title: owner(title) == F.col("task")))
-        .repartitionById(tasks, "task")
+def _sent_to_owners(chunks: DataFrame, tasks: int, first_hot: int) -> DataFrame:
+    """Per task, each chunk of ``others`` with those ``titles`` of its user that the task owns, then the collectors."""
+
+    def owner(rank: Column) -> Column:
+        return F.when(rank < first_hot, F.pmod(F.hash(rank), F.lit(tasks)))
+
+    ordinary = chunks.where("bit IS NULL").withColumn("others", F.col("titles"))
+    shares = ordinary.withColumn("task", F.explode(F.array_distinct(F.array_compact(F.transform("titles", owner)))))
+    shares = shares.withColumn("titles", F.filter("titles", lambda rank: owner(rank) == F.col("task")))
+    whole = shares.where("n_chunks = 1").select("task", "bit", "titles", "others")
+    divided = (
+        shares.where("n_chunks > 1")
+        .groupBy("user_id", "task")
+        .agg(F.flatten(F.collect_list("titles")).alias("titles"))
+        .join(ordinary.where("n_chunks > 1").drop("titles").withColumn("task", _every(tasks)), ["user_id", "task"])
     )
-    passes = F.expr("cutoff IS NULL OR double(n_shared) * n_shared * cutoff >= other_audience")
-    other_is_hot = F.col("other_audience") > most_owned
-    forward = F.struct(*PAIR, *AUDIENCES)
-    backward = F.struct(*(F.col(old).alias(new) for both in (PAIR, AUDIENCES) for old, new in zip(both[::-1], both)))
-    directions = F.inline(F.when(other_is_hot, F.array(forward, backward)).otherwise(F.array(forward)))
-    owned = counted(sent, "task").where(passes | other_is_hot).select(directions, "n_shared")
+    collected = chunks.where("bit IS NOT NULL").selectExpr("bit", "titles AS others").withColumn("task", _every(tasks))
+    sent = whole.union(divided.select(*whole.columns)).unionByName(collected, allowMissingColumns=True)
+    return sent.repartitionById(tasks, "task").sortWithinPartitions(F.asc_nulls_first("bit")).drop("task")
+
 
-    hot = {name: F.filter(name, lambda title: title.audience > most_owned) for name in ("titles", "others")}
-    return owned.union(counted(tiles.withColumns(hot)).select(*owned.columns))
+def _every(tasks: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(tasks - 1)))
 
 
 def _nominate_through_collectors(titles: DataFrame, k: int, n_words: int) -> DataFrame:
@@ -129,7 +155,7 @@ def _nominate_through_collectors(titles: DataFrame, k: int, n_words: int) -> Dat
 
     tasks = titles.sparkSession.sparkContext.defaultParallelism
     classes = nominees.where("place = 1").select("mask", F.pmod(F.hash("mask"), F.lit(tasks)).alias("salt"))
-    offered = _as_other(nominees).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    offered = _as_other(nominees).withColumn("salt", _every(tasks))
     meetings = (
         classes.withColumn("bit", bits("mask"))
         .repartition(tasks, "bit", "salt")

@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 
 from scoreloom.functions.arrays import to_lists
-from scoreloom.operators import audience_similarity, neighbours
+from scoreloom.operators import audience_similarity, neighbours, shared_users
 from scoreloom.operators.audience_similarity import nearest_titles
 from scoreloom.plans.reports_sql import NEAREST_TITLES
 from scoreloom.sources.inputs import Inputs
@@ -37,6 +37,29 @@ def test_titles_too_popular_for_one_task_change_nothing_in_the_result(spark, tmp
     assert_same_rows(nearest_titles(Inputs(spark, data_dir).interactions), run_sql(data_dir, NEAREST_TITLES))
 
 
+def test_lists_travel_as_plain_ranks_to_as_few_tasks_as_memory_allows(spark, collectors_dir, monkeypatch):
+    def noted(*given, send=audience_similarity._sent_to_owners):
+        sent.append(send(*given))
+        return sent[-1]
+
+    sent, interactions = [], Inputs(spark, collectors_dir).interactions
+    monkeypatch.setattr(audience_similarity, "_sent_to_owners", noted)
+    monkeypatch.setattr(audience_similarity, "ENTRIES_PER_TASK", 600)
+    assert_same_rows(nearest_titles(interactions, chunk_size=100), run_sql(collectors_dir, NEAREST_TITLES))
+    assert dict(sent[0].dtypes)["others"] == "array<int>"
+    n_entries = sent[0].where("bit IS NULL").selectExpr("sum(size(others))").first()[0]
+    assert n_entries / 600 <= sent[0].rdd.getNumPartitions() <= n_entries / 300 + spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("pairs_per_batch", [1, 1_000])
+def test_a_task_keeps_ties_between_different_audiences(monkeypatch, pairs_per_batch):
+    monkeypatch.setattr(shared_users, "PAIRS_PER_BATCH", pairs_per_batch)
+    lists = {"bit": [None, None, 3], "titles": [[4], [0], None], "others": [[0, 1, 2, 3, 4], [0, 1], [3, 4]]}
+    found = shared_users.leading_pairs(iter([pa.record_batch(lists)]), np.array([2, 8]), np.array([3, 5]), 5, 1, k=1)
+    rows = [tuple(row.values()) for batch in found for row in batch.to_pylist()]
+    assert rows == [(0, 1, 1), (4, 0, 1), (4, 3, 2)]
+
+
 def as_users(spark, factors: np.ndarray):
     return spark.createDataFrame(pa.table({"user_id": np.arange(len(factors)), "factors": to_lists(factors)}))
 
