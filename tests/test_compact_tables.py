@@ -2,7 +2,7 @@ import numpy as np
 
 from scoreloom.operators.binning import CodedRows
 from scoreloom.operators.design import Design, scalar_layout
-from scoreloom.sources.stored import VersionedFolder
+from scoreloom.sources.stored import StoredTable, VersionedFolder
 
 
 def test_binning_runs_no_plan_just_to_count_its_partitions_and_stores_compact_codes(spark, tmp_path, monkeypatch):
@@ -12,3 +12,12 @@ def test_binning_runs_no_plan_just_to_count_its_partitions_and_stores_compact_co
     coded.save(VersionedFolder(spark, str(tmp_path)))
     assert np.array_equal(coded.bins.edges[0], [0, 1, 2])
     assert list(tmp_path.glob("version=1/rows/*.zstd.parquet"))
+
+
+def test_rows_that_repeat_long_lists_far_apart_are_stored_in_less_room(spark, tmp_path):
+    rows = spark.range(0, 4_000, 1, 1).selectExpr("transform(sequence(1, 50), i -> hash(id % 300, i) / 7) AS factors")
+    sizes = {}
+    for compact in (False, True):
+        assert StoredTable(spark, f"{tmp_path}/{compact}").save(rows, compact=compact).count() == 4_000
+        sizes[compact] = sum(path.stat().st_size for path in (tmp_path / str(compact)).rglob("*.parquet"))
+    assert sizes[True] < sizes[False] / 2
