@@ -4,8 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoreloom.operators import joins
+from scoreloom.operators.counts import user_profiles
 from scoreloom.operators.joins import USER_BLOCK, by_user, lookup, user_key
-from scoreloom.plans.encoding import encoded_features
+from scoreloom.plans.encoding import count_matrices, encoded_features
+from scoreloom.plans.features import user_franchise_count, user_genre_count
+from scoreloom.sources.inputs import Inputs
 from tests.helpers import assert_same_rows, shuffled_columns
 
 
@@ -33,3 +36,21 @@ def test_codes_folds_and_features_take_one_shuffle_of_the_rows(spark, odd_dir, r
     found = encoded_features(spark, odd_dir)
     assert sum("row_id" in columns for columns in shuffled_columns(found)) == 1
     assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize("job", [user_genre_count, user_franchise_count, count_matrices])
+def test_jobs_on_dealt_rows_shuffle_nothing_that_they_joined(spark, odd_dir, request, monkeypatch, job):
+    expected = job(spark, odd_dir).toArrow()
+    request.getfixturevalue("as_if_large")
+    monkeypatch.setattr(joins, "salts_per_key", lambda *_: None)
+    found = job(spark, odd_dir)
+    joined = ({"user_id", "tag"}, {"user_id", "franchise"}, {"user_id", "attr_value"}, {"anime_id", "user_means"})
+    assert not any(pair <= columns for columns in shuffled_columns(found) for pair in joined)
+    assert_same_rows(found, expected)
+
+
+def test_a_users_genre_counts_are_added_up_in_one_task(spark, odd_dir, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "salts_per_key", lambda *_: None)
+    inputs = Inputs(spark, odd_dir)
+    shuffled = shuffled_columns(user_profiles(inputs.interactions, inputs.catalogue, inputs.genres))
+    assert [columns for columns in shuffled if "user_id" in columns] == [{"user_id", "anime_id", USER_BLOCK}]
