@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.functions.numeric import array_mean, rmse
-from scoreloom.operators.joins import lookup
+from scoreloom.operators.joins import by_user, lookup
 from scoreloom.session import run_concurrently
 from scoreloom.sources.workspace import materialize
 
@@ -44,7 +44,8 @@ class FoldMeans:
         The overall mean stands in for an unseen user or title. ``user_rows`` and ``title_rows`` tell how many rows of
         each the row's own model has seen.
         """
-        joined = lookup(lookup(rows, self.users, "user_id"), self.titles, "anime_id", keys_from=rows)
+        dealt = by_user(rows, self.users, self.titles)
+        joined = lookup(lookup(dealt, self.users, "user_id"), self.titles, "anime_id", keys_from=dealt)
         predictions = (
             f"coalesce(user_means[{k}], {mean}D) + coalesce(title_means[{k}], {mean}D) - ({mean}D)"
             for k, mean in enumerate(self.overall)

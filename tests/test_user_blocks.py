@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scoreloom.operators import joins
 from scoreloom.operators.counts import user_profiles
 from scoreloom.operators.joins import USER_BLOCK, by_user, lookup, user_key
+from scoreloom.plans.baselines import error_by_segment
 from scoreloom.plans.encoding import count_matrices, encoded_features
 from scoreloom.plans.features import user_franchise_count, user_genre_count
 from scoreloom.sources.inputs import Inputs
@@ -38,7 +39,7 @@ def test_codes_folds_and_features_take_one_shuffle_of_the_rows(spark, odd_dir, r
     assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize("job", [user_genre_count, user_franchise_count, count_matrices])
+@pytest.mark.parametrize("job", [user_genre_count, user_franchise_count, count_matrices, error_by_segment])
 def test_jobs_on_dealt_rows_shuffle_nothing_that_they_joined(spark, odd_dir, request, monkeypatch, job):
     expected = job(spark, odd_dir).toArrow()
     request.getfixturevalue("as_if_large")
