@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.functions.numeric import array_mean, rmse
-from scoreloom.operators.joins import by_user, lookup
+from scoreloom.operators.joins import by_user, lookup, n_blocks_for
 from scoreloom.session import run_concurrently
 from scoreloom.sources.workspace import materialize
 
@@ -91,7 +91,7 @@ def user_mean_curves(train: DataFrame, n_folds: int, learning_rate: float, max_r
     moments = (
         scored.groupBy("user_id", F.col("fold").alias("own_fold"))
         .agg(F.count("*").alias("n"), F.sum(score).alias("total"), F.sum(score * score).alias("squares"))
-        .repartition("user_id")
+        .repartition(n_blocks_for(train.sparkSession, n_folds * scored.count()), "user_id")
         .withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(n_folds - 1))))
         .withColumns({"trains": F.col("fold") != F.col("own_fold"), "mean": F.get(training_means, "fold")})
         .withColumn("d", F.coalesce(user_mean - F.col("mean"), F.lit(0.0)))

@@ -4,13 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoreloom.operators import joins
+from scoreloom.operators.baselines import user_mean_curves
 from scoreloom.operators.counts import user_profiles
 from scoreloom.operators.joins import USER_BLOCK, by_user, lookup, user_key
 from scoreloom.plans.baselines import error_by_segment
 from scoreloom.plans.encoding import count_matrices, encoded_features
 from scoreloom.plans.features import user_franchise_count, user_genre_count
 from scoreloom.sources.inputs import Inputs
-from tests.helpers import assert_same_rows, shuffled_columns
+from tests.helpers import assert_same_rows, plan_of, shuffled_columns
 
 
 @pytest.mark.parametrize("user_id", ["nullif(id % 500, 7)", "if(id < 2000, 0, id % 500)"], ids=["even", "hot"])
@@ -55,3 +56,9 @@ def test_a_users_genre_counts_are_added_up_in_one_task(spark, odd_dir, as_if_lar
     inputs = Inputs(spark, odd_dir)
     shuffled = shuffled_columns(user_profiles(inputs.interactions, inputs.catalogue, inputs.genres))
     assert [columns for columns in shuffled if "user_id" in columns] == [{"user_id", "anime_id", USER_BLOCK}]
+
+
+def test_curves_of_user_means_get_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_USER_BLOCK", 100)
+    train = spark.range(460).selectExpr("id % 90 AS user_id", "int(id % 5) AS fold", "id % 9 AS score")
+    assert ", 23), REPARTITION_BY_NUM" in plan_of(user_mean_curves(train, 5, 0.1, 3))
