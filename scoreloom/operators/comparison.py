@@ -31,7 +31,8 @@ def compare_files(spark: SparkSession, predictions: Mapping[tuple[int, str], Dat
     files = range(len(names))
     pairs = {(a, b): (names[a], names[b], versions[a], versions[b]) for a, b in combinations(files, 2)}
     numbered = (predictions[versions[file], names[file]].withColumn("file", F.lit(file)) for file in files)
-    stacked = reduce(DataFrame.unionByName, numbered)
+    # A row occurs once per file, so combining before the shuffle would only make each copy several times as wide.
+    stacked = reduce(DataFrame.unionByName, numbered).repartition("row_id")
     given, error = F.struct("user_id", "anime_id", "score"), F.pow(F.col("score") - F.col("pred"), 2)
     once_each = F.least(*(F.count_if(F.col("file") == file) == 1 for file in files))
     by_row = stacked.groupBy("row_id").agg(
