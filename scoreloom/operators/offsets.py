@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.operators.joins import lookup
+from scoreloom.operators.joins import USER_BLOCK, by_user, lookup, user_key
 from scoreloom.sources.workspace import Scratch, materialize
 
 RESIDUAL_SIZE = "sum(residual * residual / diagonal)"
@@ -32,6 +32,16 @@ def fit_offsets(
         F.expr("sum(excess - total * weight) AS residual"),
     )
     titles = materialize(titles.withColumns({"offset": F.lit(0.0), "direction": F.expr("residual / diagonal")}))
+    links = by_user(rows.select("row_id", "user_id", "anime_id", "weight"), rows).persist()
+    try:
+        links.count()
+        return _listing(rows, _solved(titles, links, tolerance, max_iterations), mean)
+    finally:
+        links.unpersist()
+
+
+def _solved(titles: DataFrame, rows: DataFrame, tolerance: float, max_iterations: int) -> DataFrame:
+    """The titles with their final ``offset``. The cached rows stay in their users' blocks through all iterations."""
     scratch = Scratch()
     for _ in range(max_iterations):
         titles = scratch.replace(_with_image(titles, rows))
@@ -41,7 +51,7 @@ def fit_offsets(
         titles = titles.withColumn("residual", F.col("residual") - step * F.col("image"))
         new_size, error = titles.selectExpr(RESIDUAL_SIZE, "max(abs(residual) / row_sum)").first()
         if (error or 0.0) <= tolerance:
-            return _listing(rows, titles, mean)
+            return titles
         titles = titles.withColumn("direction", F.expr("residual / diagonal") + new_size / size * F.col("direction"))
     raise RuntimeError(f"The offsets did not come within {tolerance} in {max_iterations} iterations.")
 
@@ -50,8 +60,9 @@ def _with_image(titles: DataFrame, rows: DataFrame) -> DataFrame:
     """Set ``image``, the system's matrix times ``direction``: out to the users and back to the titles."""
     pulls = (
         lookup(rows, titles.select("anime_id", "direction"), "anime_id")
-        .groupBy("user_id")
+        .groupBy(*user_key(rows))
         .agg(F.expr("sum(direction * weight) AS pull"))
+        .drop(USER_BLOCK)
     )
     echoes = lookup(rows, pulls, "user_id").groupBy("anime_id").agg(F.sum("pull").alias("echo"))
     return titles.join(echoes, "anime_id").withColumn("image", F.expr("diagonal * direction - echo")).drop("echo")
