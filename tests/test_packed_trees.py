@@ -1,12 +1,25 @@
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
-from scoreloom.operators import packed_trees, training_matrix
+from scoreloom.operators import boosting, packed_trees, training_matrix
 from scoreloom.operators.boosting import BoostingSettings
 from scoreloom.operators.cross_validation import fit_holdout
 from scoreloom.operators.design import Design, scalar_layout
+from scoreloom.sources.stored import VersionedFolder
 from tests.helpers import without_training
 
+SMALL_TREES = BoostingSettings(learning_rate=0.5, max_bins=8, max_depth=2, min_leaf_rows=5, max_rounds=2)
+
+
+@pytest.fixture
+def gappy(spark):
+    """Rows that lack ``x`` score like those in which it is highest."""
+    x = "if(id % 4 = 0, NULL, id % 9) AS x"
+    rows = spark.range(0, 600, 1, 2).selectExpr("id AS row_id", x, "id % 7 AS y", "ifnull(x, 9) + y / 3 AS score")
+    return Design(rows, scalar_layout(["x", "y"]))
+
 
 @pytest.mark.parametrize("max_bins, fraction, bins_per_pass", [(32, 0.5, 1_000), (300, 1.0, 1)])
 def test_a_large_matrix_gets_mllibs_trees_without_mllibs_copy(spark, monkeypatch, max_bins, fraction, bins_per_pass):
@@ -25,3 +38,18 @@ def test_a_large_matrix_gets_mllibs_trees_without_mllibs_copy(spark, monkeypatch
         found = fit_holdout(design, F.expr("row_id % 5 = 0"), settings)
     assert found.trees.toDebugString == expected.trees.toDebugString
     assert found.valid_curve == pytest.approx(expected.valid_curve, abs=1e-11)
+
+
+def test_a_large_fit_measures_and_resumes_without_evaluating_trees_row_by_row(spark, gappy, monkeypatch, tmp_path):
+    is_valid, settings = F.expr("row_id % 5 = 0"), replace(SMALL_TREES, rounds_per_checkpoint=1)
+    expected = fit_holdout(gappy, is_valid, settings)
+
+    monkeypatch.setattr(training_matrix, "MAX_UNPACKED_VALUES", 0)
+    monkeypatch.setattr(boosting, "as_sql", lambda _: pytest.fail("A tree became an expression."))
+    progress = VersionedFolder(spark, str(tmp_path / "progress"))
+    fit_holdout(gappy, is_valid, replace(settings, max_rounds=1), progress)
+    found = fit_holdout(gappy.with_rows(gappy.rows.repartition(3)), is_valid, settings, progress)
+    assert progress.details()["follows"] == 1
+    assert found.trees.toDebugString == expected.trees.toDebugString
+    assert found.train_curve == pytest.approx(expected.train_curve, abs=1e-11)
+    assert found.valid_curve == pytest.approx(expected.valid_curve, abs=1e-11)
