@@ -8,7 +8,7 @@ from scoreloom.operators.boosting import BoostingSettings
 from scoreloom.operators.cross_validation import fit_holdout
 from scoreloom.operators.design import Design, scalar_layout
 from scoreloom.sources.stored import VersionedFolder
-from tests.helpers import without_training
+from tests.helpers import plan_of, without_training
 
 SMALL_TREES = BoostingSettings(learning_rate=0.5, max_bins=8, max_depth=2, min_leaf_rows=5, max_rounds=2)
 
@@ -53,3 +53,17 @@ def test_a_large_fit_measures_and_resumes_without_evaluating_trees_row_by_row(sp
     assert found.trees.toDebugString == expected.trees.toDebugString
     assert found.train_curve == pytest.approx(expected.train_curve, abs=1e-11)
     assert found.valid_curve == pytest.approx(expected.valid_curve, abs=1e-11)
+
+
+def test_the_jobs_of_a_large_fit_do_not_carry_the_plan_of_its_joins(spark, gappy, monkeypatch):
+    plans = []
+
+    def grow(grower, blocks, *given, plainly=packed_trees.PackedGrower.grow):
+        plans.append(plan_of(blocks))
+        return plainly(grower, blocks, *given)
+
+    monkeypatch.setattr(training_matrix, "MAX_UNPACKED_VALUES", 0)
+    monkeypatch.setattr(packed_trees.PackedGrower, "grow", grow)
+    joined = replace(gappy, attach=lambda rows: rows.join(spark.range(7).toDF("y"), "y"))
+    fit_holdout(joined, F.expr("row_id % 5 = 0"), SMALL_TREES)
+    assert len(plans) == 2 and not any("Join" in plan for plan in plans)
