@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from scoreloom.operators import boosting, packed_trees, training_matrix
 from scoreloom.operators.boosting import BoostingSettings
-from scoreloom.operators.cross_validation import fit_holdout
+from scoreloom.operators.cross_validation import FoldModels, fit_holdout
 from scoreloom.operators.design import Design, scalar_layout
+from scoreloom.operators.folds import FoldScheme
 from scoreloom.sources.stored import VersionedFolder
 from tests.helpers import plan_of, without_training
 
@@ -67,3 +68,26 @@ def test_the_jobs_of_a_large_fit_do_not_carry_the_plan_of_its_joins(spark, gappy
     joined = replace(gappy, attach=lambda rows: rows.join(spark.range(7).toDF("y"), "y"))
     fit_holdout(joined, F.expr("row_id % 5 = 0"), SMALL_TREES)
     assert len(plans) == 2 and not any("Join" in plan for plan in plans)
+
+
+def test_the_folds_of_a_large_matrix_share_one_cached_copy(spark, gappy, monkeypatch):
+    scheme, held = FoldScheme(n_folds=3, overlapping=True), set()
+    design = gappy.with_rows(scheme.assign_by_id(gappy.rows.withColumn("user_id", F.expr("row_id DIV 10"))))
+    (expected,) = FoldModels.try_out(design, scheme, [SMALL_TREES])
+
+    def cached() -> set[int]:
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def grow(*given, plainly=packed_trees.PackedGrower.grow):
+        tree = plainly(*given)
+        held.update(cached())
+        return tree
+
+    monkeypatch.setattr(training_matrix, "MAX_UNPACKED_VALUES", 0)
+    monkeypatch.setattr(packed_trees.PackedGrower, "grow", grow)
+    before = cached()
+    (found,) = FoldModels.try_out(design, scheme, [SMALL_TREES])
+    assert len(held - before) == 1 and cached() <= before
+    for fold, model in expected.by_fold.items():
+        assert found.by_fold[fold].train_curve == pytest.approx(model.train_curve, abs=1e-11)
+        assert found.by_fold[fold].valid_curve == pytest.approx(model.valid_curve, abs=1e-11)
