@@ -8,6 +8,7 @@ from scoreloom.operators import binning
 from scoreloom.operators import design as design_module
 from scoreloom.operators.features import PlainFeatures
 from scoreloom.sources.inputs import Inputs
+from tests.helpers import assert_same_rows, shuffled_columns
 
 
 @pytest.fixture(scope="module")
@@ -42,3 +43,15 @@ def test_derived_features_and_repeated_titles_are_left_to_the_rows(features, des
     assert rest.names == ["members", "user_franchise_count"]
     doubled = replace(features, titles=features.titles.union(features.titles)).design(narrow.rows)
     assert doubled.by_side() == ([], doubled)
+
+
+def test_rows_are_joined_to_codes_instead_of_features(designs, request):
+    wide, narrow = (design.select(design.names[::-1]) for design in designs)
+    bins = binning.Bins.fit(wide, 16)
+    expected = bins.code(wide).toArrow()
+    request.getfixturevalue("as_if_large")
+    found = bins.code(narrow)
+    shuffled = shuffled_columns(found)
+    assert not any({"members", "genre_counts"} & columns for columns in shuffled)
+    assert sum("row_id" in columns for columns in shuffled) == 1
+    assert_same_rows(found, expected)
