@@ -1,10 +1,12 @@
 """Summaries of scores and features."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scoreloom.functions.arrays import integer_list
 from scoreloom.functions.numeric import is_finite
 from scoreloom.operators.design import Design
 
@@ -33,17 +35,27 @@ def profile_features(design: Design, by: str) -> DataFrame:
     """Per group and feature: how many values are null, infinite and finite, and statistics of the finite ones."""
     value = F.col("value")
     finite = F.when(is_finite(value), value)
+    by_weight = (
+        _weighted_values(design, by)
+        .groupBy(by, "feature", "weight")
+        .agg(
+            (F.count_if(value.isNull()) * F.col("weight")).alias("n_null"),
+            (F.count_if(~is_finite(value)) * F.col("weight")).alias("n_infinite"),
+            (F.count(finite) * F.col("weight")).alias("n"),
+            *_moments(finite, "value"),
+        )
+    )
     profile = (
-        _feature_values(design, by)
+        _with_gaps(by_weight, [by, "feature"], "value")
         .groupBy(by, "feature")
         .agg(
-            F.count_if(value.isNull()).alias("n_null"),
-            F.count_if(~is_finite(value)).alias("n_infinite"),
-            F.count(finite).alias("n_finite"),
-            F.min(finite).alias("min_value"),
-            F.max(finite).alias("max_value"),
-            F.avg(finite).alias("mean_value"),
-            F.stddev_pop(finite).alias("std_value"),
+            F.sum("n_null").alias("n_null"),
+            F.sum("n_infinite").alias("n_infinite"),
+            F.sum("n").alias("n_finite"),
+            F.min("value_min").alias("min_value"),
+            F.max("value_max").alias("max_value"),
+            F.min("value_centre").alias("mean_value"),
+            _pooled_deviation("value").alias("std_value"),
         )
     )
     return _named(profile, design.names)
@@ -79,6 +91,41 @@ def _feature_values(design: Design, *kept: str) -> DataFrame:
     return design.assemble().select(*kept, F.posexplode_outer("features").alias("feature", "value"))
 
 
+def _weighted_values(design: Design, *kept: str) -> DataFrame:
+    """Like :func:`_feature_values`, but a user's or a title's value comes once, with the ``weight`` of its rows."""
+
+    def values(names: list[str], tally: DataFrame) -> DataFrame:
+        rows = tally.select(*kept, "weight", F.posexplode_outer("features").alias("feature", "value"))
+        return rows.withColumn("feature", F.get(integer_list(map(design.names.index, names), "int"), "feature"))
+
+    return reduce(DataFrame.union, (values(*part) for part in design.tallies(*kept)))
+
+
+def _moments(value: Column, name: str) -> list[Column]:
+    """Aggregates for values of equal weight. Spark's stable variance takes no weights, so they are pooled later."""
+    aggregates = {"min": F.min, "max": F.max, "mean": F.avg, "variance": F.var_pop}
+    return [aggregate(value).alias(f"{name}_{suffix}") for suffix, aggregate in aggregates.items()]
+
+
+def _with_gaps(parts: DataFrame, keys: Sequence[str], *names: str) -> DataFrame:
+    """Add to parts of ``n`` rows each the ``centre`` of all parts with their keys, and their own mean's ``gap``."""
+    whole = Window.partitionBy(*keys)
+    for name in names:
+        centre = F.try_divide(F.sum(F.col("n") * F.col(f"{name}_mean")).over(whole), F.sum("n").over(whole))
+        low, high = F.min(f"{name}_min").over(whole), F.max(f"{name}_max").over(whole)
+        gap = F.when(low < high, F.col(f"{name}_mean") - centre).otherwise(0.0)
+        parts = parts.withColumns({f"{name}_centre": F.when(low < high, centre).otherwise(low), f"{name}_gap": gap})
+    return parts
+
+
+def _pooled(term: Column) -> Column:
+    return F.try_divide(F.sum(F.col("n") * term), F.sum("n"))
+
+
+def _pooled_deviation(name: str) -> Column:
+    return F.sqrt(_pooled(F.col(f"{name}_variance") + F.col(f"{name}_gap") ** 2))
+
+
 def _named(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     named = frame.withColumn("feature", F.get(F.lit(list(names)), "feature"))
     return named.withColumnRenamed("feature", "feature_name")

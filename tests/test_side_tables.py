@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import pytest
 
-from scoreloom.operators import binning
+from scoreloom.operators import binning, profiling
 from scoreloom.operators import design as design_module
 from scoreloom.operators.features import PlainFeatures
 from scoreloom.sources.inputs import Inputs
@@ -55,3 +55,8 @@ def test_rows_are_joined_to_codes_instead_of_features(designs, request):
     assert not any({"members", "genre_counts"} & columns for columns in shuffled)
     assert sum("row_id" in columns for columns in shuffled) == 1
     assert_same_rows(found, expected)
+
+
+def test_features_are_profiled_without_widening_the_rows(designs):
+    expected, found = (profiling.profile_features(design, "split") for design in designs)
+    assert_same_rows(found, expected)
