@@ -63,11 +63,26 @@ def profile_features(design: Design, by: str) -> DataFrame:
 
 def correlate_features(design: Design, label: str) -> DataFrame:
     """Pearson's coefficient of each feature and ``label`` over the rows that have both; null if either is constant."""
-    values = _feature_values(design.with_rows(design.rows.dropna(subset=label)), label).where(is_finite(F.col("value")))
-    varies = (F.min("value") < F.max("value")) & (F.min(label) < F.max(label))
-    coefficient = F.try_divide(F.covar_pop("value", label), F.stddev_pop("value") * F.stddev_pop(label))
-    correlation = F.when(varies, coefficient).alias("correlation")
-    found = values.groupBy("feature").agg(F.count("*").alias("n_rows"), correlation)
+    value, target = F.col("value"), F.col(label).cast("double")
+    by_weight = (
+        _weighted_values(design.with_rows(design.rows.dropna(subset=label)), label)
+        .where(is_finite(value))
+        .groupBy("feature", "weight")
+        .agg(
+            F.sum("weight").alias("n"),
+            F.covar_pop(value, target).alias("covariance"),
+            *_moments(value, "value"),
+            *_moments(target, "label"),
+        )
+    )
+    varies = (F.min("value_min") < F.max("value_max")) & (F.min("label_min") < F.max("label_max"))
+    covariance = _pooled(F.col("covariance") + F.col("value_gap") * F.col("label_gap"))
+    coefficient = F.try_divide(covariance, _pooled_deviation("value") * _pooled_deviation("label"))
+    found = (
+        _with_gaps(by_weight, ["feature"], "value", "label")
+        .groupBy("feature")
+        .agg(F.sum("n").alias("n_rows"), F.when(varies, coefficient).alias("correlation"))
+    )
     every = design.rows.sparkSession.range(len(design.names)).select(F.col("id").cast("int").alias("feature"))
     return _named(every.join(found, "feature", "left").fillna(0, "n_rows"), design.names)
 
@@ -86,9 +101,9 @@ def quantile_cuts(design: Design, n_bins: int, rank_error: float = 0.0005) -> Da
     return _named(cuts, design.names)
 
 
-def _feature_values(design: Design, *kept: str) -> DataFrame:
+def _feature_values(design: Design) -> DataFrame:
     """One row per feature value. The aggregates combine these before the shuffle, so they never leave their task."""
-    return design.assemble().select(*kept, F.posexplode_outer("features").alias("feature", "value"))
+    return design.assemble().select(F.posexplode_outer("features").alias("feature", "value"))
 
 
 def _weighted_values(design: Design, *kept: str) -> DataFrame:

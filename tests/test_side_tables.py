@@ -60,3 +60,8 @@ def test_rows_are_joined_to_codes_instead_of_features(designs, request):
 def test_features_are_profiled_without_widening_the_rows(designs):
     expected, found = (profiling.profile_features(design, "split") for design in designs)
     assert_same_rows(found, expected)
+
+
+def test_features_are_correlated_without_widening_the_rows(designs):
+    expected, found = (profiling.correlate_features(design, "score") for design in designs)
+    assert_same_rows(found, expected)
