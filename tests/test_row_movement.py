@@ -3,7 +3,9 @@
 from pyspark.sql import functions as F
 
 from scoreloom.operators import partitioning
-from tests.helpers import plan_of
+from scoreloom.operators.grid_join import TASK, grid_lookup
+from scoreloom.session import using_settings
+from tests.helpers import assert_same_rows, plan_of, shuffled_columns
 
 
 def test_an_input_with_a_file_for_every_core_is_not_spread_again(spark, tmp_path, monkeypatch):
@@ -12,3 +14,13 @@ def test_an_input_with_a_file_for_every_core_is_not_spread_again(spark, tmp_path
         spark.range(0, 1_000, 1, n_files).select(F.col("id").alias("row_id")).write.parquet(str(tmp_path / name))
         rows = partitioning.spread(spark.read.parquet(str(tmp_path / name)))
         assert ("Exchange" in plan_of(rows)) == (n_files < spark.sparkContext.defaultParallelism)
+
+
+def test_a_sample_picks_its_factors_before_any_are_shuffled(spark):
+    rows = spark.range(2_000).where("hash(id) % 100 = 0").selectExpr("id AS row_id", "id AS user_id", "id AS anime_id")
+    users = spark.range(1_500).selectExpr("id AS user_id", "array(id / 2) AS w")
+    titles = spark.range(1_500).selectExpr("id AS anime_id", "array(id / 3) AS h")
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        found = grid_lookup(rows, users, titles)
+        assert all(any(TASK in name for name in columns) for columns in shuffled_columns(found))
+        assert_same_rows(found, rows.join(users, "user_id", "left").join(titles, "anime_id", "left")[found.columns])
