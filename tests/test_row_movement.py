@@ -3,6 +3,9 @@
 from pyspark.sql import functions as F
 
 from scoreloom.operators import partitioning
+from scoreloom.operators.boosting import BoostingSettings
+from scoreloom.operators.cross_validation import FoldModels, fit_holdout
+from scoreloom.operators.design import Design, scalar_layout
 from scoreloom.operators.grid_join import TASK, grid_lookup
 from scoreloom.session import using_settings
 from tests.helpers import assert_same_rows, plan_of, shuffled_columns
@@ -24,3 +27,20 @@ def test_a_sample_picks_its_factors_before_any_are_shuffled(spark):
         found = grid_lookup(rows, users, titles)
         assert all(any(TASK in name for name in columns) for columns in shuffled_columns(found))
         assert_same_rows(found, rows.join(users, "user_id", "left").join(titles, "anime_id", "left")[found.columns])
+
+
+def test_both_splits_are_widened_together_and_folds_without_a_model_not_at_all(spark):
+    rows = spark.range(120).selectExpr("id AS row_id", "nullif(id % 4, 3) AS fold", "id % 7 AS x", "id % 9 AS score")
+    design, is_test, widened = Design(rows, scalar_layout(["x"])), F.col("fold").isNull(), []
+    settings = BoostingSettings(max_rounds=1, max_depth=1, min_leaf_rows=1)
+    models = FoldModels({fold: fit_holdout(design, F.col("fold").eqNullSafe(fold), settings) for fold in (0, 2)})
+
+    def attach(chosen):
+        widened.append(chosen.count())
+        return chosen
+
+    found = models.predict_splits(Design(rows, design.layout, attach), is_test)
+    train = models.predict_out_of_fold(design.with_rows(rows.where(~is_test)))
+    test = models.predict_average(design.with_rows(rows.where(is_test)))
+    assert widened == [90]
+    assert_same_rows(found, train.unionByName(test, allowMissingColumns=True)[found.columns])
