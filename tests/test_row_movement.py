@@ -6,8 +6,10 @@ from scoreloom.operators import partitioning
 from scoreloom.operators.boosting import BoostingSettings
 from scoreloom.operators.cross_validation import FoldModels, fit_holdout
 from scoreloom.operators.design import Design, scalar_layout
+from scoreloom.operators.embeddings import CountMatrices
 from scoreloom.operators.grid_join import TASK, grid_lookup
 from scoreloom.session import using_settings
+from scoreloom.sources.inputs import Inputs
 from tests.helpers import assert_same_rows, plan_of, shuffled_columns
 
 
@@ -44,3 +46,12 @@ def test_both_splits_are_widened_together_and_folds_without_a_model_not_at_all(s
     test = models.predict_average(design.with_rows(rows.where(is_test)))
     assert widened == [90]
     assert_same_rows(found, train.unionByName(test, allowMissingColumns=True)[found.columns])
+
+
+def test_views_do_not_each_shuffle_the_interactions(spark, odd_dir, as_if_large):
+    inputs, views = Inputs(spark, odd_dir), ["anime", "genres", "source"]
+    together = CountMatrices.build(inputs.interactions, inputs.catalogue, views)
+    apart = CountMatrices(inputs.interactions, together.encoding)
+    for view in views:
+        assert "Exchange" not in plan_of(together.cells(view))
+        assert_same_rows(together.cells(view), apart.cells(view))
