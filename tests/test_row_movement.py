@@ -2,13 +2,14 @@
 
 from pyspark.sql import functions as F
 
-from scoreloom.operators import partitioning
+from scoreloom.operators import numbering, partitioning
 from scoreloom.operators.boosting import BoostingSettings
 from scoreloom.operators.cross_validation import FoldModels, fit_holdout
 from scoreloom.operators.design import Design, scalar_layout
 from scoreloom.operators.embeddings import CountMatrices
 from scoreloom.operators.grid_join import TASK, grid_lookup
 from scoreloom.session import using_settings
+from scoreloom.sources.csv_files import with_positions
 from scoreloom.sources.inputs import Inputs
 from tests.helpers import assert_same_rows, plan_of, shuffled_columns
 
@@ -55,3 +56,19 @@ def test_views_do_not_each_shuffle_the_interactions(spark, odd_dir, as_if_large)
     for view in views:
         assert "Exchange" not in plan_of(together.cells(view))
         assert_same_rows(together.cells(view), apart.cells(view))
+
+
+def test_lines_are_numbered_where_they_are_read(spark, tmp_path, monkeypatch):
+    for name, numbers in {"a.csv": range(20), "b.csv": range(20, 700)}.items():
+        (tmp_path / name).write_text("".join(f"{number}\n" for number in numbers))
+    plans = []
+
+    def materialize(frame, plainly=numbering.materialize):
+        plans.append(plan_of(frame))
+        return plainly(frame)
+
+    monkeypatch.setattr(numbering, "materialize", materialize)
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}):
+        found = with_positions(spark.read.schema("number bigint").csv(str(tmp_path)), "position")
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+    assert sorted(found.collect()) == [(number, number) for number in range(700)]
