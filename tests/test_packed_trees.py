@@ -91,3 +91,12 @@ def test_the_folds_of_a_large_matrix_share_one_cached_copy(spark, gappy, monkeyp
     for fold, model in expected.by_fold.items():
         assert found.by_fold[fold].train_curve == pytest.approx(model.train_curve, abs=1e-11)
         assert found.by_fold[fold].valid_curve == pytest.approx(model.valid_curve, abs=1e-11)
+
+
+def test_counting_columns_in_pairs_changes_no_tree(gappy, monkeypatch):
+    monkeypatch.setattr(training_matrix, "MAX_UNPACKED_VALUES", 0)
+    design, trees = gappy.with_derived({"z": "row_id % 11"}), []
+    for least in (0, 1_000):
+        monkeypatch.setattr(packed_trees, "MIN_ROWS_PER_CODE_PAIR", least)
+        trees.append(fit_holdout(design, F.expr("row_id % 5 = 0"), SMALL_TREES).trees.toDebugString)
+    assert trees[0] == trees[1]
