@@ -71,7 +71,8 @@ def test_the_jobs_of_a_large_fit_do_not_carry_the_plan_of_its_joins(spark, gappy
 
 
 def test_the_folds_of_a_large_matrix_share_one_cached_copy(spark, gappy, monkeypatch):
-    scheme, held = FoldScheme(n_folds=3, overlapping=True), set()
+    # With five folds each one trains on every value, so splits of equal gain treat its validation rows alike.
+    scheme, held = FoldScheme(n_folds=5, overlapping=True), set()
     design = gappy.with_rows(scheme.assign_by_id(gappy.rows.withColumn("user_id", F.expr("row_id DIV 10"))))
     (expected,) = FoldModels.try_out(design, scheme, [SMALL_TREES])
 
