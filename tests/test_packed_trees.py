@@ -3,10 +3,11 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from scoreloom.operators import boosting, packed_trees, training_matrix
+from scoreloom.operators import boosting, code_blocks, packed_trees, training_matrix
+from scoreloom.operators.binning import CodedRows
 from scoreloom.operators.boosting import BoostingSettings
 from scoreloom.operators.cross_validation import FoldModels, fit_holdout
-from scoreloom.operators.design import Design, scalar_layout
+from scoreloom.operators.design import Design, SideTables, scalar_layout
 from scoreloom.operators.folds import FoldScheme
 from scoreloom.sources.stored import VersionedFolder
 from tests.helpers import plan_of, without_training
@@ -101,3 +102,38 @@ def test_counting_columns_in_pairs_changes_no_tree(gappy, monkeypatch):
         monkeypatch.setattr(packed_trees, "MIN_ROWS_PER_CODE_PAIR", least)
         trees.append(fit_holdout(design, F.expr("row_id % 5 = 0"), SMALL_TREES).trees.toDebugString)
     assert trees[0] == trees[1]
+
+
+@pytest.mark.parametrize("fails", [False, True])
+def test_folds_read_their_blocks_together_and_fail_together(gappy, monkeypatch, fails):
+    scheme, served = FoldScheme(n_folds=3, overlapping=True), []
+    design = gappy.with_rows(scheme.assign_by_id(gappy.rows.withColumn("user_id", F.expr("row_id DIV 10"))))
+
+    def best_splits(blocks, searches, layout, plainly=packed_trees._best_splits):
+        served.append(len(searches))
+        if fails and len(searches) > 1:
+            raise TimeoutError
+        return plainly(blocks, searches, layout)
+
+    monkeypatch.setattr(training_matrix, "MAX_UNPACKED_VALUES", 0)
+    monkeypatch.setattr(packed_trees, "_best_splits", best_splits)
+    if fails:
+        with pytest.raises(TimeoutError):
+            FoldModels.try_out(design, scheme, [SMALL_TREES])
+    else:
+        FoldModels.try_out(design, scheme, [replace(SMALL_TREES, max_rounds=3, rounds_per_checkpoint=2)])
+        assert len(served) < sum(served) == 3 * 3 * 2
+
+
+def test_a_users_codes_are_stored_once_for_their_rows_and_give_the_same_trees(spark, gappy, monkeypatch, as_if_large):
+    users = spark.range(20).selectExpr("id AS user_id", "nullif(id % 6, 2) AS u", "id % 5 AS v", "id AS w")
+    rows = gappy.rows.withColumn("user_id", F.expr("row_id DIV 30")).withColumn("score", F.expr("score + user_id % 6"))
+    layout, is_valid = scalar_layout("uxvyw"), F.expr("row_id % 5 = 0")
+    design = Design(rows, layout, lambda some: some.join(users, "user_id"), side_tables=SideTables({"user_id": users}))
+    expected = fit_holdout(design, is_valid, SMALL_TREES)
+
+    monkeypatch.setattr(training_matrix, "MAX_UNPACKED_VALUES", 0)
+    with training_matrix.training_matrix(CodedRows.fit(design, SMALL_TREES.max_bins, ~is_valid), 600) as matrix:
+        blocks = code_blocks.pack(matrix.coded, matrix.layout, [is_valid])
+        assert blocks.agg(F.sum(F.length("codes"))).first()[0] == 600 * (1 + 2) + 20 * 3
+        assert boosting.fit_boosted(matrix, is_valid, SMALL_TREES).trees.toDebugString == expected.trees.toDebugString
