@@ -10,6 +10,8 @@ from scoreloom.operators.boosting import BoostingSettings
 from scoreloom.operators.cross_validation import FoldModels
 from scoreloom.operators.design import Design, SideTables, scalar_layout
 from scoreloom.operators.folds import FoldScheme
+from scoreloom.operators.forests import held_out_importance
+from tests.helpers import assert_same_rows
 
 
 @pytest.fixture(scope="module", params=[5, 1_000], ids=["splits", "no splits"])
@@ -41,3 +43,9 @@ def test_predictions_from_codes_are_equal_to_the_last_digit(fitted, designs):
     expected, found = (fitted[1].predict_splits(design, F.expr("row_id % 4 = 0")) for design in designs)
     assert found.dtypes == expected.dtypes
     assert sorted(found.collect()) == sorted(expected.collect())
+
+
+def test_importance_from_codes_is_that_of_the_features(fitted, designs):
+    groups = {name: name for name in fitted[0].names}
+    expected, found = (held_out_importance(design, fitted[2], [0, 1], groups) for design in designs)
+    assert_same_rows(found, expected)
