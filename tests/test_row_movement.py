@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from scoreloom.operators import numbering, partitioning
+from scoreloom.operators import features, numbering, partitioning
 from scoreloom.operators.boosting import BoostingSettings
 from scoreloom.operators.cross_validation import FoldModels, fit_holdout
 from scoreloom.operators.design import Design, scalar_layout
@@ -72,3 +72,23 @@ def test_lines_are_numbered_where_they_are_read(spark, tmp_path, monkeypatch):
         found = with_positions(spark.read.schema("number bigint").csv(str(tmp_path)), "position")
     assert len(plans) == 1 and "Exchange" not in plans[0]
     assert sorted(found.collect()) == [(number, number) for number in range(700)]
+
+
+def test_the_counts_of_the_plain_features_share_one_shuffle(spark, odd_dir, monkeypatch, request):
+    inputs, shuffled = Inputs(spark, odd_dir), []
+    interactions = inputs.interactions.withColumn("user_id", F.xxhash64("split", F.expr("row_id DIV 2")))
+    expected = features.PlainFeatures.build(interactions, inputs.catalogue, inputs.genres)
+
+    def materialize(frame, plainly=features.materialize):
+        if "user_id" in frame.columns:
+            shuffled.extend(shuffled_columns(frame))
+        return plainly(frame)
+
+    request.getfixturevalue("as_if_large")
+    monkeypatch.setattr(features, "materialize", materialize)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    found = features.PlainFeatures.build(interactions, inputs.catalogue, inputs.genres)
+    assert shuffled and not any("user_id" in columns for columns in shuffled)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+    assert_same_rows(found.users, expected.users)
+    assert_same_rows(found.user_franchises, expected.user_franchises)
