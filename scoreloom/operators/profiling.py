@@ -1,5 +1,6 @@
 """Summaries of scores and features."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -89,6 +90,15 @@ def correlate_features(design: Design, label: str) -> DataFrame:
 
 def quantile_cuts(design: Design, n_bins: int, rank_error: float = 0.0005) -> DataFrame:
     """Values that divide each feature's finite values into equally filled bins, from mergeable one-pass sketches."""
+    sides, rest = design.by_side()
+    parts = [_row_cuts(rest, n_bins, rank_error)] if rest.layout or not sides else []
+    if sides:
+        by_key = design.select([name for side in sides for name in side.layout])
+        parts.append(_weighted_cuts(by_key, n_bins, rank_error))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _row_cuts(design: Design, n_bins: int, rank_error: float) -> DataFrame:
     shares = F.expr(f"array({', '.join(f'{cut / n_bins}D' for cut in range(1, n_bins))})")
     cuts = (
         _feature_values(design)
@@ -101,6 +111,34 @@ def quantile_cuts(design: Design, n_bins: int, rank_error: float = 0.0005) -> Da
     return _named(cuts, design.names)
 
 
+def _weighted_cuts(design: Design, n_bins: int, rank_error: float) -> DataFrame:
+    """The cuts of features whose values come once per user or title, with the number of their rows.
+
+    Sketches take no weights, so a value enters one sketch for each power of two in its weight. Each sketch is read at
+    evenly spaced points, which are then merged by weight. Sketches and spacing each take half of ``rank_error``.
+    """
+    n_points = math.ceil(1 / rank_error)
+    shares = F.expr(f"array({', '.join(f'{(point + 0.5) / n_points}D' for point in range(n_points))})")
+    powers = "filter(transform(sequence(0, int(log2(weight)) + 1), bit -> shiftleft(1L, bit)), n -> (weight & n) > 0)"
+    whole = Window.partitionBy("feature")
+    so_far = whole.orderBy("cut_value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cuts = (
+        _weighted_values(design)
+        .where(is_finite(F.col("value")))
+        .withColumn("power", F.explode(F.expr(powers)))
+        .groupBy("feature", "power")
+        .agg(F.percentile_approx("value", shares, 2 * n_points).alias("points"), F.sum("power").alias("n"))
+        .select("feature", "n", F.explode("points").alias("cut_value"))
+        .withColumns({"reached": F.sum("n").over(so_far).cast("decimal(20)"), "total": F.sum("n").over(whole)})
+        .withColumn("first", F.expr(f"int((reached - n) * {n_bins} DIV total) + 1"))
+        .withColumn("last", F.expr(f"least(int(reached * {n_bins} DIV total), {n_bins - 1})"))
+        .where(F.col("first") <= F.col("last"))
+        .withColumn("cut_no", F.explode(F.sequence("first", "last")))
+        .selectExpr("feature", "cut_no", "cut_value", f"total DIV {n_points} AS n_values")
+    )
+    return _named(cuts, design.names)
+
+
 def _feature_values(design: Design) -> DataFrame:
     """One row per feature value. The aggregates combine these before the shuffle, so they never leave their task."""
     return design.assemble().select(F.posexplode_outer("features").alias("feature", "value"))

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
 
 from scoreloom.operators import binning, profiling
@@ -65,3 +66,15 @@ def test_features_are_profiled_without_widening_the_rows(designs):
 def test_features_are_correlated_without_widening_the_rows(designs):
     expected, found = (profiling.correlate_features(design, "score") for design in designs)
     assert_same_rows(found, expected)
+
+
+def test_quantiles_are_cut_without_widening_the_rows(designs):
+    wide, narrow = designs
+    values = np.array([row.features for row in wide.assemble().collect()], float).T
+    finite = {name: own[np.isfinite(own)] for name, own in zip(wide.names, values) if np.isfinite(own).any()}
+    cuts = profiling.quantile_cuts(narrow, 20).collect()
+    assert sorted(cut[:2] for cut in cuts) == [(name, cut_no) for name in sorted(finite) for cut_no in range(1, 20)]
+    for name, cut_no, value, n_values in cuts:
+        own = finite[name]
+        assert n_values == len(own) and value in own
+        assert (own < value).mean() - 0.0005 <= cut_no / 20 <= (own <= value).mean() + 0.0005
