@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.functions.numeric import array_mean, rmse
-from scoreloom.operators.joins import by_user, lookup, n_blocks_for
+from scoreloom.operators.joins import lookup, n_blocks_for
 from scoreloom.session import run_concurrently
 from scoreloom.sources.workspace import materialize
 
@@ -42,21 +42,23 @@ class FoldMeans:
         """Add ``raw_pred``: that of the row's own ``fold``, or the mean over all folds where ``fold`` is null.
 
         The overall mean stands in for an unseen user or title. ``user_rows`` and ``title_rows`` tell how many rows of
-        each the row's own model has seen.
+        each the row's own model has seen. The rows are narrower than the lists of means, so they go to those and take
+        one number along, and no list is copied to every task that has a row of its title.
         """
-        dealt = by_user(rows, self.users, self.titles)
-        joined = lookup(lookup(dealt, self.users, "user_id"), self.titles, "anime_id", keys_from=dealt)
-        predictions = (
-            f"coalesce(user_means[{k}], {mean}D) + coalesce(title_means[{k}], {mean}D) - ({mean}D)"
-            for k, mean in enumerate(self.overall)
-        )
-        by_fold = F.array(*map(F.expr, predictions))
-        return joined.withColumn("by_fold", by_fold).select(
-            *rows.columns,
-            F.coalesce(F.get("by_fold", "fold"), array_mean(F.col("by_fold"), len(self.overall))).alias("raw_pred"),
-            F.zeroifnull(F.get("user_sizes", "fold")).alias("user_rows"),
-            F.zeroifnull(F.get("title_sizes", "fold")).alias("title_rows"),
-        )
+        n_folds = len(self.overall)
+
+        def with_means(some: DataFrame, table: DataFrame, key: str, side: str) -> DataFrame:
+            means = F.array(*(F.expr(f"coalesce({side}_means[{k}], {mean}D)") for k, mean in enumerate(self.overall)))
+            n_seen = F.zeroifnull(F.get(f"{side}_sizes", "fold"))
+            joined = lookup(some, table, key, keys_from=rows)
+            return joined.select(*some.columns, of_fold(means).alias(f"_{side}_mean"), n_seen.alias(f"{side}_rows"))
+
+        def of_fold(means: Column) -> Column:
+            return F.coalesce(F.get(means, "fold"), array_mean(means, n_folds))
+
+        joined = with_means(with_means(rows, self.titles, "anime_id", "title"), self.users, "user_id", "user")
+        raw_pred = F.col("_user_mean") + F.col("_title_mean") - of_fold(F.lit(self.overall))
+        return joined.select(*rows.columns, raw_pred.alias("raw_pred"), "user_rows", "title_rows")
 
 
 def errors_by_history(predictions: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from scoreloom.operators.baselines import FoldMeans, errors_by_history, user_mea
 from scoreloom.operators.boosting import BoostingSettings
 from scoreloom.operators.evaluation import stop_curves_early
 from scoreloom.operators.folds import FoldScheme
-from scoreloom.operators.interactions import ROW_COLUMNS, resplit, without_placeholders
+from scoreloom.operators.interactions import ROW_COLUMNS, ROW_KEY, resplit, without_placeholders
 from scoreloom.operators.offsets import fit_offsets
 from scoreloom.sources.inputs import Folder, Inputs
 from scoreloom.sources.workspace import materialize
@@ -28,7 +28,9 @@ def baseline_experiment(
     train, test = resplit(without_placeholders(inputs.interactions))
     train = scheme.assign_by_id(train)
     rows = FoldMeans.fit(train, scheme.n_folds).predict(train.unionByName(test, allowMissingColumns=True))
-    predictions = materialize(rows.select(*ROW_COLUMNS, "fold", "raw_pred"))
+    # In their files' order the ids take less room, here and in every later shuffle.
+    ordered = rows.select(*ROW_COLUMNS, "fold", "raw_pred").sortWithinPartitions(*ROW_KEY)
+    predictions = materialize(ordered, compact=True)
     folder = inputs.work_folder(BASELINE_FOLDER, output_dir)
     return publish(predictions, inputs.template, folder, version).table()
 
